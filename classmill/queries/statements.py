@@ -1,0 +1,96 @@
+"""Parts that several of the DuckDB statements share. They state results plainly, with no thought of scale."""
+
+from collections.abc import Sequence
+
+from classmill.operators.prepare import Roles, Task
+
+NUMBER = r"[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?"
+
+
+def trains_sql(keys: Sequence[str], seed: str = "42") -> str:
+    return f"('0x' || substr(md5(concat_ws(':', {seed}, {', '.join(keys)})), 1, 8))::BIGINT / 4294967296 < 0.7"
+
+
+def finite_sql(column: str) -> str:
+    return f"CASE WHEN isfinite({column}::DOUBLE) THEN {column}::DOUBLE END"
+
+
+def category_sql(column: str) -> str:
+    return f"coalesce({column}::VARCHAR, 'Unknown')"
+
+
+def stripped_sql(text: str) -> str:
+    return rf"regexp_replace({text}, '^[\s\pZ]+|[\s\pZ]+$', '', 'g')"
+
+
+def labelled_sql(table: str, task: Task) -> str:
+    """The labelled rows, with ``trains`` for their side."""
+    return f"(SELECT *, {trains_sql(task.keys)} AS trains FROM {table} WHERE {task.target} IS NOT NULL)"
+
+
+def prepared_sql(table: str, task: Task, roles: Roles, group: str = "true") -> str:
+    """The labelled rows with filled features and the ``class_size`` of their target, per ``group``."""
+    numbers = [
+        f"coalesce({finite_sql(name)}, quantile_disc({finite_sql(name)}, 0.5) OVER (PARTITION BY {group}), 0) AS {name}"
+        for name in roles.numeric
+    ]
+    categories = [f"{category_sql(name)} AS {name}" for name in roles.categorical]
+    return f"""(SELECT {', '.join([*task.keys, task.target, *numbers, *categories])}, trains,
+        count(*) OVER (PARTITION BY {group}, {task.target}) AS class_size FROM {labelled_sql(table, task)})"""
+
+
+def cells_sql(rows: str, features: Sequence[str], kept: str) -> str:
+    """One row per row and ``feature``, with its ``category``."""
+    selects = (f"SELECT {kept}, '{name}' AS feature, {category_sql(name)} AS category FROM cell_rows" for name in features)
+    return f"(WITH cell_rows AS (FROM {rows}) {' UNION ALL '.join(selects)})"
+
+
+def vocabulary_sql(table: str, task: Task, features: Sequence[str]) -> str:
+    return f"""(SELECT feature, category, count(*) AS n_rows,
+        (row_number() OVER (PARTITION BY feature ORDER BY count(*) DESC, category) - 1)::INT AS category_index
+        FROM {cells_sql(labelled_sql(table, task), features, 'trains')} WHERE trains GROUP BY feature, category)"""
+
+
+def inputs_sql(table: str, task: Task, roles: Roles) -> str:
+    """An expression for a raw row's encoded inputs, with medians and vocabularies learned from ``table``."""
+    labelled = labelled_sql(table, task)
+    numbers = (f"coalesce({finite_sql(n)}, (SELECT quantile_disc({finite_sql(n)}, 0.5) FROM {labelled}), 0)" for n in roles.numeric)
+    blocks = (
+        f"""(SELECT coalesce(list((category = {category_sql(name)})::DOUBLE ORDER BY category_index), [])
+             FROM {vocabulary_sql(table, task, [name])})"""
+        for name in roles.categorical
+    )
+    return " || ".join([f"[{', '.join(numbers)}]", *blocks])
+
+
+def squared_distance_sql(roles: Roles) -> str:
+    """Between the prepared rows ``q`` and ``t``."""
+    numbers = [f"pow(q.{name} - t.{name}, 2)" for name in roles.numeric]
+    return " + ".join([*numbers, *(f"2 * (q.{name} <> t.{name})::INT" for name in roles.categorical)])
+
+
+def votes_sql(queries: str, query_keys: Sequence[str], train: str, task: Task, roles: Roles, k: str = "5", on: str = "true") -> str:
+    """Per query and ``class`` among its k nearest training rows, the ``votes`` and whether it ``wins``."""
+    keys = ", ".join(query_keys)
+    own, theirs = (", ".join(f"{side}.{key}" for key in names) for side, names in (("q", query_keys), ("t", task.keys)))
+    return f"""(SELECT {keys}, class, count(*) AS votes,
+            row_number() OVER (PARTITION BY {keys} ORDER BY count(*) DESC, class_size DESC, class) = 1 AS wins
+        FROM (SELECT {own}, t.{task.target} AS class, t.class_size FROM {queries} q JOIN {train} t ON t.trains AND {on}
+              QUALIFY row_number() OVER (PARTITION BY {own} ORDER BY {squared_distance_sql(roles)}, {theirs}) <= {k}
+                  AND count(*) OVER (PARTITION BY {own}) >= {k})
+        GROUP BY {keys}, class, class_size)"""
+
+
+def parsed_lines_sql(lines: str, text: str) -> str:
+    """LIBSVM lines with their ``status``, ``label``, ``places`` (the indices as written) and ``feature_values``."""
+    return f"""(SELECT *, CASE
+            WHEN stripped = '' OR starts_with(stripped, '#') THEN 'skipped'
+            WHEN NOT regexp_full_match(tokens[1], '{NUMBER}') OR NOT isfinite(label) THEN 'bad_label'
+            WHEN len([p FOR p IN tokens[2:] IF NOT regexp_full_match(p, '[0-9]+:{NUMBER}')]) > 0
+              OR len([v FOR v IN feature_values IF NOT isfinite(v)]) > 0 THEN 'bad_pair'
+            WHEN list_min(places) < 1 OR list_max(places) > 2147483647 OR places <> list_sort(list_distinct(places)) THEN 'bad_index'
+            ELSE 'valid' END AS status
+        FROM (SELECT *, try_cast(tokens[1] AS DOUBLE) AS label,
+                     [try_cast(split_part(p, ':', 1) AS DOUBLE) FOR p IN tokens[2:]] AS places,
+                     [try_cast(split_part(p, ':', 2) AS DOUBLE) FOR p IN tokens[2:]] AS feature_values
+              FROM (SELECT *, {stripped_sql(text)} AS stripped, regexp_split_to_array(stripped, ' +') AS tokens FROM {lines})))"""

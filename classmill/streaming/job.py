@@ -1,0 +1,54 @@
+"""Start streaming queries so that they resume where they stopped."""
+
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
+from dataclasses import dataclass
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.streaming import StreamingQuery
+
+_STATE_STORE = "spark.sql.streaming.stateStore"
+
+# A copy may arrive at any time, so the ids seen are never forgotten. RocksDB keeps them on disk.
+STATE_DEFAULTS = {
+    f"{_STATE_STORE}.providerClass": "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
+    f"{_STATE_STORE}.rocksdb.changelogCheckpointing.enabled": "true",
+}
+
+
+@dataclass(frozen=True)
+class StreamJob:
+    """A running query, and a way to ``read`` the table that it keeps."""
+
+    query: StreamingQuery
+    read: Callable[[], DataFrame]
+
+    def finish(self) -> DataFrame:
+        """Wait until the query ends and return its table."""
+        self.query.awaitTermination()
+        return self.read()
+
+
+@contextmanager
+def _state_defaults(spark: SparkSession) -> Iterator[None]:
+    """Apply the state settings that the session leaves open. A query copies them when it starts."""
+    unset = [name for name in STATE_DEFAULTS if spark.conf.get(name, None) is None]
+    for name in unset:
+        spark.conf.set(name, STATE_DEFAULTS[name])
+    try:
+        yield
+    finally:
+        for name in unset:
+            spark.conf.unset(name)
+
+
+def each_batch(stream: DataFrame, apply: Callable[[DataFrame, int], None], output: str, interval: str | None) -> StreamingQuery:
+    """Call ``apply`` with a batch and its number every ``interval``, or without one until all present input is done.
+
+    Progress is kept under ``output``, so starting the same job there again resumes it. The last batch
+    before a stop may then come again, under the same number.
+    """
+    writer = stream.writeStream.foreachBatch(apply).option("checkpointLocation", f"{output}/progress")
+    writer = writer.trigger(processingTime=interval) if interval else writer.trigger(availableNow=True)
+    with _state_defaults(stream.sparkSession):
+        return writer.start()
