@@ -12,15 +12,14 @@ from pyspark.sql import DataFrame, SparkSession
 from classmill.concurrency import together
 from classmill.functions.sql import struct_of
 from classmill.functions.vectors import likeliest
-from classmill.operators.encoding import MAX_INPUTS, Encoder
+from classmill.operators.encoding import MAX_DENSE_WIDTH, MAX_INPUTS, Encoder
 from classmill.operators.examples import Examples
 from classmill.operators.labels import Classes
-from classmill.operators.partitioning import cores, spread
 from classmill.settings import Settings
-from classmill.storage import write_text
+from classmill.storage import materialize, write_text
 
 # An iterative fit starts tasks again and again, so each should have at least this much to do.
-MIN_ROWS_PER_TASK = 25_000
+MIN_INPUTS_PER_TASK = 6_000_000
 
 
 @dataclass(frozen=True)
@@ -83,8 +82,9 @@ def training_vectors(examples: Examples) -> DataFrame:
     if examples.encoder.width > MAX_INPUTS:
         raise ValueError(f"The features encode to {examples.encoder.width} inputs; a model takes at most {MAX_INPUTS}")
     points = examples.train.selectExpr(f"{examples.classes.trained_index('label')} AS label", "point")
-    n_tasks = math.ceil(examples.n_train / MIN_ROWS_PER_TASK)
-    points = points.repartition(n_tasks) if n_tasks < cores(points) else spread(points)
+    # MLlib plans its input several times over, and would repeat every join and shuffle behind it.
+    vectors = materialize(examples.encoder.vectors(points))
+    n_tasks = math.ceil(examples.n_train * min(examples.encoder.width, MAX_DENSE_WIDTH) / MIN_INPUTS_PER_TASK)
     # Stating the number of classes saves MLlib a pass over the rows.
     n_classes = {"ml_attr": {"type": "nominal", "num_vals": max(2, len(examples.classes.trained))}}
-    return examples.encoder.vectors(points).withMetadata("label", n_classes)
+    return vectors.coalesce(n_tasks).withMetadata("label", n_classes)

@@ -17,6 +17,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from classmill.neighbors.ranking import Ranking, even_slices, lists_by_owner
+from classmill.storage import materialize
 
 # Two different one-hot blocks are 2 apart, squared. An unseen value's block of zeros would be only 1 from
 # each of them, but as it differs from all alike, counting 2 ranks the training rows the same.
@@ -151,17 +152,20 @@ def _by_group(groups: pa.Array) -> Iterator[tuple[object, np.ndarray]]:
 class DenseRouting:
     """Send rows and queries to coarse cells of about ``cell_rows`` training rows. A small group is one cell."""
 
+    one_first_cell = True
+
     def __init__(self, train: DataFrame, n_rows: int, cell_rows: int, reach: float):
         self._reach = reach
         pivots = _group_pivots(train, max(cell_rows, math.ceil(2 * n_rows / MAX_PIVOTS)))
-        self.single_step = not pivots
+        self.one_cell_per_group = not pivots
         self._pivots = train.sparkSession.sparkContext.broadcast(pivots)
 
     def place(self, train: DataFrame) -> DataFrame:
-        return train.withColumn("cell", self.first_cells()[0])
+        placed = train.withColumn("cell", self.first_cells()[0])
+        return placed if self.one_cell_per_group else materialize(placed)
 
     def first_cells(self) -> Column:
-        if self.single_step:
+        if self.one_cell_per_group:
             return F.expr("array(0)")
         shared = self._pivots
 

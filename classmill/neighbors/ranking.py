@@ -1,5 +1,6 @@
 """Inside a task: keep the k best training rows of each query, and hand them back as Arrow."""
 
+import copy
 from collections.abc import Callable, Iterator
 
 import numpy as np
@@ -12,6 +13,12 @@ NOBODY = np.iinfo(np.int64).max
 WORKING_SIZE = 1 << 21
 
 
+def distinct(numbers: np.ndarray) -> np.ndarray:
+    """The different numbers from 0 upward, sorted. On millions of integers this is much quicker than ``np.unique``."""
+    ordered = np.sort(numbers)
+    return ordered[np.diff(ordered, prepend=-1) > 0]
+
+
 class Ranking:
     """Per query, the ``squared`` distances and places of its best ``rows`` so far, best first.
 
@@ -33,13 +40,19 @@ class Ranking:
         limits = self.limits[queries]
         return (squared < limits) | ((squared == limits) & (rows < self.rows[queries, -1]))
 
+    def may_admit(self, queries: np.ndarray, rows: np.ndarray, rough: np.ndarray, error: np.ndarray) -> np.ndarray:
+        """Which pairs could be ranked if all were offered, given squared distances that are only within ``error``."""
+        trial = copy.deepcopy(self)
+        trial.offer(queries, rows, rough + error)
+        return ~(rough - error > trial.limits[queries])
+
     def offer(self, queries: np.ndarray, rows: np.ndarray, squared: np.ndarray) -> None:
         """Take in distinct pairs of query and row. A pair that is ranked already changes nothing."""
         fresh = np.flatnonzero(self.admits(queries, rows, squared))
         fresh = fresh[(self.rows[queries[fresh]] != rows[fresh, None]).all(axis=1)]
         if not len(fresh):
             return
-        touched = np.unique(queries[fresh])
+        touched = distinct(queries[fresh])
         queries = np.concatenate([np.repeat(touched, self.k), queries[fresh]])
         rows = np.concatenate([self.rows[touched].ravel(), rows[fresh]])
         squared = np.concatenate([self.squared[touched].ravel(), squared[fresh]])
@@ -53,11 +66,12 @@ SearchFactory = Callable[[pa.StructArray], Callable[[pa.StructArray, Ranking], N
 
 
 class Block:
-    """The training rows that one task holds."""
+    """The training rows that one task holds. Of equal points only the first k can be anyone's neighbours."""
 
     def __init__(self, train: pa.Table, k: int, make_search: SearchFactory):
         keys = train.select(["row_key"]).flatten()
         train = train.take(pc.sort_indices(keys, [(name, "ascending") for name in keys.column_names]))
+        train = train.filter(_copy_numbers(train["point"].combine_chunks()) < k)
         self._keys, self._labels, points = (train[name].combine_chunks() for name in ("row_key", "label", "point"))
         self._k = k
         with np.errstate(all="ignore"):
@@ -77,6 +91,21 @@ class Block:
         return pa.ListArray.from_arrays(offsets, pa.record_batch(entries).to_struct_array())
 
 
+def _copy_numbers(points: pa.StructArray) -> np.ndarray:
+    """For each point, how many equal ones come before it."""
+    identities = np.zeros(len(points), np.int64)
+    for lists in points.flatten():
+        # Arrow cannot hash lists, but it can hash the bytes that they take.
+        codes = lists.flatten().dictionary_encode(null_encoding="encode").indices.to_numpy()
+        ends = codes.itemsize * np.cumsum(np.append(0, lists.value_lengths()), dtype=np.int64)
+        as_bytes = pa.Array.from_buffers(pa.large_binary(), len(lists), [None, pa.py_buffer(ends), pa.py_buffer(codes)])
+        identities = identities * len(points) + as_bytes.dictionary_encode().indices.to_numpy()
+    order = np.argsort(identities, kind="stable")
+    numbers = np.empty(len(points), np.int64)
+    numbers[order] = np.arange(len(points)) - np.searchsorted(identities[order], identities[order])
+    return numbers
+
+
 def slices(costs: np.ndarray) -> Iterator[slice]:
     """Cut a sequence into stretches that each cost about ``WORKING_SIZE``, or hold a single item."""
     ends, start = np.cumsum(costs), 0

@@ -16,34 +16,36 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 from pyspark.sql.pandas.types import to_arrow_schema
-from pyspark.sql.types import ArrayType, DoubleType, StructField, StructType
 
-from classmill.functions.sql import struct_of
+from classmill.functions.sql import quoted, struct_of
 from classmill.neighbors.dense import DenseRouting, DenseSearch
 from classmill.neighbors.ranking import Block, SearchFactory
 from classmill.neighbors.sparse import SparseRouting, SparseSearch
-from classmill.operators.partitioning import Lookup, cores, spread
+from classmill.operators.partitioning import Lookup, cores, shuffle_tasks, spread
 from classmill.operators.profile import first_per_group
 from classmill.storage import materialize
 
 QUERIES_PER_BATCH = 10_000
 
+_CELL = ["group", "cell"]
+
 
 @dataclass(frozen=True)
 class Limits:
     """How much is broadcast, how much of either side one task holds, and how small a cell is worth cutting."""
 
-    broadcast_bytes: int = 32 << 20
+    broadcast_bytes: int = 64 << 20
     task_bytes: int = 64 << 20
     min_cell_rows: int = 20_000
 
 
-def _neighbors_field(train: DataFrame) -> StructField:
-    neighbor = StructType([StructField("squared", DoubleType())])
+def _neighbors_field(train: DataFrame) -> T.StructField:
+    neighbor = T.StructType([T.StructField("squared", T.DoubleType())])
     for name in ("row_key", "label"):
         neighbor.add(name, train.schema[name].dataType)
-    return StructField("neighbors", ArrayType(neighbor))
+    return T.StructField("neighbors", T.ArrayType(neighbor))
 
 
 class BroadcastIndex:
@@ -54,7 +56,7 @@ class BroadcastIndex:
         self._field, self._k, self._make_search = _neighbors_field(train), k, make_search
 
     def search(self, queries: DataFrame) -> DataFrame:
-        """Replace ``point`` by ``neighbors``: a list of ``squared`` distance, ``row_key`` and ``label``, nearest first."""
+        """Replace ``point`` by ``neighbors``, nearest first: their ``squared`` distance, ``row_key`` and ``label``."""
         train, k, make_search = self._train, self._k, self._make_search
 
         def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -64,49 +66,67 @@ class BroadcastIndex:
                 yield batch.drop_columns("point").append_column("neighbors", neighbors)
 
         kept = [column for column in queries.schema if column.name != "point"]
-        return spread(queries).mapInArrow(find, StructType([*kept, self._field]))
+        return spread(queries).mapInArrow(find, T.StructType([*kept, self._field]))
 
 
 class PartitionedIndex:
-    """A training set of any size, stored cell by cell."""
+    """A training set of any size, stored cell by cell.
+
+    A task takes at most about ``shard_rows`` of a cell's rows and ``lane_rows`` of its visitors.
+    """
 
-    def __init__(self, train: DataFrame, k: int, routing: DenseRouting | SparseRouting, shard_rows: int, lane_rows: int):
+    def __init__(
+        self, train: DataFrame, k: int, routing: DenseRouting | SparseRouting, shard_rows: int, lane_rows: int
+    ):
         self._field, self._k, self._routing = _neighbors_field(train), k, routing
         self._shard_rows, self._lane_rows = shard_rows, lane_rows
-        self._placed = routing.place(train) if routing.single_step else materialize(routing.place(train))
+        self._placed = routing.place(train)
+        cell_sizes = self._placed.groupBy(*_CELL).count()
+        largest, n_placed = cell_sizes.selectExpr("coalesce(max(count), 0)", "coalesce(sum(count), 0)").first()
+        self._n_partitions = max(shuffle_tasks(train), 2 * n_placed // lane_rows)
+        self._one_first_visit = routing.one_first_cell and largest <= shard_rows
+        if largest > shard_rows:
+            self._placed = materialize(_without_surplus_copies(self._placed, k))
 
     def search(self, queries: DataFrame) -> DataFrame:
         """The same result as :meth:`BroadcastIndex.search`."""
         kept = struct_of(name for name in queries.columns if name != "point")
-        queries = _grouped(queries).selectExpr("monotonically_increasing_id() AS query_no", f"{kept} AS kept", "group", "point")
-        if not self._routing.single_step:
-            queries = spread(queries)
+        queries = spread(_grouped(queries)).selectExpr(
+            "monotonically_increasing_id() AS query_no", f"{kept} AS kept", "group", "point", "double('inf') AS radius"
+        )
         queries = materialize(queries.withColumn("cells", self._routing.first_cells()))
-        carried = "struct(kept)" if self._routing.single_step else "struct(kept, group, point, cells)"
-        found = self._visit(queries.selectExpr("*", "double('inf') AS radius", f"{carried} AS carried"))
-        if not self._routing.single_step:
-            first = materialize(self._merged(found))
-            radius = f"coalesce(get(neighbors, {self._k - 1}).squared, double('inf')) AS radius"
-            again = first.selectExpr("query_no", "carried.group", "carried.point", "carried.cells", radius)
-            again = again.withColumn("cells", F.array_except(self._routing.cells_within("radius"), "cells"))
-            more = self._visit(materialize(again)).where("size(neighbors) > 0")
-            found = first.selectExpr("query_no", "struct(carried.kept) AS carried", "neighbors")
-            found = found.unionByName(more, allowMissingColumns=True)
-        return self._merged(found).select("carried.kept.*", "neighbors")
-
-    def _merged(self, found: DataFrame) -> DataFrame:
+        carried = ["kept"] if self._routing.one_cell_per_group else ["kept", "group", "point", "cells"]
+        found = self._visit(queries, carried)
+        if not self._one_first_visit:
+            found = self._merged(found, carried)
+        if not self._routing.one_cell_per_group:
+            found = self._widened(found)
+        return found.select("kept.*", "neighbors")
+
+    def _widened(self, found: DataFrame) -> DataFrame:
+        """Let each query visit the further cells within the distance of its k-th neighbour so far."""
+        found = found.withColumn("radius", F.expr(f"coalesce(get(neighbors, {self._k - 1}).squared, double('inf'))"))
+        found = materialize(found.withColumn("cells", F.array_except(self._routing.cells_within("radius"), "cells")))
+        settled, unsettled = found.where("size(cells) = 0"), found.where("size(cells) > 0")
+        more = self._visit(unsettled, []).where("size(neighbors) > 0")
+        both = unsettled.select("query_no", "kept", "neighbors").unionByName(more, allowMissingColumns=True)
+        return settled.select("query_no", "kept", "neighbors").union(self._merged(both, ["kept"]))
+
+    def _merged(self, found: DataFrame, carried: list[str]) -> DataFrame:
+        """One row per query with the best of all its visits. A row that was met in several cells counts once."""
+        pooled = "sort_array(flatten(collect_list(neighbors))) AS neighbors"
         distinct = "filter(neighbors, (neighbor, place) -> NOT neighbor.row_key <=> get(neighbors, place - 1).row_key)"
         return (
             found.groupBy("query_no")
-            .agg(F.expr("any_value(carried, true) AS carried"), F.expr("sort_array(flatten(collect_list(neighbors))) AS neighbors"))
+            .agg(*[F.expr(f"any_value({name}, true) AS {name}") for name in carried], F.expr(pooled))
             .withColumn("neighbors", F.expr(f"slice({distinct}, 1, {self._k})"))
         )
 
-    def _visit(self, queries: DataFrame) -> DataFrame:
-        """Search each of a query's ``cells`` within its squared ``radius``; ``query_no`` and ``carried`` come back."""
-        passed = [name for name in ("query_no", "carried") if name in queries.columns]
-        visits = queries.selectExpr(*passed, "group", "point", "radius", "explode(cells) AS cell")
-        schema = StructType([*(visits.schema[name] for name in passed), self._field])
+    def _visit(self, queries: DataFrame, carried: list[str]) -> DataFrame:
+        """Search each of a query's ``cells`` within its squared ``radius``."""
+        passed = ["query_no", *carried]
+        visits = queries.selectExpr(*dict.fromkeys([*passed, "group", "point", "radius"]), "explode(cells) AS cell")
+        schema = T.StructType([*(visits.schema[name] for name in passed), self._field])
         arrow_schema, k, cell_search = to_arrow_schema(schema), self._k, self._routing.cell_search()
 
         def find(key: tuple, train: pa.Table, visitors: pa.Table) -> pa.Table:
@@ -114,33 +134,35 @@ class PartitionedIndex:
                 return arrow_schema.empty_table()
             block = Block(train, k, partial(cell_search, key[1].as_py()))
             batches = visitors.combine_chunks().to_batches(QUERIES_PER_BATCH)
-            neighbors = pa.chunked_array([block.neighbors(batch["point"], batch["radius"].to_numpy()) for batch in batches])
-            return visitors.select(passed).append_column("neighbors", neighbors)
+            neighbors = [block.neighbors(batch["point"], batch["radius"].to_numpy()) for batch in batches]
+            return visitors.select(passed).append_column("neighbors", pa.chunked_array(neighbors))
 
-        task = ["group", "cell", "shard", "lane"]
-        n_partitions = max(cores(visits), int(visits.sparkSession.conf.get("spark.sql.shuffle.partitions")))
-        rows, visits = (side.repartition(n_partitions, *task).groupBy(*task) for side in self._balanced(visits))
+        task = [*_CELL, "shard", "lane"]
+        rows, visits = (side.repartition(self._n_partitions, *task).groupBy(*task) for side in self._balanced(visits))
         return rows.cogroup(visits).applyInArrow(find, schema)
 
     def _balanced(self, visits: DataFrame) -> tuple[DataFrame, DataFrame]:
         """Cut a crowded cell's rows into shards and its visitors into lanes; each lane meets each shard."""
-        loads = self._placed.selectExpr("group", "cell", "true AS is_row").union(visits.selectExpr("group", "cell", "false"))
         crowded = (
-            loads.groupBy("group", "cell")
+            self._placed.selectExpr(*_CELL, "true AS is_row")
+            .union(visits.selectExpr(*_CELL, "false"))
+            .groupBy(*_CELL)
             .agg(
                 F.expr(f"int(greatest(1, ceil(count_if(is_row) / {self._shard_rows}))) AS shards"),
                 F.expr(f"int(greatest(1, ceil(count_if(NOT is_row) / {self._lane_rows}))) AS lanes"),
             )
-            .where("shards > 1 OR lanes > 1")
-            .withColumn("tasks", F.expr("bigint(shards) * lanes"))
+            .selectExpr("*", "bigint(shards) * lanes AS tasks")
+            .where("tasks > 1")
         )
-        plan = Lookup.measure(crowded, ["group", "cell"], "tasks")
+        plan = Lookup.measure(crowded, _CELL, "tasks")
 
         def dealt(side: DataFrame, own: str, by: str, other: str) -> DataFrame:
-            own_place = f"int(pmod(xxhash64({by}, 1), coalesce({own}s, 1))) AS {own}"
-            every_other = f"explode(sequence(0, coalesce({other}s, 1) - 1)) AS {other}"
-            # Both sides often stem from one table, and a cogroup needs columns that it can tell apart.
-            return plan.join(side).selectExpr(*[f"{name} AS {name}" for name in side.columns], own_place, every_other)
+            return plan.join(side).selectExpr(
+                # Both sides often stem from one table, and a cogroup needs columns that it can tell apart.
+                *[f"{name} AS {name}" for name in side.columns],
+                f"int(pmod(xxhash64({by}, 1), coalesce({own}s, 1))) AS {own}",
+                f"explode(sequence(0, coalesce({other}s, 1) - 1)) AS {other}",
+            )
 
         return dealt(self._placed, "shard", "row_key", "lane"), dealt(visits, "lane", "query_no", "shard")
 
@@ -152,10 +174,23 @@ def _grouped(rows: DataFrame) -> DataFrame:
     return rows if "group" in rows.columns else rows.withColumn("group", F.lit(0))
 
 
-def _without_surplus_copies(train: DataFrame, k: int) -> DataFrame:
+def _without_surplus_copies(placed: DataFrame, k: int) -> DataFrame:
     """Of equal points only the k with the smallest keys can be anyone's neighbours, so the result stays exact."""
-    equal = ["digest", *(name for name in ("group", "point") if name in train.columns)]
-    return first_per_group(train.withColumn("digest", F.xxhash64("point")), equal, ["row_key"], k).drop("digest", "place")
+    hashed = placed.withColumn("digest", F.xxhash64("point"))
+    return first_per_group(hashed, ["digest", *_CELL, "point"], ["row_key"], k).drop("digest", "place")
+
+
+def _bytes_of(value: str, data_type: T.DataType) -> str:
+    """An expression for about how much memory a value takes."""
+    if isinstance(data_type, T.StructType):
+        return " + ".join(_bytes_of(f"{value}.{quoted(field.name)}", field.dataType) for field in data_type)
+    if isinstance(data_type, T.ArrayType) and isinstance(data_type.elementType, T.StringType):
+        return f"4 * size({value}) + octet_length(concat_ws('', {value}))"
+    if isinstance(data_type, T.ArrayType):
+        return f"size({value}) * {_bytes_of(value, data_type.elementType)}"
+    if isinstance(data_type, (T.StringType, T.BinaryType)):
+        return f"4L + coalesce(octet_length({value}), 0)"
+    return "4L" if isinstance(data_type, T.IntegerType) else "8L"
 
 
 def build_index(train: DataFrame, k: int, reach: float = 1.0, limits: Limits = Limits()) -> NeighborIndex:
@@ -165,29 +200,27 @@ def build_index(train: DataFrame, k: int, reach: float = 1.0, limits: Limits = L
     mixed points are searched only that share of the radius beyond a cell's border. That is much cheaper in
     many dimensions, misses few neighbours, and never returns one more than 1 / ``reach`` times too far.
     """
-    fields = train.schema["point"].dataType.names
-    is_sparse, is_grouped = "indices" in fields, "group" in train.columns
+    is_sparse, is_grouped = "indices" in train.schema["point"].dataType.names, "group" in train.columns
     if is_sparse and is_grouped:
         raise ValueError("Sparse points cannot be searched by group")
-    point_bytes = "12 * size(point.indices)" if is_sparse else "8 * size(point.numbers) + octet_length(string(point.levels))"
-    row_bytes = f"{point_bytes} + octet_length(string(struct(row_key, label))) + 24L"
+    row_bytes = " + ".join(_bytes_of(column.name, column.dataType) for column in train.schema)
     n_rows, n_bytes = train.selectExpr("count(*)", f"coalesce(sum({row_bytes}), 1)").first()
     if n_rows < k and not is_grouped:
         raise ValueError(f"{k} neighbours need at least {k} training rows, but there are {n_rows}")
-    train = _without_surplus_copies(train, k)
     if n_bytes <= limits.broadcast_bytes and not is_grouped:
         return BroadcastIndex(train, k, SparseSearch if is_sparse else partial(DenseSearch, reach=reach))
-    train = materialize(_grouped(train))
     shard_rows = max(2, limits.task_bytes * n_rows // n_bytes)
     cell_rows = min(shard_rows // 2, max(limits.min_cell_rows, n_rows // (2 * cores(train))))
     if is_sparse:
-        routing = SparseRouting(train, k, cores(train), limits.task_bytes // 2)
+        routing = SparseRouting(_grouped(train), k, cores(train), limits.task_bytes // 2)
     else:
-        routing = DenseRouting(train, n_rows, cell_rows, reach)
-    return PartitionedIndex(train, k, routing, shard_rows, cell_rows)
+        routing = DenseRouting(_grouped(train), n_rows, cell_rows, reach)
+    return PartitionedIndex(_grouped(train), k, routing, shard_rows, cell_rows)
 
 
-def neighbor_pairs(train: DataFrame, queries: DataFrame, k: int, reach: float = 1.0, limits: Limits = Limits()) -> DataFrame:
+def neighbor_pairs(
+    train: DataFrame, queries: DataFrame, k: int, reach: float = 1.0, limits: Limits = Limits()
+) -> DataFrame:
     """One row per query and neighbour: ``query_key``, ``neighbor_rank`` from 1, ``neighbor_key`` and ``distance``."""
     found = build_index(train, k, reach, limits).search(queries.select("row_key", "point"))
     return found.selectExpr("row_key", "posexplode(neighbors) AS (place, neighbor)").selectExpr(

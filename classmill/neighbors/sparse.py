@@ -14,7 +14,8 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from classmill.neighbors.ranking import Ranking, even_slices, lists_by_owner, slices
+from classmill.neighbors.ranking import Ranking, distinct, even_slices, lists_by_owner, slices
+from classmill.storage import materialize
 
 ROUNDING = 1e-7
 
@@ -82,6 +83,12 @@ class Vectors:
         pairs, entries = _expand(self._starts[rows], self.sizes[rows])
         return pairs, self.values[entries], _find(other._keys, other.values, other_rows[pairs] << 31 | self.indices[entries])
 
+    def squared_distances(self, rows: np.ndarray, other: "Vectors", other_rows: np.ndarray) -> np.ndarray:
+        pairs, own, theirs = self.beside(rows, other, other_rows)
+        at_own_indices = np.bincount(pairs, (own - theirs) ** 2, len(rows))
+        pairs, theirs, own = other.beside(other_rows, self, rows)
+        return 1.0 * at_own_indices + np.bincount(pairs, np.where(own == 0, theirs**2, 0), len(rows))
+
 
 class SparseSearch:
     """Search the training points of one task, for the pairs that meet at the indices of one cell."""
@@ -122,7 +129,7 @@ class SparseSearch:
             # The rest of both vectors can at best be parallel.
             overlap = 2 * np.sqrt(query_norms - before[part][entry]) * np.sqrt(row_norms - self._postings.imag[posting])
             near = ~((1 - ROUNDING) * query_norms - overlap + (1 - ROUNDING) * row_norms > ranking.limits[query])
-            pairs = np.unique(query[near] * len(self._by_length) + row[near])
+            pairs = distinct(query[near] * len(self._by_length) + row[near])
             self._measure(queries, *np.divmod(pairs, len(self._by_length)), ranking)
 
     def _sweep_by_length(self, queries: Vectors, unsettled: np.ndarray, ranking: Ranking) -> None:
@@ -139,21 +146,23 @@ class SparseSearch:
             self._measure(queries, np.repeat(some[part], len(rows)), np.tile(rows, len(some[part])), ranking)
 
     def _measure(self, queries: Vectors, query_rows: np.ndarray, train_rows: np.ndarray, ranking: Ranking) -> None:
-        """Sum the squared differences at the query's indices and, if that leaves a chance, at the row's others."""
-        for part in slices(queries.sizes[query_rows] + self._train.sizes[train_rows] + 1):
+        """Sift pairs by their dot products, then measure the few that remain by their differences."""
+        for part in slices(self._train.sizes[train_rows] + 1):
             query, row = query_rows[part], train_rows[part]
-            pairs, own, other = queries.beside(query, self._train, row)
-            squared = np.bincount(pairs, (own - other) ** 2, len(query)).astype(float)
-            near = ranking.admits(query, row, squared)
-            query, row = query[near], row[near]
             pairs, own, other = self._train.beside(row, queries, query)
-            ranking.offer(query, row, squared[near] + np.bincount(pairs, np.where(other == 0, own**2, 0), len(query)))
+            norms = queries.norms[query] + self._train.norms[row]
+            rough = norms - 2 * np.bincount(pairs, own * other, len(query))
+            near = ranking.may_admit(query, row, rough, ROUNDING * norms)
+            query, row = query[near], row[near]
+            for some in slices(queries.sizes[query] + 1):
+                ranking.offer(query[some], row[some], self._train.squared_distances(row[some], queries, query[some]))
 
 
 class SparseRouting:
     """Send each training row to the cells of its indices, and each query to those it can meet a row in."""
 
-    single_step = False
+    one_first_cell = False
+    one_cell_per_group = False
 
     def __init__(self, train: DataFrame, k: int, min_cells: int, cell_bytes: int):
         counts = train.selectExpr("explode(point.indices) AS index").groupBy("index").count()
@@ -168,7 +177,7 @@ class SparseRouting:
     def place(self, train: DataFrame) -> DataFrame:
         shortest = train.sparkSession.createDataFrame(self._shortest).withColumn("cell", F.lit(SHORTEST_ROWS))
         cells = F.array_append(self._index_cells(share=1.0), ALL_ROWS)
-        return train.withColumn("cell", F.explode(cells)).union(shortest)
+        return materialize(train.withColumn("cell", F.explode(cells)).union(shortest))
 
     def first_cells(self) -> Column:
         return F.array_append(self._index_cells(share=FIRST_SHARE), SHORTEST_ROWS)

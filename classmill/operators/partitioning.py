@@ -9,7 +9,8 @@ from pyspark.sql import functions as F
 from classmill.functions.sql import partition_by, quoted
 from classmill.storage import materialize
 
-SMALL_BYTES_PER_CORE = 16 << 20
+MIN_BYTES_PER_TASK = 64 << 10
+SMALL_BYTES_PER_CORE = 8 << 20
 BROADCAST_BYTES = 32 << 20
 
 # A key that is not among the heaviest HOT_KEYS holds less than 1 / HOT_KEYS of the weight.
@@ -21,10 +22,27 @@ def cores(rows: DataFrame) -> int:
     return rows.sparkSession.sparkContext.defaultParallelism
 
 
+def shuffle_tasks(rows: DataFrame) -> int:
+    """The session's shuffle partitions, but at least one per core."""
+    return max(cores(rows), int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")))
+
+
+def _tasks_if_small(rows: DataFrame) -> int | None:
+    """How many tasks a small input is worth, by the optimizer's estimate of its size; None for a large one."""
+    n_bytes, n_cores = int(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()), cores(rows)
+    return min(n_cores, 1 + n_bytes // MIN_BYTES_PER_TASK) if n_bytes < SMALL_BYTES_PER_CORE * n_cores else None
+
+
 def spread(rows: DataFrame) -> DataFrame:
-    """Deal a small input out to all cores before costly work. A large one has enough splits and stays put."""
-    estimate = int(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
-    return rows.repartition(cores(rows)) if estimate < SMALL_BYTES_PER_CORE * cores(rows) else rows
+    """Deal a small input out to the cores before costly work. A large one has enough splits and stays put."""
+    n_tasks = _tasks_if_small(rows)
+    return rows.repartition(n_tasks) if n_tasks and n_tasks > 1 else rows
+
+
+def deal_out(rows: DataFrame, *keys: str) -> DataFrame:
+    """Shuffle by ``keys`` before costly work. Spark sizes the tasks, unless that would leave cores idle."""
+    n_tasks = _tasks_if_small(rows)
+    return rows.repartition(n_tasks, *keys) if n_tasks else rows.repartition(*keys)
 
 
 @dataclass(frozen=True)

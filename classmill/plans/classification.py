@@ -9,10 +9,12 @@ from collections.abc import Sequence
 from dataclasses import asdict, dataclass, replace
 from functools import reduce
 
+from pyspark.ml.evaluation import BinaryClassificationEvaluator
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from classmill.concurrency import map_together, together
+from classmill.functions.sql import literal
 from classmill.functions.vectors import is_complete
 from classmill.models.classifier import Classifier
 from classmill.models.training import fit_classifier
@@ -21,13 +23,13 @@ from classmill.operators.examples import Examples, table_examples, vector_exampl
 from classmill.operators.labels import Classes
 from classmill.operators.metrics import confusion_counts
 from classmill.operators.prepare import Task, has_target
-from classmill.operators.roc import SCORE, roc_auc
+from classmill.operators.roc import SCORE
 from classmill.settings import KNN, MODEL_NAMES, Settings
 from classmill.sinks.csv_export import export_predictions
 from classmill.sinks.outputs import set_aside, write_report
 from classmill.sources.tables import local_table
 from classmill.sources.uploads import Scan
-from classmill.storage import materialize
+from classmill.storage import materialize, require_unused
 
 
 @dataclass(frozen=True)
@@ -59,7 +61,8 @@ def summarize(predictions: DataFrame, classes: Classes) -> dict:
     def area() -> float | None:
         if len(classes.values) != 2:
             return None
-        return roc_auc(predictions.selectExpr(f"array_position({classes.as_array()}, actual) - 1 AS actual", SCORE)).first().auc
+        scored = predictions.selectExpr(f"double(actual = {literal(classes.values[1])}) AS label", SCORE)
+        return BinaryClassificationEvaluator(rawPredictionCol="score", numBins=0).evaluate(scored)
 
     counted, auc = together(predictions.sparkSession, confusion_counts(predictions).collect, area)
     cells, n_actual, n_predicted = Counter(), Counter(), Counter()
@@ -73,7 +76,7 @@ def summarize(predictions: DataFrame, classes: Classes) -> dict:
         "rows_tested": n_rows,
         "accuracy": sum(cells[name, name] for name in seen) / n_rows if n_rows else None,
         "f1": f1 / n_rows if n_rows else None,
-        "auc": auc,
+        "auc": auc if set(n_actual) == set(classes.values) else None,
         "confusion_matrix": {"classes": seen, "rows_by_actual": [[cells[row, column] for column in seen] for row in seen]},
         "predicted_counts": [{"predicted": name, "n": n} for name, n in sorted(n_predicted.items())],
     }
@@ -105,6 +108,7 @@ def run_table(table: DataFrame, task: Task, settings: Settings, output: str) ->
 
 def classify_table(table: DataFrame, task: Task, output: str, settings: Settings = Settings()) -> Run:
     """Train and test any of the three models on a table of mixed columns."""
+    require_unused(table.sparkSession, output)
     run = run_table(table, task, settings, output)
     write_report(table.sparkSession, output, run.report)
     return run
@@ -127,6 +131,7 @@ def classify_vectors(
 ) -> DataFrame:
     """Train several models on ready-made ``label`` and ``features``; return their predictions by ``model_name``."""
     spark, scan = rows.sparkSession, usable_vectors(rows, width)
+    require_unused(spark, output)
     examples = vector_examples(scan.rows, keys, DenseEncoder(width), settings.split)
 
     def test(model: str) -> tuple[DataFrame, dict]:

@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
 from classmill.concurrency import map_together
-from classmill.functions.sql import array_of, constants, literal, quoted, struct_of
+from classmill.functions.sql import array_of, literal, quoted, struct_of
 from classmill.functions.values import category, filled
 from classmill.functions.vectors import likeliest, mixed_point, vote_shares
 from classmill.models.classifier import Classifier

@@ -1,6 +1,7 @@
 """A Spark session with the settings that suit these jobs. Every job also runs on a session of your own."""
 
-from collections.abc import Mapping
+from collections.abc import Iterator, Mapping
+from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
@@ -19,3 +20,16 @@ def build_session(master: str | None = None, config: Mapping[str, str] | None =
     """Get or create a session. Without ``master``, the launcher's choice applies."""
     builder = SparkSession.builder.appName("classmill").config(map={**DEFAULTS, **(config or {})})
     return (builder.master(master) if master else builder).getOrCreate()
+
+
+@contextmanager
+def defaults_for(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
+    """Apply, for one step, those SQL settings that the session does not make itself."""
+    unset = [name for name in settings if spark.conf.get(name, None) is None]
+    for name in unset:
+        spark.conf.set(name, settings[name])
+    try:
+        yield
+    finally:
+        for name in unset:
+            spark.conf.unset(name)

@@ -4,12 +4,16 @@ Every export goes to a new numbered folder and becomes the current one only when
 second export replaces the first in one step, and one that fails leaves the first as it was.
 """
 
+import uuid
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, StringType, StructField, StructType
 
 from classmill.functions.sql import literal, quoted
+from classmill.operators.partitioning import shuffle_tasks
+from classmill.session import defaults_for
 from classmill.sinks.commits import CommitLog
 
 # The headings of the exported prediction columns.
@@ -36,9 +40,10 @@ def export_predictions(predictions: DataFrame, path: str, folder_by: Sequence[st
     """
     spark = predictions.sparkSession
     if folder_by:
-        n_tasks = int(spark.conf.get("spark.sql.shuffle.partitions"))
         first_other = next(name for name in predictions.columns if name not in folder_by)
-        predictions = predictions.repartitionByRange(n_tasks, *map(quoted, [*folder_by, first_other]))
+        order = (F.xxhash64(*map(quoted, folder_by)), quoted(first_other))
+        # Ranges of the groups' hashes cut a large group up, and do not leave all the small ones to one task.
+        predictions = predictions.repartitionByRange(shuffle_tasks(predictions), *order)
 
     def exported(column: StructField) -> str:
         value = quoted(column.name)
@@ -63,5 +68,9 @@ def read_export(spark: SparkSession, path: str, schema: StructType) -> DataFrame
         value = f"from_json({quoted(heading)}, {literal(column.dataType.simpleString())})" if is_list else quoted(heading)
         restored.append(f"{value} AS {quoted(column.name)}")
     has_text = any(isinstance(column.dataType, StringType) for column in schema)
-    reader = spark.read.options(**_DIALECT, multiLine=has_text).schema(StructType(stored))
-    return reader.csv(exports[max(exports)]).selectExpr(*restored)
+    # An empty field is always null. With a null marker that no field holds, a quoted empty string is not.
+    reader = spark.read.options(**_DIALECT, multiLine=has_text, nullValue=uuid.uuid4().hex).schema(StructType(stored))
+    # By default Spark would start a task for each folder, just to list it.
+    listing = {"spark.sql.sources.parallelPartitionDiscovery.parallelism": str(spark.sparkContext.defaultParallelism)}
+    with defaults_for(spark, listing):
+        return reader.csv(exports[max(exports)]).selectExpr(*restored)

@@ -14,8 +14,8 @@ from classmill.functions.sql import constants, literal, quoted
 from classmill.functions.values import SPELLINGS, matches, parsed
 from classmill.operators.prepare import DEFAULT_FEATURE_COUNT
 from classmill.operators.profile import PREVIEW_ROWS
-from classmill.sources.headers import column_places, mismatch
-from classmill.sources.uploads import CSV, Scan, numbered_lines, of_format, text_lines
+from classmill.sources.headers import with_places
+from classmill.sources.uploads import CSV, Scan, numbered_lines, of_format, rejections, text_lines
 
 _QUOTED_FIELD = '"(?:[^"]++|"")*+"'
 
@@ -48,17 +48,15 @@ def scan_csv(uploads: DataFrame, columns: Mapping[str, str]) -> Scan:
     Rows are keyed by ``upload_id`` and ``row_no``. A field that is empty, absent or not of its
     column's type is null. Every file that gives no row is rejected.
     """
-    files = split_files(of_format(uploads, CSV)).withColumn("places", F.expr(column_places("header", columns)))
-    reason = f"""CASE WHEN header IS NULL THEN 'no header line'
-                      ELSE coalesce({mismatch('places', columns)}, if(size(lines) = 0, 'no data rows', NULL)) END"""
-    files = files.withColumn("reason", F.expr(reason))
-    lines = numbered_lines(files.selectExpr("upload_id", "places", "if(reason IS NULL, lines, NULL) AS lines"), "row_no")
+    files = with_places(split_files(of_format(uploads, CSV)), "header", columns)
+    reason = "if(header IS NULL, 'no header line', coalesce(mismatch, if(size(lines) = 0, 'no data rows', NULL)))"
+    matching = files.selectExpr("upload_id", "places", "if(mismatch IS NULL, lines, NULL) AS lines")
     typed = [
         f"{parsed(f'get(fields, places[{entry}] - 1)', data_type)} AS {quoted(name)}"
         for entry, (name, data_type) in enumerate(columns.items())
     ]
-    rows = lines.withColumn("fields", F.expr(fields("line"))).selectExpr("upload_id", "row_no", *typed)
-    return Scan(rows, files.selectExpr("upload_id", "file_name", "explode(array_compact(array(reason))) AS reason"))
+    lines = numbered_lines(matching, "row_no").withColumn("fields", F.expr(fields("line")))
+    return Scan(lines.selectExpr("upload_id", "row_no", *typed), rejections(files, reason))
 
 
 def preview_files(uploads: DataFrame, n_rows: int = PREVIEW_ROWS) -> DataFrame:

@@ -2,33 +2,37 @@
 
 A sheet's header is its first row that holds a value. Empty cells and error cells hold none, and a
 formula counts as its stored result. The old binary ``.xls`` format is not read.
+
+Unzipping is quick and parsing is slow, so sheets are dealt out in pieces between the two. All tasks
+then share the work of a very large workbook.
 """
 
 from collections.abc import Callable, Iterator, Mapping, Sequence
-from itertools import islice
+from itertools import batched
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.pandas.types import to_arrow_schema
-from pyspark.sql.types import StructType
+from pyspark.sql.pandas.types import to_arrow_schema, to_arrow_type
+from pyspark.sql.types import ArrayType, StructType
 
 from classmill.functions.names import cleaned
 from classmill.functions.sql import literal, quoted
 from classmill.functions.values import trimmed
-from classmill.operators.partitioning import spread
-from classmill.sources.headers import column_places, mismatch
-from classmill.sources.uploads import EXCEL, Scan, of_format, suffix
-from classmill.sources.xlsx import DAMAGE, Workbook
+from classmill.operators.partitioning import Lookup, deal_out, spread
+from classmill.sources import xlsx
+from classmill.sources.headers import with_places
+from classmill.sources.uploads import EXCEL, Scan, of_format, rejections, suffix
 from classmill.storage import materialize
 
-ROWS_PER_PIECE = 1000
-
-_CELLS = "map<int, struct<kind: string, text: string>>"
-_PIECE = f"reason string, sheet_index int, sheet_name string, header {_CELLS}, start bigint, rows array<{_CELLS}>"
+PIECES_PER_BATCH = 32
 
 # The kind of cell that a column of each SQL type takes; all other types take numbers.
 _KIND_OF_TYPE = {"string": "text", "boolean": "boolean", "date": "date", "timestamp": "date", "timestamp_ntz": "date"}
+_KINDS = ("number", "date", "boolean", "text")
+
+_CELLS = "map<int, struct<kind: string, text: string>>"
+_PIECE = f"reason string, sheet_index int, sheet_name string, header {_CELLS}, piece int, fragment {xlsx.FRAGMENT}"
 
 SheetChoice = Callable[[Sequence[str]], Sequence[int]]
 
@@ -47,41 +51,57 @@ def _pieces(content: bytes | None, choose: SheetChoice, with_cells: bool) -> Ite
         yield {"reason": "old .xls format: save the workbook as .xlsx"}
         return
     try:
-        book = Workbook(content)
-    except DAMAGE as error:
+        book = xlsx.Workbook(content)
+    except xlsx.DAMAGE as error:
         yield {"reason": f"unreadable workbook: {error}"}
         return
     chosen = choose(book.sheet_names)
     if not chosen:
         yield {"reason": "no such sheet"}
     for index in chosen:
-        rows = book.rows(index) if with_cells else iter(())
-        sheet = {"sheet_index": index, "sheet_name": book.sheet_names[index], "header": next(rows, {})}
-        start = 1
-        while (piece := list(islice(rows, ROWS_PER_PIECE))) or start == 1:
-            yield {**sheet, "start": start, "rows": piece}
-            start += ROWS_PER_PIECE
-
+        sheet, header, number = {"sheet_index": index, "sheet_name": book.sheet_names[index]}, {}, 0
+        for fragment in book.fragments(index) if with_cells else ():
+            if header := header or xlsx.first_row(fragment):
+                yield {**sheet, "header": header, "piece": number, "fragment": fragment}
+                number += 1
+        if not header:
+            yield {**sheet, "header": header}
 
-def decode_sheets(files: DataFrame, choose: SheetChoice, with_cells: bool = True) -> DataFrame:
-    """The chosen sheets in pieces of bounded size: the ``header``, and data ``rows`` numbered from ``start``.
 
-    Every sheet has a piece with ``start`` 1. A file without any has one row with a ``reason``.
-    """
+def _unzip(files: DataFrame, choose: SheetChoice, with_cells: bool) -> DataFrame:
     schema = StructType([files.schema["upload_id"], files.schema["file_name"], *StructType.fromDDL(_PIECE)])
     arrow_schema = to_arrow_schema(schema)
 
-    def decode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def unzip(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         pieces = (
-            {"upload_id": upload_id.as_py(), "file_name": name.as_py(), **piece}
+            {"upload_id": upload_id.as_py(), "file_name": name.as_py(), "piece": 0, **piece}
             for batch in batches
             for upload_id, name, content in zip(*batch.columns, strict=True)
             for piece in _pieces(content.as_py(), choose, with_cells)
         )
-        while some := list(islice(pieces, 32)):
+        for some in batched(pieces, PIECES_PER_BATCH):
             yield pa.RecordBatch.from_pylist(some, arrow_schema)
 
-    return spread(files.select("upload_id", "file_name", "file_bytes")).mapInArrow(decode, schema)
+    return spread(files.select("upload_id", "file_name", "file_bytes")).mapInArrow(unzip, schema)
+
+
+def decode_sheets(files: DataFrame, choose: SheetChoice) -> DataFrame:
+    """The chosen sheets in pieces of bounded size, each with the sheet's ``header`` and some data ``rows``.
+
+    Every sheet has a ``piece`` 0. A file without any sheet has one with a ``reason``.
+    """
+    pieces = deal_out(_unzip(files, choose, with_cells=True), "upload_id", "sheet_index", "piece")
+    rows_type = ArrayType(pieces.schema["header"].dataType)
+
+    @F.arrow_udf(rows_type)
+    def data_rows(fragments: pa.Array, numbers: pa.Array) -> pa.Array:
+        def decoded(fragment: dict | None, number: int) -> pa.Array:
+            rows = xlsx.rows_in(fragment) if fragment else []
+            return pa.array([rows if number else rows[1:]], to_arrow_type(rows_type))
+
+        return pa.concat_arrays([decoded(f.as_py(), n.as_py()) for f, n in zip(fragments, numbers, strict=True)])
+
+    return pieces.withColumn("rows", data_rows("fragment", "piece")).drop("fragment")
 
 
 def _workbooks(uploads: DataFrame) -> DataFrame:
@@ -89,38 +109,46 @@ def _workbooks(uploads: DataFrame) -> DataFrame:
     return of_format(uploads, EXCEL).withColumn("file_bytes", F.expr(f"if({suffix()} = 'xlsx', file_bytes, NULL)"))
 
 
-def _rejected(pieces: DataFrame) -> DataFrame:
-    return pieces.where("reason IS NOT NULL AND coalesce(start, 1) = 1").select("upload_id", "file_name", "reason")
-
-
 def list_sheets(uploads: DataFrame) -> Scan:
     """Every sheet of every workbook, hidden and empty ones too, numbered from 0 in tab order."""
-    sheets = materialize(decode_sheets(_workbooks(uploads), all_sheets, with_cells=False))
-    return Scan(sheets.where("reason IS NULL").select("upload_id", "sheet_index", "file_name", "sheet_name"), _rejected(sheets))
+    sheets = materialize(_unzip(_workbooks(uploads), all_sheets, with_cells=False))
+    return Scan(
+        sheets.where("reason IS NULL").select("upload_id", "sheet_index", "file_name", "sheet_name"),
+        sheets.where("reason IS NOT NULL").select("upload_id", "file_name", "reason"),
+    )
 
 
 def infer_sheet_columns(uploads: DataFrame) -> DataFrame:
     """For each header cell of each sheet, the number of values below it and the kind they share."""
-    cell_type = """CASE WHEN count(kind) = 0 THEN 'empty' WHEN min(kind) = max(kind) THEN min(kind) ELSE 'mixed' END"""
+    column = ("upload_id", "sheet_name", "column_no", "column_name")
     kinds = "array_compact(transform(rows, cells -> cells[column_no].kind))"
-    columns = f"transform_values(header, (column_no, cell) -> struct({trimmed('cell.text')} AS name, {kinds} AS kinds))"
+    found = f"transform_values(header, (column_no, cell) -> struct({trimmed('cell.text')} AS name, {kinds} AS kinds))"
+    counts = [f"sum(size(found.kinds) - size(array_remove(found.kinds, '{kind}'))) AS n_{kind}" for kind in _KINDS]
+    n_values = " + ".join(f"n_{kind}" for kind in _KINDS)
+    shared_kind = " ".join(f"WHEN n_{kind} THEN '{kind}'" for kind in _KINDS)
     return (
         decode_sheets(_workbooks(uploads), all_sheets)
-        .selectExpr("upload_id", "sheet_name", f"explode({columns}) AS (column_no, found)")
-        .selectExpr("*", "found.name AS column_name", "explode_outer(array_distinct(found.kinds)) AS kind")
-        .groupBy("upload_id", "sheet_name", "column_no", "column_name")
-        .agg(
-            F.expr(f"{cell_type} AS cell_type"),
-            F.expr("sum(size(filter(found.kinds, other -> other = kind))) AS n_values"),
+        .selectExpr("upload_id", "sheet_name", f"explode({found}) AS (column_no, found)")
+        .selectExpr("*", "found.name AS column_name")
+        .groupBy(*column)
+        .agg(*map(F.expr, counts))
+        .selectExpr(
+            *column,
+            f"CASE {n_values} WHEN 0 THEN 'empty' {shared_kind} ELSE 'mixed' END AS cell_type",
+            f"{n_values} AS n_values",
         )
     )
 
 
 def _common_columns(pieces: DataFrame) -> dict[str, str]:
     """The columns of the first workbook with data, each with the type that fits its values in all workbooks."""
-    first = pieces.where("size(rows) > 0").orderBy("upload_id", "start").limit(1)
-    names = first.selectExpr("explode(header) AS (column_no, cell)").selectExpr("column_no", cleaned("cell.text"))
-    columns = dict.fromkeys((name for _, name in sorted(names.collect())), "string")
+    named = pieces.where("size(rows) > 0").selectExpr(
+        "upload_id", f"transform_values(header, (_, cell) -> {cleaned('cell.text')}) AS names", "rows"
+    )
+    first = named.drop("rows").orderBy("upload_id").first()
+    if first is None:
+        raise ValueError("No workbook has rows on that sheet")
+    columns = {name: "string" for _, name in sorted(first.names.items())}
     data_type = """CASE WHEN every(cell.kind = 'number' AND try_cast(cell.text AS bigint) IS NOT NULL) THEN 'bigint'
                         WHEN every(cell.kind = 'number') THEN 'double'
                         WHEN every(cell.kind = 'boolean') THEN 'boolean'
@@ -128,8 +156,7 @@ def _common_columns(pieces: DataFrame) -> dict[str, str]:
                         WHEN every(cell.kind = 'date') THEN 'timestamp_ntz'
                         ELSE 'string' END"""
     found = (
-        pieces.selectExpr(f"transform_values(header, (_, cell) -> {cleaned('cell.text')}) AS names", "rows")
-        .selectExpr("names", "explode(rows) AS cells")
+        named.selectExpr("names", "explode(rows) AS cells")
         .selectExpr("names", "explode(cells) AS (column_no, cell)")
         .selectExpr("names[column_no] AS name", "cell")
         .where(F.col("name").isin(list(columns)))
@@ -139,6 +166,20 @@ def _common_columns(pieces: DataFrame) -> dict[str, str]:
     return columns | dict(found.collect())
 
 
+def _with_row_counts(pieces: DataFrame) -> DataFrame:
+    """Add the data rows ``before`` each piece and ``in_sheet``. Only counts meet in the window, never cells."""
+    counts = pieces.selectExpr("upload_id", "piece", "size(rows) AS n").selectExpr(
+        "upload_id",
+        "piece",
+        "sum(n) OVER (PARTITION BY upload_id ORDER BY piece) - n AS before",
+        "sum(n) OVER (PARTITION BY upload_id) - n AS elsewhere",
+    )
+    counted = Lookup.measure(counts.where("elsewhere > 0"), ["upload_id", "piece"], "elsewhere").join(pieces)
+    return counted.selectExpr(
+        *pieces.columns, "coalesce(before, 0) AS before", "size(rows) + coalesce(elsewhere, 0) AS in_sheet"
+    )
+
+
 def scan_excel(uploads: DataFrame, sheet: str | None, columns: Mapping[str, str] | None = None) -> Scan:
     """Read one sheet, by default the first, of the workbooks that have all ``columns`` (clean name to SQL type).
 
@@ -146,19 +187,21 @@ def scan_excel(uploads: DataFrame, sheet: str | None, columns: Mapping[str, str]
     Without ``columns`` they are inferred, and a column of mixed cells keeps them all as text. Every
     file that gives no row is rejected.
     """
-    pieces = materialize(decode_sheets(_workbooks(uploads), one_sheet(sheet)).repartition("upload_id", "start"))
+    pieces = materialize(decode_sheets(_workbooks(uploads), one_sheet(sheet)))
     inferred = columns is None
     if inferred:
         columns = _common_columns(pieces)
 
-    def typed(entry: int, data_type: str) -> str:
+    def typed(entry: int, name: str) -> str:
         cell = f"cells[places[{entry}]]"
-        fits = "true" if inferred else f"{cell}.kind = {literal(_KIND_OF_TYPE.get(data_type, 'number'))}"
-        return f"if({fits}, try_cast({cell}.text AS {data_type}), NULL)"
+        fits = "true" if inferred else f"{cell}.kind = {literal(_KIND_OF_TYPE.get(columns[name], 'number'))}"
+        return f"if({fits}, try_cast({cell}.text AS {columns[name]}), NULL) AS {quoted(name)}"
 
     names = "transform(sequence(1, coalesce(array_max(map_keys(header)), 1)), column_no -> header[column_no].text)"
-    reason = f"coalesce(reason, {mismatch('places', columns)}, if(size(rows) = 0, 'no data rows', NULL))"
-    pieces = pieces.withColumn("places", F.expr(column_places(names, columns))).withColumn("reason", F.expr(reason))
-    rows = pieces.selectExpr("upload_id", "places", "start", "posexplode(if(reason IS NULL, rows, NULL)) AS (place, cells)")
-    values = [f"{typed(entry, data_type)} AS {quoted(name)}" for entry, (name, data_type) in enumerate(columns.items())]
-    return Scan(rows.selectExpr("upload_id", "start + place AS row_no", *values), _rejected(pieces))
+    reason = "coalesce(reason, mismatch, if(in_sheet = 0, 'no data rows', NULL))"
+    pieces = with_places(_with_row_counts(pieces), names, columns)
+    rows = pieces.selectExpr("*", "posexplode(if(mismatch IS NULL, rows, NULL)) AS (place, cells)")
+    return Scan(
+        rows.selectExpr("upload_id", "before + place + 1 AS row_no", *[typed(*named) for named in enumerate(columns)]),
+        rejections(pieces.where("piece = 0"), reason),
+    )

@@ -1,18 +1,23 @@
-"""Match a file's ``header``, an array of names, against the columns that a table needs."""
+"""Match the header of each file against the columns that a table needs."""
 
 from collections.abc import Iterable
 
+from pyspark.sql import DataFrame
+
 from classmill.functions.names import cleaned
 from classmill.functions.sql import constants
 
 
-def column_places(header: str, wanted: Iterable[str]) -> str:
-    """For each wanted name, the place from 1 of the first header field that cleans to it; 0 if none does."""
-    names = f"transform({header}, field -> {cleaned('field')})"
-    return f"transform({constants(wanted, 'string')}, name -> int(array_position({names}, name)))"
-
+def with_places(files: DataFrame, header: str, wanted: Iterable[str]) -> DataFrame:
+    """Add ``places`` and ``mismatch``, given an expression for a file's array of header fields.
 
-def mismatch(places: str, wanted: Iterable[str]) -> str:
-    """A reason that names the wanted columns without a place; null if all have one."""
-    missing = f"filter({constants(wanted, 'string')}, (name, entry) -> {places}[entry] = 0)"
-    return f"if(array_contains({places}, 0), concat('missing columns: ', array_join({missing}, ', ')), NULL)"
+    A wanted name's place counts from 1 to the first field that cleans to it, and is 0 if none does. The
+    mismatch is a reason that lists the names without a place, and is null if all have one.
+    """
+    names = constants(wanted, "string")
+    missing = f"array_join(filter({names}, (name, entry) -> places[entry] = 0), ', ')"
+    return (
+        files.selectExpr("*", f"explode(array(transform({header}, field -> {cleaned('field')}))) AS clean")
+        .selectExpr(*files.columns, f"transform({names}, name -> int(array_position(clean, name))) AS places")
+        .selectExpr("*", f"if(array_contains(places, 0), concat('missing columns: ', {missing}), NULL) AS mismatch")
+    )

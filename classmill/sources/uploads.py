@@ -5,6 +5,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 
 from classmill.functions.sql import literal
+from classmill.operators.partitioning import deal_out
 
 CSV = "CSV"
 EXCEL = "EXCEL"
@@ -61,10 +62,16 @@ def of_other_formats(uploads: DataFrame, *names: str) -> DataFrame:
     return others.selectExpr("upload_id", "file_name", "'unsupported file type' AS reason")
 
 
+def rejections(files: DataFrame, reason: str) -> DataFrame:
+    """The files for which the expression ``reason`` is not null. Unlike a filter, this evaluates it only once."""
+    return files.selectExpr("upload_id", "file_name", f"explode(array_compact(array({reason}))) AS reason")
+
+
 def text_lines() -> str:
     """All lines of an upload's UTF-8 text, without a byte-order mark and line ends."""
-    mark, line_end = literal("\\A\ufeff"), literal("\r?\n")
-    return f"split(regexp_replace(string(file_bytes), {mark}, ''), {line_end}, -1)"
+    text = "string(if(substr(file_bytes, 1, 3) = X'EFBBBF', substr(file_bytes, 4), file_bytes))"
+    crlf, lf = literal("\r\n"), literal("\n")
+    return f"split(replace({text}, {crlf}, {lf}), {lf}, -1)"
 
 
 def numbered_lines(files: DataFrame, number: str) -> DataFrame:
@@ -76,8 +83,7 @@ def numbered_lines(files: DataFrame, number: str) -> DataFrame:
     starts = f"sequence(1, greatest(size(lines), 1), {LINES_PER_PIECE})"
     pieces = f"transform({starts}, start -> named_struct('start', start, 'lines', slice(lines, start, {LINES_PER_PIECE})))"
     return (
-        files.selectExpr(*others, f"inline({pieces})")
-        .repartition("upload_id", "start")
+        deal_out(files.selectExpr(*others, f"inline({pieces})"), "upload_id", "start")
         .selectExpr(*others, "start", "posexplode(lines) AS (place, line)")
         .selectExpr(*others, f"bigint(start) + place AS {number}", "line")
     )

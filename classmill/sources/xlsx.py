@@ -1,7 +1,7 @@
-"""Open one xlsx workbook inside a task and stream its cells (ECMA-376 SpreadsheetML).
+"""The two steps of reading xlsx (ECMA-376 SpreadsheetML) that Spark cannot express.
 
-This is only the step that Spark cannot do. Matching headers, typing and inference are in
-:mod:`classmill.sources.excel`.
+One task unzips a workbook and cuts its sheets into self-contained fragments. Any task can then turn a
+fragment into cells. The job around these steps is :mod:`classmill.sources.excel`.
 """
 
 import io
@@ -11,18 +11,30 @@ import zipfile
 import zlib
 from collections.abc import Iterator
 from datetime import datetime, timedelta
+from functools import cache
 from xml.etree import ElementTree
 from xml.etree.ElementTree import Element
 from xml.parsers import expat
 
 # What opening a damaged, encrypted or foreign file can raise.
-DAMAGE = (zipfile.BadZipFile, zlib.error, expat.ExpatError, SyntaxError, LookupError, ValueError, EOFError, OSError, RuntimeError)
+DAMAGE = (
+    *(zipfile.BadZipFile, zlib.error, EOFError, OSError, RuntimeError),
+    *(expat.ExpatError, ElementTree.ParseError, LookupError, ValueError),
+)
+
+# Whole rows of a sheet after its opening tags, with all else that is needed to read them.
+FRAGMENT = "struct<xml: string, strings: map<int, string>, date_styles: array<string>, from_1904: boolean>"
+FRAGMENT_CHARACTERS = 1 << 18
 
 # The ids of the built-in number formats that show a date or a time.
 _DATE_FORMAT_IDS = {*range(14, 23), *range(27, 37), *range(45, 48), *range(50, 59)}
 _FORMAT_DECORATION = re.compile(r'"[^"]*"|\[[^\]]*\]|[\\_*].')
 
-Cell = tuple[str, str]
+_OPENING = re.compile(r"(?s).*?<(?:\w+:)?sheetData\s*>")
+_WHOLE_ROWS = re.compile(r"(?s).*</(?:\w+:)?row\s*>")
+_WHOLE_VALUE = re.compile(r">\s*([0-9]{1,9})\s*</(?:\w+:)?v\s*>")
+
+Row = dict[int, tuple[str, str]]
 
 
 class Workbook:
@@ -33,69 +45,41 @@ class Workbook:
         main = dict(self._links("").values())["officeDocument"]
         book, links = self._part(main), self._links(main)
         parts = dict(links.values())
-        self._namespace = book.tag.removesuffix("workbook")
-        tabs = book.findall("{*}sheets/{*}sheet")
+        tabs = [{key.rpartition("}")[2]: text for key, text in tab.items()} for tab in book.findall("{*}sheets/*")]
         if not tabs:
             raise ValueError("the file lists no sheets")
-        self.sheet_names = [tab.attrib["name"] for tab in tabs]
-        self._sheets = [links[{key.rpartition("}")[2]: value for key, value in tab.items()}["id"]][1] for tab in tabs]
+        self.sheet_names = [tab["name"] for tab in tabs]
+        self._sheets = [links[tab["id"]][1] for tab in tabs]
         for sheet in self._sheets:
             expat.ParserCreate(namespace_separator="}").ParseFile(self._archive.open(sheet))
-        strings = self._stream(parts["sharedStrings"], "si") if "sharedStrings" in parts else ()
-        self._strings = [self._plain_text(item) for item in strings]
-        self._date_styles = _date_styles(self._part(parts["styles"])) if "styles" in parts else set()
-        self._from_1904 = any(item.get("date1904") in ("1", "true") for item in book.findall("{*}workbookPr"))
-
-    def rows(self, sheet_index: int) -> Iterator[dict[int, Cell]]:
-        """The rows that hold a value, each as column number (A is 1) to kind and text."""
-        for row in self._stream(self._sheets[sheet_index], "row"):
-            cells, column = {}, 0
-            for element in row:
-                column = _column_number(element.get("r", "")) or column + 1
-                try:
-                    kind, text = self._cell(element)
-                except (ValueError, IndexError, OverflowError):
-                    continue
-                if text and kind != "error":
-                    cells[column] = (kind, text)
-            if cells:
-                yield cells
-
-    def _cell(self, element: Element) -> Cell:
-        stored, storage = element.findtext(self._namespace + "v"), element.get("t", "n")
-        if storage == "inlineStr":
-            return "text", "".join(map(self._plain_text, element.findall(self._namespace + "is")))
-        if not stored or storage == "e":
-            return "error", ""
-        if storage == "s":
-            return "text", self._strings[int(stored)]
-        if storage == "str":
-            return "text", stored
-        if storage == "b":
-            return "boolean", "true" if stored in ("1", "true") else "false"
-        if storage == "d":
-            return "date", stored
-        number = float(stored)
-        if element.get("s", "0") not in self._date_styles:
-            return "number", str(int(number)) if number.is_integer() else repr(number)
-        # The 1900 calendar counts a 29 February that never was, as day 60.
-        epoch = datetime(1904, 1, 1) if self._from_1904 else datetime(1899, 12, 31 if number < 60 else 30)
-        return "date", str(epoch + timedelta(milliseconds=round(number * 86_400_000))).removesuffix(" 00:00:00")
-
-    def _plain_text(self, item: Element) -> str:
-        runs = [item, *item.findall(self._namespace + "r")]
-        return "".join(run.findtext(self._namespace + "t", "") for run in runs)
+        self._strings = list(map(_plain_text, self._part(parts["sharedStrings"]))) if "sharedStrings" in parts else []
+        self._calendar = {
+            "date_styles": _date_styles(self._part(parts["styles"])) if "styles" in parts else [],
+            "from_1904": any(item.get("date1904") in ("1", "true") for item in book.findall("{*}workbookPr")),
+        }
+
+    def fragments(self, sheet_index: int) -> Iterator[dict]:
+        """At least one ``FRAGMENT``, in the order of the sheet's rows."""
+        raw = self._archive.open(self._sheets[sheet_index])
+        encoding = "utf-16" if raw.peek(2).startswith((b"\xff\xfe", b"\xfe\xff")) else "utf-8-sig"
+        text, opening, pending = io.TextIOWrapper(raw, encoding, errors="replace"), None, ""
+        while block := text.read(FRAGMENT_CHARACTERS):
+            opening = opening or _OPENING.match(pending)
+            # Inside a comment or a CDATA section, the end of a row would be mere text.
+            if opening and "<!" not in pending and (rows := _WHOLE_ROWS.match(pending)):
+                yield self._fragment(rows[0])
+                pending = opening[0] + pending[rows.end() :]
+            pending += block
+        yield self._fragment(pending)
+
+    def _fragment(self, xml: str) -> dict:
+        numbers = set(map(int, _WHOLE_VALUE.findall(xml))) if self._strings else ()
+        strings = {number: self._strings[number] for number in numbers if number < len(self._strings)}
+        return {"xml": xml, "strings": strings, **self._calendar}
 
     def _part(self, path: str) -> Element:
         return ElementTree.fromstring(self._archive.read(path))
 
-    def _stream(self, path: str, tag: str) -> Iterator[Element]:
-        wanted = self._namespace + tag
-        for _, element in ElementTree.iterparse(self._archive.open(path)):
-            if element.tag == wanted:
-                yield element
-                element.clear()
-
     def _links(self, path: str) -> dict[str, tuple[str, str]]:
         """The parts that a part points to and that exist, as link id to role and path."""
         folder, name = posixpath.split(path)
@@ -107,18 +91,69 @@ class Workbook:
         return links
 
 
-def _date_styles(styles: Element) -> set[str]:
+def rows_in(fragment: dict) -> list[Row]:
+    """The rows that hold a value, each as column number (A is 1) to kind and text."""
+    builder = ElementTree.TreeBuilder()
+    holder = builder.start("fragment", {})
+    ElementTree.XMLParser(target=builder).feed(fragment["xml"])
+    strings, rows = dict(fragment["strings"]), []
+    for row in holder.iterfind("*/{*}sheetData/{*}row"):
+        cells, column, value_tag = {}, 0, row.tag.removesuffix("row") + "v"
+        for cell in row:
+            column = _column_number(cell.get("r", "").rstrip("0123456789")[:3]) or column + 1
+            try:
+                kind, text = _value(cell, cell.findtext(value_tag), strings, fragment)
+            except (ValueError, KeyError, OverflowError):
+                continue
+            if text:
+                cells[column] = (kind, text)
+        if cells:
+            rows.append(cells)
+    return rows
+
+
+def first_row(fragment: dict) -> Row:
+    """The first of :func:`rows_in`, if any. A second row in the beginning alone shows that the first is whole."""
+    rows = rows_in({**fragment, "xml": fragment["xml"][:2048]})
+    return rows[0] if len(rows) > 1 else next(iter(rows_in(fragment)), {})
+
+
+def _value(cell: Element, stored: str | None, strings: dict[int, str], fragment: dict) -> tuple[str, str]:
+    storage = cell.get("t")
+    if storage == "inlineStr":
+        return "text", "".join(_plain_text(item) for item in cell if item.tag.endswith("is"))
+    if not stored or storage == "e":
+        return "empty", ""
+    if storage in ("s", "str"):
+        return "text", strings[int(stored)] if storage == "s" else stored
+    if storage == "b":
+        return "boolean", "true" if stored in ("1", "true") else "false"
+    if storage == "d":
+        return "date", stored
+    number = float(stored)
+    if cell.get("s", "0") not in fragment["date_styles"]:
+        return "number", str(int(number)) if number.is_integer() else repr(number)
+    # The 1900 calendar counts a 29 February that never was, as day 60.
+    epoch = datetime(1904, 1, 1) if fragment["from_1904"] else datetime(1899, 12, 31 if number < 60 else 30)
+    return "date", str(epoch + timedelta(milliseconds=round(number * 86_400_000))).removesuffix(" 00:00:00")
+
+
+def _plain_text(item: Element) -> str:
+    """The characters of a string item, without its formatting and phonetic hints."""
+    namespace = item.tag[: item.tag.find("}") + 1]
+    return "".join([run.findtext(namespace + "t", "") for run in (item, *item.findall(namespace + "r"))])
+
+
+def _date_styles(styles: Element) -> list[str]:
     """The style numbers under which a number is shown as a date."""
     is_date = dict.fromkeys(_DATE_FORMAT_IDS, True)
     for custom in styles.findall("{*}numFmts/{*}numFmt"):
         code = _FORMAT_DECORATION.sub("", custom.get("formatCode", "")).lower()
         is_date[int(custom.attrib["numFmtId"])] = any(letter in code for letter in "ymdhs")
     formats = [int(style.get("numFmtId", 0)) for style in styles.findall("{*}cellXfs/{*}xf")]
-    return {str(number) for number, format_id in enumerate(formats) if is_date.get(format_id)}
+    return [str(number) for number, format_id in enumerate(formats) if is_date.get(format_id)]
 
 
-def _column_number(reference: str) -> int:
-    number = 0
-    for letter in reference.rstrip("0123456789")[:3]:
-        number = number * 26 + ord(letter) % 32
-    return number
+@cache
+def _column_number(letters: str) -> int:
+    return sum(ord(letter) % 32 * 26**place for place, letter in enumerate(reversed(letters)))

@@ -44,6 +44,12 @@ def list_names(spark: SparkSession, folder: str) -> list[str]:
     return sorted(status.getPath().getName() for status in files.listStatus(location))
 
 
+def require_unused(spark: SparkSession, folder: str) -> None:
+    """Refuse an output folder that holds anything, before any work is spent on it."""
+    if list_names(spark, folder):
+        raise FileExistsError(f"The output folder {folder} is not empty")
+
+
 def count_matches(spark: SparkSession, pattern: str) -> int:
     """How many paths match a glob pattern."""
     files, location = _locate(spark, pattern)

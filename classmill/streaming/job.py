@@ -1,12 +1,13 @@
 """Start streaming queries so that they resume where they stopped."""
 
-from collections.abc import Callable, Iterator
-from contextlib import contextmanager
+from collections.abc import Callable
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
+from classmill.session import defaults_for
+
 _STATE_STORE = "spark.sql.streaming.stateStore"
 
 # A copy may arrive at any time, so the ids seen are never forgotten. RocksDB keeps them on disk.
@@ -29,19 +30,6 @@ class StreamJob:
         return self.read()
 
 
-@contextmanager
-def _state_defaults(spark: SparkSession) -> Iterator[None]:
-    """Apply the state settings that the session leaves open. A query copies them when it starts."""
-    unset = [name for name in STATE_DEFAULTS if spark.conf.get(name, None) is None]
-    for name in unset:
-        spark.conf.set(name, STATE_DEFAULTS[name])
-    try:
-        yield
-    finally:
-        for name in unset:
-            spark.conf.unset(name)
-
-
 def each_batch(stream: DataFrame, apply: Callable[[DataFrame, int], None], output: str, interval: str | None) -> StreamingQuery:
     """Call ``apply`` with a batch and its number every ``interval``, or without one until all present input is done.
 
@@ -50,5 +38,5 @@ def each_batch(stream: DataFrame, apply: Callable[[DataFrame, int], None], outpu
     """
     writer = stream.writeStream.foreachBatch(apply).option("checkpointLocation", f"{output}/progress")
     writer = writer.trigger(processingTime=interval) if interval else writer.trigger(availableNow=True)
-    with _state_defaults(stream.sparkSession):
+    with defaults_for(stream.sparkSession, STATE_DEFAULTS):
         return writer.start()
