@@ -1,0 +1,362 @@
+"""Queries that fit a model, held against converged regressions, exhaustive trees and brute-force neighbours."""
+
+from dataclasses import replace
+from types import SimpleNamespace
+
+import numpy as np
+import pandas as pd
+import pytest
+
+from classmill.operators.prepare import Roles, Task
+from classmill.queries import comparisons, jobs, neighbors, reading, regression, streams, trees
+from classmill.queries import datasets as data
+from classmill.queries.statements import parsed_lines_sql
+from tests import brute_force as exact
+from tests.brute_force import Design, Logistic, Tree
+from tests.support import sheet_rows
+
+ROW_KEYS = ("upload_id", "row_no")
+
+
+def ready_made(rows: pd.DataFrame, keys: list[str]) -> SimpleNamespace:
+    rows = rows.sort_values(keys, ignore_index=True)
+    train, y = exact.trains(rows[keys]), rows.label.to_numpy(int)
+    x = np.vstack(rows.features).astype(float)
+    return SimpleNamespace(rows=rows, x=x, y=y, train=train, test=~train, classes=list(range(y.max() + 1)))
+
+
+def sides(design) -> tuple[np.ndarray, ...]:
+    return design.x[design.train], design.y[design.train], design.x[design.test], design.y[design.test]
+
+
+def converged(design, *penalty: float) -> Logistic:
+    return Logistic.fit(*sides(design)[:2], *penalty)
+
+
+def binary_model(coefficients: pd.DataFrame, design: Design) -> Logistic:
+    by_term = coefficients.set_index("term").coefficient
+    assert sorted(by_term.index) == sorted(["(intercept)", *design.terms])
+    return Logistic.binary(by_term["(intercept)"], by_term[design.terms])
+
+
+@pytest.fixture(scope="module")
+def late(table):
+    return Design(table("shipments"), data.LATE, data.SHIPMENT)
+
+
+@pytest.fixture(scope="module")
+def outcome(table):
+    return Design(table("shipments"), data.OUTCOME, data.SHIPMENT)
+
+
+@pytest.fixture(scope="module")
+def handling(table):
+    return Design(table("shipments"), data.HANDLING, data.SHIPMENT)
+
+
+@pytest.fixture(scope="module")
+def boards(table):
+    return Design(table("board_tests"), data.FAILED, data.BOARD)
+
+
+@pytest.fixture(scope="module")
+def requests(table):
+    return table("score_requests").drop_duplicates("request_id").sort_values("request_id", ignore_index=True)
+
+
+@pytest.fixture(scope="module")
+def sensors(table):
+    rows = table("sensor_vectors")
+    complete = rows.features.map(lambda numbers: numbers is not None and len(numbers) == 32 and np.isfinite(numbers).all())
+    return ready_made(rows[complete & rows.label.notna()], ["vec_id"])
+
+
+@pytest.fixture(scope="module")
+def uploaded(duck, table):
+    """The labelled rows in the uploads of each format."""
+    names = [*ROW_KEYS, *data.RENEWAL_COLUMNS]
+    texts = pd.DataFrame(duck.sql(reading.RENEWAL_ROWS_SQL).fetchall(), columns=names)
+    sheets = pd.DataFrame(sheet_rows(table("uploads"), "train", data.RENEWAL_COLUMNS), columns=names)
+    vectors = duck.sql(f"FROM ({reading.DENSE_VECTORS_SQL}) WHERE label >= 0 AND label = trunc(label)").df()
+    return {
+        "csv": Design(texts, Task(ROW_KEYS, "renewed"), data.RENEWAL),
+        "excel": Design(sheets, Task(ROW_KEYS, "support_tier"), data.RENEWAL),
+        "libsvm": ready_made(vectors, ["upload_id", "line_no"]),
+    }
+
+
+def checked_shares(found: pd.DataFrame, design) -> np.ndarray:
+    """A job's probabilities, once its keys, actual classes and predictions are seen to be consistent."""
+    keys, shares = list(found.columns[:2]), np.vstack(found.probability)
+    assert found[keys].values.tolist() == design.rows.loc[design.test, keys].values.tolist()
+    assert found.actual.tolist() == [design.classes[place] for place in design.y[design.test]]
+    assert found.predicted.tolist() == [design.classes[place] for place in shares.argmax(axis=1)]
+    assert shares.sum(axis=1) == pytest.approx(1)
+    return shares
+
+
+@pytest.mark.parametrize(
+    ("job", "file_format", "number", "floor"),
+    [
+        (jobs.csv_logreg_job, "csv", "row_no", 0.73),
+        (jobs.excel_logreg_job, "excel", "row_no", 0.68),
+        (jobs.libsvm_logreg_job, "libsvm", "line_no", 0.78),
+    ],
+)
+def test_regression_jobs_reach_the_converged_fit(result, uploaded, job, file_format, number, floor):
+    design = uploaded[file_format]
+    shares = checked_shares(result(job, "upload_id", number), design)
+    assert np.abs(shares - converged(design).shares(design.x[design.test])).mean() < 0.02
+    assert exact.accuracy(design.y[design.test], shares) > floor
+
+
+@pytest.mark.parametrize(
+    ("job", "file_format", "number", "floor"),
+    [
+        (jobs.csv_tree_job, "csv", "row_no", 0.68),
+        (jobs.excel_tree_job, "excel", "row_no", 0.60),
+        (jobs.libsvm_tree_job, "libsvm", "line_no", 0.67),
+    ],
+)
+def test_tree_jobs_match_an_exhaustive_tree(result, uploaded, job, file_format, number, floor):
+    x, y, x_test, y_test = sides(uploaded[file_format])
+    shares = checked_shares(result(job, "upload_id", number), uploaded[file_format])
+    assert len(np.unique(shares, axis=0)) <= 32
+    assert floor < exact.accuracy(y_test, shares) == pytest.approx(exact.accuracy(y_test, Tree.fit(x, y, 5).shares(x_test)), abs=0.07)
+
+
+def test_neighbour_job_on_workbooks_is_exact(result, uploaded):
+    design, found = uploaded["excel"], result(jobs.excel_knn_job, *ROW_KEYS)
+    shares = exact.vote_shares(*sides(design)[:3])
+    assert found.predicted.tolist() == [design.classes[place] for place in shares.argmax(axis=1)]
+    assert found.probability_class_1.tolist() == shares[:, 1].tolist()
+
+
+def test_table_flow_gives_the_converged_confusion_matrix(result, outcome):
+    found, (_, _, x_test, y_test) = result(jobs.classify_table, "actual", "predicted"), sides(outcome)
+    predicted = converged(outcome).shares(x_test).argmax(axis=1)
+    assert len(found) == len(outcome.classes) ** 2
+    assert found.groupby("actual").n.sum().to_dict() == outcome.rows.outcome[outcome.test].value_counts().to_dict()
+    for cell in found.itertuples():
+        wanted = (y_test == outcome.classes.index(cell.actual)) & (predicted == outcome.classes.index(cell.predicted))
+        assert abs(cell.n - wanted.sum()) <= 0.01 * len(y_test)
+
+
+def test_vector_flow_runs_all_three_models(result, sensors):
+    x, y, x_test, y_test = sides(sensors)
+    predicted = {name: rows.predicted.to_numpy() for name, rows in result(jobs.classify_vectors, "vec_id").groupby("model_name")}
+    assert (predicted["KNN"] == exact.vote_shares(x, y, x_test).argmax(axis=1)).all()
+    assert exact.accuracy(predicted["Logistic Regression"], converged(sensors).shares(x_test)) >= 0.97
+    assert (predicted["Logistic Regression"] == y_test).mean() > 0.80
+    best_tree = exact.accuracy(y_test, Tree.fit(x, y, 5).shares(x_test))
+    assert 0.58 < (predicted["Decision Tree"] == y_test).mean() == pytest.approx(best_tree, abs=0.09)
+
+
+def test_saved_settings_are_run_as_saved(result, table):
+    found = result(jobs.run_saved_settings, "setting_id").merge(table("run_settings"), on="setting_id")
+    assert found.status.tolist() == ["done"] * 9 + ["rejected"] * 13
+    assert found[found.status == "rejected"][["n_train", "rows_tested", "accuracy"]].isna().all(axis=None)
+    defaults = {"train_ratio": 0.7, "split_salt": 42, "reg_param": 0, "elastic_net": 0, "max_depth": 5, "neighbors": 5}
+    for run in found[found.status == "done"].fillna(defaults).itertuples():
+        chosen = data.GRAIN.features if run.feature_names is None else run.feature_names
+        roles = Roles(*(tuple(name for name in names if name in chosen) for names in (data.GRAIN.numeric, data.GRAIN.categorical)))
+        x, y, x_test, y_test = sides(Design(table("grain_samples"), data.VARIETY, roles, run.train_ratio, int(run.split_salt)))
+        if run.model_name == "KNN":
+            shares, tolerance = exact.vote_shares(x, y, x_test, int(run.neighbors)), 1e-12
+        elif run.model_name == "Decision Tree":
+            shares, tolerance = Tree.fit(x, y, int(run.max_depth)).shares(x_test), 0.08
+        else:
+            shares, tolerance = Logistic.fit(x, y, run.reg_param, run.elastic_net).shares(x_test), 0.02
+        assert (run.n_train, run.rows_tested) == (len(y), len(y_test))
+        assert run.accuracy == pytest.approx(exact.accuracy(y_test, shares), abs=tolerance)
+
+
+@pytest.mark.parametrize("query", [jobs.score_records, streams.stream_score_records])
+def test_requests_are_scored_once_by_the_saved_regression(result, late, requests, query):
+    found = result(query, "request_id")
+    assert found.request_id.tolist() == requests.request_id.tolist()
+    assert (found.predicted_late == (found.p_late > 0.5)).all()
+    assert np.abs(found.p_late - converged(late).shares(late.encode(requests))[:, 1])[late.all_seen(requests)].mean() < 0.01
+
+
+def test_each_shipment_keeps_its_latest_request(result, late, requests):
+    found = result(streams.stream_latest_prediction, "tracking_no")
+    history = requests.sort_values(["tracking_no", "sent_at", "request_id"], na_position="first").groupby("tracking_no")
+    current = history.tail(1)
+    assert (found.request_id.tolist(), found.n_requests.tolist()) == (current.request_id.tolist(), history.size().tolist())
+    assert np.abs(found.p_late - converged(late).shares(late.encode(current))[:, 1])[late.all_seen(current)].mean() < 0.01
+
+
+def test_requests_are_scored_by_the_saved_tree(result, handling, requests):
+    found = result(jobs.tree_score_records, "request_id")
+    places = np.vstack(found.probability).argmax(axis=1)
+    assert found.predicted.tolist() == [handling.classes[place] for place in places]
+    assert exact.accuracy(places, Tree.fit(*sides(handling)[:2], 5).shares(handling.encode(requests))) >= 0.9
+
+
+def test_unlabelled_rows_get_the_converged_prediction(result, handling, table):
+    found, rows = result(jobs.score_unlabelled_rows, "row_id"), table("shipments").query("handling.isna()").sort_values("row_id")
+    shares = converged(handling).shares(handling.encode(rows))
+    assert found.row_id.tolist() == rows.row_id.tolist()
+    assert exact.accuracy(found.predicted.map(handling.classes.index).to_numpy(), shares) >= 0.97
+    assert np.abs(found.confidence - shares.max(axis=1)).mean() < 0.01
+
+
+def test_binary_coefficients_reach_the_lowest_loss(result, late):
+    x, y, _, _ = sides(late)
+    assert binary_model(result(regression.logreg_binary, "term"), late).objective(x, y) < converged(late).objective(x, y) + 0.001
+
+
+def test_softmax_coefficients_reach_the_lowest_loss(result, handling):
+    x, y, _, _ = sides(handling)
+    weights = result(regression.logreg_multinomial, "term").pivot(index="class_name", columns="term", values="coefficient")
+    found = Logistic(weights.loc[handling.classes, ["(intercept)", *handling.terms]].to_numpy())
+    assert found.objective(x, y) < converged(handling).objective(x, y) + 0.002
+
+
+def test_elastic_net_reaches_its_minimum_and_drops_inputs(result, boards):
+    x, y, _, _ = sides(boards)
+    found = binary_model(result(regression.logreg_elastic_net, "term"), boards)
+    assert found.objective(x, y, 0.05, 0.5) < converged(boards, 0.05, 0.5).objective(x, y, 0.05, 0.5) + 0.0005
+    assert (found.weights[1, 1:][np.ptp(x, axis=0) == 0] == 0).all()
+    assert (found.weights[1] == 0).mean() > 0.5
+
+
+def test_ridge_keeps_every_lane_and_shipper(result, table):
+    roles = replace(data.SHIPMENT, categorical=(*data.SHIPMENT.categorical, "lane", "shipper_id"))
+    design = Design(table("shipments"), data.LATE, roles)
+    found = result(regression.logreg_ridge_wide_categories, "row_id")
+    assert (found.actual_late == design.y[design.test]).all()
+    assert np.abs(found.p_late - converged(design, 0.05).shares(design.x[design.test])[:, 1]).mean() < 0.01
+
+
+def test_lasso_on_sparse_lines_reaches_its_minimum(result, duck):
+    lines = duck.sql(f"FROM {parsed_lines_sql('libsvm_lines', 'line_text')} WHERE status = 'valid'").df()
+    lines, found = lines[exact.trains(lines[["line_id"]])], result(regression.logreg_lasso_sparse, "feature_index")
+    used = np.unique(np.concatenate(lines.places.tolist()))
+    x, y = np.zeros((len(lines), len(used))), (lines.label > 0).to_numpy(int)
+    for row, line in enumerate(lines.itertuples()):
+        x[row, np.searchsorted(used, line.places)] = line.feature_values
+    assert found.feature_index.tolist() == [0, *used]
+    reached = Logistic.binary(found.coefficient[0], found.coefficient[1:]).objective(x, y, 0.01, 1)
+    assert reached < Logistic.fit(x, y, 0.01, 1).objective(x, y, 0.01, 1) + 0.002
+
+
+def test_every_shipper_gets_its_own_minimum(result, late):
+    found = result(regression.logreg_per_shipper, "shipper_id").set_index("shipper_id")
+    groups = {shipper: rows.index for shipper, rows in late.rows[late.train].groupby("shipper_id") if np.ptp(late.y[rows.index])}
+    assert found.n_train.to_dict() == {shipper: len(rows) for shipper, rows in groups.items()}
+    for shipper, rows in groups.items():
+        x, y, (_, intercept, *weights) = late.x[rows, :4], late.y[rows], found.loc[shipper]
+        assert Logistic.binary(intercept, weights).objective(x, y, 0.01) < Logistic.fit(x, y, 0.01).objective(x, y, 0.01) + 1e-6
+
+
+def test_tree_rules_route_the_training_rows(result, outcome):
+    x, y, _, _ = sides(outcome)
+    reaching, n_right = {1: np.arange(len(y))}, 0
+    for node in result(trees.decision_tree, "node_id").itertuples():
+        rows = reaching.pop(node.node_id)
+        counts = np.bincount(y[rows], minlength=2)
+        assert node.n_rows == len(rows) > 0 and node.node_id < 64
+        assert counts[outcome.classes.index(node.predicted)] == counts.max()
+        if node.term is None:
+            n_right += counts.max()
+        else:
+            low = x[rows, outcome.terms.index(node.term)] <= node.threshold
+            reaching |= {2 * node.node_id: rows[low], 2 * node.node_id + 1: rows[~low]}
+    assert not reaching
+    assert n_right / len(y) >= exact.accuracy(y, Tree.fit(x, y, 5).shares(x)) - 0.02
+
+
+def test_deep_tree_on_the_wide_table_predicts_failures(result, boards):
+    found = result(trees.tree_wide_table, "test_id")
+    assert (found.actual_failed == boards.y[boards.test]).all() and found.p_failed.nunique() <= 256
+    assert (found.predicted_failed == (found.p_failed > 0.5)).all()
+    assert (found.predicted_failed == found.actual_failed).mean() > 0.67
+
+
+def test_approximate_join_finds_nearly_all_neighbours(result, sensors):
+    x, _, x_test, _ = sides(sensors)
+    found = result(neighbors.knn_join_approx, "query_id", "neighbor_rank")
+    distances = found.distance.to_numpy().reshape(-1, 5)
+    named = sensors.x[np.searchsorted(sensors.rows.vec_id, found.neighbor_id)].reshape(len(x_test), 5, -1)
+    assert not found.duplicated(["query_id", "neighbor_id"]).any()
+    assert distances == pytest.approx(np.linalg.norm(named - x_test[:, None], axis=2))
+    assert (distances <= exact.nearest(x, x_test, 5)[1][:, 4:]).mean() >= 0.9
+
+
+@pytest.fixture(scope="module")
+def late_votes(late):
+    return exact.vote_shares(*sides(late)[:3])
+
+
+def test_approximate_votes_nearly_always_agree(result, late_votes):
+    found = result(neighbors.knn_classify_approx, "row_id")
+    assert exact.accuracy((found.predicted == "late").to_numpy(int), late_votes) >= 0.95
+
+
+def test_models_are_compared_on_one_split(result, late, late_votes):
+    x, y, x_test, y_test = sides(late)
+    found = result(comparisons.model_comparison, "model_name").set_index("model_name")
+    models = {"Logistic Regression": converged(late).shares(x_test), "Decision Tree": Tree.fit(x, y, 5).shares(x_test), "KNN": late_votes}
+    for name, shares in models.items():
+        wanted = (len(y_test), exact.accuracy(y_test, shares), exact.weighted_f1(y_test, shares.argmax(axis=1)), exact.auc(y_test, shares[:, 1]))
+        assert tuple(found.loc[name]) == pytest.approx(wanted, abs=0.02)
+
+
+def test_depth_sweep_follows_an_exhaustive_tree(result, outcome):
+    x, y, x_test, y_test = sides(outcome)
+    found, deepest = result(comparisons.tree_depth_sweep, "max_depth"), Tree.fit(x, y, 20)
+    assert found.max_depth.tolist() == [2, 3, 5, 8, 12, 20] and (found.n_leaves <= 2**found.max_depth).all()
+    for row in found.itertuples():
+        wanted = [exact.accuracy(labels, deepest.shares(inputs, row.max_depth)) for inputs, labels in ((x, y), (x_test, y_test))]
+        assert [row.rows_tested, row.train_accuracy, row.test_accuracy] == pytest.approx([len(y_test), *wanted], abs=0.03)
+
+
+def test_penalty_grid_reaches_each_minimum(result, late):
+    x, y, x_test, y_test = sides(late)
+    found = result(comparisons.logreg_penalty_grid, "reg_param", "elastic_net")
+    assert len(found) == 9
+    for row in found.itertuples():
+        best = converged(late, row.reg_param, row.elastic_net)
+        shares = best.shares(x_test)
+        assert row.objective == pytest.approx(best.objective(x, y, row.reg_param, row.elastic_net), abs=0.001)
+        assert (row.accuracy, row.auc) == pytest.approx((exact.accuracy(y_test, shares), exact.auc(y_test, shares[:, 1])), abs=0.01)
+
+
+def test_loss_falls_with_the_iteration_limit(result, sensors):
+    x, y, x_test, y_test = sides(sensors)
+    found, best = result(comparisons.logreg_iteration_sweep, "max_iter"), converged(sensors)
+    assert found.max_iter.tolist() == [10, 20, 50, 100, 300] and (found.iterations <= found.max_iter).all()
+    assert found.train_loss.is_monotonic_decreasing
+    assert found.train_loss.iloc[-1] == pytest.approx(best.objective(x, y), abs=0.002)
+    assert found.accuracy.iloc[-1] == pytest.approx(exact.accuracy(y_test, best.shares(x_test)), abs=0.01)
+
+
+def test_each_train_ratio_has_its_own_model(result, table):
+    found = result(comparisons.train_ratio_sweep, "train_percent")
+    assert found.train_percent.tolist() == list(range(50, 91, 5))
+    for row in found.itertuples():
+        x, y, x_test, y_test = sides(Design(table("shipments"), data.LATE, data.SHIPMENT, row.train_percent / 100))
+        wanted = (len(y), len(y_test), exact.accuracy(y_test, Logistic.fit(x, y).shares(x_test)))
+        assert (row.n_train, row.rows_tested, row.accuracy) == pytest.approx(wanted, abs=0.005)
+
+
+def test_each_feature_is_dropped_in_turn(result, late):
+    x, y, x_test, y_test = sides(late)
+    found = result(comparisons.feature_drop_comparison, "dropped")
+    assert set(found.dropped) == {"(none)", *data.SHIPMENT.features}
+    for row in found.itertuples():
+        kept = [term.partition("=")[0] != row.dropped for term in late.terms]
+        shares = Logistic.fit(x[:, kept], y).shares(x_test[:, kept])
+        assert (row.accuracy, row.auc) == pytest.approx((exact.accuracy(y_test, shares), exact.auc(y_test, shares[:, 1])), abs=0.005)
+
+
+def test_results_are_broken_down_by_shipper(result, late):
+    _, _, x_test, y_test = sides(late)
+    found, predicted = result(comparisons.accuracy_by_shipper, "shipper_id"), converged(late).shares(x_test).argmax(axis=1)
+    counts = pd.DataFrame({"rows_tested": 1, "n_late": y_test, "n_predicted_late": predicted, "n_correct": predicted == y_test})
+    wanted = counts.groupby(late.rows.shipper_id[late.test].to_numpy()).sum()
+    assert found.shipper_id.tolist() == wanted.index.tolist()
+    differences = np.abs(found[wanted.columns].to_numpy() - wanted.to_numpy()).sum(axis=0)
+    assert (differences <= [0, 0, 0.01 * len(y_test), 0.01 * len(y_test)]).all()

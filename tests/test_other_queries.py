@@ -1,0 +1,144 @@
+"""Queries over workbooks, estimates and random draws, held against plain Python."""
+
+import math
+from collections import Counter
+from datetime import date
+
+import numpy as np
+import pytest
+
+from classmill.queries import cleaning, evaluation, reading, streams
+from classmill.queries import datasets as data
+from classmill.queries.statements import parsed_lines_sql
+from classmill.sources.uploads import FORMAT_OF_SUFFIX
+from tests.brute_force import as_category
+from tests.support import csv_records, rows_of, sheet_rows, sheets_in
+
+
+@pytest.fixture(scope="module")
+def workbooks(table):
+    """Each readable workbook's upload with its sheets."""
+    books = [upload for upload in table("uploads").itertuples() if upload.file_name.lower().endswith(".xlsx")]
+    return [(upload, sheets) for upload in books if (sheets := sheets_in(upload.file_bytes))]
+
+
+@pytest.fixture(scope="module")
+def renewal_rows(table, duck):
+    return duck.sql(reading.RENEWAL_ROWS_SQL).fetchall() + sheet_rows(table("uploads"), "train", data.RENEWAL_COLUMNS)
+
+
+@pytest.fixture(scope="module")
+def valid_lines(duck):
+    return Counter(row[0] for row in duck.sql(reading.SPARSE_VECTORS_SQL).fetchall())
+
+
+def test_workbooks_are_scanned(spark, folder, table):
+    wanted = sheet_rows(table("uploads"), "train", data.RENEWAL_COLUMNS)
+    assert rows_of(reading.excel_scan(spark, folder)) == rows_of(wanted)
+
+
+def test_each_suffix_gets_its_reader(spark, folder, renewal_rows):
+    assert rows_of(reading.scan_by_extension(spark, folder)) == rows_of(renewal_rows)
+
+
+def test_sheets_are_listed(spark, folder, workbooks):
+    wanted = [
+        (upload.upload_id, index, upload.file_name, name)
+        for upload, sheets in workbooks
+        for index, name in enumerate(sheets)
+    ]
+    assert rows_of(reading.excel_sheet_catalog(spark, folder)) == rows_of(wanted)
+
+
+def test_sheet_columns_are_inferred(spark, folder, workbooks):
+    names, wanted = {float: "number", date: "date", bool: "boolean", str: "text"}, []
+    for upload, sheets in workbooks:
+        for sheet, rows in sheets.items():
+            for column, heading in rows[0].items() if rows else ():
+                kinds = [names[type(row[column])] for row in rows[1:] if column in row]
+                kind = "mixed" if len(set(kinds)) > 1 else next(iter(kinds), "empty")
+                heading = f"{heading:g}" if isinstance(heading, float) else heading.strip()
+                wanted.append((upload.upload_id, sheet, column, heading, kind, len(kinds)))
+    assert rows_of(reading.excel_schema_inference(spark, folder)) == rows_of(wanted)
+
+
+def test_every_upload_is_described(spark, folder, table, valid_lines):
+    def size(upload, file_format: str | None) -> tuple[int, int] | None:
+        if file_format == "CSV" and (records := csv_records(upload.file_bytes)):
+            return len(records) - 1, len(records[0])
+        if file_format == "EXCEL" and (sheets := sheets_in(upload.file_bytes)):
+            header, *rows = next(iter(sheets.values())) or [{}]
+            return len(rows), len(header)
+        return (valid_lines[upload.upload_id], 2) if upload.upload_id in valid_lines else None
+
+    wanted = []
+    for upload in table("uploads").itertuples():
+        file_format = FORMAT_OF_SUFFIX.get(upload.file_name.lower().rpartition(".")[2])
+        found = size(upload, file_format)
+        status = "ok" if found else "unreadable" if file_format else "unsupported"
+        wanted.append((upload.upload_id, file_format, status, *(found or (None, None))))
+    assert rows_of(reading.dataset_overview(spark, folder)) == rows_of(wanted)
+
+
+def test_merged_uploads_hold_the_current_versions(spark, folder, table, renewal_rows):
+    uploads = table("uploads")
+    with_rows = uploads[uploads.upload_id.isin({row[0] for row in renewal_rows})]
+    current = with_rows.sort_values(["uploaded_at", "upload_id"]).groupby("file_name").tail(1)
+    names = dict(zip(current.upload_id, current.file_name, strict=True))
+    wanted = [(names[upload], row_no, upload, *values) for upload, row_no, *values in renewal_rows if upload in names]
+    assert rows_of(streams.merge_uploads(spark, folder)) == rows_of(wanted)
+
+
+def test_load_report_counts_every_upload(spark, folder, table, renewal_rows, valid_lines):
+    loaded, days = valid_lines + Counter(row[0] for row in renewal_rows), {}
+    for upload in table("uploads").itertuples():
+        file_format = FORMAT_OF_SUFFIX.get(upload.file_name.lower().rpartition(".")[2], "UNSUPPORTED")
+        days.setdefault((upload.uploaded_at.date(), file_format), []).append(loaded[upload.upload_id])
+    wanted = [(*day, len(counts), counts.count(0), sum(counts)) for day, counts in days.items()]
+    assert rows_of(streams.stream_upload_ingest(spark, folder)) == rows_of(wanted)
+
+
+def is_near_median(value: float, column) -> bool:
+    finite = column[np.isfinite(column)].to_numpy(float)
+    most = math.ceil(0.51 * len(finite))
+    return value in finite and max((finite < value).sum(), (finite > value).sum()) <= most if len(finite) else not value
+
+
+def test_approximate_medians_keep_their_rank_error(result, table):
+    boards, found = table("board_tests").dropna(subset="failed"), result(cleaning.column_median, "feature")
+    assert tuple(found.feature) == data.BOARD.numeric
+    for row in found.itertuples():
+        n_values = np.isfinite(boards[row.feature]).sum()
+        assert (row.n_values, row.n_missing) == (n_values, len(boards) - n_values)
+        assert is_near_median(row.median_value, boards[row.feature])
+
+
+def test_every_gap_is_filled_with_its_column_median(result, table):
+    boards, found = table("board_tests").dropna(subset="failed"), result(cleaning.impute_median, "test_id")
+    for name in data.BOARD.numeric:
+        cells = found[found.feature == name]
+        assert cells.test_id.tolist() == sorted(boards.test_id[~np.isfinite(boards[name])])
+        assert cells.fill_value.nunique() <= 1
+        assert all(is_near_median(fill, boards[name]) for fill in cells.fill_value.unique())
+
+
+def test_cardinality_estimates_are_close(result, table):
+    shipments, found = table("shipments").dropna(subset="outcome"), result(cleaning.category_cardinality, "feature")
+    assert len(found) == 8
+    for row in found.itertuples():
+        assert row.n_null == shipments[row.feature].isna().sum()
+        assert row.n_levels == pytest.approx(len(set(as_category(shipments[row.feature]))), rel=0.05, abs=1)
+
+
+def test_random_split_loses_no_line_and_repeats(result, duck):
+    lines = duck.sql(f"SELECT line_text FROM {parsed_lines_sql('libsvm_lines', 'line_text')} WHERE status = 'valid'")
+    copies, found = Counter(text for (text,) in lines.fetchall()), result(cleaning.random_split_keyless, "line_text")
+    assert dict(zip(found.line_text, found.n_lines, strict=True)) == copies
+    assert (found.n_train + found.n_test == found.n_lines).all()
+    assert abs(found.n_train.sum() - 0.7 * copies.total()) <= 2 * math.sqrt(copies.total())
+    assert found.equals(result(cleaning.random_split_keyless, "line_text"))
+
+
+def test_binned_areas_are_close_to_the_exact_ones(result, duck):
+    wanted = duck.sql(evaluation.ROC_AREAS_SQL).df().sort_values("run_id").to_numpy(float)
+    assert result(evaluation.roc_auc_binned, "run_id").to_numpy(float) == pytest.approx(wanted, abs=0.005, nan_ok=True)
