@@ -9,14 +9,30 @@ A mixed point keeps a category as one level, not as a block of zeros, so that it
 depend on the size of the vocabulary.
 """
 
-from classmill.functions.sql import array_of
-from classmill.functions.values import is_finite
+from collections.abc import Iterable, Sequence
+
+from classmill.functions.sql import array_of, quoted
+from classmill.functions.values import category, filled, is_finite
 
 
 def mixed_point(numbers: str, levels: str | None = None) -> str:
     return f"named_struct('numbers', {numbers}, 'levels', {levels or array_of([], 'int')})"
 
 
+def filled_numbers(numeric: Iterable[str], fills: Iterable[str]) -> str:
+    """The named columns as a list of doubles, each with its own expression in place of a gap."""
+    return array_of((filled(quoted(name), fill) for name, fill in zip(numeric, fills, strict=True)), "double")
+
+
+def text_point(numeric: Sequence[str], fills: Iterable[str], categorical: Sequence[str]) -> str:
+    """A mixed point whose levels are the categories' own text.
+
+    That is enough for distances: under any vocabulary, two one-hot blocks differ exactly if the texts do.
+    """
+    levels = array_of((category(quoted(name)) for name in categorical), "string")
+    return mixed_point(filled_numbers(numeric, fills), levels)
+
+
 def sparse_point(indices: str, values: str) -> str:
     return f"named_struct('indices', {indices}, 'values', {values})"
 
@@ -27,7 +43,7 @@ def one_hot(level: str, width: int) -> str:
     return f"slice({strip}, coalesce({width + 1} - {level}, 1), {width})"
 
 
-def densified(indices: str, values: str, width: str) -> str:
+def densified(indices: str, values: str, width: int) -> str:
     """A sparse vector as ``width`` doubles: each value follows the zeros that the step to it skips."""
     gap = f"slot - coalesce(get({indices}, entry - 1), -1) - 1"
     written = f"flatten(transform({indices}, (slot, entry) -> concat(array_repeat(0D, {gap}), array({values}[entry]))))"
@@ -41,12 +57,14 @@ def is_complete(vector: str, width: int) -> str:
 
 def vote_shares(labels: str, classes: str) -> str:
     """Each class's share of a list of voters' labels."""
-    return f"transform({classes}, class -> 1D * (size({labels}) - size(array_remove({labels}, class))) / size({labels}))"
+    against = f"array_size(array_remove({labels}, class))"
+    return f"transform({classes}, class -> (array_size({labels}) - {against}) / array_size({labels}))"
 
 
 def majority(labels: str) -> str:
     """The commonest label of a list, and of several the smallest."""
-    return f"array_min(transform({labels}, label -> struct(size(array_remove({labels}, label)) AS against, label AS label))).label"
+    ranked = f"struct(size(array_remove({labels}, label)) AS against, label AS label)"
+    return f"array_min(transform({labels}, label -> {ranked})).label"
 
 
 def likeliest(shares: str, classes: str) -> str:

@@ -1,12 +1,13 @@
 """One small ridge logistic regression per group, for any number of groups of any size.
 
 MLlib fits one model per job, which millions of groups rule out. Here Newton's method advances many groups
-at once. Ordinary groups are solved inside the task that holds them. Heavy groups stay spread over all
-tasks, which only add up their sums for each step.
+at once. Ordinary groups are solved inside the task that holds them. A heavy group is spread over several
+tasks, which only add up its sums for each step.
 """
 
 import math
 from collections.abc import Callable, Iterator
+from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
@@ -14,15 +15,44 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from classmill.neighbors.dense import as_matrix
-from classmill.operators.partitioning import spread
+from classmill.arrays import as_lists, as_matrix
+from classmill.functions.sql import array_of
+from classmill.operators.partitioning import shuffle_tasks
 from classmill.storage import materialize
 
-ROWS_PER_TASK = 200_000
+ROWS_PER_TASK = 100_000
 MAX_HEAVY_GROUPS = 200_000
 MAX_STEPS = 200
 TOLERANCE = 1e-10
 
+_MODEL = "n_train bigint, intercept double, coefficients array<double>"
+
+
+@dataclass(frozen=True)
+class _Groups:
+    """The names and sizes of some groups, and per group and input its mean and standardising factor."""
+
+    names: pa.Array
+    sizes: np.ndarray
+    means: np.ndarray
+    scales: np.ndarray
+
+    def design(self, owners: np.ndarray, numbers: np.ndarray) -> np.ndarray:
+        """A 1 for the intercept and the standardised inputs of each row, given the place of its group."""
+        return np.column_stack([np.ones(len(numbers)), (numbers - self.means[owners]) * self.scales[owners]])
+
+    def models(self, weights: np.ndarray) -> pa.Table:
+        """Weights on the :meth:`design` as rows of the result, which apply to the unscaled inputs."""
+        unscaled = weights[:, 1:] * self.scales + 0.0
+        intercepts = weights[:, 0] - (unscaled * self.means).sum(axis=1)
+        columns = [self.names, self.sizes, intercepts, as_lists(unscaled)]
+        return pa.table(columns, ["group", "n_train", "intercept", "coefficients"])
+
+
+def _scales(deviations: np.ndarray, ranges: np.ndarray) -> np.ndarray:
+    """The factor that standardises each input. It is 0 for a constant one, whose coefficient so stays 0."""
+    return np.divide(1, deviations, out=np.zeros_like(deviations), where=(ranges > 0) & (deviations > 0))
+
 
 def _sums(starts: np.ndarray, design: np.ndarray, labels: np.ndarray, weights: np.ndarray) -> np.ndarray:
     """Per group of adjoining rows: the summed log-loss, its gradient and its flattened Hessian, side by side."""
@@ -33,14 +63,15 @@ def _sums(starts: np.ndarray, design: np.ndarray, labels: np.ndarray, weights: n
     return np.hstack([np.add.reduceat(part, starts) for part in parts])
 
 
-def _minimise(sums_at: Callable[[np.ndarray], np.ndarray], sizes: np.ndarray, width: int, ridge: float) -> np.ndarray:
+def _minimise(groups: _Groups, sums_at: Callable[[np.ndarray], np.ndarray], ridge: float) -> pa.Table:
     """Newton's method for all groups in step. A group whose objective rose retries with half its step."""
-    penalty = np.append(0, np.full(width - 1, ridge))
-    weights, steps = np.zeros((2, len(sizes), width))
-    lowest, expected_gain = np.full((2, len(sizes)), np.inf)
+    penalty = np.append(0, np.full(groups.means.shape[1], ridge))
+    n_groups, width = len(groups.names), len(penalty)
+    weights, steps = np.zeros((2, n_groups, width))
+    lowest, expected_gain = np.full((2, n_groups), np.inf)
     for _ in range(MAX_STEPS):
         trial = weights - steps
-        loss, gradient, hessian = np.split(sums_at(trial) / sizes[:, None], [1, 1 + width], axis=1)
+        loss, gradient, hessian = np.split(sums_at(trial) / groups.sizes[:, None], [1, 1 + width], axis=1)
         objective = loss[:, 0] + (penalty * trial**2).sum(axis=1) / 2
         better = objective <= lowest + TOLERANCE
         gradient = (gradient + penalty * trial)[better]
@@ -50,73 +81,71 @@ def _minimise(sums_at: Callable[[np.ndarray], np.ndarray], sizes: np.ndarray, wi
         steps[better] = np.linalg.solve(hessian, gradient[..., None])[..., 0]
         expected_gain[better] = (steps[better] * gradient).sum(axis=1)
         if expected_gain.max() < TOLERANCE:
-            return weights
+            return groups.models(weights)
     raise RuntimeError(f"Some regressions did not converge in {MAX_STEPS} steps")
 
 
-def _scales(deviations: np.ndarray, varies: np.ndarray) -> np.ndarray:
-    """The factor that standardises each input. It is 0 for a constant one, whose coefficient so stays 0."""
-    return np.divide(1, deviations, out=np.zeros_like(deviations), where=varies & (deviations > 0))
-
-
-def _design(numbers: np.ndarray, means: np.ndarray, scales: np.ndarray) -> np.ndarray:
-    return np.column_stack([np.ones(len(numbers)), (numbers - means) * scales])
-
-
-def _models(groups: pa.Array, sizes: np.ndarray, weights: np.ndarray, means: np.ndarray, scales: np.ndarray) -> pa.Table:
-    unscaled = weights[:, 1:] * scales + 0.0
-    lists = pa.FixedSizeListArray.from_arrays(unscaled.ravel(), unscaled.shape[1]).cast(pa.list_(pa.float64()))
-    intercepts = weights[:, 0] - (unscaled * means).sum(axis=1)
-    return pa.table({"group": groups, "n_train": sizes, "intercept": intercepts, "coefficients": lists})
-
-
 def _fit_in_task(rows: pa.Table, ridge: float) -> pa.Table:
+    """Fit the groups of a table that holds all their rows."""
     coded = rows["group"].combine_chunks().dictionary_encode()
     order = np.argsort(coded.indices.to_numpy(), kind="stable")
     owners, sizes = coded.indices.to_numpy()[order], np.bincount(coded.indices)
+    numbers, labels = as_matrix(rows["numbers"])[order], rows["label"].to_numpy()[order]
     starts = np.cumsum(sizes) - sizes
-    numbers, labels = as_matrix(rows["numbers"].combine_chunks())[order], rows["label"].to_numpy()[order]
+
+    def ranges(values: np.ndarray) -> np.ndarray:
+        return np.maximum.reduceat(values, starts) - np.minimum.reduceat(values, starts)
+
     means = np.add.reduceat(numbers, starts) / sizes[:, None]
-    deviations = np.sqrt(np.add.reduceat((numbers - means[owners]) ** 2, starts) / np.maximum(sizes - 1, 1)[:, None])
-    scales = _scales(deviations, np.minimum.reduceat(numbers, starts) < np.maximum.reduceat(numbers, starts))
-    design = _design(numbers, means[owners], scales[owners])
+    variances = np.add.reduceat((numbers - means[owners]) ** 2, starts) / np.maximum(sizes - 1, 1)[:, None]
+    groups = _Groups(coded.dictionary, sizes, means, _scales(np.sqrt(variances), ranges(numbers)))
+    design = groups.design(owners, numbers)
     # A group with one class has no minimum. As even odds it is solved from the start, and then left out.
-    mixed = np.minimum.reduceat(labels, starts) < np.maximum.reduceat(labels, starts)
+    mixed = ranges(labels) > 0
     labels = np.where(mixed[owners], labels, 0.5)
-    weights = _minimise(lambda trial: _sums(starts, design, labels, trial), sizes, design.shape[1], ridge)
-    return _models(coded.dictionary, sizes, weights, means, scales).filter(mixed)
+    return _minimise(groups, lambda trial: _sums(starts, design, labels, trial), ridge).filter(mixed)
 
 
-def _fit_across_tasks(rows: DataFrame, groups: pa.Array, n_inputs: int, ridge: float) -> pa.Table:
-    """Fit the listed groups with one Spark job per Newton step."""
-    spark = rows.sparkSession
-    numbered = spark.createDataFrame(pa.table({"group": groups, "owner": np.arange(len(groups))}))
-    rows = materialize(spread(rows).join(F.broadcast(numbered), "group").drop("group"))
-
-    def per_input(aggregate: str) -> str:
-        return f"array({', '.join(aggregate.format(f'numbers[{slot}]') for slot in range(n_inputs))})"
-
-    moments = rows.groupBy("owner").agg(
-        F.expr("array(count(*))"), *[F.expr(per_input(each)) for each in ("avg({0})", "stddev({0})", "int(min({0}) < max({0}))")]
+def _describe_groups(rows: DataFrame, names: pa.Array, n_inputs: int) -> _Groups:
+    inputs = [f"numbers[{slot}]" for slot in range(n_inputs)]
+    figures = rows.groupBy("owner").agg(
+        F.expr("count(*) AS size"),
+        F.expr(array_of((f"avg({value})" for value in inputs), "double")).alias("means"),
+        F.expr(array_of((f"stddev({value})" for value in inputs), "double")).alias("deviations"),
+        F.expr(array_of((f"max({value}) - min({value})" for value in inputs), "double")).alias("ranges"),
     )
-    sizes, means, deviations, varies = (as_matrix(column.combine_chunks()) for column in moments.toArrow().sort_by("owner").columns[1:])
-    scales = _scales(deviations, varies > 0)
+    found = figures.toArrow().sort_by("owner")
+    scales = _scales(as_matrix(found["deviations"]), as_matrix(found["ranges"]))
+    return _Groups(names, found["size"].to_numpy(), as_matrix(found["means"]), scales)
+
+
+def _fit_across_tasks(rows: DataFrame, heavy: pa.Table, n_inputs: int, ridge: float) -> pa.Table:
+    """Fit each ``group`` of a small table, spread over its number of ``shards``, with one Spark job per step."""
+    numbered = heavy.select(["group", "shards"]).append_column("owner", pa.array(range(len(heavy))))
+    rows = materialize(
+        rows.withColumn("source", F.spark_partition_id())
+        .join(F.broadcast(rows.sparkSession.createDataFrame(numbered)), "group")
+        .repartition(shuffle_tasks(rows), "owner", F.expr("source % shards"))
+        .select("owner", "label", "numbers")
+        .sortWithinPartitions("owner")
+    )
+    groups = _describe_groups(rows, heavy["group"].combine_chunks(), n_inputs)
 
     def sums_at(trial: np.ndarray) -> np.ndarray:
         def add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for batch in batches:
-                batch = batch.sort_by("owner")
                 owners = batch["owner"].to_numpy()
-                present, starts = np.unique(owners, return_index=True)
-                design = _design(as_matrix(batch["numbers"]), means[owners], scales[owners])
-                sums = _sums(starts, design, batch["label"].to_numpy(), trial[present])
-                places = present[:, None] * sums.shape[1] + np.arange(sums.shape[1])
+                starts = np.flatnonzero(np.diff(owners, prepend=-1))
+                design = groups.design(owners, as_matrix(batch["numbers"]))
+                sums = _sums(starts, design, batch["label"].to_numpy(), trial[owners[starts]])
+                places = owners[starts, None] * sums.shape[1] + np.arange(sums.shape[1])
                 yield pa.record_batch({"place": places.ravel(), "amount": sums.ravel()})
 
-        totals = rows.mapInArrow(add_up, "place bigint, amount double").groupBy("place").agg(F.expr("sum(amount) AS amount"))
-        return totals.toArrow().sort_by("place")["amount"].to_numpy().reshape(len(groups), -1)
+        amounts = rows.mapInArrow(add_up, "place bigint, amount double")
+        totals = amounts.groupBy("place").agg(F.expr("sum(amount) AS amount")).toArrow().sort_by("place")
+        return totals["amount"].to_numpy().reshape(len(trial), -1)
 
-    return _models(groups, sizes[:, 0], _minimise(sums_at, sizes[:, 0], n_inputs + 1, ridge), means, scales)
+    return _minimise(groups, sums_at, ridge)
 
 
 def fit_per_group(rows: DataFrame, n_inputs: int, ridge: float, rows_per_task: int = ROWS_PER_TASK) -> DataFrame:
@@ -128,17 +157,23 @@ def fit_per_group(rows: DataFrame, n_inputs: int, ridge: float, rows_per_task: i
     """
     if not ridge > 0:
         raise ValueError("Small groups are often separable, so the ridge penalty must be above 0")
+    spark = rows.sparkSession
     rows = rows.where("group IS NOT NULL").selectExpr("group", "double(label) AS label", "numbers")
-    schema = StructType([rows.schema["group"], *StructType.fromDDL("n_train bigint, intercept double, coefficients array<double>")])
-    n_rows = rows.count()
+    sizes = materialize(rows.groupBy("group").agg(F.expr("count(*) AS n"), F.expr("min(label) < max(label) AS mixed")))
+    n_rows = sizes.selectExpr("coalesce(sum(n), 0)").first()[0]
     # At most MAX_HEAVY_GROUPS groups can be this large, which bounds what is collected and broadcast.
     heavy_rows = max(rows_per_task, math.ceil(n_rows / MAX_HEAVY_GROUPS))
-    sizes = rows.groupBy("group").agg(F.expr("count(*) AS n"), F.expr("min(label) < max(label) AS mixed"))
-    heavy = sizes.where(f"n > {heavy_rows}").toArrow()
-    ordinary = rows.join(F.broadcast(rows.sparkSession.createDataFrame(heavy)), "group", "left_anti") if len(heavy) else rows
-    buckets = ordinary.withColumn("bucket", F.expr(f"pmod(xxhash64(group), {1 + 4 * n_rows // rows_per_task})"))
-    models = buckets.groupBy("bucket").applyInArrow(lambda bucket: _fit_in_task(bucket, ridge), schema)
-    mixed = heavy.filter(heavy["mixed"])["group"].combine_chunks()
-    if not len(mixed):
-        return models
-    return models.union(rows.sparkSession.createDataFrame(_fit_across_tasks(rows, mixed, n_inputs, ridge)))
+    rows_per_bucket = math.ceil(rows_per_task / 4)
+    heavy = sizes.where(f"n > {heavy_rows}").selectExpr("*", f"ceil(n / {rows_per_bucket}) AS shards").toArrow()
+    models = (
+        rows.join(F.broadcast(spark.createDataFrame(heavy)), "group", "left_anti")
+        .withColumn("bucket", F.expr(f"pmod(xxhash64(group), {1 + n_rows // rows_per_bucket})"))
+        .groupBy("bucket")
+        .applyInArrow(
+            lambda bucket: _fit_in_task(bucket, ridge), StructType([rows.schema["group"], *StructType.fromDDL(_MODEL)])
+        )
+    )
+    heavy = heavy.filter(heavy["mixed"])
+    if len(heavy):
+        models = models.union(spark.createDataFrame(_fit_across_tasks(rows, heavy, n_inputs, ridge)))
+    return models

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from classmill.functions.vectors import vote_shares
 from classmill.models.classifier import Classifier
-from classmill.neighbors.search import NeighborIndex, build_index
+from classmill.neighbors.search import NeighborIndex, build_index, require_enough
 from classmill.operators.examples import Examples
 from classmill.operators.labels import Classes
 from classmill.settings import Settings
@@ -18,8 +18,7 @@ class Neighbors(Classifier):
 
     @staticmethod
     def _fit_model(examples: Examples, settings: Settings) -> DataFrame:
-        if examples.n_train < settings.neighbors:
-            raise ValueError(f"{settings.neighbors} neighbours need as many training rows, but there are {examples.n_train}")
+        require_enough(examples.n_train, settings.neighbors)
         return examples.train
 
     @cached_property

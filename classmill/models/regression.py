@@ -7,8 +7,9 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from classmill.arrays import as_lists
 from classmill.functions.sql import constants
-from classmill.models.classifier import Classifier, training_vectors
+from classmill.models.classifier import Classifier
 from classmill.operators.examples import Examples
 from classmill.operators.labels import Classes
 from classmill.settings import Settings
@@ -33,14 +34,15 @@ class Regression(Classifier):
             elasticNetParam=settings.elastic_net,
             maxIter=settings.max_iter,
         )
-        return estimator.fit(training_vectors(examples))
+        return estimator.fit(examples.training_vectors())
 
     @staticmethod
     def load_model(spark: SparkSession, folder: str, classes: Classes) -> LogisticRegressionModel:
         return LogisticRegressionModel.load(folder)
 
     def _with_probability(self, points: DataFrame) -> DataFrame:
-        scored = self.model.transform(self.encoder.vectors(points)).withColumn("shares", vector_to_array(F.col("probability")))
+        scored = self.model.transform(self.encoder.vectors(points))
+        scored = scored.withColumn("shares", vector_to_array(F.col("probability")))
         return scored.withColumn("probability", F.expr(self.classes.for_all("shares")))
 
     def describe(self) -> dict:
@@ -54,7 +56,9 @@ class Regression(Classifier):
         """Per trained class, its intercept and then its coefficients. Of two classes, the first has zeros."""
         intercepts = np.nan_to_num(self.model.interceptVector.toArray(), posinf=CERTAIN_LOG_ODDS)
         weights = np.column_stack([intercepts, self.model.coefficientMatrix.toArray()])
-        return np.vstack([np.zeros_like(weights), weights]) if len(weights) == 1 else weights[: len(self.classes.trained)]
+        if len(weights) == 1:
+            return np.vstack([np.zeros_like(weights), weights])
+        return weights[: len(self.classes.trained)]
 
     def coefficients(self, spark: SparkSession) -> DataFrame:
         """The softmax ``coefficient`` of every ``class_name`` and ``term``, for unscaled inputs."""
@@ -70,7 +74,7 @@ class Regression(Classifier):
         return self._by_term(spark, signs @ self._weights() + 0.0).selectExpr("term", "weights[0] AS coefficient")
 
     def _by_term(self, spark: SparkSession, weights: np.ndarray) -> DataFrame:
-        lists = pa.FixedSizeListArray.from_arrays(weights.T.ravel(), len(weights)).cast(pa.list_(pa.float64()))
-        table = spark.createDataFrame(pa.table({"slot": np.arange(-1, len(lists) - 1, dtype=np.int32), "weights": lists}))
+        """Per ``term``, the ``weights`` in its column of the matrix. The intercept gets the slot -1."""
+        by_slot = pa.table({"slot": np.arange(weights.shape[1], dtype=np.int32) - 1, "weights": as_lists(weights.T)})
         terms = self.encoder.slots(spark).union(spark.sql(f"VALUES (-1, '{INTERCEPT}')"))
-        return terms.join(table, "slot")
+        return terms.join(spark.createDataFrame(by_slot), "slot")

@@ -16,10 +16,11 @@ def best_splits(train: DataFrame, features: Sequence[str], class_sizes: Mapping[
     below the threshold go left. ``class_sizes`` counts the rows of each label.
     """
     counts = {f"class_{number}": label for number, label in enumerate(class_sizes)}
+    per_class = [F.expr(f"count_if(label = {literal(label)}) AS {name}") for name, label in counts.items()]
     per_value = (
         train.selectExpr("label", "posexplode(point.numbers) AS (slot, threshold)")
         .groupBy("slot", "threshold")
-        .agg(F.expr("count(*) AS n"), *[F.expr(f"count_if(label = {literal(label)}) AS {name}") for name, label in counts.items()])
+        .agg(F.expr("count(*) AS n"), *per_class)
     )
     left = " + ".join(["0D", *(f"pow({name}_through, 2)" for name in counts)])
     right = " + ".join(["0D", *(f"pow({name}_total - {name}_through, 2)" for name in counts)])

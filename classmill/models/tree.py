@@ -11,9 +11,9 @@ from pyspark.ml.regression import DecisionTreeRegressionModel, DecisionTreeRegre
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from classmill.arrays import as_lists, as_matrix
 from classmill.functions.sql import constants
-from classmill.models.classifier import Classifier, training_vectors
-from classmill.neighbors.dense import as_matrix
+from classmill.models.classifier import Classifier
 from classmill.operators.examples import Examples
 from classmill.operators.labels import Classes
 from classmill.settings import Settings
@@ -41,6 +41,11 @@ class Nodes:
     children: np.ndarray
     class_counts: np.ndarray
 
+    @property
+    def commonest(self) -> np.ndarray:
+        """The place of each node's commonest class among the trained ones."""
+        return self.class_counts.argmax(axis=1).astype(np.int32)
+
     def heap_ids(self) -> np.ndarray:
         """1 for the root, and 2n and 2n + 1 for the children of n."""
         ids, level = np.ones(len(self.slot), np.int64), np.array([0])
@@ -56,7 +61,7 @@ class Nodes:
 
     def predictions_by_depth(self, spark: SparkSession, inputs: Column, depths: Sequence[int]) -> Column:
         """For each depth, the place of the class that the tree cut there predicts for a list of inputs."""
-        shared = spark.sparkContext.broadcast((self.slot, self.threshold, self.children, self.class_counts.argmax(axis=1)))
+        shared = spark.sparkContext.broadcast((self.slot, self.threshold, self.children, self.commonest))
 
         @F.arrow_udf("array<int>")
         def descend(lists: pa.Array) -> pa.Array:
@@ -65,8 +70,7 @@ class Nodes:
             path = [np.zeros(len(lists), np.int64)]
             for _ in range(max(depths)):
                 path.append(children[path[-1], (values[rows, slot[path[-1]]] > threshold[path[-1]]).astype(int)])
-            classes = commonest[np.column_stack([path[depth] for depth in depths])]
-            return pa.FixedSizeListArray.from_arrays(classes.ravel(), len(depths)).cast(pa.list_(pa.int32()))
+            return as_lists(commonest[np.column_stack([path[depth] for depth in depths])])
 
         return descend(inputs)
 
@@ -77,16 +81,21 @@ class Tree(Classifier):
     @staticmethod
     def _fit_model(examples: Examples, settings: Settings) -> TreeModel:
         grower = DecisionTreeRegressor if _is_binary(examples.classes) else DecisionTreeClassifier
-        estimator = grower(featuresCol="vector", maxDepth=settings.max_depth, maxBins=settings.max_bins, seed=settings.seed)
-        return estimator.fit(training_vectors(examples))
+        estimator = grower(
+            featuresCol="vector", maxDepth=settings.max_depth, maxBins=settings.max_bins, seed=settings.seed
+        )
+        return estimator.fit(examples.training_vectors())
 
     @staticmethod
     def load_model(spark: SparkSession, folder: str, classes: Classes) -> TreeModel:
         return (DecisionTreeRegressionModel if _is_binary(classes) else DecisionTreeClassificationModel).load(folder)
 
     def _with_probability(self, points: DataFrame) -> DataFrame:
-        shares = F.expr("array(1 - prediction, prediction)") if _is_binary(self.classes) else vector_to_array(F.col("probability"))
-        scored = self.model.transform(self.encoder.vectors(points)).withColumn("shares", shares)
+        scored = self.model.transform(self.encoder.vectors(points))
+        if _is_binary(self.classes):
+            scored = scored.withColumn("shares", F.expr("array(1 - prediction, prediction)"))
+        else:
+            scored = scored.withColumn("shares", vector_to_array(F.col("probability")))
         return scored.withColumn("probability", F.expr(self.classes.for_all("shares")))
 
     def describe(self) -> dict:
@@ -96,7 +105,9 @@ class Tree(Classifier):
         """The model's nodes, which MLlib shows to Python only in the table that it saves."""
         folder = work_folder(spark, "tree")
         self._save_model(folder)
-        counts = "array(impurityStats[0] - impurityStats[1], impurityStats[1])" if _is_binary(self.classes) else "impurityStats"
+        # A regression node has the count and the sum of its labels, a classifying one a count per class.
+        from_sum = "array(impurityStats[0] - impurityStats[1], impurityStats[1])"
+        counts = from_sum if _is_binary(self.classes) else "impurityStats"
         table = spark.read.parquet(f"{folder}/data").selectExpr(
             "id",
             "split.featureIndex AS slot",
@@ -104,7 +115,7 @@ class Tree(Classifier):
             "if(leftChild < 0, array(id, id), array(leftChild, rightChild)) AS children",
             f"CAST({counts} AS array<bigint>) AS class_counts",
         )
-        _, slot, threshold, children, class_counts = (column.combine_chunks() for column in table.toArrow().sort_by("id").columns)
+        _, slot, threshold, children, class_counts = table.toArrow().sort_by("id").columns
         return Nodes(slot.to_numpy(), threshold.to_numpy(), as_matrix(children), as_matrix(class_counts))
 
     def rules(self, spark: SparkSession) -> DataFrame:
@@ -115,7 +126,7 @@ class Tree(Classifier):
             "slot": nodes.slot,
             "threshold": nodes.threshold,
             "n_rows": nodes.class_counts.sum(axis=1),
-            "commonest": nodes.class_counts.argmax(axis=1),
+            "commonest": nodes.commonest,
         }
         return (
             spark.createDataFrame(pa.table(columns))

@@ -16,7 +16,8 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from classmill.neighbors.ranking import Ranking, even_slices, lists_by_owner
+from classmill.arrays import as_matrix
+from classmill.neighbors.ranking import CellSearchFactory, Ranking, even_slices, lists_by_owner
 from classmill.storage import materialize
 
 # Two different one-hot blocks are 2 apart, squared. An unseen value's block of zeros would be only 1 from
@@ -31,11 +32,6 @@ SAMPLE_ROWS_PER_PIVOT = 32
 REFINEMENTS = 2
 
 
-def as_matrix(lists: pa.ListArray) -> np.ndarray:
-    values = lists.flatten().to_numpy()
-    return values.reshape(len(lists), len(values) // max(len(lists), 1))
-
-
 def _squared_norms(points: np.ndarray) -> np.ndarray:
     return np.square(points).sum(axis=1)
 
@@ -79,7 +75,9 @@ class Voronoi:
         homes, home_of = np.unique(lead.argmin(axis=1), return_inverse=True)
         lead -= (lead.min(axis=1) + ROUNDING * _squared_norms(centred))[:, None]
         lead -= ROUNDING * self._norms
-        spans = self._remoteness(self._centred[homes]) + (1 + ROUNDING) * self._norms[homes, None] + ROUNDING * self._norms
+        # The plane between two pivots lies the lead over twice their distance away.
+        home_norms = self._norms[homes, None]
+        spans = self._remoteness(self._centred[homes]) + home_norms + ROUNDING * (home_norms + self._norms)
         lead *= (0.5 / np.sqrt(spans))[home_of]
         return np.square(np.fmax(lead, 0, out=lead), out=lead)
 
@@ -113,33 +111,39 @@ class DenseSearch:
         wanted[np.arange(len(homes)), homes] = False
         for cell in np.flatnonzero(wanted.any(axis=0)):
             queries = np.flatnonzero(wanted[:, cell])
-            self._visit(cell, queries[gaps[queries, cell] <= self._reach**2 * ranking.limits[queries]], numbers, codes, ranking)
+            still_near = gaps[queries, cell] <= self._reach**2 * ranking.limits[queries]
+            self._visit(cell, queries[still_near], numbers, codes, ranking)
 
     def _visit(self, cell: int, visitors: np.ndarray, numbers: np.ndarray, codes: np.ndarray, ranking: Ranking) -> None:
         """Sift a cell's rows with one matrix product, then measure the few that remain by their differences."""
         start, stop = self._starts[cell : cell + 2]
-        members = self._numbers[start:stop] - self._cells.pivots[cell]
-        member_norms = _squared_norms(members)
-        for part in even_slices(len(visitors), stop - start):
+        for part in even_slices(len(visitors) if stop > start else 0, stop - start):
             queries = visitors[part]
-            centred = numbers[queries] - self._cells.pivots[cell]
-            norms = _squared_norms(centred)
-            rough = centred @ (-2 * members.T)
-            rough += member_norms
-            if codes.shape[1]:
-                mismatches = np.zeros(rough.shape, np.uint16)
-                for theirs, ours in zip(codes[queries].T, self._codes[start:stop].T.copy(), strict=True):
-                    mismatches += theirs[:, None] != ours
-                rough += LEVEL_MISMATCH * mismatches
-            limits = ranking.limits[queries] - norms
-            if stop - start > ranking.k and (ranking.rows[queries, 0] > len(self._rows)).all():
-                limits = np.minimum(limits, np.partition(rough, ranking.k - 1, axis=1)[:, ranking.k - 1])
-            limits += ROUNDING * (norms + member_norms.max(initial=0) + codes.shape[1])
-            near, rows = np.divmod(np.flatnonzero(~(rough > limits[:, None])), max(stop - start, 1))
-            for some in even_slices(len(rows), numbers.shape[1] + codes.shape[1]):
-                query, row = queries[near[some]], start + rows[some]
+            rough, error = self._rough_distances(cell, numbers[queries], codes[queries])
+            limits = ranking.limits[queries]
+            if stop - start > ranking.k and not ranking.has_rows(queries).any():
+                limits = np.minimum(limits, np.partition(rough, ranking.k - 1, axis=1)[:, ranking.k - 1] + error)
+            near, places = np.divmod(np.flatnonzero(~(rough > (limits + error)[:, None])), stop - start)
+            for some in even_slices(len(places), numbers.shape[1] + codes.shape[1]):
+                query, row = queries[near[some]], start + places[some]
                 squared = _squared_norms(numbers[query] - self._numbers[row])
-                ranking.offer(query, self._rows[row], squared + LEVEL_MISMATCH * (codes[query] != self._codes[row]).sum(axis=1))
+                squared += LEVEL_MISMATCH * (codes[query] != self._codes[row]).sum(axis=1)
+                ranking.offer(query, self._rows[row], squared)
+
+    def _rough_distances(self, cell: int, numbers: np.ndarray, codes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The squared distances from some queries to a cell's rows, and per query a bound on their error."""
+        members, pivot = slice(*self._starts[cell : cell + 2]), self._cells.pivots[cell]
+        theirs, ours = numbers - pivot, self._numbers[members] - pivot
+        their_norms, our_norms = _squared_norms(theirs), _squared_norms(ours)
+        # With the norms as two more columns, the product is the whole of |a|^2 - 2ab + |b|^2.
+        left = np.column_stack([theirs, their_norms, np.ones(len(theirs))])
+        rough = left @ np.column_stack([-2 * ours, np.ones(len(ours)), our_norms]).T
+        if codes.shape[1]:
+            mismatches = np.zeros(rough.shape, np.uint16)
+            for their_codes, our_codes in zip(codes.T, self._codes[members].T.copy(), strict=True):
+                mismatches += their_codes[:, None] != our_codes
+            rough += LEVEL_MISMATCH * mismatches
+        return rough, ROUNDING * (their_norms + our_norms.max() + codes.shape[1])
 
 
 def _by_group(groups: pa.Array) -> Iterator[tuple[object, np.ndarray]]:
@@ -196,7 +200,7 @@ class DenseRouting:
 
         return within("group", "point.numbers", squared_radius)
 
-    def cell_search(self):
+    def cell_search(self) -> CellSearchFactory:
         reach = self._reach
         return lambda cell, points: DenseSearch(points, reach)
 

@@ -7,6 +7,8 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
+from classmill.arrays import cut_into_lists
+
 NOBODY = np.iinfo(np.int64).max
 
 # The most numbers that a task works on at once.
@@ -36,7 +38,11 @@ class Ranking:
         """The squared distance beyond which a row is of no use to each query."""
         return self.squared[:, -1]
 
+    def has_rows(self, queries: np.ndarray) -> np.ndarray:
+        return self.rows[queries, 0] != NOBODY
+
     def admits(self, queries: np.ndarray, rows: np.ndarray, squared: np.ndarray) -> np.ndarray:
+        """Which pairs beat their query's last position."""
         limits = self.limits[queries]
         return (squared < limits) | ((squared == limits) & (rows < self.rows[queries, -1]))
 
@@ -61,8 +67,11 @@ class Ranking:
         self.rows[touched], self.squared[touched] = rows[best], squared[best]
 
 
-# Given training points, a search that offers their nearest rows to a ranking of query points.
-SearchFactory = Callable[[pa.StructArray], Callable[[pa.StructArray, Ranking], None]]
+# A search offers its training rows to the ranking of some query points. It is made from the training
+# points, and in a partitioned join also from the number of their cell.
+Search = Callable[[pa.StructArray, Ranking], None]
+SearchFactory = Callable[[pa.StructArray], Search]
+CellSearchFactory = Callable[[int, pa.StructArray], Search]
 
 
 class Block:
@@ -86,9 +95,8 @@ class Block:
                 self._search(points, ranking)
         found = ranking.rows != NOBODY
         rows = ranking.rows[found]
-        entries = {"squared": ranking.squared[found], "row_key": self._keys.take(rows), "label": self._labels.take(rows)}
-        offsets = pa.array(np.cumsum(np.append(0, found.sum(axis=1))), pa.int32())
-        return pa.ListArray.from_arrays(offsets, pa.record_batch(entries).to_struct_array())
+        entries = [ranking.squared[found], self._keys.take(rows), self._labels.take(rows)]
+        return cut_into_lists(pa.StructArray.from_arrays(entries, ["squared", "row_key", "label"]), found.sum(axis=1))
 
 
 def _copy_numbers(points: pa.StructArray) -> np.ndarray:
@@ -123,5 +131,5 @@ def even_slices(count: int, cost: int) -> Iterator[slice]:
 
 def lists_by_owner(n_owners: int, owners: np.ndarray, values: np.ndarray) -> pa.ListArray:
     """For each owner, the list of its values."""
-    offsets = np.cumsum(np.append(0, np.bincount(owners, minlength=n_owners)))
-    return pa.ListArray.from_arrays(pa.array(offsets, pa.int32()), pa.array(values[np.argsort(owners, kind="stable")], pa.int32()))
+    in_order = values[np.argsort(owners, kind="stable")].astype(np.int32)
+    return cut_into_lists(in_order, np.bincount(owners, minlength=n_owners))

@@ -11,17 +11,18 @@ to the other cells that the radius reaches. Crowded cells are split on both side
 from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import partial
+from typing import Protocol
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.pandas.types import to_arrow_schema
 
 from classmill.functions.sql import quoted, struct_of
 from classmill.neighbors.dense import DenseRouting, DenseSearch
-from classmill.neighbors.ranking import Block, SearchFactory
+from classmill.neighbors.ranking import Block, CellSearchFactory, SearchFactory
 from classmill.neighbors.sparse import SparseRouting, SparseSearch
 from classmill.operators.partitioning import Lookup, cores, shuffle_tasks, spread
 from classmill.operators.profile import first_per_group
@@ -69,15 +70,32 @@ class BroadcastIndex:
         return spread(queries).mapInArrow(find, T.StructType([*kept, self._field]))
 
 
+class Routing(Protocol):
+    """How points of one shape are sent to cells, so that every query meets its neighbours in one of them."""
+
+    one_first_cell: bool
+    one_cell_per_group: bool
+
+    def place(self, train: DataFrame) -> DataFrame:
+        """Each training row with its ``cell``, once for every cell that it belongs to."""
+
+    def first_cells(self) -> Column:
+        """The cells in which a query is likeliest to find near rows."""
+
+    def cells_within(self, squared_radius: str) -> Column:
+        """The cells that a query must visit to meet all rows within its radius."""
+
+    def cell_search(self) -> CellSearchFactory:
+        """What searches one cell inside a task."""
+
+
 class PartitionedIndex:
     """A training set of any size, stored cell by cell.
 
     A task takes at most about ``shard_rows`` of a cell's rows and ``lane_rows`` of its visitors.
     """
 
-    def __init__(
-        self, train: DataFrame, k: int, routing: DenseRouting | SparseRouting, shard_rows: int, lane_rows: int
-    ):
+    def __init__(self, train: DataFrame, k: int, routing: Routing, shard_rows: int, lane_rows: int):
         self._field, self._k, self._routing = _neighbors_field(train), k, routing
         self._shard_rows, self._lane_rows = shard_rows, lane_rows
         self._placed = routing.place(train)
@@ -193,6 +211,11 @@ def _bytes_of(value: str, data_type: T.DataType) -> str:
     return "4L" if isinstance(data_type, T.IntegerType) else "8L"
 
 
+def require_enough(n_train: int, k: int) -> None:
+    if n_train < k:
+        raise ValueError(f"{k} neighbours need at least {k} training rows, but there are {n_train}")
+
+
 def build_index(train: DataFrame, k: int, reach: float = 1.0, limits: Limits = Limits()) -> NeighborIndex:
     """Prepare training rows for any number of searches.
 
@@ -205,10 +228,10 @@ def build_index(train: DataFrame, k: int, reach: float = 1.0, limits: Limits = L
         raise ValueError("Sparse points cannot be searched by group")
     row_bytes = " + ".join(_bytes_of(column.name, column.dataType) for column in train.schema)
     n_rows, n_bytes = train.selectExpr("count(*)", f"coalesce(sum({row_bytes}), 1)").first()
-    if n_rows < k and not is_grouped:
-        raise ValueError(f"{k} neighbours need at least {k} training rows, but there are {n_rows}")
-    if n_bytes <= limits.broadcast_bytes and not is_grouped:
-        return BroadcastIndex(train, k, SparseSearch if is_sparse else partial(DenseSearch, reach=reach))
+    if not is_grouped:
+        require_enough(n_rows, k)
+        if n_bytes <= limits.broadcast_bytes:
+            return BroadcastIndex(train, k, SparseSearch if is_sparse else partial(DenseSearch, reach=reach))
     shard_rows = max(2, limits.task_bytes * n_rows // n_bytes)
     cell_rows = min(shard_rows // 2, max(limits.min_cell_rows, n_rows // (2 * cores(train))))
     if is_sparse:

@@ -14,7 +14,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from classmill.neighbors.ranking import Ranking, distinct, even_slices, lists_by_owner, slices
+from classmill.neighbors.ranking import CellSearchFactory, Ranking, distinct, even_slices, lists_by_owner, slices
 from classmill.storage import materialize
 
 ROUNDING = 1e-7
@@ -81,7 +81,8 @@ class Vectors:
     def beside(self, rows: np.ndarray, other: "Vectors", other_rows: np.ndarray) -> tuple[np.ndarray, ...]:
         """For pairs of rows, each entry of the first: its pair, its value and the other row's value there."""
         pairs, entries = _expand(self._starts[rows], self.sizes[rows])
-        return pairs, self.values[entries], _find(other._keys, other.values, other_rows[pairs] << 31 | self.indices[entries])
+        keys = other_rows[pairs] << 31 | self.indices[entries]
+        return pairs, self.values[entries], _find(other._keys, other.values, keys)
 
     def squared_distances(self, rows: np.ndarray, other: "Vectors", other_rows: np.ndarray) -> np.ndarray:
         pairs, own, theirs = self.beside(rows, other, other_rows)
@@ -118,9 +119,11 @@ class SparseSearch:
         self._sweep_by_length(queries, everyone, ranking)
 
     def _probe(self, queries: Vectors, entries: np.ndarray, before: np.ndarray, ranking: Ranking) -> None:
+        """Measure the rows that can first meet a query at one of these entries, which have ``before`` ahead of them."""
         owners, indices = queries.owners[entries], queries.indices[entries]
         starts = np.searchsorted(self._postings, indices)
-        stops = np.searchsorted(self._postings, indices + 1j * np.nan_to_num(ranking.limits[owners] - before), side="right")
+        budgets = np.nan_to_num(ranking.limits[owners] - before)
+        stops = np.searchsorted(self._postings, indices + 1j * budgets, side="right")
         lengths = np.maximum(stops - starts, 0)
         for part in slices(lengths):
             entry, posting = _expand(starts[part], lengths[part])
@@ -137,7 +140,8 @@ class SparseSearch:
         start = ranking.k
         while len(unsettled) and start < len(self._by_length):
             shortest = self._by_length[start]
-            unsettled = unsettled[ranking.admits(unsettled, shortest, queries.norms[unsettled] + self._train.norms[shortest])]
+            if_disjoint = queries.norms[unsettled] + self._train.norms[shortest]
+            unsettled = unsettled[ranking.admits(unsettled, shortest, if_disjoint)]
             self._measure_all(queries, unsettled, self._by_length[start : 2 * start], ranking)
             start *= 2
 
@@ -167,7 +171,8 @@ class SparseRouting:
     def __init__(self, train: DataFrame, k: int, min_cells: int, cell_bytes: int):
         counts = train.selectExpr("explode(point.indices) AS index").groupBy("index").count()
         commonest = counts.orderBy(F.desc("count"), "index").limit(MAX_COUNTED_INDICES).toArrow().sort_by("index")
-        self._frequencies = train.sparkSession.sparkContext.broadcast(tuple(column.to_numpy() for column in commonest.columns))
+        frequencies = (commonest["index"].to_numpy(), commonest["count"].to_numpy())
+        self._frequencies = train.sparkSession.sparkContext.broadcast(frequencies)
         # A row of n entries takes 12 n bytes, and goes to as many as n cells.
         placed_bytes = train.selectExpr("sum(12D * size(point.indices) * size(point.indices))").first()[0]
         self._n_cells = max(min_cells, math.ceil(placed_bytes / cell_bytes))
@@ -210,6 +215,6 @@ class SparseRouting:
 
         return F.array_distinct(cells("point", F.expr(mass)))
 
-    def cell_search(self):
+    def cell_search(self) -> CellSearchFactory:
         frequencies, n_cells = self._frequencies, self._n_cells
         return lambda cell, points: SparseSearch(points, frequencies.value, cell, n_cells)

@@ -17,17 +17,20 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructField, StructType
 
-from classmill.functions.sql import array_of, constants, literal, quoted
-from classmill.functions.values import filled
-from classmill.functions.vectors import densified, mixed_point, one_hot, sparse_point
+from classmill.arrays import cut_into_lists
+from classmill.functions.sql import array_of, constants, literal
+from classmill.functions.vectors import densified, filled_numbers, mixed_point, one_hot, sparse_point
 from classmill.operators.prepare import Roles, require_columns
 from classmill.operators.vocabulary import Vocabulary
 from classmill.sources.tables import local_table
 from classmill.storage import read_text, write_text
 
-# Vectors with more inputs than this are kept sparse.
+# Up to this width dense vectors are cheap enough for one pass, and they are built without leaving the JVM.
 MAX_DENSE_WIDTH = 512
 
+# A sparse vector pays off when only one input in this many is set.
+MIN_SPARSITY = 3
+
 # MLlib holds a model's weights in memory and broadcasts them, which bounds its inputs.
 MAX_INPUTS = 20_000_000
 
@@ -46,6 +49,10 @@ class Encoder(ABC):
     def vectors(self, points: DataFrame) -> DataFrame:
         """Replace ``point`` by an MLlib ``vector``."""
 
+    def compact_vectors(self, points: DataFrame) -> DataFrame:
+        """Like :meth:`vectors`, in the form that is cheapest to store and to read many times."""
+        return self.vectors(points)
+
     @abstractmethod
     def slots(self, spark: SparkSession) -> DataFrame:
         """The ``term`` that each ``slot`` of a vector stands for."""
@@ -103,7 +110,7 @@ class TableEncoder(Encoder):
     def encode(self, rows: DataFrame, *kept: str) -> DataFrame:
         require_columns(rows.columns, self.columns)
         rows, levels = self.vocabulary.look_up(rows)
-        numbers = array_of((filled(quoted(name), literal(fill)) for name, fill in self.fills.items()), "double")
+        numbers = filled_numbers(self.fills, map(literal, self.fills.values()))
         return rows.selectExpr(*kept, f"{mixed_point(numbers, array_of(levels, 'int'))} AS point")
 
     def inputs(self) -> str:
@@ -114,6 +121,11 @@ class TableEncoder(Encoder):
     def vectors(self, points: DataFrame) -> DataFrame:
         if self.width <= MAX_DENSE_WIDTH:
             return _dense_vectors(points, self.inputs())
+        return self.compact_vectors(points)
+
+    def compact_vectors(self, points: DataFrame) -> DataFrame:
+        if self.width <= MIN_SPARSITY * len(self.columns):
+            return _dense_vectors(points, self.inputs())
         hot = array_of((f"{start} + point.levels[{entry}]" for entry, start in enumerate(self._block_starts)), "int")
         indices = f"concat({constants(range(len(self.fills)), 'int')}, array_compact({hot}))"
         values = f"concat(point.numbers, array_repeat(1D, size(array_compact({hot}))))"
@@ -121,9 +133,8 @@ class TableEncoder(Encoder):
 
     def slots(self, spark: SparkSession) -> DataFrame:
         feature_no = f"int(array_position({constants(self.vocabulary.sizes, 'string')}, feature)) - 1"
-        categories = self.vocabulary.entries(spark).selectExpr(
-            f"get({constants(self._block_starts, 'int')}, {feature_no}) + category_index", "concat(feature, '=', category)"
-        )
+        slot = f"get({constants(self._block_starts, 'int')}, {feature_no}) + category_index"
+        categories = self.vocabulary.entries(spark).selectExpr(slot, "concat(feature, '=', category)")
         return local_table(spark, enumerate(self.fills), "slot int, term string").union(categories)
 
     def _save(self, spark: SparkSession, folder: str) -> dict:
@@ -167,7 +178,7 @@ class DensifyingEncoder(DenseEncoder):
     def encode(self, rows: DataFrame, *kept: str) -> DataFrame:
         require_columns(rows.columns, self.columns)
         rows = rows.withColumn("indices", F.expr(f"filter(indices, index -> index < {self.width})"))
-        return rows.selectExpr(*kept, f"{mixed_point(densified('indices', 'feature_values', str(self.width)))} AS point")
+        return rows.selectExpr(*kept, f"{mixed_point(densified('indices', 'feature_values', self.width))} AS point")
 
 
 @dataclass(frozen=True)
@@ -229,17 +240,18 @@ def _sparse_vectors(points: DataFrame, width: int, used: np.ndarray | None = Non
         for batch in batches:
             index_lists, value_lists = batch["point"].flatten()
             slots, values = index_lists.flatten().to_numpy(), value_lists.flatten().to_numpy()
-            ends = np.cumsum(np.append(0, index_lists.value_lengths()))
+            lengths = index_lists.value_lengths().to_numpy()
             if shared.value is not None:
-                indices, slots = slots, np.searchsorted(shared.value, slots)
+                indices, slots = slots, np.searchsorted(shared.value, slots).astype(np.int32)
                 known = np.searchsorted(shared.value, indices, side="right") > slots
-                slots, values, ends = slots[known], values[known], np.cumsum(np.append(0, known))[ends]
-            offsets = pa.array(ends, pa.int32())
+                slots, values = slots[known], values[known]
+                lengths = np.bincount(np.repeat(np.arange(len(batch)), lengths)[known], minlength=len(batch))
+            # The fields in which Spark stores a vector; the type 0 stands for a sparse one.
             vector = {
                 "type": np.zeros(len(batch), np.int8),
                 "size": np.full(len(batch), width, np.int32),
-                "indices": pa.ListArray.from_arrays(offsets, pa.array(slots, pa.int32())),
-                "values": pa.ListArray.from_arrays(offsets, values),
+                "indices": cut_into_lists(slots, lengths),
+                "values": cut_into_lists(values, lengths),
             }
             yield batch.drop_columns("point").append_column("vector", pa.record_batch(vector).to_struct_array())
 

@@ -1,18 +1,25 @@
 """Examples: labelled rows with their split, encoder and classes, which is all that a model needs."""
 
+import math
 from collections.abc import Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, field
+from functools import cached_property
+from threading import Lock
 
 from pyspark.sql import DataFrame, SparkSession
 
 from classmill.concurrency import together
 from classmill.functions.sql import struct_of
-from classmill.operators.encoding import Encoder, TableEncoder
+from classmill.operators.encoding import MAX_DENSE_WIDTH, MAX_INPUTS, Encoder, TableEncoder
 from classmill.operators.labels import Classes, label_of
 from classmill.operators.medians import median_fills
 from classmill.operators.prepare import Task, drop_missing_target, select_features
 from classmill.operators.split import Split
 from classmill.operators.vocabulary import Vocabulary
+from classmill.storage import materialize
+
+# An iterative fit starts its tasks again and again, so each should have at least this much to do.
+MIN_INPUTS_PER_TASK = 6_000_000
 
 
 @dataclass(frozen=True)
@@ -29,6 +36,7 @@ class Examples:
     split: Split
     encoder: Encoder
     classes: Classes
+    _lock: Lock = field(default_factory=Lock, init=False, repr=False)
 
     @property
     def spark(self) -> SparkSession:
@@ -38,6 +46,10 @@ class Examples:
     def n_train(self) -> int:
         return sum(self.classes.n_train)
 
+    @property
+    def n_test(self) -> int:
+        return sum(self.classes.n_test)
+
     @property
     def train(self) -> DataFrame:
         return self._encoded(self.split.trains(self.keys))
@@ -46,6 +58,27 @@ class Examples:
     def test(self) -> DataFrame:
         return self._encoded(f"NOT {self.split.trains(self.keys)}")
 
+    def training_vectors(self) -> DataFrame:
+        """The training rows as MLlib takes them: a ``vector``, and a ``label`` that numbers the trained classes.
+
+        They are stored once for all fits. MLlib plans its input several times over, and would otherwise
+        repeat every join and shuffle behind it.
+        """
+        with self._lock:
+            return self._training_vectors
+
+    @cached_property
+    def _training_vectors(self) -> DataFrame:
+        width = self.encoder.width
+        if width > MAX_INPUTS:
+            raise ValueError(f"The features encode to {width} inputs, but a model takes at most {MAX_INPUTS}")
+        n_tasks = math.ceil(self.n_train * min(width, MAX_DENSE_WIDTH) / MIN_INPUTS_PER_TASK)
+        points = self.train.selectExpr(f"{self.classes.trained_index('label')} AS label", "point")
+        vectors = materialize(self.encoder.compact_vectors(points) if n_tasks > 1 else self.encoder.vectors(points))
+        # Stating the number of classes saves MLlib a pass over the rows.
+        n_classes = {"ml_attr": {"type": "nominal", "num_vals": max(2, len(self.classes.trained))}}
+        return vectors.coalesce(n_tasks).withMetadata("label", n_classes)
+
     def _encoded(self, condition: str) -> DataFrame:
         rows = self.source.where(condition)
         return self.encoder.encode(rows, f"{struct_of(self.keys)} AS row_key", f"{self.label} AS label")

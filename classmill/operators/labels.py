@@ -13,6 +13,7 @@ from classmill.operators.vocabulary import Vocabulary
 
 # Every prediction carries one probability per class, so a target with more values is taken for a mistake.
 MAX_CLASSES = 1000
+MAX_CLASS_ID = 10_000
 
 
 @dataclass(frozen=True)
@@ -34,7 +35,8 @@ class Classes:
         counts = rows.selectExpr(f"{label} AS label", f"{trains} AS trains").groupBy("label")
         counts = counts.agg(F.expr("count_if(trains) AS n_train"), F.expr("count_if(NOT trains) AS n_test"))
         found = {value: sides for value, *sides in counts.limit(MAX_CLASSES + 1).collect()}
-        _require_few(len(found))
+        if len(found) > MAX_CLASSES:
+            raise ValueError(f"The target has more than {MAX_CLASSES} classes")
         data_type = counts.schema["label"].dataType.simpleString()
         if data_type == "string":
             return cls._of(data_type, sorted(found, key=lambda value: (-sum(found[value]), value)), found)
@@ -53,7 +55,8 @@ class Classes:
     def numbered_from_zero(self) -> "Classes":
         """Every class id up to the largest trained one, so that an id indexes its own probability."""
         size = max(self.trained, default=-1) + 1
-        _require_few(size)
+        if size > MAX_CLASS_ID + 1:
+            raise ValueError(f"The label {size - 1} is too large to index a list of probabilities")
         counts = dict(zip(self.values, zip(self.n_train, self.n_test, strict=True), strict=True))
         return self._of(self.data_type, list(range(size)), counts)
 
@@ -67,18 +70,16 @@ class Classes:
     def for_all(self, trained_shares: str) -> str:
         """Widen a list with an entry per trained class to all classes; the others get 0."""
         place = {value: index for index, value in enumerate(self.trained)}
-        return array_of((f"{trained_shares}[{place[value]}]" if value in place else "0" for value in self.values), "double")
+        if len(place) == len(self.values):
+            return f"slice({trained_shares}, 1, {len(place)})"
+        places = constants((place.get(value, -1) for value in self.values), "int")
+        return f"transform({places}, place -> coalesce(get({trained_shares}, place), 0))"
 
     def for_trained(self, shares: str) -> str:
         """Narrow a list with an entry per class to the trained classes."""
         return array_of((f"{shares}[{index}]" for index, count in enumerate(self.n_train) if count), "double")
 
 
-def _require_few(n_classes: int) -> None:
-    if n_classes > MAX_CLASSES:
-        raise ValueError(f"The target has more than {MAX_CLASSES} classes")
-
-
 def label_of(table: DataFrame, task: Task, truncate: bool = False) -> str:
     """An expression for the class of a labelled row.
 

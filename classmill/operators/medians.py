@@ -20,7 +20,7 @@ EMPTY_MEDIAN = 0.0
 # The sketch is off by at most 1/400 of the rows, well inside a rank error of 1%.
 SKETCH_ACCURACY = 400
 
-BUCKETS_PER_OCTAVE = 16
+BUCKETS_PER_OCTAVE = 128
 BUCKETS_PER_PASS = 8192
 
 
@@ -66,7 +66,7 @@ def exact_medians(rows: DataFrame, columns: Sequence[str]) -> dict[str, Median]:
 
     Each pass counts the values of all columns in a bounded number of buckets and keeps only the bucket
     that holds the median, until that has a single value. The first buckets are logarithmic, so they need
-    no known range. Millions of rows typically take two passes, and trillions four.
+    no known range. Coarse measures take one pass, millions of different values two, and trillions four.
     """
     if not columns:
         return {}

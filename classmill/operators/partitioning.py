@@ -12,10 +12,7 @@ from classmill.storage import materialize
 MIN_BYTES_PER_TASK = 64 << 10
 SMALL_BYTES_PER_CORE = 8 << 20
 BROADCAST_BYTES = 32 << 20
-
-# A key that is not among the heaviest HOT_KEYS holds less than 1 / HOT_KEYS of the weight.
-HOT_KEYS = 4096
-SALTS = 256
+SALTS_PER_TASK = 4
 
 
 def cores(rows: DataFrame) -> int:
@@ -45,6 +42,11 @@ def deal_out(rows: DataFrame, *keys: str) -> DataFrame:
     return rows.repartition(n_tasks, *keys) if n_tasks else rows.repartition(*keys)
 
 
+def entry_bytes(value: str) -> str:
+    """An expression for about how much a value takes as an entry of a broadcast table."""
+    return f"octet_length(string({value})) + 64"
+
+
 @dataclass(frozen=True)
 class Lookup:
     """A table of ``n_bytes`` with one row per key, whose ``weight`` column tells how common the key is."""
@@ -57,21 +59,28 @@ class Lookup:
     @classmethod
     def measure(cls, table: DataFrame, keys: Sequence[str], weight: str) -> "Lookup":
         table = materialize(table)
-        return cls(table, list(keys), weight, table.selectExpr("coalesce(sum(octet_length(string(struct(*))) + 64), 0)").first()[0])
+        n_bytes = table.selectExpr(f"coalesce(sum({entry_bytes('struct(*)')}), 0)").first()[0]
+        return cls(table if n_bytes else table.limit(0), list(keys), weight, n_bytes)
 
     def join(self, rows: DataFrame) -> DataFrame:
-        """Left-join the table to ``rows``: by broadcast if it is small, else with its heaviest keys salted."""
+        """Left-join the table to ``rows``: by broadcast if it is small, else with its heaviest keys salted.
+
+        The n-th heaviest key has at most 1 / n of the weight. So it gets 1 / n of the salts, and keys beyond
+        the number of tasks need none. Rows that match no key are left to Spark's own handling of skew.
+        """
         if self.n_bytes <= BROADCAST_BYTES:
             return rows.join(F.broadcast(self.table), self.keys, "left")
-        heaviest = self.table.orderBy(F.desc(self.weight), *map(quoted, self.keys)).limit(HOT_KEYS)
-        hot = F.broadcast(heaviest.selectExpr(*map(quoted, self.keys), f"{SALTS} AS _salts"))
+        keys, n_tasks = [quoted(key) for key in self.keys], shuffle_tasks(rows)
+        order = [F.desc(self.weight), *keys]
+        salts = F.ceil(SALTS_PER_TASK * n_tasks / F.row_number().over(Window.partitionBy(F.lit(0)).orderBy(*order)))
+        heaviest = F.broadcast(self.table.orderBy(*order).limit(n_tasks).select(*keys, salts.alias("_salts")))
 
         def salted(side: DataFrame, salt: str) -> DataFrame:
-            return side.join(hot, self.keys, "left").withColumn("_salt", F.expr(salt)).drop("_salts")
+            return side.join(heaviest, self.keys, "left").withColumn("_salt", F.expr(salt)).drop("_salts")
 
-        # The salt is a hash of the row, so a task that is run again sends each row to the same place.
-        rows = salted(rows, "int(pmod(xxhash64(*), coalesce(_salts, 1)))")
-        copies = salted(self.table, "explode(sequence(0, coalesce(_salts, 1) - 1))")
+        # All rows of an input task share a salt, so a task that is run again sends them to the same place.
+        rows = salted(rows, "spark_partition_id() % coalesce(_salts, 1)")
+        copies = salted(self.table, "explode(sequence(0L, coalesce(_salts, 1) - 1))")
         return rows.join(copies.hint("merge"), [*self.keys, "_salt"], "left").drop("_salt")
 
 

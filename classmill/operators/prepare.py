@@ -77,19 +77,25 @@ def require_columns(columns: Collection[str], needed: Sequence[str]) -> None:
         raise ValueError(f"The table lacks the columns {missing}")
 
 
+def select_columns(table: DataFrame, needed: Sequence[str]) -> DataFrame:
+    """Each of the needed columns once. A table that lacks one is refused."""
+    require_columns(table.columns, needed)
+    return table.selectExpr(*map(quoted, dict.fromkeys(needed)))
+
+
 def feature_roles(schema: T.StructType, features: Sequence[str], as_categories: Collection[str] = ()) -> Roles:
     """Numbers are numeric; text, booleans, dates and times are categorical. Other types are refused."""
     types = {name: schema[name].dataType for name in features}
     unusable = [name for name, kind in types.items() if not isinstance(kind, (T.NumericType, *_CATEGORICAL_TYPES))]
     if unusable:
         raise ValueError(f"The columns {unusable} hold neither numbers nor categories")
-    numeric = tuple(name for name, kind in types.items() if isinstance(kind, T.NumericType) and name not in as_categories)
+    numeric = tuple(name for name in features if isinstance(types[name], T.NumericType) and name not in as_categories)
     return Roles(numeric, tuple(name for name in features if name not in numeric))
 
 
 def select_features(table: DataFrame, task: Task) -> DataFrame:
     """The keys, the target and the chosen features."""
-    return table.selectExpr(*map(quoted, dict.fromkeys([*task.keys, task.target, *task.chosen_features(table.columns)])))
+    return select_columns(table, [*task.keys, task.target, *task.chosen_features(table.columns)])
 
 
 def sanitize_columns(table: DataFrame) -> DataFrame:

@@ -5,9 +5,10 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from classmill.functions.sql import constants, literal, partition_by, quoted
+from classmill.functions.sql import literal, partition_by, quoted
 from classmill.functions.values import UNKNOWN, category
 from classmill.operators.vocabulary import category_cells
+from classmill.sources.tables import local_table
 
 PREVIEW_ROWS = 30
 DOMAIN_SIZE = 200
@@ -33,8 +34,8 @@ def first_per_group(rows: DataFrame, group: Sequence[str], order: Sequence[str],
 def category_domain(rows: DataFrame, features: Sequence[str], size: int = DOMAIN_SIZE) -> DataFrame:
     """Each feature's first values in code point order, as choices for a form; ``Unknown`` if there are no rows."""
     if rows.isEmpty():
-        one_row = rows.sparkSession.range(1)
-        values = one_row.selectExpr(f"explode({constants(features, 'string')}) AS feature", f"{literal(UNKNOWN)} AS category")
+        fallback = [(name, UNKNOWN) for name in features]
+        values = local_table(rows.sparkSession, fallback, "feature string, category string")
     else:
         values = category_cells(rows, features).distinct()
     return first_per_group(values, ["feature"], ["category"], size).select("feature", "place", "category")
@@ -54,7 +55,12 @@ def category_cardinality(rows: DataFrame, features: Sequence[str]) -> DataFrame:
 
 def unseen_categories(train: DataFrame, records: DataFrame, features: Sequence[str]) -> DataFrame:
     """The values of ``records`` that ``train`` lacks, which encode as all zeros, with their ``n_records``."""
-    cells = category_cells(records, features).withColumn("is_new", F.lit(True))
-    cells = cells.union(category_cells(train, features).withColumn("is_new", F.lit(False)))
-    counts = cells.groupBy("feature", "category").agg(F.expr("count(*) AS n_records"), F.expr("every(is_new) AS unseen"))
-    return counts.where("unseen").drop("unseen")
+    return (
+        category_cells(records, features)
+        .withColumn("is_new", F.lit(True))
+        .union(category_cells(train, features).withColumn("is_new", F.lit(False)))
+        .groupBy("feature", "category")
+        .agg(F.expr("count(*) AS n_records"), F.expr("every(is_new) AS unseen"))
+        .where("unseen")
+        .drop("unseen")
+    )

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from classmill.functions.sql import array_of, constants, literal, quoted
 from classmill.functions.values import category
-from classmill.operators.partitioning import Lookup, running_totals
+from classmill.operators.partitioning import Lookup, entry_bytes, running_totals
 from classmill.sources.tables import local_table
 from classmill.storage import materialize
 
@@ -55,8 +55,8 @@ class Vocabulary:
             listed = _in_index_order(found, features)
             return cls({name: len(values) for name, values in listed.items()}, listed)
         table = materialize(index_counts(counts))
-        measures = table.groupBy("feature").agg(F.expr("count(*) AS size"), F.expr("sum(octet_length(category) + 64) AS bytes"))
-        measured = {row.feature: row for row in measures.collect()}
+        measures = (F.expr("count(*) AS size"), F.expr(f"sum({entry_bytes('category')}) AS bytes"))
+        measured = {row.feature: row for row in table.groupBy("feature").agg(*measures).collect()}
         short = [name for name in features if measured[name].size <= MAX_LISTED]
         listed = _in_index_order(table.where(F.col("feature").isin(short)).collect(), short)
         table_bytes = {name: measured[name].bytes for name in features if name not in listed}
@@ -71,8 +71,9 @@ class Vocabulary:
                 levels.append(f"int(nullif(array_position({constants(self.listed[name], 'string')}, {value}), 0)) - 1")
                 continue
             levels.append(f"_level_{number}")
-            entries = self.table.where(f"feature = {literal(name)}")
-            entries = entries.selectExpr("category AS _category", f"category_index AS {levels[-1]}", "n_rows AS _weight")
+            entries = self.table.where(f"feature = {literal(name)}").selectExpr(
+                "category AS _category", f"category_index AS {levels[-1]}", "n_rows AS _weight"
+            )
             lookup = Lookup(entries, ["_category"], "_weight", self.table_bytes[name])
             rows = lookup.join(rows.withColumn("_category", F.expr(value))).drop("_category", "_weight")
         return rows, levels

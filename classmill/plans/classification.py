@@ -48,7 +48,8 @@ class Run:
         names, counts = (self.report["confusion_matrix"][part] for part in ("classes", "rows_by_actual"))
         cells = [(names[row], names[column], n) for row, line in enumerate(counts) for column, n in enumerate(line)]
         class_type = self.classifier.classes.data_type
-        return local_table(self.predictions.sparkSession, cells, f"actual {class_type}, predicted {class_type}, n bigint")
+        schema = f"actual {class_type}, predicted {class_type}, n bigint"
+        return local_table(self.predictions.sparkSession, cells, schema)
 
 
 def summarize(predictions: DataFrame, classes: Classes) -> dict:
@@ -72,12 +73,13 @@ def summarize(predictions: DataFrame, classes: Classes) -> dict:
         n_predicted[predicted] += n
     seen, n_rows = sorted({*n_actual, *n_predicted}), cells.total()
     f1 = sum(n_actual[name] * 2 * cells[name, name] / (n_actual[name] + n_predicted[name]) for name in seen)
+    matrix = [[cells[actual, predicted] for predicted in seen] for actual in seen]
     return {
         "rows_tested": n_rows,
         "accuracy": sum(cells[name, name] for name in seen) / n_rows if n_rows else None,
         "f1": f1 / n_rows if n_rows else None,
         "auc": auc if set(n_actual) == set(classes.values) else None,
-        "confusion_matrix": {"classes": seen, "rows_by_actual": [[cells[row, column] for column in seen] for row in seen]},
+        "confusion_matrix": {"classes": seen, "rows_by_actual": matrix},
         "predicted_counts": [{"predicted": name, "n": n} for name, n in sorted(n_predicted.items())],
     }
 
@@ -103,7 +105,8 @@ def train_and_test(examples: Examples, settings: Settings, output: str) -> Run:
 def run_table(table: DataFrame, task: Task, settings: Settings, output: str) -> Run:
     """:func:`classify_table` without writing the report, for jobs that add to it."""
     examples = table_examples(table, task, settings.split, truncate_labels=settings.model == KNN)
-    return train_and_test(examples, settings, output).reporting({"target": task.target, **examples.encoder.roles.describe()})
+    columns = {"target": task.target, **examples.encoder.roles.describe()}
+    return train_and_test(examples, settings, output).reporting(columns)
 
 
 def classify_table(table: DataFrame, task: Task, output: str, settings: Settings = Settings()) -> Run:
@@ -116,9 +119,10 @@ def classify_table(table: DataFrame, task: Task, output: str, settings: Settings
 
 def usable_vectors(rows: DataFrame, width: int) -> Scan:
     """Separate the rows that have a ``label`` and exactly ``width`` finite ``features`` from the others."""
-    labelled, complete = has_target(rows, "label"), is_complete("features", width)
+    labelled = has_target(rows, "label")
+    usable = f"({labelled} AND {is_complete('features', width)})"
     reason = f"if({labelled}, 'not {width} finite features', 'no label') AS reason"
-    return Scan(rows.where(f"{labelled} AND {complete}"), rows.where(f"NOT ({labelled} AND {complete})").selectExpr("*", reason))
+    return Scan(rows.where(usable), rows.where(f"NOT {usable}").selectExpr("*", reason))
 
 
 def classify_vectors(

@@ -4,9 +4,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from classmill.concurrency import together
-from classmill.functions.sql import array_of, quoted, struct_of
-from classmill.functions.values import category, filled
-from classmill.functions.vectors import majority, mixed_point
+from classmill.functions.sql import quoted, struct_of
+from classmill.functions.vectors import majority, text_point
 from classmill.neighbors.search import Limits, build_index
 from classmill.operators.labels import label_of
 from classmill.operators.medians import group_medians
@@ -18,30 +17,28 @@ from classmill.storage import materialize
 
 
 def _group_examples(table: DataFrame, group: str, task: Task, settings: Settings) -> DataFrame:
-    """Labelled points, filled with their own group's medians. A ``label`` sorts by its rank in the group.
+    """Labelled points, filled with their own group's medians. Labels sort in the order of the group's classes."""
+    roles = task.roles(table)
+    labelled = drop_missing_target(select_features(table, task), task.target)
+    rows = labelled.withColumn("_class", F.expr(label_of(table, task, truncate=True))).where("_class IS NOT NULL")
+    rows = materialize(rows)
 
-    Levels stay text: two rows' one-hot blocks differ exactly if their values do, so no vocabulary is needed.
-    """
-    roles, label = task.roles(table), label_of(table, task, truncate=True)
-    rows = drop_missing_target(select_features(table, task), task.target).withColumn("_class", F.expr(label))
-    rows = materialize(rows.where("_class IS NOT NULL"))
-    class_sizes = rows.groupBy(quoted(group), "_class").agg(F.expr("count(*) AS _class_size"))
-    lookups = [lambda: Lookup.measure(class_sizes, [group, "_class"], "_class_size")]
-    if roles.numeric:
-        lookups.append(
-            lambda: Lookup.measure(group_medians(rows, group, roles.numeric).toDF(group, "_size", "_medians"), [group], "_size")
-        )
-    joined = rows
-    for lookup in together(table.sparkSession, *lookups):
-        joined = lookup.join(joined)
-    numbers = array_of((filled(quoted(name), f"_medians[{slot}]") for slot, name in enumerate(roles.numeric)), "double")
-    levels = array_of((category(quoted(name)) for name in roles.categorical), "string")
+    def class_sizes() -> Lookup:
+        sizes = rows.groupBy(quoted(group), "_class").agg(F.expr("count(*) AS _class_size"))
+        return Lookup.measure(sizes, [group, "_class"], "_class_size")
+
+    def medians() -> Lookup:
+        found = group_medians(rows, group, roles.numeric).toDF(group, "_group_size", "_medians")
+        return Lookup.measure(found, [group], "_group_size")
+
+    per_class, per_group = together(table.sparkSession, class_sizes, medians)
+    fills = (f"_medians[{slot}]" for slot in range(len(roles.numeric)))
     rank = "-_class_size" if dict(rows.dtypes)["_class"] == "string" else "0L"
-    return joined.selectExpr(
+    return per_group.join(per_class.join(rows)).selectExpr(
         f"{quoted(group)} AS group",
         f"{struct_of(task.keys)} AS row_key",
         f"struct({rank} AS rank, _class AS class) AS label",
-        f"{mixed_point(numbers, levels)} AS point",
+        f"{text_point(roles.numeric, fills, roles.categorical)} AS point",
         f"{settings.split.trains(task.keys)} AS trains",
     )
 
@@ -59,12 +56,19 @@ def classify_each_group(
         raise ValueError(f"The group column {group!r} must be one of the keys")
     examples = materialize(_group_examples(table, group, task, settings))
     index = build_index(examples.where("trains").drop("trains"), settings.neighbors, settings.reach, limits)
-    voted = index.search(examples.where("NOT trains").drop("trains")).where(f"size(neighbors) = {settings.neighbors}")
-    predictions = voted.selectExpr("row_key.*", "label.class AS actual", f"{majority('neighbors.label')}.class AS predicted")
-    predictions = write_table(predictions, f"{output}/predictions")
-    outcomes = predictions.selectExpr(quoted(group), "NULL AS trains", "double(actual = predicted) AS hit")
+    predictions = (
+        index.search(examples.where("NOT trains").drop("trains"))
+        .where(f"size(neighbors) = {settings.neighbors}")
+        .selectExpr("row_key.*", "label.class AS actual", f"{majority('neighbors.label')}.class AS predicted")
+    )
     return (
-        outcomes.union(examples.selectExpr("group", "trains", "NULL"))
+        write_table(predictions, f"{output}/predictions")
+        .selectExpr(quoted(group), "NULL AS trains", "double(actual = predicted) AS hit")
+        .union(examples.selectExpr("group", "trains", "NULL AS hit"))
         .groupBy(quoted(group))
-        .agg(F.expr("count_if(trains) AS n_train"), F.expr("count_if(NOT trains) AS rows_tested"), F.expr("avg(hit) AS accuracy"))
+        .agg(
+            F.expr("count_if(trains) AS n_train"),
+            F.expr("count_if(NOT trains) AS rows_tested"),
+            F.expr("avg(hit) AS accuracy"),
+        )
     )

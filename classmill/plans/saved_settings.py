@@ -1,11 +1,13 @@
 """Check and run a table of saved settings, keeping results that survive a stop."""
 
+import math
 import threading
 from dataclasses import replace
 from itertools import batched
 
 from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from classmill.concurrency import map_together, together
 from classmill.functions.sql import constants, literal
@@ -36,8 +38,8 @@ FIELD_OF_COLUMN = {
 # The lowest and highest value that a saved setting may have, both included.
 LIMITS = {
     "train_ratio": (0.5, 0.9),
-    "split_salt": (1, None),
-    "reg_param": (0.0, None),
+    "split_salt": (1, math.inf),
+    "reg_param": (0.0, math.inf),
     "elastic_net": (0.0, 1.0),
     "max_iter": (10, 300),
     "max_depth": (2, 20),
@@ -46,15 +48,15 @@ LIMITS = {
 
 SETTINGS_PER_FETCH = 1000
 
-_RESULT = (
-    "setting_id bigint, fingerprint string, status string, reason string, n_train bigint, rows_tested bigint, accuracy double"
-)
+_RESULT = """setting_id bigint, fingerprint string, status string, reason string,
+             n_train bigint, rows_tested bigint, accuracy double"""
 
 
 def check_settings(saved: DataFrame, features: list[str]) -> DataFrame:
     """The settings with their defaults filled in, and a ``reason`` that lists all broken limits; null if none is."""
     allowed = constants(features, "string")
-    defaults = [f"coalesce({column}, {literal(getattr(Settings, name))}) AS {column}" for column, name in FIELD_OF_COLUMN.items()]
+    defaults = {column: literal(getattr(Settings, name)) for column, name in FIELD_OF_COLUMN.items()}
+    defaults["feature_names"] = allowed
     rules = {
         "model_name is not a known model": f"array_contains({constants(MODEL_NAMES, 'string')}, model_name)",
         "feature_names is empty": "size(feature_names) > 0",
@@ -62,12 +64,12 @@ def check_settings(saved: DataFrame, features: list[str]) -> DataFrame:
         "feature_names has a feature twice": "size(array_distinct(feature_names)) = size(feature_names)",
     }
     for column, (low, high) in LIMITS.items():
-        if high is None:
-            rules[f"{column} must be finite and {low} or more"] = f"{column} >= {literal(low)} AND {is_finite(f'double({column})')}"
-        else:
-            rules[f"{column} must be from {low} to {high}"] = f"{column} BETWEEN {literal(low)} AND {literal(high)}"
+        allowed_range = f"finite and {low} or more" if high == math.inf else f"from {low} to {high}"
+        within = f"{column} BETWEEN {literal(low)} AND {literal(high)}"
+        rules[f"{column} must be {allowed_range}"] = f"{within} AND {is_finite(f'double({column})')}"
     broken = ", ".join(f"if({holds}, NULL, {literal(message)})" for message, holds in rules.items())
-    return saved.selectExpr("setting_id", f"coalesce(feature_names, {allowed}) AS feature_names", *defaults).selectExpr(
+    filled = [f"coalesce({column}, {default}) AS {column}" for column, default in defaults.items()]
+    return saved.selectExpr("setting_id", *filled).selectExpr(
         "*", "md5(to_json(struct(*))) AS fingerprint", f"nullif(concat_ws('; ', {broken}), '') AS reason"
     )
 
@@ -76,6 +78,19 @@ def _latest_results(results: DataFrame) -> DataFrame:
     return results.groupBy("setting_id").agg(F.expr("max_by(struct(*), revision) AS latest")).select("latest.*")
 
 
+def _run_one(setting: Row, table: DataFrame, task: Task, fills: dict[str, float], output: str) -> dict:
+    """Train, test and export one valid setting, and return its row of the results."""
+    settings = Settings(**{name: setting[column] for column, name in FIELD_OF_COLUMN.items()})
+    chosen = replace(task, features=setting.feature_names)
+    examples = table_examples(table, chosen, settings.split, fills, truncate_labels=settings.model == KNN)
+    result = setting.asDict() | {"status": "done", "n_train": examples.n_train, "rows_tested": examples.n_test}
+    if examples.n_train < (settings.neighbors if settings.model == KNN else 1):
+        return result | {"reason": "too few training rows"}
+    predictions = materialize(fit_classifier(examples, settings).test(examples))
+    export_predictions(predictions, f"{output}/predictions/setting-{setting.setting_id}")
+    return result | {"accuracy": accuracy(predictions).first().accuracy}
+
+
 def run_saved_settings(saved: DataFrame, table: DataFrame, task: Task, output: str) -> DataFrame:
     """Run every valid setting on ``table`` and return one result per ``setting_id``, ``done`` or ``rejected``.
 
@@ -94,24 +109,15 @@ def run_saved_settings(saved: DataFrame, table: DataFrame, task: Task, output: s
     pending = check_settings(saved, task.chosen_features(table.columns))
     if results.next_batch():
         pending = pending.join(results.read(), ["setting_id", "fingerprint"], "left_anti")
-    rejected = pending.where("reason IS NOT NULL").selectExpr("setting_id", "fingerprint", "'rejected' AS status", "reason")
+    rejected = pending.where("reason IS NOT NULL").withColumn("status", F.lit("rejected"))
     fills, _ = together(
         spark,
         lambda: median_fills(drop_missing_target(table, task.target), task.roles(table).numeric),
-        lambda: upsert(local_table(spark, [], _RESULT).unionByName(rejected, allowMissingColumns=True)),
+        lambda: upsert(rejected.to(StructType.fromDDL(_RESULT))),
     )
 
     def run(setting: Row) -> None:
-        settings = Settings(**{name: setting[column] for column, name in FIELD_OF_COLUMN.items()})
-        chosen = replace(task, features=setting.feature_names)
-        examples = table_examples(table, chosen, settings.split, fills, truncate_labels=settings.model == KNN)
-        share, remark = None, "too few training rows"
-        if examples.n_train >= (settings.neighbors if settings.model == KNN else 1):
-            predictions = materialize(fit_classifier(examples, settings).test(examples))
-            export_predictions(predictions, f"{output}/predictions/setting-{setting.setting_id}")
-            share, remark = accuracy(predictions).first().accuracy, None
-        result = (setting.setting_id, setting.fingerprint, "done", remark, examples.n_train, sum(examples.classes.n_test), share)
-        upsert(local_table(spark, [result], _RESULT))
+        upsert(local_table(spark, [_run_one(setting, table, task, fills, output)], _RESULT))
 
     # Each setting is a Spark job of its own, so this loop only hands out work.
     for some in batched(pending.where("reason IS NULL").toLocalIterator(), SETTINGS_PER_FETCH):

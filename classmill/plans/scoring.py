@@ -9,7 +9,7 @@ from classmill.functions.sql import quoted
 from classmill.models.classifier import Classifier
 from classmill.models.training import fit_classifier
 from classmill.operators.examples import table_examples
-from classmill.operators.prepare import Task, has_target, require_columns
+from classmill.operators.prepare import Task, has_target, select_columns
 from classmill.plans.classification import summarize
 from classmill.settings import KNN, Settings
 from classmill.sinks.outputs import set_aside, write_report, write_table
@@ -25,9 +25,7 @@ def train_and_save(table: DataFrame, task: Task, folder: str, settings: Settings
 
 def distinct_records(records: DataFrame, keys: Sequence[str], features: Sequence[str]) -> DataFrame:
     """The keys and features of records, with a record that was delivered twice only once."""
-    columns = list(dict.fromkeys([*keys, *features]))
-    require_columns(records.columns, columns)
-    return records.selectExpr(*map(quoted, columns)).distinct()
+    return select_columns(records, [*keys, *features]).distinct()
 
 
 def score_table(classifier: Classifier, records: DataFrame, keys: Sequence[str], output: str) -> DataFrame:
@@ -58,9 +56,10 @@ def fill_missing_labels(table: DataFrame, task: Task, output: str, settings: Set
     labelled = has_target(table, task.target)
     guesses = classifier.score(table.where(f"NOT {labelled}"), table.columns)
     guesses = guesses.selectExpr(*map(quoted, table.columns), "predicted", "array_max(probability) AS confidence")
+    merged = table.where(labelled).unionByName(guesses, allowMissingColumns=True)
     completed, figures = together(
         spark,
-        lambda: write_table(table.where(labelled).unionByName(guesses, allowMissingColumns=True), f"{output}/completed"),
+        lambda: write_table(merged, f"{output}/completed"),
         lambda: summarize(materialize(classifier.test(examples)), examples.classes),
     )
     write_report(spark, output, figures)

@@ -1,25 +1,26 @@
 """Comparisons of settings on one data set. Each returns one row per setting tried.
 
-Whatever the settings share is computed once: the medians, the deepest tree, the longest list of neighbours.
+Whatever the settings share is computed once: the medians, the training vectors, the deepest tree, the
+longest list of neighbours.
 """
 
 from collections.abc import Sequence
-from dataclasses import replace
+from dataclasses import asdict, replace
 from functools import reduce
+from itertools import accumulate, product
 
 from pyspark.ml.functions import vector_to_array
-from pyspark.sql import DataFrame, Row
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from classmill.concurrency import map_together
-from classmill.functions.sql import array_of, literal, quoted, struct_of
-from classmill.functions.values import category, filled
-from classmill.functions.vectors import likeliest, mixed_point, vote_shares
-from classmill.models.classifier import Classifier
+from classmill.functions.sql import literal, struct_of
+from classmill.functions.vectors import likeliest, text_point, vote_shares
 from classmill.models.training import fit_classifier
 from classmill.models.tree import Tree
 from classmill.neighbors.search import build_index
 from classmill.operators.examples import Examples, table_examples
+from classmill.operators.labels import Classes
 from classmill.operators.metrics import accuracy, metrics_report
 from classmill.operators.prepare import Task
 from classmill.operators.roc import SCORE
@@ -28,65 +29,76 @@ from classmill.settings import MODEL_NAMES, REGRESSION, TREE, Settings
 from classmill.sources.tables import local_table
 from classmill.storage import materialize
 
-_UNTESTED = Row(rows_tested=0, accuracy=None, f1=None, auc=None)
+_UNTESTED = {"rows_tested": 0, "n_correct": 0}
 
 
-def _try_all(trials: Sequence[tuple[Examples, Settings]], with_auc: bool) -> list[tuple[Classifier, Row]]:
-    """Fit the trials side by side and measure all of their test predictions in one query."""
+def _by_trial(measures: DataFrame, trials: Sequence[int]) -> list[dict]:
+    """The figures of each trial, from a table with at most one row per ``trial``."""
+    found = {row.trial: row.asDict() for row in measures.collect()}
+    return [found.get(trial, _UNTESTED) for trial in trials]
 
-    def fit(number: int) -> tuple[Classifier, DataFrame]:
-        examples, settings = trials[number]
-        classifier = fit_classifier(examples, settings)
-        places = [f"array_position({examples.classes.as_array()}, {side}) - 1 AS {side}" for side in ("actual", "predicted")]
-        return classifier, materialize(classifier.test(examples).selectExpr(f"{number} AS trial", *places, SCORE))
 
-    fitted = map_together(trials[0][0].spark, fit, range(len(trials)))
-    predictions = reduce(DataFrame.union, (predictions for _, predictions in fitted))
-    measured = {row.trial: row for row in (metrics_report if with_auc else accuracy)(predictions, ["trial"]).collect()}
-    return [(classifier, measured.get(number, _UNTESTED)) for number, (classifier, _) in enumerate(fitted)]
+def _try_all(trials: Sequence[tuple[Examples, Settings]], with_auc: bool) -> list[dict]:
+    """Fit the trials side by side and measure them in one query. Returns each one's settings and figures."""
 
+    def fit(trial: int) -> tuple[dict, DataFrame]:
+        examples, settings = trials[trial]
+        classifier, classes = fit_classifier(examples, settings), examples.classes.as_array()
+        places = [f"array_position({classes}, {side}) - 1 AS {side}" for side in ("actual", "predicted")]
+        predictions = materialize(classifier.test(examples).selectExpr(f"{trial} AS trial", *places, SCORE))
+        return {**asdict(settings), **classifier.describe(), "n_train": examples.n_train}, predictions
 
-def compare_models(examples: Examples, settings: Settings = Settings(), models: Sequence[str] = MODEL_NAMES) -> DataFrame:
+    fits, predictions = zip(*map_together(trials[0][0].spark, fit, range(len(trials))), strict=True)
+    measure = metrics_report if with_auc else accuracy
+    tests = _by_trial(measure(reduce(DataFrame.union, predictions), ["trial"]), range(len(trials)))
+    return [fitted | tested for fitted, tested in zip(fits, tests, strict=True)]
+
+
+def _named(results: Sequence[dict], column: str, names: Sequence) -> list[dict]:
+    return [result | {column: name} for result, name in zip(results, names, strict=True)]
+
+
+def compare_models(
+    examples: Examples, settings: Settings = Settings(), models: Sequence[str] = MODEL_NAMES
+) -> DataFrame:
     """Accuracy, weighted F1 and AUC of several kinds of model on the same split."""
     results = _try_all([(examples, replace(settings, model=model)) for model in models], with_auc=True)
-    rows = [(fit.settings.model, test.rows_tested, test.accuracy, test.f1, test.auc) for fit, test in results]
-    return local_table(examples.spark, rows, "model_name string, rows_tested bigint, accuracy double, f1 double, auc double")
+    schema = "model_name string, rows_tested bigint, accuracy double, f1 double, auc double"
+    return local_table(examples.spark, _named(results, "model_name", models), schema)
 
 
 def sweep_penalties(examples: Examples, strengths: Sequence[float], lasso_shares: Sequence[float]) -> DataFrame:
     """The objective that a regression reaches, and its accuracy and AUC, for every penalty of a grid."""
-    grid = [Settings(REGRESSION, reg_param=strength, elastic_net=share) for strength in strengths for share in lasso_shares]
-    rows = [
-        (fit.settings.reg_param, fit.settings.elastic_net, test.rows_tested, fit.describe()["objective"], test.accuracy, test.auc)
-        for fit, test in _try_all([(examples, settings) for settings in grid], with_auc=True)
+    trials = [
+        (examples, Settings(REGRESSION, reg_param=strength, elastic_net=share))
+        for strength, share in product(strengths, lasso_shares)
     ]
     schema = "reg_param double, elastic_net double, rows_tested bigint, objective double, accuracy double, auc double"
-    return local_table(examples.spark, rows, schema)
+    return local_table(examples.spark, _try_all(trials, with_auc=True), schema)
 
 
 def sweep_iterations(examples: Examples, limits: Sequence[int]) -> DataFrame:
     """An unpenalised regression's training loss and test accuracy under each iteration limit."""
-    trials = [(examples, Settings(REGRESSION, max_iter=limit)) for limit in sorted(limits)]
-    rows, reached = [], []
-    for fit, test in _try_all(trials, with_auc=False):
-        # Tasks add up in varying order, so a longer fit can end a rounding error above a shorter one.
-        reached.append((fit.describe(), test))
-        best, test = min(reached, key=lambda result: result[0]["objective"])
-        rows.append((fit.settings.max_iter, test.rows_tested, best["iterations"], best["objective"], test.accuracy))
-    return local_table(examples.spark, rows, "max_iter int, rows_tested bigint, iterations int, train_loss double, accuracy double")
-
-
-def sweep_train_percent(table: DataFrame, task: Task, percents: Sequence[int], settings: Settings = Settings()) -> DataFrame:
+    limits = sorted(limits)
+    results = _try_all([(examples, Settings(REGRESSION, max_iter=limit)) for limit in limits], with_auc=False)
+    # Tasks add up in varying order, so a longer fit can end a rounding error above a shorter one. The shorter
+    # one is within the longer limit too, and then stands for it.
+    best_so_far = accumulate(results, lambda best, later: later if later["objective"] <= best["objective"] else best)
+    schema = "max_iter int, rows_tested bigint, iterations int, objective double, accuracy double"
+    table = local_table(examples.spark, _named(list(best_so_far), "max_iter", limits), schema)
+    return table.withColumnRenamed("objective", "train_loss")
+
+
+def sweep_train_percent(
+    table: DataFrame, task: Task, percents: Sequence[int], settings: Settings = Settings()
+) -> DataFrame:
     """Test accuracy for each share of training rows, each with its own split, vocabularies and model."""
     spark, splits = table.sparkSession, [Split(percent / 100, settings.seed) for percent in percents]
     first = table_examples(table, task, splits[0])
     others = map_together(spark, lambda split: table_examples(table, task, split, first.encoder.fills), splits[1:])
     results = _try_all([(examples, settings) for examples in (first, *others)], with_auc=False)
-    rows = [
-        (percent, sum(fit.classes.n_train), test.rows_tested, test.accuracy)
-        for percent, (fit, test) in zip(percents, results, strict=True)
-    ]
-    return local_table(spark, rows, "train_percent int, n_train bigint, rows_tested bigint, accuracy double")
+    schema = "train_percent int, n_train bigint, rows_tested bigint, accuracy double"
+    return local_table(spark, _named(results, "train_percent", percents), schema)
 
 
 def drop_each_feature(examples: Examples, settings: Settings = Settings()) -> DataFrame:
@@ -94,65 +106,69 @@ def drop_each_feature(examples: Examples, settings: Settings = Settings()) -> Da
     features = examples.encoder.columns
     if len(features) < 2:
         raise ValueError("Dropping a feature needs at least two of them")
-    encoders = {"(none)": examples.encoder} | {name: examples.encoder.without(name) for name in features}
-    results = _try_all([(replace(examples, encoder=encoder), settings) for encoder in encoders.values()], with_auc=True)
-    rows = [(name, test.rows_tested, test.accuracy, test.auc) for name, (_, test) in zip(encoders, results, strict=True)]
-    return local_table(examples.spark, rows, "dropped string, rows_tested bigint, accuracy double, auc double")
+    encoders = [examples.encoder, *map(examples.encoder.without, features)]
+    results = _try_all([(replace(examples, encoder=encoder), settings) for encoder in encoders], with_auc=True)
+    schema = "dropped string, rows_tested bigint, accuracy double, auc double"
+    return local_table(examples.spark, _named(results, "dropped", ["(none)", *features]), schema)
 
 
 def sweep_tree_depth(examples: Examples, depths: Sequence[int], settings: Settings = Settings(TREE)) -> DataFrame:
     """Leaves and accuracies under each depth limit. A greedy tree's top is the shallower tree, so one is grown."""
     spark = examples.spark
     nodes = Tree.fit(examples, replace(settings, max_depth=max(depths))).nodes(spark)
-    predicted = nodes.predictions_by_depth(spark, vector_to_array(F.col("vector")), depths)
+    by_depth = nodes.predictions_by_depth(spark, vector_to_array(F.col("vector")), depths)
     predictions = (
         examples.encoder.vectors(examples.test)
-        .select(F.expr(f"{examples.classes.trained_index('label')} AS actual"), predicted.alias("by_depth"))
+        .select(F.expr(f"{examples.classes.trained_index('label')} AS actual"), by_depth.alias("by_depth"))
         .selectExpr("actual", "posexplode_outer(by_depth) AS (trial, predicted)")
     )
-    measured = {row.trial: row for row in accuracy(predictions, ["trial"]).collect()}
-    rows = []
-    for trial, depth in enumerate(depths):
-        counts, test = nodes.class_counts[nodes.leaves(depth)], measured.get(trial, _UNTESTED)
-        rows.append((depth, test.rows_tested, len(counts), counts.max(axis=1).sum() / counts.sum(), test.accuracy))
-    return local_table(spark, rows, "max_depth int, rows_tested bigint, n_leaves int, train_accuracy double, test_accuracy double")
+    results = []
+    for depth, tested in zip(depths, _by_trial(accuracy(predictions, ["trial"]), range(len(depths))), strict=True):
+        counts = nodes.class_counts[nodes.leaves(depth)]
+        train_accuracy = counts.max(axis=1).sum() / counts.sum()
+        results.append(tested | {"max_depth": depth, "n_leaves": len(counts), "train_accuracy": train_accuracy})
+    schema = "max_depth int, rows_tested bigint, n_leaves int, train_accuracy double, accuracy double"
+    return local_table(spark, results, schema).withColumnRenamed("accuracy", "test_accuracy")
 
 
-def _wins(labels: str, examples: Examples) -> str:
-    """Whether a row's own label wins the vote of a list of labels."""
-    classes = examples.classes.as_array()
-    return f"transform(array({vote_shares(labels, classes)}), shares -> {likeliest('shares', classes)})[0] = label"
+def _elected(ballots: DataFrame, classes: Classes) -> DataFrame:
+    """Add the ``predicted`` class that a list of ``votes`` elects."""
+    shares = ballots.withColumn("shares", F.expr(vote_shares("votes", classes.as_array())))
+    return shares.withColumn("predicted", F.expr(likeliest("shares", classes.as_array())))
 
 
 def sweep_neighbors(examples: Examples, max_neighbors: int) -> DataFrame:
     """Test accuracy for every ``k`` up to the given one or the number of training rows, from one search."""
-    most, hits = min(max_neighbors, examples.n_train), {}
-    if most:
-        found = build_index(examples.train, most).search(examples.test.drop("row_key"))
-        ballots = found.selectExpr("label", "neighbors.label AS votes", f"explode(sequence(1, {most})) AS k")
-        ballots = ballots.selectExpr("k", "label", "slice(votes, 1, k) AS votes")
-        hits = dict(ballots.groupBy("k").agg(F.expr(f"count_if({_wins('votes', examples)})")).collect())
-    n_test = sum(examples.classes.n_test)
-    rows = [(k, n_test, hits.get(k, 0), hits[k] / n_test if n_test else None) for k in range(1, most + 1)]
-    return local_table(examples.spark, rows, "k int, rows_tested bigint, n_correct bigint, accuracy double")
+    counts, results = range(1, min(max_neighbors, examples.n_train) + 1), []
+    if counts:
+        found = build_index(examples.train, counts[-1]).search(examples.test.selectExpr("label AS actual", "point"))
+        ballots = found.selectExpr("actual", "neighbors.label AS votes", f"explode(sequence(1, {counts[-1]})) AS trial")
+        predictions = _elected(ballots.withColumn("votes", F.expr("slice(votes, 1, trial)")), examples.classes)
+        results = _by_trial(accuracy(predictions, ["trial"]), counts)
+    schema = "k int, rows_tested bigint, n_correct bigint, accuracy double"
+    return local_table(examples.spark, _named(results, "k", counts), schema)
 
 
 def sweep_split_seeds(examples: Examples, seeds: Sequence[int], k: int = Settings.neighbors) -> DataFrame:
     """A table's nearest-neighbour accuracy under each seed of the split, from one search with a group per seed."""
-    numbers = array_of((filled(quoted(name), literal(fill)) for name, fill in examples.encoder.fills.items()), "double")
-    # Levels stay text, which gives the distances of each seed's own vocabulary without fitting it.
-    levels = array_of((category(quoted(name)) for name in examples.encoder.roles.categorical), "string")
-    sides = (f"struct({seed} AS group, {replace(examples.split, seed=seed).trains(examples.keys)} AS trains)" for seed in seeds)
+    roles, fills = examples.encoder.roles, map(literal, examples.encoder.fills.values())
+    sides = [f"struct({seed}, {replace(examples.split, seed=seed).trains(examples.keys)})" for seed in seeds]
     rows = examples.source.selectExpr(
         f"{struct_of(examples.keys)} AS row_key",
         f"{examples.label} AS label",
-        f"{mixed_point(numbers, levels)} AS point",
+        f"{text_point(roles.numeric, fills, roles.categorical)} AS point",
         f"array({', '.join(sides)}) AS sides",
-    ).selectExpr("row_key", "label", "point", "inline_outer(sides)")
-    found = build_index(rows.where("trains").drop("trains"), k).search(rows.where("NOT trains").select("group", "label", "point"))
-    hit = f"if(size(neighbors) = {k}, double({_wins('neighbors.label', examples)}), NULL)"
-    tests = found.groupBy("group").agg(F.expr("count(*) AS rows_tested"), F.expr(f"avg({hit}) AS accuracy"))
-    measured = dict.fromkeys(seeds, _UNTESTED) | {row.group: row for row in tests.collect()}
-    n_labelled = examples.n_train + sum(examples.classes.n_test)
-    rows = [(seed, n_labelled - test.rows_tested, test.rows_tested, test.accuracy) for seed, test in measured.items()]
-    return local_table(examples.spark, rows, "split_seed int, n_train bigint, rows_tested bigint, accuracy double")
+    ).selectExpr("row_key", "label", "point", "inline_outer(sides) AS (group, trains)")
+    rows = materialize(rows)
+    index = build_index(rows.where("trains").drop("trains"), k)
+    found = index.search(rows.where("NOT trains").select("group", "label", "point"))
+    ballots = found.selectExpr("group AS trial", "label", f"if(size(neighbors) = {k}, neighbors.label, NULL) AS votes")
+    measures = (
+        _elected(ballots, examples.classes)
+        .groupBy("trial")
+        .agg(F.expr("count(*) AS rows_tested"), F.expr("avg(double(predicted = label)) AS accuracy"))
+    )
+    n_labelled = examples.n_train + examples.n_test
+    results = [tested | {"n_train": n_labelled - tested["rows_tested"]} for tested in _by_trial(measures, seeds)]
+    schema = "split_seed int, n_train bigint, rows_tested bigint, accuracy double"
+    return local_table(examples.spark, _named(results, "split_seed", seeds), schema)

@@ -2,5 +2,5 @@
 
 Each takes a session and the folder that holds the tables, and returns a DataFrame. Whatever a query
 writes on the way goes to a new folder under ``spark.checkpoint.dir``. Where DuckDB can state the
-result, that statement stands beside the query as a ``*_SQL`` constant.
+result, that statement stands in the ``*_sql`` module beside the query's own.
 """

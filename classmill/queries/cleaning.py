@@ -11,16 +11,14 @@ from classmill.operators.prepare import Roles
 from classmill.operators.split import Split, split_at_random, split_by_key
 from classmill.plans.scoring import distinct_records
 from classmill.queries.datasets import BOARD, FAILED, OUTCOME, SHIPMENT, SHIPMENT_MEASURES
-from classmill.queries.statements import category_sql, cells_sql, finite_sql, labelled_sql, prepared_sql, vocabulary_sql
 from classmill.sinks.outputs import write_report, write_table
 from classmill.sources.libsvm import IS_VALID, parse_lines
 from classmill.sources.tables import load_table, local_table
 from classmill.storage import work_folder
 
-_PREPARED = Roles(SHIPMENT_MEASURES, (*SHIPMENT.categorical, "booked_on"))
-_TEXT_COLUMNS = (*SHIPMENT.categorical, "lane", "tracking_no", "booked_on", "remarks")
-_REQUEST_CATEGORIES = (*SHIPMENT.categorical, "lane", "shipper_id")
-_LABELLED_SQL = labelled_sql("shipments", OUTCOME)
+PREPARED = Roles(SHIPMENT_MEASURES, (*SHIPMENT.categorical, "booked_on"))
+TEXT_COLUMNS = (*SHIPMENT.categorical, "lane", "tracking_no", "booked_on", "remarks")
+REQUEST_CATEGORIES = (*SHIPMENT.categorical, "lane", "shipper_id")
 
 
 def _labelled_shipments(spark: SparkSession, folder: str) -> DataFrame:
@@ -36,47 +34,34 @@ def _median_table(spark: SparkSession, found: dict[str, medians.Median]) -> Data
     return local_table(spark, rows, "feature string, n_values bigint, n_missing bigint, median_value double")
 
 
-DEFAULT_FEATURES_SQL = f"SELECT row_id, outcome, {', '.join(SHIPMENT.features)} FROM shipments"
-
-
 def select_features(spark: SparkSession, folder: str) -> DataFrame:
     """The key and outcome of shipments with the default choice of features, the first eight other columns."""
     return prepare.select_features(load_table(spark, folder, "shipments"), replace(OUTCOME, features=None))
 
 
-GRADED_SHIPMENTS_SQL = "SELECT row_id, damage_grade FROM shipments WHERE NOT isnan(damage_grade)"
-
-
 def drop_missing_target(spark: SparkSession, folder: str) -> DataFrame:
     """The shipments that can teach the damage grade, because theirs is neither null nor NaN."""
-    return prepare.drop_missing_target(load_table(spark, folder, "shipments"), "damage_grade").select("row_id", "damage_grade")
-
-
-CAST_FEATURES_SQL = f"""SELECT row_id, {', '.join(f'{name}::DOUBLE AS {name}' for name in _PREPARED.numeric)},
-    {', '.join(f'{name}::VARCHAR AS {name}' for name in _PREPARED.categorical)} FROM shipments"""
+    grades = load_table(spark, folder, "shipments").select("row_id", "damage_grade")
+    return prepare.drop_missing_target(grades, "damage_grade")
 
 
 def cast_features(spark: SparkSession, folder: str) -> DataFrame:
     """Shipment features of nine types as just doubles and text, with their gaps still open."""
-    table = load_table(spark, folder, "shipments").select("row_id", *_PREPARED.features)
-    return prepare.cast_features(table, prepare.feature_roles(table.schema, _PREPARED.features))
-
-
-FILLED_CATEGORIES_SQL = f"SELECT row_id, {', '.join(f'{category_sql(name)} AS {name}' for name in _TEXT_COLUMNS)} FROM shipments"
+    table = load_table(spark, folder, "shipments").select("row_id", *PREPARED.features)
+    return prepare.cast_features(table, prepare.feature_roles(table.schema, PREPARED.features))
 
 
 def impute_unknown(spark: SparkSession, folder: str) -> DataFrame:
     """The categorical columns of shipments as text, with ``Unknown`` in their gaps."""
-    return prepare.fill_categories(load_table(spark, folder, "shipments").select("row_id", *_TEXT_COLUMNS), _TEXT_COLUMNS)
-
-
-PREPARED_SHIPMENTS_SQL = f"SELECT * EXCLUDE (trains, class_size) FROM {prepared_sql('shipments', OUTCOME, _PREPARED)}"
+    return prepare.fill_categories(load_table(spark, folder, "shipments").select("row_id", *TEXT_COLUMNS), TEXT_COLUMNS)
 
 
 def prepare_table(spark: SparkSession, folder: str) -> DataFrame:
     """The labelled shipments with eleven features cast and filled. Their roles and fill values are reported."""
-    prepared = prepare.prepare_table(load_table(spark, folder, "shipments"), replace(OUTCOME, features=_PREPARED.features))
-    write_report(spark, work_folder(spark, "prepare"), {"target": prepared.target, **prepared.roles.describe(), "fills": prepared.fills})
+    task = replace(OUTCOME, features=PREPARED.features)
+    prepared = prepare.prepare_table(load_table(spark, folder, "shipments"), task)
+    report = {"target": prepared.target, **prepared.roles.describe(), "fills": prepared.fills}
+    write_report(spark, work_folder(spark, "prepare"), report)
     return prepared.rows
 
 
@@ -93,65 +78,37 @@ def column_median(spark: SparkSession, folder: str) -> DataFrame:
     return _median_table(spark, medians.approximate_medians(_labelled_boards(spark, folder), BOARD.numeric))
 
 
-EXACT_MEDIANS_SQL = " UNION ALL ".join(
-    f"""SELECT '{name}' AS feature, count(v) AS n_values, count(*) - count(v) AS n_missing,
-            coalesce(quantile_disc(v, 0.5), 0) AS median_value
-        FROM (SELECT {finite_sql(name)} AS v FROM {_LABELLED_SQL})"""
-    for name in SHIPMENT_MEASURES
-)
-
-
 def column_median_exact(spark: SparkSession, folder: str) -> DataFrame:
     """The exact median and the gaps of every numeric shipment column, for fills that never vary between runs."""
     return _median_table(spark, medians.exact_medians(_labelled_shipments(spark, folder), SHIPMENT_MEASURES))
 
 
-CATEGORY_CHOICES_SQL = f"""SELECT feature, row_number() OVER (PARTITION BY feature ORDER BY found)::INT AS place,
-        coalesce(found, 'Unknown') AS category
-    FROM (SELECT unnest({list(_TEXT_COLUMNS)}) AS feature)
-    LEFT JOIN (SELECT DISTINCT feature, category AS found FROM {cells_sql(_LABELLED_SQL, _TEXT_COLUMNS, 'row_id')}) USING (feature)
-    QUALIFY place <= 200"""
-
-
 def category_domain(spark: SparkSession, folder: str) -> DataFrame:
     """The first 200 values of each categorical shipment column, as choices for a form."""
-    return profile.category_domain(_labelled_shipments(spark, folder), _TEXT_COLUMNS)
+    return profile.category_domain(_labelled_shipments(spark, folder), TEXT_COLUMNS)
 
 
 def category_cardinality(spark: SparkSession, folder: str) -> DataFrame:
     """About how many inputs each categorical shipment column would add to a model."""
-    return profile.category_cardinality(_labelled_shipments(spark, folder), _TEXT_COLUMNS)
-
-
-UNSEEN_CATEGORIES_SQL = f"""SELECT feature, category, count(DISTINCT request_id) AS n_requests
-    FROM {cells_sql('score_requests', _REQUEST_CATEGORIES, 'request_id')}
-    ANTI JOIN {vocabulary_sql('shipments', OUTCOME, _REQUEST_CATEGORIES)} USING (feature, category)
-    GROUP BY feature, category"""
+    return profile.category_cardinality(_labelled_shipments(spark, folder), TEXT_COLUMNS)
 
 
 def unseen_category_report(spark: SparkSession, folder: str) -> DataFrame:
     """The values in score requests that no training shipment has, with the number of requests that hold them."""
     train = _labelled_shipments(spark, folder).where(Split().trains(OUTCOME.keys))
-    requests = distinct_records(load_table(spark, folder, "score_requests"), ["request_id"], _REQUEST_CATEGORIES)
-    return profile.unseen_categories(train, requests, _REQUEST_CATEGORIES).withColumnRenamed("n_records", "n_requests")
-
-
-GRADE_CLASSES_SQL = """SELECT row_id, damage_grade, if(damage_grade >= 0 AND cut = damage_grade, cut, NULL) AS class_id, cut AS knn_class
-    FROM (SELECT *, try_cast(trunc(damage_grade) AS INT) AS cut FROM shipments WHERE NOT isnan(damage_grade))"""
+    requests = distinct_records(load_table(spark, folder, "score_requests"), ["request_id"], REQUEST_CATEGORIES)
+    unseen = profile.unseen_categories(train, requests, REQUEST_CATEGORIES)
+    return unseen.withColumnRenamed("n_records", "n_requests")
 
 
 def numeric_label(spark: SparkSession, folder: str) -> DataFrame:
     """The class that each damage grade stands for. Grades that are no class id are counted in a table."""
-    grades = labels.numeric_labels(load_table(spark, folder, "shipments").select("row_id", "damage_grade"), "damage_grade")
+    shipments = load_table(spark, folder, "shipments")
+    grades = labels.numeric_labels(shipments.select("row_id", "damage_grade"), "damage_grade")
     write_table(grades.where("class_id IS NULL").groupBy("damage_grade").count(), work_folder(spark, "invalid-grades"))
     return grades
 
 
-HANDLING_INDEX_SQL = """SELECT row_id, handling, label_index FROM shipments
-    JOIN (SELECT handling, (row_number() OVER (ORDER BY count(*) DESC, handling) - 1)::INT AS label_index
-          FROM shipments WHERE handling IS NOT NULL GROUP BY handling) USING (handling)"""
-
-
 def index_label(spark: SparkSession, folder: str) -> DataFrame:
     """Each shipment's handling as a class index. The names of the indices are written to a table."""
     rows, names = labels.index_labels(load_table(spark, folder, "shipments").select("row_id", "handling"), "handling")
@@ -159,9 +116,6 @@ def index_label(spark: SparkSession, folder: str) -> DataFrame:
     return rows
 
 
-SHIPMENT_SIDES_SQL = f"SELECT row_id, outcome, if(trains, 'train', 'test') AS side FROM {_LABELLED_SQL}"
-
-
 def train_test_split(spark: SparkSession, folder: str) -> DataFrame:
     """Write the labelled shipments, with all columns, as a training and a test set; return each row's side."""
     sides = split_by_key(spread(_labelled_shipments(spark, folder)), OUTCOME.keys)
@@ -171,6 +125,7 @@ def train_test_split(spark: SparkSession, folder: str) -> DataFrame:
 def random_split_keyless(spark: SparkSession, folder: str) -> DataFrame:
     """Write the valid LIBSVM lines as a random training and test set; return where each text's copies went."""
     lines = parse_lines(load_table(spark, folder, "libsvm_lines").select("line_text"), "line_text")
-    sides = write_table(split_at_random(lines.where(IS_VALID).select("line_text")), work_folder(spark, "split"), ["side"])
+    drawn = split_at_random(lines.where(IS_VALID).select("line_text"))
+    sides = write_table(drawn, work_folder(spark, "split"), ["side"])
     counts = ("count(*) AS n_lines", "count_if(side = 'train') AS n_train", "count_if(side = 'test') AS n_test")
     return sides.groupBy("line_text").agg(*map(F.expr, counts))

@@ -4,10 +4,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from classmill.models.training import fit_classifier
+from classmill.operators.examples import table_examples
+from classmill.operators.prepare import drop_missing_target
 from classmill.plans import sweeps
-from classmill.queries.datasets import GRAIN, LATE, OUTCOME, VARIETY, grain_examples, sensor_examples, shipment_examples
-from classmill.queries.neighbors import PREPARED_GRAIN_SQL
-from classmill.queries.statements import trains_sql, votes_sql
+from classmill.queries.datasets import LATE, OUTCOME, grain_examples, sensor_examples, shipment_examples
 from classmill.sources.tables import load_table
 
 
@@ -17,13 +17,14 @@ def model_comparison(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def tree_depth_sweep(spark: SparkSession, folder: str) -> DataFrame:
-    """Training and test accuracy of ever deeper trees for a shipment's outcome, which shows where overfitting starts."""
+    """Training and test accuracy of ever deeper trees for a shipment's outcome, to see where they overfit."""
     return sweeps.sweep_tree_depth(shipment_examples(spark, folder, OUTCOME), depths=(2, 3, 5, 8, 12, 20))
 
 
 def logreg_penalty_grid(spark: SparkSession, folder: str) -> DataFrame:
     """Ridge, mixed and lasso penalties of three strengths for late shipments."""
-    return sweeps.sweep_penalties(shipment_examples(spark, folder, LATE), strengths=(0.001, 0.01, 0.1), lasso_shares=(0.0, 0.5, 1.0))
+    examples = shipment_examples(spark, folder, LATE)
+    return sweeps.sweep_penalties(examples, strengths=(0.001, 0.01, 0.1), lasso_shares=(0.0, 0.5, 1.0))
 
 
 def logreg_iteration_sweep(spark: SparkSession, folder: str) -> DataFrame:
@@ -41,29 +42,11 @@ def feature_drop_comparison(spark: SparkSession, folder: str) -> DataFrame:
     return sweeps.drop_each_feature(shipment_examples(spark, folder, LATE))
 
 
-_BALLOTS_SQL = "(SELECT *, unnest(range(1, 26))::INT AS k FROM grain WHERE NOT trains)"
-ACCURACY_PER_K_SQL = f"""WITH grain AS {PREPARED_GRAIN_SQL}
-    SELECT k, count(class) AS rows_tested, count(*) FILTER (class = variety) AS n_correct, n_correct / nullif(rows_tested, 0) AS accuracy
-    FROM (SELECT unnest(generate_series(1, least(25, count(*))))::INT AS k FROM grain WHERE trains)
-    LEFT JOIN (FROM {votes_sql(_BALLOTS_SQL, ['k', 'sample_id', 'variety'], 'grain', VARIETY, GRAIN, k='q.k')} WHERE wins) USING (k)
-    GROUP BY k"""
-
-
 def knn_k_sweep(spark: SparkSession, folder: str) -> DataFrame:
     """The accuracy for grain varieties with 1 to 25 neighbours."""
     return sweeps.sweep_neighbors(grain_examples(spark, folder), max_neighbors=25)
 
 
-_SAME_SEED = "q.split_seed = t.split_seed"
-ACCURACY_PER_SEED_SQL = f"""WITH grain AS (
-        SELECT * REPLACE ({trains_sql(VARIETY.keys, 'split_seed')} AS trains)
-        FROM (SELECT *, unnest(range(42, 47))::INT AS split_seed FROM {PREPARED_GRAIN_SQL})),
-    votes AS {votes_sql('(FROM grain WHERE NOT trains)', ['split_seed', 'sample_id'], 'grain', VARIETY, GRAIN, on=_SAME_SEED)}
-    SELECT split_seed, count(*) FILTER (trains) AS n_train, count(*) FILTER (NOT trains) AS rows_tested,
-        avg((class = variety)::DOUBLE) AS accuracy
-    FROM grain LEFT JOIN (FROM votes WHERE wins) USING (split_seed, sample_id) GROUP BY split_seed"""
-
-
 def split_seed_stability(spark: SparkSession, folder: str) -> DataFrame:
     """The neighbours' accuracy for grain varieties under five splits, which shows how much of it is chance."""
     return sweeps.sweep_split_seeds(grain_examples(spark, folder), seeds=range(42, 47))
@@ -71,13 +54,22 @@ def split_seed_stability(spark: SparkSession, folder: str) -> DataFrame:
 
 def accuracy_by_shipper(spark: SparkSession, folder: str) -> DataFrame:
     """The test results of one regression for late shipments, per shipper, to find where it fails."""
-    table, examples = load_table(spark, folder, "shipments"), shipment_examples(spark, folder, LATE)
-    tested = table.where(f"outcome IS NOT NULL AND shipper_id IS NOT NULL AND NOT {examples.split.trains(examples.keys)}")
-    predictions = fit_classifier(examples).score(tested.withColumn("late", F.expr(examples.label)), ["shipper_id", "late"])
-    counts = (
-        "count(*) AS rows_tested",
-        "count_if(late) AS n_late",
-        "count_if(predicted) AS n_predicted_late",
-        "count_if(late = predicted) AS n_correct",
+    table = load_table(spark, folder, "shipments")
+    examples = table_examples(table, LATE)
+    tested = (
+        drop_missing_target(table, LATE.target)
+        .where(f"shipper_id IS NOT NULL AND NOT {examples.split.trains(examples.keys)}")
+        .withColumn("late", F.expr(examples.label))
+    )
+    return (
+        fit_classifier(examples)
+        .score(tested, ["shipper_id", "late"])
+        .groupBy("shipper_id")
+        .agg(
+            F.expr("count(*) AS rows_tested"),
+            F.expr("count_if(late) AS n_late"),
+            F.expr("count_if(predicted) AS n_predicted_late"),
+            F.expr("count_if(late = predicted) AS n_correct"),
+        )
+        .selectExpr("*", "n_correct / rows_tested AS accuracy")
     )
-    return predictions.groupBy("shipper_id").agg(*map(F.expr, counts)).selectExpr("*", "n_correct / rows_tested AS accuracy")

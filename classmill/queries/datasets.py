@@ -11,7 +11,7 @@ from classmill.operators.prepare import Roles, Task
 from classmill.plans.classification import usable_vectors
 from classmill.sources.libsvm import parse_lines, separate_lines
 from classmill.sources.tables import load_table
-from classmill.sources.uploads import Scan
+from classmill.sources.uploads import ROW_KEYS, Scan
 from classmill.storage import materialize
 
 # shipments
@@ -34,7 +34,12 @@ SENSOR_READINGS = 32
 
 # The renewal files among the uploads
 RENEWAL_SHEET = "train"
-RENEWAL = Roles(("tenure_months", "monthly_fee", "calls_week", "late_payments"), ("tariff", "district", "auto_pay", "cohort"))
+RENEWAL = Roles(
+    numeric=("tenure_months", "monthly_fee", "calls_week", "late_payments"),
+    categorical=("tariff", "district", "auto_pay", "cohort"),
+)
+RENEWED = Task(ROW_KEYS, "renewed", RENEWAL.features)
+SUPPORT_TIER = replace(RENEWED, target="support_tier")
 RENEWAL_COLUMNS = {
     "tenure_months": "int",
     "monthly_fee": "double",

@@ -7,14 +7,13 @@ from classmill.operators.prepare import drop_missing_target
 from classmill.operators.split import split_by_key
 from classmill.operators.vocabulary import Vocabulary, category_counts, hot_slots, index_counts
 from classmill.plans.scoring import distinct_records
-from classmill.queries.datasets import BOARD, FAILED, OUTCOME, SHIPMENT, board_examples, shipment_examples
-from classmill.queries.statements import cells_sql, inputs_sql, labelled_sql, vocabulary_sql
+from classmill.queries.datasets import OUTCOME, SHIPMENT, board_examples, shipment_examples
 from classmill.sinks.outputs import write_table
 from classmill.sources.tables import load_table
 from classmill.storage import work_folder
 
-_INDEXED = (*SHIPMENT.categorical, "lane", "shipper_id")
-_ONE_HOT = ("hub", "lane", "shipper_id")
+INDEXED = (*SHIPMENT.categorical, "lane", "shipper_id")
+ONE_HOT = ("hub", "lane", "shipper_id")
 
 
 def _shipments_on(side: str, spark: SparkSession, folder: str) -> DataFrame:
@@ -22,31 +21,17 @@ def _shipments_on(side: str, spark: SparkSession, folder: str) -> DataFrame:
     return split_by_key(labelled, OUTCOME.keys).where(f"side = '{side}'")
 
 
-CATEGORY_INDEX_SQL = f"SELECT * FROM {vocabulary_sql('shipments', OUTCOME, _INDEXED)}"
-
-
 def index_categories(spark: SparkSession, folder: str) -> DataFrame:
     """The training vocabularies of six shipment features, from three values to one per shipper."""
-    return index_counts(category_counts(_shipments_on("train", spark, folder), _INDEXED))
-
-
-HOT_SLOTS_SQL = f"""WITH vocabulary AS {vocabulary_sql('shipments', OUTCOME, _ONE_HOT)}
-    SELECT row_id, feature, (SELECT count(*) FROM vocabulary v WHERE v.feature = cells.feature)::INT AS width,
-        category_index AS hot_slot
-    FROM {cells_sql(labelled_sql('shipments', OUTCOME), _ONE_HOT, 'row_id, trains')} cells
-    LEFT JOIN vocabulary USING (feature, category) WHERE NOT trains"""
+    return index_counts(category_counts(_shipments_on("train", spark, folder), INDEXED))
 
 
 def one_hot(spark: SparkSession, folder: str) -> DataFrame:
     """The one-hot vectors of the test shipments' hub, lane and shipper, under the training vocabularies."""
-    vocabulary = Vocabulary.fit(_shipments_on("train", spark, folder), _ONE_HOT)
+    vocabulary = Vocabulary.fit(_shipments_on("train", spark, folder), ONE_HOT)
     return hot_slots(_shipments_on("test", spark, folder), OUTCOME.keys, vocabulary)
 
 
-BOARD_INPUTS_SQL = f"""SELECT test_id, if(trains, 'train', 'test') AS side, failed AS label,
-    {inputs_sql('board_tests', FAILED, BOARD)} AS features FROM {labelled_sql('board_tests', FAILED)}"""
-
-
 def assemble_vector(spark: SparkSession, folder: str) -> DataFrame:
     """The hundred columns of each labelled board test as one list. What its slots stand for is written to a table."""
     examples = board_examples(spark, folder)
@@ -56,8 +41,9 @@ def assemble_vector(spark: SparkSession, folder: str) -> DataFrame:
     return points.selectExpr("test_id", "side", "label", f"{encoder.inputs()} AS features")
 
 
-REQUEST_INPUTS_SQL = f"""SELECT request_id, {inputs_sql('shipments', OUTCOME, SHIPMENT)} AS features
-    FROM (SELECT DISTINCT ON (request_id) * FROM score_requests)"""
+def feature_layout(spark: SparkSession, folder: str) -> DataFrame:
+    """The number or category value that each slot of a shipment's model inputs stands for."""
+    return shipment_examples(spark, folder, OUTCOME).encoder.slots(spark)
 
 
 def encode_new_records(spark: SparkSession, folder: str) -> DataFrame:

@@ -9,9 +9,6 @@ from classmill.storage import work_folder
 
 _RUN = ("run_id",)
 
-_LOGGED_SQL = "(SELECT DISTINCT ON (pred_id) * FROM past_predictions)"
-TESTED_SQL = f"(FROM {_LOGGED_SQL} WHERE actual IS NOT NULL AND predicted IS NOT NULL)"
-
 
 def _logged(spark: SparkSession, folder: str, *columns: str) -> DataFrame:
     """Just the needed columns of each prediction, so that no more is shuffled to drop the copies."""
@@ -23,31 +20,11 @@ def _logged_whole(spark: SparkSession, folder: str) -> DataFrame:
     return load_table(spark, folder, "past_predictions").select(*columns).dropDuplicates(["pred_id"])
 
 
-def _score_counts_sql(rows: str) -> str:
-    return f"""(SELECT run_id, probability[2] AS score, count(*) FILTER (actual = 1) AS p, count(*) FILTER (actual = 0) AS n
-        FROM {rows} WHERE actual IN (0, 1) AND len(probability) = 2 AND isfinite(probability[2]) GROUP BY ALL)"""
-
-
-def _areas_sql(rows: str) -> str:
-    return f"""SELECT run_id, sum(p)::BIGINT AS n_positive, sum(n)::BIGINT AS n_negative,
-            sum(p * (up_to - n / 2)) / nullif(sum(p) * sum(n), 0) AS auc
-        FROM (SELECT *, sum(n) OVER (PARTITION BY run_id ORDER BY score) AS up_to FROM {_score_counts_sql(rows)}) GROUP BY run_id"""
-
-
-NAMED_PREDICTIONS_SQL = f"""SELECT run_id, row_number() OVER (PARTITION BY run_id ORDER BY pred_id)::INT AS place, pred_id,
-        coalesce(if(actual >= 0, class_names[actual + 1::BIGINT], NULL), actual::VARCHAR) AS actual_name,
-        coalesce(if(predicted >= 0, class_names[predicted + 1::BIGINT], NULL), predicted::VARCHAR) AS predicted_name, probability
-    FROM {_LOGGED_SQL} LEFT JOIN past_runs USING (run_id) QUALIFY place <= 200"""
-
-
 def prediction_table(spark: SparkSession, folder: str) -> DataFrame:
     """The first 200 predictions of each run, with class names and probabilities."""
     return run_log.named_predictions(_logged_whole(spark, folder), load_table(spark, folder, "past_runs"))
 
 
-DISTINCT_PREDICTIONS_SQL = f"SELECT pred_id, run_id, actual, predicted, probability FROM {_LOGGED_SQL}"
-
-
 def predictions_csv_sink(spark: SparkSession, folder: str) -> DataFrame:
     """Export all predictions as CSV, one folder per run, and return what the files read back as."""
     predictions, path = _logged_whole(spark, folder), work_folder(spark, "prediction-export")
@@ -55,50 +32,25 @@ def predictions_csv_sink(spark: SparkSession, folder: str) -> DataFrame:
     return read_export(spark, path, predictions.schema)
 
 
-PREDICTED_COUNTS_SQL = f"SELECT run_id, predicted, count(*) AS n FROM {_LOGGED_SQL} WHERE predicted IS NOT NULL GROUP BY ALL"
-
-
 def prediction_distribution(spark: SparkSession, folder: str) -> DataFrame:
     """How often each run predicted each class."""
     return metrics.prediction_distribution(_logged(spark, folder, "predicted"), _RUN)
 
 
-CONFUSION_COUNTS_SQL = f"SELECT run_id, actual, predicted, count(*) AS n FROM {TESTED_SQL} GROUP BY ALL"
-
-CONFUSION_SQUARES_SQL = f"""WITH cells AS ({CONFUSION_COUNTS_SQL}),
-    classes AS (SELECT run_id, actual AS class FROM cells UNION SELECT run_id, predicted FROM cells)
-    SELECT run_id, actual, predicted, coalesce(n, 0) AS n
-    FROM classes a(run_id, actual) JOIN classes p(run_id, predicted) USING (run_id) LEFT JOIN cells USING (run_id, actual, predicted)"""
-
-
 def confusion_matrix(spark: SparkSession, folder: str) -> DataFrame:
     """Each run's full square of actual against predicted classes."""
     return metrics.confusion_matrix(_logged(spark, folder, "actual", "predicted"), _RUN)
 
 
-RUN_ACCURACY_SQL = f"""SELECT run_id, count(*) AS rows_tested, count(*) FILTER (actual = predicted) AS n_correct,
-    n_correct / rows_tested AS accuracy FROM {TESTED_SQL} GROUP BY run_id"""
-
-
 def accuracy(spark: SparkSession, folder: str) -> DataFrame:
     """The share of each run's test rows that it predicted rightly."""
     return metrics.accuracy(_logged(spark, folder, "actual", "predicted"), _RUN)
 
 
-CLASS_SCORES_SQL = f"""SELECT *, if(n_predicted = 0, 0, n_correct / n_predicted) AS class_precision,
-        if(n_actual = 0, 0, n_correct / n_actual) AS class_recall, 2 * n_correct / (n_actual + n_predicted) AS f1
-    FROM (SELECT run_id, class_index, count(*) FILTER (actual = class_index) AS n_actual,
-              count(*) FILTER (predicted = class_index) AS n_predicted, count(*) FILTER (actual = predicted) AS n_correct
-          FROM (SELECT *, unnest(list_distinct([actual, predicted])) AS class_index FROM {TESTED_SQL}) GROUP BY ALL)"""
-
-
 def per_class_f1(spark: SparkSession, folder: str) -> DataFrame:
     """Precision, recall and F1 of every class of every run."""
-    return metrics.class_scores(_logged(spark, folder, "actual", "predicted"), _RUN).withColumnRenamed("class", "class_index")
-
-
-WEIGHTED_F1_SQL = f"""SELECT run_id, sum(n_actual)::BIGINT AS rows_tested, sum(f1 * n_actual) / sum(n_actual) AS f1
-    FROM ({CLASS_SCORES_SQL}) GROUP BY run_id"""
+    scores = metrics.class_scores(_logged(spark, folder, "actual", "predicted"), _RUN)
+    return scores.withColumnRenamed("class", "class_index")
 
 
 def weighted_f1(spark: SparkSession, folder: str) -> DataFrame:
@@ -106,18 +58,11 @@ def weighted_f1(spark: SparkSession, folder: str) -> DataFrame:
     return metrics.weighted_f1(_logged(spark, folder, "actual", "predicted"), _RUN).drop("accuracy")
 
 
-RUN_METRICS_SQL = f"""SELECT run_id, rows_tested, accuracy, f1, auc
-    FROM ({RUN_ACCURACY_SQL}) JOIN ({WEIGHTED_F1_SQL}) USING (run_id, rows_tested) LEFT JOIN ({_areas_sql(TESTED_SQL)}) USING (run_id)"""
-
-
 def metrics_report(spark: SparkSession, folder: str) -> DataFrame:
     """Rows tested, accuracy, weighted F1 and AUC of every run."""
     return metrics.metrics_report(_logged(spark, folder, "actual", "predicted", roc.SCORE), _RUN)
 
 
-ROC_AREAS_SQL = _areas_sql(_LOGGED_SQL)
-
-
 def roc_auc(spark: SparkSession, folder: str) -> DataFrame:
     """The exact area under the ROC curve of every two-class run."""
     return roc.roc_auc(_logged(spark, folder, "actual", roc.SCORE), _RUN)
@@ -128,23 +73,11 @@ def roc_auc_binned(spark: SparkSession, folder: str) -> DataFrame:
     return roc.approximate_roc_auc(_logged(spark, folder, "actual", roc.SCORE), _RUN)
 
 
-ROC_POINTS_SQL = f"""SELECT run_id, score AS threshold,
-        sum(p) OVER above / sum(p) OVER run AS true_positive_rate, sum(n) OVER above / sum(n) OVER run AS false_positive_rate
-    FROM {_score_counts_sql(_LOGGED_SQL)}
-    WINDOW run AS (PARTITION BY run_id), above AS (PARTITION BY run_id ORDER BY score DESC)
-    QUALIFY sum(p) OVER run > 0 AND sum(n) OVER run > 0"""
-
-
 def roc_curve(spark: SparkSession, folder: str) -> DataFrame:
     """Every point of every two-class run's ROC curve, for choosing a threshold."""
     return roc.roc_curve(_logged(spark, folder, "actual", roc.SCORE), _RUN)
 
 
-BEST_RUNS_SQL = f"""SELECT dataset_name, count(*) OVER (PARTITION BY dataset_name) AS n_runs, run_id, model_name, rows_tested, accuracy
-    FROM ({RUN_ACCURACY_SQL}) JOIN past_runs USING (run_id) WHERE dataset_name IS NOT NULL
-    QUALIFY row_number() OVER (PARTITION BY dataset_name ORDER BY accuracy DESC, rows_tested DESC, run_id) = 1"""
-
-
 def best_run_per_dataset(spark: SparkSession, folder: str) -> DataFrame:
     """The most accurate run on each data set."""
     return run_log.best_runs(_logged(spark, folder, "actual", "predicted"), load_table(spark, folder, "past_runs"))

@@ -1,8 +1,7 @@
 """Whole jobs, from raw input to predictions. Each also leaves its report and exports in a work folder."""
 
-from dataclasses import replace
-
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from classmill.concurrency import together
 from classmill.models.training import load_classifier
@@ -10,40 +9,33 @@ from classmill.operators.prepare import Task
 from classmill.plans import classification, file_jobs, saved_settings, scoring
 from classmill.plans.per_group import classify_each_group
 from classmill.queries.datasets import (
-    GRAIN,
     HANDLING,
     LATE,
     LATE_COLUMNS,
     OUTCOME,
-    RENEWAL,
     RENEWAL_COLUMNS,
     RENEWAL_SHEET,
+    RENEWED,
     SENSOR_READINGS,
+    SUPPORT_TIER,
     VARIETY,
 )
-from classmill.queries.neighbors import PREPARED_GRAIN_SQL
-from classmill.queries.reading import DENSE_VECTORS_SQL, RENEWAL_ROWS_SQL, TYPED_ENTRIES_SQL
-from classmill.queries.statements import category_sql, finite_sql, labelled_sql, prepared_sql, trains_sql, votes_sql
 from classmill.settings import KNN, REGRESSION, TREE, Settings
 from classmill.sinks.outputs import set_aside
 from classmill.sources.csv_uploads import scan_csv
 from classmill.sources.tables import load_table
-from classmill.sources.uploads import ROW_KEYS
 from classmill.storage import work_folder
 
-_RENEWED = Task(ROW_KEYS, "renewed", RENEWAL.features)
-
 
 def _csv_job(spark: SparkSession, folder: str, model: str) -> DataFrame:
     uploads, output = load_table(spark, folder, "uploads"), work_folder(spark, "csv-job")
-    return file_jobs.classify_csv_uploads(uploads, RENEWAL_COLUMNS, "renewed", RENEWAL.features, output, Settings(model)).predictions
+    return file_jobs.classify_csv_uploads(uploads, RENEWAL_COLUMNS, RENEWED, output, Settings(model)).predictions
 
 
 def _excel_job(spark: SparkSession, folder: str, model: str) -> DataFrame:
-    uploads, output = load_table(spark, folder, "uploads"), work_folder(spark, "excel-job")
-    return file_jobs.classify_excel_uploads(
-        uploads, RENEWAL_SHEET, RENEWAL_COLUMNS, "support_tier", RENEWAL.features, output, Settings(model)
-    ).predictions
+    uploads, output, settings = load_table(spark, folder, "uploads"), work_folder(spark, "excel-job"), Settings(model)
+    run = file_jobs.classify_excel_uploads(uploads, RENEWAL_SHEET, RENEWAL_COLUMNS, SUPPORT_TIER, output, settings)
+    return run.predictions
 
 
 def _libsvm_job(spark: SparkSession, folder: str, model: str) -> DataFrame:
@@ -68,14 +60,6 @@ def csv_tree_job(spark: SparkSession, folder: str) -> DataFrame:
     return _csv_job(spark, folder, TREE)
 
 
-VOTED_RENEWALS_SQL = f"""WITH customers AS MATERIALIZED {prepared_sql(f'({RENEWAL_ROWS_SQL})', _RENEWED, RENEWAL)},
-    classes AS (SELECT list(renewed ORDER BY class_size DESC, renewed)[2] AS class_1
-                FROM (SELECT DISTINCT renewed, class_size FROM customers WHERE trains))
-    SELECT upload_id, row_no, renewed AS actual, max(class) FILTER (wins) AS predicted,
-        sum(votes * (class = class_1)::INT) / 5 AS probability_class_1
-    FROM {votes_sql('(FROM customers WHERE NOT trains)', [*ROW_KEYS, 'renewed'], 'customers', _RENEWED, RENEWAL)}, classes GROUP BY ALL"""
-
-
 def csv_knn_job(spark: SparkSession, folder: str) -> DataFrame:
     """Whether the test customers of the CSV uploads renew, by their five nearest neighbours."""
     return _csv_job(spark, folder, KNN).drop("probability")
@@ -106,19 +90,6 @@ def libsvm_tree_job(spark: SparkSession, folder: str) -> DataFrame:
     return _libsvm_job(spark, folder, TREE)
 
 
-VOTED_LINES_SQL = f"""WITH lines AS MATERIALIZED (
-        SELECT *, try_cast(trunc(label) AS INT) AS class, {trains_sql(['upload_id', 'line_no'])} AS trains
-        FROM ({DENSE_VECTORS_SQL}) WHERE class IS NOT NULL),
-    voters AS (
-        SELECT q.upload_id, q.line_no, q.class AS actual, t.class FROM lines q JOIN lines t ON t.trains AND NOT q.trains
-        QUALIFY row_number() OVER (PARTITION BY q.upload_id, q.line_no
-                                   ORDER BY list_distance(q.features, t.features), t.upload_id, t.line_no) <= 5)
-    SELECT upload_id, line_no, actual, first(class ORDER BY votes DESC, class) AS predicted,
-        sum(votes * (class = class_1)::INT) / 5 AS probability_class_1
-    FROM (SELECT *, count(*) AS votes FROM voters GROUP BY ALL), (SELECT list_sort(list(DISTINCT class))[2] AS class_1 FROM lines WHERE trains)
-    GROUP BY ALL"""
-
-
 def libsvm_knn_job(spark: SparkSession, folder: str) -> DataFrame:
     """The class of the test lines of the LIBSVM uploads, by their five nearest neighbours."""
     return _libsvm_job(spark, folder, KNN).drop("probability")
@@ -127,7 +98,7 @@ def libsvm_knn_job(spark: SparkSession, folder: str) -> DataFrame:
 def classify_table(spark: SparkSession, folder: str) -> DataFrame:
     """The confusion matrix of the default flow, with the default features, for a shipment's outcome."""
     table = load_table(spark, folder, "shipments")
-    return classification.classify_table(table, replace(OUTCOME, features=None), work_folder(spark, "table-job")).confusion_matrix()
+    return classification.classify_table(table, OUTCOME, work_folder(spark, "table-job")).confusion_matrix()
 
 
 def classify_vectors(spark: SparkSession, folder: str) -> DataFrame:
@@ -136,18 +107,13 @@ def classify_vectors(spark: SparkSession, folder: str) -> DataFrame:
     return classification.classify_vectors(vectors, ["vec_id"], SENSOR_READINGS, output).drop("probability")
 
 
-ACCURACY_PER_UPLOAD_SQL = f"""WITH customers AS MATERIALIZED {prepared_sql(f'({RENEWAL_ROWS_SQL})', _RENEWED, RENEWAL, 'upload_id')},
-    votes AS {votes_sql('(FROM customers WHERE NOT trains)', ROW_KEYS, 'customers', _RENEWED, RENEWAL, on='q.upload_id = t.upload_id')}
-    SELECT upload_id, count(*) FILTER (trains) AS n_train, count(*) FILTER (NOT trains) AS rows_tested,
-        avg((class = renewed)::DOUBLE) AS accuracy
-    FROM customers LEFT JOIN (FROM votes WHERE wins) USING (upload_id, row_no) GROUP BY upload_id"""
-
-
 def classify_each_upload(spark: SparkSession, folder: str) -> DataFrame:
     """How well neighbours predict renewals within each CSV upload, taken as a data set of its own."""
     scan, output = scan_csv(load_table(spark, folder, "uploads"), RENEWAL_COLUMNS), work_folder(spark, "each-upload")
     results, _ = together(
-        spark, lambda: classify_each_group(scan.rows, "upload_id", _RENEWED, output), lambda: set_aside(scan.rejected, output)
+        spark,
+        lambda: classify_each_group(scan.rows, "upload_id", RENEWED, output),
+        lambda: set_aside(scan.rejected, output),
     )
     return results
 
@@ -155,12 +121,14 @@ def classify_each_upload(spark: SparkSession, folder: str) -> DataFrame:
 def run_saved_settings(spark: SparkSession, folder: str) -> DataFrame:
     """The result of every saved setting on the grain samples, or that it was rejected."""
     saved, grain = load_table(spark, folder, "run_settings"), load_table(spark, folder, "grain_samples")
-    return saved_settings.run_saved_settings(saved, grain, VARIETY, work_folder(spark, "saved-settings")).drop("reason")
+    results = saved_settings.run_saved_settings(saved, grain, VARIETY, work_folder(spark, "saved-settings"))
+    return results.drop("reason")
 
 
 def _score_requests(spark: SparkSession, folder: str, task: Task, model: str) -> DataFrame:
     classifier = load_classifier(spark, saved_model(spark, folder, "shipments", task, model))
-    return scoring.score_table(classifier, load_table(spark, folder, "score_requests"), ["request_id"], work_folder(spark, "scoring"))
+    requests = load_table(spark, folder, "score_requests")
+    return scoring.score_table(classifier, requests, ["request_id"], work_folder(spark, "scoring"))
 
 
 def score_records(spark: SparkSession, folder: str) -> DataFrame:
@@ -173,30 +141,16 @@ def tree_score_records(spark: SparkSession, folder: str) -> DataFrame:
     return _score_requests(spark, folder, HANDLING, TREE)
 
 
-_FILLED_FORM_SQL = [
-    *(
-        f"coalesce({name}, (SELECT quantile_disc({finite_sql(name)}, 0.5) FROM {labelled_sql('grain_samples', VARIETY)}), 0) AS {name}"
-        for name in GRAIN.numeric
-    ),
-    *(f"{category_sql(name)} AS {name}" for name in GRAIN.categorical),
-]
-_FORMS_SQL = f"(SELECT entry_id, {', '.join(_FILLED_FORM_SQL)} FROM ({TYPED_ENTRIES_SQL}) WHERE status = 'ok')"
-ENTRY_VOTES_SQL = votes_sql(_FORMS_SQL, ["entry_id"], PREPARED_GRAIN_SQL, VARIETY, GRAIN)
-
-VOTED_ENTRIES_SQL = f"""SELECT entry_id, max(winner) AS predicted, list(share ORDER BY class_size DESC, variety) AS probability
-    FROM (SELECT entry_id, variety, class_size, max(class) FILTER (wins) AS winner, sum(votes * (class = variety)::INT) / 5 AS share
-          FROM {ENTRY_VOTES_SQL}, (SELECT DISTINCT variety, class_size FROM {PREPARED_GRAIN_SQL} WHERE trains) GROUP BY ALL)
-    GROUP BY entry_id"""
-
-
 def knn_score_records(spark: SparkSession, folder: str) -> DataFrame:
     """The variety of each hand-entered grain record, by its neighbours among saved training rows."""
     classifier = load_classifier(spark, saved_model(spark, folder, "grain_samples", VARIETY, KNN))
-    scores = scoring.score_entries(classifier, load_table(spark, folder, "manual_entries"), ["entry_id"], work_folder(spark, "scoring"))
-    return scores.selectExpr("entry_id", "predicted", f"{classifier.classes.for_trained('probability')} AS probability")
+    entries = load_table(spark, folder, "manual_entries")
+    scores = scoring.score_entries(classifier, entries, ["entry_id"], work_folder(spark, "scoring"))
+    return scores.withColumn("probability", F.expr(classifier.classes.for_trained("probability")))
 
 
 def score_unlabelled_rows(spark: SparkSession, folder: str) -> DataFrame:
     """The likeliest handling of the shipments that have none. The completed table is written too."""
-    completed = scoring.fill_missing_labels(load_table(spark, folder, "shipments"), HANDLING, work_folder(spark, "completed"))
+    shipments = load_table(spark, folder, "shipments")
+    completed = scoring.fill_missing_labels(shipments, HANDLING, work_folder(spark, "completed"))
     return completed.where("handling IS NULL").select("row_id", "predicted", "confidence")

@@ -7,7 +7,6 @@ from classmill.concurrency import together
 from classmill.functions.vectors import densified
 from classmill.operators.partitioning import spread
 from classmill.queries.datasets import GRAIN, RENEWAL_COLUMNS, RENEWAL_SHEET
-from classmill.queries.statements import NUMBER, finite_sql, parsed_lines_sql, stripped_sql
 from classmill.sinks.outputs import set_aside, write_report
 from classmill.sources import csv_uploads, excel, libsvm
 from classmill.sources.by_suffix import describe_uploads, scan_tables
@@ -26,41 +25,7 @@ def _accepted(scan: Scan, purpose: str) -> DataFrame:
     return scan.rows
 
 
-def _parsed_sql(text: str, data_type: str) -> str:
-    date = "[0-9]{4}-[0-9]{2}-[0-9]{2}"
-    spellings = {
-        "int": "[+-]?[0-9]+",
-        "bigint": "[+-]?[0-9]+",
-        "double": f"{NUMBER}|NaN",
-        "boolean": "(?i)true|false",
-        "date": date,
-        "timestamp": date + "( ([01][0-9]|2[0-3]):[0-5][0-9]:[0-5][0-9])?",
-        "string": "(?s).+",
-    }
-    return f"CASE WHEN regexp_full_match({text}, '{spellings[data_type]}') THEN try_cast({text} AS {data_type}) END"
-
-
-def _clean_name_sql(name: str) -> str:
-    return f"regexp_replace({stripped_sql(name)}, '[ /-]', '_', 'g')"
-
-
 # The fields of every non-empty line of the CSV uploads. The header has the row_no 0.
-_CSV_LINES_SQL = r"""(SELECT upload_id, row_no,
-        [if(regexp_full_match(f, '"([^"]|"")*"'), replace(f[2:-2], '""', '"'), f)
-         FOR f IN regexp_extract_all(line || ',', '("(?:[^"]|"")*"|[^,]*),', 1)] AS fields
-    FROM (SELECT upload_id, unnest(lines) AS line, generate_subscripts(lines, 1)::BIGINT - 1 AS row_no
-          FROM (SELECT upload_id,
-                       [l FOR l IN regexp_split_to_array(regexp_replace(decode(file_bytes), '^\x{FEFF}', ''), '\r?\n') IF l <> ''] AS lines
-                FROM uploads WHERE lower(file_name) LIKE '%.csv')))"""
-
-_CSV_HEADERS_SQL = f"""(SELECT upload_id, generate_subscripts(fields, 1)::INT AS column_no, unnest(fields) AS column_name
-    FROM {_CSV_LINES_SQL} WHERE row_no = 0)"""
-
-RENEWAL_ROWS_SQL = f"""SELECT upload_id, row_no,
-        {', '.join(f"{_parsed_sql(f"fields[list_position(names, '{name}')]", kind)} AS {name}" for name, kind in RENEWAL_COLUMNS.items())}
-    FROM {_CSV_LINES_SQL}
-    JOIN (SELECT upload_id, [{_clean_name_sql('f')} FOR f IN fields] AS names FROM {_CSV_LINES_SQL} WHERE row_no = 0) USING (upload_id)
-    WHERE row_no > 0 AND list_has_all(names, {list(RENEWAL_COLUMNS)})"""
 
 
 def csv_scan(spark: SparkSession, folder: str) -> DataFrame:
@@ -88,43 +53,16 @@ def excel_schema_inference(spark: SparkSession, folder: str) -> DataFrame:
     return excel.infer_sheet_columns(_uploads(spark, folder))
 
 
-FIRST_CSV_ROWS_SQL = f"""SELECT upload_id, row_no, [nullif(fields[i], '') FOR i IN generate_series(1, width)] AS cells
-    FROM {_CSV_LINES_SQL} JOIN (SELECT upload_id, len(fields) AS width FROM {_CSV_LINES_SQL} WHERE row_no = 0) USING (upload_id)
-    WHERE row_no BETWEEN 1 AND 30"""
-
-
 def preview(spark: SparkSession, folder: str) -> DataFrame:
     """The first 30 rows of every CSV upload, as text."""
     return csv_uploads.preview_files(_uploads(spark, folder))
 
 
-SAFE_NAMES_SQL = f"""SELECT upload_id, column_no, column_name AS original_name, clean_name, count(*) OVER namesakes > 1 AS clashes,
-        if(column_no = min(column_no) OVER namesakes, clean_name,
-           clean_name || repeat('_', 1 + coalesce(max(longest_run) OVER (PARTITION BY upload_id), 0)) || column_no) AS unique_name
-    FROM (SELECT *, list_max([len(run) FOR run IN regexp_extract_all(clean_name, '_+')]) AS longest_run
-          FROM (SELECT *, {_clean_name_sql('column_name')} AS clean_name FROM {_CSV_HEADERS_SQL}))
-    WINDOW namesakes AS (PARTITION BY upload_id, lower(clean_name))"""
-
-
 def sanitize_columns(spark: SparkSession, folder: str) -> DataFrame:
     """A safe and a unique name for every column of every CSV upload."""
     return csv_uploads.sanitize_headers(_uploads(spark, folder))
 
 
-_NARROWEST_TYPE_SQL = " ".join(
-    f"WHEN bool_and({_parsed_sql('field', kind)} IS NOT NULL) THEN '{kind}'"
-    for kind in ("int", "bigint", "double", "boolean", "date", "timestamp")
-)
-COLUMN_TYPES_SQL = f"""SELECT upload_id, column_no, column_name, coalesce(found, 'string') AS data_type,
-        CASE WHEN column_no = 1 THEN 'target' WHEN column_no > 9 THEN 'unused'
-             WHEN found IN ('int', 'bigint', 'double') THEN 'numeric' ELSE 'categorical' END AS column_role
-    FROM {_CSV_HEADERS_SQL}
-    LEFT JOIN (SELECT upload_id, column_no, CASE {_NARROWEST_TYPE_SQL} END AS found
-               FROM (SELECT upload_id, generate_subscripts(fields, 1)::INT AS column_no, unnest(fields) AS field
-                     FROM {_CSV_LINES_SQL} WHERE row_no > 0)
-               WHERE field <> '' GROUP BY upload_id, column_no) USING (upload_id, column_no)"""
-
-
 def column_roles(spark: SparkSession, folder: str) -> DataFrame:
     """The inferred type and the default role of every column of every CSV upload."""
     return csv_uploads.infer_columns(_uploads(spark, folder))
@@ -135,15 +73,6 @@ def dataset_overview(spark: SparkSession, folder: str) -> DataFrame:
     return describe_uploads(_uploads(spark, folder))
 
 
-_LIBSVM_LINES_SQL = r"""(SELECT upload_id, generate_subscripts(lines, 1)::BIGINT AS line_no, unnest(lines) AS line
-    FROM (SELECT upload_id, regexp_split_to_array(regexp_replace(decode(file_bytes), '^\x{FEFF}', ''), '\r?\n') AS lines
-          FROM uploads WHERE regexp_matches(lower(file_name), '\.(txt|data|libsvm)$')))"""
-
-SPARSE_VECTORS_SQL = f"""SELECT upload_id, line_no, label, coalesce(max(list_max(places)) OVER (), 0)::INT AS width,
-        [place::INT - 1 FOR place IN places] AS indices, feature_values
-    FROM {parsed_lines_sql(_LIBSVM_LINES_SQL, 'line')} WHERE status = 'valid'"""
-
-
 def libsvm_scan(spark: SparkSession, folder: str) -> DataFrame:
     """The valid lines of all LIBSVM uploads as sparse vectors of one width. Malformed lines are set aside."""
     scan = libsvm.scan_libsvm(_uploads(spark, folder))
@@ -151,25 +80,15 @@ def libsvm_scan(spark: SparkSession, folder: str) -> DataFrame:
     return rows.select(*libsvm.LINE_KEYS, "label", F.lit(width).alias("width"), "indices", "feature_values")
 
 
-DENSE_VECTORS_SQL = f"""SELECT upload_id, line_no, label,
-        [coalesce(feature_values[list_position(indices, slot)], 0) FOR slot IN range(width)] AS features
-    FROM ({SPARSE_VECTORS_SQL})"""
-
-
 def densify_vector(spark: SparkSession, folder: str) -> DataFrame:
     """The valid lines of all LIBSVM uploads as plain lists of one length."""
     rows = libsvm.scan_libsvm(_uploads(spark, folder)).rows
-    features = densified("indices", "feature_values", str(libsvm.vector_width(rows)))
+    features = densified("indices", "feature_values", libsvm.vector_width(rows))
     return rows.selectExpr(*libsvm.LINE_KEYS, "label", f"{features} AS features")
 
 
-LINE_STATUS_SQL = f"""SELECT line_id, status, if(status = 'valid', len(places), NULL)::INT AS n_pairs,
-        if(status = 'valid', coalesce(list_max(places), 0), NULL)::INT AS max_index
-    FROM {parsed_lines_sql('libsvm_lines', 'line_text')}"""
-
-
 def libsvm_validate(spark: SparkSession, folder: str) -> DataFrame:
-    """The status of every line of the large LIBSVM file. Good and bad lines are written apart, and the width reported."""
+    """The status of every line of the large LIBSVM file. Good and bad lines are written apart, with a report."""
     output = work_folder(spark, "libsvm-validate")
     lines = materialize(libsvm.parse_lines(spread(load_table(spark, folder, "libsvm_lines")), "line_text"))
     scan = libsvm.separate_lines(lines, "line_id")
@@ -183,15 +102,6 @@ def libsvm_validate(spark: SparkSession, folder: str) -> DataFrame:
     return lines.selectExpr("line_id", "status", "array_size(indices) AS n_pairs", max_index)
 
 
-_ENTERED_SQL = [
-    *(f"{finite_sql(f'({_parsed_sql(stripped_sql(f"record ->> '{name}'"), 'double')})')} AS {name}" for name in GRAIN.numeric),
-    *(f"if(json_type(record, '{name}') IN ('ARRAY', 'OBJECT'), NULL, record ->> '{name}') AS {name}" for name in GRAIN.categorical),
-]
-TYPED_ENTRIES_SQL = f"""SELECT entry_id, if(record IS NULL, 'unreadable', 'ok') AS status, {', '.join(_ENTERED_SQL)}
-    FROM (SELECT entry_id, if(json_valid(payload) AND starts_with({stripped_sql('payload')}, '{{'), payload, NULL) AS record
-          FROM manual_entries)"""
-
-
 def records_scan(spark: SparkSession, folder: str) -> DataFrame:
     """The hand-entered grain records, typed like the training features."""
     return type_records(load_table(spark, folder, "manual_entries"), ["entry_id"], GRAIN)

@@ -15,7 +15,15 @@ from classmill.operators.medians import median_fills
 from classmill.operators.prepare import drop_missing_target, fill_numbers
 from classmill.operators.split import Split
 from classmill.plans.classification import summarize
-from classmill.queries.datasets import HANDLING, LATE, LATE_COLUMNS, SHIPMENT, board_examples, shipment_examples, sparse_lines
+from classmill.queries.datasets import (
+    HANDLING,
+    LATE,
+    LATE_COLUMNS,
+    SHIPMENT,
+    board_examples,
+    shipment_examples,
+    sparse_lines,
+)
 from classmill.settings import Settings
 from classmill.sinks.outputs import set_aside, write_report
 from classmill.sources.tables import load_table
@@ -52,17 +60,24 @@ def logreg_ridge_wide_categories(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def logreg_lasso_sparse(spark: SparkSession, folder: str) -> DataFrame:
-    """The lasso coefficient of every index of the large LIBSVM file; 0 is the intercept. Test metrics are reported."""
+    """The lasso coefficient of every index of the large LIBSVM file, with the intercept as index 0.
+
+    Malformed lines are set aside, and the metrics on the test lines are reported.
+    """
     output, settings, keys = work_folder(spark, "lasso"), Settings(reg_param=0.01, elastic_net=1.0), ["line_id"]
     scan = sparse_lines(spark, folder)
     rows = scan.rows.selectExpr(*keys, "label > 0 AS label", "indices", "feature_values")
     encoder, _ = together(
-        spark, lambda: SparseEncoder.fit(rows.where(settings.split.trains(keys))), lambda: set_aside(scan.rejected, output)
+        spark,
+        lambda: SparseEncoder.fit(rows.where(settings.split.trains(keys))),
+        lambda: set_aside(scan.rejected, output),
     )
     examples = vector_examples(rows, keys, encoder, settings.split)
     regression = Regression.fit(examples, settings)
-    write_report(spark, output, regression.describe() | summarize(materialize(regression.test(examples)), examples.classes))
-    return regression.log_odds(spark).selectExpr(f"if(term = '{INTERCEPT}', 0, int(term)) AS feature_index", "coefficient")
+    figures = summarize(materialize(regression.test(examples)), examples.classes)
+    write_report(spark, output, regression.describe() | figures)
+    index = f"if(term = '{INTERCEPT}', 0, int(term)) AS feature_index"
+    return regression.log_odds(spark).selectExpr(index, "coefficient")
 
 
 def logreg_per_shipper(spark: SparkSession, folder: str) -> DataFrame:
@@ -72,5 +87,6 @@ def logreg_per_shipper(spark: SparkSession, folder: str) -> DataFrame:
     rows = train.selectExpr(
         "shipper_id AS group", f"{label_of(train, LATE)} AS label", f"{array_of(SHIPMENT.numeric, 'double')} AS numbers"
     )
+    models = fit_per_group(rows, len(SHIPMENT.numeric), ridge=0.01)
     weights = [f"coefficients[{slot}] AS w_{name}" for slot, name in enumerate(SHIPMENT.numeric)]
-    return fit_per_group(rows, len(SHIPMENT.numeric), ridge=0.01).selectExpr("group AS shipper_id", "n_train", "intercept", *weights)
+    return models.selectExpr("group AS shipper_id", "n_train", "intercept", *weights)

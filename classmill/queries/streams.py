@@ -4,10 +4,9 @@ from dataclasses import replace
 
 from pyspark.sql import DataFrame, SparkSession
 
+from classmill.concurrency import together
 from classmill.queries.datasets import LATE, LATE_COLUMNS, OUTCOME, RENEWAL_COLUMNS, RENEWAL_SHEET, SHIPMENT, VARIETY
-from classmill.queries.evaluation import TESTED_SQL
-from classmill.queries.jobs import ENTRY_VOTES_SQL, saved_model
-from classmill.queries.statements import vocabulary_sql
+from classmill.queries.jobs import saved_model
 from classmill.settings import KNN, REGRESSION
 from classmill.sources.tables import load_table, table_path
 from classmill.storage import work_folder
@@ -15,13 +14,21 @@ from classmill.streaming import ingest, monitoring, scoring
 from classmill.streaming.replay import replay_table
 from classmill.streaming.vocabulary import keep_category_index
 
-_TRACKED_CATEGORIES = replace(OUTCOME, features=(*SHIPMENT.categorical, "lane"))
+TRACKED_CATEGORIES = replace(OUTCOME, features=(*SHIPMENT.categorical, "lane"))
 
 
 def _stream(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return replay_table(spark, table_path(folder, name))
 
 
+def _model_and_requests(spark: SparkSession, folder: str) -> list:
+    return together(
+        spark,
+        lambda: saved_model(spark, folder, "shipments", LATE, REGRESSION),
+        lambda: _stream(spark, folder, "score_requests"),
+    )
+
+
 def stream_upload_ingest(spark: SparkSession, folder: str) -> DataFrame:
     """The daily load report after all uploads have been loaded into the renewal and vector tables."""
     uploads = _stream(spark, folder, "uploads")
@@ -36,36 +43,34 @@ def merge_uploads(spark: SparkSession, folder: str) -> DataFrame:
 
 def stream_score_records(spark: SparkSession, folder: str) -> DataFrame:
     """The chance that each requested shipment is late, scored once as its request arrives."""
-    model, requests = saved_model(spark, folder, "shipments", LATE, REGRESSION), _stream(spark, folder, "score_requests")
+    model, requests = _model_and_requests(spark, folder)
     scores = scoring.score_stream(requests, "request_id", model, work_folder(spark, "score-stream")).finish()
     return scores.selectExpr("request_id", *LATE_COLUMNS)
 
 
-WINNING_VARIETIES_SQL = f"SELECT entry_id, class AS predicted, votes / 5 AS vote_share FROM {ENTRY_VOTES_SQL} WHERE wins"
-
-
 def stream_knn_score_records(spark: SparkSession, folder: str) -> DataFrame:
     """The variety of each hand-entered grain record and its share of the votes, found as the record arrives."""
-    model, entries = saved_model(spark, folder, "grain_samples", VARIETY, KNN), _stream(spark, folder, "manual_entries")
+    model, entries = together(
+        spark,
+        lambda: saved_model(spark, folder, "grain_samples", VARIETY, KNN),
+        lambda: _stream(spark, folder, "manual_entries"),
+    )
     scores = scoring.score_entry_stream(entries, "entry_id", model, work_folder(spark, "entry-stream")).finish()
     return scores.selectExpr("entry_id", "predicted", "array_max(probability) AS vote_share")
 
 
 def stream_latest_prediction(spark: SparkSession, folder: str) -> DataFrame:
     """Each shipment's chance of being late, by its latest request, although corrections arrive out of order."""
-    model, requests = saved_model(spark, folder, "shipments", LATE, REGRESSION), _stream(spark, folder, "score_requests")
-    job = scoring.keep_latest_predictions(requests, "request_id", "tracking_no", "sent_at", model, work_folder(spark, "latest"))
+    model, requests = _model_and_requests(spark, folder)
+    output = work_folder(spark, "latest")
+    job = scoring.keep_latest_predictions(requests, "request_id", "tracking_no", "sent_at", model, output)
     return job.finish().selectExpr("tracking_no", "request_id", "n_requests", "probability[1] AS p_late")
 
 
 def stream_confusion_matrix(spark: SparkSession, folder: str) -> DataFrame:
     """Every run's confusion counts, kept current as its predictions are logged."""
-    return monitoring.keep_confusion_counts(_stream(spark, folder, "past_predictions"), work_folder(spark, "confusion")).finish()
-
-
-DAILY_ACCURACY_SQL = f"""SELECT model_name, scored_at::DATE AS scored_on, count(*) AS rows_tested,
-        count(*) FILTER (actual = predicted) AS n_correct, n_correct / rows_tested AS accuracy
-    FROM {TESTED_SQL} JOIN past_runs USING (run_id) WHERE scored_at IS NOT NULL GROUP BY model_name, scored_on"""
+    predictions = _stream(spark, folder, "past_predictions")
+    return monitoring.keep_confusion_counts(predictions, work_folder(spark, "confusion")).finish()
 
 
 def stream_daily_accuracy(spark: SparkSession, folder: str) -> DataFrame:
@@ -74,9 +79,7 @@ def stream_daily_accuracy(spark: SparkSession, folder: str) -> DataFrame:
     return monitoring.keep_daily_accuracy(predictions, runs, work_folder(spark, "daily-accuracy")).finish()
 
 
-TRACKED_VOCABULARIES_SQL = f"SELECT * FROM {vocabulary_sql('shipments', OUTCOME, _TRACKED_CATEGORIES.features)}"
-
-
 def stream_category_index(spark: SparkSession, folder: str) -> DataFrame:
     """The training vocabularies of five shipment features, kept current as labelled rows arrive."""
-    return keep_category_index(_stream(spark, folder, "shipments"), _TRACKED_CATEGORIES, work_folder(spark, "vocabularies")).finish()
+    shipments = _stream(spark, folder, "shipments")
+    return keep_category_index(shipments, TRACKED_CATEGORIES, work_folder(spark, "vocabularies")).finish()

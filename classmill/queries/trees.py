@@ -6,10 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from classmill.models.splits import best_splits
 from classmill.models.tree import Tree
-from classmill.operators.prepare import Roles
 from classmill.plans.classification import summarize
 from classmill.queries.datasets import HANDLING, OUTCOME, SHIPMENT_MEASURES, board_examples, shipment_examples
-from classmill.queries.statements import prepared_sql
 from classmill.settings import TREE, Settings
 from classmill.sinks.outputs import write_report
 from classmill.storage import materialize, work_folder
@@ -25,27 +23,13 @@ def tree_wide_table(spark: SparkSession, folder: str) -> DataFrame:
     examples = board_examples(spark, folder)
     predictions = materialize(Tree.fit(examples, Settings(TREE, max_depth=8)).test(examples))
     write_report(spark, work_folder(spark, "board-tree"), summarize(predictions, examples.classes))
-    return predictions.selectExpr("test_id", "actual AS actual_failed", "probability[1] AS p_failed", "predicted AS predicted_failed")
-
-
-BEST_SPLITS_SQL = f"""WITH cells AS (
-        UNPIVOT (FROM {prepared_sql('shipments', HANDLING, Roles(SHIPMENT_MEASURES, ()))} WHERE trains)
-        ON {', '.join(SHIPMENT_MEASURES)} INTO NAME feature VALUE threshold),
-    counts AS (SELECT feature, threshold, handling, count(*) AS n FROM cells GROUP BY ALL),
-    sides AS (
-        SELECT feature, threshold, sum(coalesce(n, 0)) OVER (PARTITION BY feature, handling ORDER BY threshold) AS l,
-            sum(n) OVER (PARTITION BY feature, handling) AS size
-        FROM (SELECT DISTINCT feature, threshold FROM cells) JOIN (SELECT DISTINCT feature, handling FROM cells) USING (feature)
-        LEFT JOIN counts USING (feature, threshold, handling)),
-    candidates AS (
-        SELECT feature, threshold, sum(l)::BIGINT AS n_left,
-            ((sum(l * l) * sum(size - l) + sum((size - l) * (size - l)) * sum(l)) / (sum(l) * sum(size - l))
-             - sum(size * size) / sum(size)) / sum(size) AS gain
-        FROM sides GROUP BY feature, threshold HAVING sum(l) < sum(size))
-    SELECT * FROM candidates QUALIFY row_number() OVER (PARTITION BY feature ORDER BY gain DESC, threshold) = 1"""
+    return predictions.selectExpr(
+        "test_id", "actual AS actual_failed", "probability[1] AS p_failed", "predicted AS predicted_failed"
+    )
 
 
 def tree_best_splits(spark: SparkSession, folder: str) -> DataFrame:
     """The one threshold of each numeric shipment column that best separates the kinds of handling."""
     examples = shipment_examples(spark, folder, replace(HANDLING, features=SHIPMENT_MEASURES))
-    return best_splits(examples.train, SHIPMENT_MEASURES, dict(zip(examples.classes.values, examples.classes.n_train, strict=True)))
+    class_sizes = dict(zip(examples.classes.values, examples.classes.n_train, strict=True))
+    return best_splits(examples.train, SHIPMENT_MEASURES, class_sizes)

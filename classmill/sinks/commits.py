@@ -21,9 +21,9 @@ class CommitLog:
     path: str
     kind: str
 
-    def folders(self) -> dict[int, str]:
-        """The folder of every committed number."""
-        names = [name for name in list_names(self.spark, f"{self.path}/_commits") if name.startswith(f"{self.kind}-")]
+    def folders(self, pattern: str = "*") -> dict[int, str]:
+        """The folder of every committed number whose eight digits match a glob pattern."""
+        names = list_names(self.spark, f"{self.path}/_commits", f"{self.kind}-{pattern}-*")
         return {int(name.split("-")[1]): f"{self.path}/{name}" for name in names}
 
     def next_number(self) -> int:
@@ -36,7 +36,7 @@ class CommitLog:
         """
         name = f"{self.kind}-{number:08d}-{uuid.uuid4().hex[:12]}"
         write(f"{self.path}/{name}")
-        earlier = self.folders().get(number)
+        earlier = self.folders(f"{number:08d}").get(number)
         if earlier is None:
             write_text(self.spark, f"{self.path}/_commits/{name}", "")
         return earlier or f"{self.path}/{name}"

@@ -24,7 +24,13 @@ HEADINGS = {
     "probability_class_1": "Probability_Class_1",
 }
 
-_DIALECT = {"header": True, "escape": '"', "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False, "lineSep": "\n"}
+_DIALECT = {
+    "header": True,
+    "escape": '"',
+    "lineSep": "\n",
+    "ignoreLeadingWhiteSpace": False,
+    "ignoreTrailingWhiteSpace": False,
+}
 
 
 def write_csv(rows: DataFrame, folder: str, partition_by: Sequence[str] = ()) -> None:
@@ -65,8 +71,8 @@ def read_export(spark: SparkSession, path: str, schema: StructType) -> DataFrame
     for column in schema:
         heading, is_list = HEADINGS.get(column.name, column.name), isinstance(column.dataType, ArrayType)
         stored.append(StructField(heading, StringType() if is_list else column.dataType))
-        value = f"from_json({quoted(heading)}, {literal(column.dataType.simpleString())})" if is_list else quoted(heading)
-        restored.append(f"{value} AS {quoted(column.name)}")
+        as_list = f"from_json({quoted(heading)}, {literal(column.dataType.simpleString())})"
+        restored.append(f"{as_list if is_list else quoted(heading)} AS {quoted(column.name)}")
     has_text = any(isinstance(column.dataType, StringType) for column in schema)
     # An empty field is always null. With a null marker that no field holds, a quoted empty string is not.
     reader = spark.read.options(**_DIALECT, multiLine=has_text, nullValue=uuid.uuid4().hex).schema(StructType(stored))

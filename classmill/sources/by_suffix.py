@@ -12,7 +12,8 @@ from classmill.sources.uploads import CSV, EXCEL, LIBSVM, Scan, file_format, of_
 def scan_tables(uploads: DataFrame, sheet: str | None, columns: Mapping[str, str]) -> Scan:
     """The rows of the CSV files and workbooks that have ``columns``. Every other upload is rejected."""
     texts, books = csv_uploads.scan_csv(uploads, columns), excel.scan_excel(uploads, sheet, columns)
-    return Scan(texts.rows.union(books.rows), texts.rejected.union(books.rejected).union(of_other_formats(uploads, CSV, EXCEL)))
+    rejected = texts.rejected.union(books.rejected).union(of_other_formats(uploads, CSV, EXCEL))
+    return Scan(texts.rows.union(books.rows), rejected)
 
 
 def describe_uploads(uploads: DataFrame) -> DataFrame:
@@ -30,20 +31,14 @@ def describe_uploads(uploads: DataFrame) -> DataFrame:
             f"int({n_columns}) AS n_columns",
         )
 
-    parts = (
+    sheets, lines = excel.decode_sheets(books, excel.one_sheet(None)), libsvm.parse_files(vectors)
+    status = "CASE WHEN file_format IS NULL THEN 'unsupported' WHEN n_columns IS NULL THEN 'unreadable' ELSE 'ok' END"
+    return (
         measured(csv_uploads.split_files(texts), "size(lines)", "array_size(header)")
-        .union(measured(excel.decode_sheets(books, excel.one_sheet(None)), "size(rows)", "array_size(map_keys(header))"))
-        .union(measured(libsvm.parse_files(vectors), libsvm.IS_VALID, f"if({libsvm.IS_VALID}, {libsvm.LIBSVM_COLUMNS}, NULL)"))
+        .union(measured(sheets, "size(rows)", "array_size(map_keys(header))"))
+        .union(measured(lines, libsvm.IS_VALID, f"if({libsvm.IS_VALID}, {libsvm.LIBSVM_COLUMNS}, NULL)"))
         .union(measured(uploads.where(f"{file_format(bare_names=True)} IS NULL"), "NULL", "NULL"))
-    )
-    return (
-        parts.groupBy("upload_id", "file_format")
-        .agg(F.expr("sum(n_rows) AS n_rows"), F.expr("max(n_columns) AS n_columns"))
-        .selectExpr(
-            "upload_id",
-            "file_format",
-            "CASE WHEN file_format IS NULL THEN 'unsupported' WHEN n_columns IS NULL THEN 'unreadable' ELSE 'ok' END AS status",
-            "if(n_columns IS NULL, NULL, n_rows) AS n_rows",
-            "n_columns",
-        )
+        .groupBy("upload_id", "file_format")
+        .agg(F.expr("sum(if(n_columns IS NULL, NULL, n_rows)) AS n_rows"), F.expr("max(n_columns) AS n_columns"))
+        .selectExpr("upload_id", "file_format", f"{status} AS status", "n_rows", "n_columns")
     )

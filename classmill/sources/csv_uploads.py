@@ -61,12 +61,12 @@ def scan_csv(uploads: DataFrame, columns: Mapping[str, str]) -> Scan:
 
 def preview_files(uploads: DataFrame, n_rows: int = PREVIEW_ROWS) -> DataFrame:
     """The first data lines of every CSV upload, as one text cell per header field; null if empty."""
-    files = split_files(of_format(uploads, CSV))
-    lines = files.selectExpr("upload_id", "size(header) AS width", f"posexplode(slice(lines, 1, {n_rows})) AS (place, line)")
-    return lines.withColumn("fields", F.expr(fields("line"))).selectExpr(
-        "upload_id",
-        "place + 1L AS row_no",
-        f"transform(sequence(0, width - 1), entry -> {parsed('get(fields, entry)', 'string')}) AS cells",
+    cells = f"transform(sequence(0, width - 1), entry -> {parsed('get(fields, entry)', 'string')})"
+    return (
+        split_files(of_format(uploads, CSV))
+        .selectExpr("upload_id", "size(header) AS width", f"posexplode(slice(lines, 1, {n_rows})) AS (place, line)")
+        .withColumn("fields", F.expr(fields("line")))
+        .selectExpr("upload_id", "place + 1L AS row_no", f"{cells} AS cells")
     )
 
 
@@ -75,6 +75,7 @@ def sanitize_headers(uploads: DataFrame) -> DataFrame:
     underscores = f"regexp_extract_all(array_join(clean, ','), {literal('_+')}, 0)"
     longest_run = f"coalesce(array_max(transform({underscores}, run -> length(run))), 0)"
     namesakes = "PARTITION BY upload_id, lower(name.clean)"
+    ending = f"if(place = min(place) OVER ({namesakes}), '', concat(joint, place + 1))"
     return (
         split_files(of_format(uploads, CSV))
         .selectExpr("upload_id", "header", f"transform(header, field -> {cleaned('field')}) AS clean")
@@ -86,7 +87,7 @@ def sanitize_headers(uploads: DataFrame) -> DataFrame:
             "name.header AS original_name",
             "name.clean AS clean_name",
             f"count(*) OVER ({namesakes}) > 1 AS clashes",
-            f"if(place = min(place) OVER ({namesakes}), name.clean, concat(name.clean, joint, place + 1)) AS unique_name",
+            f"concat(name.clean, {ending}) AS unique_name",
         )
     )
 

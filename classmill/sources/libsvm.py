@@ -34,7 +34,7 @@ def parse_lines(lines: DataFrame, text: str) -> DataFrame:
     first_token = "substring_index(_line, ' ', 1)"
     status = f"""CASE WHEN _line = '' OR startswith(_line, '#') THEN 'skipped'
         WHEN {is_finite('_label')} IS NOT TRUE THEN 'bad_label'
-        WHEN _values IS NULL OR array_max(_values) = double('inf') OR array_min(_values) = double('-inf') THEN 'bad_pair'
+        WHEN _values IS NULL OR greatest(array_max(_values), -array_min(_values)) = double('inf') THEN 'bad_pair'
         WHEN array_min(_indices) < 1 OR array_max(_indices) > {MAX_INT}
           OR _indices != sort_array(array_distinct(_indices)) THEN 'bad_index'
         ELSE 'valid' END"""

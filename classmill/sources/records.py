@@ -15,26 +15,32 @@ from classmill.sources.uploads import Scan
 _STRICT_JSON = "map('allowSingleQuotes', 'false', 'allowNonNumericNumbers', 'false')"
 
 
-def _parse(entries: DataFrame, roles: Roles, payload: str) -> tuple[DataFrame, list[str]]:
-    """Add ``_record``, null unless the payload is one JSON object; also return the typed features."""
+def _with_record(entries: DataFrame, roles: Roles, payload: str) -> DataFrame:
+    """Add ``_record``, the text of each feature in the payload; null unless that is one JSON object."""
     text = quoted(payload)
     fields = ", ".join(f"{quoted(name)}: string" for name in (*roles.features, "_seal"))
     # Spark's parser ignores whatever follows the first value. So the payload is read as the first item
     # of a list, which must close with a second item that no payload can hold: one with its own digest.
-    opening, closing = literal(',{"_seal":"'), literal('"}]')
-    items = f"from_json(concat({literal('[')}, {text}, {opening}, md5({text}), {closing}), {literal(f'array<struct<{fields}>>')}, {_STRICT_JSON})"
-    is_object = f"startswith({trimmed(text)}, {literal('{')}) AND size(_items) = 2 AND get(_items, 1)._seal = md5({text})"
-    records = entries.selectExpr("*", f"explode(array({items})) AS _items")
-    records = records.selectExpr("*", f"if({is_object}, get(_items, 0), NULL) AS _record")
+    sealed = f"""concat('[', {text}, ',{{"_seal":"', md5({text}), '"}}]')"""
+    items = f"from_json({sealed}, {literal(f'array<struct<{fields}>>')}, {_STRICT_JSON})"
+    is_object = f"startswith({trimmed(text)}, '{{') AND size(_items) = 2 AND get(_items, 1)._seal = md5({text})"
+    parsed_once = entries.selectExpr("*", f"explode(array({items})) AS _items")
+    return parsed_once.selectExpr("*", f"if({is_object}, get(_items, 0), NULL) AS _record")
+
+
+def _features(roles: Roles, payload: str) -> list[str]:
+    """The typed features of ``_record``."""
+
+    def number(name: str) -> str:
+        return f"{finite(parsed(trimmed(f'_record.{name}'), 'double'))} AS {name}"
 
     def scalar_text(name: str) -> str:
         # Read as text, a list looks like a string that holds one; only then is its real type looked up.
-        value = f"_record.{name}"
-        real_type = f"schema_of_variant(from_json({text}, {literal(f'{name} variant')}).{name})"
-        return f"if(left({value}, 1) NOT IN ({literal('[')}, {literal('{')}) OR {real_type} = 'STRING', {value}, NULL)"
+        real_type = f"schema_of_variant(from_json({quoted(payload)}, {literal(f'{name} variant')}).{name})"
+        is_scalar = f"left(_record.{name}, 1) NOT IN ('[', '{{') OR {real_type} = 'STRING'"
+        return f"if({is_scalar}, _record.{name}, NULL) AS {name}"
 
-    numbers = [f"{finite(parsed(trimmed(f'_record.{name}'), 'double'))} AS {name}" for name in map(quoted, roles.numeric)]
-    return records, [*numbers, *(f"{scalar_text(name)} AS {name}" for name in map(quoted, roles.categorical))]
+    return [number(quoted(name)) for name in roles.numeric] + [scalar_text(quoted(name)) for name in roles.categorical]
 
 
 def type_records(entries: DataFrame, keys: Sequence[str], roles: Roles, payload: str = "payload") -> DataFrame:
@@ -43,15 +49,15 @@ def type_records(entries: DataFrame, keys: Sequence[str], roles: Roles, payload:
     A numeric feature takes a finite number, also from a string. A categorical one takes a string as it
     is, and numbers and booleans as JSON spells them. Anything else is null for that feature alone.
     """
-    records, features = _parse(entries, roles, payload)
-    return records.selectExpr(*map(quoted, keys), "if(_record IS NULL, 'unreadable', 'ok') AS status", *features)
+    status = "if(_record IS NULL, 'unreadable', 'ok') AS status"
+    return _with_record(entries, roles, payload).selectExpr(*map(quoted, keys), status, *_features(roles, payload))
 
 
 def scan_records(entries: DataFrame, keys: Sequence[str], roles: Roles, payload: str = "payload") -> Scan:
     """The readable entries, typed as by :func:`type_records`, and the others as they came."""
-    records, features = _parse(entries, roles, payload)
+    records = _with_record(entries, roles, payload)
     return Scan(
-        records.where("_record IS NOT NULL").selectExpr(*map(quoted, keys), *features),
+        records.where("_record IS NOT NULL").selectExpr(*map(quoted, keys), *_features(roles, payload)),
         records.where("_record IS NULL").selectExpr(*map(quoted, entries.columns), "'not a JSON object' AS reason"),
     )
 

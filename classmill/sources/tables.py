@@ -17,8 +17,11 @@ def table_path(folder: str, name: str) -> str:
     return f"{folder}/{name}.parquet"
 
 
-def local_table(spark: SparkSession, rows: Iterable[Sequence], schema: str) -> DataFrame:
-    """A table of a few rows, such as a model's figures. Going through Arrow starts no Python worker."""
+def local_table(spark: SparkSession, rows: Iterable[Sequence | dict], schema: str) -> DataFrame:
+    """A table of a few rows, such as a model's figures. Going through Arrow starts no Python worker.
+
+    A row is a sequence of all values, or a dict from which the schema's columns are picked.
+    """
     fields = StructType.fromDDL(schema)
-    records = [dict(zip(fields.names, row, strict=True)) for row in rows]
+    records = [row if isinstance(row, dict) else dict(zip(fields.names, row, strict=True)) for row in rows]
     return spark.createDataFrame(pa.Table.from_pylist(records, to_arrow_schema(fields)), fields)

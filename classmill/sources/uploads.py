@@ -81,7 +81,7 @@ def numbered_lines(files: DataFrame, number: str) -> DataFrame:
     """
     others = [name for name in files.columns if name != "lines"]
     starts = f"sequence(1, greatest(size(lines), 1), {LINES_PER_PIECE})"
-    pieces = f"transform({starts}, start -> named_struct('start', start, 'lines', slice(lines, start, {LINES_PER_PIECE})))"
+    pieces = f"transform({starts}, start -> struct(start AS start, slice(lines, start, {LINES_PER_PIECE}) AS lines))"
     return (
         deal_out(files.selectExpr(*others, f"inline({pieces})"), "upload_id", "start")
         .selectExpr(*others, "start", "posexplode(lines) AS (place, line)")

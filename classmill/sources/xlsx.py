@@ -11,16 +11,13 @@ import zipfile
 import zlib
 from collections.abc import Iterator
 from datetime import datetime, timedelta
-from functools import cache
 from xml.etree import ElementTree
 from xml.etree.ElementTree import Element
 from xml.parsers import expat
 
 # What opening a damaged, encrypted or foreign file can raise.
-DAMAGE = (
-    *(zipfile.BadZipFile, zlib.error, EOFError, OSError, RuntimeError),
-    *(expat.ExpatError, ElementTree.ParseError, LookupError, ValueError),
-)
+_ARCHIVE_DAMAGE = (zipfile.BadZipFile, zlib.error, EOFError, OSError, RuntimeError)
+DAMAGE = (*_ARCHIVE_DAMAGE, expat.ExpatError, ElementTree.ParseError, LookupError, ValueError)
 
 # Whole rows of a sheet after its opening tags, with all else that is needed to read them.
 FRAGMENT = "struct<xml: string, strings: map<int, string>, date_styles: array<string>, from_1904: boolean>"
@@ -100,7 +97,7 @@ def rows_in(fragment: dict) -> list[Row]:
     for row in holder.iterfind("*/{*}sheetData/{*}row"):
         cells, column, value_tag = {}, 0, row.tag.removesuffix("row") + "v"
         for cell in row:
-            column = _column_number(cell.get("r", "").rstrip("0123456789")[:3]) or column + 1
+            column = _column_number(cell.get("r", "")) or column + 1
             try:
                 kind, text = _value(cell, cell.findtext(value_tag), strings, fragment)
             except (ValueError, KeyError, OverflowError):
@@ -154,6 +151,9 @@ def _date_styles(styles: Element) -> list[str]:
     return [str(number) for number, format_id in enumerate(formats) if is_date.get(format_id)]
 
 
-@cache
-def _column_number(letters: str) -> int:
-    return sum(ord(letter) % 32 * 26**place for place, letter in enumerate(reversed(letters)))
+def _column_number(reference: str) -> int:
+    """The column of a reference such as ``AB12``, counted from 1; 0 if there is none."""
+    number = 0
+    for letter in reference.rstrip("0123456789")[:3]:
+        number = 26 * number + ord(letter) % 32
+    return number

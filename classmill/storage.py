@@ -36,12 +36,13 @@ def _locate(spark: SparkSession, path: str):
     return location.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf()), location
 
 
-def list_names(spark: SparkSession, folder: str) -> list[str]:
-    """The sorted names in a small folder; none if it does not exist."""
+def list_names(spark: SparkSession, folder: str, pattern: str = "*") -> list[str]:
+    """The sorted names in a folder that match a glob pattern; none if it does not exist."""
     files, location = _locate(spark, folder)
     if not files.exists(location):
         return []
-    return sorted(status.getPath().getName() for status in files.listStatus(location))
+    wanted = getattr(spark._jvm, "org.apache.hadoop.fs.GlobFilter")(pattern)
+    return sorted(status.getPath().getName() for status in files.listStatus(location, wanted))
 
 
 def require_unused(spark: SparkSession, folder: str) -> None:

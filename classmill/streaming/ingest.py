@@ -11,9 +11,22 @@ from classmill.operators.partitioning import Lookup
 from classmill.sinks.stored_table import StoredTable, summed
 from classmill.sources.by_suffix import scan_tables
 from classmill.sources.libsvm import scan_libsvm
-from classmill.sources.uploads import LIBSVM, Scan, file_format
+from classmill.sources.uploads import LIBSVM, Scan, file_format, rejections
 from classmill.streaming.job import StreamJob, each_batch
 
+_DAY = ("uploaded_on", "file_format")
+
+
+def _loads(uploads: DataFrame, loaded_ids: DataFrame) -> DataFrame:
+    """Each upload's day, format and ``n_rows``, given the ``upload_id`` of every row that was loaded."""
+    return uploads.join(loaded_ids.groupBy("upload_id").count(), "upload_id", "left").selectExpr(
+        "upload_id",
+        "file_name",
+        "date(uploaded_at) AS uploaded_on",
+        f"coalesce({file_format()}, 'UNSUPPORTED') AS file_format",
+        "coalesce(count, 0) AS n_rows",
+    )
+
 
 def ingest_uploads(
     uploads: DataFrame, sheet: str | None, columns: Mapping[str, str], output: str, interval: str | None = None
@@ -22,9 +35,9 @@ def ingest_uploads(
 
     A file that loads no row goes to ``rejected`` with a reason. Late files count on the day of their upload.
     """
-    spark, day = uploads.sparkSession, ["uploaded_on", "file_format"]
+    spark = uploads.sparkSession
     rows, vectors, rejected = (StoredTable(spark, f"{output}/{name}") for name in ("rows", "vectors", "rejected"))
-    report = StoredTable(spark, f"{output}/daily_report", summed(day))
+    report = StoredTable(spark, f"{output}/daily_report", summed(_DAY))
 
     def load(batch: DataFrame, number: int) -> None:
         def load_tables() -> Scan:
@@ -32,25 +45,21 @@ def ingest_uploads(
             return Scan(rows.add(number, scan.rows), scan.rejected)
 
         tables, lines = together(spark, load_tables, lambda: vectors.add(number, scan_libsvm(batch).rows))
-        loaded = tables.rows.select("upload_id").union(lines.select("upload_id")).groupBy("upload_id").count()
-        files = batch.selectExpr(
-            "upload_id", "file_name", "date(uploaded_at) AS uploaded_on", f"coalesce({file_format()}, 'UNSUPPORTED') AS file_format"
-        ).join(loaded, "upload_id", "left")
-        empty_libsvm = files.where(f"count IS NULL AND file_format = '{LIBSVM}'").selectExpr("upload_id", "file_name", "'no valid line'")
-        figures = ("count(*) AS n_files", "count_if(count IS NULL) AS n_rejected", "coalesce(sum(count), 0) AS n_rows")
-        together(
-            spark,
-            lambda: rejected.add(number, tables.rejected.union(empty_libsvm)),
-            lambda: report.add(number, files.groupBy(*day).agg(*map(F.expr, figures))),
+        loads = _loads(batch, tables.rows.select("upload_id").union(lines.select("upload_id")))
+        no_lines = rejections(loads.where(f"n_rows = 0 AND file_format = '{LIBSVM}'"), "'no valid line'")
+        days = loads.groupBy(*_DAY).agg(
+            F.expr("count(*) AS n_files"), F.expr("count_if(n_rows = 0) AS n_rejected"), F.expr("sum(n_rows) AS n_rows")
         )
+        together(spark, lambda: rejected.add(number, tables.rejected.union(no_lines)), lambda: report.add(number, days))
 
     return StreamJob(each_batch(uploads, load, output, interval), report.read)
 
 
 def _current_versions(rows: DataFrame) -> DataFrame:
-    """Keep the rows of each file name's highest ``version``."""
-    latest = rows.groupBy("file_name").agg(F.expr("max(version) AS _current"), F.expr("count(*) AS _rows"))
-    return Lookup.measure(latest, ["file_name"], "_rows").join(rows).where("version = _current").drop("_current", "_rows")
+    """Keep the rows of each file name's highest ``_version``."""
+    latest = rows.groupBy("file_name").agg(F.expr("max(_version) AS _current"), F.expr("count(*) AS _rows"))
+    versioned = Lookup.measure(latest, ["file_name"], "_rows").join(rows)
+    return versioned.where("_version = _current").drop("_current", "_rows")
 
 
 def merge_uploads(
@@ -68,10 +77,15 @@ def merge_uploads(
         # The readers hand an upload's id on to its rows, so an id that holds name and time saves a join.
         files = batch.withColumn("upload_id", F.expr("struct(upload_id AS id, file_name, uploaded_at)"))
         scan = scan_tables(files, sheet, columns)
-        # The batch number settles which copy counts if an upload is delivered twice.
-        version = f"struct(upload_id.uploaded_at, upload_id.id, {number}L AS batch) AS version"
-        versioned = scan.rows.selectExpr("upload_id.file_name", "row_no", "upload_id.id AS upload_id", *map(quoted, columns), version)
+        versioned = scan.rows.selectExpr(
+            "upload_id.file_name",
+            "row_no",
+            "upload_id.id AS upload_id",
+            *map(quoted, columns),
+            # The batch number settles which copy counts if an upload is delivered again.
+            f"struct(upload_id.uploaded_at, upload_id.id, {number}L AS batch) AS _version",
+        )
         refused = scan.rejected.withColumn("upload_id", F.expr("upload_id.id"))
         together(spark, lambda: rows.add(number, versioned), lambda: rejected.add(number, refused))
 
-    return StreamJob(each_batch(uploads, merge, output, interval), lambda: rows.read().drop("version"))
+    return StreamJob(each_batch(uploads, merge, output, interval), lambda: rows.read().drop("_version"))

@@ -1,8 +1,10 @@
 """Start streaming queries so that they resume where they stopped."""
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
@@ -30,7 +32,23 @@ class StreamJob:
         return self.read()
 
 
-def each_batch(stream: DataFrame, apply: Callable[[DataFrame, int], None], output: str, interval: str | None) -> StreamingQuery:
+def first_arrivals(stream: DataFrame, key: str) -> DataFrame:
+    """One row per ``key``, however much later a copy comes.
+
+    Spark sends all copies of a key to one task. Thinning them where they are read keeps a flood of
+    copies from filling that task.
+    """
+
+    def thinned(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            yield batch.take(pc.index_in(pc.unique(batch[key]), batch[key]))
+
+    return stream.mapInArrow(thinned, stream.schema).dropDuplicates([key])
+
+
+def each_batch(
+    stream: DataFrame, apply: Callable[[DataFrame, int], None], output: str, interval: str | None
+) -> StreamingQuery:
     """Call ``apply`` with a batch and its number every ``interval``, or without one until all present input is done.
 
     Progress is kept under ``output``, so starting the same job there again resumes it. The last batch

@@ -9,11 +9,12 @@ from pyspark.sql import functions as F
 from classmill.operators.metrics import IS_TESTED, accuracy, confusion_counts
 from classmill.sinks.stored_table import StoredTable, summed
 from classmill.storage import materialize
-from classmill.streaming.job import StreamJob, each_batch
+from classmill.streaming.job import StreamJob, each_batch, first_arrivals
 
 
-def _first_arrivals(predictions: DataFrame, *columns: str) -> DataFrame:
-    return predictions.where(IS_TESTED).selectExpr("pred_id", "run_id", "actual", "predicted", *columns).dropDuplicates(["pred_id"])
+def _tested_once(predictions: DataFrame, *columns: str) -> DataFrame:
+    tested = predictions.where(IS_TESTED).selectExpr("pred_id", "run_id", "actual", "predicted", *columns)
+    return first_arrivals(tested, "pred_id")
 
 
 def keep_confusion_counts(predictions: DataFrame, output: str, interval: str | None = None) -> StreamJob:
@@ -23,20 +24,20 @@ def keep_confusion_counts(predictions: DataFrame, output: str, interval: str | N
     def update(batch: DataFrame, number: int) -> None:
         counts.add(number, confusion_counts(batch, ["run_id"]))
 
-    return StreamJob(each_batch(_first_arrivals(predictions), update, output, interval), counts.read)
+    return StreamJob(each_batch(_tested_once(predictions), update, output, interval), counts.read)
 
 
 def keep_daily_accuracy(predictions: DataFrame, runs: DataFrame, output: str, interval: str | None = None) -> StreamJob:
     """Keep the table ``daily_accuracy`` per kind of model and day of scoring. Late rows correct past days."""
     merge = summed(["model_name", "scored_on"])
     days = StoredTable(predictions.sparkSession, f"{output}/daily_accuracy", merge)
-    dated = _first_arrivals(predictions.where("scored_at IS NOT NULL"), "date(scored_at) AS scored_on")
+    dated = _tested_once(predictions.where("scored_at IS NOT NULL"), "date(scored_at) AS scored_on")
 
     def update(batch: DataFrame, number: int) -> None:
         # Counted first, so that a large run joins as one row per day. Stored, because a join with no runs
         # at all would otherwise skip the batch, and its ids would not be remembered.
-        per_run = materialize(accuracy(batch, ["run_id", "scored_on"]))
-        days.add(number, merge(per_run.join(runs, "run_id").select("model_name", "scored_on", "rows_tested", "n_correct")))
+        per_run = materialize(accuracy(batch, ["run_id", "scored_on"])).join(runs, "run_id")
+        days.add(number, merge(per_run.select("model_name", "scored_on", "rows_tested", "n_correct")))
 
     query = each_batch(dated, update, output, interval)
     return StreamJob(query, lambda: days.read().withColumn("accuracy", F.expr("n_correct / rows_tested")))

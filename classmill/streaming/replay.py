@@ -18,6 +18,8 @@ def replay_table(spark: SparkSession, path: str, n_batches: int = BATCHES) -> Da
     table = spark.read.parquet(path)
     n_files = count_matches(spark, f"{path}/*.parquet")
     if n_files < n_batches:
-        path, n_files = work_folder(spark, "replay"), n_batches * math.ceil(max(1, table.rdd.getNumPartitions()) / n_batches)
+        path = work_folder(spark, "replay")
+        n_files = n_batches * max(1, table.rdd.getNumPartitions())
         table.repartition(n_files).write.parquet(path)
-    return spark.readStream.schema(table.schema).option("maxFilesPerTrigger", math.ceil(n_files / n_batches)).parquet(path)
+    reader = spark.readStream.schema(table.schema).option("maxFilesPerTrigger", math.ceil(n_files / n_batches))
+    return reader.parquet(path)

@@ -7,11 +7,11 @@ from classmill.concurrency import together
 from classmill.functions.sql import quoted
 from classmill.models.classifier import Classifier
 from classmill.models.training import load_classifier
-from classmill.operators.prepare import require_columns
+from classmill.operators.prepare import require_columns, select_columns
 from classmill.sinks.stored_table import StoredTable
 from classmill.sources.records import scan_records
 from classmill.storage import list_names, read_text, write_text
-from classmill.streaming.job import StreamJob, each_batch
+from classmill.streaming.job import StreamJob, each_batch, first_arrivals
 
 _PIN = "model-folder.txt"
 
@@ -28,13 +28,13 @@ def _pinned_classifier(spark: SparkSession, folder: str, output: str) -> Classif
 def score_stream(requests: DataFrame, key: str, model: str, output: str, interval: str | None = None) -> StreamJob:
     """Append one prediction per ``key`` to the table ``scores``, however late or often a request comes."""
     classifier = _pinned_classifier(requests.sparkSession, model, output)
-    require_columns(requests.columns, classifier.encoder.columns)
+    requests = select_columns(requests, [key, *classifier.encoder.columns])
     scores = StoredTable(requests.sparkSession, f"{output}/scores")
 
     def append(batch: DataFrame, number: int) -> None:
         scores.add(number, classifier.score(batch, [key]))
 
-    return StreamJob(each_batch(requests.dropDuplicates([key]), append, output, interval), scores.read)
+    return StreamJob(each_batch(first_arrivals(requests, key), append, output, interval), scores.read)
 
 
 def score_entry_stream(entries: DataFrame, key: str, model: str, output: str, interval: str | None = None) -> StreamJob:
@@ -45,7 +45,11 @@ def score_entry_stream(entries: DataFrame, key: str, model: str, output: str, in
 
     def append(batch: DataFrame, number: int) -> None:
         scan = scan_records(batch, [key], classifier.encoder.roles)
-        together(spark, lambda: scores.add(number, classifier.score(scan.rows, [key])), lambda: rejected.add(number, scan.rejected))
+        together(
+            spark,
+            lambda: scores.add(number, classifier.score(scan.rows, [key])),
+            lambda: rejected.add(number, scan.rejected),
+        )
 
     return StreamJob(each_batch(entries, append, output, interval), scores.read)
 
@@ -63,7 +67,8 @@ def keep_latest_predictions(
     require_columns(requests.columns, [subject, sent_at, *classifier.encoder.columns])
 
     def merge(rows: DataFrame) -> DataFrame:
-        return rows.groupBy(quoted(subject)).agg(F.expr("max(current) AS current"), F.expr("sum(n_requests) AS n_requests"))
+        per_subject = rows.groupBy(quoted(subject))
+        return per_subject.agg(F.expr("max(current) AS current"), F.expr("sum(n_requests) AS n_requests"))
 
     latest, rejected = StoredTable(spark, f"{output}/latest", merge), StoredTable(spark, f"{output}/rejected")
     current = f"struct({quoted(sent_at)}, {quoted(key)}, predicted, probability) AS current"
@@ -77,5 +82,5 @@ def keep_latest_predictions(
         finally:
             batch.unpersist()
 
-    query = each_batch(requests.dropDuplicates([key]), upsert, output, interval)
+    query = each_batch(first_arrivals(requests, key), upsert, output, interval)
     return StreamJob(query, lambda: latest.read().select(quoted(subject), "current.*", "n_requests"))

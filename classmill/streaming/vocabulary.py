@@ -9,7 +9,9 @@ from classmill.sinks.stored_table import StoredTable, summed
 from classmill.streaming.job import StreamJob, each_batch
 
 
-def keep_category_index(rows: DataFrame, task: Task, output: str, split: Split = Split(), interval: str | None = None) -> StreamJob:
+def keep_category_index(
+    rows: DataFrame, task: Task, output: str, split: Split = Split(), interval: str | None = None
+) -> StreamJob:
     """Keep the table ``category_counts`` for the task's features over the training rows.
 
     One new row can shift every index, so only the counts are stored, and reading the job ranks them.

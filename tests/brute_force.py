@@ -25,7 +25,9 @@ def by_frequency(values) -> list:
 
 def as_category(column: pd.Series) -> np.ndarray:
     def text(value) -> str:
-        return "Unknown" if pd.isna(value) else str(value).lower() if isinstance(value, (bool, np.bool_)) else str(value)
+        if pd.isna(value):
+            return "Unknown"
+        return str(value).lower() if isinstance(value, (bool, np.bool_)) else str(value)
 
     return np.array([text(value) for value in column], object)
 
@@ -45,7 +47,8 @@ class Design:
         self.x, self.y = self.encode(self.rows), np.array([self.classes.index(label) for label in labels])
 
     def encode(self, rows: pd.DataFrame) -> np.ndarray:
-        numbers = [np.nan_to_num(rows[name].astype(float), nan=fill, posinf=fill, neginf=fill) for name, fill in self._fills.items()]
+        columns = [(rows[name].to_numpy(float), fill) for name, fill in self._fills.items()]
+        numbers = [np.where(np.isfinite(values), values, fill) for values, fill in columns]
         blocks = [as_category(rows[name])[:, None] == np.array(levels, object) for name, levels in self._levels.items()]
         return np.column_stack([*numbers, *blocks]).astype(float)
 
@@ -95,7 +98,8 @@ def _unpenalised(z: np.ndarray, y: np.ndarray) -> np.ndarray:
 
     for _ in range(40):
         p = softmax(z @ weights.T)
-        hessian = np.block([[z.T @ (z * (p[:, a] * ((a == b) - p[:, b]))[:, None]) for b in free] for a in free]) / len(z)
+        blocks = [[z.T @ (z * (p[:, a] * ((a == b) - p[:, b]))[:, None]) for b in free] for a in free]
+        hessian = np.block(blocks) / len(z)
         gradient = ((p - wanted).T @ z)[1:].ravel() / len(z)
         step = np.zeros_like(weights)
         step[1:] = np.linalg.solve(hessian + 1e-9 * np.eye(len(hessian)), gradient).reshape(len(free), -1)

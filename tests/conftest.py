@@ -15,6 +15,8 @@ def spark(tmp_path_factory):
         "spark.driver.memory": "4g",
         "spark.ui.showConsoleProgress": "false",
         "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("warehouse")),
+        # Keeps the working directory off the workers' path, so tasks run without the package, as on a cluster.
+        "spark.executorEnv.PYTHONSAFEPATH": "1",
         # The inputs are too small to repay the optimising compiler.
         "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC",
     }

@@ -47,13 +47,15 @@ def csv_records(content: bytes) -> list[list[str]]:
 
 def exported_lines(folder) -> list[dict]:
     """The records of all CSV files under a folder, read without Spark."""
-    return [row for file in Path(folder).rglob("*.csv") for row in csv.DictReader(io.StringIO(file.read_bytes().decode()))]
+    texts = [file.read_bytes().decode() for file in Path(folder).rglob("*.csv")]
+    return [row for text in texts for row in csv.DictReader(io.StringIO(text))]
 
 
 def uploads_of(spark, files: dict[str, str | bytes]) -> DataFrame:
     """Uploads numbered from 1 in the order given."""
     contents = [(name, content.encode() if isinstance(content, str) else content) for name, content in files.items()]
-    return local_table(spark, [(number, name, datetime(2025, 1, 1), data) for number, (name, data) in enumerate(contents, 1)], UPLOADS)
+    rows = [(number, name, datetime(2025, 1, 1), data) for number, (name, data) in enumerate(contents, 1)]
+    return local_table(spark, rows, UPLOADS)
 
 
 class Raw(str):
@@ -73,27 +75,35 @@ def workbook(sheets: dict[str, list[list]], shared: bool = True, properties: str
             return f's="1"><v>{(value - date(1899, 12, 30)).days}</v>'
         if not isinstance(value, str):
             return f"><v>{value}</v>"
-        strings.append(f"<si><r><t>{escape(value[:1])}</t></r><r><t>{escape(value[1:])}</t></r><rPh><t>hint</t></rPh></si>")
+        runs = "".join(f"<r><t>{escape(part)}</t></r>" for part in (value[:1], value[1:]))
+        strings.append(f"<si>{runs}<rPh><t>hint</t></rPh></si>")
         return f't="s"><v>{len(strings) - 1}</v>' if shared else f't="inlineStr"><is><t>{escape(value)}</t></is>'
 
     def row(number: int, values: list) -> str:
-        cells = (f'<c r="{chr(65 + place)}{number}" {cell(value)}</c>' for place, value in enumerate(values) if value is not None)
+        written = {f"{chr(65 + place)}{number}": value for place, value in enumerate(values) if value is not None}
+        cells = (f'<c r="{reference}" {cell(value)}</c>' for reference, value in written.items())
         return f'<row r="{number}">{"".join(cells)}</row>'
 
     def links(targets: dict[str, str]) -> str:
-        items = (f'<Relationship Id="{path}" Type="{_LINKS}/{role}" Target="{path}"/>' for path, role in targets.items())
+        items = (f'<Relationship Id="{to}" Type="{_LINKS}/{role}" Target="{to}"/>' for to, role in targets.items())
         return f"<Relationships>{''.join(items)}</Relationships>"
 
     paths = {name: f"worksheets/sheet{len(sheets) - place}.xml" for place, name in enumerate(sheets)}
     data = {name: "".join(row(*numbered) for numbered in enumerate(rows, 1)) for name, rows in sheets.items()}
     tabs = "".join(f'<sheet name="{escape(name)}" r:id="{path}"/>' for name, path in paths.items())
-    formats = '<numFmt numFmtId="164" formatCode="d\\.m\\.yyyy"/><numFmt numFmtId="165" formatCode="[Red]0 &quot;days&quot;"/>'
+    codes = {164: r"d\.m\.yyyy", 165: '[Red]0 "days"'}
+    formats = "".join(f'<numFmt numFmtId="{number}" formatCode="{escape(code)}"/>' for number, code in codes.items())
     styles = "".join(f'<xf numFmtId="{number}"/>' for number in (0, 14, 164, 165))
-    parts = {f"xl/{paths[name]}": f'<worksheet xmlns="{_MAIN}"><sheetData>{xml}</sheetData></worksheet>' for name, xml in data.items()}
+    roles = dict.fromkeys(paths.values(), "worksheet") | {"s.xml": "sharedStrings", "f.xml": "styles"}
+    book = f'<workbook xmlns="{_MAIN}" xmlns:r="{_LINKS}">{properties}<sheets>{tabs}</sheets></workbook>'
+    parts = {
+        f"xl/{paths[name]}": f'<worksheet xmlns="{_MAIN}"><sheetData>{xml}</sheetData></worksheet>'
+        for name, xml in data.items()
+    }
     parts |= {
         "_rels/.rels": links({"/xl/workbook.xml": "officeDocument"}),
-        "xl/_rels/workbook.xml.rels": links(dict.fromkeys(paths.values(), "worksheet") | {"s.xml": "sharedStrings", "f.xml": "styles"}),
-        "xl/workbook.xml": f'<workbook xmlns="{_MAIN}" xmlns:r="{_LINKS}">{properties}<sheets>{tabs}</sheets></workbook>',
+        "xl/_rels/workbook.xml.rels": links(roles),
+        "xl/workbook.xml": book,
         "xl/s.xml": f'<sst xmlns="{_MAIN}">{"".join(strings)}</sst>',
         "xl/f.xml": f'<styleSheet xmlns="{_MAIN}"><numFmts>{formats}</numFmts><cellXfs>{styles}</cellXfs></styleSheet>',
     }
@@ -127,12 +137,14 @@ def sheets_in(content: bytes) -> dict[str, list[dict[int, object]]] | None:
         return date(1899, 12, 30) + timedelta(float(stored)) if 's="1"' in attributes else float(stored)
 
     def cells(row: str) -> dict[int, object]:
-        found = {ord(letter) - 64: value(*rest) for letter, *rest in re.findall(r'(?s)<c r="([A-Z])\d+"([^>]*)>(.*?)</c>', row)}
+        written = re.findall(r'(?s)<c r="([A-Z])\d+"([^>]*)>(.*?)</c>', row)
+        found = {ord(letter) - 64: value(attributes, xml) for letter, attributes, xml in written}
         return {column: item for column, item in found.items() if item is not None}
 
     targets = dict(re.findall(r'Id="([^"]*)"[^>]*Target="([^"]*)"', parts["xl/_rels/workbook.xml.rels"]))
     tabs = re.findall(r'<sheet name="([^"]*)"[^>]*r:id="([^"]*)"', parts["xl/workbook.xml"])
-    return {unescape(name): list(filter(None, map(cells, parts[f"xl/{targets[link]}"].split("</row>")))) for name, link in tabs}
+    rows = {unescape(name): parts[f"xl/{targets[link]}"].split("</row>") for name, link in tabs}
+    return {name: list(filter(None, map(cells, written))) for name, written in rows.items()}
 
 
 def sheet_rows(uploads: pd.DataFrame, sheet: str, columns: dict[str, str]) -> list[tuple]:
@@ -150,5 +162,6 @@ def sheet_rows(uploads: pd.DataFrame, sheet: str, columns: dict[str, str]) -> li
         places = {re.sub("[ /-]", "_", str(name).strip()): column for column, name in reversed(header.items())}
         if set(columns) <= set(places):
             for number, cells in enumerate(data, 1):
-                rows.append((upload.upload_id, number, *(typed(cells.get(places[name]), kind) for name, kind in columns.items())))
+                values = [typed(cells.get(places[name]), kind) for name, kind in columns.items()]
+                rows.append((upload.upload_id, number, *values))
     return rows

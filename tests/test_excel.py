@@ -73,7 +73,7 @@ def test_sheets_are_listed_in_tab_order(spark):
 
 
 def test_columns_are_described_by_the_kinds_of_their_values(spark):
-    sheet = [["a", None, 2024, " b", "c", "d"], [1, "no header", ERROR, True, "x", date(2024, 1, 1)], [2, None, None, 1]]
+    sheet = [["a", None, 2024, " b", "c", "d"], [1, "stray", ERROR, True, "x", date(2024, 1, 1)], [2, None, None, 1]]
     found = excel.infer_sheet_columns(uploads_of(spark, {"a.xlsx": workbook({"empty": [], "s": sheet})}))
     assert [row[2:] for row in rows_of(found)] == [
         (1, "a", "number", 2),

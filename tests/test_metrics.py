@@ -65,9 +65,10 @@ def test_areas_hold_for_bunched_tied_and_one_sided_scores(spark, many_partitions
         "negatives": (np.zeros(5, int), signal[:5]),
         "positives": (np.ones(5, int), signal[:5]),
     }
-    frames = [pd.DataFrame({"run": name, "actual": classes, "score": scores}) for name, (classes, scores) in runs.items()]
+    frames = [pd.DataFrame({"run": name, "actual": run[0], "score": run[1]}) for name, run in runs.items()]
     unusable = [("tied", 2, 0.5), ("tied", 1, math.nan), ("tied", 0, math.inf), ("tied", None, 0.5), ("none", 1, None)]
-    rows = spark.createDataFrame(pd.concat(frames)).union(local_table(spark, unusable, "run string, actual int, score double"))
+    rows = local_table(spark, unusable, "run string, actual int, score double")
+    rows = rows.union(spark.createDataFrame(pd.concat(frames)))
     found = {run: figures for run, *figures in measure(rows, ["run"]).collect()}
     assert set(found) == set(runs)
     for name, (classes, scores) in runs.items():

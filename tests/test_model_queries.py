@@ -1,6 +1,6 @@
 """Queries that fit a model, held against converged regressions, exhaustive trees and brute-force neighbours."""
 
-from dataclasses import replace
+from dataclasses import astuple, replace
 from types import SimpleNamespace
 
 import numpy as np
@@ -8,9 +8,9 @@ import pandas as pd
 import pytest
 
 from classmill.operators.prepare import Roles, Task
-from classmill.queries import comparisons, jobs, neighbors, reading, regression, streams, trees
+from classmill.queries import comparisons, jobs, neighbors, reading_sql, regression, streams, trees
 from classmill.queries import datasets as data
-from classmill.queries.statements import parsed_lines_sql
+from classmill.queries.shared_sql import VALID_LINES_SQL
 from tests import brute_force as exact
 from tests.brute_force import Design, Logistic, Tree
 from tests.support import sheet_rows
@@ -33,6 +33,16 @@ def converged(design, *penalty: float) -> Logistic:
     return Logistic.fit(*sides(design)[:2], *penalty)
 
 
+def accuracy_and_auc(y: np.ndarray, shares: np.ndarray) -> tuple[float, float]:
+    return exact.accuracy(y, shares), exact.auc(y, shares[:, 1])
+
+
+def lateness_error(found: pd.DataFrame, late: Design, requests: pd.DataFrame) -> float:
+    """How far ``p_late`` is from the converged fit's on average. Unseen values have no single right answer."""
+    errors = np.abs(found.p_late - converged(late).shares(late.encode(requests))[:, 1])
+    return errors[late.all_seen(requests)].mean()
+
+
 def binary_model(coefficients: pd.DataFrame, design: Design) -> Logistic:
     by_term = coefficients.set_index("term").coefficient
     assert sorted(by_term.index) == sorted(["(intercept)", *design.terms])
@@ -67,7 +77,7 @@ def requests(table):
 @pytest.fixture(scope="module")
 def sensors(table):
     rows = table("sensor_vectors")
-    complete = rows.features.map(lambda numbers: numbers is not None and len(numbers) == 32 and np.isfinite(numbers).all())
+    complete = rows.features.map(lambda found: found is not None and len(found) == 32 and np.isfinite(found).all())
     return ready_made(rows[complete & rows.label.notna()], ["vec_id"])
 
 
@@ -75,9 +85,9 @@ def sensors(table):
 def uploaded(duck, table):
     """The labelled rows in the uploads of each format."""
     names = [*ROW_KEYS, *data.RENEWAL_COLUMNS]
-    texts = pd.DataFrame(duck.sql(reading.RENEWAL_ROWS_SQL).fetchall(), columns=names)
+    texts = pd.DataFrame(duck.sql(reading_sql.RENEWAL_ROWS_SQL).fetchall(), columns=names)
     sheets = pd.DataFrame(sheet_rows(table("uploads"), "train", data.RENEWAL_COLUMNS), columns=names)
-    vectors = duck.sql(f"FROM ({reading.DENSE_VECTORS_SQL}) WHERE label >= 0 AND label = trunc(label)").df()
+    vectors = duck.sql(f"FROM ({reading_sql.DENSE_VECTORS_SQL}) WHERE label >= 0 AND label = trunc(label)").df()
     return {
         "csv": Design(texts, Task(ROW_KEYS, "renewed"), data.RENEWAL),
         "excel": Design(sheets, Task(ROW_KEYS, "support_tier"), data.RENEWAL),
@@ -122,7 +132,8 @@ def test_tree_jobs_match_an_exhaustive_tree(result, uploaded, job, file_format,
     x, y, x_test, y_test = sides(uploaded[file_format])
     shares = checked_shares(result(job, "upload_id", number), uploaded[file_format])
     assert len(np.unique(shares, axis=0)) <= 32
-    assert floor < exact.accuracy(y_test, shares) == pytest.approx(exact.accuracy(y_test, Tree.fit(x, y, 5).shares(x_test)), abs=0.07)
+    exhaustive = exact.accuracy(y_test, Tree.fit(x, y, 5).shares(x_test))
+    assert floor < exact.accuracy(y_test, shares) == pytest.approx(exhaustive, abs=0.07)
 
 
 def test_neighbour_job_on_workbooks_is_exact(result, uploaded):
@@ -144,7 +155,8 @@ def test_table_flow_gives_the_converged_confusion_matrix(result, outcome):
 
 def test_vector_flow_runs_all_three_models(result, sensors):
     x, y, x_test, y_test = sides(sensors)
-    predicted = {name: rows.predicted.to_numpy() for name, rows in result(jobs.classify_vectors, "vec_id").groupby("model_name")}
+    found = result(jobs.classify_vectors, "vec_id")
+    predicted = {name: rows.predicted.to_numpy() for name, rows in found.groupby("model_name")}
     assert (predicted["KNN"] == exact.vote_shares(x, y, x_test).argmax(axis=1)).all()
     assert exact.accuracy(predicted["Logistic Regression"], converged(sensors).shares(x_test)) >= 0.97
     assert (predicted["Logistic Regression"] == y_test).mean() > 0.80
@@ -159,8 +171,9 @@ def test_saved_settings_are_run_as_saved(result, table):
     defaults = {"train_ratio": 0.7, "split_salt": 42, "reg_param": 0, "elastic_net": 0, "max_depth": 5, "neighbors": 5}
     for run in found[found.status == "done"].fillna(defaults).itertuples():
         chosen = data.GRAIN.features if run.feature_names is None else run.feature_names
-        roles = Roles(*(tuple(name for name in names if name in chosen) for names in (data.GRAIN.numeric, data.GRAIN.categorical)))
-        x, y, x_test, y_test = sides(Design(table("grain_samples"), data.VARIETY, roles, run.train_ratio, int(run.split_salt)))
+        roles = Roles(*(tuple(name for name in names if name in chosen) for names in astuple(data.GRAIN)))
+        design = Design(table("grain_samples"), data.VARIETY, roles, run.train_ratio, int(run.split_salt))
+        x, y, x_test, y_test = sides(design)
         if run.model_name == "KNN":
             shares, tolerance = exact.vote_shares(x, y, x_test, int(run.neighbors)), 1e-12
         elif run.model_name == "Decision Tree":
@@ -176,15 +189,16 @@ def test_requests_are_scored_once_by_the_saved_regression(result, late, requests
     found = result(query, "request_id")
     assert found.request_id.tolist() == requests.request_id.tolist()
     assert (found.predicted_late == (found.p_late > 0.5)).all()
-    assert np.abs(found.p_late - converged(late).shares(late.encode(requests))[:, 1])[late.all_seen(requests)].mean() < 0.01
+    assert lateness_error(found, late, requests) < 0.01
 
 
 def test_each_shipment_keeps_its_latest_request(result, late, requests):
     found = result(streams.stream_latest_prediction, "tracking_no")
     history = requests.sort_values(["tracking_no", "sent_at", "request_id"], na_position="first").groupby("tracking_no")
     current = history.tail(1)
-    assert (found.request_id.tolist(), found.n_requests.tolist()) == (current.request_id.tolist(), history.size().tolist())
-    assert np.abs(found.p_late - converged(late).shares(late.encode(current))[:, 1])[late.all_seen(current)].mean() < 0.01
+    assert found.request_id.tolist() == current.request_id.tolist()
+    assert found.n_requests.tolist() == history.size().tolist()
+    assert lateness_error(found, late, current) < 0.01
 
 
 def test_requests_are_scored_by_the_saved_tree(result, handling, requests):
@@ -195,7 +209,8 @@ def test_requests_are_scored_by_the_saved_tree(result, handling, requests):
 
 
 def test_unlabelled_rows_get_the_converged_prediction(result, handling, table):
-    found, rows = result(jobs.score_unlabelled_rows, "row_id"), table("shipments").query("handling.isna()").sort_values("row_id")
+    found = result(jobs.score_unlabelled_rows, "row_id")
+    rows = table("shipments").query("handling.isna()").sort_values("row_id")
     shares = converged(handling).shares(handling.encode(rows))
     assert found.row_id.tolist() == rows.row_id.tolist()
     assert exact.accuracy(found.predicted.map(handling.classes.index).to_numpy(), shares) >= 0.97
@@ -204,12 +219,13 @@ def test_unlabelled_rows_get_the_converged_prediction(result, handling, table):
 
 def test_binary_coefficients_reach_the_lowest_loss(result, late):
     x, y, _, _ = sides(late)
-    assert binary_model(result(regression.logreg_binary, "term"), late).objective(x, y) < converged(late).objective(x, y) + 0.001
+    found = binary_model(result(regression.logreg_binary, "term"), late)
+    assert found.objective(x, y) < converged(late).objective(x, y) + 0.001
 
 
 def test_softmax_coefficients_reach_the_lowest_loss(result, handling):
     x, y, _, _ = sides(handling)
-    weights = result(regression.logreg_multinomial, "term").pivot(index="class_name", columns="term", values="coefficient")
+    weights = result(regression.logreg_multinomial, "term").set_index(["class_name", "term"]).coefficient.unstack()
     found = Logistic(weights.loc[handling.classes, ["(intercept)", *handling.terms]].to_numpy())
     assert found.objective(x, y) < converged(handling).objective(x, y) + 0.002
 
@@ -231,7 +247,7 @@ def test_ridge_keeps_every_lane_and_shipper(result, table):
 
 
 def test_lasso_on_sparse_lines_reaches_its_minimum(result, duck):
-    lines = duck.sql(f"FROM {parsed_lines_sql('libsvm_lines', 'line_text')} WHERE status = 'valid'").df()
+    lines = duck.sql(f"FROM {VALID_LINES_SQL}").df()
     lines, found = lines[exact.trains(lines[["line_id"]])], result(regression.logreg_lasso_sparse, "feature_index")
     used = np.unique(np.concatenate(lines.places.tolist()))
     x, y = np.zeros((len(lines), len(used))), (lines.label > 0).to_numpy(int)
@@ -244,11 +260,13 @@ def test_lasso_on_sparse_lines_reaches_its_minimum(result, duck):
 
 def test_every_shipper_gets_its_own_minimum(result, late):
     found = result(regression.logreg_per_shipper, "shipper_id").set_index("shipper_id")
-    groups = {shipper: rows.index for shipper, rows in late.rows[late.train].groupby("shipper_id") if np.ptp(late.y[rows.index])}
+    shippers = late.rows[late.train].groupby("shipper_id")
+    groups = {shipper: rows.index for shipper, rows in shippers if np.ptp(late.y[rows.index])}
     assert found.n_train.to_dict() == {shipper: len(rows) for shipper, rows in groups.items()}
     for shipper, rows in groups.items():
         x, y, (_, intercept, *weights) = late.x[rows, :4], late.y[rows], found.loc[shipper]
-        assert Logistic.binary(intercept, weights).objective(x, y, 0.01) < Logistic.fit(x, y, 0.01).objective(x, y, 0.01) + 1e-6
+        lowest = Logistic.fit(x, y, 0.01).objective(x, y, 0.01)
+        assert Logistic.binary(intercept, weights).objective(x, y, 0.01) < lowest + 1e-6
 
 
 def test_tree_rules_route_the_training_rows(result, outcome):
@@ -298,9 +316,14 @@ def test_approximate_votes_nearly_always_agree(result, late_votes):
 def test_models_are_compared_on_one_split(result, late, late_votes):
     x, y, x_test, y_test = sides(late)
     found = result(comparisons.model_comparison, "model_name").set_index("model_name")
-    models = {"Logistic Regression": converged(late).shares(x_test), "Decision Tree": Tree.fit(x, y, 5).shares(x_test), "KNN": late_votes}
+    models = {
+        "Logistic Regression": converged(late).shares(x_test),
+        "Decision Tree": Tree.fit(x, y, 5).shares(x_test),
+        "KNN": late_votes,
+    }
     for name, shares in models.items():
-        wanted = (len(y_test), exact.accuracy(y_test, shares), exact.weighted_f1(y_test, shares.argmax(axis=1)), exact.auc(y_test, shares[:, 1]))
+        accuracy, auc = accuracy_and_auc(y_test, shares)
+        wanted = (len(y_test), accuracy, exact.weighted_f1(y_test, shares.argmax(axis=1)), auc)
         assert tuple(found.loc[name]) == pytest.approx(wanted, abs=0.02)
 
 
@@ -309,8 +332,9 @@ def test_depth_sweep_follows_an_exhaustive_tree(result, outcome):
     found, deepest = result(comparisons.tree_depth_sweep, "max_depth"), Tree.fit(x, y, 20)
     assert found.max_depth.tolist() == [2, 3, 5, 8, 12, 20] and (found.n_leaves <= 2**found.max_depth).all()
     for row in found.itertuples():
-        wanted = [exact.accuracy(labels, deepest.shares(inputs, row.max_depth)) for inputs, labels in ((x, y), (x_test, y_test))]
-        assert [row.rows_tested, row.train_accuracy, row.test_accuracy] == pytest.approx([len(y_test), *wanted], abs=0.03)
+        assert row.rows_tested == len(y_test)
+        assert abs(row.train_accuracy - exact.accuracy(y, deepest.shares(x, row.max_depth))) <= 0.03
+        assert abs(row.test_accuracy - exact.accuracy(y_test, deepest.shares(x_test, row.max_depth))) <= 0.03
 
 
 def test_penalty_grid_reaches_each_minimum(result, late):
@@ -321,7 +345,7 @@ def test_penalty_grid_reaches_each_minimum(result, late):
         best = converged(late, row.reg_param, row.elastic_net)
         shares = best.shares(x_test)
         assert row.objective == pytest.approx(best.objective(x, y, row.reg_param, row.elastic_net), abs=0.001)
-        assert (row.accuracy, row.auc) == pytest.approx((exact.accuracy(y_test, shares), exact.auc(y_test, shares[:, 1])), abs=0.01)
+        assert (row.accuracy, row.auc) == pytest.approx(accuracy_and_auc(y_test, shares), abs=0.01)
 
 
 def test_loss_falls_with_the_iteration_limit(result, sensors):
@@ -349,13 +373,15 @@ def test_each_feature_is_dropped_in_turn(result, late):
     for row in found.itertuples():
         kept = [term.partition("=")[0] != row.dropped for term in late.terms]
         shares = Logistic.fit(x[:, kept], y).shares(x_test[:, kept])
-        assert (row.accuracy, row.auc) == pytest.approx((exact.accuracy(y_test, shares), exact.auc(y_test, shares[:, 1])), abs=0.005)
+        assert (row.accuracy, row.auc) == pytest.approx(accuracy_and_auc(y_test, shares), abs=0.005)
 
 
 def test_results_are_broken_down_by_shipper(result, late):
     _, _, x_test, y_test = sides(late)
-    found, predicted = result(comparisons.accuracy_by_shipper, "shipper_id"), converged(late).shares(x_test).argmax(axis=1)
-    counts = pd.DataFrame({"rows_tested": 1, "n_late": y_test, "n_predicted_late": predicted, "n_correct": predicted == y_test})
+    found = result(comparisons.accuracy_by_shipper, "shipper_id")
+    predicted = converged(late).shares(x_test).argmax(axis=1)
+    counts = pd.DataFrame({"rows_tested": 1, "n_late": y_test, "n_predicted_late": predicted})
+    counts["n_correct"] = predicted == y_test
     wanted = counts.groupby(late.rows.shipper_id[late.test].to_numpy()).sum()
     assert found.shipper_id.tolist() == wanted.index.tolist()
     differences = np.abs(found[wanted.columns].to_numpy() - wanted.to_numpy()).sum(axis=0)

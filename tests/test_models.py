@@ -44,12 +44,14 @@ def test_a_loaded_model_scores_like_the_fitted_one(spark, tmp_path, with_untrain
 @pytest.mark.parametrize("model", MODEL_NAMES)
 def test_a_single_class_is_always_predicted(spark, model):
     examples = table_examples(spark.range(30).selectExpr("id", "id AS x", "'only' AS t"), TASK)
-    assert {row[1:] for row in rows_of(fit_classifier(examples, Settings(model)).test(examples))} == {("only", "only", (1.0,))}
+    predictions = fit_classifier(examples, Settings(model)).test(examples)
+    assert {row[1:] for row in rows_of(predictions)} == {("only", "only", (1.0,))}
 
 
 @pytest.mark.parametrize(("positive", "sign"), [("only", 1), ("other", -1)])
 def test_log_odds_of_a_single_class_are_finite(spark, positive, sign):
-    examples = table_examples(spark.range(30).selectExpr("id", "id AS x", "'only' AS t"), replace(TASK, positive=positive))
+    rows = spark.range(30).selectExpr("id", "id AS x", "'only' AS t")
+    examples = table_examples(rows, replace(TASK, positive=positive))
     assert dict(fit_classifier(examples).log_odds(spark).collect()) == {"(intercept)": sign * 37, "x": 0}
 
 
@@ -71,24 +73,28 @@ def test_too_few_rows_and_too_many_classes_are_refused(spark, monkeypatch):
         table_examples(rows, TASK)
 
 
-@pytest.mark.parametrize("broken", [{"model": "Forest"}, {"train_ratio": 1.0}, {"reg_param": float("nan")}, {"neighbors": 0}])
+@pytest.mark.parametrize("broken", [{"model": "Forest"}, {"train_ratio": 1.0}, {"reg_param": np.nan}, {"neighbors": 0}])
 def test_settings_that_cannot_work_are_refused(broken):
     with pytest.raises(ValueError, match=next(iter(broken))):
         Settings(**broken)
 
 
-@pytest.mark.parametrize(("k", "predicted", "shares"), [(1, 2, [1, 0, 0]), (2, 2, [1 / 2, 1 / 2, 0]), (3, 5, [1 / 3, 2 / 3, 0])])
+@pytest.mark.parametrize(
+    ("k", "predicted", "shares"), [(1, 2, [1, 0, 0]), (2, 2, [1 / 2, 1 / 2, 0]), (3, 5, [1 / 3, 2 / 3, 0])]
+)
 def test_ties_go_to_the_smaller_key_and_then_the_first_class(spark, k, predicted, shares):
     schema = "id int, features array<float>, label int"
     corners = local_table(spark, [(4, [2, 2], 7), (3, [0, 2], 5), (2, [2, 0], 5), (1, [0, 0], 2)], schema)
-    classifier = fit_classifier(vector_examples(corners, ["id"], DenseEncoder(2), EVERYTHING), Settings(KNN, neighbors=k))
+    examples = vector_examples(corners, ["id"], DenseEncoder(2), EVERYTHING)
+    classifier = fit_classifier(examples, Settings(KNN, neighbors=k))
     assert classifier.score(local_table(spark, [(0, [1, 1], None)], schema), ["id"]).first() == (0, predicted, shares)
 
 
 def test_sparse_inputs_cost_only_the_indices_in_use(spark, tmp_path):
     schema = "id int, label int, indices array<int>, feature_values array<double>"
     rows = local_table(spark, [(n, n % 2, [2**31 - 2 if n % 2 else 5], [1.0]) for n in range(20)], schema)
-    fit_classifier(vector_examples(rows, ["id"], SparseEncoder.fit(rows)), Settings(reg_param=0.1)).save(spark, str(tmp_path))
+    examples = vector_examples(rows, ["id"], SparseEncoder.fit(rows))
+    fit_classifier(examples, Settings(reg_param=0.1)).save(spark, str(tmp_path))
     classifier = load_classifier(spark, str(tmp_path))
     records = local_table(spark, [(0, None, [0, 5, 6], [9.0, 1.0, 9.0]), (1, None, [7, 2**31 - 2], [9.0, 1.0])], schema)
     assert classifier.encoder.width == 2
@@ -99,13 +105,15 @@ def test_sparse_inputs_cost_only_the_indices_in_use(spark, tmp_path):
 def test_every_group_reaches_its_own_minimum(spark, rows_per_task):
     draw = np.random.default_rng(8)
     groups = np.repeat(["heavy", "separable", "small", "pair", "one class", "single"], [900, 300, 40, 2, 150, 1])
-    numbers = np.column_stack([draw.lognormal(5, 2, len(groups)), draw.normal(size=len(groups)), np.full(len(groups), 0.1)])
+    n_rows = len(groups)
+    numbers = np.column_stack([draw.lognormal(5, 2, n_rows), draw.normal(size=n_rows), np.full(n_rows, 0.1)])
     late = numbers[:, 1] + draw.normal(size=len(groups)) * (groups != "separable") > 0.5
     late[groups == "pair"], late[groups == "one class"] = [True, False], True
     rows = spark.createDataFrame(pd.DataFrame({"group": groups, "label": late, "numbers": numbers.tolist()}))
     rows = rows.union(rows.selectExpr("NULL", "label", "numbers"))
     found = {row.group: row for row in fit_per_group(rows, 3, 0.01, rows_per_task).collect()}
-    assert {name: row.n_train for name, row in found.items()} == {"heavy": 900, "separable": 300, "small": 40, "pair": 2}
+    sizes = {name: row.n_train for name, row in found.items()}
+    assert sizes == {"heavy": 900, "separable": 300, "small": 40, "pair": 2}
     for name, row in found.items():
         x, y = numbers[groups == name], late[groups == name].astype(int)
         reached = Logistic.binary(row.intercept, row.coefficients).objective(x, y, 0.01)

@@ -113,7 +113,8 @@ def test_partitioned_search_finds_the_exact_neighbours(spark, as_points, shape,
 
 
 def test_a_row_that_shares_no_index_beats_shorter_opposed_ones(spark):
-    train, queries = np.array([[0, -1, 0, 0], [0, -1.5, 0, 0], [0, 0, 2, 0], [0, 0, 0, 2.5]]), np.array([[0.0, 4, 0, 0]])
+    train = np.array([[0, -1, 0, 0], [0, -1.5, 0, 0], [0, 0, 2, 0], [0, 0, 0, 2.5]])
+    queries = np.array([[0.0, 4, 0, 0]])
     index = build_index(spark.createDataFrame(keyed(sparse_points(train))), 2, limits=CELLS)
     assert_exact(searched(spark, index, keyed(sparse_points(queries))), train, queries, 2)
 
@@ -127,7 +128,8 @@ def test_groups_of_any_size_are_searched_apart(spark):
         return keyed(mixed_points(points)).sort_by("label").append_column("group", pa.array(groups))
 
     index = build_index(spark.createDataFrame(grouped(train, train_groups)), 3, limits=CELLS)
-    for query, group, found in zip(queries, query_groups, searched(spark, index, grouped(queries, query_groups)), strict=True):
+    results = searched(spark, index, grouped(queries, query_groups))
+    for query, group, found in zip(queries, query_groups, results, strict=True):
         members = np.flatnonzero(train_groups == group)
         wanted = members[nearest(train[members], [query], min(3, len(members)))[0][0]] if len(members) else []
         assert [neighbor["label"] for neighbor in found] == list(wanted)
@@ -136,7 +138,8 @@ def test_groups_of_any_size_are_searched_apart(spark):
 def test_a_short_reach_keeps_its_promise(spark):
     draw = np.random.default_rng(6)
     train, queries = drawn("clumps", 6000, draw), drawn("clumps", 200, draw)
-    index = build_index(spark.createDataFrame(keyed(mixed_points(train))), 5, reach=0.35, limits=Limits(0, min_cell_rows=1500))
+    limits = Limits(broadcast_bytes=0, min_cell_rows=1500)
+    index = build_index(spark.createDataFrame(keyed(mixed_points(train))), 5, reach=0.35, limits=limits)
     found = np.sqrt([[n["squared"] for n in row] for row in searched(spark, index, keyed(mixed_points(queries)))])
     true_distances = nearest(train, queries, 5)[1]
     assert (found <= true_distances[:, 4:]).mean() >= 0.9

@@ -7,9 +7,9 @@ from datetime import date
 import numpy as np
 import pytest
 
-from classmill.queries import cleaning, evaluation, reading, streams
+from classmill.queries import cleaning, evaluation, evaluation_sql, reading, reading_sql, streams
 from classmill.queries import datasets as data
-from classmill.queries.statements import parsed_lines_sql
+from classmill.queries.shared_sql import VALID_LINES_SQL
 from classmill.sources.uploads import FORMAT_OF_SUFFIX
 from tests.brute_force import as_category
 from tests.support import csv_records, rows_of, sheet_rows, sheets_in
@@ -24,12 +24,13 @@ def workbooks(table):
 
 @pytest.fixture(scope="module")
 def renewal_rows(table, duck):
-    return duck.sql(reading.RENEWAL_ROWS_SQL).fetchall() + sheet_rows(table("uploads"), "train", data.RENEWAL_COLUMNS)
+    from_sheets = sheet_rows(table("uploads"), "train", data.RENEWAL_COLUMNS)
+    return duck.sql(reading_sql.RENEWAL_ROWS_SQL).fetchall() + from_sheets
 
 
 @pytest.fixture(scope="module")
 def valid_lines(duck):
-    return Counter(row[0] for row in duck.sql(reading.SPARSE_VECTORS_SQL).fetchall())
+    return Counter(row[0] for row in duck.sql(reading_sql.SPARSE_VECTORS_SQL).fetchall())
 
 
 def test_workbooks_are_scanned(spark, folder, table):
@@ -131,7 +132,7 @@ def test_cardinality_estimates_are_close(result, table):
 
 
 def test_random_split_loses_no_line_and_repeats(result, duck):
-    lines = duck.sql(f"SELECT line_text FROM {parsed_lines_sql('libsvm_lines', 'line_text')} WHERE status = 'valid'")
+    lines = duck.sql(f"SELECT line_text FROM {VALID_LINES_SQL}")
     copies, found = Counter(text for (text,) in lines.fetchall()), result(cleaning.random_split_keyless, "line_text")
     assert dict(zip(found.line_text, found.n_lines, strict=True)) == copies
     assert (found.n_train + found.n_test == found.n_lines).all()
@@ -140,5 +141,5 @@ def test_random_split_loses_no_line_and_repeats(result, duck):
 
 
 def test_binned_areas_are_close_to_the_exact_ones(result, duck):
-    wanted = duck.sql(evaluation.ROC_AREAS_SQL).df().sort_values("run_id").to_numpy(float)
+    wanted = duck.sql(evaluation_sql.ROC_AREAS_SQL).df().sort_values("run_id").to_numpy(float)
     assert result(evaluation.roc_auc_binned, "run_id").to_numpy(float) == pytest.approx(wanted, abs=0.005, nan_ok=True)

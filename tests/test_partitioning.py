@@ -31,8 +31,7 @@ def test_running_totals_need_no_group(spark, many_partitions):
 
 def test_a_large_lookup_spreads_its_heavy_keys(spark, monkeypatch, many_partitions):
     monkeypatch.setattr(partitioning, "BROADCAST_BYTES", 0)
-    monkeypatch.setattr(partitioning, "HOT_KEYS", 2)
-    rows = skewed(spark)
+    rows = skewed(spark).repartition(32, "id")
     lookup = Lookup.measure(rows.where("key < 50").groupBy("key").count(), ["key"], "count")
     found = lookup.join(rows).withColumn("task", F.spark_partition_id()).toPandas()
     wanted = found.groupby("key").id.transform("size").where(found.key < 50)

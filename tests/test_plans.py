@@ -1,6 +1,7 @@
 """What whole jobs leave behind, from Python and from the command line. All files are made up for these tests."""
 
 import json
+from dataclasses import replace
 
 import pytest
 
@@ -14,17 +15,19 @@ from classmill.plans.per_group import classify_each_group
 from classmill.plans.scoring import fill_missing_labels
 from classmill.settings import KNN, TREE, Settings
 from classmill.sources.tables import local_table
+from classmill.sources.uploads import ROW_KEYS
 from tests.support import exported_lines, report_in, rows_of, uploads_of, workbook
 
 HEADER = ["the kind", "unit price", "label", "a.b"]
-RECORDS = [["cheap" if number % 3 else "dear", number % 7 + (0 if number % 3 else 50), "x", number % 2] for number in range(60)]
+RECORDS = [["cheap" if n % 3 else "dear", n % 7 + (0 if n % 3 else 50), "x", n % 2] for n in range(60)]
 CSV_TEXT = "\n".join(",".join(map(str, row)) for row in [HEADER, *RECORDS])
 
 
 def test_a_job_reports_exports_and_sets_aside(spark, tmp_path):
     files = uploads_of(spark, {"good.csv": CSV_TEXT, "other.csv": "a,b\n1,2\n"})
     columns = {"the_kind": "string", "unit_price": "double", "label": "string"}
-    run = classify_csv_uploads(files, columns, "the_kind", None, str(tmp_path), Settings(TREE))
+    task = Task(ROW_KEYS, "the_kind")
+    run = classify_csv_uploads(files, columns, task, str(tmp_path), Settings(TREE))
     report, lines = report_in(tmp_path), exported_lines(tmp_path)
     assert [report[name] for name in ("file_format", "n_rows", "n_columns")] == ["CSV", 60, 3]
     assert (report["numeric_features"], report["categorical_features"]) == (["unit_price"], ["label"])
@@ -34,9 +37,9 @@ def test_a_job_reports_exports_and_sets_aside(spark, tmp_path):
     assert list(lines[0]) == ["upload_id", "row_no", "Actual", "Predicted", "Probability"]
     assert [row.file_name for row in spark.read.parquet(f"{tmp_path}/rejected").collect()] == ["other.csv"]
     with pytest.raises(FileExistsError):
-        classify_csv_uploads(files, columns, "the_kind", None, str(tmp_path))
+        classify_csv_uploads(files, columns, task, str(tmp_path))
     with pytest.raises(ValueError, match="at least one feature"):
-        classify_csv_uploads(files, columns, "the_kind", [], str(tmp_path / "new"))
+        classify_csv_uploads(files, columns, replace(task, features=[]), str(tmp_path / "new"))
 
 
 def test_libsvm_labels_index_the_probabilities(spark, tmp_path):
@@ -90,7 +93,7 @@ def settings_table(spark, *changes: dict):
 
 def test_every_broken_limit_is_named(spark):
     allowed = [{}, {"train_ratio": 0.5, "max_iter": 300, "neighbors": 25}, {"train_ratio": 0.9, "feature_names": ["y"]}]
-    broken = [{"model_name": "knn"}, {"feature_names": []}, {"feature_names": ["x", None]}, {"feature_names": ["x", "x"]}]
+    broken = [{"model_name": "knn"}, *({"feature_names": names} for names in ([], ["x", None], ["x", "x"]))]
     broken += [{"train_ratio": float("nan")}, {"reg_param": float("inf")}, {"split_salt": 0, "max_depth": 21}]
     checked = saved_settings.check_settings(settings_table(spark, *allowed, *broken), ["x", "y"]).collect()
     named = [row.reason and [rule.split()[0] for rule in row.reason.split("; ")] for row in checked]
@@ -109,7 +112,8 @@ def test_saved_settings_resume_without_repeating_runs(spark, tmp_path, monkeypat
 
     def run(*depths: int):
         saved = settings_table(spark, *({"model_name": TREE, "max_depth": depth} for depth in depths))
-        return rows_of(saved_settings.run_saved_settings(saved, table, task, str(tmp_path)).select("setting_id", "status"))
+        results = saved_settings.run_saved_settings(saved, table, task, str(tmp_path))
+        return rows_of(results.select("setting_id", "status"))
 
     monkeypatch.setattr(saved_settings, "fit_classifier", watched_fit)
     with pytest.raises(RuntimeError, match="made-up stop"):
@@ -118,7 +122,8 @@ def test_saved_settings_resume_without_repeating_runs(spark, tmp_path, monkeypat
     assert run(2, 3, 40) == [(0, "done"), (1, "done"), (2, "rejected")]
     assert run(2, 3, 4) == [(0, "done"), (1, "done"), (2, "done")]
     assert fitted == [2, 3, 4]
-    assert list(exported_lines(tmp_path / "predictions" / "setting-1")[0]) == ["id", "Actual", "Predicted", "Probability"]
+    exported = exported_lines(tmp_path / "predictions" / "setting-1")
+    assert list(exported[0]) == ["id", "Actual", "Predicted", "Probability"]
 
 
 @pytest.fixture

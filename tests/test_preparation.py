@@ -139,7 +139,12 @@ def test_a_saved_encoder_lays_out_new_records(spark, tmp_path, monkeypatch, look
     if lookup == "shuffled":
         monkeypatch.setattr(partitioning, "BROADCAST_BYTES", 0)
     schema = "id int, point double, label string, `a.b` boolean"
-    train = [(1, 10.5, "air", True, "x"), (2, None, None, True, "y"), (3, 20.5, "Unknown", True, "x"), (4, 30.0, "it's", False, "y")]
+    train = [
+        (1, 10.5, "air", True, "x"),
+        (2, None, None, True, "y"),
+        (3, 20.5, "Unknown", True, "x"),
+        (4, 30.0, "it's", False, "y"),
+    ]
     examples = table_examples(local_table(spark, train, f"{schema}, t string"), Task(["id"], "t"), EVERYTHING)
     examples.encoder.save(spark, str(tmp_path))
     encoder = Encoder.load(spark, str(tmp_path))

@@ -15,12 +15,18 @@ from classmill.storage import materialize, shared_root, work_folder
 from tests.support import rows_of
 
 # Made-up text that is hard on CSV.
-AWKWARD_TEXTS = [" padded ", 'a "quote", a comma', "two\nlines", "crlf\r\ninside", "cr\ronly", "back\\slash\\", '"', "#1", "e\u0301"]
+AWKWARD_TEXTS = [" padded ", 'a "quote", a comma', "l\nf", "cr\r\nlf", "c\rr", "back\\slash\\", '"', "#1", "é"]
 
 
 def test_an_export_reads_back_whole_and_replaces_the_one_before(spark, tmp_path):
-    rows = [(1, 7, 0, 1, [0.1 + 0.2, 1e-300]), (2, 7, None, None, None), (3, -8, 1, 1, [math.nan, None, -math.inf]), (4, 9, 1, 0, [])]
-    predictions = local_table(spark, rows, "pred_id bigint, run_id bigint, actual int, predicted int, probability array<double>")
+    rows = [
+        (1, 7, 0, 1, [0.1 + 0.2, 1e-300]),
+        (2, 7, None, None, None),
+        (3, -8, 1, 1, [math.nan, None, -math.inf]),
+        (4, 9, 1, 0, []),
+    ]
+    schema = "pred_id bigint, run_id bigint, actual int, predicted int, probability array<double>"
+    predictions = local_table(spark, rows, schema)
     export_predictions(predictions.union(predictions), str(tmp_path), ["run_id"])
     files = list(Path(export_predictions(predictions, str(tmp_path), ["run_id"])).rglob("*.csv"))
     found = read_export(spark, str(tmp_path), predictions.schema)
@@ -38,7 +44,7 @@ def test_class_names_survive_an_export(spark, tmp_path):
 def test_csv_keeps_text_under_inferred_and_given_types(spark, tmp_path):
     path, columns = str(tmp_path / "files"), {"id": "bigint", "code": "string", "text": "string", "blank": "double"}
     schema = ", ".join(map(" ".join, columns.items()))
-    rows = local_table(spark, [(number, "007", text, None) for number, text in enumerate([*AWKWARD_TEXTS, None])], schema)
+    rows = local_table(spark, [(n, "007", text, None) for n, text in enumerate([*AWKWARD_TEXTS, None])], schema)
     write_csv(rows, path)
     converted, inferred = read_csv_as(spark, path, columns, multiLine=True, lineSep="\n")
     assert [field.dataType.simpleString() for field in inferred] == ["int", "int", "string", "string"]
@@ -62,12 +68,14 @@ def test_a_stored_table_counts_each_complete_batch_once(spark, tmp_path, monkeyp
     assert table.next_batch() == 2
     table.add(2, batch(100))
     assert dict(table.read().collect()) == {"all": 111, "1": 1, "10": 1, "100": 1}
-    assert {Path(file).parent.name[:-13] for file in table.read().inputFiles()} == {"snapshot-00000001", "batch-00000002"}
+    folders_read = {Path(file).parent.name.rpartition("-")[0] for file in table.read().inputFiles()}
+    assert folders_read == {"snapshot-00000001", "batch-00000002"}
 
 
 def test_work_goes_to_the_shared_folder(spark):
     root = shared_root(spark)
-    stored = set(Path(spark.sparkContext.getCheckpointDir().removeprefix("file:")).iterdir())
+    checkpoints = Path(spark.sparkContext.getCheckpointDir().removeprefix("file:"))
+    stored = set(checkpoints.iterdir())
     kept = materialize(spark.range(3))
-    assert set(Path(spark.sparkContext.getCheckpointDir().removeprefix("file:")).iterdir()) - stored and kept.count() == 3
+    assert set(checkpoints.iterdir()) - stored and kept.count() == 3
     assert work_folder(spark, "a").startswith(root) and work_folder(spark, "a") != work_folder(spark, "a")

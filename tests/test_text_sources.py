@@ -21,7 +21,8 @@ def test_csv_files_are_matched_by_header_and_typed_strictly(spark):
     long_note = 'say "hi", ' * 5000
     files = {
         "a.CSV": '\ufeff\r\nn, unit price ,paid,day,note,n\r\n+1,NaN,TRUE,2024-02-29," a, ""b"" ",9\r\n\r\n2\r\n',
-        "b.v2.csv": 'note,day,paid,unit-price,n\n"",2023-02-29,yes,Infinity,2147483648,surplus\n5" pipe,2024-1-1,,1e2,1.0\n ',
+        "b.v2.csv": "note,day,paid,unit-price,n\n"
+        '"",2023-02-29,yes,Infinity,2147483648,surplus\n5" pipe,2024-1-1,,1e2,1.0\n ',
         "c.csv": 'n,unit/price,paid,day,note\n 3,.5,false,,"' + long_note.replace('"', '""') + '"',
         "case.csv": "N,unit price,paid,day,note\n1,2,true,,x\n",
         "header.csv": "n,unit price,paid,day,note\n",
@@ -96,7 +97,7 @@ def test_libsvm_lines_get_the_first_status_that_applies(spark):
     wanted = {
         "skipped": ["", " \t", "# 1 1:1"],
         "bad_label": ["1:1 2:2", "NaN 1:1", "1e999", "1\t1:1", "1d 1:1", "? 0:x"],
-        "bad_pair": ["1 1:", "1 :1", "1 1:NaN", "1 1:-1e999", "1 -1:1", "1 1:2:3", "1 0:1 x", "1 \u0661:1", "1 1:1 # no"],
+        "bad_pair": ["1 1:", "1 :1", "1 1:NaN", "1 1:-1e999", "1 -1:1", "1 1:2:3", "1 0:1 x", "1 ١:1", "1 1:1 #"],
         "bad_index": ["1 0:1", "1 2:1 2:1", "1 3:1 2:1", "1 2147483648:1", f"1 {'9' * 400}:1"],
         "valid": ["-1", "  +1.5e0   007:.5  2147483647:-0.\r", longest],
     }
@@ -111,7 +112,7 @@ def test_libsvm_lines_get_the_first_status_that_applies(spark):
 def test_libsvm_uploads_keep_line_numbers_and_share_a_width(spark):
     files = {"a.txt": "# note\r\n0 1:1 3:0\r\n\r\n1 9:x\r\n1", "b.DATA": "1 2:5 4:-1\n", "c.csv": "1 7:1"}
     scan = libsvm.scan_libsvm(uploads_of(spark, files))
-    dense = densified("indices", "feature_values", str(libsvm.vector_width(scan.rows)))
+    dense = densified("indices", "feature_values", libsvm.vector_width(scan.rows))
     assert rows_of(scan.rows.selectExpr("upload_id", "line_no", dense)) == [
         (1, 2, (1, 0, 0, 0)),
         (1, 5, (0, 0, 0, 0)),
@@ -166,7 +167,7 @@ def test_records_are_typed_field_by_field(spark):
 
 @pytest.mark.parametrize("reader", ["typed", "scanned"])
 def test_anything_but_one_json_object_is_unreadable(spark, reader):
-    payloads = [None, "", "null", "[]", '[{"size": 1}]', '{"size": 1', '{"size": 1} x', '{"size": 1}, {}', '{"size": 1}]']
+    payloads = [None, "", "null", "[]", '[{"size": 1}]', '{"size": 1', '{"size": 1} x', "{}, {}", '{"size": 1}]']
     payloads += ['{"size": NaN}', "{'size': 1}", '{"size": 1,}', '{"size": 1, "kind": [', '{"kind": "cut']
     entries = local_table(spark, enumerate(payloads), "id int, payload string")
     if reader == "typed":
