@@ -78,7 +78,7 @@ class Voronoi:
         # The plane between two pivots lies the lead over twice their distance away.
         home_norms = self._norms[homes, None]
         spans = self._remoteness(self._centred[homes]) + home_norms + ROUNDING * (home_norms + self._norms)
-        lead *= (0.5 / np.sqrt(spans))[home_of]
+        lead *= (0.5 / np.sqrt(np.where(spans > 0, spans, np.inf)))[home_of]
         return np.square(np.fmax(lead, 0, out=lead), out=lead)
 
 

@@ -29,6 +29,7 @@ from classmill.operators.profile import first_per_group
 from classmill.storage import materialize
 
 QUERIES_PER_BATCH = 10_000
+CELLS_PER_CORE = 4
 
 _CELL = ["group", "cell"]
 
@@ -233,7 +234,7 @@ def build_index(train: DataFrame, k: int, reach: float = 1.0, limits: Limits = L
         if n_bytes <= limits.broadcast_bytes:
             return BroadcastIndex(train, k, SparseSearch if is_sparse else partial(DenseSearch, reach=reach))
     shard_rows = max(2, limits.task_bytes * n_rows // n_bytes)
-    cell_rows = min(shard_rows // 2, max(limits.min_cell_rows, n_rows // (2 * cores(train))))
+    cell_rows = min(shard_rows // 2, max(limits.min_cell_rows, n_rows // (CELLS_PER_CORE * cores(train))))
     if is_sparse:
         routing = SparseRouting(_grouped(train), k, cores(train), limits.task_bytes // 2)
     else:

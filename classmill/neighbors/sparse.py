@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from classmill.neighbors.ranking import CellSearchFactory, Ranking, distinct, even_slices, lists_by_owner, slices
 from classmill.storage import materialize
 
+# Bounds are trusted only to this share of the squared norms involved.
 ROUNDING = 1e-7
 
 # Only this many of the commonest indices are counted. Any order of the others is as correct.

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from classmill.functions.sql import quoted
+from classmill.sinks.outputs import write_table
 from classmill.storage import materialize
 
 ROW_ID = "_row_id"
@@ -42,12 +43,14 @@ def split_by_key(rows: DataFrame, keys: Sequence[str], split: Split = Split()) -
     return rows.withColumn("side", F.expr(f"if({split.trains(keys)}, 'train', 'test')"))
 
 
-def split_at_random(rows: DataFrame, split: Split = Split()) -> DataFrame:
-    """Add ``side`` to rows without a key, with one draw per row, so that copies may part.
+def split_at_random(rows: DataFrame, path: str, split: Split = Split()) -> DataFrame:
+    """Draw a ``side`` for each row that has no key, so that copies may part, and write both sets under ``path``.
 
-    The draws are stored once. Neither a second action nor a lost executor can then put a row on both sides.
+    The stored table is returned. Neither a second action nor a lost executor can then draw again and put a
+    row on both sides.
     """
-    return materialize(rows.withColumn("side", F.expr(f"if(rand({split.seed}) < {split.ratio}D, 'train', 'test')")))
+    side = F.expr(f"if(rand({split.seed}) < {split.ratio}D, 'train', 'test')")
+    return write_table(rows.withColumn("side", side), path, ["side"])
 
 
 def with_row_ids(rows: DataFrame) -> DataFrame:

@@ -20,7 +20,6 @@ from classmill.models.training import fit_classifier
 from classmill.models.tree import Tree
 from classmill.neighbors.search import build_index
 from classmill.operators.examples import Examples, table_examples
-from classmill.operators.labels import Classes
 from classmill.operators.metrics import accuracy, metrics_report
 from classmill.operators.prepare import Task
 from classmill.operators.roc import SCORE
@@ -131,19 +130,23 @@ def sweep_tree_depth(examples: Examples, depths: Sequence[int], settings: Settin
     return local_table(spark, results, schema).withColumnRenamed("accuracy", "test_accuracy")
 
 
-def _elected(ballots: DataFrame, classes: Classes) -> DataFrame:
-    """Add the ``predicted`` class that a list of ``votes`` elects."""
-    shares = ballots.withColumn("shares", F.expr(vote_shares("votes", classes.as_array())))
-    return shares.withColumn("predicted", F.expr(likeliest("shares", classes.as_array())))
-
-
 def sweep_neighbors(examples: Examples, max_neighbors: int) -> DataFrame:
     """Test accuracy for every ``k`` up to the given one or the number of training rows, from one search."""
     counts, results = range(1, min(max_neighbors, examples.n_train) + 1), []
+    place, n_classes = f"int({examples.classes.trained_index('label')})", len(examples.classes.trained)
+    # Each vote gives its class a standing: its votes so far, and then its place in the order of classes.
+    # The best standing among the first k votes is that of the class they elect.
+    so_far = "rank + 1 - size(array_remove(slice(votes, 1, rank + 1), vote))"
+    standings = f"transform(votes, (vote, rank) -> vote - {n_classes} * ({so_far}))"
     if counts:
-        found = build_index(examples.train, counts[-1]).search(examples.test.selectExpr("label AS actual", "point"))
-        ballots = found.selectExpr("actual", "neighbors.label AS votes", f"explode(sequence(1, {counts[-1]})) AS trial")
-        predictions = _elected(ballots.withColumn("votes", F.expr("slice(votes, 1, trial)")), examples.classes)
+        predictions = (
+            build_index(examples.train.withColumn("label", F.expr(place)), counts[-1])
+            .search(examples.test.selectExpr(f"{place} AS actual", "point"))
+            .selectExpr("actual", "neighbors.label AS votes")
+            .selectExpr("actual", f"{standings} AS standings")
+            .selectExpr("*", f"explode(sequence(1, {counts[-1]})) AS trial")
+            .selectExpr("trial", "actual", f"pmod(array_min(slice(standings, 1, trial)), {n_classes}) AS predicted")
+        )
         results = _by_trial(accuracy(predictions, ["trial"]), counts)
     schema = "k int, rows_tested bigint, n_correct bigint, accuracy double"
     return local_table(examples.spark, _named(results, "k", counts), schema)
@@ -162,11 +165,13 @@ def sweep_split_seeds(examples: Examples, seeds: Sequence[int], k: int = Setting
     rows = materialize(rows)
     index = build_index(rows.where("trains").drop("trains"), k)
     found = index.search(rows.where("NOT trains").select("group", "label", "point"))
-    ballots = found.selectExpr("group AS trial", "label", f"if(size(neighbors) = {k}, neighbors.label, NULL) AS votes")
+    classes = examples.classes.as_array()
     measures = (
-        _elected(ballots, examples.classes)
+        found.selectExpr("group AS trial", "label", f"if(size(neighbors) = {k}, neighbors.label, NULL) AS votes")
+        .withColumn("shares", F.expr(vote_shares("votes", classes)))
+        .withColumn("hit", F.expr(f"double({likeliest('shares', classes)} = label)"))
         .groupBy("trial")
-        .agg(F.expr("count(*) AS rows_tested"), F.expr("avg(double(predicted = label)) AS accuracy"))
+        .agg(F.expr("count(*) AS rows_tested"), F.expr("avg(hit) AS accuracy"))
     )
     n_labelled = examples.n_train + examples.n_test
     results = [tested | {"n_train": n_labelled - tested["rows_tested"]} for tested in _by_trial(measures, seeds)]

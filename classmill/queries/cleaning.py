@@ -125,7 +125,6 @@ def train_test_split(spark: SparkSession, folder: str) -> DataFrame:
 def random_split_keyless(spark: SparkSession, folder: str) -> DataFrame:
     """Write the valid LIBSVM lines as a random training and test set; return where each text's copies went."""
     lines = parse_lines(load_table(spark, folder, "libsvm_lines").select("line_text"), "line_text")
-    drawn = split_at_random(lines.where(IS_VALID).select("line_text"))
-    sides = write_table(drawn, work_folder(spark, "split"), ["side"])
+    sides = split_at_random(lines.where(IS_VALID).select("line_text"), work_folder(spark, "split"))
     counts = ("count(*) AS n_lines", "count_if(side = 'train') AS n_train", "count_if(side = 'test') AS n_test")
     return sides.groupBy("line_text").agg(*map(F.expr, counts))

@@ -49,7 +49,7 @@ class Workbook:
         self._sheets = [links[tab["id"]][1] for tab in tabs]
         for sheet in self._sheets:
             expat.ParserCreate(namespace_separator="}").ParseFile(self._archive.open(sheet))
-        self._strings = list(map(_plain_text, self._part(parts["sharedStrings"]))) if "sharedStrings" in parts else []
+        self._strings = list(self._shared_strings(parts["sharedStrings"])) if "sharedStrings" in parts else []
         self._calendar = {
             "date_styles": _date_styles(self._part(parts["styles"])) if "styles" in parts else [],
             "from_1904": any(item.get("date1904") in ("1", "true") for item in book.findall("{*}workbookPr")),
@@ -74,6 +74,12 @@ class Workbook:
         strings = {number: self._strings[number] for number in numbers if number < len(self._strings)}
         return {"xml": xml, "strings": strings, **self._calendar}
 
+    def _shared_strings(self, path: str) -> Iterator[str]:
+        for _, element in ElementTree.iterparse(self._archive.open(path)):
+            if element.tag.endswith("si"):
+                yield _plain_text(element)
+                element.clear()
+
     def _part(self, path: str) -> Element:
         return ElementTree.fromstring(self._archive.read(path))
 
@@ -151,9 +157,9 @@ def _date_styles(styles: Element) -> list[str]:
     return [str(number) for number, format_id in enumerate(formats) if is_date.get(format_id)]
 
 
-def _column_number(reference: str) -> int:
-    """The column of a reference such as ``AB12``, counted from 1; 0 if there is none."""
+def _column_number(address: str) -> int:
+    """The column of an address such as ``AB12``, counted from 1; 0 if there is none."""
     number = 0
-    for letter in reference.rstrip("0123456789")[:3]:
+    for letter in address.rstrip("0123456789")[:3]:
         number = 26 * number + ord(letter) % 32
     return number

@@ -81,7 +81,7 @@ def workbook(sheets: dict[str, list[list]], shared: bool = True, properties: str
 
     def row(number: int, values: list) -> str:
         written = {f"{chr(65 + place)}{number}": value for place, value in enumerate(values) if value is not None}
-        cells = (f'<c r="{reference}" {cell(value)}</c>' for reference, value in written.items())
+        cells = (f'<c r="{address}" {cell(value)}</c>' for address, value in written.items())
         return f'<row r="{number}">{"".join(cells)}</row>'
 
     def links(targets: dict[str, str]) -> str:

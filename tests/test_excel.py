@@ -114,7 +114,7 @@ def test_both_calendars_are_understood(properties, serial, text):
         lambda xml: xml.replace(b"<row ", b"<!-- </row> --><row "),
         lambda xml: xml.replace(b'<c r="', b'\n<c unused="'),
     ],
-    ids=["utf-16", "prefixes", "comments", "no references"],
+    ids=["utf-16", "prefixes", "comments", "no addresses"],
 )
 def test_other_spellings_of_a_sheet_give_the_same_rows(monkeypatch, change):
     content = workbook({"s": [[number, f"é {number}"] for number in range(40)]})

@@ -111,8 +111,8 @@ def test_a_side_depends_on_the_key_alone(spark):
     assert [row.side == "train" for row in found.orderBy("line").collect()] == trains(keys, 0.55, 7).tolist()
 
 
-def test_copies_without_a_key_are_drawn_separately(spark):
-    sides = split_at_random(spark.range(2000).selectExpr("'same' AS text"))
+def test_copies_without_a_key_are_drawn_separately(spark, tmp_path):
+    sides = split_at_random(spark.range(2000).selectExpr("'same' AS text"), f"{tmp_path}/sides")
     n_train, n_test = (sides.where(f"side = '{side}'").count() for side in ("train", "test"))
     assert n_train + n_test == 2000 and abs(n_train - 1400) < 90
 
