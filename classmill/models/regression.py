@@ -12,6 +12,7 @@ from classmill.functions.sql import constants
 from classmill.models.classifier import Classifier
 from classmill.operators.examples import Examples
 from classmill.operators.labels import Classes
+from classmill.operators.partitioning import spread
 from classmill.settings import Settings
 
 INTERCEPT = "(intercept)"
@@ -41,7 +42,7 @@ class Regression(Classifier):
         return LogisticRegressionModel.load(folder)
 
     def _with_probability(self, points: DataFrame) -> DataFrame:
-        scored = self.model.transform(self.encoder.vectors(points))
+        scored = self.model.transform(self.encoder.vectors(spread(points)))
         scored = scored.withColumn("shares", vector_to_array(F.col("probability")))
         return scored.withColumn("probability", F.expr(self.classes.for_all("shares")))
 

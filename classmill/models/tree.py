@@ -16,6 +16,7 @@ from classmill.functions.sql import constants
 from classmill.models.classifier import Classifier
 from classmill.operators.examples import Examples
 from classmill.operators.labels import Classes
+from classmill.operators.partitioning import spread
 from classmill.settings import Settings
 from classmill.storage import work_folder
 
@@ -91,7 +92,7 @@ class Tree(Classifier):
         return (DecisionTreeRegressionModel if _is_binary(classes) else DecisionTreeClassificationModel).load(folder)
 
     def _with_probability(self, points: DataFrame) -> DataFrame:
-        scored = self.model.transform(self.encoder.vectors(points))
+        scored = self.model.transform(self.encoder.vectors(spread(points)))
         if _is_binary(self.classes):
             scored = scored.withColumn("shares", F.expr("array(1 - prediction, prediction)"))
         else:

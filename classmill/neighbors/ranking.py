@@ -11,7 +11,8 @@ from classmill.arrays import cut_into_lists
 
 NOBODY = np.iinfo(np.int64).max
 
-# The most numbers that a task works on at once.
+# The most queries, and the most numbers, that a task works on at once.
+QUERIES_AT_ONCE = 10_000
 WORKING_SIZE = 1 << 21
 
 
@@ -88,6 +89,10 @@ class Block:
 
     def neighbors(self, points: pa.StructArray, squared_radii: np.ndarray) -> pa.ListArray:
         """Per point, up to k rows within its radius as ``squared``, ``row_key`` and ``label``, best first."""
+        parts = [slice(start, start + QUERIES_AT_ONCE) for start in range(0, max(len(points), 1), QUERIES_AT_ONCE)]
+        return pa.concat_arrays([self._neighbors(points[part], squared_radii[part]) for part in parts])
+
+    def _neighbors(self, points: pa.StructArray, squared_radii: np.ndarray) -> pa.ListArray:
         ranking = Ranking(squared_radii, self._k)
         if self._search and len(points):
             # Huge features may overflow. Every pruning test is written so that infinity and NaN prune nothing.

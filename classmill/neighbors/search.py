@@ -28,7 +28,6 @@ from classmill.operators.partitioning import Lookup, cores, shuffle_tasks, sprea
 from classmill.operators.profile import first_per_group
 from classmill.storage import materialize
 
-QUERIES_PER_BATCH = 10_000
 CELLS_PER_CORE = 4
 
 _CELL = ["group", "cell"]
@@ -152,9 +151,8 @@ class PartitionedIndex:
             if not len(visitors):
                 return arrow_schema.empty_table()
             block = Block(train, k, partial(cell_search, key[1].as_py()))
-            batches = visitors.combine_chunks().to_batches(QUERIES_PER_BATCH)
-            neighbors = [block.neighbors(batch["point"], batch["radius"].to_numpy()) for batch in batches]
-            return visitors.select(passed).append_column("neighbors", pa.chunked_array(neighbors))
+            neighbors = block.neighbors(visitors["point"].combine_chunks(), visitors["radius"].to_numpy())
+            return visitors.select(passed).append_column("neighbors", neighbors)
 
         task = [*_CELL, "shard", "lane"]
         rows, visits = (side.repartition(self._n_partitions, *task).groupBy(*task) for side in self._balanced(visits))

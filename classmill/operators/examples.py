@@ -13,13 +13,14 @@ from classmill.functions.sql import struct_of
 from classmill.operators.encoding import MAX_DENSE_WIDTH, MAX_INPUTS, Encoder, TableEncoder
 from classmill.operators.labels import Classes, label_of
 from classmill.operators.medians import median_fills
+from classmill.operators.partitioning import cores, spread
 from classmill.operators.prepare import Task, drop_missing_target, select_features
 from classmill.operators.split import Split
 from classmill.operators.vocabulary import Vocabulary
 from classmill.storage import materialize
 
 # An iterative fit starts its tasks again and again, so each should have at least this much to do.
-MIN_INPUTS_PER_TASK = 6_000_000
+MIN_INPUTS_PER_TASK = 1_250_000
 
 
 @dataclass(frozen=True)
@@ -74,7 +75,8 @@ class Examples:
             raise ValueError(f"The features encode to {width} inputs, but a model takes at most {MAX_INPUTS}")
         n_tasks = math.ceil(self.n_train * min(width, MAX_DENSE_WIDTH) / MIN_INPUTS_PER_TASK)
         points = self.train.selectExpr(f"{self.classes.trained_index('label')} AS label", "point")
-        vectors = materialize(self.encoder.compact_vectors(points) if n_tasks > 1 else self.encoder.vectors(points))
+        as_vectors = self.encoder.compact_vectors if n_tasks > cores(points) else self.encoder.vectors
+        vectors = materialize(as_vectors(spread(points) if n_tasks > 1 else points))
         # Stating the number of classes saves MLlib a pass over the rows.
         n_classes = {"ml_attr": {"type": "nominal", "num_vals": max(2, len(self.classes.trained))}}
         return vectors.coalesce(n_tasks).withMetadata("label", n_classes)

@@ -1,10 +1,13 @@
 """Shared storage: reliable checkpoints, work folders and small files on any Hadoop file system."""
 
+import logging
 import tempfile
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
+logger = logging.getLogger(__name__)
+
 
 def shared_root(spark: SparkSession) -> str:
     """The folder named by ``spark.checkpoint.dir``. Only a local session may leave it unset."""
@@ -22,7 +25,9 @@ def shared_root(spark: SparkSession) -> str:
 
 def work_folder(spark: SparkSession, purpose: str) -> str:
     """A path in shared storage that no other run uses."""
-    return f"{shared_root(spark)}/classmill/{purpose}-{uuid.uuid4().hex}"
+    folder = f"{shared_root(spark)}/classmill/{purpose}-{uuid.uuid4().hex}"
+    logger.info("Writing to %s", folder)
+    return folder
 
 
 def materialize(rows: DataFrame) -> DataFrame:
