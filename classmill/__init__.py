@@ -4,5 +4,23 @@ import sys
 
 from pyspark import cloudpickle
 
+from classmill.models.training import load_classifier
+from classmill.operators.prepare import Task
+from classmill.plans.classification import classify_table, classify_vectors
+from classmill.session import build_session
+from classmill.settings import KNN, REGRESSION, TREE, Settings
+
+__all__ = [
+    "KNN",
+    "REGRESSION",
+    "TREE",
+    "Settings",
+    "Task",
+    "build_session",
+    "classify_table",
+    "classify_vectors",
+    "load_classifier",
+]
+
 # The few functions that run inside tasks travel with them, so executors need no copy of the package.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])

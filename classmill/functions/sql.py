@@ -42,6 +42,14 @@ def struct_of(names: Iterable[str]) -> str:
     return f"struct({', '.join(map(quoted, names))})"
 
 
+def once(expression: str) -> str:
+    """A costly expression as a column that is evaluated only once per row.
+
+    Spark copies an ordinary column's expression into later filters and lambdas, but not a generator's.
+    """
+    return f"explode(array({expression}))"
+
+
 def partition_by(names: Iterable[str]) -> str:
     """A window's partition clause. Without names, all rows form one group."""
     return f"PARTITION BY {', '.join(map(quoted, names)) or 'true'}"

@@ -2,21 +2,27 @@
 
 import json
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 from classmill.models.classifier import Classifier
 from classmill.models.knn import Neighbors
 from classmill.models.regression import Regression
 from classmill.models.tree import Tree
 from classmill.operators.encoding import Encoder
-from classmill.operators.examples import Examples
+from classmill.operators.examples import Examples, table_examples
 from classmill.operators.labels import Classes
+from classmill.operators.prepare import Task
 from classmill.settings import KNN, REGRESSION, TREE, Settings
 from classmill.storage import read_text
 
 _KINDS: dict[str, type[Classifier]] = {REGRESSION: Regression, TREE: Tree, KNN: Neighbors}
 
 
+def examples_for(table: DataFrame, task: Task, settings: Settings, fills: dict[str, float] | None = None) -> Examples:
+    """A table's examples under the settings. Only neighbours make a class of a fractional label, by cutting it."""
+    return table_examples(table, task, settings.split, fills, truncate_labels=settings.model == KNN)
+
+
 def fit_classifier(examples: Examples, settings: Settings = Settings()) -> Classifier:
     return _KINDS[settings.model].fit(examples, settings)
 

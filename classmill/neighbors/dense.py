@@ -30,6 +30,7 @@ ROUNDING = 1e-10
 MAX_PIVOTS = 65_536
 SAMPLE_ROWS_PER_PIVOT = 32
 REFINEMENTS = 2
+MIN_FINE_CELL_ROWS = 256
 
 
 def _squared_norms(points: np.ndarray) -> np.ndarray:
@@ -90,7 +91,8 @@ class DenseSearch:
         numbers = as_matrix(numbers)
         self._reach = reach
         self._levels = pc.unique(levels.flatten())
-        self._cells = Voronoi.fit(numbers, max(1, min(len(numbers) // 256, math.isqrt(len(numbers)))))
+        n_cells = min(math.isqrt(len(numbers)), math.ceil(len(numbers) / MIN_FINE_CELL_ROWS))
+        self._cells = Voronoi.fit(numbers, n_cells)
         homes = self._cells.homes(numbers)
         self._rows = np.argsort(homes, kind="stable")
         self._starts = np.searchsorted(homes[self._rows], np.arange(len(self._cells.pivots) + 1))
@@ -147,6 +149,7 @@ class DenseSearch:
 
 
 def _by_group(groups: pa.Array) -> Iterator[tuple[object, np.ndarray]]:
+    """Each group with the places of its rows."""
     coded = groups.dictionary_encode()
     codes = coded.indices.to_numpy()
     places = np.split(np.argsort(codes, kind="stable"), np.cumsum(np.bincount(codes)))
@@ -160,7 +163,9 @@ class DenseRouting:
 
     def __init__(self, train: DataFrame, n_rows: int, cell_rows: int, reach: float):
         self._reach = reach
-        pivots = _group_pivots(train, max(cell_rows, math.ceil(2 * n_rows / MAX_PIVOTS)))
+        # Rounding up at most doubles the cells of the groups that have several.
+        cell_rows = max(cell_rows, math.ceil(2 * n_rows / MAX_PIVOTS))
+        pivots = _group_pivots(train, cell_rows) if n_rows > cell_rows else {}
         self.one_cell_per_group = not pivots
         self._pivots = train.sparkSession.sparkContext.broadcast(pivots)
 
@@ -219,7 +224,7 @@ def _group_pivots(train: DataFrame, cell_rows: int) -> dict[object, np.ndarray]:
         .toArrow()
         .sort_by("draw")
     )
-    points = as_matrix(sample["numbers"].combine_chunks())
+    points = as_matrix(sample["numbers"])
     with np.errstate(all="ignore"):
         groups = _by_group(sample["group"].combine_chunks())
         return {group: Voronoi.fit(points[rows], n_cells[group]).pivots for group, rows in groups}

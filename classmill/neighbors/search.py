@@ -1,7 +1,7 @@
 """Find the k nearest training rows of every query, by Euclidean distance with ties by smaller key.
 
 Training rows have the columns ``row_key`` (a struct), ``label`` and ``point``; queries have a ``point`` of
-the same shape. If both have a ``group`` column, neighbours are sought within each group.
+the same shape. If both have a ``group`` column, without nulls, neighbours are sought within each group.
 
 A training set that is measured to be small is broadcast, and the queries are not shuffled. Otherwise both
 sides are partitioned into cells, and a query travels twice: to its most promising cells for a radius, then
@@ -73,6 +73,7 @@ class BroadcastIndex:
 class Routing(Protocol):
     """How points of one shape are sent to cells, so that every query meets its neighbours in one of them."""
 
+    # Whether every row, and every query at first, has exactly one cell; and whether that is all there are.
     one_first_cell: bool
     one_cell_per_group: bool
 
@@ -95,12 +96,13 @@ class PartitionedIndex:
     A task takes at most about ``shard_rows`` of a cell's rows and ``lane_rows`` of its visitors.
     """
 
-    def __init__(self, train: DataFrame, k: int, routing: Routing, shard_rows: int, lane_rows: int):
+    def __init__(self, train: DataFrame, n_rows: int, k: int, routing: Routing, shard_rows: int, lane_rows: int):
         self._field, self._k, self._routing = _neighbors_field(train), k, routing
         self._shard_rows, self._lane_rows = shard_rows, lane_rows
         self._placed = routing.place(train)
-        cell_sizes = self._placed.groupBy(*_CELL).count()
-        largest, n_placed = cell_sizes.selectExpr("coalesce(max(count), 0)", "coalesce(sum(count), 0)").first()
+        n_placed = largest = n_rows
+        if n_rows > shard_rows or not routing.one_first_cell:
+            n_placed, largest = self._placed.groupBy(*_CELL).count().selectExpr("sum(count)", "max(count)").first()
         self._n_partitions = max(shuffle_tasks(train), 2 * n_placed // lane_rows)
         self._one_first_visit = routing.one_first_cell and largest <= shard_rows
         if largest > shard_rows:
@@ -237,7 +239,7 @@ def build_index(train: DataFrame, k: int, reach: float = 1.0, limits: Limits = L
         routing = SparseRouting(_grouped(train), k, cores(train), limits.task_bytes // 2)
     else:
         routing = DenseRouting(_grouped(train), n_rows, cell_rows, reach)
-    return PartitionedIndex(_grouped(train), k, routing, shard_rows, cell_rows)
+    return PartitionedIndex(_grouped(train), n_rows, k, routing, shard_rows, cell_rows)
 
 
 def neighbor_pairs(

@@ -81,7 +81,10 @@ def weighted_f1(predictions: DataFrame, by: Sequence[str] = ()) -> DataFrame:
 
 
 def metrics_report(predictions: DataFrame, by: Sequence[str] = ()) -> DataFrame:
-    """:func:`weighted_f1` with the ``auc`` of the tested rows that have a ``score``; see :mod:`.roc`."""
+    """:func:`weighted_f1` with the ``auc`` of the tested rows that have a ``score``; see :mod:`.roc`.
+
+    The predictions are read twice, so store them first if they are costly.
+    """
     if not by:
         return metrics_report(predictions.withColumn("_all", F.lit(0)), ["_all"]).drop("_all")
     areas = roc_auc(predictions.where(IS_TESTED), by).select(*by, "auc")

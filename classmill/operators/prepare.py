@@ -46,18 +46,24 @@ class Task:
     as_categories: Collection[str] = ()
     positive: str | int | float | bool | None = None
 
-    def chosen_features(self, columns: Sequence[str]) -> list[str]:
-        """The features to use of a table's columns. An empty, unknown or repeated choice is refused."""
-        if self.features is None:
-            chosen = [name for name in columns if name != self.target and name not in self.keys][:DEFAULT_FEATURE_COUNT]
-        else:
-            chosen = list(self.features)
+    def check(self, columns: Sequence[str]) -> None:
+        """Refuse, before any work is done, a choice of features that is empty, unknown or repeated."""
+        chosen = self._choice(columns)
         require_columns(columns, [*self.keys, self.target, *chosen])
         if not chosen:
             raise ValueError("Choose at least one feature column")
         if len({self.target, *chosen}) <= len(chosen):
             raise ValueError("A feature may neither be the target nor be chosen twice")
-        return chosen
+
+    def chosen_features(self, columns: Sequence[str]) -> list[str]:
+        """The features to use of a table's columns."""
+        self.check(columns)
+        return self._choice(columns)
+
+    def _choice(self, columns: Sequence[str]) -> list[str]:
+        if self.features is not None:
+            return list(self.features)
+        return [name for name in columns if name != self.target and name not in self.keys][:DEFAULT_FEATURE_COUNT]
 
     def roles(self, table: DataFrame) -> Roles:
         return feature_roles(table.schema, self.chosen_features(table.columns), self.as_categories)

@@ -17,9 +17,9 @@ from classmill.concurrency import map_together, together
 from classmill.functions.sql import literal
 from classmill.functions.vectors import is_complete
 from classmill.models.classifier import Classifier
-from classmill.models.training import fit_classifier
+from classmill.models.training import examples_for, fit_classifier
 from classmill.operators.encoding import DenseEncoder
-from classmill.operators.examples import Examples, table_examples, vector_examples
+from classmill.operators.examples import Examples, vector_examples
 from classmill.operators.labels import Classes
 from classmill.operators.metrics import confusion_counts
 from classmill.operators.prepare import Task, has_target
@@ -104,7 +104,7 @@ def train_and_test(examples: Examples, settings: Settings, output: str) -> Run:
 
 def run_table(table: DataFrame, task: Task, settings: Settings, output: str) -> Run:
     """:func:`classify_table` without writing the report, for jobs that add to it."""
-    examples = table_examples(table, task, settings.split, truncate_labels=settings.model == KNN)
+    examples = examples_for(table, task, settings)
     columns = {"target": task.target, **examples.encoder.roles.describe()}
     return train_and_test(examples, settings, output).reporting(columns)
 

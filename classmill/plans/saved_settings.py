@@ -12,8 +12,7 @@ from pyspark.sql.types import StructType
 from classmill.concurrency import map_together, together
 from classmill.functions.sql import constants, literal
 from classmill.functions.values import is_finite
-from classmill.models.training import fit_classifier
-from classmill.operators.examples import table_examples
+from classmill.models.training import examples_for, fit_classifier
 from classmill.operators.medians import median_fills
 from classmill.operators.metrics import accuracy
 from classmill.operators.prepare import Task, drop_missing_target
@@ -81,8 +80,7 @@ def _latest_results(results: DataFrame) -> DataFrame:
 def _run_one(setting: Row, table: DataFrame, task: Task, fills: dict[str, float], output: str) -> dict:
     """Train, test and export one valid setting, and return its row of the results."""
     settings = Settings(**{name: setting[column] for column, name in FIELD_OF_COLUMN.items()})
-    chosen = replace(task, features=setting.feature_names)
-    examples = table_examples(table, chosen, settings.split, fills, truncate_labels=settings.model == KNN)
+    examples = examples_for(table, replace(task, features=setting.feature_names), settings, fills)
     result = setting.asDict() | {"status": "done", "n_train": examples.n_train, "rows_tested": examples.n_test}
     if examples.n_train < (settings.neighbors if settings.model == KNN else 1):
         return result | {"reason": "too few training rows"}

@@ -7,11 +7,10 @@ from pyspark.sql import DataFrame
 from classmill.concurrency import together
 from classmill.functions.sql import quoted
 from classmill.models.classifier import Classifier
-from classmill.models.training import fit_classifier
-from classmill.operators.examples import table_examples
+from classmill.models.training import examples_for, fit_classifier
 from classmill.operators.prepare import Task, has_target, select_columns
 from classmill.plans.classification import summarize
-from classmill.settings import KNN, Settings
+from classmill.settings import Settings
 from classmill.sinks.outputs import set_aside, write_report, write_table
 from classmill.sources.records import scan_records
 from classmill.storage import materialize
@@ -19,7 +18,7 @@ from classmill.storage import materialize
 
 def train_and_save(table: DataFrame, task: Task, folder: str, settings: Settings = Settings()) -> None:
     """Fit a classifier on a table's training rows and save it with its fill values and vocabularies."""
-    examples = table_examples(table, task, settings.split, truncate_labels=settings.model == KNN)
+    examples = examples_for(table, task, settings)
     fit_classifier(examples, settings).save(table.sparkSession, folder)
 
 
@@ -51,7 +50,7 @@ def fill_missing_labels(table: DataFrame, task: Task, output: str, settings: Set
     Given labels stay as they are. The report tells how well the model does on the test rows.
     """
     spark = table.sparkSession
-    examples = table_examples(table, task, settings.split, truncate_labels=settings.model == KNN)
+    examples = examples_for(table, task, settings)
     classifier = fit_classifier(examples, settings)
     labelled = has_target(table, task.target)
     guesses = classifier.score(table.where(f"NOT {labelled}"), table.columns)

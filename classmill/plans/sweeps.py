@@ -16,14 +16,14 @@ from pyspark.sql import functions as F
 from classmill.concurrency import map_together
 from classmill.functions.sql import literal, struct_of
 from classmill.functions.vectors import likeliest, text_point, vote_shares
-from classmill.models.training import fit_classifier
+from classmill.models.training import examples_for, fit_classifier
 from classmill.models.tree import Tree
 from classmill.neighbors.search import build_index
-from classmill.operators.examples import Examples, table_examples
+from classmill.operators.examples import Examples
+from classmill.operators.medians import median_fills
 from classmill.operators.metrics import accuracy, metrics_report
-from classmill.operators.prepare import Task
+from classmill.operators.prepare import Task, drop_missing_target
 from classmill.operators.roc import SCORE
-from classmill.operators.split import Split
 from classmill.settings import MODEL_NAMES, REGRESSION, TREE, Settings
 from classmill.sources.tables import local_table
 from classmill.storage import materialize
@@ -92,10 +92,10 @@ def sweep_train_percent(
     table: DataFrame, task: Task, percents: Sequence[int], settings: Settings = Settings()
 ) -> DataFrame:
     """Test accuracy for each share of training rows, each with its own split, vocabularies and model."""
-    spark, splits = table.sparkSession, [Split(percent / 100, settings.seed) for percent in percents]
-    first = table_examples(table, task, splits[0])
-    others = map_together(spark, lambda split: table_examples(table, task, split, first.encoder.fills), splits[1:])
-    results = _try_all([(examples, settings) for examples in (first, *others)], with_auc=False)
+    spark, variants = table.sparkSession, [replace(settings, train_ratio=percent / 100) for percent in percents]
+    fills = median_fills(drop_missing_target(table, task.target), task.roles(table).numeric)
+    examples = map_together(spark, lambda variant: examples_for(table, task, variant, fills), variants)
+    results = _try_all(list(zip(examples, variants, strict=True)), with_auc=False)
     schema = "train_percent int, n_train bigint, rows_tested bigint, accuracy double"
     return local_table(spark, _named(results, "train_percent", percents), schema)
 

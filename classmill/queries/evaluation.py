@@ -5,7 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from classmill.operators import metrics, roc, run_log
 from classmill.sinks.csv_export import export_predictions, read_export
 from classmill.sources.tables import load_table
-from classmill.storage import work_folder
+from classmill.storage import materialize, work_folder
 
 _RUN = ("run_id",)
 
@@ -60,7 +60,7 @@ def weighted_f1(spark: SparkSession, folder: str) -> DataFrame:
 
 def metrics_report(spark: SparkSession, folder: str) -> DataFrame:
     """Rows tested, accuracy, weighted F1 and AUC of every run."""
-    return metrics.metrics_report(_logged(spark, folder, "actual", "predicted", roc.SCORE), _RUN)
+    return metrics.metrics_report(materialize(_logged(spark, folder, "actual", "predicted", roc.SCORE)), _RUN)
 
 
 def roc_auc(spark: SparkSession, folder: str) -> DataFrame:

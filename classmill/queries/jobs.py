@@ -96,7 +96,7 @@ def libsvm_knn_job(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def classify_table(spark: SparkSession, folder: str) -> DataFrame:
-    """The confusion matrix of the default flow, with the default features, for a shipment's outcome."""
+    """The confusion matrix of the default flow for a shipment's outcome."""
     table = load_table(spark, folder, "shipments")
     return classification.classify_table(table, OUTCOME, work_folder(spark, "table-job")).confusion_matrix()
 

@@ -10,9 +10,8 @@ from classmill.queries.jobs import saved_model
 from classmill.settings import KNN, REGRESSION
 from classmill.sources.tables import load_table, table_path
 from classmill.storage import work_folder
-from classmill.streaming import ingest, monitoring, scoring
+from classmill.streaming import ingest, monitoring, scoring, vocabulary
 from classmill.streaming.replay import replay_table
-from classmill.streaming.vocabulary import keep_category_index
 
 TRACKED_CATEGORIES = replace(OUTCOME, features=(*SHIPMENT.categorical, "lane"))
 
@@ -31,55 +30,64 @@ def _model_and_requests(spark: SparkSession, folder: str) -> list:
 
 def stream_upload_ingest(spark: SparkSession, folder: str) -> DataFrame:
     """The daily load report after all uploads have been loaded into the renewal and vector tables."""
-    uploads = _stream(spark, folder, "uploads")
-    return ingest.ingest_uploads(uploads, RENEWAL_SHEET, RENEWAL_COLUMNS, work_folder(spark, "ingest")).finish()
+    output = work_folder(spark, "ingest")
+    ingest.ingest_uploads(_stream(spark, folder, "uploads"), RENEWAL_SHEET, RENEWAL_COLUMNS, output).awaitTermination()
+    return ingest.read_load_report(spark, output)
 
 
 def merge_uploads(spark: SparkSession, folder: str) -> DataFrame:
     """The renewal rows of the current version of every file, after all uploads have been merged."""
-    uploads = _stream(spark, folder, "uploads")
-    return ingest.merge_uploads(uploads, RENEWAL_SHEET, RENEWAL_COLUMNS, work_folder(spark, "merge")).finish()
+    output = work_folder(spark, "merge")
+    ingest.merge_uploads(_stream(spark, folder, "uploads"), RENEWAL_SHEET, RENEWAL_COLUMNS, output).awaitTermination()
+    return ingest.read_merged_uploads(spark, output)
 
 
 def stream_score_records(spark: SparkSession, folder: str) -> DataFrame:
     """The chance that each requested shipment is late, scored once as its request arrives."""
+    output = work_folder(spark, "score-stream")
     model, requests = _model_and_requests(spark, folder)
-    scores = scoring.score_stream(requests, "request_id", model, work_folder(spark, "score-stream")).finish()
-    return scores.selectExpr("request_id", *LATE_COLUMNS)
+    scoring.score_stream(requests, "request_id", model, output).awaitTermination()
+    return scoring.read_scores(spark, output).selectExpr("request_id", *LATE_COLUMNS)
 
 
 def stream_knn_score_records(spark: SparkSession, folder: str) -> DataFrame:
     """The variety of each hand-entered grain record and its share of the votes, found as the record arrives."""
+    output = work_folder(spark, "entry-stream")
     model, entries = together(
         spark,
         lambda: saved_model(spark, folder, "grain_samples", VARIETY, KNN),
         lambda: _stream(spark, folder, "manual_entries"),
     )
-    scores = scoring.score_entry_stream(entries, "entry_id", model, work_folder(spark, "entry-stream")).finish()
+    scoring.score_entry_stream(entries, "entry_id", model, output).awaitTermination()
+    scores = scoring.read_scores(spark, output)
     return scores.selectExpr("entry_id", "predicted", "array_max(probability) AS vote_share")
 
 
 def stream_latest_prediction(spark: SparkSession, folder: str) -> DataFrame:
     """Each shipment's chance of being late, by its latest request, although corrections arrive out of order."""
-    model, requests = _model_and_requests(spark, folder)
     output = work_folder(spark, "latest")
-    job = scoring.keep_latest_predictions(requests, "request_id", "tracking_no", "sent_at", model, output)
-    return job.finish().selectExpr("tracking_no", "request_id", "n_requests", "probability[1] AS p_late")
+    model, requests = _model_and_requests(spark, folder)
+    scoring.keep_latest_predictions(requests, "request_id", "tracking_no", "sent_at", model, output).awaitTermination()
+    latest = scoring.read_latest_predictions(spark, output)
+    return latest.selectExpr("tracking_no", "request_id", "n_requests", "probability[1] AS p_late")
 
 
 def stream_confusion_matrix(spark: SparkSession, folder: str) -> DataFrame:
     """Every run's confusion counts, kept current as its predictions are logged."""
-    predictions = _stream(spark, folder, "past_predictions")
-    return monitoring.keep_confusion_counts(predictions, work_folder(spark, "confusion")).finish()
+    output = work_folder(spark, "confusion")
+    monitoring.keep_confusion_counts(_stream(spark, folder, "past_predictions"), output).awaitTermination()
+    return monitoring.read_confusion_counts(spark, output)
 
 
 def stream_daily_accuracy(spark: SparkSession, folder: str) -> DataFrame:
     """The accuracy of each kind of model per day of scoring, with past days corrected by late rows."""
-    predictions, runs = _stream(spark, folder, "past_predictions"), load_table(spark, folder, "past_runs")
-    return monitoring.keep_daily_accuracy(predictions, runs, work_folder(spark, "daily-accuracy")).finish()
+    output, runs = work_folder(spark, "daily-accuracy"), load_table(spark, folder, "past_runs")
+    monitoring.keep_daily_accuracy(_stream(spark, folder, "past_predictions"), runs, output).awaitTermination()
+    return monitoring.read_daily_accuracy(spark, output)
 
 
 def stream_category_index(spark: SparkSession, folder: str) -> DataFrame:
     """The training vocabularies of five shipment features, kept current as labelled rows arrive."""
-    shipments = _stream(spark, folder, "shipments")
-    return keep_category_index(shipments, TRACKED_CATEGORIES, work_folder(spark, "vocabularies")).finish()
+    output = work_folder(spark, "vocabularies")
+    vocabulary.keep_category_counts(_stream(spark, folder, "shipments"), TRACKED_CATEGORIES, output).awaitTermination()
+    return vocabulary.read_category_index(spark, output)

@@ -5,7 +5,7 @@ from collections.abc import Iterable
 from pyspark.sql import DataFrame
 
 from classmill.functions.names import cleaned
-from classmill.functions.sql import constants
+from classmill.functions.sql import constants, once
 
 
 def with_places(files: DataFrame, header: str, wanted: Iterable[str]) -> DataFrame:
@@ -15,9 +15,10 @@ def with_places(files: DataFrame, header: str, wanted: Iterable[str]) -> DataFra
     mismatch is a reason that lists the names without a place, and is null if all have one.
     """
     names = constants(wanted, "string")
+    clean = f"transform({header}, field -> {cleaned('field')})"
     missing = f"array_join(filter({names}, (name, entry) -> places[entry] = 0), ', ')"
     return (
-        files.selectExpr("*", f"explode(array(transform({header}, field -> {cleaned('field')}))) AS clean")
+        files.selectExpr("*", f"{once(clean)} AS clean")
         .selectExpr(*files.columns, f"transform({names}, name -> int(array_position(clean, name))) AS places")
         .selectExpr("*", f"if(array_contains(places, 0), concat('missing columns: ', {missing}), NULL) AS mismatch")
     )

@@ -6,7 +6,7 @@ parsed here, by Spark expressions.
 
 from pyspark.sql import DataFrame
 
-from classmill.functions.sql import literal, quoted
+from classmill.functions.sql import literal, once, quoted
 from classmill.functions.values import DECIMAL, MAX_INT, is_finite, matches, trimmed
 from classmill.sources.uploads import LIBSVM, Scan, numbered_lines, of_format, text_lines
 from classmill.storage import materialize
@@ -47,8 +47,7 @@ def parse_lines(lines: DataFrame, text: str) -> DataFrame:
             f"{numbers(' ([0-9]++):')} AS _indices",
             f"{numbers(' [0-9]++:([^ ]++)')} AS _values",
         )
-        # As a generator's output, the status cannot be copied into later filters and parsed again there.
-        .selectExpr("*", f"explode(array({status})) AS status")
+        .selectExpr("*", f"{once(status)} AS status")
         .selectExpr(
             *kept,
             "status",

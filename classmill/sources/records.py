@@ -6,7 +6,7 @@ from collections.abc import Iterable, Mapping, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
-from classmill.functions.sql import literal, quoted
+from classmill.functions.sql import literal, once, quoted
 from classmill.functions.values import finite, parsed, trimmed
 from classmill.operators.prepare import Roles
 from classmill.sources.tables import local_table
@@ -24,8 +24,8 @@ def _with_record(entries: DataFrame, roles: Roles, payload: str) -> DataFrame:
     sealed = f"""concat('[', {text}, ',{{"_seal":"', md5({text}), '"}}]')"""
     items = f"from_json({sealed}, {literal(f'array<struct<{fields}>>')}, {_STRICT_JSON})"
     is_object = f"startswith({trimmed(text)}, '{{') AND size(_items) = 2 AND get(_items, 1)._seal = md5({text})"
-    parsed_once = entries.selectExpr("*", f"explode(array({items})) AS _items")
-    return parsed_once.selectExpr("*", f"if({is_object}, get(_items, 0), NULL) AS _record")
+    with_items = entries.selectExpr("*", f"{once(items)} AS _items")
+    return with_items.selectExpr("*", f"if({is_object}, get(_items, 0), NULL) AS _record")
 
 
 def _features(roles: Roles, payload: str) -> list[str]:

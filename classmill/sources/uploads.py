@@ -4,7 +4,7 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 
-from classmill.functions.sql import literal
+from classmill.functions.sql import literal, once
 from classmill.operators.partitioning import deal_out
 
 CSV = "CSV"
@@ -63,8 +63,8 @@ def of_other_formats(uploads: DataFrame, *names: str) -> DataFrame:
 
 
 def rejections(files: DataFrame, reason: str) -> DataFrame:
-    """The files for which the expression ``reason`` is not null. Unlike a filter, this evaluates it only once."""
-    return files.selectExpr("upload_id", "file_name", f"explode(array_compact(array({reason}))) AS reason")
+    """The files for which the expression ``reason`` is not null."""
+    return files.selectExpr("upload_id", "file_name", f"{once(reason)} AS reason").where("reason IS NOT NULL")
 
 
 def text_lines() -> str:

@@ -1,7 +1,6 @@
-"""Start streaming queries so that they resume where they stopped."""
+"""Process a stream batch by batch, each row once, and resume where it stopped."""
 
 from collections.abc import Callable, Iterator
-from dataclasses import dataclass
 
 import pyarrow as pa
 import pyarrow.compute as pc
@@ -19,19 +18,6 @@ STATE_DEFAULTS = {
 }
 
 
-@dataclass(frozen=True)
-class StreamJob:
-    """A running query, and a way to ``read`` the table that it keeps."""
-
-    query: StreamingQuery
-    read: Callable[[], DataFrame]
-
-    def finish(self) -> DataFrame:
-        """Wait until the query ends and return its table."""
-        self.query.awaitTermination()
-        return self.read()
-
-
 def first_arrivals(stream: DataFrame, key: str) -> DataFrame:
     """One row per ``key``, however much later a copy comes.
 
@@ -47,14 +33,22 @@ def first_arrivals(stream: DataFrame, key: str) -> DataFrame:
 
 
 def each_batch(
-    stream: DataFrame, apply: Callable[[DataFrame, int], None], output: str, interval: str | None
+    stream: DataFrame, apply: Callable[[DataFrame, int], None], output: str, interval: str | None, reused: bool = False
 ) -> StreamingQuery:
     """Call ``apply`` with a batch and its number every ``interval``, or without one until all present input is done.
 
     Progress is kept under ``output``, so starting the same job there again resumes it. The last batch
-    before a stop may then come again, under the same number.
+    before a stop may then come again, under the same number. A batch that is ``reused`` is cached meanwhile.
     """
-    writer = stream.writeStream.foreachBatch(apply).option("checkpointLocation", f"{output}/progress")
+
+    def apply_cached(batch: DataFrame, number: int) -> None:
+        try:
+            apply(batch.persist(), number)
+        finally:
+            batch.unpersist()
+
+    writer = stream.writeStream.option("checkpointLocation", f"{output}/progress")
+    writer = writer.foreachBatch(apply_cached if reused else apply)
     writer = writer.trigger(processingTime=interval) if interval else writer.trigger(availableNow=True)
     with defaults_for(stream.sparkSession, STATE_DEFAULTS):
         return writer.start()

@@ -2,8 +2,9 @@
 
 from collections.abc import Mapping
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
 
 from classmill.concurrency import together
 from classmill.functions.sql import quoted
@@ -12,7 +13,7 @@ from classmill.sinks.stored_table import StoredTable, summed
 from classmill.sources.by_suffix import scan_tables
 from classmill.sources.libsvm import scan_libsvm
 from classmill.sources.uploads import LIBSVM, Scan, file_format, rejections
-from classmill.streaming.job import StreamJob, each_batch
+from classmill.streaming.batches import each_batch
 
 _DAY = ("uploaded_on", "file_format")
 
@@ -28,16 +29,20 @@ def _loads(uploads: DataFrame, loaded_ids: DataFrame) -> DataFrame:
     )
 
 
+def _report_table(spark: SparkSession, output: str) -> StoredTable:
+    return StoredTable(spark, f"{output}/daily_report", summed(_DAY))
+
+
 def ingest_uploads(
     uploads: DataFrame, sheet: str | None, columns: Mapping[str, str], output: str, interval: str | None = None
-) -> StreamJob:
+) -> StreamingQuery:
     """Append table rows to ``rows`` and LIBSVM lines to ``vectors``, and keep a load report per day and format.
 
     A file that loads no row goes to ``rejected`` with a reason. Late files count on the day of their upload.
     """
     spark = uploads.sparkSession
     rows, vectors, rejected = (StoredTable(spark, f"{output}/{name}") for name in ("rows", "vectors", "rejected"))
-    report = StoredTable(spark, f"{output}/daily_report", summed(_DAY))
+    report = _report_table(spark, output)
 
     def load(batch: DataFrame, number: int) -> None:
         def load_tables() -> Scan:
@@ -52,7 +57,12 @@ def ingest_uploads(
         )
         together(spark, lambda: rejected.add(number, tables.rejected.union(no_lines)), lambda: report.add(number, days))
 
-    return StreamJob(each_batch(uploads, load, output, interval), report.read)
+    return each_batch(uploads, load, output, interval)
+
+
+def read_load_report(spark: SparkSession, output: str) -> DataFrame:
+    """The files, rejected files and loaded rows so far, per day of upload and format."""
+    return _report_table(spark, output).read()
 
 
 def _current_versions(rows: DataFrame) -> DataFrame:
@@ -62,16 +72,20 @@ def _current_versions(rows: DataFrame) -> DataFrame:
     return versioned.where("_version = _current").drop("_current", "_rows")
 
 
+def _merged_table(spark: SparkSession, output: str) -> StoredTable:
+    return StoredTable(spark, f"{output}/rows", _current_versions)
+
+
 def merge_uploads(
     uploads: DataFrame, sheet: str | None, columns: Mapping[str, str], output: str, interval: str | None = None
-) -> StreamJob:
+) -> StreamingQuery:
     """Keep the table ``rows`` with the current version of every CSV file and workbook, by ``file_name``.
 
     Current is the latest upload that has rows, ties by larger id, whatever the order of arrival. A file is
     replaced as a whole, in one commit. Uploads without rows change nothing and go to ``rejected``.
     """
     spark = uploads.sparkSession
-    rows, rejected = StoredTable(spark, f"{output}/rows", _current_versions), StoredTable(spark, f"{output}/rejected")
+    rows, rejected = _merged_table(spark, output), StoredTable(spark, f"{output}/rejected")
 
     def merge(batch: DataFrame, number: int) -> None:
         # The readers hand an upload's id on to its rows, so an id that holds name and time saves a join.
@@ -88,4 +102,9 @@ def merge_uploads(
         refused = scan.rejected.withColumn("upload_id", F.expr("upload_id.id"))
         together(spark, lambda: rows.add(number, versioned), lambda: rejected.add(number, refused))
 
-    return StreamJob(each_batch(uploads, merge, output, interval), lambda: rows.read().drop("_version"))
+    return each_batch(uploads, merge, output, interval)
+
+
+def read_merged_uploads(spark: SparkSession, output: str) -> DataFrame:
+    """All rows of the current versions, with their ``file_name``, ``row_no`` and ``upload_id``."""
+    return _merged_table(spark, output).read().drop("_version")

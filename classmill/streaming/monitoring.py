@@ -3,13 +3,16 @@
 There is no watermark: a prediction counts once, however late it or its copy arrives.
 """
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
 
 from classmill.operators.metrics import IS_TESTED, accuracy, confusion_counts
 from classmill.sinks.stored_table import StoredTable, summed
 from classmill.storage import materialize
-from classmill.streaming.job import StreamJob, each_batch, first_arrivals
+from classmill.streaming.batches import each_batch, first_arrivals
+
+_PER_DAY = summed(["model_name", "scored_on"])
 
 
 def _tested_once(predictions: DataFrame, *columns: str) -> DataFrame:
@@ -17,27 +20,45 @@ def _tested_once(predictions: DataFrame, *columns: str) -> DataFrame:
     return first_arrivals(tested, "pred_id")
 
 
-def keep_confusion_counts(predictions: DataFrame, output: str, interval: str | None = None) -> StreamJob:
-    """Keep the table ``confusion`` with ``n`` per run, actual class and predicted class."""
-    counts = StoredTable(predictions.sparkSession, f"{output}/confusion", summed(["run_id", "actual", "predicted"]))
+def _confusion_table(spark: SparkSession, output: str) -> StoredTable:
+    return StoredTable(spark, f"{output}/confusion", summed(["run_id", "actual", "predicted"]))
+
+
+def keep_confusion_counts(predictions: DataFrame, output: str, interval: str | None = None) -> StreamingQuery:
+    """Upsert the changed cells of every run's confusion matrix into the table ``confusion``."""
+    cells = _confusion_table(predictions.sparkSession, output)
+
+    def upsert(batch: DataFrame, number: int) -> None:
+        cells.add(number, confusion_counts(batch, ["run_id"]))
+
+    return each_batch(_tested_once(predictions), upsert, output, interval)
 
-    def update(batch: DataFrame, number: int) -> None:
-        counts.add(number, confusion_counts(batch, ["run_id"]))
 
-    return StreamJob(each_batch(_tested_once(predictions), update, output, interval), counts.read)
+def read_confusion_counts(spark: SparkSession, output: str) -> DataFrame:
+    """The current ``n`` per run, actual class and predicted class."""
+    return _confusion_table(spark, output).read()
 
 
-def keep_daily_accuracy(predictions: DataFrame, runs: DataFrame, output: str, interval: str | None = None) -> StreamJob:
-    """Keep the table ``daily_accuracy`` per kind of model and day of scoring. Late rows correct past days."""
-    merge = summed(["model_name", "scored_on"])
-    days = StoredTable(predictions.sparkSession, f"{output}/daily_accuracy", merge)
+def _daily_table(spark: SparkSession, output: str) -> StoredTable:
+    return StoredTable(spark, f"{output}/daily_accuracy", _PER_DAY)
+
+
+def keep_daily_accuracy(
+    predictions: DataFrame, runs: DataFrame, output: str, interval: str | None = None
+) -> StreamingQuery:
+    """Upsert the changed days of each kind of model into the table ``daily_accuracy``. Late rows correct past days."""
+    days = _daily_table(predictions.sparkSession, output)
     dated = _tested_once(predictions.where("scored_at IS NOT NULL"), "date(scored_at) AS scored_on")
 
-    def update(batch: DataFrame, number: int) -> None:
+    def upsert(batch: DataFrame, number: int) -> None:
         # Counted first, so that a large run joins as one row per day. Stored, because a join with no runs
         # at all would otherwise skip the batch, and its ids would not be remembered.
         per_run = materialize(accuracy(batch, ["run_id", "scored_on"])).join(runs, "run_id")
-        days.add(number, merge(per_run.select("model_name", "scored_on", "rows_tested", "n_correct")))
+        days.add(number, _PER_DAY(per_run.select("model_name", "scored_on", "rows_tested", "n_correct")))
+
+    return each_batch(dated, upsert, output, interval)
+
 
-    query = each_batch(dated, update, output, interval)
-    return StreamJob(query, lambda: days.read().withColumn("accuracy", F.expr("n_correct / rows_tested")))
+def read_daily_accuracy(spark: SparkSession, output: str) -> DataFrame:
+    """The current counts and ``accuracy`` per kind of model and day of scoring."""
+    return _daily_table(spark, output).read().withColumn("accuracy", F.expr("n_correct / rows_tested"))

@@ -2,30 +2,33 @@
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
 
 from classmill.concurrency import together
-from classmill.functions.sql import quoted
+from classmill.functions.sql import quoted, struct_of
 from classmill.models.classifier import Classifier
 from classmill.models.training import load_classifier
 from classmill.operators.prepare import require_columns, select_columns
 from classmill.sinks.stored_table import StoredTable
 from classmill.sources.records import scan_records
 from classmill.storage import list_names, read_text, write_text
-from classmill.streaming.job import StreamJob, each_batch, first_arrivals
+from classmill.streaming.batches import each_batch, first_arrivals
 
 _PIN = "model-folder.txt"
 
 
 def _pinned_classifier(spark: SparkSession, folder: str, output: str) -> Classifier:
     """Load a classifier, and refuse to resume a job with another one than it began with."""
-    if _PIN not in list_names(spark, output):
-        write_text(spark, f"{output}/{_PIN}", folder)
-    elif (pinned := read_text(spark, f"{output}/{_PIN}")) != folder:
+    resumes = bool(list_names(spark, output, _PIN))
+    if resumes and (pinned := read_text(spark, f"{output}/{_PIN}")) != folder:
         raise ValueError(f"The scores under {output} come from the model in {pinned}")
-    return load_classifier(spark, folder)
+    classifier = load_classifier(spark, folder)
+    if not resumes:
+        write_text(spark, f"{output}/{_PIN}", folder)
+    return classifier
 
 
-def score_stream(requests: DataFrame, key: str, model: str, output: str, interval: str | None = None) -> StreamJob:
+def score_stream(requests: DataFrame, key: str, model: str, output: str, interval: str | None = None) -> StreamingQuery:
     """Append one prediction per ``key`` to the table ``scores``, however late or often a request comes."""
     classifier = _pinned_classifier(requests.sparkSession, model, output)
     requests = select_columns(requests, [key, *classifier.encoder.columns])
@@ -34,10 +37,12 @@ def score_stream(requests: DataFrame, key: str, model: str, output: str, interva
     def append(batch: DataFrame, number: int) -> None:
         scores.add(number, classifier.score(batch, [key]))
 
-    return StreamJob(each_batch(first_arrivals(requests, key), append, output, interval), scores.read)
+    return each_batch(first_arrivals(requests, key), append, output, interval)
 
 
-def score_entry_stream(entries: DataFrame, key: str, model: str, output: str, interval: str | None = None) -> StreamJob:
+def score_entry_stream(
+    entries: DataFrame, key: str, model: str, output: str, interval: str | None = None
+) -> StreamingQuery:
     """Append predictions for hand-entered JSON payloads to ``scores``, and unreadable entries to ``rejected``."""
     spark = entries.sparkSession
     classifier = _pinned_classifier(spark, model, output)
@@ -51,36 +56,48 @@ def score_entry_stream(entries: DataFrame, key: str, model: str, output: str, in
             lambda: rejected.add(number, scan.rejected),
         )
 
-    return StreamJob(each_batch(entries, append, output, interval), scores.read)
+    return each_batch(entries, append, output, interval)
+
+
+def read_scores(spark: SparkSession, output: str) -> DataFrame:
+    """All predictions that :func:`score_stream` or :func:`score_entry_stream` has made so far."""
+    return StoredTable(spark, f"{output}/scores").read()
+
+
+def _latest_requests(rows: DataFrame) -> DataFrame:
+    return rows.groupBy("subject").agg(F.expr("max(request) AS request"), F.expr("sum(n_requests) AS n_requests"))
+
+
+def _latest_table(spark: SparkSession, output: str) -> StoredTable:
+    return StoredTable(spark, f"{output}/latest", _latest_requests)
 
 
 def keep_latest_predictions(
     requests: DataFrame, key: str, subject: str, sent_at: str, model: str, output: str, interval: str | None = None
-) -> StreamJob:
-    """Keep the table ``latest`` with the prediction for each ``subject``'s current request, and its ``n_requests``.
+) -> StreamingQuery:
+    """Upsert the prediction for each ``subject``'s current request into the table ``latest``.
 
     Current is the request sent last, with an unknown time counting as oldest and ties going to the larger
     key, so one that arrives late never replaces a newer one. Requests without a subject go to ``rejected``.
     """
     spark = requests.sparkSession
     classifier = _pinned_classifier(spark, model, output)
-    require_columns(requests.columns, [subject, sent_at, *classifier.encoder.columns])
+    require_columns(requests.columns, [key, subject, sent_at, *classifier.encoder.columns])
+    latest, rejected = _latest_table(spark, output), StoredTable(spark, f"{output}/rejected")
+    has_subject = f"{quoted(subject)} IS NOT NULL"
+
+    def upsert(batch: DataFrame, number: int) -> None:
+        scored = classifier.score(batch.where(has_subject), [subject, sent_at, key]).selectExpr(
+            f"{struct_of([subject])} AS subject",
+            f"{struct_of([sent_at, key, 'predicted', 'probability'])} AS request",
+            "1L AS n_requests",
+        )
+        latest.add(number, _latest_requests(scored))
+        rejected.add(number, batch.where(f"NOT {has_subject}").withColumn("reason", F.lit(f"no {subject}")))
 
-    def merge(rows: DataFrame) -> DataFrame:
-        per_subject = rows.groupBy(quoted(subject))
-        return per_subject.agg(F.expr("max(current) AS current"), F.expr("sum(n_requests) AS n_requests"))
+    return each_batch(first_arrivals(requests, key), upsert, output, interval, reused=True)
 
-    latest, rejected = StoredTable(spark, f"{output}/latest", merge), StoredTable(spark, f"{output}/rejected")
-    current = f"struct({quoted(sent_at)}, {quoted(key)}, predicted, probability) AS current"
 
-    def upsert(batch: DataFrame, number: int) -> None:
-        batch.persist()
-        try:
-            scored = classifier.score(batch.where(f"{quoted(subject)} IS NOT NULL"), [subject, sent_at, key])
-            latest.add(number, merge(scored.selectExpr(quoted(subject), current, "1L AS n_requests")))
-            rejected.add(number, batch.where(f"{quoted(subject)} IS NULL").withColumn("reason", F.lit(f"no {subject}")))
-        finally:
-            batch.unpersist()
-
-    query = each_batch(first_arrivals(requests, key), upsert, output, interval)
-    return StreamJob(query, lambda: latest.read().select(quoted(subject), "current.*", "n_requests"))
+def read_latest_predictions(spark: SparkSession, output: str) -> DataFrame:
+    """Each subject with its current request, that request's prediction, and its ``n_requests`` so far."""
+    return _latest_table(spark, output).read().select("subject.*", "request.*", "n_requests")

@@ -1,26 +1,32 @@
 """Keep the training vocabularies current as labelled rows arrive."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.streaming import StreamingQuery
 
 from classmill.operators.prepare import Task, drop_missing_target, select_features
 from classmill.operators.split import Split
 from classmill.operators.vocabulary import category_counts, index_counts
 from classmill.sinks.stored_table import StoredTable, summed
-from classmill.streaming.job import StreamJob, each_batch
+from classmill.streaming.batches import each_batch
 
 
-def keep_category_index(
-    rows: DataFrame, task: Task, output: str, split: Split = Split(), interval: str | None = None
-) -> StreamJob:
-    """Keep the table ``category_counts`` for the task's features over the training rows.
+def _counts_table(spark: SparkSession, output: str) -> StoredTable:
+    return StoredTable(spark, f"{output}/category_counts", summed(["feature", "category"]))
+
 
-    One new row can shift every index, so only the counts are stored, and reading the job ranks them.
-    """
-    features = task.chosen_features(rows.columns)
-    counts = StoredTable(rows.sparkSession, f"{output}/category_counts", summed(["feature", "category"]))
+def keep_category_counts(
+    rows: DataFrame, task: Task, output: str, split: Split = Split(), interval: str | None = None
+) -> StreamingQuery:
+    """Upsert the training counts of the task's feature values into the table ``category_counts``."""
+    features, counts = task.chosen_features(rows.columns), _counts_table(rows.sparkSession, output)
     train = drop_missing_target(select_features(rows, task), task.target).where(split.trains(task.keys))
 
-    def update(batch: DataFrame, number: int) -> None:
+    def upsert(batch: DataFrame, number: int) -> None:
         counts.add(number, category_counts(batch, features))
 
-    return StreamJob(each_batch(train, update, output, interval), lambda: index_counts(counts.read()))
+    return each_batch(train, upsert, output, interval)
+
+
+def read_category_index(spark: SparkSession, output: str) -> DataFrame:
+    """The current vocabularies. One new row can shift every index, so they are ranked here and not stored."""
+    return index_counts(_counts_table(spark, output).read())
