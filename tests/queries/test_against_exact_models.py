@@ -13,7 +13,7 @@ from classmill.queries import datasets as data
 from classmill.queries.shared_sql import VALID_LINES_SQL
 from tests import brute_force as exact
 from tests.brute_force import Design, Logistic, Tree
-from tests.support import sheet_rows
+from tests.support import checks, sheet_rows
 
 ROW_KEYS = ("upload_id", "row_no")
 
@@ -106,45 +106,47 @@ def checked_shares(found: pd.DataFrame, design) -> np.ndarray:
 
 
 @pytest.mark.parametrize(
-    ("job", "file_format", "number", "floor"),
+    ("query", "file_format", "number", "floor"),
     [
         (jobs.csv_logreg_job, "csv", "row_no", 0.73),
         (jobs.excel_logreg_job, "excel", "row_no", 0.68),
         (jobs.libsvm_logreg_job, "libsvm", "line_no", 0.78),
     ],
 )
-def test_regression_jobs_reach_the_converged_fit(result, uploaded, job, file_format, number, floor):
+def test_regression_jobs_reach_the_converged_fit(result, uploaded, file_format, number, floor):
     design = uploaded[file_format]
-    shares = checked_shares(result(job, "upload_id", number), design)
+    shares = checked_shares(result.by("upload_id", number), design)
     assert np.abs(shares - converged(design).shares(design.x[design.test])).mean() < 0.02
     assert exact.accuracy(design.y[design.test], shares) > floor
 
 
 @pytest.mark.parametrize(
-    ("job", "file_format", "number", "floor"),
+    ("query", "file_format", "number", "floor"),
     [
         (jobs.csv_tree_job, "csv", "row_no", 0.68),
         (jobs.excel_tree_job, "excel", "row_no", 0.60),
         (jobs.libsvm_tree_job, "libsvm", "line_no", 0.67),
     ],
 )
-def test_tree_jobs_match_an_exhaustive_tree(result, uploaded, job, file_format, number, floor):
+def test_tree_jobs_match_an_exhaustive_tree(result, uploaded, file_format, number, floor):
     x, y, x_test, y_test = sides(uploaded[file_format])
-    shares = checked_shares(result(job, "upload_id", number), uploaded[file_format])
+    shares = checked_shares(result.by("upload_id", number), uploaded[file_format])
     assert len(np.unique(shares, axis=0)) <= 32
     exhaustive = exact.accuracy(y_test, Tree.fit(x, y, 5).shares(x_test))
     assert floor < exact.accuracy(y_test, shares) == pytest.approx(exhaustive, abs=0.07)
 
 
+@checks(jobs.excel_knn_job)
 def test_neighbour_job_on_workbooks_is_exact(result, uploaded):
-    design, found = uploaded["excel"], result(jobs.excel_knn_job, *ROW_KEYS)
+    design, found = uploaded["excel"], result.by(*ROW_KEYS)
     shares = exact.vote_shares(*sides(design)[:3])
     assert found.predicted.tolist() == [design.classes[place] for place in shares.argmax(axis=1)]
     assert found.probability_class_1.tolist() == shares[:, 1].tolist()
 
 
+@checks(jobs.classify_table)
 def test_table_flow_gives_the_converged_confusion_matrix(result, outcome):
-    found, (_, _, x_test, y_test) = result(jobs.classify_table, "actual", "predicted"), sides(outcome)
+    found, (_, _, x_test, y_test) = result.by("actual", "predicted"), sides(outcome)
     predicted = converged(outcome).shares(x_test).argmax(axis=1)
     assert len(found) == len(outcome.classes) ** 2
     assert found.groupby("actual").n.sum().to_dict() == outcome.rows.outcome[outcome.test].value_counts().to_dict()
@@ -153,9 +155,10 @@ def test_table_flow_gives_the_converged_confusion_matrix(result, outcome):
         assert abs(cell.n - wanted.sum()) <= 0.01 * len(y_test)
 
 
+@checks(jobs.classify_vectors)
 def test_vector_flow_runs_all_three_models(result, sensors):
     x, y, x_test, y_test = sides(sensors)
-    found = result(jobs.classify_vectors, "vec_id")
+    found = result.by("vec_id")
     predicted = {name: rows.predicted.to_numpy() for name, rows in found.groupby("model_name")}
     assert (predicted["KNN"] == exact.vote_shares(x, y, x_test).argmax(axis=1)).all()
     assert exact.accuracy(predicted["Logistic Regression"], converged(sensors).shares(x_test)) >= 0.97
@@ -164,8 +167,9 @@ def test_vector_flow_runs_all_three_models(result, sensors):
     assert 0.58 < (predicted["Decision Tree"] == y_test).mean() == pytest.approx(best_tree, abs=0.09)
 
 
+@checks(jobs.run_saved_settings)
 def test_saved_settings_are_run_as_saved(result, table):
-    found = result(jobs.run_saved_settings, "setting_id").merge(table("run_settings"), on="setting_id")
+    found = result.by("setting_id").merge(table("run_settings"), on="setting_id")
     assert found.status.tolist() == ["done"] * 9 + ["rejected"] * 13
     assert found[found.status == "rejected"][["n_train", "rows_tested", "accuracy"]].isna().all(axis=None)
     defaults = {"train_ratio": 0.7, "split_salt": 42, "reg_param": 0, "elastic_net": 0, "max_depth": 5, "neighbors": 5}
@@ -184,16 +188,17 @@ def test_saved_settings_are_run_as_saved(result, table):
         assert run.accuracy == pytest.approx(exact.accuracy(y_test, shares), abs=tolerance)
 
 
-@pytest.mark.parametrize("query", [jobs.score_records, streams.stream_score_records])
+@checks(jobs.score_records, streams.stream_score_records)
 def test_requests_are_scored_once_by_the_saved_regression(result, late, requests, query):
-    found = result(query, "request_id")
+    found = result.by("request_id")
     assert found.request_id.tolist() == requests.request_id.tolist()
     assert (found.predicted_late == (found.p_late > 0.5)).all()
     assert lateness_error(found, late, requests) < 0.01
 
 
+@checks(streams.stream_latest_prediction)
 def test_each_shipment_keeps_its_latest_request(result, late, requests):
-    found = result(streams.stream_latest_prediction, "tracking_no")
+    found = result.by("tracking_no")
     history = requests.sort_values(["tracking_no", "sent_at", "request_id"], na_position="first").groupby("tracking_no")
     current = history.tail(1)
     assert found.request_id.tolist() == current.request_id.tolist()
@@ -201,15 +206,17 @@ def test_each_shipment_keeps_its_latest_request(result, late, requests):
     assert lateness_error(found, late, current) < 0.01
 
 
+@checks(jobs.tree_score_records)
 def test_requests_are_scored_by_the_saved_tree(result, handling, requests):
-    found = result(jobs.tree_score_records, "request_id")
+    found = result.by("request_id")
     places = np.vstack(found.probability).argmax(axis=1)
     assert found.predicted.tolist() == [handling.classes[place] for place in places]
     assert exact.accuracy(places, Tree.fit(*sides(handling)[:2], 5).shares(handling.encode(requests))) >= 0.9
 
 
+@checks(jobs.score_unlabelled_rows)
 def test_unlabelled_rows_get_the_converged_prediction(result, handling, table):
-    found = result(jobs.score_unlabelled_rows, "row_id")
+    found = result.by("row_id")
     rows = table("shipments").query("handling.isna()").sort_values("row_id")
     shares = converged(handling).shares(handling.encode(rows))
     assert found.row_id.tolist() == rows.row_id.tolist()
@@ -217,38 +224,43 @@ def test_unlabelled_rows_get_the_converged_prediction(result, handling, table):
     assert np.abs(found.confidence - shares.max(axis=1)).mean() < 0.01
 
 
+@checks(regression.logreg_binary)
 def test_binary_coefficients_reach_the_lowest_loss(result, late):
     x, y, _, _ = sides(late)
-    found = binary_model(result(regression.logreg_binary, "term"), late)
+    found = binary_model(result.by("term"), late)
     assert found.objective(x, y) < converged(late).objective(x, y) + 0.001
 
 
+@checks(regression.logreg_multinomial)
 def test_softmax_coefficients_reach_the_lowest_loss(result, handling):
     x, y, _, _ = sides(handling)
-    weights = result(regression.logreg_multinomial, "term").set_index(["class_name", "term"]).coefficient.unstack()
+    weights = result.by("term").set_index(["class_name", "term"]).coefficient.unstack()
     found = Logistic(weights.loc[handling.classes, ["(intercept)", *handling.terms]].to_numpy())
     assert found.objective(x, y) < converged(handling).objective(x, y) + 0.002
 
 
+@checks(regression.logreg_elastic_net)
 def test_elastic_net_reaches_its_minimum_and_drops_inputs(result, boards):
     x, y, _, _ = sides(boards)
-    found = binary_model(result(regression.logreg_elastic_net, "term"), boards)
+    found = binary_model(result.by("term"), boards)
     assert found.objective(x, y, 0.05, 0.5) < converged(boards, 0.05, 0.5).objective(x, y, 0.05, 0.5) + 0.0005
     assert (found.weights[1, 1:][np.ptp(x, axis=0) == 0] == 0).all()
     assert (found.weights[1] == 0).mean() > 0.5
 
 
+@checks(regression.logreg_ridge_wide_categories)
 def test_ridge_keeps_every_lane_and_shipper(result, table):
     roles = replace(data.SHIPMENT, categorical=(*data.SHIPMENT.categorical, "lane", "shipper_id"))
     design = Design(table("shipments"), data.LATE, roles)
-    found = result(regression.logreg_ridge_wide_categories, "row_id")
+    found = result.by("row_id")
     assert (found.actual_late == design.y[design.test]).all()
     assert np.abs(found.p_late - converged(design, 0.05).shares(design.x[design.test])[:, 1]).mean() < 0.01
 
 
+@checks(regression.logreg_lasso_sparse)
 def test_lasso_on_sparse_lines_reaches_its_minimum(result, duck):
     lines = duck.sql(f"FROM {VALID_LINES_SQL}").df()
-    lines, found = lines[exact.trains(lines[["line_id"]])], result(regression.logreg_lasso_sparse, "feature_index")
+    lines, found = lines[exact.trains(lines[["line_id"]])], result.by("feature_index")
     used = np.unique(np.concatenate(lines.places.tolist()))
     x, y = np.zeros((len(lines), len(used))), (lines.label > 0).to_numpy(int)
     for row, line in enumerate(lines.itertuples()):
@@ -258,8 +270,9 @@ def test_lasso_on_sparse_lines_reaches_its_minimum(result, duck):
     assert reached < Logistic.fit(x, y, 0.01, 1).objective(x, y, 0.01, 1) + 0.002
 
 
+@checks(regression.logreg_per_shipper)
 def test_every_shipper_gets_its_own_minimum(result, late):
-    found = result(regression.logreg_per_shipper, "shipper_id").set_index("shipper_id")
+    found = result.by("shipper_id").set_index("shipper_id")
     shippers = late.rows[late.train].groupby("shipper_id")
     groups = {shipper: rows.index for shipper, rows in shippers if np.ptp(late.y[rows.index])}
     assert found.n_train.to_dict() == {shipper: len(rows) for shipper, rows in groups.items()}
@@ -269,10 +282,11 @@ def test_every_shipper_gets_its_own_minimum(result, late):
         assert Logistic.binary(intercept, weights).objective(x, y, 0.01) < lowest + 1e-6
 
 
+@checks(trees.decision_tree)
 def test_tree_rules_route_the_training_rows(result, outcome):
     x, y, _, _ = sides(outcome)
     reaching, n_right = {1: np.arange(len(y))}, 0
-    for node in result(trees.decision_tree, "node_id").itertuples():
+    for node in result.by("node_id").itertuples():
         rows = reaching.pop(node.node_id)
         counts = np.bincount(y[rows], minlength=2)
         assert node.n_rows == len(rows) > 0 and node.node_id < 64
@@ -286,16 +300,18 @@ def test_tree_rules_route_the_training_rows(result, outcome):
     assert n_right / len(y) >= exact.accuracy(y, Tree.fit(x, y, 5).shares(x)) - 0.02
 
 
+@checks(trees.tree_wide_table)
 def test_deep_tree_on_the_wide_table_predicts_failures(result, boards):
-    found = result(trees.tree_wide_table, "test_id")
+    found = result.by("test_id")
     assert (found.actual_failed == boards.y[boards.test]).all() and found.p_failed.nunique() <= 256
     assert (found.predicted_failed == (found.p_failed > 0.5)).all()
     assert (found.predicted_failed == found.actual_failed).mean() > 0.67
 
 
+@checks(neighbors.knn_join_approx)
 def test_approximate_join_finds_nearly_all_neighbours(result, sensors):
     x, _, x_test, _ = sides(sensors)
-    found = result(neighbors.knn_join_approx, "query_id", "neighbor_rank")
+    found = result.by("query_id", "neighbor_rank")
     distances = found.distance.to_numpy().reshape(-1, 5)
     named = sensors.x[np.searchsorted(sensors.rows.vec_id, found.neighbor_id)].reshape(len(x_test), 5, -1)
     assert not found.duplicated(["query_id", "neighbor_id"]).any()
@@ -308,14 +324,16 @@ def late_votes(late):
     return exact.vote_shares(*sides(late)[:3])
 
 
+@checks(neighbors.knn_classify_approx)
 def test_approximate_votes_nearly_always_agree(result, late_votes):
-    found = result(neighbors.knn_classify_approx, "row_id")
+    found = result.by("row_id")
     assert exact.accuracy((found.predicted == "late").to_numpy(int), late_votes) >= 0.95
 
 
+@checks(comparisons.model_comparison)
 def test_models_are_compared_on_one_split(result, late, late_votes):
     x, y, x_test, y_test = sides(late)
-    found = result(comparisons.model_comparison, "model_name").set_index("model_name")
+    found = result.by("model_name").set_index("model_name")
     models = {
         "Logistic Regression": converged(late).shares(x_test),
         "Decision Tree": Tree.fit(x, y, 5).shares(x_test),
@@ -327,9 +345,10 @@ def test_models_are_compared_on_one_split(result, late, late_votes):
         assert tuple(found.loc[name]) == pytest.approx(wanted, abs=0.02)
 
 
+@checks(comparisons.tree_depth_sweep)
 def test_depth_sweep_follows_an_exhaustive_tree(result, outcome):
     x, y, x_test, y_test = sides(outcome)
-    found, deepest = result(comparisons.tree_depth_sweep, "max_depth"), Tree.fit(x, y, 20)
+    found, deepest = result.by("max_depth"), Tree.fit(x, y, 20)
     assert found.max_depth.tolist() == [2, 3, 5, 8, 12, 20] and (found.n_leaves <= 2**found.max_depth).all()
     for row in found.itertuples():
         assert row.rows_tested == len(y_test)
@@ -337,9 +356,10 @@ def test_depth_sweep_follows_an_exhaustive_tree(result, outcome):
         assert abs(row.test_accuracy - exact.accuracy(y_test, deepest.shares(x_test, row.max_depth))) <= 0.03
 
 
+@checks(comparisons.logreg_penalty_grid)
 def test_penalty_grid_reaches_each_minimum(result, late):
     x, y, x_test, y_test = sides(late)
-    found = result(comparisons.logreg_penalty_grid, "reg_param", "elastic_net")
+    found = result.by("reg_param", "elastic_net")
     assert len(found) == 9
     for row in found.itertuples():
         best = converged(late, row.reg_param, row.elastic_net)
@@ -348,17 +368,19 @@ def test_penalty_grid_reaches_each_minimum(result, late):
         assert (row.accuracy, row.auc) == pytest.approx(accuracy_and_auc(y_test, shares), abs=0.01)
 
 
+@checks(comparisons.logreg_iteration_sweep)
 def test_loss_falls_with_the_iteration_limit(result, sensors):
     x, y, x_test, y_test = sides(sensors)
-    found, best = result(comparisons.logreg_iteration_sweep, "max_iter"), converged(sensors)
+    found, best = result.by("max_iter"), converged(sensors)
     assert found.max_iter.tolist() == [10, 20, 50, 100, 300] and (found.iterations <= found.max_iter).all()
     assert found.train_loss.is_monotonic_decreasing
     assert found.train_loss.iloc[-1] == pytest.approx(best.objective(x, y), abs=0.002)
     assert found.accuracy.iloc[-1] == pytest.approx(exact.accuracy(y_test, best.shares(x_test)), abs=0.01)
 
 
+@checks(comparisons.train_ratio_sweep)
 def test_each_train_ratio_has_its_own_model(result, table):
-    found = result(comparisons.train_ratio_sweep, "train_percent")
+    found = result.by("train_percent")
     assert found.train_percent.tolist() == list(range(50, 91, 5))
     for row in found.itertuples():
         x, y, x_test, y_test = sides(Design(table("shipments"), data.LATE, data.SHIPMENT, row.train_percent / 100))
@@ -366,9 +388,10 @@ def test_each_train_ratio_has_its_own_model(result, table):
         assert (row.n_train, row.rows_tested, row.accuracy) == pytest.approx(wanted, abs=0.005)
 
 
+@checks(comparisons.feature_drop_comparison)
 def test_each_feature_is_dropped_in_turn(result, late):
     x, y, x_test, y_test = sides(late)
-    found = result(comparisons.feature_drop_comparison, "dropped")
+    found = result.by("dropped")
     assert set(found.dropped) == {"(none)", *data.SHIPMENT.features}
     for row in found.itertuples():
         kept = [term.partition("=")[0] != row.dropped for term in late.terms]
@@ -376,9 +399,10 @@ def test_each_feature_is_dropped_in_turn(result, late):
         assert (row.accuracy, row.auc) == pytest.approx(accuracy_and_auc(y_test, shares), abs=0.005)
 
 
+@checks(comparisons.accuracy_by_shipper)
 def test_results_are_broken_down_by_shipper(result, late):
     _, _, x_test, y_test = sides(late)
-    found = result(comparisons.accuracy_by_shipper, "shipper_id")
+    found = result.by("shipper_id")
     predicted = converged(late).shares(x_test).argmax(axis=1)
     counts = pd.DataFrame({"rows_tested": 1, "n_late": y_test, "n_predicted_late": predicted})
     counts["n_correct"] = predicted == y_test

@@ -12,7 +12,7 @@ from classmill.queries import datasets as data
 from classmill.queries.shared_sql import VALID_LINES_SQL
 from classmill.sources.uploads import FORMAT_OF_SUFFIX
 from tests.brute_force import as_category
-from tests.support import csv_records, rows_of, sheet_rows, sheets_in
+from tests.support import checks, csv_records, rows_of, sheet_rows, sheets_in
 
 
 @pytest.fixture(scope="module")
@@ -33,25 +33,29 @@ def valid_lines(duck):
     return Counter(row[0] for row in duck.sql(reading_sql.SPARSE_VECTORS_SQL).fetchall())
 
 
-def test_workbooks_are_scanned(spark, folder, table):
+@checks(reading.excel_scan)
+def test_workbooks_are_scanned(result, table):
     wanted = sheet_rows(table("uploads"), "train", data.RENEWAL_COLUMNS)
-    assert rows_of(reading.excel_scan(spark, folder)) == rows_of(wanted)
+    assert result.rows == rows_of(wanted)
 
 
-def test_each_suffix_gets_its_reader(spark, folder, renewal_rows):
-    assert rows_of(reading.scan_by_extension(spark, folder)) == rows_of(renewal_rows)
+@checks(reading.scan_by_extension)
+def test_each_suffix_gets_its_reader(result, renewal_rows):
+    assert result.rows == rows_of(renewal_rows)
 
 
-def test_sheets_are_listed(spark, folder, workbooks):
+@checks(reading.excel_sheet_catalog)
+def test_sheets_are_listed(result, workbooks):
     wanted = [
         (upload.upload_id, index, upload.file_name, name)
         for upload, sheets in workbooks
         for index, name in enumerate(sheets)
     ]
-    assert rows_of(reading.excel_sheet_catalog(spark, folder)) == rows_of(wanted)
+    assert result.rows == rows_of(wanted)
 
 
-def test_sheet_columns_are_inferred(spark, folder, workbooks):
+@checks(reading.excel_schema_inference)
+def test_sheet_columns_are_inferred(result, workbooks):
     names, wanted = {float: "number", date: "date", bool: "boolean", str: "text"}, []
     for upload, sheets in workbooks:
         for sheet, rows in sheets.items():
@@ -60,10 +64,11 @@ def test_sheet_columns_are_inferred(spark, folder, workbooks):
                 kind = "mixed" if len(set(kinds)) > 1 else next(iter(kinds), "empty")
                 heading = f"{heading:g}" if isinstance(heading, float) else heading.strip()
                 wanted.append((upload.upload_id, sheet, column, heading, kind, len(kinds)))
-    assert rows_of(reading.excel_schema_inference(spark, folder)) == rows_of(wanted)
+    assert result.rows == rows_of(wanted)
 
 
-def test_every_upload_is_described(spark, folder, table, valid_lines):
+@checks(reading.dataset_overview)
+def test_every_upload_is_described(result, table, valid_lines):
     def size(upload, file_format: str | None) -> tuple[int, int] | None:
         if file_format == "CSV" and (records := csv_records(upload.file_bytes)):
             return len(records) - 1, len(records[0])
@@ -78,25 +83,27 @@ def test_every_upload_is_described(spark, folder, table, valid_lines):
         found = size(upload, file_format)
         status = "ok" if found else "unreadable" if file_format else "unsupported"
         wanted.append((upload.upload_id, file_format, status, *(found or (None, None))))
-    assert rows_of(reading.dataset_overview(spark, folder)) == rows_of(wanted)
+    assert result.rows == rows_of(wanted)
 
 
-def test_merged_uploads_hold_the_current_versions(spark, folder, table, renewal_rows):
+@checks(streams.merge_uploads)
+def test_merged_uploads_hold_the_current_versions(result, table, renewal_rows):
     uploads = table("uploads")
     with_rows = uploads[uploads.upload_id.isin({row[0] for row in renewal_rows})]
     current = with_rows.sort_values(["uploaded_at", "upload_id"]).groupby("file_name").tail(1)
     names = dict(zip(current.upload_id, current.file_name, strict=True))
     wanted = [(names[upload], row_no, upload, *values) for upload, row_no, *values in renewal_rows if upload in names]
-    assert rows_of(streams.merge_uploads(spark, folder)) == rows_of(wanted)
+    assert result.rows == rows_of(wanted)
 
 
-def test_load_report_counts_every_upload(spark, folder, table, renewal_rows, valid_lines):
+@checks(streams.stream_upload_ingest)
+def test_load_report_counts_every_upload(result, table, renewal_rows, valid_lines):
     loaded, days = valid_lines + Counter(row[0] for row in renewal_rows), {}
     for upload in table("uploads").itertuples():
         file_format = FORMAT_OF_SUFFIX.get(upload.file_name.lower().rpartition(".")[2], "UNSUPPORTED")
         days.setdefault((upload.uploaded_at.date(), file_format), []).append(loaded[upload.upload_id])
     wanted = [(*day, len(counts), counts.count(0), sum(counts)) for day, counts in days.items()]
-    assert rows_of(streams.stream_upload_ingest(spark, folder)) == rows_of(wanted)
+    assert result.rows == rows_of(wanted)
 
 
 def is_near_median(value: float, column) -> bool:
@@ -105,8 +112,9 @@ def is_near_median(value: float, column) -> bool:
     return value in finite and max((finite < value).sum(), (finite > value).sum()) <= most if len(finite) else not value
 
 
+@checks(cleaning.column_median)
 def test_approximate_medians_keep_their_rank_error(result, table):
-    boards, found = table("board_tests").dropna(subset="failed"), result(cleaning.column_median, "feature")
+    boards, found = table("board_tests").dropna(subset="failed"), result.by("feature")
     assert tuple(found.feature) == data.BOARD.numeric
     for row in found.itertuples():
         n_values = np.isfinite(boards[row.feature]).sum()
@@ -114,8 +122,9 @@ def test_approximate_medians_keep_their_rank_error(result, table):
         assert is_near_median(row.median_value, boards[row.feature])
 
 
+@checks(cleaning.impute_median)
 def test_every_gap_is_filled_with_its_column_median(result, table):
-    boards, found = table("board_tests").dropna(subset="failed"), result(cleaning.impute_median, "test_id")
+    boards, found = table("board_tests").dropna(subset="failed"), result.by("test_id")
     for name in data.BOARD.numeric:
         cells = found[found.feature == name]
         assert cells.test_id.tolist() == sorted(boards.test_id[~np.isfinite(boards[name])])
@@ -123,23 +132,26 @@ def test_every_gap_is_filled_with_its_column_median(result, table):
         assert all(is_near_median(fill, boards[name]) for fill in cells.fill_value.unique())
 
 
+@checks(cleaning.category_cardinality)
 def test_cardinality_estimates_are_close(result, table):
-    shipments, found = table("shipments").dropna(subset="outcome"), result(cleaning.category_cardinality, "feature")
+    shipments, found = table("shipments").dropna(subset="outcome"), result.by("feature")
     assert len(found) == 8
     for row in found.itertuples():
         assert row.n_null == shipments[row.feature].isna().sum()
         assert row.n_levels == pytest.approx(len(set(as_category(shipments[row.feature]))), rel=0.05, abs=1)
 
 
-def test_random_split_loses_no_line_and_repeats(result, duck):
+@checks(cleaning.random_split_keyless)
+def test_random_split_loses_no_line_and_repeats(result, query, spark, folder, duck):
     lines = duck.sql(f"SELECT line_text FROM {VALID_LINES_SQL}")
-    copies, found = Counter(text for (text,) in lines.fetchall()), result(cleaning.random_split_keyless, "line_text")
+    copies, found = Counter(text for (text,) in lines.fetchall()), result.by("line_text")
     assert dict(zip(found.line_text, found.n_lines, strict=True)) == copies
     assert (found.n_train + found.n_test == found.n_lines).all()
     assert abs(found.n_train.sum() - 0.7 * copies.total()) <= 2 * math.sqrt(copies.total())
-    assert found.equals(result(cleaning.random_split_keyless, "line_text"))
+    assert rows_of(query(spark, folder)) == result.rows
 
 
+@checks(evaluation.roc_auc_binned)
 def test_binned_areas_are_close_to_the_exact_ones(result, duck):
     wanted = duck.sql(evaluation_sql.ROC_AREAS_SQL).df().sort_values("run_id").to_numpy(float)
-    assert result(evaluation.roc_auc_binned, "run_id").to_numpy(float) == pytest.approx(wanted, abs=0.005, nan_ok=True)
+    assert result.by("run_id").to_numpy(float) == pytest.approx(wanted, abs=0.005, nan_ok=True)

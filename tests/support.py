@@ -11,6 +11,7 @@ from html import escape, unescape
 from pathlib import Path
 
 import pandas as pd
+import pytest
 from pyspark.sql import DataFrame
 
 from classmill.sources.tables import local_table
@@ -21,6 +22,11 @@ _MAIN = "http://schemas.openxmlformats.org/spreadsheetml/2006/main"
 _LINKS = "http://schemas.openxmlformats.org/officeDocument/2006/relationships"
 
 
+def checks(*queries):
+    """Run a test once for each query, with its ``result``."""
+    return pytest.mark.parametrize("query", queries, ids=lambda query: query.__name__)
+
+
 def comparable(value):
     """A value that equals another if they agree to 11 digits, with NaN equal to NaN."""
     if isinstance(value, float):
