@@ -5,13 +5,15 @@ import json
 from collections.abc import Sequence
 from dataclasses import fields
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import SparkSession
 
 from classmill.functions.names import clean_name
+from classmill.models.classifier import Classifier
 from classmill.models.training import load_classifier
 from classmill.operators.encoding import TableEncoder
 from classmill.operators.prepare import Task
-from classmill.operators.profile import preview
+from classmill.operators.profile import DOMAIN_SIZE, first_per_group, preview
 from classmill.operators.run_log import SHOWN_PREDICTIONS
 from classmill.plans.file_jobs import classify_dataset, classify_libsvm, describe_dataset
 from classmill.session import build_session
@@ -69,11 +71,26 @@ def score(spark: SparkSession, args: argparse.Namespace) -> dict:
     return {"predictions": export_predictions(predictions, f"{args.output}/predictions")}
 
 
-def predict(spark: SparkSession, args: argparse.Namespace) -> list:
-    """Score a few records, each given as a JSON object of feature values, with a saved model."""
-    classifier = load_classifier(spark, args.model)
+def _table_classifier(spark: SparkSession, folder: str) -> Classifier:
+    classifier = load_classifier(spark, folder)
     if not isinstance(classifier.encoder, TableEncoder):
         raise ValueError("This model was trained on vectors; score a LIBSVM file with it")
+    return classifier
+
+
+def form(spark: SparkSession, args: argparse.Namespace) -> dict:
+    """Show what a record for a saved model holds: each number's fill value, and each category's first choices."""
+    encoder = _table_classifier(spark, args.model).encoder
+    choices = {name: [] for name in encoder.roles.categorical}
+    first = first_per_group(encoder.vocabulary.entries(spark), ["feature"], ["category"], DOMAIN_SIZE)
+    for row in sorted(first.collect()):
+        choices[row.feature].append(row.category)
+    return encoder.fills | choices
+
+
+def predict(spark: SparkSession, args: argparse.Namespace) -> list:
+    """Score a few records, each given as a JSON object of feature values, with a saved model."""
+    classifier = _table_classifier(spark, args.model)
     values = [{clean_name(name): value for name, value in record.items()} for record in args.records]
     scored = classifier.score(make_records(spark, values, classifier.encoder.roles), ["record_no"])
     return [
@@ -118,6 +135,7 @@ def build_parser() -> argparse.ArgumentParser:
         option = f"--{field.name.replace('_', '-')}"
         training.add_argument(option, type=field.type, default=field.default, help="default: %(default)s")
     command(score, "model", "input", "output", reads_rows=True)
+    command(form, "model")
     command(predict, "model").add_argument("records", nargs="+", type=_json_object)
     return parser
 
@@ -127,5 +145,5 @@ def main(arguments: Sequence[str] | None = None) -> None:
     args = parser.parse_args(arguments)
     try:
         print(as_json(args.action(build_session(), args)))
-    except (ValueError, FileExistsError) as error:
+    except (ValueError, FileExistsError, FileNotFoundError, AnalysisException) as error:
         parser.exit(2, f"{parser.prog}: error: {error}\n")

@@ -20,7 +20,8 @@ from classmill.storage import materialize
 # Bounds are trusted only to this share of the squared norms involved.
 ROUNDING = 1e-7
 
-# Only this many of the commonest indices are counted. Any order of the others is as correct.
+# Only indices with more than one in this many entries are ordered by frequency, so there are at most as
+# many. Any order of the others is as correct.
 MAX_COUNTED_INDICES = 1_000_000
 
 # The share of a query's mass, rarest indices first, that is searched to find a first radius.
@@ -170,13 +171,14 @@ class SparseRouting:
     one_cell_per_group = False
 
     def __init__(self, train: DataFrame, k: int, min_cells: int, cell_bytes: int):
-        counts = train.selectExpr("explode(point.indices) AS index").groupBy("index").count()
-        commonest = counts.orderBy(F.desc("count"), "index").limit(MAX_COUNTED_INDICES).toArrow().sort_by("index")
-        frequencies = (commonest["index"].to_numpy(), commonest["count"].to_numpy())
-        self._frequencies = train.sparkSession.sparkContext.broadcast(frequencies)
         # A row of n entries takes 12 n bytes, and goes to as many as n cells.
-        placed_bytes = train.selectExpr("sum(12D * size(point.indices) * size(point.indices))").first()[0]
+        sizes = train.selectExpr("size(point.indices) AS n")
+        n_entries, placed_bytes = sizes.selectExpr("sum(n)", "sum(12D * n * n)").first()
         self._n_cells = max(min_cells, math.ceil(placed_bytes / cell_bytes))
+        counts = train.selectExpr("explode(point.indices) AS index").groupBy("index").count()
+        common = counts.where(f"count > {n_entries // MAX_COUNTED_INDICES}").toArrow().sort_by("index")
+        frequencies = (common["index"].to_numpy(), common["count"].to_numpy())
+        self._frequencies = train.sparkSession.sparkContext.broadcast(frequencies)
         length = F.expr("aggregate(point.values, 0D, (sum, value) -> sum + value * value)")
         self._shortest = train.orderBy(length, "row_key").limit(k).toArrow()
 

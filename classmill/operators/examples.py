@@ -100,7 +100,7 @@ def table_examples(
     """
     roles = task.roles(table)
     label, trains = label_of(table, task, truncate_labels), split.trains(task.keys)
-    source = drop_missing_target(select_features(table, task), task.target).where(f"{label} IS NOT NULL")
+    source = drop_missing_target(select_features(table, task), task.target)
     numbers, vocabulary, classes = together(
         table.sparkSession,
         lambda: median_fills(source, roles.numeric) if fills is None else {name: fills[name] for name in roles.numeric},

@@ -27,7 +27,7 @@ class Classes:
 
     @classmethod
     def fit(cls, rows: DataFrame, label: str, trains: str) -> "Classes":
-        """Count the values of the expression ``label``.
+        """Count the values of the expression ``label``, which no row may lack.
 
         Text is ordered by falling count on both sides together, then by code point. Numbers are ordered
         by value. A yes-or-no label always has the classes false and true.
@@ -37,6 +37,8 @@ class Classes:
         found = {value: sides for value, *sides in counts.limit(MAX_CLASSES + 1).collect()}
         if len(found) > MAX_CLASSES:
             raise ValueError(f"The target has more than {MAX_CLASSES} classes")
+        if None in found:
+            raise ValueError(f"In {sum(found[None])} rows the target is no class: it must be text or a whole number")
         data_type = counts.schema["label"].dataType.simpleString()
         if data_type == "string":
             return cls._of(data_type, sorted(found, key=lambda value: (-sum(found[value]), value)), found)

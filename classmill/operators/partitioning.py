@@ -6,13 +6,13 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from classmill.functions.sql import partition_by, quoted
+from classmill.functions.sql import partition_by, quoted, struct_of
 from classmill.storage import materialize
 
 MIN_BYTES_PER_TASK = 64 << 10
 SMALL_BYTES_PER_CORE = 8 << 20
 BROADCAST_BYTES = 32 << 20
-SALTS_PER_TASK = 4
+BYTES_PER_ENTRY = 64
 
 
 def cores(rows: DataFrame) -> int:
@@ -42,46 +42,56 @@ def deal_out(rows: DataFrame, *keys: str) -> DataFrame:
     return rows.repartition(n_tasks, *keys) if n_tasks else rows.repartition(*keys)
 
 
-def entry_bytes(value: str) -> str:
-    """An expression for about how much a value takes as an entry of a broadcast table."""
-    return f"octet_length(string({value})) + 64"
+def for_sketching(rows: DataFrame) -> DataFrame:
+    """Read a very large input in fewer, longer tasks, which leave fewer sketches for the task that merges them."""
+    return rows.coalesce(shuffle_tasks(rows))
+
+
+def lookup_measures(weight: str) -> list[Column]:
+    """The aggregates that give a table's ``n_bytes`` and ``total_weight`` as a :class:`Lookup`."""
+    n_bytes = f"sum(octet_length(string(struct(*))) + {BYTES_PER_ENTRY})"
+    return [F.expr(f"coalesce({n_bytes}, 0) AS n_bytes"), F.expr(f"coalesce(sum({weight}), 0) AS total_weight")]
 
 
 @dataclass(frozen=True)
 class Lookup:
-    """A table of ``n_bytes`` with one row per key, whose ``weight`` column tells how common the key is."""
+    """A measured table with one row per key, whose ``weight`` column tells how common the key is."""
 
     table: DataFrame
     keys: list[str]
     weight: str
     n_bytes: int
+    total_weight: int
 
     @classmethod
     def measure(cls, table: DataFrame, keys: Sequence[str], weight: str) -> "Lookup":
         table = materialize(table)
-        n_bytes = table.selectExpr(f"coalesce(sum({entry_bytes('struct(*)')}), 0)").first()[0]
-        return cls(table if n_bytes else table.limit(0), list(keys), weight, n_bytes)
+        n_bytes, total_weight = table.agg(*lookup_measures(weight)).first()
+        return cls(table if n_bytes else table.limit(0), list(keys), weight, n_bytes, total_weight)
 
     def join(self, rows: DataFrame) -> DataFrame:
-        """Left-join the table to ``rows``: by broadcast if it is small, else with its heaviest keys salted.
+        """Left-join the table to ``rows``: by broadcast if it is small, else only for its heavy keys.
 
-        The n-th heaviest key has at most 1 / n of the weight. So it gets 1 / n of the salts, and keys beyond
-        the number of tasks need none. Rows that match no key are left to Spark's own handling of skew.
+        A key is heavy if it has more than one task's share of the weight, so there are fewer such keys than
+        tasks. Their rows pass through the shuffle for the other keys under a salt that spreads them and
+        matches nothing. Rows that match no key at all are left to Spark's own handling of skew.
         """
         if self.n_bytes <= BROADCAST_BYTES:
             return rows.join(F.broadcast(self.table), self.keys, "left")
-        keys, n_tasks = [quoted(key) for key in self.keys], shuffle_tasks(rows)
-        order = [F.desc(self.weight), *keys]
-        salts = F.ceil(SALTS_PER_TASK * n_tasks / F.row_number().over(Window.partitionBy(F.lit(0)).orderBy(*order)))
-        heaviest = F.broadcast(self.table.orderBy(*order).limit(n_tasks).select(*keys, salts.alias("_salts")))
-
-        def salted(side: DataFrame, salt: str) -> DataFrame:
-            return side.join(heaviest, self.keys, "left").withColumn("_salt", F.expr(salt)).drop("_salts")
-
-        # All rows of an input task share a salt, so a task that is run again sends them to the same place.
-        rows = salted(rows, "spark_partition_id() % coalesce(_salts, 1)")
-        copies = salted(self.table, "explode(sequence(0L, coalesce(_salts, 1) - 1))")
-        return rows.join(copies.hint("merge"), [*self.keys, "_salt"], "left").drop("_salt")
+        keys = [quoted(key) for key in self.keys]
+        entry = struct_of(name for name in self.table.columns if name not in self.keys)
+        is_heavy = f"{self.weight} > {self.total_weight // shuffle_tasks(rows)}"
+        heavy = self.table.where(is_heavy).selectExpr(*keys, f"{entry} AS _heavy")
+        # Spark would drop a constant salt from the keys that it shuffles by.
+        others = self.table.selectExpr(*keys, f"if({is_heavy}, NULL, -1) AS _salt", f"{entry} AS _entry")
+        return (
+            rows.join(F.broadcast(heavy), self.keys, "left")
+            # All rows of an input task share a salt, so a task that is run again sends them to the same place.
+            .withColumn("_salt", F.expr("if(_heavy IS NULL, -1, spark_partition_id())"))
+            .join(others.hint("merge"), [*self.keys, "_salt"], "left")
+            .withColumn("_entry", F.expr("coalesce(_heavy, _entry)"))
+            .selectExpr(*map(quoted, rows.columns), "_entry.*")
+        )
 
 
 def in_ranges(rows: DataFrame, group: Sequence[str], order: Sequence[Column | str]) -> DataFrame:

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from classmill.functions.sql import array_of, constants, literal, quoted
 from classmill.functions.values import category
-from classmill.operators.partitioning import Lookup, entry_bytes, running_totals
+from classmill.operators.partitioning import Lookup, lookup_measures, running_totals
 from classmill.sources.tables import local_table
 from classmill.storage import materialize
 
@@ -39,12 +39,12 @@ class Vocabulary:
     """The indexed values of several features.
 
     ``sizes`` counts each feature's values. Short vocabularies are ``listed`` in index order. Long ones
-    stay in ``table``, and ``table_bytes`` tells how much of it each takes.
+    stay in ``table``, and ``joined`` has the bytes and rows that each one stands for.
     """
 
     sizes: dict[str, int]
     listed: dict[str, list[str]]
-    table_bytes: dict[str, int] = field(default_factory=dict)
+    joined: dict[str, Sequence[int]] = field(default_factory=dict)
     table: DataFrame | None = None
 
     @classmethod
@@ -55,12 +55,12 @@ class Vocabulary:
             listed = _in_index_order(found, features)
             return cls({name: len(values) for name, values in listed.items()}, listed)
         table = materialize(index_counts(counts))
-        measures = (F.expr("count(*) AS size"), F.expr(f"sum({entry_bytes('category')}) AS bytes"))
-        measured = {row.feature: row for row in table.groupBy("feature").agg(*measures).collect()}
+        measures = table.groupBy("feature").agg(F.expr("count(*) AS size"), *lookup_measures("n_rows"))
+        measured = {row.feature: row for row in measures.collect()}
         short = [name for name in features if measured[name].size <= MAX_LISTED]
         listed = _in_index_order(table.where(F.col("feature").isin(short)).collect(), short)
-        table_bytes = {name: measured[name].bytes for name in features if name not in listed}
-        return cls({name: measured[name].size for name in features}, listed, table_bytes, table)
+        joined = {name: (row.n_bytes, row.total_weight) for name, row in measured.items() if name not in listed}
+        return cls({name: measured[name].size for name in features}, listed, joined, table)
 
     def look_up(self, rows: DataFrame) -> tuple[DataFrame, list[str]]:
         """The rows, joined where needed, and per feature an expression for its index; null if unseen."""
@@ -74,7 +74,7 @@ class Vocabulary:
             entries = self.table.where(f"feature = {literal(name)}").selectExpr(
                 "category AS _category", f"category_index AS {levels[-1]}", "n_rows AS _weight"
             )
-            lookup = Lookup(entries, ["_category"], "_weight", self.table_bytes[name])
+            lookup = Lookup(entries, ["_category"], "_weight", *self.joined[name])
             rows = lookup.join(rows.withColumn("_category", F.expr(value))).drop("_category", "_weight")
         return rows, levels
 
@@ -90,13 +90,13 @@ class Vocabulary:
 
     def save(self, folder: str) -> dict:
         """Write the long vocabularies under ``folder`` and return the rest, for :meth:`restore`."""
-        if self.table_bytes:
+        if self.joined:
             self.table.write.parquet(f"{folder}/vocabulary")
-        return {"sizes": self.sizes, "listed": self.listed, "table_bytes": self.table_bytes}
+        return {"sizes": self.sizes, "listed": self.listed, "joined": self.joined}
 
     @classmethod
     def restore(cls, spark: SparkSession, folder: str, state: dict) -> "Vocabulary":
-        return cls(**state, table=spark.read.parquet(f"{folder}/vocabulary") if state["table_bytes"] else None)
+        return cls(**state, table=spark.read.parquet(f"{folder}/vocabulary") if state["joined"] else None)
 
 
 def _in_index_order(counts: list, features: Sequence[str]) -> dict[str, list[str]]:

@@ -141,14 +141,16 @@ def infer_sheet_columns(uploads: DataFrame) -> DataFrame:
 
 
 def _common_columns(pieces: DataFrame) -> dict[str, str]:
-    """The columns of the first workbook with data, each with the type that fits its values in all workbooks."""
+    """The columns of the commonest header, each with the type that fits its values in all workbooks."""
     named = pieces.where("size(rows) > 0").selectExpr(
         "upload_id", f"transform_values(header, (_, cell) -> {cleaned('cell.text')}) AS names", "rows"
     )
-    first = named.drop("rows").orderBy("upload_id").first()
-    if first is None:
+    headers = named.selectExpr("upload_id", "map_values(names) AS names").distinct().groupBy(F.sort_array("names"))
+    counted = headers.agg(F.expr("count(*) AS n_workbooks"), F.expr("min_by(names, upload_id) AS names"))
+    commonest = counted.orderBy(F.desc("n_workbooks"), F.size("names"), "names").first()
+    if commonest is None:
         raise ValueError("No workbook has rows on that sheet")
-    columns = {name: "string" for _, name in sorted(first.names.items())}
+    columns = dict.fromkeys(commonest.names, "string")
     data_type = """CASE WHEN every(cell.kind = 'number' AND try_cast(cell.text AS bigint) IS NOT NULL) THEN 'bigint'
                         WHEN every(cell.kind = 'number') THEN 'double'
                         WHEN every(cell.kind = 'boolean') THEN 'boolean'

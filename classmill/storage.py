@@ -76,6 +76,8 @@ def write_text(spark: SparkSession, path: str, text: str) -> None:
 def read_text(spark: SparkSession, path: str) -> str:
     """Read a small UTF-8 file."""
     files, location = _locate(spark, path)
+    if not files.exists(location):
+        raise FileNotFoundError(f"There is no file {path}")
     stream = files.open(location)
     try:
         return bytes(stream.readAllBytes()).decode()

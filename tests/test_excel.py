@@ -87,10 +87,15 @@ def test_columns_are_described_by_the_kinds_of_their_values(spark):
 def test_a_schema_is_inferred_across_workbooks(spark):
     first = [["n", "x", "paid", "day", "code"], [1, 2, True, date(2024, 1, 1), 7]]
     second = [["code", "day", "paid", "x", "n"], ["A", None, False, 2.5, 3]]
-    files = uploads_of(spark, {"a.xlsx": workbook({"one": first}), "b.xlsx": workbook({"two": second})})
-    rows = excel.scan_excel(files, None).rows
+    wider = [[*first[0], "extra"], [4, None, None, None, None, "ignored"]]
+    files = {f"{number}.xlsx": workbook({"data": rows}) for number, rows in enumerate([wider, first, second])}
+    rows = excel.scan_excel(uploads_of(spark, files), None).rows
     assert [data_type for _, data_type in rows.dtypes[2:]] == ["bigint", "double", "boolean", "date", "string"]
-    assert rows_of(rows) == [(1, 1, 1, 2.0, True, date(2024, 1, 1), "7"), (2, 1, 3, 2.5, False, None, "A")]
+    assert rows_of(rows) == [
+        (1, 1, 4, None, None, None, None),
+        (2, 1, 1, 2.0, True, date(2024, 1, 1), "7"),
+        (3, 1, 3, 2.5, False, None, "A"),
+    ]
 
 
 def all_rows(content: bytes) -> list:

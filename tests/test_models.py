@@ -62,12 +62,14 @@ def test_constant_features_give_the_class_shares(spark, model):
     assert scored.probability == pytest.approx([0.75, 0.25])
 
 
-def test_too_few_rows_and_too_many_classes_are_refused(spark, monkeypatch):
+def test_too_few_rows_and_unusable_targets_are_refused(spark, monkeypatch):
     rows = spark.range(4).selectExpr("id", "id AS x", "string(id) AS t")
     with pytest.raises(ValueError, match="no training rows"):
         fit_classifier(table_examples(rows.where("false"), TASK))
     with pytest.raises(ValueError, match="5 neighbours"):
         fit_classifier(table_examples(rows, TASK, EVERYTHING), Settings(KNN))
+    with pytest.raises(ValueError, match="In 2 rows the target is no class"):
+        table_examples(rows.selectExpr("id", "x", "id / 2 AS t"), TASK)
     monkeypatch.setattr(labels, "MAX_CLASSES", 3)
     with pytest.raises(ValueError, match="more than 3 classes"):
         table_examples(rows, TASK)

@@ -16,6 +16,7 @@ from classmill.plans.scoring import fill_missing_labels
 from classmill.settings import KNN, TREE, Settings
 from classmill.sources.tables import local_table
 from classmill.sources.uploads import ROW_KEYS
+from tests.brute_force import lower_median
 from tests.support import exported_lines, report_in, rows_of, uploads_of, workbook
 
 HEADER = ["the kind", "unit price", "label", "a.b"]
@@ -140,6 +141,8 @@ def test_a_csv_file_is_classified_and_its_model_reused(command, tmp_path):
     report = command("classify", tmp_path / "prices.CSV", tmp_path / "out", "--reg-param", 0.1)
     assert (report["target"], report["n_columns"], report["accuracy"]) == ("the_kind", 4, 1)
     assert len(report["first_predictions"]) == report["rows_tested"]
+    usual_price = lower_median(record[1] for record in RECORDS)
+    assert command("form", tmp_path / "out/model") == {"unit_price": usual_price, "a.b": 0, "label": ["x"]}
     answers = command("predict", tmp_path / "out/model", '{"unit price": 55, "a.b": 1}', '{"unit_price": "2"}')
     assert [answer["predicted"] for answer in answers] == ["dear", "cheap"]
     exported = command("score", tmp_path / "out/model", tmp_path / "prices.CSV", tmp_path / "scored")["predictions"]
@@ -162,7 +165,11 @@ def test_signed_libsvm_labels_are_two_classes(command, tmp_path):
     assert (report["classes"], report["width"], report["auc"]) == ([False, True], 900, 1)
 
 
-def test_an_unknown_suffix_is_refused(command, capsys):
+@pytest.mark.parametrize(
+    ("action", "name", "message"),
+    [("inspect", "a.json", "Unsupported file type"), ("inspect", "a.csv", "not exist"), ("form", "a", "no file")],
+)
+def test_mistakes_end_with_a_message(command, capsys, tmp_path, action, name, message):
     with pytest.raises(SystemExit):
-        command("inspect", "prices.json")
-    assert "Unsupported file type" in capsys.readouterr().err
+        command(action, tmp_path / name)
+    assert message in capsys.readouterr().err
