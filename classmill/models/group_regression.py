@@ -1,8 +1,7 @@
 """One small ridge logistic regression per group, for any number of groups of any size.
 
-MLlib fits one model per job, which millions of groups rule out. Here Newton's method advances many groups
-at once. Ordinary groups are solved inside the task that holds them. A heavy group is spread over several
-tasks, which only add up its sums for each step.
+Ordinary groups are solved inside the task that holds them. A heavy group is spread over several tasks,
+which only add up its sums for each step of :mod:`classmill.models.newton`.
 """
 
 import math
@@ -17,13 +16,13 @@ from pyspark.sql.types import StructType
 
 from classmill.arrays import as_lists, as_matrix
 from classmill.functions.sql import array_of
+from classmill.models import newton
 from classmill.operators.partitioning import shuffle_tasks
 from classmill.storage import materialize
 
 ROWS_PER_TASK = 100_000
 MAX_HEAVY_GROUPS = 200_000
-MAX_STEPS = 200
-TOLERANCE = 1e-10
+TOLERANCE = 1e-9
 
 _MODEL = "n_train bigint, intercept double, coefficients array<double>"
 
@@ -57,32 +56,19 @@ def _scales(deviations: np.ndarray, ranges: np.ndarray) -> np.ndarray:
 def _sums(starts: np.ndarray, design: np.ndarray, labels: np.ndarray, weights: np.ndarray) -> np.ndarray:
     """Per group of adjoining rows: the summed log-loss, its gradient and its flattened Hessian, side by side."""
     margins = (design * np.repeat(weights, np.diff(starts, append=len(design)), axis=0)).sum(axis=1)
-    chances = 0.5 + 0.5 * np.tanh(margins / 2)
-    parts = [(np.logaddexp(0, margins) - labels * margins)[:, None], design * (chances - labels)[:, None]]
-    parts += [design * (chances * (1 - chances) * column)[:, None] for column in design.T]
+    losses, slopes, curvatures = (term[:, None] for term in newton.loss_terms(margins, labels))
+    parts = [losses, design * slopes, *(design * curvatures * column[:, None] for column in design.T)]
     return np.hstack([np.add.reduceat(part, starts) for part in parts])
 
 
 def _minimise(groups: _Groups, sums_at: Callable[[np.ndarray], np.ndarray], ridge: float) -> pa.Table:
-    """Newton's method for all groups in step. A group whose objective rose retries with half its step."""
-    penalty = np.append(0, np.full(groups.means.shape[1], ridge))
-    n_groups, width = len(groups.names), len(penalty)
-    weights, steps = np.zeros((2, n_groups, width))
-    lowest, expected_gain = np.full((2, n_groups), np.inf)
-    for _ in range(MAX_STEPS):
-        trial = weights - steps
-        loss, gradient, hessian = np.split(sums_at(trial) / groups.sizes[:, None], [1, 1 + width], axis=1)
-        objective = loss[:, 0] + (penalty * trial**2).sum(axis=1) / 2
-        better = objective <= lowest + TOLERANCE
-        gradient = (gradient + penalty * trial)[better]
-        hessian = hessian.reshape(-1, width, width)[better] + np.diag(penalty + 1e-12)
-        weights[better], lowest[better] = trial[better], objective[better]
-        steps /= 2
-        steps[better] = np.linalg.solve(hessian, gradient[..., None])[..., 0]
-        expected_gain[better] = (steps[better] * gradient).sum(axis=1)
-        if expected_gain.max() < TOLERANCE:
-            return groups.models(weights)
-    raise RuntimeError(f"Some regressions did not converge in {MAX_STEPS} steps")
+    n_groups, width = len(groups.names), 1 + groups.means.shape[1]
+
+    def means_at(weights: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        return newton.split_sums(sums_at(weights) / groups.sizes[:, None], width)
+
+    weights, _ = newton.minimise(means_at, width, np.full(n_groups, ridge), np.zeros(n_groups), TOLERANCE)
+    return groups.models(weights)
 
 
 def _fit_in_task(rows: pa.Table, ridge: float) -> pa.Table:
@@ -132,18 +118,14 @@ def _fit_across_tasks(rows: DataFrame, heavy: pa.Table, n_inputs: int, ridge: fl
     groups = _describe_groups(rows, heavy["group"].combine_chunks(), n_inputs)
 
     def sums_at(trial: np.ndarray) -> np.ndarray:
-        def add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        def partial_sums(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[np.ndarray, np.ndarray]]:
             for batch in batches:
                 owners = batch["owner"].to_numpy()
                 starts = np.flatnonzero(np.diff(owners, prepend=-1))
                 design = groups.design(owners, as_matrix(batch["numbers"]))
-                sums = _sums(starts, design, batch["label"].to_numpy(), trial[owners[starts]])
-                places = owners[starts, None] * sums.shape[1] + np.arange(sums.shape[1])
-                yield pa.record_batch({"place": places.ravel(), "amount": sums.ravel()})
+                yield owners[starts], _sums(starts, design, batch["label"].to_numpy(), trial[owners[starts]])
 
-        amounts = rows.mapInArrow(add_up, "place bigint, amount double")
-        totals = amounts.groupBy("place").agg(F.expr("sum(amount) AS amount")).toArrow().sort_by("place")
-        return totals["amount"].to_numpy().reshape(len(trial), -1)
+        return newton.add_up(rows, partial_sums, len(trial))
 
     return _minimise(groups, sums_at, ridge)
 

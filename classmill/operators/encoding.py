@@ -118,6 +118,14 @@ class TableEncoder(Encoder):
         blocks = [one_hot(f"point.levels[{entry}]", size) for entry, size in enumerate(self.vocabulary.sizes.values())]
         return f"concat({', '.join(['point.numbers', *blocks])})"
 
+    def hot_slots(self) -> str:
+        """An expression for the slot of the 1 in each block of a ``point``; null for an unseen value."""
+        return array_of((f"{start} + point.levels[{entry}]" for entry, start in enumerate(self._block_starts)), "int")
+
+    def slot_features(self) -> list[str]:
+        """The feature that each slot belongs to."""
+        return [*self.fills, *(name for name, size in self.vocabulary.sizes.items() for _ in range(size))]
+
     def vectors(self, points: DataFrame) -> DataFrame:
         if self.width <= MAX_DENSE_WIDTH:
             return _dense_vectors(points, self.inputs())
@@ -126,9 +134,9 @@ class TableEncoder(Encoder):
     def compact_vectors(self, points: DataFrame) -> DataFrame:
         if self.width <= MIN_SPARSITY * len(self.columns):
             return _dense_vectors(points, self.inputs())
-        hot = array_of((f"{start} + point.levels[{entry}]" for entry, start in enumerate(self._block_starts)), "int")
-        indices = f"concat({constants(range(len(self.fills)), 'int')}, array_compact({hot}))"
-        values = f"concat(point.numbers, array_repeat(1D, size(array_compact({hot}))))"
+        hot = f"array_compact({self.hot_slots()})"
+        indices = f"concat({constants(range(len(self.fills)), 'int')}, {hot})"
+        values = f"concat(point.numbers, array_repeat(1D, size({hot})))"
         return _sparse_vectors(points.withColumn("point", F.expr(sparse_point(indices, values))), self.width)
 
     def slots(self, spark: SparkSession) -> DataFrame:

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from classmill.functions.sql import array_of, constants, quoted
 from classmill.functions.values import finite
-from classmill.operators.partitioning import for_sketching, running_totals
+from classmill.operators.partitioning import for_summaries, running_totals
 
 EMPTY_MEDIAN = 0.0
 
@@ -50,7 +50,7 @@ def _cells(rows: DataFrame, columns: Sequence[str], *kept: str) -> DataFrame:
 
 def approximate_medians(rows: DataFrame, columns: Sequence[str]) -> dict[str, Median]:
     """Medians within a rank error of 1%, and exact counts, from one pass."""
-    sketches = for_sketching(_cells(rows, columns)).groupBy("slot")
+    sketches = for_summaries(_cells(rows, columns)).groupBy("slot")
     found = sketches.agg(
         F.expr("count(value)"),
         F.expr("count_if(value IS NULL)"),

@@ -42,8 +42,8 @@ def deal_out(rows: DataFrame, *keys: str) -> DataFrame:
     return rows.repartition(n_tasks, *keys) if n_tasks else rows.repartition(*keys)
 
 
-def for_sketching(rows: DataFrame) -> DataFrame:
-    """Read a very large input in fewer, longer tasks, which leave fewer sketches for the task that merges them."""
+def for_summaries(rows: DataFrame) -> DataFrame:
+    """Read a very large input in fewer, longer tasks, which leave fewer sketches or partial sums to merge."""
     return rows.coalesce(shuffle_tasks(rows))
 
 

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from classmill.functions.sql import literal, partition_by, quoted
 from classmill.functions.values import UNKNOWN, category
-from classmill.operators.partitioning import for_sketching
+from classmill.operators.partitioning import for_summaries
 from classmill.operators.vocabulary import category_cells
 from classmill.sources.tables import local_table
 
@@ -51,7 +51,7 @@ def category_cardinality(rows: DataFrame, features: Sequence[str]) -> DataFrame:
         return f"""struct({literal(name)} AS feature, count_if({quoted(name)} IS NULL) AS n_null,
                           hll_sketch_estimate({sketch}) AS n_levels)"""
 
-    all_figures = for_sketching(rows).selectExpr(f"array({', '.join(map(figures, features))}) AS figures")
+    all_figures = for_summaries(rows).selectExpr(f"array({', '.join(map(figures, features))}) AS figures")
     return all_figures.selectExpr("inline(figures)")
 
 

@@ -25,17 +25,23 @@ class Split:
         if not 0 < self.ratio <= 1:
             raise ValueError("The share of training rows must be above 0 and at most 1")
 
-    def trains(self, keys: Sequence[str]) -> str:
-        """Whether a row trains, as an expression that depends on nothing but the row's key.
+    def draw(self, keys: Sequence[str]) -> str:
+        """An expression for a row's draw from 0 to 1: the first 32 bits of the MD5 of ``seed:key:...``.
 
-        The first 32 bits of the MD5 of ``seed:key:...``, as a fraction, must be below the ratio. So a
-        row keeps its side however the table is partitioned, ordered, extended or recomputed.
+        It depends on nothing but the key, so a row keeps it however the table is partitioned, ordered,
+        extended or recomputed.
         """
+        return f"(bigint(conv({self._digits(keys)}, 16, 10)) / {2**32}D)"
+
+    def trains(self, keys: Sequence[str]) -> str:
+        """An expression for whether a row's draw is below the ratio. Comparing digits saves converting them."""
+        return f"({self._digits(keys)} <= '{math.ceil(self.ratio * 2**32) - 1:08x}')"
+
+    def _digits(self, keys: Sequence[str]) -> str:
         if not keys:
             raise ValueError("A split by key needs at least one key column")
         text = ", ".join(f"string({quoted(key)})" for key in keys)
-        last_training_draw = math.ceil(self.ratio * 2**32) - 1
-        return f"(substr(md5(concat_ws(':', '{self.seed}', {text})), 1, 8) <= '{last_training_draw:08x}')"
+        return f"substr(md5(concat_ws(':', '{self.seed}', {text})), 1, 8)"
 
 
 def split_by_key(rows: DataFrame, keys: Sequence[str], split: Split = Split()) -> DataFrame:

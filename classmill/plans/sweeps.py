@@ -1,7 +1,7 @@
 """Comparisons of settings on one data set. Each returns one row per setting tried.
 
-Whatever the settings share is computed once: the medians, the training vectors, the deepest tree, the
-longest list of neighbours.
+Whatever the settings share is computed once: the medians, the passes of a regression, the deepest tree,
+the longest list of neighbours.
 """
 
 from collections.abc import Sequence
@@ -16,14 +16,15 @@ from pyspark.sql import functions as F
 from classmill.concurrency import map_together
 from classmill.functions.sql import literal, struct_of
 from classmill.functions.vectors import likeliest, text_point, vote_shares
-from classmill.models.training import examples_for, fit_classifier
+from classmill.models.regression_family import RegressionFamily, Variant
+from classmill.models.training import fit_classifier
 from classmill.models.tree import Tree
 from classmill.neighbors.search import build_index
-from classmill.operators.examples import Examples
-from classmill.operators.medians import median_fills
+from classmill.operators.examples import Examples, table_examples
 from classmill.operators.metrics import accuracy, metrics_report
-from classmill.operators.prepare import Task, drop_missing_target
+from classmill.operators.prepare import Task
 from classmill.operators.roc import SCORE
+from classmill.operators.split import Split
 from classmill.settings import MODEL_NAMES, REGRESSION, TREE, Settings
 from classmill.sources.tables import local_table
 from classmill.storage import materialize
@@ -37,20 +38,35 @@ def _by_trial(measures: DataFrame, trials: Sequence[int]) -> list[dict]:
     return [found.get(trial, _UNTESTED) for trial in trials]
 
 
+def _measured(fits: Sequence[dict], predictions: DataFrame, with_auc: bool) -> list[dict]:
+    """Add to the figures of each fit those of its test predictions, from one query."""
+    measures = (metrics_report if with_auc else accuracy)(predictions, ["trial"])
+    return [fitted | tested for fitted, tested in zip(fits, _by_trial(measures, range(len(fits))), strict=True)]
+
+
 def _try_all(trials: Sequence[tuple[Examples, Settings]], with_auc: bool) -> list[dict]:
-    """Fit the trials side by side and measure them in one query. Returns each one's settings and figures."""
+    """Fit the trials side by side and return the figures of each."""
 
     def fit(trial: int) -> tuple[dict, DataFrame]:
         examples, settings = trials[trial]
         classifier, classes = fit_classifier(examples, settings), examples.classes.as_array()
         places = [f"array_position({classes}, {side}) - 1 AS {side}" for side in ("actual", "predicted")]
         predictions = materialize(classifier.test(examples).selectExpr(f"{trial} AS trial", *places, SCORE))
-        return {**asdict(settings), **classifier.describe(), "n_train": examples.n_train}, predictions
+        return classifier.describe() | {"n_train": examples.n_train}, predictions
 
     fits, predictions = zip(*map_together(trials[0][0].spark, fit, range(len(trials))), strict=True)
-    measure = metrics_report if with_auc else accuracy
-    tests = _by_trial(measure(reduce(DataFrame.union, predictions), ["trial"]), range(len(trials)))
-    return [fitted | tested for fitted, tested in zip(fits, tests, strict=True)]
+    return _measured(fits, reduce(DataFrame.union, predictions), with_auc)
+
+
+def _try_regressions(examples: Examples, variants: Sequence[Variant], with_auc: bool) -> list[dict]:
+    """The fields and figures of each variant, fitted in shared passes where the examples allow it."""
+    if RegressionFamily.suits(examples):
+        family = RegressionFamily(examples, variants)
+        fits = [{"n_train": n, "objective": value} for n, value in zip(family.n_train, family.objectives, strict=True)]
+        results = _measured(fits, family.test(), with_auc)
+    else:
+        results = _try_all([variant.on_its_own(examples) for variant in variants], with_auc)
+    return [asdict(variant) | result for variant, result in zip(variants, results, strict=True)]
 
 
 def _named(results: Sequence[dict], column: str, names: Sequence) -> list[dict]:
@@ -68,18 +84,24 @@ def compare_models(
 
 def sweep_penalties(examples: Examples, strengths: Sequence[float], lasso_shares: Sequence[float]) -> DataFrame:
     """The objective that a regression reaches, and its accuracy and AUC, for every penalty of a grid."""
-    trials = [
-        (examples, Settings(REGRESSION, reg_param=strength, elastic_net=share))
-        for strength, share in product(strengths, lasso_shares)
-    ]
+    grid = [Variant(examples.split.ratio, strength, share) for strength, share in product(strengths, lasso_shares)]
     schema = "reg_param double, elastic_net double, rows_tested bigint, objective double, accuracy double, auc double"
-    return local_table(examples.spark, _try_all(trials, with_auc=True), schema)
+    return local_table(examples.spark, _try_regressions(examples, grid, with_auc=True), schema)
 
 
 def sweep_iterations(examples: Examples, limits: Sequence[int]) -> DataFrame:
-    """An unpenalised regression's training loss and test accuracy under each iteration limit."""
+    """An unpenalised regression's training loss and test accuracy under each iteration limit.
+
+    The longest fit goes first, and stands for every limit that it did not reach.
+    """
+
+    def fit_within(some: Sequence[int]) -> list[dict]:
+        return _try_all([(examples, Settings(REGRESSION, max_iter=limit)) for limit in some], with_auc=False)
+
     limits = sorted(limits)
-    results = _try_all([(examples, Settings(REGRESSION, max_iter=limit)) for limit in limits], with_auc=False)
+    (longest,) = fit_within(limits[-1:])
+    shorter = [limit for limit in limits if limit < longest["iterations"]]
+    results = (fit_within(shorter) if shorter else []) + [longest] * (len(limits) - len(shorter))
     # Tasks add up in varying order, so a longer fit can end a rounding error above a shorter one. The shorter
     # one is within the longer limit too, and then stands for it.
     best_so_far = accumulate(results, lambda best, later: later if later["objective"] <= best["objective"] else best)
@@ -88,27 +110,22 @@ def sweep_iterations(examples: Examples, limits: Sequence[int]) -> DataFrame:
     return table.withColumnRenamed("objective", "train_loss")
 
 
-def sweep_train_percent(
-    table: DataFrame, task: Task, percents: Sequence[int], settings: Settings = Settings()
-) -> DataFrame:
-    """Test accuracy for each share of training rows, each with its own split, vocabularies and model."""
-    spark, variants = table.sparkSession, [replace(settings, train_ratio=percent / 100) for percent in percents]
-    fills = median_fills(drop_missing_target(table, task.target), task.roles(table).numeric)
-    examples = map_together(spark, lambda variant: examples_for(table, task, variant, fills), variants)
-    results = _try_all(list(zip(examples, variants, strict=True)), with_auc=False)
+def sweep_train_percent(table: DataFrame, task: Task, percents: Sequence[int], seed: int = Split.seed) -> DataFrame:
+    """A regression's test accuracy for each share of training rows, each with its own split, inputs and model."""
+    examples = table_examples(table, task, Split(max(percents) / 100, seed))
+    results = _try_regressions(examples, [Variant(percent / 100) for percent in percents], with_auc=False)
     schema = "train_percent int, n_train bigint, rows_tested bigint, accuracy double"
-    return local_table(spark, _named(results, "train_percent", percents), schema)
+    return local_table(examples.spark, _named(results, "train_percent", percents), schema)
 
 
-def drop_each_feature(examples: Examples, settings: Settings = Settings()) -> DataFrame:
-    """Accuracy and AUC with all of a table's features, as ``(none)``, and without each one in turn."""
+def drop_each_feature(examples: Examples) -> DataFrame:
+    """A regression's accuracy and AUC with all of a table's features, as ``(none)``, and without each in turn."""
     features = examples.encoder.columns
     if len(features) < 2:
         raise ValueError("Dropping a feature needs at least two of them")
-    encoders = [examples.encoder, *map(examples.encoder.without, features)]
-    results = _try_all([(replace(examples, encoder=encoder), settings) for encoder in encoders], with_auc=True)
+    variants = [Variant(examples.split.ratio, dropped=name) for name in (None, *features)]
     schema = "dropped string, rows_tested bigint, accuracy double, auc double"
-    return local_table(examples.spark, _named(results, "dropped", ["(none)", *features]), schema)
+    return local_table(examples.spark, _try_regressions(examples, variants, with_auc=True), schema).fillna("(none)")
 
 
 def sweep_tree_depth(examples: Examples, depths: Sequence[int], settings: Settings = Settings(TREE)) -> DataFrame:
