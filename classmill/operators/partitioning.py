@@ -9,8 +9,11 @@ from pyspark.sql import functions as F
 from classmill.functions.sql import partition_by, quoted, struct_of
 from classmill.storage import materialize
 
-MIN_BYTES_PER_TASK = 64 << 10
+# Below SMALL_BYTES_PER_CORE a scan leaves cores idle; below MIN_BYTES_PER_TASK a task is not worth starting.
 SMALL_BYTES_PER_CORE = 8 << 20
+MIN_BYTES_PER_TASK = 64 << 10
+
+# The largest lookup that is broadcast, counting each entry's text and this much overhead.
 BROADCAST_BYTES = 32 << 20
 BYTES_PER_ENTRY = 64
 

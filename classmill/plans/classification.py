@@ -10,6 +10,8 @@ from dataclasses import asdict, dataclass, replace
 from functools import reduce
 
 from pyspark.ml.evaluation import BinaryClassificationEvaluator
+from pyspark.ml.functions import vector_to_array
+from pyspark.ml.linalg import VectorUDT
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -41,6 +43,7 @@ class Run:
     report: dict
 
     def reporting(self, facts: dict) -> "Run":
+        """The same run with more facts at the top of its report."""
         return replace(self, report=facts | self.report)
 
     def confusion_matrix(self) -> DataFrame:
@@ -118,7 +121,12 @@ def classify_table(table: DataFrame, task: Task, output: str, settings: Settings
 
 
 def usable_vectors(rows: DataFrame, width: int) -> Scan:
-    """Separate the rows that have a ``label`` and exactly ``width`` finite ``features`` from the others."""
+    """Separate the rows that have a ``label`` and exactly ``width`` finite ``features`` from the others.
+
+    The features may be a list of numbers or an MLlib vector.
+    """
+    if isinstance(rows.schema["features"].dataType, VectorUDT):
+        rows = rows.withColumn("features", vector_to_array(F.col("features")))
     labelled = has_target(rows, "label")
     usable = f"({labelled} AND {is_complete('features', width)})"
     reason = f"if({labelled}, 'not {width} finite features', 'no label') AS reason"

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, StringType, StructField, StructType
 
 from classmill.functions.sql import literal, quoted
-from classmill.operators.partitioning import shuffle_tasks
+from classmill.operators.partitioning import cores, shuffle_tasks
 from classmill.session import defaults_for
 from classmill.sinks.commits import CommitLog
 
@@ -24,6 +24,9 @@ HEADINGS = {
     "probability_class_1": "Probability_Class_1",
 }
 
+# Ranges with equally many rows differ in their number of files, so each core should get several.
+TASKS_PER_CORE = 4
+
 _DIALECT = {
     "header": True,
     "escape": '"',
@@ -49,7 +52,8 @@ def export_predictions(predictions: DataFrame, path: str, folder_by: Sequence[st
         first_other = next(name for name in predictions.columns if name not in folder_by)
         order = (F.xxhash64(*map(quoted, folder_by)), quoted(first_other))
         # Ranges of the groups' hashes cut a large group up, and do not leave all the small ones to one task.
-        predictions = predictions.repartitionByRange(shuffle_tasks(predictions), *order)
+        n_tasks = max(shuffle_tasks(predictions), TASKS_PER_CORE * cores(predictions))
+        predictions = predictions.repartitionByRange(n_tasks, *order)
 
     def exported(column: StructField) -> str:
         value = quoted(column.name)

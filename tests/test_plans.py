@@ -58,6 +58,12 @@ def test_unusable_vectors_are_told_apart(spark):
     assert [row.reason for row in scan.rejected.collect()] == ["no label", *["not 2 finite features"] * 4]
 
 
+def test_mllib_vectors_are_usable_features(spark, tmp_path):
+    (tmp_path / "lines.txt").write_text("0 1:1 3:2\n1 2:0.5")
+    scan = usable_vectors(spark.read.format("libsvm").load(str(tmp_path)), 3)
+    assert rows_of(scan.rows) == [(0, (1, 0, 2)), (1, (0, 0.5, 0))]
+
+
 def test_given_labels_stay_when_missing_ones_are_filled(spark, tmp_path):
     table = spark.range(60).selectExpr("id", "id % 2 AS x", "if(id < 4, NULL, id % 2 = 0) AS even")
     completed = fill_missing_labels(table, Task(["id"], "even"), str(tmp_path), Settings(TREE))
