@@ -12,7 +12,7 @@ _PLAIN_TEXT = re.compile(r"[A-Za-z0-9 _.,:;=()/+-]*")
 
 
 def quoted(name: str) -> str:
-    """A reference to the top-level column ``name``, whatever characters it holds."""
+    """The top-level column ``name``, whatever characters it holds."""
     return "`" + name.replace("`", "``") + "`"
 
 

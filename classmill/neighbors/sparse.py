@@ -5,6 +5,8 @@ share, none of their entries meet, so all of those count in full toward their di
 therefore meet at an index only if the mass before it, in both together, fits the query's squared radius.
 Common indices come last, where little is left, so their long lists are hardly read (after Bayardo, Ma
 and Srikant, WWW 2007). Of the rows that share no index with a query, the shortest are the nearest.
+
+Mass here is a sum of squared values, and a row is short if it has little.
 """
 
 import math
@@ -14,6 +16,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from classmill.functions.sql import literal
 from classmill.neighbors.ranking import CellSearchFactory, Ranking, distinct, even_slices, lists_by_owner, slices
 from classmill.storage import materialize
 
@@ -27,9 +30,15 @@ MAX_COUNTED_INDICES = 1_000_000
 # The share of a query's mass, rarest indices first, that is searched to find a first radius.
 FIRST_SHARE = 0.15
 
-# Beside the cells of indices, one cell holds the k shortest training rows and one holds them all.
-SHORTEST_ROWS = -1
-ALL_ROWS = -2
+# A row of n entries would be copied to n cells. So those with this many times the mean number of entries
+# stay in one cell for bulky rows. Two more cells hold the k shortest rows and all rows.
+BULKY = 8
+BULKY_ROWS = -1
+SHORTEST_ROWS = -2
+ALL_ROWS = -3
+
+_ENTRIES = "size(point.indices)"
+_MASS = "aggregate(point.values, 0D, (sum, value) -> sum + value * value)"
 
 Frequencies = tuple[np.ndarray, np.ndarray]
 
@@ -78,6 +87,7 @@ class Vectors:
         return np.maximum(before - ROUNDING, 0)
 
     def masses(self, shares: np.ndarray) -> np.ndarray:
+        """Per entry, that share of its vector's mass."""
         return np.nan_to_num(shares * self.norms[self.owners])
 
     def beside(self, rows: np.ndarray, other: "Vectors", other_rows: np.ndarray) -> tuple[np.ndarray, ...]:
@@ -94,7 +104,7 @@ class Vectors:
 
 
 class SparseSearch:
-    """Search the training points of one task, for the pairs that meet at the indices of one cell."""
+    """Search the training points of one task, for the pairs that meet at any index or at those of one cell."""
 
     def __init__(self, points: pa.StructArray, frequencies: Frequencies | None = None, cell: int = 0, n_cells: int = 1):
         self._train = train = Vectors(points)
@@ -171,27 +181,32 @@ class SparseRouting:
     one_cell_per_group = False
 
     def __init__(self, train: DataFrame, k: int, min_cells: int, cell_bytes: int):
-        # A row of n entries takes 12 n bytes, and goes to as many as n cells.
-        sizes = train.selectExpr("size(point.indices) AS n")
-        n_entries, placed_bytes = sizes.selectExpr("sum(n)", "sum(12D * n * n)").first()
+        n_entries, mean_entries = train.selectExpr(f"sum({_ENTRIES})", f"avg({_ENTRIES})").first()
+        self._is_bulky = f"{_ENTRIES} > {math.ceil(BULKY * mean_entries)}"
+        # An entry takes 12 bytes.
+        placed_bytes, self._least_bulky_mass = train.selectExpr(
+            f"sum(if({self._is_bulky}, 0, 12D * {_ENTRIES} * {_ENTRIES}))", f"min(if({self._is_bulky}, {_MASS}, NULL))"
+        ).first()
         self._n_cells = max(min_cells, math.ceil(placed_bytes / cell_bytes))
         counts = train.selectExpr("explode(point.indices) AS index").groupBy("index").count()
         common = counts.where(f"count > {n_entries // MAX_COUNTED_INDICES}").toArrow().sort_by("index")
         frequencies = (common["index"].to_numpy(), common["count"].to_numpy())
         self._frequencies = train.sparkSession.sparkContext.broadcast(frequencies)
-        length = F.expr("aggregate(point.values, 0D, (sum, value) -> sum + value * value)")
-        self._shortest = train.orderBy(length, "row_key").limit(k).toArrow()
+        self._shortest = train.orderBy(F.expr(_MASS), "row_key").limit(k).toArrow()
 
     def place(self, train: DataFrame) -> DataFrame:
         shortest = train.sparkSession.createDataFrame(self._shortest).withColumn("cell", F.lit(SHORTEST_ROWS))
-        cells = F.array_append(self._index_cells(share=1.0), ALL_ROWS)
-        return materialize(train.withColumn("cell", F.explode(cells)).union(shortest))
+        cells = F.when(F.expr(self._is_bulky), F.lit([BULKY_ROWS])).otherwise(self._index_cells(share=1.0))
+        return materialize(train.withColumn("cell", F.explode(F.array_append(cells, ALL_ROWS))).union(shortest))
 
     def first_cells(self) -> Column:
         return F.array_append(self._index_cells(share=FIRST_SHARE), SHORTEST_ROWS)
 
     def cells_within(self, squared_radius: str) -> Column:
-        """Also all rows, for a query whose signs oppose one of the shortest: a longer row may then be nearer."""
+        """The cells of the indices in reach, and the bulky rows unless all are too long to be near.
+
+        Also all rows, for a query whose signs oppose one of the shortest: a longer row may then be nearer.
+        """
         shortest = Vectors(self._shortest["point"].combine_chunks())
         opposed = -(shortest.indices + 1) * np.sign(shortest.values)
 
@@ -202,8 +217,12 @@ class SparseRouting:
             in_reach = squared_radii.to_numpy() >= queries.norms + shortest.norms.max()
             return pa.array(in_reach & (np.bincount(clashes, minlength=len(points)) > 0))
 
-        fallback = F.when(needs_all("point", squared_radius), ALL_ROWS)
-        return F.array_compact(F.array_append(self._index_cells(share=1.0, mass=squared_radius), fallback))
+        most_mass = f"pow(sqrt({_MASS}) + sqrt({squared_radius}), 2) * {1 + ROUNDING}D"
+        extra_cells = F.array(
+            F.when(F.expr(f"{most_mass} >= {literal(self._least_bulky_mass)}"), BULKY_ROWS),
+            F.when(needs_all("point", squared_radius), ALL_ROWS),
+        )
+        return F.concat(self._index_cells(share=1.0, mass=squared_radius), F.array_compact(extra_cells))
 
     def _index_cells(self, share: float, mass: str = "double('inf')") -> Column:
         """The cells of the entries that have at most this share, and this mass, of their vector before them."""
@@ -220,4 +239,10 @@ class SparseRouting:
 
     def cell_search(self) -> CellSearchFactory:
         frequencies, n_cells = self._frequencies, self._n_cells
-        return lambda cell, points: SparseSearch(points, frequencies.value, cell, n_cells)
+
+        def search(cell: int, points: pa.StructArray) -> SparseSearch:
+            if cell == BULKY_ROWS:
+                return SparseSearch(points)
+            return SparseSearch(points, frequencies.value, cell, n_cells)
+
+        return search

@@ -56,6 +56,8 @@ def drawn(shape: str, n_rows: int, draw: np.random.Generator) -> np.ndarray:
     present = draw.random((n_rows, 80)) < 0.6 / np.arange(1, 81)
     if shape == "counts":
         return present * draw.geometric(0.6, present.shape) * 1.0
+    if shape == "some bulky":
+        return present * draw.geometric(0.6, present.shape) + (draw.random((n_rows, 1)) < 0.04) / 16
     present[:, 1] |= ~present.any(axis=1)
     return present * draw.choice([-2.0, -1.0, 1.0, 2.0], present.shape)
 
@@ -101,6 +103,7 @@ def searched(spark, index, queries: pa.Table) -> list[list[dict]]:
         (mixed_points, "clumps", CELLS),
         (mixed_points, "a third equal", CROWDED_CELLS),
         (sparse_points, "counts", CELLS),
+        (sparse_points, "some bulky", CELLS),
         (sparse_points, "signed", CROWDED_CELLS),
     ],
 )
