@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 MAX_STEPS = 200
 LASSO_TURNS = 2000
+LASSO_PRECISION = 1e-8
 
 # One-hot blocks repeat the intercept, so without a little damping a Hessian has no inverse.
 DAMPING = 1e-9
@@ -57,8 +58,10 @@ def _lasso_steps(weights: np.ndarray, gradient: np.ndarray, hessian: np.ndarray,
     for turn in range(LASSO_TURNS):
         moved = ahead - rate * (gradient + (hessian @ (ahead - weights)[..., None])[..., 0])
         moved = np.sign(moved) * np.maximum(np.abs(moved) - rate * lasso, 0)
+        if np.abs(moved - ahead).max() < LASSO_PRECISION:
+            break
         target, ahead = moved, moved + turn / (turn + 3) * (moved - target)
-    return target - weights
+    return moved - weights
 
 
 def minimise(

@@ -22,6 +22,11 @@ def build_session(master: str | None = None, config: Mapping[str, str] | None =
     return (builder.master(master) if master else builder).getOrCreate()
 
 
+def is_local(spark: SparkSession) -> bool:
+    """Whether all tasks run on this one machine."""
+    return spark.sparkContext.master.partition("[")[0] == "local"
+
+
 @contextmanager
 def defaults_for(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
     """Apply, for one step, those SQL settings that the session does not make itself."""

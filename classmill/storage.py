@@ -6,6 +6,8 @@ import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
+from classmill.session import is_local
+
 logger = logging.getLogger(__name__)
 
 
@@ -15,7 +17,7 @@ def shared_root(spark: SparkSession) -> str:
     current = context.getCheckpointDir()
     root = spark.conf.get("spark.checkpoint.dir", None) or current
     if root is None:
-        if context.master.partition("[")[0] != "local":
+        if not is_local(spark):
             raise RuntimeError("Set spark.checkpoint.dir to a folder that all executors share")
         root = tempfile.mkdtemp(prefix="classmill-")
     if current is None:

@@ -4,18 +4,25 @@ from collections.abc import Callable, Iterator
 
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
-from classmill.session import defaults_for
+from classmill.session import defaults_for, is_local
 
 _STATE_STORE = "spark.sql.streaming.stateStore"
+_ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
-# A copy may arrive at any time, so the ids seen are never forgotten. RocksDB keeps them on disk.
-STATE_DEFAULTS = {
-    f"{_STATE_STORE}.providerClass": "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
-    f"{_STATE_STORE}.rocksdb.changelogCheckpointing.enabled": "true",
-}
+
+def _state_settings(spark: SparkSession) -> dict[str, str]:
+    """A copy may arrive at any time, so the ids seen are never forgotten. RocksDB keeps them on disk."""
+    settings = {
+        f"{_STATE_STORE}.providerClass": _ROCKSDB,
+        f"{_STATE_STORE}.rocksdb.changelogCheckpointing.enabled": "true",
+    }
+    if is_local(spark):
+        # Every batch commits one store per partition, and Spark's default of 200 swamps a single machine.
+        settings["spark.sql.shuffle.partitions"] = str(spark.sparkContext.defaultParallelism)
+    return settings
 
 
 def first_arrivals(stream: DataFrame, key: str) -> DataFrame:
@@ -50,5 +57,5 @@ def each_batch(
     writer = stream.writeStream.option("checkpointLocation", f"{output}/progress")
     writer = writer.foreachBatch(apply_cached if reused else apply)
     writer = writer.trigger(processingTime=interval) if interval else writer.trigger(availableNow=True)
-    with defaults_for(stream.sparkSession, STATE_DEFAULTS):
+    with defaults_for(stream.sparkSession, _state_settings(stream.sparkSession)):
         return writer.start()
