@@ -7,12 +7,12 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-from classmill.arrays import cut_into_lists
+from classmill.arrays import as_lists, cut_into_lists
 
 NOBODY = np.iinfo(np.int64).max
 
 # The most queries, and the most numbers, that a task works on at once.
-QUERIES_AT_ONCE = 10_000
+QUERIES_AT_ONCE = 1 << 14
 WORKING_SIZE = 1 << 21
 
 
@@ -88,9 +88,15 @@ class Block:
             self._search = make_search(points) if len(points) else None
 
     def neighbors(self, points: pa.StructArray, squared_radii: np.ndarray) -> pa.ListArray:
-        """Per point, up to k rows within its radius as ``squared``, ``row_key`` and ``label``, best first."""
-        parts = [slice(start, start + QUERIES_AT_ONCE) for start in range(0, max(len(points), 1), QUERIES_AT_ONCE)]
-        return pa.concat_arrays([self._neighbors(points[part], squared_radii[part]) for part in parts])
+        """Per point, up to k rows within its radius as ``squared``, ``row_key`` and ``label``, best first.
+
+        Equal queries are searched only once.
+        """
+        identities = _identities(*points.flatten(), as_lists(squared_radii[:, None]))
+        _, firsts, copy_of = np.unique(identities, return_index=True, return_inverse=True)
+        parts = np.array_split(firsts, 1 + len(firsts) // QUERIES_AT_ONCE)
+        found = [self._neighbors(points.take(part), squared_radii[part]) for part in parts]
+        return pa.concat_arrays(found).take(copy_of)
 
     def _neighbors(self, points: pa.StructArray, squared_radii: np.ndarray) -> pa.ListArray:
         ranking = Ranking(squared_radii, self._k)
@@ -104,15 +110,25 @@ class Block:
         return cut_into_lists(pa.StructArray.from_arrays(entries, ["squared", "row_key", "label"]), found.sum(axis=1))
 
 
-def _copy_numbers(points: pa.StructArray) -> np.ndarray:
-    """For each point, how many equal ones come before it."""
-    identities = np.zeros(len(points), np.int64)
-    for lists in points.flatten():
+def _identities(*columns: pa.ListArray) -> np.ndarray:
+    """A number for each row, which is the same exactly if the rows' lists are."""
+    identities = np.zeros(len(columns[0]), np.int64)
+    for lists in columns:
         # Arrow cannot hash lists, but it can hash the bytes that they take.
-        codes = lists.flatten().dictionary_encode(null_encoding="encode").indices.to_numpy()
+        codes = _codes(lists.flatten())
         ends = codes.itemsize * np.cumsum(np.append(0, lists.value_lengths()), dtype=np.int64)
         as_bytes = pa.Array.from_buffers(pa.large_binary(), len(lists), [None, pa.py_buffer(ends), pa.py_buffer(codes)])
-        identities = identities * len(points) + as_bytes.dictionary_encode().indices.to_numpy()
+        identities[:] = _codes(pa.array(identities * len(lists) + _codes(as_bytes)))
+    return identities
+
+
+def _codes(values: pa.Array) -> np.ndarray:
+    return values.dictionary_encode(null_encoding="encode").indices.to_numpy()
+
+
+def _copy_numbers(points: pa.StructArray) -> np.ndarray:
+    """For each point, how many equal ones come before it."""
+    identities = _identities(*points.flatten())
     order = np.argsort(identities, kind="stable")
     numbers = np.empty(len(points), np.int64)
     numbers[order] = np.arange(len(points)) - np.searchsorted(identities[order], identities[order])
