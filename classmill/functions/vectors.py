@@ -16,6 +16,7 @@ from classmill.functions.values import category, filled, is_finite
 
 
 def mixed_point(numbers: str, levels: str | None = None) -> str:
+    """A point of numbers and, if given, levels."""
     return f"named_struct('numbers', {numbers}, 'levels', {levels or array_of([], 'int')})"
 
 
@@ -34,6 +35,7 @@ def text_point(numeric: Sequence[str], fills: Iterable[str], categorical: Sequen
 
 
 def sparse_point(indices: str, values: str) -> str:
+    """A point with values at some indices and 0 at all others."""
     return f"named_struct('indices', {indices}, 'values', {values})"
 
 

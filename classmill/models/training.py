@@ -24,6 +24,7 @@ def examples_for(table: DataFrame, task: Task, settings: Settings, fills: dict[s
 
 
 def fit_classifier(examples: Examples, settings: Settings = Settings()) -> Classifier:
+    """Train on the examples' training rows. Their own split applies, not that of the settings."""
     return _KINDS[settings.model].fit(examples, settings)
 
 

@@ -26,6 +26,8 @@ BUCKETS_PER_PASS = 8192
 
 @dataclass(frozen=True)
 class Median:
+    """A column's median, with the number of its finite and of its missing cells."""
+
     n_values: int
     n_missing: int
     value: float

@@ -19,6 +19,7 @@ BYTES_PER_ENTRY = 64
 
 
 def cores(rows: DataFrame) -> int:
+    """How many tasks the session runs at once."""
     return rows.sparkSession.sparkContext.defaultParallelism
 
 

@@ -71,6 +71,8 @@ class Task:
 
 @dataclass(frozen=True)
 class PreparedTable:
+    """Cleaned rows, with the safe names of their target and features, and the values that filled the numbers."""
+
     rows: DataFrame
     target: str
     roles: Roles
@@ -116,6 +118,7 @@ def has_target(table: DataFrame, target: str) -> str:
 
 
 def drop_missing_target(table: DataFrame, target: str) -> DataFrame:
+    """The labelled rows. An empty string is a label."""
     return table.where(has_target(table, target))
 
 

@@ -71,10 +71,12 @@ def board_examples(spark: SparkSession, folder: str) -> Examples:
 
 
 def sensor_examples(spark: SparkSession, folder: str) -> Examples:
+    """The sensor vectors that have a label and all their readings."""
     usable = usable_vectors(load_table(spark, folder, "sensor_vectors"), SENSOR_READINGS).rows
     return vector_examples(usable, ["vec_id"], DenseEncoder(SENSOR_READINGS))
 
 
 def sparse_lines(spark: SparkSession, folder: str) -> Scan:
+    """The large LIBSVM file, parsed once."""
     lines = spread(load_table(spark, folder, "libsvm_lines"))
     return separate_lines(materialize(parse_lines(lines, "line_text")), "line_id")

@@ -53,6 +53,7 @@ def file_format(bare_names: bool = False) -> str:
 
 
 def of_format(uploads: DataFrame, name: str, bare_names: bool = False) -> DataFrame:
+    """The uploads whose suffix stands for the named format."""
     return uploads.where(f"{file_format(bare_names)} = {literal(name)}")
 
 
