@@ -56,6 +56,11 @@ def measured(table: DataFrame) -> DataFrame:
     return broadcast_if_small(table, table.agg(*partitioning.lookup_measures("1")).first().n_bytes)
 
 
+def with_labels(docs: DataFrame, labels: DataFrame) -> DataFrame:
+    """The documents that a narrow table of numeric labels lists by ``doc_id``, with those labels."""
+    return docs.join(broadcast_if_small(labels, labels.count() * partitioning.BYTES_PER_ENTRY), "doc_id")
+
+
 def in_small_batches(rows: DataFrame) -> DataFrame:
     """Let long texts reach Python a few megabytes at a time, unless the session sets a batch size itself."""
     settings = rows.sparkSession.conf
