@@ -20,9 +20,9 @@ class Ftrl:
     is the intercept, which the L1 penalty spares.
     """
 
-    alpha: float = 1.0
+    alpha: float = 2.0
     beta: float = 1.0
-    l1: float = 1.0
+    l1: float = 0.5
     l2: float = 0.01
 
     def weights(self, z: np.ndarray, n: np.ndarray) -> np.ndarray:
