@@ -57,17 +57,15 @@ def benchmark_windows(benchmark: DataFrame, window: int = WINDOW_WORDS) -> DataF
 
 def _document_windows(docs: DataFrame, lengths: list[int], window: int) -> DataFrame:
     """A row per window of each length, and a row with a null ``at`` where a piece is too short for any."""
-    pieces = f"""transform(
-        sequence(1, greatest(size(words), 1), {PIECE_WINDOWS}),
-        start -> slice(words, start, {PIECE_WINDOWS + window - 1})
-    )"""
+    pieces = f"sequence(0, greatest(size(words) - 1, 0), {PIECE_WINDOWS})"
     starts = f"if(size(words) >= length, sequence(0, least(size(words) - length, {PIECE_WINDOWS - 1})), NULL)"
     return (
         partitioning.spread(docs.select("doc_id", "text"))
         .withColumn("document", document_key())
         .select("document", _words())
         .withColumn("n_words", F.size("words").cast("long"))
-        .selectExpr("document", "n_words", f"posexplode({pieces}) AS (piece, words)")
+        .selectExpr("*", f"explode({pieces}) AS piece")
+        .withColumn("words", F.slice("words", F.col("piece") + 1, PIECE_WINDOWS + window - 1))
         .selectExpr("*", f"explode({constants(lengths, 'int')}) AS length")
         .selectExpr("*", f"explode_outer({starts}) AS at")
         .selectExpr("*", f"if(at IS NULL, xxhash64(document), {_window_hash(window)}) AS hash")
@@ -89,17 +87,16 @@ def find_contamination(docs: DataFrame, benchmark: DataFrame, window: int = WIND
     if n_bytes <= partitioning.BROADCAST_BYTES:
         looked_up = windows.join(F.broadcast(wanted), "hash", "left")
     else:
-        looked_up, found = windows.withColumn("words", F.expr(found)).join(wanted.hint("merge"), "hash", "left"), "words"
-    start, verified = f"piece * {PIECE_WINDOWS} + at", f"(wanted IS NOT NULL AND wanted = {found})"
-
-    def united(lists: str) -> Column:
-        return F.expr(f"sort_array(array_distinct(flatten(collect_set(if({verified}, {lists}, NULL)))))")
-
+        windows, found = windows.withColumn("words", F.expr(found)), "words"
+        looked_up = windows.join(wanted.hint("merge"), "hash", "left")
+    verified = f"(wanted IS NOT NULL AND wanted = {found})"
+    of_hit = {"hit_words": "sequence(piece + at, piece + at + length - 1)", "items": "items"}
     return (
-        looked_up.where(f"(piece = 0 AND coalesce(at, 0) = 0) OR {verified}")
+        looked_up.where(f"piece + coalesce(at, 0) = 0 OR {verified}")
+        .withColumns({name: F.expr(f"if({verified}, {values}, NULL)") for name, values in of_hit.items()})
         .groupBy("document", "n_words")
-        .agg(united(f"sequence({start}, {start} + length - 1)").alias("hit_words"), united("items").alias("items"))
-        .select("document", "document.doc_id", "n_words", "hit_words", "items")
+        .agg(*[F.sort_array(F.array_distinct(F.flatten(F.collect_set(name)))).alias(name) for name in of_hit])
+        .select("document", "document.doc_id", "n_words", *of_hit)
     )
 
 
