@@ -56,7 +56,7 @@ def _slots(hashes: np.ndarray, slot_bits: int) -> np.ndarray:
 
 
 def _count(batches: Iterator[pa.RecordBatch], features: Features, slot_bits: int) -> Iterator[pa.RecordBatch]:
-    """A task's feature counts by class and slot."""
+    """A task's feature counts by class and slot. One slot after the last counts the texts."""
     counts: dict[str, np.ndarray] = {}
 
     def drain() -> Iterator[pa.RecordBatch]:
@@ -67,8 +67,11 @@ def _count(batches: Iterator[pa.RecordBatch], features: Features, slot_bits: int
 
     for batch in batches:
         for label in batch["label"].unique().to_pylist():
-            row = counts.setdefault(label, np.zeros(1 << slot_bits, np.int64))
-            for chunk in features(batch["text"].filter(pc.equal(batch["label"], label))):
+            if label not in counts:
+                counts[label] = np.zeros((1 << slot_bits) + 1, np.int64)
+            row, texts = counts[label], batch["text"].filter(pc.equal(batch["label"], label))
+            row[-1] += len(texts)
+            for chunk in features(texts):
                 np.add.at(row, _slots(chunk.values, slot_bits), 1)
             if len(counts) > CLASSES_PER_TASK:
                 yield from drain()
@@ -87,24 +90,24 @@ def fit_naive_bayes(
     Slots that no example filled favour no class. The matrix does not grow with the rows. One that would exceed
     ``max_model_bytes`` is refused before anything is counted; fewer ``slot_bits`` make room for more classes.
     """
-    rows = in_small_batches(examples).where(F.col(label).isNotNull() & F.col("text").isNotNull())
-    rows = rows.select(F.col(label).cast("string").alias("label"), text_bytes().alias("text"))
-    max_classes = max_model_bytes // (8 << slot_bits)
-    sizes = dict(rows.groupBy("label").count().orderBy("label").limit(max_classes + 1).collect())
-    if len(sizes) > max_classes:
-        raise ValueError(f"More than {max_classes} classes need fewer slot_bits or a larger max_model_bytes")
+    rows = in_small_batches(examples).select(F.col(label).cast("string").alias("label"), "text").dropna(subset="label")
+    n_labels = rows.select("label").distinct().count()
+    if n_labels * (8 << slot_bits) > max_model_bytes:
+        raise ValueError(f"{n_labels} classes need fewer slot_bits or a larger max_model_bytes")
     counted = (
-        spread(rows)
+        spread(rows.dropna().withColumn("text", text_bytes()))
         .mapInArrow(lambda batches: _count(batches, features, slot_bits), "label string, slot long, n long")
         .groupBy("label", "slot")
         .agg(F.sum("n").alias("n"))
         .toArrow()
     )
-    counts = np.zeros((len(sizes), 1 << slot_bits))
-    class_of = pc.index_in(counted["label"], pa.array(list(sizes), pa.string()))
-    counts[class_of.to_numpy(), counted["slot"].to_numpy()] = counted["n"].to_numpy()
-    seen = counts.any(axis=0)
-    smoothed = counts[:, seen] + SMOOTHING
-    counts[:, seen] = np.log(smoothed / smoothed.sum(axis=1, keepdims=True))
-    log_priors = np.log(np.array(list(sizes.values()), float) / max(sum(sizes.values()), 1))
-    return NaiveBayes(list(sizes), log_priors, rows.sparkSession.sparkContext.broadcast(counts), features, slot_bits)
+    classes = counted["label"].unique().sort()
+    totals = np.zeros((len(classes), (1 << slot_bits) + 1))
+    totals[pc.index_in(counted["label"], classes).to_numpy(), counted["slot"].to_numpy()] = counted["n"].to_numpy()
+    matrix, n_texts = totals[:, :-1], totals[:, -1]
+    seen = matrix.any(axis=0)
+    for row in matrix:
+        smoothed = row[seen] + SMOOTHING
+        row[seen] = np.log(smoothed / smoothed.sum())
+    shared = rows.sparkSession.sparkContext.broadcast(matrix)
+    return NaiveBayes(classes.to_pylist(), np.log(n_texts / n_texts.sum()), shared, features, slot_bits)
