@@ -58,6 +58,17 @@ class Forest(NamedTuple):
                 heapq.heappush(queue, (cost + margin * margin, n_detours + 1, tree, other))
             yield tree * self.leaves_per_tree + node - n_inner
 
+    def turns_to_reach(self, point: np.ndarray, targets: np.ndarray) -> list[int]:
+        """After how many leaves a search meets each of the points whose :meth:`leaves_of` are ``targets``."""
+        turns, wanted = np.zeros(len(targets), int), set(targets.ravel().tolist())
+        for turn, leaf in enumerate(self.search(point), 1):
+            if leaf in wanted:
+                turns[(turns == 0) & (targets == leaf).any(axis=1)] = turn
+                wanted = set(targets[turns == 0].ravel().tolist())
+            if not wanted:
+                break
+        return turns.tolist()
+
 
 def _direction(points: np.ndarray, random: np.random.Generator) -> np.ndarray:
     """A unit vector from one random part of the points to another."""

@@ -114,7 +114,8 @@ class ForestIndex:
         Of equal vectors only the ``k + 1`` smallest ids can ever be returned, so those stand for the others.
         """
         vectors = _usable(vectors)
-        commonest = vectors.groupBy(F.size("embedding").alias("width")).count().orderBy(F.desc("count"), "width").first()
+        widths = vectors.groupBy(F.size("embedding").alias("width")).count()
+        commonest = widths.orderBy(F.desc("count"), "width").first()
         if commonest is None:
             return None
         copy = F.dense_rank().over(Window.partitionBy("embedding").orderBy("vec_id"))
@@ -151,8 +152,7 @@ class ForestIndex:
         forest = Forest(*self.planes.value)
         needed = [len(forest.offsets)]
         for query_id, query in zip(query_ids, queries, strict=True):
-            turn_of = np.argsort(list(forest.search(query)))
-            needed += [1 + turn_of[of_neighbor].min() for of_neighbor in leaves[owners == query_id]]
+            needed += forest.turns_to_reach(query, leaves[owners == query_id])
         return max(int(np.quantile(needed, recall, method="higher")), 2 * len(forest.offsets))
 
     def search(self, queries: DataFrame, n_leaves: int) -> DataFrame:
@@ -192,7 +192,7 @@ class ForestIndex:
 
 
 def nearest_neighbors(vectors: DataFrame, queries: DataFrame, k: int = 10, recall: float = RECALL) -> DataFrame:
-    """Each query's ``k`` nearest vectors found, other than its own id: ``query_id``, ``rank``, ``vec_id``, ``distance``.
+    """Each query's ``k`` nearest other ids found, as ``query_id``, ``rank``, ``vec_id`` and ``distance``.
 
     Queries that resemble the vectors find about the share ``recall`` of their true neighbours. Distances are exact,
     in double precision, and ties go to the smaller id. If either table is empty, so is the result.
