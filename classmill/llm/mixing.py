@@ -56,7 +56,7 @@ def fit_domains(labelled: DataFrame, domain: str) -> NaiveBayes:
 
 
 def _memberships(classifier: NaiveBayes, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-    """Tokens and posteriors. Words are far from independent, so their evidence is damped by the root of their number."""
+    """Tokens and posteriors. Words are not independent, so their evidence is divided by the root of their number."""
     likelihoods, n_words = classifier.evidence(texts)
     return n_words, classifier.posteriors(likelihoods / np.sqrt(np.maximum(n_words, 1))[:, None])
 

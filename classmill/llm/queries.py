@@ -55,9 +55,9 @@ def nearest_embeddings(spark: SparkSession, folder: str) -> DataFrame:
 def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:
     """Every document's probability of being toxic, and whether its label was held out of training."""
     docs = load_table(spark, folder, "documents").select("doc_id", "text")
-    return score_toxicity(docs, toxicity_model(spark, folder), "score").select(
-        "doc_id", _in_fold(5, 0).alias("held_out"), "score", (F.col("score") >= THRESHOLD).cast("int").alias("predicted")
-    )
+    scored = score_toxicity(docs, toxicity_model(spark, folder), "score")
+    predicted = (F.col("score") >= THRESHOLD).cast("int")
+    return scored.select("doc_id", _in_fold(5, 0).alias("held_out"), "score", predicted.alias("predicted"))
 
 
 def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:

@@ -171,7 +171,7 @@ def drop_near_duplicates(
     """
     rows, rooted = _fingerprint_groups(docs, shingle_words, max_distance)
     key, stays = unused_name(docs, "document"), unused_name(docs, "stays")
-    leaders = rooted.groupBy("root").agg(F.min("first").alias("document")).select("document", F.lit(True).alias("leads"))
+    leaders = rooted.groupBy("root").agg(F.min("first").alias("document")).selectExpr("document", "true AS leads")
     special = materialize(
         rows.groupBy("document").count().join(leaders, "document", "left").where("leads IS NULL OR count > 1")
     )
