@@ -8,26 +8,36 @@ from pyspark.sql import SparkSession
 
 from classmill.storage import list_names, write_text
 
+MARKERS_PER_PAGE = 1000
+
 
 @dataclass(frozen=True)
 class CommitLog:
     """The writes of one ``kind`` under ``path``, for one writer at a time.
 
     Each attempt writes to a folder of its own, and an empty marker file then commits it. That needs no
-    atomic rename and deletes nothing: an attempt without a marker is simply never read.
+    atomic rename and deletes nothing: an attempt without a marker is simply never read. Markers are
+    kept in pages, so that adding a write never lists the whole history.
     """
 
     spark: SparkSession
     path: str
     kind: str
 
-    def folders(self, pattern: str = "*") -> dict[int, str]:
-        """The folder of every committed number whose eight digits match a glob pattern."""
-        names = list_names(self.spark, f"{self.path}/_commits", f"{self.kind}-{pattern}-*")
+    def _page(self, page: int) -> dict[int, str]:
+        names = list_names(self.spark, f"{self.path}/_commits/{self.kind}/{page}", f"{self.kind}-*")
         return {int(name.split("-")[1]): f"{self.path}/{name}" for name in names}
 
+    def _pages(self) -> list[int]:
+        return sorted(map(int, list_names(self.spark, f"{self.path}/_commits/{self.kind}", "[0-9]*")))
+
+    def folders(self, start: int = 0) -> list[str]:
+        """The folders of all committed numbers from ``start`` on."""
+        pages = (self._page(page) for page in self._pages() if page >= start // MARKERS_PER_PAGE)
+        return [folder for page in pages for number, folder in page.items() if number >= start]
+
     def next_number(self) -> int:
-        return max(self.folders(), default=-1) + 1
+        return max(next(filter(None, map(self._page, reversed(self._pages()))), [-1])) + 1
 
     def commit(self, number: int, write: Callable[[str], None]) -> str:
         """Let ``write`` fill a new folder and return the folder that counts: the first one committed.
@@ -36,7 +46,12 @@ class CommitLog:
         """
         name = f"{self.kind}-{number:08d}-{uuid.uuid4().hex[:12]}"
         write(f"{self.path}/{name}")
-        earlier = self.folders(f"{number:08d}").get(number)
+        page = number // MARKERS_PER_PAGE
+        earlier = self._page(page).get(number)
         if earlier is None:
-            write_text(self.spark, f"{self.path}/_commits/{name}", "")
+            write_text(self.spark, f"{self.path}/_commits/{self.kind}/{page}/{name}", "")
         return earlier or f"{self.path}/{name}"
+
+    def once(self, write: Callable[[str], None]) -> str:
+        """The folder that ``write`` has filled, in this run or in an earlier one."""
+        return next(iter(self.folders()), None) or self.commit(0, write)

@@ -7,8 +7,11 @@ from pyspark.sql import functions as F
 
 from classmill.functions.sql import quoted
 from classmill.sinks.commits import CommitLog
+from classmill.storage import folder_bytes
 
+# A snapshot is considered once in so many batches. Opening a batch costs a reader as much as so many bytes.
 BATCHES_PER_SNAPSHOT = 32
+BYTES_PER_BATCH = 1 << 20
 
 Merge = Callable[[DataFrame], DataFrame]
 
@@ -18,8 +21,10 @@ class StoredTable:
 
     ``merge`` reduces the rows of several batches to the current row or rows of each key. It must keep
     the columns and give the same result however the batches are grouped. It is applied on reading, so
-    adding a batch costs only that batch's size, and now and then its result is stored as a snapshot, so
-    reading does not slow down as batches pile up.
+    adding a batch costs only that batch's size.
+
+    Either kind of table is stored as a snapshot whenever the newer batches outweigh the last one. Reading then
+    costs at most about twice the table, and all snapshots together stay in proportion to the batches.
     """
 
     def __init__(self, spark: SparkSession, path: str, merge: Merge | None = None):
@@ -34,17 +39,22 @@ class StoredTable:
     def add(self, batch: int, rows: DataFrame) -> DataFrame:
         """Commit a batch and return it as stored. Numbers must rise; one that was committed before changes nothing."""
         folder = self._batches.commit(batch, rows.write.parquet)
-        if self._merge and (batch + 1) % BATCHES_PER_SNAPSHOT == 0 and self.next_batch() == batch + 1:
+        if (batch + 1) % BATCHES_PER_SNAPSHOT == 0 and self.next_batch() == batch + 1 and self._has_outgrown():
             self._snapshots.commit(batch, self.read().write.parquet)
         return self._spark.read.schema(rows.schema).parquet(folder)
 
+    def _current(self) -> tuple[list[str], list[str]]:
+        """The folder of the last snapshot, if any, and those of the batches after it."""
+        start = self._snapshots.next_number()
+        return self._snapshots.folders(start - 1), self._batches.folders(start)
+
+    def _has_outgrown(self) -> bool:
+        snapshot, batches = ([folder_bytes(self._spark, folder) for folder in part] for part in self._current())
+        return sum(batches) + BYTES_PER_BATCH * len(batches) > sum(snapshot)
+
     def read(self) -> DataFrame:
         """The table as of its last committed batch."""
-        snapshots = self._snapshots.folders()
-        covered = max(snapshots, default=-1)
-        folders = [folder for batch, folder in self._batches.folders().items() if batch > covered]
-        if snapshots:
-            folders.append(snapshots[covered])
+        folders = [folder for part in self._current() for folder in part]
         if not folders:
             raise FileNotFoundError(f"No batch is committed under {self._path}")
         rows = self._spark.read.parquet(*folders)

@@ -1,7 +1,6 @@
 """Shared storage: reliable checkpoints, work folders and small files on any Hadoop file system."""
 
 import logging
-import tempfile
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
@@ -10,16 +9,18 @@ from classmill.session import is_local
 
 logger = logging.getLogger(__name__)
 
+OUTPUT_SETTING = "spark.classmill.output.dir"
+
 
 def shared_root(spark: SparkSession) -> str:
-    """The folder named by ``spark.checkpoint.dir``. Only a local session may leave it unset."""
+    """The folder named by ``spark.checkpoint.dir``, or else one in the warehouse, if all executors can see that."""
     context = spark.sparkContext
     current = context.getCheckpointDir()
     root = spark.conf.get("spark.checkpoint.dir", None) or current
     if root is None:
-        if not is_local(spark):
+        root = f"{spark.conf.get('spark.sql.warehouse.dir').rstrip('/')}/classmill-checkpoints"
+        if not is_local(spark) and _locate(spark, root)[0].getScheme() == "file":
             raise RuntimeError("Set spark.checkpoint.dir to a folder that all executors share")
-        root = tempfile.mkdtemp(prefix="classmill-")
     if current is None:
         context.setCheckpointDir(root)
     return root.rstrip("/")
@@ -32,6 +33,12 @@ def work_folder(spark: SparkSession, purpose: str) -> str:
     return folder
 
 
+def output_folder(spark: SparkSession, name: str) -> str:
+    """A ready-made job's folder: a fixed one under ``OUTPUT_SETTING``, in which it can resume, or a work folder."""
+    root = spark.conf.get(OUTPUT_SETTING, None)
+    return f"{root.rstrip('/')}/{name}" if root else work_folder(spark, name)
+
+
 def materialize(rows: DataFrame) -> DataFrame:
     """Compute ``rows`` once into shared storage, where they outlive any executor."""
     shared_root(rows.sparkSession)
@@ -58,6 +65,12 @@ def require_unused(spark: SparkSession, folder: str) -> None:
         raise FileExistsError(f"The output folder {folder} is not empty")
 
 
+def folder_bytes(spark: SparkSession, folder: str) -> int:
+    """The size of all files under a folder."""
+    files, location = _locate(spark, folder)
+    return files.getContentSummary(location).getLength()
+
+
 def count_matches(spark: SparkSession, pattern: str) -> int:
     """How many paths match a glob pattern."""
     files, location = _locate(spark, pattern)

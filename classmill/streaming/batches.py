@@ -9,6 +9,8 @@ from pyspark.sql.streaming import StreamingQuery
 
 from classmill.session import defaults_for, is_local
 
+THINNING_SETTING = "spark.classmill.streaming.thinCopies"
+
 _STATE_STORE = "spark.sql.streaming.stateStore"
 _ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
@@ -28,15 +30,17 @@ def _state_settings(spark: SparkSession) -> dict[str, str]:
 def first_arrivals(stream: DataFrame, key: str) -> DataFrame:
     """One row per ``key``, however much later a copy comes.
 
-    Spark sends all copies of a key to one task. Thinning them where they are read keeps a flood of
-    copies from filling that task.
+    Spark sends all copies of a key to one task. Where a sender may flood the stream with copies, set
+    ``THINNING_SETTING`` to thin them where they are read, at the price of a pass through Python.
     """
 
     def thinned(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             yield batch.take(pc.index_in(pc.unique(batch[key]), batch[key]))
 
-    return stream.mapInArrow(thinned, stream.schema).dropDuplicates([key])
+    if stream.sparkSession.conf.get(THINNING_SETTING, "false").lower() == "true":
+        stream = stream.mapInArrow(thinned, stream.schema)
+    return stream.dropDuplicates([key])
 
 
 def each_batch(

@@ -4,22 +4,23 @@ import math
 
 from pyspark.sql import DataFrame, SparkSession
 
+from classmill.sinks.commits import CommitLog
 from classmill.storage import count_matches, work_folder
 
 BATCHES = 3
 
 
-def replay_table(spark: SparkSession, path: str, n_batches: int = BATCHES) -> DataFrame:
+def replay_table(spark: SparkSession, path: str, n_batches: int = BATCHES, output: str | None = None) -> DataFrame:
     """Stream all rows of a Parquet table in about ``n_batches`` batches, in no particular order.
 
     A stream takes whole files. So a table with enough files is read where it lies, and any other is first
-    copied to shared storage in enough pieces.
+    copied to shared storage in enough pieces. A job that is to resume keeps that copy in its ``output`` folder.
     """
     table = spark.read.parquet(path)
     n_files = count_matches(spark, f"{path}/*.parquet")
     if n_files < n_batches:
-        path = work_folder(spark, "replay")
         n_files = n_batches * max(1, table.rdd.getNumPartitions())
-        table.repartition(n_files).write.parquet(path)
+        copies = CommitLog(spark, output or work_folder(spark, "replay"), "replay")
+        path = copies.once(table.repartition(n_files).write.parquet)
     reader = spark.readStream.schema(table.schema).option("maxFilesPerTrigger", math.ceil(n_files / n_batches))
     return reader.parquet(path)

@@ -5,9 +5,13 @@ import io
 import json
 import math
 import re
+import uuid
 import zipfile
+from collections.abc import Iterator
+from contextlib import contextmanager
 from datetime import date, datetime, timedelta
 from html import escape, unescape
+from itertools import takewhile
 from pathlib import Path
 
 import pandas as pd
@@ -43,6 +47,40 @@ def plan_of(rows: DataFrame) -> str:
     return rows._jdf.queryExecution().executedPlan().toString()
 
 
+@contextmanager
+def executed_plans(spark) -> Iterator[list[str]]:
+    """Gather the physical plans of all queries that the block runs, also those behind checkpoints and writes."""
+    store, plans = spark._jsparkSession.sharedState().statusStore(), []
+
+    def latest_first() -> Iterator:
+        spark.sparkContext._jsc.sc().listenerBus().waitUntilEmpty()
+        executions = store.executionsList()
+        return map(executions.apply, reversed(range(executions.size())))
+
+    before = next((execution.executionId() for execution in latest_first()), -1)
+    yield plans
+    plans += [new.physicalPlanDescription() for new in takewhile(lambda e: e.executionId() > before, latest_first())]
+
+
+def shuffled_columns(plans: list[str]) -> list[set[str]]:
+    """The names of the columns that each shuffle of some :func:`executed_plans` moves."""
+    inputs = re.findall(r"\) Exchange\nInput \[\d+\]: \[(.*)\]", "\n".join(plans))
+    return [set(re.findall(r"(\w+)#", columns)) for columns in inputs]
+
+
+def rows_moved(spark, action) -> tuple[int, int]:
+    """How many rows the jobs of an action read from storage, and how many they write to shuffles."""
+    context, group = spark.sparkContext, uuid.uuid4().hex
+    context.setLocalProperty("spark.jobGroup.id", group)
+    action()
+    context.setLocalProperty("spark.jobGroup.id", None)
+    context._jsc.sc().listenerBus().waitUntilEmpty()
+    tracker, store = context.statusTracker(), context._jsc.sc().statusStore()
+    numbers = {stage for job in tracker.getJobIdsForGroup(group) for stage in tracker.getJobInfo(job).stageIds}
+    stages = list(map(store.lastStageAttempt, numbers))
+    return sum(stage.inputRecords() for stage in stages), sum(stage.shuffleWriteRecords() for stage in stages)
+
+
 def report_in(folder) -> dict:
     return json.loads(Path(folder, "report.json").read_text())
 
