@@ -1,7 +1,9 @@
 """Look at a table before training on it or scoring it."""
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -32,13 +34,29 @@ def first_per_group(rows: DataFrame, group: Sequence[str], order: Sequence[str],
     return rows.withColumn("place", F.expr(place)).where(f"place <= {n_rows}")
 
 
+def _smallest_per_task(rows: DataFrame, features: Sequence[str], size: int) -> DataFrame:
+    """The smallest distinct values of each feature among each task's rows, so that no others are shuffled."""
+
+    def keep_smallest(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        smallest: dict[str, pa.Array] = {}
+        for batch in batches:
+            for name, column in zip(features, batch.columns, strict=True):
+                values = pc.unique(pa.chunked_array([smallest.get(name, column[:0]), column]))
+                smallest[name] = values.take(pc.bottom_k_unstable(values, size))
+        for name, values in smallest.items():
+            yield pa.record_batch({"feature": pa.repeat(name, len(values)), "category": values})
+
+    texts = rows.selectExpr(*[f"{category(quoted(name))} AS c{number}" for number, name in enumerate(features)])
+    return texts.mapInArrow(keep_smallest, "feature string, category string")
+
+
 def category_domain(rows: DataFrame, features: Sequence[str], size: int = DOMAIN_SIZE) -> DataFrame:
     """Each feature's first values in code point order, as choices for a form; ``Unknown`` if there are no rows."""
     if rows.isEmpty():
         fallback = [(name, UNKNOWN) for name in features]
         values = local_table(rows.sparkSession, fallback, "feature string, category string")
     else:
-        values = category_cells(rows, features).distinct()
+        values = _smallest_per_task(rows, features, size).distinct()
     return first_per_group(values, ["feature"], ["category"], size).select("feature", "place", "category")
 
 

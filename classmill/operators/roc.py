@@ -4,14 +4,16 @@ Rows of other classes and rows without a finite score are left out. The area is
 positive-negative pairs in which the positive scores higher, with ties counting half.
 """
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from classmill.functions.sql import constants, partition_by
 from classmill.functions.values import is_finite
-from classmill.operators.partitioning import in_ranges, running_totals
+from classmill.operators.partitioning import running_totals
 
 # The score of a two-class prediction is the probability of its second class.
 SCORE = "if(size(probability) = 2, get(probability, 1), NULL) AS score"
@@ -31,21 +33,21 @@ def _counts_per_score(scored: DataFrame, by: Sequence[str]) -> DataFrame:
     )
 
 
-def _combine(parts: DataFrame, by: Sequence[str], order: str) -> DataFrame:
-    """Merge adjoining stretches of scores, each with the ``wins`` of its positives over its own negatives."""
-    lower = f"sum(n_negative) OVER ({partition_by(by)} ORDER BY {order} ROWS UNBOUNDED PRECEDING) - n_negative"
-    return (
-        parts.withColumn("wins", F.expr(f"wins + double(n_positive) * ({lower})"))
-        .groupBy(*by)
-        .agg(*[F.expr(f"sum({amount}) AS {amount}") for amount in ("n_positive", "n_negative", "wins")])
-    )
+def _stretches(counts: DataFrame, by: Sequence[str]) -> DataFrame:
+    """Reduce even stretches of a group's sorted scores to their counts and the ``wins`` of positives within them."""
 
+    def reduce_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            numbered = pa.table(batch).append_column("_row", [np.arange(len(batch))])
+            starts = np.sort(numbered.group_by(by, use_threads=False).aggregate([("_row", "min")])["_row_min"])
+            positives, negatives = batch["n_positive"].to_numpy(), batch["n_negative"].to_numpy()
+            below = np.cumsum(negatives) - negatives
+            below -= np.repeat(below[starts], np.diff(starts, append=len(batch)))
+            sums = [np.add.reduceat(x, starts) for x in (positives, negatives, positives * (below + negatives / 2))]
+            yield pa.record_batch([*batch.take(starts).columns[:-2], *sums], [*batch.schema.names, "wins"])
 
-def _with_ties(counts: DataFrame) -> DataFrame:
-    return counts.withColumn("wins", F.expr("0.5D * n_positive * n_negative"))
-
-
-_AREA = "try_divide(wins, double(n_positive) * n_negative) AS auc"
+    in_order = counts.repartitionByRange(*by, "score").sortWithinPartitions(*by, "score")
+    return in_order.mapInArrow(reduce_batches, counts.withColumn("wins", F.lit(0.0)).schema)
 
 
 def roc_auc(predictions: DataFrame, by: Sequence[str] = ()) -> DataFrame:
@@ -53,36 +55,52 @@ def roc_auc(predictions: DataFrame, by: Sequence[str] = ()) -> DataFrame:
 
     Even stretches of the sorted scores are reduced to one row each before a group's rows meet.
     """
-    counts = in_ranges(_counts_per_score(_scored(predictions, by), by), by, ["score"])
-    stretches = _combine(_with_ties(counts), [*by, "_range"], "score")
-    return _combine(stretches, by, "_range").selectExpr(*by, "n_positive", "n_negative", _AREA)
+    lower = f"sum(n_negative) OVER ({partition_by(by)} ORDER BY score ROWS UNBOUNDED PRECEDING) - n_negative"
+    return (
+        _stretches(_counts_per_score(_scored(predictions, by), by), list(by))
+        .withColumn("wins", F.expr(f"wins + double(n_positive) * ({lower})"))
+        .groupBy(*by)
+        .agg(*[F.expr(f"sum({amount}) AS {amount}") for amount in ("n_positive", "n_negative", "wins")])
+        .selectExpr(*by, "n_positive", "n_negative", "try_divide(wins, double(n_positive) * n_negative) AS auc")
+    )
 
 
 def approximate_roc_auc(predictions: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """Like :func:`roc_auc`, within 0.003, from one shuffle of sketches and no sort of the scores.
 
     Each class is replaced by 500 of its quantiles, which moves its distribution by at most 0.0015 however
-    the scores are bunched. Fixed bins would give no such bound.
+    the scores are bunched. Fixed bins would give no such bound. A smaller class keeps one per row.
     """
     shares = constants(((place + 0.5) / QUANTILES_PER_CLASS for place in range(QUANTILES_PER_CLASS)), "double")
 
     def quantiles(side: str) -> str:
         return f"coalesce(percentile_approx(if({side}, score, NULL), {shares}, {SKETCH_ACCURACY}), array())"
 
-    sketches = (
+    def thinned(scores: str, count: str) -> str:
+        n_kept = f"int(least({count}, {QUANTILES_PER_CLASS}))"
+        place = f"int((i + 0.5D) * {QUANTILES_PER_CLASS} / {n_kept})"
+        return f"transform(array_repeat(0, {n_kept}), (zero, i) -> {scores}[{place}]) AS {scores}"
+
+    def rank_sum(on_ties: int) -> str:
+        """The sum of the positives' places from 0, with negatives before them on ties if -1, and after them if 1."""
+        marks = {"ups": 0, "downs": on_ties}
+        marked = [f"transform({side}, x -> struct(x AS x, {mark} AS mark))" for side, mark in marks.items()]
+        places = f"transform(sort_array(concat({', '.join(marked)})), (point, place) -> if(point.mark = 0, place, 0))"
+        return f"aggregate({places}, 0, (total, place) -> total + place)"
+
+    wins = f"({rank_sum(-1)} + {rank_sum(1)} - size(ups) * (size(ups) - 1)) / 2"
+    return (
         _scored(predictions, by)
         .groupBy(*by)
         .agg(
-            F.expr("count_if(positive) AS positives"),
-            F.expr("count_if(NOT positive) AS negatives"),
-            F.expr(f"concat({quantiles('positive')}, {quantiles('NOT positive')}) AS scores"),
+            F.expr("count_if(positive) AS n_positive"),
+            F.expr("count_if(NOT positive) AS n_negative"),
+            F.expr(f"{quantiles('positive')} AS ups"),
+            F.expr(f"{quantiles('NOT positive')} AS downs"),
         )
+        .selectExpr(*by, "n_positive", "n_negative", thinned("ups", "n_positive"), thinned("downs", "n_negative"))
+        .selectExpr(*by, "n_positive", "n_negative", f"try_divide({wins}, size(ups) * size(downs)) AS auc")
     )
-    group = [*by, "positives", "negatives"]
-    points = sketches.selectExpr(*group, "posexplode(scores) AS (place, score)")
-    points = points.withColumn("positive", F.expr(f"place < {QUANTILES_PER_CLASS}"))
-    areas = _combine(_with_ties(_counts_per_score(points, group)), group, "score")
-    return areas.selectExpr(*group, _AREA).toDF(*by, "n_positive", "n_negative", "auc")
 
 
 def roc_curve(predictions: DataFrame, by: Sequence[str] = ()) -> DataFrame:

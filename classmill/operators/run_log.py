@@ -8,16 +8,20 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from classmill.operators.metrics import accuracy
-from classmill.operators.profile import first_per_group
 
 SHOWN_PREDICTIONS = 200
 
 
 def named_predictions(predictions: DataFrame, runs: DataFrame, n_rows: int = SHOWN_PREDICTIONS) -> DataFrame:
-    """Each run's first predictions with the names of their classes. A class without a name shows its index."""
+    """Each run's first predictions with the names of their classes. A class without a name shows its index.
+
+    Copies of a prediction count once. They are dropped after the limit, which Spark applies before the shuffle.
+    """
     names = [f"coalesce(get(class_names, {side}), string({side})) AS {side}_name" for side in ("actual", "predicted")]
     return (
-        first_per_group(predictions, ["run_id"], ["pred_id"], n_rows)
+        predictions.withColumn("place", F.expr("dense_rank() OVER (PARTITION BY run_id ORDER BY pred_id)"))
+        .where(f"place <= {n_rows}")
+        .dropDuplicates(["run_id", "pred_id"])
         .join(runs.select("run_id", "class_names"), "run_id", "left")
         .selectExpr("run_id", "place", "pred_id", *names, "probability")
     )

@@ -5,7 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from classmill.operators import metrics, roc, run_log
 from classmill.sinks.csv_export import export_predictions, read_export
 from classmill.sources.tables import load_table
-from classmill.storage import materialize, work_folder
+from classmill.storage import materialize, output_folder
 
 _RUN = ("run_id",)
 
@@ -15,19 +15,16 @@ def _logged(spark: SparkSession, folder: str, *columns: str) -> DataFrame:
     return load_table(spark, folder, "past_predictions").selectExpr("pred_id", "run_id", *columns).distinct()
 
 
-def _logged_whole(spark: SparkSession, folder: str) -> DataFrame:
-    columns = ("pred_id", "run_id", "actual", "predicted", "probability")
-    return load_table(spark, folder, "past_predictions").select(*columns).dropDuplicates(["pred_id"])
-
-
 def prediction_table(spark: SparkSession, folder: str) -> DataFrame:
     """The first 200 predictions of each run, with class names and probabilities."""
-    return run_log.named_predictions(_logged_whole(spark, folder), load_table(spark, folder, "past_runs"))
+    predictions, runs = load_table(spark, folder, "past_predictions"), load_table(spark, folder, "past_runs")
+    return run_log.named_predictions(predictions, runs)
 
 
 def predictions_csv_sink(spark: SparkSession, folder: str) -> DataFrame:
     """Export all predictions as CSV, one folder per run, and return what the files read back as."""
-    predictions, path = _logged_whole(spark, folder), work_folder(spark, "prediction-export")
+    columns, path = ("pred_id", "run_id", "actual", "predicted", "probability"), output_folder(spark, "run-exports")
+    predictions = load_table(spark, folder, "past_predictions").select(*columns).dropDuplicates(["pred_id"])
     export_predictions(predictions, path, _RUN)
     return read_export(spark, path, predictions.schema)
 
