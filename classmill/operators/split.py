@@ -9,9 +9,6 @@ from pyspark.sql import functions as F
 
 from classmill.functions.sql import quoted
 from classmill.sinks.outputs import write_table
-from classmill.storage import materialize
-
-ROW_ID = "_row_id"
 
 
 @dataclass(frozen=True)
@@ -57,8 +54,3 @@ def split_at_random(rows: DataFrame, path: str, split: Split = Split()) -> DataF
     """
     side = F.expr(f"if(rand({split.seed}) < {split.ratio}D, 'train', 'test')")
     return write_table(rows.withColumn("side", side), path, ["side"])
-
-
-def with_row_ids(rows: DataFrame) -> DataFrame:
-    """Give rows without a key a unique ``_row_id``, stored once so that it cannot change."""
-    return materialize(rows.withColumn(ROW_ID, F.monotonically_increasing_id()))

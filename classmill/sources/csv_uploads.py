@@ -12,10 +12,11 @@ from pyspark.sql import functions as F
 from classmill.functions.names import cleaned
 from classmill.functions.sql import constants, literal, quoted
 from classmill.functions.values import SPELLINGS, matches, parsed
+from classmill.operators.partitioning import spread
 from classmill.operators.prepare import DEFAULT_FEATURE_COUNT
 from classmill.operators.profile import PREVIEW_ROWS
 from classmill.sources.headers import with_places
-from classmill.sources.uploads import CSV, Scan, numbered_lines, of_format, rejections, text_lines
+from classmill.sources.uploads import CSV, Scan, of_format, parse_in_pieces, text_lines
 
 _QUOTED_FIELD = '"(?:[^"]++|"")*+"'
 
@@ -48,15 +49,25 @@ def scan_csv(uploads: DataFrame, columns: Mapping[str, str]) -> Scan:
     Rows are keyed by ``upload_id`` and ``row_no``. A field that is empty, absent or not of its
     column's type is null. Every file that gives no row is rejected.
     """
-    files = with_places(split_files(of_format(uploads, CSV)), "header", columns)
+    files = with_places(split_files(spread(of_format(uploads, CSV))), "header", columns)
     reason = "if(header IS NULL, 'no header line', coalesce(mismatch, if(size(lines) = 0, 'no data rows', NULL)))"
-    matching = files.selectExpr("upload_id", "places", "if(mismatch IS NULL, lines, NULL) AS lines")
+    rejection = f"if({reason} IS NULL, NULL, struct(file_name, {reason} AS reason)) AS rejection"
+    matching = files.selectExpr("upload_id", "places", rejection, "if(mismatch IS NULL, lines, NULL) AS lines")
     typed = [
         f"{parsed(f'get(fields, places[{entry}] - 1)', data_type)} AS {quoted(name)}"
         for entry, (name, data_type) in enumerate(columns.items())
     ]
-    lines = numbered_lines(matching, "row_no").withColumn("fields", F.expr(fields("line")))
-    return Scan(lines.selectExpr("upload_id", "row_no", *typed), rejections(files, reason))
+
+    def parse(lines: DataFrame) -> DataFrame:
+        cells = f"struct({', '.join(typed)}) AS cells"
+        split = lines.withColumn("fields", F.expr(fields("line")))
+        return split.selectExpr("upload_id", "row_no", cells, "rejection", "postponed")
+
+    stored = parse_in_pieces(matching, "row_no", parse)
+    return Scan(
+        stored.where("rejection IS NULL").select("upload_id", "row_no", "cells.*"),
+        stored.where("rejection IS NOT NULL").select("upload_id", "rejection.*"),
+    )
 
 
 def preview_files(uploads: DataFrame, n_rows: int = PREVIEW_ROWS) -> DataFrame:
@@ -100,23 +111,24 @@ def infer_columns(uploads: DataFrame) -> DataFrame:
     types = [*SPELLINGS, "string"]
     families = constants([_FAMILIES.get(name, name) for name in types], "string")
     fits = " ".join(f"WHEN {parsed('field', name)} IS NOT NULL THEN {rank}" for rank, name in enumerate(SPELLINGS))
-    files = split_files(of_format(uploads, CSV))
-    ranks = (
-        numbered_lines(files.select("upload_id", "lines"), "row_no")
-        .selectExpr("upload_id", f"posexplode({fields('line')}) AS (place, field)")
-        .where("field != ''")
-        .selectExpr("upload_id", "place", f"CASE {fits} ELSE {len(SPELLINGS)} END AS rank")
-        .groupBy("upload_id", "place")
-        .agg(F.expr("min(rank) AS narrowest"), F.expr("max(rank) AS widest"))
-    )
+
+    def parse(lines: DataFrame) -> DataFrame:
+        ranks = f"transform({fields('line')}, field -> CASE {fits} WHEN field != '' THEN {len(SPELLINGS)} END) AS ranks"
+        return lines.selectExpr("upload_id", "if(coalesce(row_no, 1) = 1, header, NULL) AS names", ranks, "postponed")
+
     data_type = f"if({families}[narrowest] = {families}[widest], {constants(types, 'string')}[widest], 'string')"
     role = f"""CASE WHEN column_no = 1 THEN 'target'
                     WHEN column_no > {1 + DEFAULT_FEATURE_COUNT} THEN 'unused'
                     WHEN data_type IN ('int', 'bigint', 'double') THEN 'numeric'
                     ELSE 'categorical' END"""
     return (
-        files.selectExpr("upload_id", "posexplode(coalesce(header, array())) AS (place, column_name)")
-        .join(ranks.hint("shuffle_hash"), ["upload_id", "place"], "left")
+        parse_in_pieces(split_files(spread(of_format(uploads, CSV))), "row_no", parse)
+        .selectExpr("upload_id", "coalesce(names, array()) AS names", "coalesce(ranks, array()) AS ranks")
+        .selectExpr("upload_id", "posexplode(arrays_zip(names, ranks)) AS (place, cell)")
+        .selectExpr("upload_id", "place", "cell.names AS name", "cell.ranks AS rank")
+        .groupBy("upload_id", "place")
+        .agg(F.expr("max(name) AS column_name"), F.expr("min(rank) AS narrowest"), F.expr("max(rank) AS widest"))
+        .where("column_name IS NOT NULL")
         .selectExpr("upload_id", "place + 1 AS column_no", "column_name", f"{data_type} AS data_type")
         .withColumn("column_role", F.expr(role))
     )

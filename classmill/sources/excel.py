@@ -3,8 +3,8 @@
 A sheet's header is its first row that holds a value. Empty cells and error cells hold none, and a
 formula counts as its stored result. The old binary ``.xls`` format is not read.
 
-Unzipping is quick and parsing is slow, so sheets are dealt out in pieces between the two. All tasks
-then share the work of a very large workbook.
+A sheet's first piece is parsed where it is unzipped. Only the later pieces of a large sheet are dealt out,
+so that all tasks share the work of a very large workbook.
 """
 
 from collections.abc import Callable, Iterator, Mapping, Sequence
@@ -14,14 +14,14 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema, to_arrow_type
-from pyspark.sql.types import ArrayType, StructType
+from pyspark.sql.types import StructType
 
 from classmill.functions.names import cleaned
-from classmill.functions.sql import literal, quoted
+from classmill.functions.sql import constants, literal, quoted
 from classmill.functions.values import trimmed
 from classmill.operators.partitioning import Lookup, deal_out, spread
 from classmill.sources import xlsx
-from classmill.sources.headers import with_places
+from classmill.sources.headers import IGNORED_COLUMNS, with_places
 from classmill.sources.uploads import EXCEL, Scan, of_format, rejections, suffix
 from classmill.storage import materialize
 
@@ -32,7 +32,8 @@ _KIND_OF_TYPE = {"string": "text", "boolean": "boolean", "date": "date", "timest
 _KINDS = ("number", "date", "boolean", "text")
 
 _CELLS = "map<int, struct<kind: string, text: string>>"
-_PIECE = f"reason string, sheet_index int, sheet_name string, header {_CELLS}, piece int, fragment {xlsx.FRAGMENT}"
+_PIECE = f"""reason string, sheet_index int, sheet_name string, header {_CELLS}, piece int, rows array<{_CELLS}>,
+             fragment {xlsx.FRAGMENT}"""
 
 SheetChoice = Callable[[Sequence[str]], Sequence[int]]
 
@@ -51,7 +52,7 @@ def _pieces(content: bytes | None, choose: SheetChoice, with_cells: bool) -> Ite
         yield {"reason": "old .xls format: save the workbook as .xlsx"}
         return
     try:
-        book = xlsx.Workbook(content)
+        book = xlsx.Workbook(content, with_cells)
     except xlsx.DAMAGE as error:
         yield {"reason": f"unreadable workbook: {error}"}
         return
@@ -61,9 +62,12 @@ def _pieces(content: bytes | None, choose: SheetChoice, with_cells: bool) -> Ite
     for index in chosen:
         sheet, header, number = {"sheet_index": index, "sheet_name": book.sheet_names[index]}, {}, 0
         for fragment in book.fragments(index) if with_cells else ():
-            if header := header or xlsx.first_row(fragment):
-                yield {**sheet, "header": header, "piece": number, "fragment": fragment}
+            if header:
                 number += 1
+                yield {**sheet, "header": header, "piece": number, "fragment": fragment}
+            elif rows := xlsx.rows_in(fragment):
+                header = rows[0]
+                yield {**sheet, "header": header, "rows": rows[1:]}
         if not header:
             yield {**sheet, "header": header}
 
@@ -74,7 +78,7 @@ def _unzip(files: DataFrame, choose: SheetChoice, with_cells: bool) -> DataFrame
 
     def unzip(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         pieces = (
-            {"upload_id": upload_id.as_py(), "file_name": name.as_py(), "piece": 0, **piece}
+            {"upload_id": upload_id.as_py(), "file_name": name.as_py(), "piece": 0, "rows": [], **piece}
             for batch in batches
             for upload_id, name, content in zip(*batch.columns, strict=True)
             for piece in _pieces(content.as_py(), choose, with_cells)
@@ -86,22 +90,21 @@ def _unzip(files: DataFrame, choose: SheetChoice, with_cells: bool) -> DataFrame
 
 
 def decode_sheets(files: DataFrame, choose: SheetChoice) -> DataFrame:
-    """The chosen sheets in pieces of bounded size, each with the sheet's ``header`` and some data ``rows``.
+    """The chosen sheets, stored in pieces of bounded size, each with the sheet's ``header`` and some data ``rows``.
 
     Every sheet has a ``piece`` 0. A file without any sheet has one with a ``reason``.
     """
-    pieces = deal_out(_unzip(files, choose, with_cells=True), "upload_id", "sheet_index", "piece")
-    rows_type = ArrayType(pieces.schema["header"].dataType)
+    pieces = materialize(_unzip(files, choose, with_cells=True))
+    later, rows_type = pieces.where("piece > 0"), pieces.schema["rows"].dataType
+    if not later.count():
+        return pieces.drop("fragment")
 
     @F.arrow_udf(rows_type)
-    def data_rows(fragments: pa.Array, numbers: pa.Array) -> pa.Array:
-        def decoded(fragment: dict | None, number: int) -> pa.Array:
-            rows = xlsx.rows_in(fragment) if fragment else []
-            return pa.array([rows if number else rows[1:]], to_arrow_type(rows_type))
-
-        return pa.concat_arrays([decoded(f.as_py(), n.as_py()) for f, n in zip(fragments, numbers, strict=True)])
+    def data_rows(fragments: pa.Array) -> pa.Array:
+        return pa.concat_arrays([pa.array([xlsx.rows_in(xml.as_py())], to_arrow_type(rows_type)) for xml in fragments])
 
-    return pieces.withColumn("rows", data_rows("fragment", "piece")).drop("fragment")
+    decoded = deal_out(later, "upload_id", "sheet_index", "piece").withColumn("rows", data_rows("fragment"))
+    return pieces.where("piece = 0").drop("fragment").union(materialize(decoded.drop("fragment")))
 
 
 def _workbooks(uploads: DataFrame) -> DataFrame:
@@ -182,25 +185,32 @@ def _with_row_counts(pieces: DataFrame) -> DataFrame:
     )
 
 
-def scan_excel(uploads: DataFrame, sheet: str | None, columns: Mapping[str, str] | None = None) -> Scan:
+def scan_excel(
+    uploads: DataFrame, sheet: str | None, columns: Mapping[str, str] | None = None, convert: bool = False
+) -> Scan:
     """Read one sheet, by default the first, of the workbooks that have all ``columns`` (clean name to SQL type).
 
-    Rows are keyed by ``upload_id`` and ``row_no``, and a cell that is not of its column's type is null.
-    Without ``columns`` they are inferred, and a column of mixed cells keeps them all as text. Every
-    file that gives no row is rejected.
+    Rows are keyed by ``upload_id`` and ``row_no``. A cell of another kind than its column's type is null, unless
+    it is to ``convert``. Without ``columns`` they are those of the commonest header, a column of mixed cells keeps
+    them all as text, and a file with further columns is listed among the rejected with their names. Every file
+    that gives no row is rejected.
     """
-    pieces = materialize(decode_sheets(_workbooks(uploads), one_sheet(sheet)))
+    pieces = decode_sheets(_workbooks(uploads), one_sheet(sheet))
     inferred = columns is None
     if inferred:
         columns = _common_columns(pieces)
 
     def typed(entry: int, name: str) -> str:
         cell = f"cells[places[{entry}]]"
-        fits = "true" if inferred else f"{cell}.kind = {literal(_KIND_OF_TYPE.get(columns[name], 'number'))}"
+        kind = literal(_KIND_OF_TYPE.get(columns[name], "number"))
+        fits = "true" if inferred or convert else f"{cell}.kind = {kind}"
         return f"if({fits}, try_cast({cell}.text AS {columns[name]}), NULL) AS {quoted(name)}"
 
     names = "transform(sequence(1, coalesce(array_max(map_keys(header)), 1)), column_no -> header[column_no].text)"
-    reason = "coalesce(reason, mismatch, if(in_sheet = 0, 'no data rows', NULL))"
+    own = f"transform(map_values(header), cell -> {cleaned('cell.text')})"
+    further = f"nullif(array_join(array_except({own}, {constants(columns, 'string')}), ', '), '')"
+    ignored = f"concat({literal(IGNORED_COLUMNS)}, {further})" if inferred else "NULL"
+    reason = f"coalesce(reason, mismatch, if(in_sheet = 0, 'no data rows', NULL), {ignored})"
     pieces = with_places(_with_row_counts(pieces), names, columns)
     rows = pieces.selectExpr("*", "posexplode(if(mismatch IS NULL, rows, NULL)) AS (place, cells)")
     return Scan(

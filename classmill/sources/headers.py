@@ -7,6 +7,10 @@ from pyspark.sql import DataFrame
 from classmill.functions.names import cleaned
 from classmill.functions.sql import constants, once
 
+# How the reasons begin for which a file, or a part of it, is set aside.
+MISSING_COLUMNS = "missing columns: "
+IGNORED_COLUMNS = "read without the columns: "
+
 
 def with_places(files: DataFrame, header: str, wanted: Iterable[str]) -> DataFrame:
     """Add ``places`` and ``mismatch``, given an expression for a file's array of header fields.
@@ -20,5 +24,5 @@ def with_places(files: DataFrame, header: str, wanted: Iterable[str]) -> DataFra
     return (
         files.selectExpr("*", f"{once(clean)} AS clean")
         .selectExpr(*files.columns, f"transform({names}, name -> int(array_position(clean, name))) AS places")
-        .selectExpr("*", f"if(array_contains(places, 0), concat('missing columns: ', {missing}), NULL) AS mismatch")
+        .selectExpr("*", f"if(array_contains(places, 0), concat('{MISSING_COLUMNS}', {missing}), NULL) AS mismatch")
     )

@@ -5,11 +5,12 @@ parsed here, by Spark expressions.
 """
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from classmill.functions.sql import literal, once, quoted
 from classmill.functions.values import DECIMAL, MAX_INT, is_finite, matches, trimmed
-from classmill.sources.uploads import LIBSVM, Scan, numbered_lines, of_format, text_lines
-from classmill.storage import materialize
+from classmill.operators.partitioning import spread
+from classmill.sources.uploads import LIBSVM, Scan, of_format, parse_in_pieces, text_lines
 
 LINE_KEYS = ("upload_id", "line_no")
 
@@ -58,10 +59,15 @@ def parse_lines(lines: DataFrame, text: str) -> DataFrame:
     )
 
 
+def parse_vectors(lines: DataFrame, text: str) -> DataFrame:
+    """Like :func:`parse_lines`, but a valid line loses its text, so that it is not stored twice."""
+    return parse_lines(lines, text).withColumn(text, F.expr(f"if({IS_VALID}, NULL, {quoted(text)})"))
+
+
 def parse_files(files: DataFrame) -> DataFrame:
-    """:func:`parse_lines` for every line of uploaded files; ``line_no`` counts a file's lines from 1."""
-    lines = files.selectExpr("upload_id", "file_name", f"{text_lines()} AS lines")
-    return parse_lines(numbered_lines(lines, "line_no"), "line")
+    """The stored :func:`parse_vectors` of every line of uploaded files; ``line_no`` counts a file's lines from 1."""
+    lines = spread(files).selectExpr("upload_id", "file_name", f"{text_lines()} AS lines")
+    return parse_in_pieces(lines, "line_no", lambda numbered: parse_vectors(numbered, "line"))
 
 
 def vector_width(vectors: DataFrame) -> int:
@@ -78,4 +84,4 @@ def separate_lines(lines: DataFrame, *keys: str) -> Scan:
 
 def scan_libsvm(uploads: DataFrame) -> Scan:
     """Read all LIBSVM uploads. Rows are keyed by ``upload_id`` and ``line_no``."""
-    return separate_lines(materialize(parse_files(of_format(uploads, LIBSVM))), *LINE_KEYS)
+    return separate_lines(parse_files(of_format(uploads, LIBSVM)), *LINE_KEYS)

@@ -14,14 +14,21 @@ from classmill.sources.uploads import Scan
 
 _STRICT_JSON = "map('allowSingleQuotes', 'false', 'allowNonNumericNumbers', 'false')"
 
+# A JSON number that is a value, after all that lies between it and the last such match.
+_BEFORE_NUMBER = r'(?:[^"0-9-]++|"(?:[^"\\]++|\\.)*+")*+'
+_NUMBER = r"-?+(?:0|[1-9][0-9]*+)(?:\.[0-9]++)?+(?:[eE][+-]?+[0-9]++)?+"
+_NEXT_NUMBER = rf"\G({_BEFORE_NUMBER})({_NUMBER})(?=\s*+[,\]}}])"
+
 
 def _with_record(entries: DataFrame, roles: Roles, payload: str) -> DataFrame:
     """Add ``_record``, the text of each feature in the payload; null unless that is one JSON object."""
     text = quoted(payload)
     fields = ", ".join(f"{quoted(name)}: string" for name in (*roles.features, "_seal"))
+    # Spark would respell a number that it reads as text, so every number is put in quotes first.
+    spelled = f"regexp_replace({text}, {literal(_NEXT_NUMBER)}, {literal('$1"$2"')})"
     # Spark's parser ignores whatever follows the first value. So the payload is read as the first item
     # of a list, which must close with a second item that no payload can hold: one with its own digest.
-    sealed = f"""concat('[', {text}, ',{{"_seal":"', md5({text}), '"}}]')"""
+    sealed = f"""concat('[', {spelled}, ',{{"_seal":"', md5({text}), '"}}]')"""
     items = f"from_json({sealed}, {literal(f'array<struct<{fields}>>')}, {_STRICT_JSON})"
     is_object = f"startswith({trimmed(text)}, '{{') AND size(_items) = 2 AND get(_items, 1)._seal = md5({text})"
     with_items = entries.selectExpr("*", f"{once(items)} AS _items")

@@ -1,11 +1,13 @@
 """Uploads: a table with one whole file per row, as ``upload_id``, ``file_name`` and ``file_bytes``."""
 
+from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 
-from classmill.functions.sql import literal, once
+from classmill.functions.sql import literal, once, struct_of
 from classmill.operators.partitioning import deal_out
+from classmill.storage import materialize
 
 CSV = "CSV"
 EXCEL = "EXCEL"
@@ -75,16 +77,26 @@ def text_lines() -> str:
     return f"split(replace({text}, {crlf}, {lf}), {lf}, -1)"
 
 
-def numbered_lines(files: DataFrame, number: str) -> DataFrame:
-    """One row per entry of the array ``lines``, as ``line`` and its place from 1; other columns stay.
+def parse_in_pieces(files: DataFrame, number: str, parse: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    """Store ``parse`` of one row per entry of the array ``lines``, reading the files once.
 
-    The lines are dealt out in pieces first, so that all tasks share the parsing of a very large file.
+    ``parse`` gets the other columns, the ``line`` and its place from 1 as ``number``; both are null in the one row
+    of a file without lines. It must keep every row and the column ``postponed``. A file's first piece is parsed
+    where it is read. Only the later pieces of a large file are shuffled, so that all tasks share their parsing.
     """
     others = [name for name in files.columns if name != "lines"]
     starts = f"sequence(1, greatest(size(lines), 1), {LINES_PER_PIECE})"
-    pieces = f"transform({starts}, start -> struct(start AS start, slice(lines, start, {LINES_PER_PIECE}) AS lines))"
-    return (
-        deal_out(files.selectExpr(*others, f"inline({pieces})"), "upload_id", "start")
-        .selectExpr(*others, "start", "posexplode(lines) AS (place, line)")
-        .selectExpr(*others, f"bigint(start) + place AS {number}", "line")
-    )
+    cut = f"transform({starts}, start -> struct(start AS start, slice(lines, start, {LINES_PER_PIECE}) AS lines))"
+
+    def parsed(pieces: DataFrame, now: str) -> DataFrame:
+        postponed = f"if({now}, NULL, {struct_of(pieces.columns)}) AS postponed"
+        lines = pieces.selectExpr("*", postponed).selectExpr(
+            *others, "start", "postponed", f"posexplode_outer(if({now}, lines, NULL)) AS (place, line)"
+        )
+        return materialize(parse(lines.selectExpr(*others, f"bigint(start) + place AS {number}", "line", "postponed")))
+
+    first = parsed(files.selectExpr(*others, f"inline({cut})"), "start = 1")
+    later = first.where("postponed IS NOT NULL").select("postponed.*")
+    if later.count():
+        first = first.where("postponed IS NULL").union(parsed(deal_out(later, "upload_id", "start"), "true"))
+    return first.drop("postponed")

@@ -30,23 +30,27 @@ _FORMAT_DECORATION = re.compile(r'"[^"]*"|\[[^\]]*\]|[\\_*].')
 _OPENING = re.compile(r"(?s).*?<(?:\w+:)?sheetData\s*>")
 _WHOLE_ROWS = re.compile(r"(?s).*</(?:\w+:)?row\s*>")
 _WHOLE_VALUE = re.compile(r">\s*([0-9]{1,9})\s*</(?:\w+:)?v\s*>")
+_ESCAPE = re.compile(r"_x([0-9A-Fa-f]{4})_")
 
 Row = dict[int, tuple[str, str]]
 
 
 class Workbook:
-    """A readable workbook. Opening checks every sheet, so that reading one cannot fail halfway."""
+    """A readable workbook. Opening it ``with_cells`` checks every sheet, so that reading one cannot fail halfway."""
 
-    def __init__(self, content: bytes):
+    def __init__(self, content: bytes, with_cells: bool = True):
         self._archive = zipfile.ZipFile(io.BytesIO(content))
         main = dict(self._links("").values())["officeDocument"]
         book, links = self._part(main), self._links(main)
-        parts = dict(links.values())
         tabs = [{key.rpartition("}")[2]: text for key, text in tab.items()} for tab in book.findall("{*}sheets/*")]
         if not tabs:
             raise ValueError("the file lists no sheets")
         self.sheet_names = [tab["name"] for tab in tabs]
         self._sheets = [links[tab["id"]][1] for tab in tabs]
+        if with_cells:
+            self._prepare_cells(book, dict(links.values()))
+
+    def _prepare_cells(self, book: Element, parts: dict[str, str]) -> None:
         for sheet in self._sheets:
             expat.ParserCreate(namespace_separator="}").ParseFile(self._archive.open(sheet))
         self._strings = list(self._shared_strings(parts["sharedStrings"])) if "sharedStrings" in parts else []
@@ -115,12 +119,6 @@ def rows_in(fragment: dict) -> list[Row]:
     return rows
 
 
-def first_row(fragment: dict) -> Row:
-    """The first of :func:`rows_in`, if any. A second row in the beginning alone shows that the first is whole."""
-    rows = rows_in({**fragment, "xml": fragment["xml"][:2048]})
-    return rows[0] if len(rows) > 1 else next(iter(rows_in(fragment)), {})
-
-
 def _value(cell: Element, stored: str | None, strings: dict[int, str], fragment: dict) -> tuple[str, str]:
     storage = cell.get("t")
     if storage == "inlineStr":
@@ -128,7 +126,7 @@ def _value(cell: Element, stored: str | None, strings: dict[int, str], fragment:
     if not stored or storage == "e":
         return "empty", ""
     if storage in ("s", "str"):
-        return "text", strings[int(stored)] if storage == "s" else stored
+        return "text", strings[int(stored)] if storage == "s" else _unescaped(stored)
     if storage == "b":
         return "boolean", "true" if stored in ("1", "true") else "false"
     if storage == "d":
@@ -144,7 +142,15 @@ def _value(cell: Element, stored: str | None, strings: dict[int, str], fragment:
 def _plain_text(item: Element) -> str:
     """The characters of a string item, without its formatting and phonetic hints."""
     namespace = item.tag[: item.tag.find("}") + 1]
-    return "".join([run.findtext(namespace + "t", "") for run in (item, *item.findall(namespace + "r"))])
+    return "".join([_unescaped(run.findtext(namespace + "t", "")) for run in (item, *item.findall(namespace + "r"))])
+
+
+def _unescaped(text: str) -> str:
+    """The text with each ``_xHHHH_`` replaced by that UTF-16 code unit, in one pass from the left."""
+    if "_x" not in text:
+        return text
+    units = _ESCAPE.sub(lambda escape: chr(int(escape[1], 16)), text)
+    return units.encode("utf-16-le", "surrogatepass").decode("utf-16-le", "replace")
 
 
 def _date_styles(styles: Element) -> list[str]:

@@ -89,7 +89,9 @@ def test_a_schema_is_inferred_across_workbooks(spark):
     second = [["code", "day", "paid", "x", "n"], ["A", None, False, 2.5, 3]]
     wider = [[*first[0], "extra"], [4, None, None, None, None, "ignored"]]
     files = {f"{number}.xlsx": workbook({"data": rows}) for number, rows in enumerate([wider, first, second])}
-    rows = excel.scan_excel(uploads_of(spark, files), None).rows
+    scan = excel.scan_excel(uploads_of(spark, files), None)
+    rows = scan.rows
+    assert rows_of(scan.rejected) == [(1, "0.xlsx", "read without the columns: extra")]
     assert [data_type for _, data_type in rows.dtypes[2:]] == ["bigint", "double", "boolean", "date", "string"]
     assert rows_of(rows) == [
         (1, 1, 4, None, None, None, None),
@@ -102,6 +104,13 @@ def all_rows(content: bytes) -> list:
     return [row for fragment in xlsx.Workbook(content).fragments(0) for row in xlsx.rows_in(fragment)]
 
 
+@pytest.mark.parametrize("shared", [True, False])
+def test_escaped_characters_are_decoded_once(shared):
+    wanted = {"a_x000D_b": "a\rb", "_x005F_x000D_": "_x000D_", "_xD83D__xDE42_": "🙂", "_xD800_": "\ufffd", "_xD_": "_xD_"}
+    [row] = all_rows(workbook({"s": [[f"text {stored}" for stored in wanted]]}, shared))
+    assert [text for _, text in row.values()] == [f"text {text}" for text in wanted.values()]
+
+
 @pytest.mark.parametrize(
     ("properties", "serial", "text"),
     [("", 59, "1900-02-28"), ("", 61.5, "1900-03-01 12:00:00"), ('<workbookPr date1904="1"/>', 1, "1904-01-02")],

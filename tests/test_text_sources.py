@@ -159,6 +159,8 @@ def test_records_are_typed_field_by_field(spark):
         '{"Size": 1, "kind": null, "_seal": 1}': (None, None),
         '{"size": 1, "size": 2, "kind": "ochr\\u00e9"}': (2.0, "ochré"),
         "{}": (None, None),
+        '{"a \\" 1,": [-1, 2], "kind": "7, 8]", "size": 1e2}': (100.0, "7, 8]"),
+        **{f'{{"size": 1, "kind": {text} }}': (1.0, text) for text in ("4.50", "1e2", "0.0001", "12345678.5", "-0")},
     }
     entries = local_table(spark, [(text,) for text in wanted], "payload string")
     found = type_records(entries, ["payload"], FORM)
@@ -169,6 +171,7 @@ def test_records_are_typed_field_by_field(spark):
 def test_anything_but_one_json_object_is_unreadable(spark, reader):
     payloads = [None, "", "null", "[]", '[{"size": 1}]', '{"size": 1', '{"size": 1} x', "{}, {}", '{"size": 1}]']
     payloads += ['{"size": NaN}', "{'size': 1}", '{"size": 1,}', '{"size": 1, "kind": [', '{"kind": "cut']
+    payloads += ["{1: 2}", '{"size": 01}', '{"size": 1.}', '{"size": +1}', '{"size": 1 2}']
     entries = local_table(spark, enumerate(payloads), "id int, payload string")
     if reader == "typed":
         assert set(type_records(entries, ["id"], FORM).drop("id").collect()) == {("unreadable", None, None)}
