@@ -17,8 +17,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from classmill.arrays import as_matrix
-from classmill.neighbors.ranking import CellSearchFactory, Ranking, even_slices, lists_by_owner
-from classmill.storage import materialize
+from classmill.neighbors.ranking import Ranking, even_slices, lists_by_owner
 
 # Two different one-hot blocks are 2 apart, squared. An unseen value's block of zeros would be only 1 from
 # each of them, but as it differs from all alike, counting 2 ranks the training rows the same.
@@ -170,12 +169,14 @@ class DenseRouting:
         self._pivots = train.sparkSession.sparkContext.broadcast(pivots)
 
     def place(self, train: DataFrame) -> DataFrame:
-        placed = train.withColumn("cell", self.first_cells()[0])
-        return placed if self.one_cell_per_group else materialize(placed)
+        return train.withColumn("cell", self._home())
 
-    def first_cells(self) -> Column:
+    def with_first_cells(self, queries: DataFrame) -> DataFrame:
+        return queries.withColumn("cells", F.array(self._home()))
+
+    def _home(self) -> Column:
         if self.one_cell_per_group:
-            return F.expr("array(0)")
+            return F.lit(0)
         shared = self._pivots
 
         @F.arrow_udf("int")
@@ -186,9 +187,9 @@ class DenseRouting:
                     homes[rows] = Voronoi(shared.value[group]).homes(points[rows])
             return pa.array(homes)
 
-        return F.array(home("group", "point.numbers"))
+        return home("group", "point.numbers")
 
-    def cells_within(self, squared_radius: str) -> Column:
+    def with_further_cells(self, queries: DataFrame) -> DataFrame:
         shared, reach = self._pivots, self._reach
 
         @F.arrow_udf("array<int>")
@@ -203,11 +204,7 @@ class DenseRouting:
                         pairs.append(np.stack([rows[part][near], cell]))
             return lists_by_owner(len(groups), *np.hstack(pairs))
 
-        return within("group", "point.numbers", squared_radius)
-
-    def cell_search(self) -> CellSearchFactory:
-        reach = self._reach
-        return lambda cell, points: DenseSearch(points, reach)
+        return queries.withColumn("cells", F.array_except(within("group", "point.numbers", "radius"), "cells"))
 
 
 def _group_pivots(train: DataFrame, cell_rows: int) -> dict[object, np.ndarray]:

@@ -68,11 +68,9 @@ class Ranking:
         self.rows[touched], self.squared[touched] = rows[best], squared[best]
 
 
-# A search offers its training rows to the ranking of some query points. It is made from the training
-# points, and in a partitioned join also from the number of their cell.
+# A search offers its training rows to the ranking of some query points. It is made from the training points.
 Search = Callable[[pa.StructArray, Ranking], None]
 SearchFactory = Callable[[pa.StructArray], Search]
-CellSearchFactory = Callable[[int, pa.StructArray], Search]
 
 
 class Block:

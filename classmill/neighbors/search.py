@@ -5,7 +5,8 @@ the same shape. If both have a ``group`` column, without nulls, neighbours are s
 
 A training set that is measured to be small is broadcast, and the queries are not shuffled. Otherwise both
 sides are partitioned into cells, and a query travels twice: to its most promising cells for a radius, then
-to the other cells that the radius reaches. Crowded cells are split on both sides, so no task is unbounded.
+to the other cells that the radius reaches. Crowded cells are split on both sides, so no task is unbounded. The
+training rows are counted and stored by cell once, and a search reads only the cells that its queries visit.
 """
 
 from collections.abc import Iterator
@@ -15,22 +16,27 @@ from typing import Protocol
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.pandas.types import to_arrow_schema
 
 from classmill.functions.sql import quoted, struct_of
+from classmill.neighbors.bands import SparseRouting
 from classmill.neighbors.dense import DenseRouting, DenseSearch
-from classmill.neighbors.ranking import Block, CellSearchFactory, SearchFactory
-from classmill.neighbors.sparse import SparseRouting, SparseSearch
-from classmill.operators.partitioning import Lookup, cores, shuffle_tasks, spread
+from classmill.neighbors.ranking import Block, SearchFactory
+from classmill.neighbors.sparse import SparseSearch
+from classmill.operators.partitioning import Lookup, shuffle_tasks, spread
 from classmill.operators.profile import first_per_group
-from classmill.storage import materialize
+from classmill.sinks.outputs import write_table
+from classmill.storage import materialize, work_folder
 
-CELLS_PER_CORE = 4
+# Training rows are cut into so many cells if the limits allow it, and stored in at most so many folders.
+USUAL_CELLS = 32
+MAX_FOLDERS = 1 << 14
 
 _CELL = ["group", "cell"]
+_TASK = [*_CELL, "shard", "lane"]
 
 
 @dataclass(frozen=True)
@@ -73,40 +79,44 @@ class BroadcastIndex:
 class Routing(Protocol):
     """How points of one shape are sent to cells, so that every query meets its neighbours in one of them."""
 
-    # Whether every row, and every query at first, has exactly one cell; and whether that is all there are.
+    # Whether every query has exactly one cell at first, and whether that is all there are.
     one_first_cell: bool
     one_cell_per_group: bool
 
     def place(self, train: DataFrame) -> DataFrame:
-        """Each training row with its ``cell``, once for every cell that it belongs to."""
+        """Add each training row's ``cell``."""
 
-    def first_cells(self) -> Column:
-        """The cells in which a query is likeliest to find near rows."""
+    def with_first_cells(self, queries: DataFrame) -> DataFrame:
+        """Add the ``cells`` in which a query is likeliest to find near rows."""
 
-    def cells_within(self, squared_radius: str) -> Column:
-        """The cells that a query must visit to meet all rows within its radius."""
-
-    def cell_search(self) -> CellSearchFactory:
-        """What searches one cell inside a task."""
+    def with_further_cells(self, queries: DataFrame) -> DataFrame:
+        """Replace ``cells`` by the others that a query must visit to meet all rows within its squared ``radius``."""
 
 
 class PartitionedIndex:
     """A training set of any size, stored cell by cell.
 
-    A task takes at most about ``shard_rows`` of a cell's rows and ``lane_rows`` of its visitors.
+    ``sizes`` are about the most of a cell's rows (a shard) and of its visitors (a lane) that one task takes.
     """
 
-    def __init__(self, train: DataFrame, n_rows: int, k: int, routing: Routing, shard_rows: int, lane_rows: int):
-        self._field, self._k, self._routing = _neighbors_field(train), k, routing
-        self._shard_rows, self._lane_rows = shard_rows, lane_rows
-        self._placed = routing.place(train)
-        n_placed = largest = n_rows
-        if n_rows > shard_rows or not routing.one_first_cell:
-            n_placed, largest = self._placed.groupBy(*_CELL).count().selectExpr("sum(count)", "max(count)").first()
-        self._n_partitions = max(shuffle_tasks(train), 2 * n_placed // lane_rows)
-        self._one_first_visit = routing.one_first_cell and largest <= shard_rows
-        if largest > shard_rows:
-            self._placed = materialize(_without_surplus_copies(self._placed, k))
+    def __init__(
+        self, train: DataFrame, k: int, routing: Routing, search: SearchFactory, n_rows: int, sizes: tuple[int, int]
+    ):
+        self._field, self._k, self._routing, self._make_search = _neighbors_field(train), k, routing, search
+        self._shard_rows, self._lane_rows = shard_rows, _ = sizes
+        placed = routing.place(train)
+        self._n_folders = 1 if routing.one_cell_per_group else min(MAX_FOLDERS, 2 * n_rows // self._lane_rows + 1)
+        self._folder = f"int(pmod(bigint(hash(group)) + cell, {self._n_folders})) AS folder"
+        if n_rows > shard_rows:
+            placed = _without_surplus_copies(placed, k)
+        placed = placed.selectExpr("*", self._folder)
+        if self._n_folders > 1:
+            by_folder = placed.hint("rebalance", "folder")
+            placed = write_table(by_folder, work_folder(train.sparkSession, "neighbor-cells"), ["folder"])
+        counts = placed.groupBy(*_CELL).agg(F.expr("count(*) AS n_rows"))
+        self._cells = materialize(counts.selectExpr("*", f"int(ceil(n_rows / {shard_rows})) AS shards"))
+        has_shards = n_rows > shard_rows and self._cells.where("shards > 1").count()
+        self._placed, self._one_first_visit = placed, routing.one_first_cell and not has_shards
 
     def search(self, queries: DataFrame) -> DataFrame:
         """The same result as :meth:`BroadcastIndex.search`."""
@@ -114,7 +124,7 @@ class PartitionedIndex:
         queries = spread(_grouped(queries)).selectExpr(
             "monotonically_increasing_id() AS query_no", f"{kept} AS kept", "group", "point", "double('inf') AS radius"
         )
-        queries = materialize(queries.withColumn("cells", self._routing.first_cells()))
+        queries = materialize(self._routing.with_first_cells(queries))
         carried = ["kept"] if self._routing.one_cell_per_group else ["kept", "group", "point", "cells"]
         found = self._visit(queries, carried)
         if not self._one_first_visit:
@@ -126,7 +136,7 @@ class PartitionedIndex:
     def _widened(self, found: DataFrame) -> DataFrame:
         """Let each query visit the further cells within the distance of its k-th neighbour so far."""
         found = found.withColumn("radius", F.expr(f"coalesce(get(neighbors, {self._k - 1}).squared, double('inf'))"))
-        found = materialize(found.withColumn("cells", F.array_except(self._routing.cells_within("radius"), "cells")))
+        found = materialize(self._routing.with_further_cells(found))
         settled, unsettled = found.where("size(cells) = 0"), found.where("size(cells) > 0")
         more = self._visit(unsettled, []).where("size(neighbors) > 0")
         both = unsettled.select("query_no", "kept", "neighbors").unionByName(more, allowMissingColumns=True)
@@ -147,43 +157,44 @@ class PartitionedIndex:
         passed = ["query_no", *carried]
         visits = queries.selectExpr(*dict.fromkeys([*passed, "group", "point", "radius"]), "explode(cells) AS cell")
         schema = T.StructType([*(visits.schema[name] for name in passed), self._field])
-        arrow_schema, k, cell_search = to_arrow_schema(schema), self._k, self._routing.cell_search()
+        arrow_schema, k, make_search = to_arrow_schema(schema), self._k, self._make_search
 
-        def find(key: tuple, train: pa.Table, visitors: pa.Table) -> pa.Table:
+        def find(train: pa.Table, visitors: pa.Table) -> pa.Table:
             if not len(visitors):
                 return arrow_schema.empty_table()
-            block = Block(train, k, partial(cell_search, key[1].as_py()))
+            block = Block(train, k, make_search)
             neighbors = block.neighbors(visitors["point"].combine_chunks(), visitors["radius"].to_numpy())
             return visitors.select(passed).append_column("neighbors", neighbors)
 
-        task = [*_CELL, "shard", "lane"]
-        rows, visits = (side.repartition(self._n_partitions, *task).groupBy(*task) for side in self._balanced(visits))
+        rows, visits = self._balanced(visits)
         return rows.cogroup(visits).applyInArrow(find, schema)
 
-    def _balanced(self, visits: DataFrame) -> tuple[DataFrame, DataFrame]:
-        """Cut a crowded cell's rows into shards and its visitors into lanes; each lane meets each shard."""
-        crowded = (
-            self._placed.selectExpr(*_CELL, "true AS is_row")
-            .union(visits.selectExpr(*_CELL, "false"))
-            .groupBy(*_CELL)
-            .agg(
-                F.expr(f"int(greatest(1, ceil(count_if(is_row) / {self._shard_rows}))) AS shards"),
-                F.expr(f"int(greatest(1, ceil(count_if(NOT is_row) / {self._lane_rows}))) AS lanes"),
-            )
-            .selectExpr("*", "bigint(shards) * lanes AS tasks")
-            .where("tasks > 1")
+    def _balanced(self, visits: DataFrame) -> tuple[GroupedData, GroupedData]:
+        """The rows of the visited cells and their visitors. In a crowded cell, each lane meets each shard."""
+        lanes = visits.groupBy(*_CELL).agg(F.expr("count(*) AS n_visits"))
+        visited = lanes.join(self._cells.toDF(*self._cells.columns), _CELL, "left").selectExpr(
+            *_CELL,
+            f"int(ceil(n_visits / {self._lane_rows})) AS lanes",
+            "shards",
+            "n_visits + coalesce(n_rows, 0) AS weight",
         )
-        plan = Lookup.measure(crowded, _CELL, "tasks")
-
-        def dealt(side: DataFrame, own: str, by: str, other: str) -> DataFrame:
-            return plan.join(side).selectExpr(
+        plan = Lookup.measure(visited, _CELL, "weight")
+        rows = self._placed
+        if self._n_folders > 1:
+            folders = [row.folder for row in plan.table.selectExpr(self._folder).distinct().collect()]
+            rows = rows.where(f"folder IN ({', '.join(map(str, [-1, *folders]))})")
+        n_tasks = max(shuffle_tasks(visits), plan.total_weight // self._shard_rows)
+
+        def dealt(side: DataFrame, own: str, by: str, other: str) -> GroupedData:
+            in_tasks = plan.join(side).where("lanes IS NOT NULL").selectExpr(
                 # Both sides often stem from one table, and a cogroup needs columns that it can tell apart.
                 *[f"{name} AS {name}" for name in side.columns],
                 f"int(pmod(xxhash64({by}, 1), coalesce({own}s, 1))) AS {own}",
                 f"explode(sequence(0, coalesce({other}s, 1) - 1)) AS {other}",
             )
+            return in_tasks.repartition(n_tasks, *_TASK).groupBy(*_TASK)
 
-        return dealt(self._placed, "shard", "row_key", "lane"), dealt(visits, "lane", "query_no", "shard")
+        return dealt(rows.drop("folder"), "shard", "row_key", "lane"), dealt(visits, "lane", "query_no", "shard")
 
 
 NeighborIndex = BroadcastIndex | PartitionedIndex
@@ -221,25 +232,26 @@ def build_index(train: DataFrame, k: int, reach: float = 1.0, limits: Limits = L
     """Prepare training rows for any number of searches.
 
     Fewer than k rows are an error, while a group with fewer gives shorter lists. With a ``reach`` below 1,
-    mixed points are searched only that share of the radius beyond a cell's border. That is much cheaper in
-    many dimensions, misses few neighbours, and never returns one more than 1 / ``reach`` times too far.
+    only that share of a query's radius is searched beyond its first cells or indices. That is much cheaper in
+    many dimensions, misses few neighbours, and never returns one more than 1 / ``reach`` times too far. What
+    it finds depends on the cells, so they follow from the rows and the cell sizes alone, and it is broadcast
+    only if all rows form one cell anyway.
     """
     is_sparse, is_grouped = "indices" in train.schema["point"].dataType.names, "group" in train.columns
     if is_sparse and is_grouped:
         raise ValueError("Sparse points cannot be searched by group")
     row_bytes = " + ".join(_bytes_of(column.name, column.dataType) for column in train.schema)
     n_rows, n_bytes = train.selectExpr("count(*)", f"coalesce(sum({row_bytes}), 1)").first()
+    shard_rows = max(2, limits.task_bytes * n_rows // n_bytes)
+    cell_rows = min(shard_rows // 2, max(limits.min_cell_rows, n_rows // USUAL_CELLS))
+    search = partial(SparseSearch if is_sparse else DenseSearch, reach=reach)
     if not is_grouped:
         require_enough(n_rows, k)
-        if n_bytes <= limits.broadcast_bytes:
-            return BroadcastIndex(train, k, SparseSearch if is_sparse else partial(DenseSearch, reach=reach))
-    shard_rows = max(2, limits.task_bytes * n_rows // n_bytes)
-    cell_rows = min(shard_rows // 2, max(limits.min_cell_rows, n_rows // (CELLS_PER_CORE * cores(train))))
-    if is_sparse:
-        routing = SparseRouting(_grouped(train), k, cores(train), limits.task_bytes // 2)
-    else:
-        routing = DenseRouting(_grouped(train), n_rows, cell_rows, reach)
-    return PartitionedIndex(_grouped(train), n_rows, k, routing, shard_rows, cell_rows)
+        if n_bytes <= limits.broadcast_bytes and (reach == 1 or n_rows <= cell_rows):
+            return BroadcastIndex(train, k, search)
+    train = _grouped(train)
+    routing = SparseRouting(n_rows, cell_rows, reach) if is_sparse else DenseRouting(train, n_rows, cell_rows, reach)
+    return PartitionedIndex(train, k, routing, search, n_rows, (shard_rows, cell_rows))
 
 
 def neighbor_pairs(

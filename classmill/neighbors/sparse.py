@@ -9,37 +9,17 @@ and Srikant, WWW 2007). Of the rows that share no index with a query, the shorte
 Mass here is a sum of squared values, and a row is short if it has little.
 """
 
-import math
-
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
-from pyspark.sql import functions as F
 
-from classmill.functions.sql import literal
-from classmill.neighbors.ranking import CellSearchFactory, Ranking, distinct, even_slices, lists_by_owner, slices
-from classmill.storage import materialize
+from classmill.neighbors.ranking import Ranking, distinct, even_slices, slices
 
 # Bounds are trusted only to this share of the squared norms involved.
 ROUNDING = 1e-7
 
-# Only indices with more than one in this many entries are ordered by frequency, so there are at most as
-# many. Any order of the others is as correct.
-MAX_COUNTED_INDICES = 1_000_000
-
 # The share of a query's mass, rarest indices first, that is searched to find a first radius.
 FIRST_SHARE = 0.15
 
-# A row of n entries would be copied to n cells. So those with this many times the mean number of entries
-# stay in one cell for bulky rows. Two more cells hold the k shortest rows and all rows.
-BULKY = 8
-BULKY_ROWS = -1
-SHORTEST_ROWS = -2
-ALL_ROWS = -3
-
-_ENTRIES = "size(point.indices)"
-_MASS = "aggregate(point.values, 0D, (sum, value) -> sum + value * value)"
-
 Frequencies = tuple[np.ndarray, np.ndarray]
 
 
@@ -49,7 +29,7 @@ def _expand(starts: np.ndarray, lengths: np.ndarray) -> tuple[np.ndarray, np.nda
     return owners, np.arange(len(owners)) + (starts - (np.cumsum(lengths) - lengths))[owners]
 
 
-def _find(keys: np.ndarray, values: np.ndarray, wanted: np.ndarray) -> np.ndarray:
+def look_up(keys: np.ndarray, values: np.ndarray, wanted: np.ndarray) -> np.ndarray:
     """The values under the wanted keys of a sorted array; 0 where there is none."""
     if not len(keys):
         return np.zeros(len(wanted))
@@ -57,11 +37,6 @@ def _find(keys: np.ndarray, values: np.ndarray, wanted: np.ndarray) -> np.ndarra
     return np.where(keys[places] == wanted, values[places], 0)
 
 
-def cell_of(indices: np.ndarray, n_cells: int) -> np.ndarray:
-    """Scatter indices over cells by multiplicative hashing."""
-    return (indices * 2_654_435_761 % 2**32) * n_cells >> 32
-
-
 class Vectors:
     """Sparse vectors as flat arrays of their non-zero entries."""
 
@@ -79,7 +54,7 @@ class Vectors:
 
     def shares_before(self, frequencies: Frequencies) -> np.ndarray:
         """Per entry, a lower bound on the share of its vector's mass that lies at rarer indices."""
-        order = np.lexsort((self.indices, _find(*frequencies, self.indices), self.owners))
+        order = np.lexsort((self.indices, look_up(*frequencies, self.indices), self.owners))
         shares = np.nan_to_num(self.values[order] ** 2 / self.norms[self.owners])
         sums = np.cumsum(shares) - shares
         before = np.empty(len(order))
@@ -94,7 +69,7 @@ class Vectors:
         """For pairs of rows, each entry of the first: its pair, its value and the other row's value there."""
         pairs, entries = _expand(self._starts[rows], self.sizes[rows])
         keys = other_rows[pairs] << 31 | self.indices[entries]
-        return pairs, self.values[entries], _find(other._keys, other.values, keys)
+        return pairs, self.values[entries], look_up(other._keys, other.values, keys)
 
     def squared_distances(self, rows: np.ndarray, other: "Vectors", other_rows: np.ndarray) -> np.ndarray:
         pairs, own, theirs = self.beside(rows, other, other_rows)
@@ -104,29 +79,26 @@ class Vectors:
 
 
 class SparseSearch:
-    """Search the training points of one task, for the pairs that meet at any index or at those of one cell."""
+    """Search the training points of one task. Only what lies within ``reach`` times a query's radius is sought."""
 
-    def __init__(self, points: pa.StructArray, frequencies: Frequencies | None = None, cell: int = 0, n_cells: int = 1):
+    def __init__(self, points: pa.StructArray, reach: float = 1.0):
         self._train = train = Vectors(points)
-        self._frequencies = frequencies or np.unique(train.indices, return_counts=True)
-        self._cell, self._n_cells = cell, n_cells
+        self._frequencies, self._reach = np.unique(train.indices, return_counts=True), reach
         self._by_length = np.argsort(train.norms, kind="stable")
-        ours = np.flatnonzero(cell_of(train.indices, n_cells) == cell)
         # Complex numbers sort by their real part first: one array orders the entries by index, then by mass before.
-        postings = (train.indices + 1j * train.masses(train.shares_before(self._frequencies)))[ours]
+        postings = train.indices + 1j * train.masses(train.shares_before(self._frequencies))
         order = np.argsort(postings)
-        self._postings, self._posted_rows = postings[order], train.owners[ours[order]]
+        self._postings, self._posted_rows = postings[order], train.owners[order]
 
     def __call__(self, points: pa.StructArray, ranking: Ranking) -> None:
         queries = Vectors(points)
         everyone = np.arange(len(points))
         self._measure_all(queries, everyone, self._by_length[: ranking.k], ranking)
         shares = queries.shares_before(self._frequencies)
-        ours = cell_of(queries.indices, self._n_cells) == self._cell
         # Rare indices go first: what they find shrinks the radius for the longer lists.
         waves = np.ceil(shares / FIRST_SHARE)
-        for wave in np.unique(waves[ours]):
-            entries = np.flatnonzero(ours & (waves == wave))
+        for wave in np.unique(waves):
+            entries = np.flatnonzero(waves == wave)
             self._probe(queries, entries, queries.masses(shares)[entries], ranking)
         self._sweep_by_length(queries, everyone, ranking)
 
@@ -134,7 +106,7 @@ class SparseSearch:
         """Measure the rows that can first meet a query at one of these entries, which have ``before`` ahead of them."""
         owners, indices = queries.owners[entries], queries.indices[entries]
         starts = np.searchsorted(self._postings, indices)
-        budgets = np.nan_to_num(ranking.limits[owners] - before)
+        budgets = np.nan_to_num(self._reach**2 * ranking.limits[owners] - before)
         stops = np.searchsorted(self._postings, indices + 1j * budgets, side="right")
         lengths = np.maximum(stops - starts, 0)
         for part in slices(lengths):
@@ -172,77 +144,3 @@ class SparseSearch:
             query, row = query[near], row[near]
             for some in slices(queries.sizes[query] + 1):
                 ranking.offer(query[some], row[some], self._train.squared_distances(row[some], queries, query[some]))
-
-
-class SparseRouting:
-    """Send each training row to the cells of its indices, and each query to those it can meet a row in."""
-
-    one_first_cell = False
-    one_cell_per_group = False
-
-    def __init__(self, train: DataFrame, k: int, min_cells: int, cell_bytes: int):
-        n_entries, mean_entries = train.selectExpr(f"sum({_ENTRIES})", f"avg({_ENTRIES})").first()
-        self._is_bulky = f"{_ENTRIES} > {math.ceil(BULKY * mean_entries)}"
-        # An entry takes 12 bytes.
-        placed_bytes, self._least_bulky_mass = train.selectExpr(
-            f"sum(if({self._is_bulky}, 0, 12D * {_ENTRIES} * {_ENTRIES}))", f"min(if({self._is_bulky}, {_MASS}, NULL))"
-        ).first()
-        self._n_cells = max(min_cells, math.ceil(placed_bytes / cell_bytes))
-        counts = train.selectExpr("explode(point.indices) AS index").groupBy("index").count()
-        common = counts.where(f"count > {n_entries // MAX_COUNTED_INDICES}").toArrow().sort_by("index")
-        frequencies = (common["index"].to_numpy(), common["count"].to_numpy())
-        self._frequencies = train.sparkSession.sparkContext.broadcast(frequencies)
-        self._shortest = train.orderBy(F.expr(_MASS), "row_key").limit(k).toArrow()
-
-    def place(self, train: DataFrame) -> DataFrame:
-        shortest = train.sparkSession.createDataFrame(self._shortest).withColumn("cell", F.lit(SHORTEST_ROWS))
-        cells = F.when(F.expr(self._is_bulky), F.lit([BULKY_ROWS])).otherwise(self._index_cells(share=1.0))
-        return materialize(train.withColumn("cell", F.explode(F.array_append(cells, ALL_ROWS))).union(shortest))
-
-    def first_cells(self) -> Column:
-        return F.array_append(self._index_cells(share=FIRST_SHARE), SHORTEST_ROWS)
-
-    def cells_within(self, squared_radius: str) -> Column:
-        """The cells of the indices in reach, and the bulky rows unless all are too long to be near.
-
-        Also all rows, for a query whose signs oppose one of the shortest: a longer row may then be nearer.
-        """
-        shortest = Vectors(self._shortest["point"].combine_chunks())
-        opposed = -(shortest.indices + 1) * np.sign(shortest.values)
-
-        @F.arrow_udf("boolean")
-        def needs_all(points: pa.Array, squared_radii: pa.Array) -> pa.Array:
-            queries = Vectors(points)
-            clashes = queries.owners[np.isin((queries.indices + 1) * np.sign(queries.values), opposed)]
-            in_reach = squared_radii.to_numpy() >= queries.norms + shortest.norms.max()
-            return pa.array(in_reach & (np.bincount(clashes, minlength=len(points)) > 0))
-
-        most_mass = f"pow(sqrt({_MASS}) + sqrt({squared_radius}), 2) * {1 + ROUNDING}D"
-        extra_cells = F.array(
-            F.when(F.expr(f"{most_mass} >= {literal(self._least_bulky_mass)}"), BULKY_ROWS),
-            F.when(needs_all("point", squared_radius), ALL_ROWS),
-        )
-        return F.concat(self._index_cells(share=1.0, mass=squared_radius), F.array_compact(extra_cells))
-
-    def _index_cells(self, share: float, mass: str = "double('inf')") -> Column:
-        """The cells of the entries that have at most this share, and this mass, of their vector before them."""
-        frequencies, n_cells = self._frequencies, self._n_cells
-
-        @F.arrow_udf("array<int>")
-        def cells(points: pa.Array, masses: pa.Array) -> pa.Array:
-            vectors = Vectors(points)
-            shares = vectors.shares_before(frequencies.value)
-            chosen = (shares <= share) & (vectors.masses(shares) <= masses.to_numpy()[vectors.owners])
-            return lists_by_owner(len(points), vectors.owners[chosen], cell_of(vectors.indices[chosen], n_cells))
-
-        return F.array_distinct(cells("point", F.expr(mass)))
-
-    def cell_search(self) -> CellSearchFactory:
-        frequencies, n_cells = self._frequencies, self._n_cells
-
-        def search(cell: int, points: pa.StructArray) -> SparseSearch:
-            if cell == BULKY_ROWS:
-                return SparseSearch(points)
-            return SparseSearch(points, frequencies.value, cell, n_cells)
-
-        return search
