@@ -21,7 +21,6 @@ from classmill.operators.partitioning import for_summaries, spread
 from classmill.settings import REGRESSION, Settings
 from classmill.storage import materialize
 
-MAX_WIDTH = 256
 TOLERANCE = 1e-6
 
 
@@ -62,8 +61,9 @@ class RegressionFamily:
 
     @staticmethod
     def suits(examples: Examples) -> bool:
-        is_narrow_table = isinstance(examples.encoder, TableEncoder) and examples.encoder.width <= MAX_WIDTH
-        return is_narrow_table and len(examples.classes.trained) == len(examples.classes.values) == 2
+        """Whether the examples are a table with two classes. Their size plays no part."""
+        two_classes = len(examples.classes.trained) == len(examples.classes.values) == 2
+        return two_classes and isinstance(examples.encoder, TableEncoder)
 
     def __init__(self, examples: Examples, variants: Sequence[Variant]):
         encoder = examples.encoder

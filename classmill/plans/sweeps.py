@@ -2,6 +2,9 @@
 
 Whatever the settings share is computed once: the medians, the passes of a regression, the deepest tree,
 the longest list of neighbours.
+
+Variants of a two-class regression are fitted to convergence by Newton's method, whose memory grows with the
+square of the inputs. For tables with thousands of them, ask to fit the variants ``separately`` by MLlib.
 """
 
 from collections.abc import Sequence
@@ -58,9 +61,9 @@ def _try_all(trials: Sequence[tuple[Examples, Settings]], with_auc: bool) -> lis
     return _measured(fits, reduce(DataFrame.union, predictions), with_auc)
 
 
-def _try_regressions(examples: Examples, variants: Sequence[Variant], with_auc: bool) -> list[dict]:
-    """The fields and figures of each variant, fitted in shared passes where the examples allow it."""
-    if RegressionFamily.suits(examples):
+def _try_regressions(examples: Examples, variants: Sequence[Variant], separately: bool, with_auc: bool) -> list[dict]:
+    """The fields and figures of each variant. Two-class regressions share their passes, unless asked not to."""
+    if not separately and RegressionFamily.suits(examples):
         family = RegressionFamily(examples, variants)
         fits = [{"n_train": n, "objective": value} for n, value in zip(family.n_train, family.objectives, strict=True)]
         results = _measured(fits, family.test(), with_auc)
@@ -82,11 +85,13 @@ def compare_models(
     return local_table(examples.spark, _named(results, "model_name", models), schema)
 
 
-def sweep_penalties(examples: Examples, strengths: Sequence[float], lasso_shares: Sequence[float]) -> DataFrame:
+def sweep_penalties(
+    examples: Examples, strengths: Sequence[float], lasso_shares: Sequence[float], separately: bool = False
+) -> DataFrame:
     """The objective that a regression reaches, and its accuracy and AUC, for every penalty of a grid."""
     grid = [Variant(examples.split.ratio, strength, share) for strength, share in product(strengths, lasso_shares)]
     schema = "reg_param double, elastic_net double, rows_tested bigint, objective double, accuracy double, auc double"
-    return local_table(examples.spark, _try_regressions(examples, grid, with_auc=True), schema)
+    return local_table(examples.spark, _try_regressions(examples, grid, separately, with_auc=True), schema)
 
 
 def sweep_iterations(examples: Examples, limits: Sequence[int]) -> DataFrame:
@@ -110,22 +115,24 @@ def sweep_iterations(examples: Examples, limits: Sequence[int]) -> DataFrame:
     return table.withColumnRenamed("objective", "train_loss")
 
 
-def sweep_train_percent(table: DataFrame, task: Task, percents: Sequence[int], seed: int = Split.seed) -> DataFrame:
+def sweep_train_percent(
+    table: DataFrame, task: Task, percents: Sequence[int], seed: int = Split.seed, separately: bool = False
+) -> DataFrame:
     """A regression's test accuracy for each share of training rows, each with its own split, inputs and model."""
     examples = table_examples(table, task, Split(max(percents) / 100, seed))
-    results = _try_regressions(examples, [Variant(percent / 100) for percent in percents], with_auc=False)
+    results = _try_regressions(examples, [Variant(percent / 100) for percent in percents], separately, with_auc=False)
     schema = "train_percent int, n_train bigint, rows_tested bigint, accuracy double"
     return local_table(examples.spark, _named(results, "train_percent", percents), schema)
 
 
-def drop_each_feature(examples: Examples) -> DataFrame:
+def drop_each_feature(examples: Examples, separately: bool = False) -> DataFrame:
     """A regression's accuracy and AUC with all of a table's features, as ``(none)``, and without each in turn."""
     features = examples.encoder.columns
     if len(features) < 2:
         raise ValueError("Dropping a feature needs at least two of them")
     variants = [Variant(examples.split.ratio, dropped=name) for name in (None, *features)]
     schema = "dropped string, rows_tested bigint, accuracy double, auc double"
-    return local_table(examples.spark, _try_regressions(examples, variants, with_auc=True), schema).fillna("(none)")
+    return local_table(examples.spark, _try_regressions(examples, variants, separately, with_auc=True), schema).fillna("(none)")
 
 
 def sweep_tree_depth(examples: Examples, depths: Sequence[int], settings: Settings = Settings(TREE)) -> DataFrame:

@@ -3,7 +3,6 @@
 import numpy as np
 import pytest
 
-from classmill.models import regression_family
 from classmill.operators.examples import table_examples
 from classmill.operators.prepare import Task
 from classmill.plans import sweeps
@@ -11,14 +10,14 @@ from classmill.plans import sweeps
 TASK = Task(["id"], "t")
 
 SWEEPS = {
-    "penalties": lambda table: sweeps.sweep_penalties(table_examples(table, TASK), [0.02], [0.0, 0.5, 1.0]),
-    "train percent": lambda table: sweeps.sweep_train_percent(table, TASK, [20, 80]),
-    "dropped features": lambda table: sweeps.drop_each_feature(table_examples(table, TASK)).drop("dropped"),
+    "penalties": lambda rows, **how: sweeps.sweep_penalties(table_examples(rows, TASK), [0.02], [0.0, 0.5, 1.0], **how),
+    "train percent": lambda rows, **how: sweeps.sweep_train_percent(rows, TASK, [20, 80], **how),
+    "dropped features": lambda rows, **how: sweeps.drop_each_feature(table_examples(rows, TASK), **how).drop("dropped"),
 }
 
 
 @pytest.mark.parametrize("sweep", SWEEPS)
-def test_shared_passes_give_the_results_of_separate_fits(spark, monkeypatch, sweep):
+def test_shared_passes_give_the_results_of_separate_fits(spark, sweep):
     table = spark.range(2000).selectExpr(
         "id",
         "if(id % 13 = 0, NULL, 1e9 + id % 50) AS far_from_zero",
@@ -27,5 +26,10 @@ def test_shared_passes_give_the_results_of_separate_fits(spark, monkeypatch, swe
         "id % 50 + 9 * (id % 3) + pmod(hash(id), 60) > 65 AS t",
     )
     shared = np.array(SWEEPS[sweep](table).collect())
-    monkeypatch.setattr(regression_family, "MAX_WIDTH", 0)
-    assert shared == pytest.approx(np.array(SWEEPS[sweep](table).collect()), abs=0.002)
+    assert shared == pytest.approx(np.array(SWEEPS[sweep](table, separately=True).collect()), abs=0.002)
+
+
+def test_a_wide_table_gets_the_same_solver(spark, monkeypatch):
+    monkeypatch.delattr(sweeps, "fit_classifier")
+    table = spark.range(3000).selectExpr("id", "string(id % 300) AS code", "id % 300 < 100 AS t")
+    assert sweeps.sweep_penalties(table_examples(table, TASK), [0.01], [0.0]).first().accuracy > 0.99
