@@ -15,7 +15,7 @@ from classmill.operators.encoding import TableEncoder
 from classmill.operators.prepare import Task
 from classmill.operators.profile import DOMAIN_SIZE, first_per_group, preview
 from classmill.operators.run_log import SHOWN_PREDICTIONS
-from classmill.plans.file_jobs import classify_dataset, classify_libsvm, describe_dataset
+from classmill.plans.file_jobs import LABEL_RULES, classify_dataset, classify_libsvm, describe_dataset
 from classmill.session import build_session
 from classmill.settings import KNN, REGRESSION, TREE, Settings
 from classmill.sinks.csv_export import export_predictions
@@ -26,19 +26,18 @@ from classmill.sources.records import make_records
 from classmill.sources.uploads import LIBSVM, read_uploads
 
 MODELS = {"regression": REGRESSION, "tree": TREE, "knn": KNN}
-SHOWN_SHEETS = 200
 
 _PARAMETERS = [field for field in fields(Settings) if field.name != "model"]
 
 
-def _dataset(spark: SparkSession, args: argparse.Namespace) -> Dataset:
-    return read_dataset(spark, args.input, args.format, args.sheet, args.key, multiLine=args.multi_line)
+def _dataset(spark: SparkSession, args: argparse.Namespace, types: dict[str, str] | None = None) -> Dataset:
+    return read_dataset(spark, args.input, args.format, args.sheet, args.key, types, multiLine=args.multi_line)
 
 
 def sheets(spark: SparkSession, args: argparse.Namespace) -> list:
-    """List the commonest sheet names of some workbooks, with the number of workbooks that have each."""
+    """List all sheet names of some workbooks, commonest first, with the number of workbooks that have each."""
     names = list_sheets(read_uploads(spark, args.input)).rows.groupBy("sheet_name").count()
-    return [row.asDict() for row in names.orderBy(["count", "sheet_name"], ascending=[False, True]).take(SHOWN_SHEETS)]
+    return [row.asDict() for row in names.orderBy(["count", "sheet_name"], ascending=[False, True]).collect()]
 
 
 def inspect(spark: SparkSession, args: argparse.Namespace) -> dict:
@@ -53,7 +52,7 @@ def classify(spark: SparkSession, args: argparse.Namespace) -> dict:
     settings = Settings(MODELS[args.model], **{field.name: getattr(args, field.name) for field in _PARAMETERS})
     dataset = _dataset(spark, args)
     if dataset.file_format == LIBSVM:
-        run = classify_libsvm(dataset, args.output, settings, args.by_sign)
+        run = classify_libsvm(dataset, args.output, settings, args.labels)
     else:
         target = args.target or next(name for name in dataset.rows.columns if name not in dataset.keys)
         run = classify_dataset(dataset, Task(dataset.keys, target, args.features, args.codes), args.output, settings)
@@ -63,12 +62,13 @@ def classify(spark: SparkSession, args: argparse.Namespace) -> dict:
 
 
 def score(spark: SparkSession, args: argparse.Namespace) -> dict:
-    """Score a data set with a saved model and export the predictions as CSV."""
-    classifier, dataset = load_classifier(spark, args.model), _dataset(spark, args)
+    """Score a data set with a saved model, typed as its training data was, and export the predictions as CSV."""
+    classifier = load_classifier(spark, args.model)
+    dataset = _dataset(spark, args, classifier.encoder.types if isinstance(classifier.encoder, TableEncoder) else None)
     predictions = classifier.score(dataset.rows, dataset.keys)
     if dataset.rejected is not None:
         set_aside(dataset.rejected, args.output)
-    return {"predictions": export_predictions(predictions, f"{args.output}/predictions")}
+    return {"predictions": export_predictions(predictions, args.output)}
 
 
 def _table_classifier(spark: SparkSession, folder: str) -> Classifier:
@@ -129,7 +129,7 @@ def build_parser() -> argparse.ArgumentParser:
     training.add_argument("--target", type=clean_name, help="default: the first column")
     training.add_argument("--features", nargs="+", type=clean_name, help="default: the first eight other columns")
     training.add_argument("--codes", nargs="+", type=clean_name, default=(), help="numbers to take as categories")
-    training.add_argument("--by-sign", action="store_true", help="a LIBSVM label's class is whether it is above 0")
+    training.add_argument("--labels", choices=LABEL_RULES, default="value", help="what a LIBSVM label's class is")
     training.add_argument("--model", choices=MODELS, default="regression")
     for field in _PARAMETERS:
         option = f"--{field.name.replace('_', '-')}"

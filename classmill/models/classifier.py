@@ -47,7 +47,7 @@ class Classifier(ABC):
 
     def save(self, spark: SparkSession, folder: str) -> None:
         """Write the classifier to a new folder. Its description comes last, so a cut-off save cannot be loaded."""
-        together(spark, lambda: self._save_model(f"{folder}/model"), lambda: self.encoder.save(spark, folder))
+        together(spark, lambda: self._save_model(spark, f"{folder}/model"), lambda: self.encoder.save(spark, folder))
         description = {"settings": asdict(self.settings), "classes": asdict(self.classes)}
         write_text(spark, f"{folder}/classifier.json", json.dumps(description, indent=2))
 
@@ -64,7 +64,7 @@ class Classifier(ABC):
     def _with_probability(self, points: DataFrame) -> DataFrame:
         """Add ``probability``, with one entry per class."""
 
-    def _save_model(self, folder: str) -> None:
+    def _save_model(self, spark: SparkSession, folder: str) -> None:
         self.model.save(folder)
 
     @staticmethod

@@ -29,7 +29,7 @@ class Neighbors(Classifier):
         voters = self.index.search(points).withColumn("votes", F.expr("neighbors.label"))
         return voters.withColumn("probability", F.expr(vote_shares("votes", self.classes.as_array())))
 
-    def _save_model(self, folder: str) -> None:
+    def _save_model(self, spark: SparkSession, folder: str) -> None:
         self.model.write.parquet(folder)
 
     @staticmethod

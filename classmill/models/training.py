@@ -7,15 +7,19 @@ from pyspark.sql import DataFrame, SparkSession
 from classmill.models.classifier import Classifier
 from classmill.models.knn import Neighbors
 from classmill.models.regression import Regression
+from classmill.models.sparse_tree import SparseTree
 from classmill.models.tree import Tree
-from classmill.operators.encoding import Encoder
+from classmill.operators.encoding import Encoder, SparseEncoder
 from classmill.operators.examples import Examples, table_examples
 from classmill.operators.labels import Classes
 from classmill.operators.prepare import Task
 from classmill.settings import KNN, REGRESSION, TREE, Settings
 from classmill.storage import read_text
 
-_KINDS: dict[str, type[Classifier]] = {REGRESSION: Regression, TREE: Tree, KNN: Neighbors}
+
+def _kind(model: str, encoder: Encoder) -> type[Classifier]:
+    tree = SparseTree if isinstance(encoder, SparseEncoder) else Tree
+    return {REGRESSION: Regression, TREE: tree, KNN: Neighbors}[model]
 
 
 def examples_for(table: DataFrame, task: Task, settings: Settings, fills: dict[str, float] | None = None) -> Examples:
@@ -25,12 +29,13 @@ def examples_for(table: DataFrame, task: Task, settings: Settings, fills: dict[s
 
 def fit_classifier(examples: Examples, settings: Settings = Settings()) -> Classifier:
     """Train on the examples' training rows. Their own split applies, not that of the settings."""
-    return _KINDS[settings.model].fit(examples, settings)
+    return _kind(settings.model, examples.encoder).fit(examples, settings)
 
 
 def load_classifier(spark: SparkSession, folder: str) -> Classifier:
     """A classifier that :meth:`Classifier.save` wrote. Nothing is fitted again."""
     description = json.loads(read_text(spark, f"{folder}/classifier.json"))
     settings, classes = Settings(**description["settings"]), Classes(**description["classes"])
-    kind = _KINDS[settings.model]
-    return kind(settings, Encoder.load(spark, folder), classes, kind.load_model(spark, f"{folder}/model", classes))
+    encoder = Encoder.load(spark, folder)
+    kind = _kind(settings.model, encoder)
+    return kind(settings, encoder, classes, kind.load_model(spark, f"{folder}/model", classes))

@@ -105,7 +105,7 @@ class Tree(Classifier):
     def nodes(self, spark: SparkSession) -> Nodes:
         """The model's nodes, which MLlib shows to Python only in the table that it saves."""
         folder = work_folder(spark, "tree")
-        self._save_model(folder)
+        self._save_model(spark, folder)
         # A regression node has the count and the sum of its labels, a classifying one a count per class.
         from_sum = "array(impurityStats[0] - impurityStats[1], impurityStats[1])"
         counts = from_sum if _is_binary(self.classes) else "impurityStats"

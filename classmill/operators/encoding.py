@@ -7,18 +7,20 @@ import json
 from abc import ABC, abstractmethod
 from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import cached_property
 from itertools import accumulate
 
 import numpy as np
 import pyarrow as pa
 from pyspark.ml.functions import array_to_vector
 from pyspark.ml.linalg import VectorUDT
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructField, StructType
 
 from classmill.arrays import cut_into_lists
-from classmill.functions.sql import array_of, constants, literal
+from classmill.functions.sql import array_of, constants, literal, quoted
+from classmill.functions.values import finite
 from classmill.functions.vectors import densified, filled_numbers, mixed_point, one_hot, sparse_point
 from classmill.operators.prepare import Roles, require_columns
 from classmill.operators.vocabulary import Vocabulary
@@ -31,9 +33,6 @@ MAX_DENSE_WIDTH = 512
 # A sparse vector pays off when only one input in this many is set.
 MIN_SPARSITY = 3
 
-# MLlib holds a model's weights in memory and broadcasts them, which bounds its inputs.
-MAX_INPUTS = 20_000_000
-
 
 class Encoder(ABC):
     """Makes points of ``width`` model inputs from the feature ``columns``."""
@@ -82,10 +81,12 @@ class TableEncoder(Encoder):
     """Mixed columns: the filled, unscaled numbers first, then one 0/1 block per categorical feature.
 
     A block has a slot for each training value. A value that training never saw leaves it all zeros.
+    ``types`` are the SQL types that the columns had in training, as which new files are to be read.
     """
 
     fills: dict[str, float]
     vocabulary: Vocabulary
+    types: dict[str, str]
 
     @property
     def roles(self) -> Roles:
@@ -105,7 +106,13 @@ class TableEncoder(Encoder):
 
     def without(self, feature: str) -> "TableEncoder":
         fills = {name: fill for name, fill in self.fills.items() if name != feature}
-        return TableEncoder(fills, self.vocabulary.without(feature))
+        types = {name: data_type for name, data_type in self.types.items() if name != feature}
+        return TableEncoder(fills, self.vocabulary.without(feature), types)
+
+    def n_missing(self) -> str:
+        """An expression for how many of a raw row's features will be filled."""
+        values = [*(finite(quoted(name)) for name in self.roles.numeric), *map(quoted, self.roles.categorical)]
+        return f"({' + '.join(f'int({value} IS NULL)' for value in values)})"
 
     def encode(self, rows: DataFrame, *kept: str) -> DataFrame:
         require_columns(rows.columns, self.columns)
@@ -146,11 +153,11 @@ class TableEncoder(Encoder):
         return local_table(spark, enumerate(self.fills), "slot int, term string").union(categories)
 
     def _save(self, spark: SparkSession, folder: str) -> dict:
-        return {"fills": self.fills, "vocabulary": self.vocabulary.save(folder)}
+        return {"fills": self.fills, "vocabulary": self.vocabulary.save(folder), "types": self.types}
 
     @classmethod
     def _restore(cls, spark: SparkSession, folder: str, state: dict) -> "TableEncoder":
-        return cls(state["fills"], Vocabulary.restore(spark, folder, state["vocabulary"]))
+        return cls(state["fills"], Vocabulary.restore(spark, folder, state["vocabulary"]), state["types"])
 
 
 @dataclass(frozen=True)
@@ -193,18 +200,33 @@ class DensifyingEncoder(DenseEncoder):
 class SparseEncoder(Encoder):
     """Wide sparse vectors, ``indices`` and ``feature_values``.
 
-    Only the indices that training rows ``used`` get a slot, so that one very large index costs nothing.
+    Only an ``index`` that training rows have ``seen`` gets a slot, so that one very large index costs nothing.
+    They stay a table until a regression needs them, which holds a weight for each in memory anyway.
     """
 
-    used: np.ndarray
+    seen: DataFrame
     columns = ("indices", "feature_values")
 
     @classmethod
     def fit(cls, train: DataFrame) -> "SparseEncoder":
-        used = train.selectExpr("explode(indices) AS index").distinct().limit(MAX_INPUTS + 1).toArrow()["index"]
-        if len(used) > MAX_INPUTS:
-            raise ValueError(f"The training rows use more than {MAX_INPUTS} different indices")
-        return cls(np.sort(used.to_numpy()))
+        return cls(train.selectExpr("explode(indices) AS index").distinct())
+
+    @cached_property
+    def used(self) -> np.ndarray:
+        """The index of each slot."""
+        return np.sort(self.seen.toArrow()["index"].to_numpy())
+
+    def n_unseen(self) -> Column:
+        """How many of a raw row's ``indices`` no training row had."""
+        shared = self.seen.sparkSession.sparkContext.broadcast(self.used)
+
+        @F.arrow_udf("int")
+        def count(lists: pa.Array) -> pa.Array:
+            indices, owners = lists.flatten().to_numpy(), np.repeat(np.arange(len(lists)), lists.value_lengths())
+            unseen = np.searchsorted(shared.value, indices) == np.searchsorted(shared.value, indices, side="right")
+            return pa.array(np.bincount(owners[unseen], minlength=len(lists)), pa.int32())
+
+        return count("indices")
 
     @property
     def width(self) -> int:
@@ -218,18 +240,16 @@ class SparseEncoder(Encoder):
         return _sparse_vectors(points, self.width, self.used)
 
     def slots(self, spark: SparkSession) -> DataFrame:
-        return self._table(spark).selectExpr("slot", "string(index + 1) AS term")
-
-    def _table(self, spark: SparkSession) -> DataFrame:
-        return spark.createDataFrame(pa.table({"slot": np.arange(len(self.used), dtype=np.int32), "index": self.used}))
+        slots = pa.table({"slot": np.arange(len(self.used), dtype=np.int32), "index": self.used})
+        return spark.createDataFrame(slots).selectExpr("slot", "string(index + 1) AS term")
 
     def _save(self, spark: SparkSession, folder: str) -> dict:
-        self._table(spark).write.parquet(f"{folder}/indices")
+        self.seen.write.parquet(f"{folder}/indices")
         return {}
 
     @classmethod
     def _restore(cls, spark: SparkSession, folder: str, state: dict) -> "SparseEncoder":
-        return cls(np.sort(spark.read.parquet(f"{folder}/indices").toArrow()["index"].to_numpy()))
+        return cls(spark.read.parquet(f"{folder}/indices"))
 
 
 def _dense_vectors(points: DataFrame, inputs: str) -> DataFrame:

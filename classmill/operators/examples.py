@@ -7,11 +7,13 @@ from functools import cached_property
 from threading import Lock
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from classmill.concurrency import together
-from classmill.functions.sql import struct_of
-from classmill.operators.encoding import MAX_DENSE_WIDTH, MAX_INPUTS, Encoder, TableEncoder
-from classmill.operators.labels import Classes, label_of
+from classmill.functions.sql import array_of, constants, quoted, struct_of
+from classmill.functions.values import category
+from classmill.operators.encoding import MAX_DENSE_WIDTH, Encoder, TableEncoder
+from classmill.operators.labels import ROWS_PER_SIDE, Classes, label_of
 from classmill.operators.medians import median_fills
 from classmill.operators.partitioning import cores, spread
 from classmill.operators.prepare import Task, drop_missing_target, select_features
@@ -70,10 +72,7 @@ class Examples:
 
     @cached_property
     def _training_vectors(self) -> DataFrame:
-        width = self.encoder.width
-        if width > MAX_INPUTS:
-            raise ValueError(f"The features encode to {width} inputs, but a model takes at most {MAX_INPUTS}")
-        n_tasks = math.ceil(self.n_train * min(width, MAX_DENSE_WIDTH) / MIN_INPUTS_PER_TASK)
+        n_tasks = math.ceil(self.n_train * min(self.encoder.width, MAX_DENSE_WIDTH) / MIN_INPUTS_PER_TASK)
         points = self.train.selectExpr(f"{self.classes.trained_index('label')} AS label", "point")
         as_vectors = self.encoder.compact_vectors if n_tasks > cores(points) else self.encoder.vectors
         vectors = materialize(as_vectors(spread(points) if n_tasks > 1 else points))
@@ -86,6 +85,37 @@ class Examples:
         return self.encoder.encode(rows, f"{struct_of(self.keys)} AS row_key", f"{self.label} AS label")
 
 
+def _vocabulary_and_classes(
+    source: DataFrame, features: Sequence[str], label: str, trains: str
+) -> tuple[Vocabulary, Classes]:
+    """Count the categories of the training rows and the classes of all rows in one pass."""
+    categories = array_of(["NULL", *(category(quoted(name)) for name in features)], "string")
+    counts = materialize(
+        source.selectExpr(f"{label} AS label", f"{trains} AS trains", f"{categories} AS categories")
+        .selectExpr("label", "trains", "posexplode(if(trains, categories, array(NULL))) AS (slot, category)")
+        .groupBy("slot", "category", F.expr("if(slot = 0, label, NULL) AS label"))
+        .agg(*map(F.expr, ROWS_PER_SIDE))
+    )
+    feature = f"get({constants(features, 'string')}, slot - 1) AS feature"
+    of_categories = counts.where("slot > 0").selectExpr(feature, "category", "n_train AS n_rows")
+    return Vocabulary.from_counts(of_categories, features), Classes.from_counts(counts.where("slot = 0"))
+
+
+def _feature_types(table: DataFrame, features: Sequence[str]) -> dict[str, str]:
+    return {name: table.schema[name].dataType.simpleString().replace("void", "string") for name in features}
+
+
+def table_encoder(table: DataFrame, task: Task, split: Split = Split()) -> TableEncoder:
+    """The encoder of :func:`table_examples` alone, whatever values the target has."""
+    roles, source = task.roles(table), drop_missing_target(select_features(table, task), task.target)
+    fills, vocabulary = together(
+        table.sparkSession,
+        lambda: median_fills(source, roles.numeric),
+        lambda: Vocabulary.fit(source.where(split.trains(task.keys)), roles.categorical),
+    )
+    return TableEncoder(fills, vocabulary, _feature_types(table, roles.features))
+
+
 def table_examples(
     table: DataFrame,
     task: Task,
@@ -101,13 +131,13 @@ def table_examples(
     roles = task.roles(table)
     label, trains = label_of(table, task, truncate_labels), split.trains(task.keys)
     source = drop_missing_target(select_features(table, task), task.target)
-    numbers, vocabulary, classes = together(
+    numbers, (vocabulary, classes) = together(
         table.sparkSession,
         lambda: median_fills(source, roles.numeric) if fills is None else {name: fills[name] for name in roles.numeric},
-        lambda: Vocabulary.fit(source.where(trains), roles.categorical),
-        lambda: Classes.fit(source, label, trains),
+        lambda: _vocabulary_and_classes(source, roles.categorical, label, trains),
     )
-    return Examples(source, task.keys, label, split, TableEncoder(numbers, vocabulary), classes)
+    encoder = TableEncoder(numbers, vocabulary, _feature_types(table, roles.features))
+    return Examples(source, task.keys, label, split, encoder, classes)
 
 
 def vector_examples(rows: DataFrame, keys: Sequence[str], encoder: Encoder, split: Split = Split()) -> Examples:

@@ -1,52 +1,54 @@
 """Turn a target column into classes."""
 
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import NumericType
 
-from classmill.functions.sql import array_of, constants, literal, quoted
+from classmill.functions.sql import constants, literal, quoted
 from classmill.functions.values import class_id, truncated_class, whole_class
+from classmill.functions.vectors import densified
 from classmill.operators.prepare import Task, drop_missing_target
 from classmill.operators.vocabulary import Vocabulary
 
-# Every prediction carries one probability per class, so a target with more values is taken for a mistake.
-MAX_CLASSES = 1000
-MAX_CLASS_ID = 10_000
+ROWS_PER_SIDE = ("count_if(trains) AS n_train", "count_if(NOT trains) AS n_test")
 
 
 @dataclass(frozen=True)
 class Classes:
-    """The classes in the order of a prediction's probabilities, which also breaks ties, with their rows per side."""
+    """The classes in the order of a prediction's probabilities, which also breaks ties, with their rows per side.
+
+    If they are listed ``by_id``, the probabilities have an entry for every id from 0 to the largest trained one.
+    """
 
     data_type: str
     values: list
     n_train: list[int]
     n_test: list[int]
+    by_id: bool = False
 
     @classmethod
     def fit(cls, rows: DataFrame, label: str, trains: str) -> "Classes":
-        """Count the values of the expression ``label``, which no row may lack.
+        """Count the values of the expression ``label``, which no row may lack."""
+        sides = rows.selectExpr(f"{label} AS label", f"{trains} AS trains")
+        return cls.from_counts(sides.groupBy("label").agg(*map(F.expr, ROWS_PER_SIDE)))
+
+    @classmethod
+    def from_counts(cls, counts: DataFrame) -> "Classes":
+        """Order a table of ``label``, ``n_train`` and ``n_test``.
 
         Text is ordered by falling count on both sides together, then by code point. Numbers are ordered
         by value. A yes-or-no label always has the classes false and true.
         """
-        counts = rows.selectExpr(f"{label} AS label", f"{trains} AS trains").groupBy("label")
-        counts = counts.agg(F.expr("count_if(trains) AS n_train"), F.expr("count_if(NOT trains) AS n_test"))
-        found = {value: sides for value, *sides in counts.limit(MAX_CLASSES + 1).collect()}
-        if len(found) > MAX_CLASSES:
-            raise ValueError(f"The target has more than {MAX_CLASSES} classes")
+        found = {value: sides for value, *sides in counts.select("label", "n_train", "n_test").collect()}
         if None in found:
             raise ValueError(f"In {sum(found[None])} rows the target is no class: it must be text or a whole number")
         data_type = counts.schema["label"].dataType.simpleString()
+        values = [False, True] if data_type == "boolean" else sorted(found)
         if data_type == "string":
-            return cls._of(data_type, sorted(found, key=lambda value: (-sum(found[value]), value)), found)
-        return cls._of(data_type, [False, True] if data_type == "boolean" else sorted(found), found)
-
-    @classmethod
-    def _of(cls, data_type: str, values: list, counts: dict) -> "Classes":
-        sides = [counts.get(value, (0, 0)) for value in values]
+            values.sort(key=lambda value: -sum(found[value]))
+        sides = [found.get(value, (0, 0)) for value in values]
         return cls(data_type, values, [train for train, _ in sides], [test for _, test in sides])
 
     @property
@@ -54,32 +56,39 @@ class Classes:
         """The classes that have training rows; a model can predict no others."""
         return [value for value, count in zip(self.values, self.n_train, strict=True) if count]
 
+    @property
+    def _trained_places(self) -> list[int]:
+        return self.trained if self.by_id else [place for place, count in enumerate(self.n_train) if count]
+
+    @property
+    def _n_listed(self) -> int:
+        return max(self.trained, default=0) + 1 if self.by_id else len(self.values)
+
     def numbered_from_zero(self) -> "Classes":
-        """Every class id up to the largest trained one, so that an id indexes its own probability."""
-        size = max(self.trained, default=-1) + 1
-        if size > MAX_CLASS_ID + 1:
-            raise ValueError(f"The label {size - 1} is too large to index a list of probabilities")
-        counts = dict(zip(self.values, zip(self.n_train, self.n_test, strict=True), strict=True))
-        return self._of(self.data_type, list(range(size)), counts)
+        """The same classes, listed so that an id indexes its own probability."""
+        return replace(self, by_id=True)
 
     def as_array(self) -> str:
-        return constants(self.values, self.data_type)
+        """The class of each entry of the probabilities."""
+        return f"sequence(0, {self._n_listed - 1})" if self.by_id else constants(self.values, self.data_type)
 
     def trained_index(self, label: str) -> str:
-        """An expression for a label's place among the trained classes, from 0."""
+        """An expression for a label's place among the trained classes, from 0; -1 for any other."""
         return f"double(array_position({constants(self.trained, self.data_type)}, {label}) - 1)"
 
     def for_all(self, trained_shares: str) -> str:
         """Widen a list with an entry per trained class to all classes; the others get 0."""
-        place = {value: index for index, value in enumerate(self.trained)}
-        if len(place) == len(self.values):
-            return f"slice({trained_shares}, 1, {len(place)})"
-        places = constants((place.get(value, -1) for value in self.values), "int")
-        return f"transform({places}, place -> coalesce(get({trained_shares}, place), 0))"
+        if len(self.trained) == self._n_listed:
+            return f"slice({trained_shares}, 1, {self._n_listed})"
+        return densified(constants(self._trained_places, "int"), trained_shares, self._n_listed)
 
     def for_trained(self, shares: str) -> str:
         """Narrow a list with an entry per class to the trained classes."""
-        return array_of((f"{shares}[{index}]" for index, count in enumerate(self.n_train) if count), "double")
+        return f"transform({constants(self._trained_places, 'int')}, place -> {shares}[place])"
+
+    def score(self, shares: str) -> str:
+        """The share of the second of exactly two trained classes, which a ROC curve ranks by; else null."""
+        return f"{shares}[{self._trained_places[1]}]" if len(self.trained) == 2 else "double(NULL)"
 
 
 def label_of(table: DataFrame, task: Task, truncate: bool = False) -> str:

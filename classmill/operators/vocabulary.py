@@ -49,7 +49,11 @@ class Vocabulary:
 
     @classmethod
     def fit(cls, rows: DataFrame, features: Sequence[str]) -> "Vocabulary":
-        counts = category_counts(rows, features)
+        return cls.from_counts(materialize(category_counts(rows, features)), features)
+
+    @classmethod
+    def from_counts(cls, counts: DataFrame, features: Sequence[str]) -> "Vocabulary":
+        """Index stored :func:`category_counts`."""
         found = counts.limit(MAX_LISTED + 1).collect() if features else []
         if len(found) <= MAX_LISTED:
             listed = _in_index_order(found, features)

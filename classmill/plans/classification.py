@@ -9,23 +9,21 @@ from collections.abc import Sequence
 from dataclasses import asdict, dataclass, replace
 from functools import reduce
 
-from pyspark.ml.evaluation import BinaryClassificationEvaluator
 from pyspark.ml.functions import vector_to_array
 from pyspark.ml.linalg import VectorUDT
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from classmill.concurrency import map_together, together
-from classmill.functions.sql import literal
 from classmill.functions.vectors import is_complete
 from classmill.models.classifier import Classifier
 from classmill.models.training import examples_for, fit_classifier
 from classmill.operators.encoding import DenseEncoder
 from classmill.operators.examples import Examples, vector_examples
 from classmill.operators.labels import Classes
-from classmill.operators.metrics import confusion_counts
+from classmill.operators.metrics import confusion_counts, weighted_f1
 from classmill.operators.prepare import Task, has_target
-from classmill.operators.roc import SCORE
+from classmill.operators.roc import roc_auc
 from classmill.settings import KNN, MODEL_NAMES, Settings
 from classmill.sinks.csv_export import export_predictions
 from classmill.sinks.outputs import set_aside, write_report
@@ -58,30 +56,24 @@ class Run:
 def summarize(predictions: DataFrame, classes: Classes) -> dict:
     """Accuracy, weighted F1, AUC, the confusion matrix and the count per predicted class of one model.
 
-    A figure that is not defined is None; the AUC needs exactly two classes. Only the confusion counts are
-    collected, which the limit on classes bounds.
+    A figure that is not defined is None; the AUC needs exactly two trained classes, both tested. Only the
+    confusion counts are collected. The predictions are read three times, so they should be stored.
     """
-
-    def area() -> float | None:
-        if len(classes.values) != 2:
-            return None
-        scored = predictions.selectExpr(f"double(actual = {literal(classes.values[1])}) AS label", SCORE)
-        return BinaryClassificationEvaluator(rawPredictionCol="score", numBins=0).evaluate(scored)
-
-    counted, auc = together(predictions.sparkSession, confusion_counts(predictions).collect, area)
-    cells, n_actual, n_predicted = Counter(), Counter(), Counter()
+    ranked_by = f"{classes.trained_index('actual')} AS actual", f"{classes.score('probability')} AS score"
+    counted, figures, auc = together(
+        predictions.sparkSession,
+        confusion_counts(predictions).collect,
+        weighted_f1(predictions).first,
+        lambda: roc_auc(predictions.selectExpr(*ranked_by)).first().auc if len(classes.trained) == 2 else None,
+    )
+    cells, n_predicted = Counter(), Counter()
     for actual, predicted, n in counted:
         cells[actual, predicted] = n
-        n_actual[actual] += n
         n_predicted[predicted] += n
-    seen, n_rows = sorted({*n_actual, *n_predicted}), cells.total()
-    f1 = sum(n_actual[name] * 2 * cells[name, name] / (n_actual[name] + n_predicted[name]) for name in seen)
+    seen = sorted({name for pair in cells for name in pair})
     matrix = [[cells[actual, predicted] for predicted in seen] for actual in seen]
-    return {
-        "rows_tested": n_rows,
-        "accuracy": sum(cells[name, name] for name in seen) / n_rows if n_rows else None,
-        "f1": f1 / n_rows if n_rows else None,
-        "auc": auc if set(n_actual) == set(classes.values) else None,
+    return figures.asDict() | {
+        "auc": auc,
         "confusion_matrix": {"classes": seen, "rows_by_actual": matrix},
         "predicted_counts": [{"predicted": name, "n": n} for name, n in sorted(n_predicted.items())],
     }
@@ -99,12 +91,27 @@ def train_and_test(examples: Examples, settings: Settings, output: str) -> Run:
         examples.spark,
         lambda: summarize(predictions, examples.classes),
         classifier.describe,
-        lambda: export_predictions(predictions, f"{output}/predictions"),
+        lambda: export_predictions(predictions, output),
     )
     facts = {"settings": asdict(settings), "classes": examples.classes.values, "n_train": examples.n_train}
     return Run(classifier, predictions, facts | fit | figures)
 
 
+def try_models(
+    examples: Examples, settings: Settings, models: Sequence[str], output: str
+) -> tuple[DataFrame, dict[str, dict]]:
+    """Fit several models side by side. Returns their exported predictions by ``model_name``, and their figures."""
+
+    def test(model: str) -> tuple[DataFrame, dict]:
+        predictions = materialize(fit_classifier(examples, replace(settings, model=model)).test(examples))
+        return predictions.select(F.lit(model).alias("model_name"), "*"), summarize(predictions, examples.classes)
+
+    tested, figures = zip(*map_together(examples.spark, test, models), strict=True)
+    predictions = reduce(DataFrame.union, tested)
+    export_predictions(predictions, output)
+    return predictions, dict(zip(models, figures, strict=True))
+
+
 def run_table(table: DataFrame, task: Task, settings: Settings, output: str) -> Run:
     """:func:`classify_table` without writing the report, for jobs that add to it."""
     examples = examples_for(table, task, settings)
@@ -145,13 +152,8 @@ def classify_vectors(
     spark, scan = rows.sparkSession, usable_vectors(rows, width)
     require_unused(spark, output)
     examples = vector_examples(scan.rows, keys, DenseEncoder(width), settings.split)
-
-    def test(model: str) -> tuple[DataFrame, dict]:
-        predictions = materialize(fit_classifier(examples, replace(settings, model=model)).test(examples))
-        return predictions.select(F.lit(model).alias("model_name"), "*"), summarize(predictions, examples.classes)
-
-    tested, _ = together(spark, lambda: map_together(spark, test, models), lambda: set_aside(scan.rejected, output))
-    predictions = reduce(DataFrame.union, (predictions for predictions, _ in tested))
-    export_predictions(predictions, f"{output}/predictions")
-    write_report(spark, output, {model: figures for model, (_, figures) in zip(models, tested, strict=True)})
+    (predictions, figures), _ = together(
+        spark, lambda: try_models(examples, settings, models, output), lambda: set_aside(scan.rejected, output)
+    )
+    write_report(spark, output, figures)
     return predictions

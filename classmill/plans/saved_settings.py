@@ -2,6 +2,7 @@
 
 import math
 import threading
+import uuid
 from dataclasses import replace
 from itertools import batched
 
@@ -48,7 +49,7 @@ LIMITS = {
 SETTINGS_PER_FETCH = 1000
 
 _RESULT = """setting_id bigint, fingerprint string, status string, reason string,
-             n_train bigint, rows_tested bigint, accuracy double"""
+             n_train bigint, rows_tested bigint, accuracy double, export string"""
 
 
 def check_settings(saved: DataFrame, features: list[str]) -> DataFrame:
@@ -85,16 +86,16 @@ def _run_one(setting: Row, table: DataFrame, task: Task, fills: dict[str, float]
     if examples.n_train < (settings.neighbors if settings.model == KNN else 1):
         return result | {"reason": "too few training rows"}
     predictions = materialize(fit_classifier(examples, settings).test(examples))
-    export_predictions(predictions, f"{output}/predictions/setting-{setting.setting_id}")
-    return result | {"accuracy": accuracy(predictions).first().accuracy}
+    exported = export_predictions(predictions, f"{output}/exports/setting-{setting.setting_id}/{uuid.uuid4().hex}")
+    return result | {"accuracy": accuracy(predictions).first().accuracy, "export": exported}
 
 
 def run_saved_settings(saved: DataFrame, table: DataFrame, task: Task, output: str) -> DataFrame:
     """Run every valid setting on ``table`` and return one result per ``setting_id``, ``done`` or ``rejected``.
 
     A setting may choose among the task's features. Each finished run is upserted into the table ``results``
-    after its predictions are exported. Called again with the same ``output``, the job runs only the settings
-    that are new, changed or were cut off.
+    after its predictions are written to the folder that its ``export`` names. Called again with the same
+    ``output``, the job runs only the settings that are new, changed or were cut off.
     """
     spark = table.sparkSession
     results, lock = StoredTable(spark, f"{output}/results", _latest_results), threading.Lock()

@@ -8,11 +8,16 @@ from classmill.concurrency import together
 from classmill.functions.sql import quoted
 from classmill.models.classifier import Classifier
 from classmill.models.training import examples_for, fit_classifier
+from classmill.operators.partitioning import spread
 from classmill.operators.prepare import Task, has_target, select_columns
 from classmill.plans.classification import summarize
 from classmill.settings import Settings
+from classmill.sinks.csv_export import export_predictions
 from classmill.sinks.outputs import set_aside, write_report, write_table
+from classmill.sources.csv_uploads import scan_csv
+from classmill.sources.libsvm import IS_VALID, parse_vectors
 from classmill.sources.records import scan_records
+from classmill.sources.uploads import ROW_KEYS
 from classmill.storage import materialize
 
 
@@ -44,6 +49,35 @@ def score_entries(classifier: Classifier, entries: DataFrame, keys: Sequence[str
     return scores
 
 
+def score_lines(classifier: Classifier, lines: DataFrame, key: str, text: str, output: str) -> DataFrame:
+    """Like :func:`score_table` for LIBSVM lines, whose labels are ignored. All other lines are set aside.
+
+    Indices that training never saw add nothing to a regression, and are counted as ``n_unseen``.
+    """
+    parsed = materialize(parse_vectors(spread(select_columns(lines, [key, text])), text))
+    vectors = parsed.where(IS_VALID).withColumn("n_unseen", classifier.encoder.n_unseen())
+    once = classifier.score(vectors, [key, "n_unseen"]).dropDuplicates([key])
+    reason = f"if({quoted(text)} IS NULL, 'no line', status) AS reason"
+    scores, _ = together(
+        lines.sparkSession,
+        lambda: write_table(once, f"{output}/scores"),
+        lambda: set_aside(parsed.where(f"NOT {IS_VALID}").selectExpr(quoted(key), quoted(text), reason), output),
+    )
+    return scores
+
+
+def score_csv_uploads(classifier: Classifier, uploads: DataFrame, output: str) -> DataFrame:
+    """Score and export every row of the CSV uploads that have all features, each typed as in training.
+
+    ``n_filled`` counts a row's missing features. The other CSV files are set aside.
+    """
+    scan = scan_csv(uploads, classifier.encoder.types)
+    rows = scan.rows.selectExpr("*", f"{classifier.encoder.n_missing()} AS n_filled")
+    scores = materialize(classifier.score(rows, [*ROW_KEYS, "n_filled"]))
+    together(uploads.sparkSession, lambda: export_predictions(scores, output), lambda: set_aside(scan.rejected, output))
+    return scores
+
+
 def fill_missing_labels(table: DataFrame, task: Task, output: str, settings: Settings = Settings()) -> DataFrame:
     """Write the table ``completed``: all rows, those without a target with a ``predicted`` one and its ``confidence``.
 

@@ -2,14 +2,14 @@
 
 from dataclasses import replace
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 from classmill.operators.encoding import DenseEncoder
 from classmill.operators.examples import Examples, table_examples, vector_examples
 from classmill.operators.partitioning import spread
 from classmill.operators.prepare import Roles, Task
 from classmill.plans.classification import usable_vectors
-from classmill.sources.libsvm import parse_lines, separate_lines
+from classmill.sources.libsvm import parse_vectors, separate_lines
 from classmill.sources.tables import load_table
 from classmill.sources.uploads import ROW_KEYS, Scan
 from classmill.storage import materialize
@@ -70,13 +70,16 @@ def board_examples(spark: SparkSession, folder: str) -> Examples:
     return table_examples(load_table(spark, folder, "board_tests"), FAILED)
 
 
-def sensor_examples(spark: SparkSession, folder: str) -> Examples:
+def usable_sensors(spark: SparkSession, folder: str) -> DataFrame:
     """The sensor vectors that have a label and all their readings."""
-    usable = usable_vectors(load_table(spark, folder, "sensor_vectors"), SENSOR_READINGS).rows
-    return vector_examples(usable, ["vec_id"], DenseEncoder(SENSOR_READINGS))
+    return usable_vectors(load_table(spark, folder, "sensor_vectors"), SENSOR_READINGS).rows
+
+
+def sensor_examples(spark: SparkSession, folder: str) -> Examples:
+    return vector_examples(usable_sensors(spark, folder), ["vec_id"], DenseEncoder(SENSOR_READINGS))
 
 
 def sparse_lines(spark: SparkSession, folder: str) -> Scan:
     """The large LIBSVM file, parsed once."""
     lines = spread(load_table(spark, folder, "libsvm_lines"))
-    return separate_lines(materialize(parse_lines(lines, "line_text")), "line_id")
+    return separate_lines(materialize(parse_vectors(lines, "line_text")), "line_id")

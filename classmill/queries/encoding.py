@@ -3,11 +3,12 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from classmill.operators.encoding import Encoder
+from classmill.operators.examples import table_encoder
 from classmill.operators.prepare import drop_missing_target
 from classmill.operators.split import split_by_key
 from classmill.operators.vocabulary import Vocabulary, category_counts, hot_slots, index_counts
 from classmill.plans.scoring import distinct_records
-from classmill.queries.datasets import OUTCOME, SHIPMENT, board_examples, shipment_examples
+from classmill.queries.datasets import OUTCOME, SHIPMENT, board_examples
 from classmill.sinks.outputs import write_table
 from classmill.sources.tables import load_table
 from classmill.storage import work_folder
@@ -43,13 +44,13 @@ def assemble_vector(spark: SparkSession, folder: str) -> DataFrame:
 
 def feature_layout(spark: SparkSession, folder: str) -> DataFrame:
     """The number or category value that each slot of a shipment's model inputs stands for."""
-    return shipment_examples(spark, folder, OUTCOME).encoder.slots(spark)
+    return table_encoder(load_table(spark, folder, "shipments"), OUTCOME).slots(spark)
 
 
 def encode_new_records(spark: SparkSession, folder: str) -> DataFrame:
     """The model inputs of each score request, from an encoder that was fitted on shipments, saved and loaded."""
     saved = work_folder(spark, "encoder")
-    shipment_examples(spark, folder, OUTCOME).encoder.save(spark, saved)
+    table_encoder(load_table(spark, folder, "shipments"), OUTCOME).save(spark, saved)
     encoder = Encoder.load(spark, saved)
     requests = distinct_records(load_table(spark, folder, "score_requests"), ["request_id"], encoder.columns)
     return encoder.encode(requests, "request_id").selectExpr("request_id", f"{encoder.inputs()} AS features")

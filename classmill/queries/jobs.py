@@ -1,10 +1,10 @@
-"""Whole jobs, from raw input to predictions. Each also leaves its report and exports in a work folder."""
+"""Whole jobs, from raw input to predictions. Each also leaves its report and exports in its output folder."""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from classmill.concurrency import together
-from classmill.models.training import load_classifier
+from classmill.models.training import fit_classifier, load_classifier
 from classmill.operators.prepare import Task
 from classmill.plans import classification, file_jobs, saved_settings, scoring
 from classmill.plans.per_group import classify_each_group
@@ -19,35 +19,43 @@ from classmill.queries.datasets import (
     SENSOR_READINGS,
     SUPPORT_TIER,
     VARIETY,
+    sparse_lines,
 )
 from classmill.settings import KNN, REGRESSION, TREE, Settings
+from classmill.sinks.commits import CommitLog
 from classmill.sinks.outputs import set_aside
 from classmill.sources.csv_uploads import scan_csv
+from classmill.sources.excel import scan_excel
+from classmill.sources.files import Dataset
 from classmill.sources.tables import load_table
-from classmill.storage import work_folder
+from classmill.sources.uploads import LIBSVM
+from classmill.storage import materialize, output_folder
+
+
+def _job_folder(spark: SparkSession, *words: str) -> str:
+    return output_folder(spark, "-".join(words).lower().replace(" ", "-"))
 
 
 def _csv_job(spark: SparkSession, folder: str, model: str) -> DataFrame:
-    uploads, output = load_table(spark, folder, "uploads"), work_folder(spark, "csv-job")
+    uploads, output = load_table(spark, folder, "uploads"), _job_folder(spark, "csv", model)
     return file_jobs.classify_csv_uploads(uploads, RENEWAL_COLUMNS, RENEWED, output, Settings(model)).predictions
 
 
 def _excel_job(spark: SparkSession, folder: str, model: str) -> DataFrame:
-    uploads, output, settings = load_table(spark, folder, "uploads"), work_folder(spark, "excel-job"), Settings(model)
+    uploads, output, settings = load_table(spark, folder, "uploads"), _job_folder(spark, "xlsx", model), Settings(model)
     run = file_jobs.classify_excel_uploads(uploads, RENEWAL_SHEET, RENEWAL_COLUMNS, SUPPORT_TIER, output, settings)
     return run.predictions
 
 
 def _libsvm_job(spark: SparkSession, folder: str, model: str) -> DataFrame:
-    uploads, output = load_table(spark, folder, "uploads"), work_folder(spark, "libsvm-job")
+    uploads, output = load_table(spark, folder, "uploads"), _job_folder(spark, "libsvm", model)
     return file_jobs.classify_libsvm_uploads(uploads, output, Settings(model)).predictions
 
 
-def saved_model(spark: SparkSession, folder: str, table: str, task: Task, model: str) -> str:
-    """Train a model with default settings on one of the tables and return the folder it is saved in."""
-    saved = work_folder(spark, "model")
-    scoring.train_and_save(load_table(spark, folder, table), task, saved, Settings(model))
-    return saved
+def saved_model(table: DataFrame, task: Task, model: str, output: str) -> str:
+    """The folder of a model with default settings in a job's ``output``. It is trained unless the job resumes."""
+    models = CommitLog(table.sparkSession, output, "model")
+    return models.once(lambda saved: scoring.train_and_save(table, task, saved, Settings(model)))
 
 
 def csv_logreg_job(spark: SparkSession, folder: str) -> DataFrame:
@@ -95,21 +103,28 @@ def libsvm_knn_job(spark: SparkSession, folder: str) -> DataFrame:
     return _libsvm_job(spark, folder, KNN).drop("probability")
 
 
+def libsvm_any_labels_job(spark: SparkSession, folder: str) -> DataFrame:
+    """How well a ridge regression and a tree predict the large LIBSVM file's own labels, such as -1 and +1."""
+    scan = sparse_lines(spark, folder)
+    dataset = Dataset(scan.rows, ("line_id",), LIBSVM, scan.rejected)
+    return file_jobs.compare_on_libsvm(dataset, output_folder(spark, "libsvm-any-labels"), Settings(reg_param=0.01))
+
+
 def classify_table(spark: SparkSession, folder: str) -> DataFrame:
     """The confusion matrix of the default flow for a shipment's outcome."""
     table = load_table(spark, folder, "shipments")
-    return classification.classify_table(table, OUTCOME, work_folder(spark, "table-job")).confusion_matrix()
+    return classification.classify_table(table, OUTCOME, output_folder(spark, "table-job")).confusion_matrix()
 
 
 def classify_vectors(spark: SparkSession, folder: str) -> DataFrame:
     """What each of the three models predicts for the test sensor vectors."""
-    vectors, output = load_table(spark, folder, "sensor_vectors"), work_folder(spark, "vector-job")
+    vectors, output = load_table(spark, folder, "sensor_vectors"), output_folder(spark, "vector-job")
     return classification.classify_vectors(vectors, ["vec_id"], SENSOR_READINGS, output).drop("probability")
 
 
 def classify_each_upload(spark: SparkSession, folder: str) -> DataFrame:
     """How well neighbours predict renewals within each CSV upload, taken as a data set of its own."""
-    scan, output = scan_csv(load_table(spark, folder, "uploads"), RENEWAL_COLUMNS), work_folder(spark, "each-upload")
+    scan, output = scan_csv(load_table(spark, folder, "uploads"), RENEWAL_COLUMNS), output_folder(spark, "each-upload")
     results, _ = together(
         spark,
         lambda: classify_each_group(scan.rows, "upload_id", RENEWED, output),
@@ -121,14 +136,14 @@ def classify_each_upload(spark: SparkSession, folder: str) -> DataFrame:
 def run_saved_settings(spark: SparkSession, folder: str) -> DataFrame:
     """The result of every saved setting on the grain samples, or that it was rejected."""
     saved, grain = load_table(spark, folder, "run_settings"), load_table(spark, folder, "grain_samples")
-    results = saved_settings.run_saved_settings(saved, grain, VARIETY, work_folder(spark, "saved-settings"))
-    return results.drop("reason")
+    results = saved_settings.run_saved_settings(saved, grain, VARIETY, output_folder(spark, "saved-settings"))
+    return results.drop("reason", "export")
 
 
 def _score_requests(spark: SparkSession, folder: str, task: Task, model: str) -> DataFrame:
-    classifier = load_classifier(spark, saved_model(spark, folder, "shipments", task, model))
-    requests = load_table(spark, folder, "score_requests")
-    return scoring.score_table(classifier, requests, ["request_id"], work_folder(spark, "scoring"))
+    output = _job_folder(spark, "scores", model)
+    classifier = load_classifier(spark, saved_model(load_table(spark, folder, "shipments"), task, model, output))
+    return scoring.score_table(classifier, load_table(spark, folder, "score_requests"), ["request_id"], output)
 
 
 def score_records(spark: SparkSession, folder: str) -> DataFrame:
@@ -143,14 +158,31 @@ def tree_score_records(spark: SparkSession, folder: str) -> DataFrame:
 
 def knn_score_records(spark: SparkSession, folder: str) -> DataFrame:
     """The variety of each hand-entered grain record, by its neighbours among saved training rows."""
-    classifier = load_classifier(spark, saved_model(spark, folder, "grain_samples", VARIETY, KNN))
-    entries = load_table(spark, folder, "manual_entries")
-    scores = scoring.score_entries(classifier, entries, ["entry_id"], work_folder(spark, "scoring"))
+    output = _job_folder(spark, "scores", KNN)
+    classifier = load_classifier(spark, saved_model(load_table(spark, folder, "grain_samples"), VARIETY, KNN, output))
+    scores = scoring.score_entries(classifier, load_table(spark, folder, "manual_entries"), ["entry_id"], output)
     return scores.withColumn("probability", F.expr(classifier.classes.for_trained("probability")))
 
 
+def libsvm_score_records(spark: SparkSession, folder: str) -> DataFrame:
+    """The class of each valid requested LIBSVM line and its unseen indices, by a saved regression of the uploads."""
+    output = output_folder(spark, "libsvm-scores")
+    examples = file_jobs.libsvm_examples(file_jobs.libsvm_uploads(load_table(spark, folder, "uploads")))
+    fit_classifier(examples).save(spark, f"{output}/model")
+    classifier, requests = load_classifier(spark, f"{output}/model"), load_table(spark, folder, "libsvm_requests")
+    return scoring.score_lines(classifier, requests, "request_id", "line_text", output)
+
+
+def csv_score_records(spark: SparkSession, folder: str) -> DataFrame:
+    """The support tier of each row of the CSV uploads and its filled features, by a saved model of the workbooks."""
+    uploads, output = load_table(spark, folder, "uploads"), output_folder(spark, "csv-scores")
+    workbooks = materialize(scan_excel(uploads, RENEWAL_SHEET, RENEWAL_COLUMNS).rows)
+    classifier = load_classifier(spark, saved_model(workbooks, SUPPORT_TIER, REGRESSION, output))
+    return scoring.score_csv_uploads(classifier, uploads, output)
+
+
 def score_unlabelled_rows(spark: SparkSession, folder: str) -> DataFrame:
     """The likeliest handling of the shipments that have none. The completed table is written too."""
     shipments = load_table(spark, folder, "shipments")
-    completed = scoring.fill_missing_labels(shipments, HANDLING, work_folder(spark, "completed"))
+    completed = scoring.fill_missing_labels(shipments, HANDLING, output_folder(spark, "completed"))
     return completed.where("handling IS NULL").select("row_id", "predicted", "confidence")

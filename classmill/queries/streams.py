@@ -9,54 +9,56 @@ from classmill.queries.datasets import LATE, LATE_COLUMNS, OUTCOME, RENEWAL_COLU
 from classmill.queries.jobs import saved_model
 from classmill.settings import KNN, REGRESSION
 from classmill.sources.tables import load_table, table_path
-from classmill.storage import work_folder
+from classmill.storage import output_folder
 from classmill.streaming import ingest, monitoring, scoring, vocabulary
 from classmill.streaming.replay import replay_table
 
 TRACKED_CATEGORIES = replace(OUTCOME, features=(*SHIPMENT.categorical, "lane"))
 
 
-def _stream(spark: SparkSession, folder: str, name: str) -> DataFrame:
-    return replay_table(spark, table_path(folder, name))
+def _stream(spark: SparkSession, folder: str, name: str, output: str) -> DataFrame:
+    return replay_table(spark, table_path(folder, name), output=output)
 
 
-def _model_and_requests(spark: SparkSession, folder: str) -> list:
+def _model_and_requests(spark: SparkSession, folder: str, output: str) -> list:
     return together(
         spark,
-        lambda: saved_model(spark, folder, "shipments", LATE, REGRESSION),
-        lambda: _stream(spark, folder, "score_requests"),
+        lambda: saved_model(load_table(spark, folder, "shipments"), LATE, REGRESSION, output),
+        lambda: _stream(spark, folder, "score_requests", output),
     )
 
 
 def stream_upload_ingest(spark: SparkSession, folder: str) -> DataFrame:
     """The daily load report after all uploads have been loaded into the renewal and vector tables."""
-    output = work_folder(spark, "ingest")
-    ingest.ingest_uploads(_stream(spark, folder, "uploads"), RENEWAL_SHEET, RENEWAL_COLUMNS, output).awaitTermination()
+    output = output_folder(spark, "ingest")
+    arriving = _stream(spark, folder, "uploads", output)
+    ingest.ingest_uploads(arriving, RENEWAL_SHEET, RENEWAL_COLUMNS, output).awaitTermination()
     return ingest.read_load_report(spark, output)
 
 
 def merge_uploads(spark: SparkSession, folder: str) -> DataFrame:
     """The renewal rows of the current version of every file, after all uploads have been merged."""
-    output = work_folder(spark, "merge")
-    ingest.merge_uploads(_stream(spark, folder, "uploads"), RENEWAL_SHEET, RENEWAL_COLUMNS, output).awaitTermination()
+    output = output_folder(spark, "merge")
+    arriving = _stream(spark, folder, "uploads", output)
+    ingest.merge_uploads(arriving, RENEWAL_SHEET, RENEWAL_COLUMNS, output).awaitTermination()
     return ingest.read_merged_uploads(spark, output)
 
 
 def stream_score_records(spark: SparkSession, folder: str) -> DataFrame:
     """The chance that each requested shipment is late, scored once as its request arrives."""
-    output = work_folder(spark, "score-stream")
-    model, requests = _model_and_requests(spark, folder)
+    output = output_folder(spark, "score-stream")
+    model, requests = _model_and_requests(spark, folder, output)
     scoring.score_stream(requests, "request_id", model, output).awaitTermination()
     return scoring.read_scores(spark, output).selectExpr("request_id", *LATE_COLUMNS)
 
 
 def stream_knn_score_records(spark: SparkSession, folder: str) -> DataFrame:
     """The variety of each hand-entered grain record and its share of the votes, found as the record arrives."""
-    output = work_folder(spark, "entry-stream")
+    output = output_folder(spark, "entry-stream")
     model, entries = together(
         spark,
-        lambda: saved_model(spark, folder, "grain_samples", VARIETY, KNN),
-        lambda: _stream(spark, folder, "manual_entries"),
+        lambda: saved_model(load_table(spark, folder, "grain_samples"), VARIETY, KNN, output),
+        lambda: _stream(spark, folder, "manual_entries", output),
     )
     scoring.score_entry_stream(entries, "entry_id", model, output).awaitTermination()
     scores = scoring.read_scores(spark, output)
@@ -65,8 +67,8 @@ def stream_knn_score_records(spark: SparkSession, folder: str) -> DataFrame:
 
 def stream_latest_prediction(spark: SparkSession, folder: str) -> DataFrame:
     """Each shipment's chance of being late, by its latest request, although corrections arrive out of order."""
-    output = work_folder(spark, "latest")
-    model, requests = _model_and_requests(spark, folder)
+    output = output_folder(spark, "latest")
+    model, requests = _model_and_requests(spark, folder, output)
     scoring.keep_latest_predictions(requests, "request_id", "tracking_no", "sent_at", model, output).awaitTermination()
     latest = scoring.read_latest_predictions(spark, output)
     return latest.selectExpr("tracking_no", "request_id", "n_requests", "probability[1] AS p_late")
@@ -74,20 +76,23 @@ def stream_latest_prediction(spark: SparkSession, folder: str) -> DataFrame:
 
 def stream_confusion_matrix(spark: SparkSession, folder: str) -> DataFrame:
     """Every run's confusion counts, kept current as its predictions are logged."""
-    output = work_folder(spark, "confusion")
-    monitoring.keep_confusion_counts(_stream(spark, folder, "past_predictions"), output).awaitTermination()
+    output = output_folder(spark, "confusion")
+    arriving = _stream(spark, folder, "past_predictions", output)
+    monitoring.keep_confusion_counts(arriving, output).awaitTermination()
     return monitoring.read_confusion_counts(spark, output)
 
 
 def stream_daily_accuracy(spark: SparkSession, folder: str) -> DataFrame:
     """The accuracy of each kind of model per day of scoring, with past days corrected by late rows."""
-    output, runs = work_folder(spark, "daily-accuracy"), load_table(spark, folder, "past_runs")
-    monitoring.keep_daily_accuracy(_stream(spark, folder, "past_predictions"), runs, output).awaitTermination()
+    output, runs = output_folder(spark, "daily-accuracy"), load_table(spark, folder, "past_runs")
+    arriving = _stream(spark, folder, "past_predictions", output)
+    monitoring.keep_daily_accuracy(arriving, runs, output).awaitTermination()
     return monitoring.read_daily_accuracy(spark, output)
 
 
 def stream_category_index(spark: SparkSession, folder: str) -> DataFrame:
     """The training vocabularies of five shipment features, kept current as labelled rows arrive."""
-    output = work_folder(spark, "vocabularies")
-    vocabulary.keep_category_counts(_stream(spark, folder, "shipments"), TRACKED_CATEGORIES, output).awaitTermination()
+    output = output_folder(spark, "vocabularies")
+    arriving = _stream(spark, folder, "shipments", output)
+    vocabulary.keep_category_counts(arriving, TRACKED_CATEGORIES, output).awaitTermination()
     return vocabulary.read_category_index(spark, output)

@@ -1,7 +1,7 @@
 """Export predictions as UTF-8 CSV files with a header, written by all tasks at once.
 
-Every export goes to a new numbered folder and becomes the current one only when it is complete. So a
-second export replaces the first in one step, and one that fails leaves the first as it was.
+The files lie directly in the folder ``predictions`` of an output folder, where any CSV reader finds them. A second
+export replaces the first. Only a folder that this very process made is ever replaced; any other is refused.
 """
 
 import uuid
@@ -14,7 +14,9 @@ from pyspark.sql.types import ArrayType, StringType, StructField, StructType
 from classmill.functions.sql import literal, quoted
 from classmill.operators.partitioning import cores, shuffle_tasks
 from classmill.session import defaults_for
-from classmill.sinks.commits import CommitLog
+from classmill.sinks.outputs import write_own_folder
+
+EXPORT = "predictions"
 
 # The headings of the exported prediction columns.
 HEADINGS = {
@@ -36,18 +38,17 @@ _DIALECT = {
 }
 
 
-def write_csv(rows: DataFrame, folder: str, partition_by: Sequence[str] = ()) -> None:
+def write_csv(rows: DataFrame, folder: str) -> None:
     """Write scalar columns as CSV that keeps every space, quote and line break. Null is an empty field."""
-    rows.write.options(**_DIALECT).partitionBy(*partition_by).csv(folder)
+    rows.write.options(**_DIALECT).csv(folder)
 
 
-def export_predictions(predictions: DataFrame, path: str, folder_by: Sequence[str] = ()) -> str:
-    """Make ``predictions`` the current export under ``path`` and return the folder of its files.
+def export_predictions(predictions: DataFrame, output: str, folder_by: Sequence[str] = ()) -> str:
+    """Export ``predictions`` into the folder ``output``, touching nothing else there; return the files' folder.
 
     A list of numbers becomes one bracketed field at full precision. With ``folder_by``, each group gets
     a folder of its own, and a large group is written by several tasks.
     """
-    spark = predictions.sparkSession
     if folder_by:
         first_other = next(name for name in predictions.columns if name not in folder_by)
         order = (F.xxhash64(*map(quoted, folder_by)), quoted(first_other))
@@ -62,15 +63,12 @@ def export_predictions(predictions: DataFrame, path: str, folder_by: Sequence[st
         return f"{value} AS {quoted(HEADINGS.get(column.name, column.name))}"
 
     rows = predictions.selectExpr(*map(exported, predictions.schema))
-    log = CommitLog(spark, path, "export")
-    return log.commit(log.next_number(), lambda folder: write_csv(rows, folder, folder_by))
+    writer = rows.write.format("csv").options(**_DIALECT).partitionBy(*folder_by)
+    return write_own_folder(rows.sparkSession, writer, output, EXPORT)
 
 
-def read_export(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
-    """Read the current export under ``path`` back into the ``schema`` that the predictions had."""
-    exports = CommitLog(spark, path, "export").folders()
-    if not exports:
-        raise FileNotFoundError(f"No export is complete under {path}")
+def read_export(spark: SparkSession, output: str, schema: StructType) -> DataFrame:
+    """Read the export in the folder ``output`` back into the ``schema`` that the predictions had."""
     stored, restored = [], []
     for column in schema:
         heading, is_list = HEADINGS.get(column.name, column.name), isinstance(column.dataType, ArrayType)
@@ -83,4 +81,4 @@ def read_export(spark: SparkSession, path: str, schema: StructType) -> DataFrame
     # By default Spark would start a task for each folder, just to list it.
     listing = {"spark.sql.sources.parallelPartitionDiscovery.parallelism": str(spark.sparkContext.defaultParallelism)}
     with defaults_for(spark, listing):
-        return reader.csv(exports[max(exports)]).selectExpr(*restored)
+        return reader.csv(f"{output}/{EXPORT}").selectExpr(*restored)

@@ -6,12 +6,14 @@ import math
 from collections.abc import Sequence
 from typing import Any
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 
-from classmill.storage import write_text
+from classmill.storage import list_names, write_text
 
 logger = logging.getLogger(__name__)
 
+_made_in_this_run: set[str] = set()
+
 
 def _portable(value: Any) -> Any:
     if isinstance(value, dict):
@@ -39,6 +41,20 @@ def write_table(rows: DataFrame, path: str, partition_by: Sequence[str] = ()) ->
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
+def write_own_folder(spark: SparkSession, writer: DataFrameWriter, output: str, name: str) -> str:
+    """Save to the folder ``name`` in ``output`` and return its path.
+
+    If this process made that folder itself, it is replaced. Any other folder of that name is refused.
+    """
+    folder = f"{output.rstrip('/')}/{name}"
+    is_own = folder in _made_in_this_run
+    if not is_own and list_names(spark, output, name):
+        raise FileExistsError(f"{folder} was not made by this run; choose another output folder")
+    writer.save(folder, mode="overwrite" if is_own else "error")
+    _made_in_this_run.add(folder)
+    return folder
+
+
 def set_aside(rejected: DataFrame, folder: str) -> None:
     """Write what a job could not use to the table ``rejected`` in its output folder."""
-    rejected.write.parquet(f"{folder}/rejected")
+    write_own_folder(rejected.sparkSession, rejected.write.format("parquet"), folder, "rejected")

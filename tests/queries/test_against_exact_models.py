@@ -10,7 +10,7 @@ import pytest
 from classmill.operators.prepare import Roles, Task
 from classmill.queries import comparisons, jobs, neighbors, reading_sql, regression, streams, trees
 from classmill.queries import datasets as data
-from classmill.queries.shared_sql import VALID_LINES_SQL
+from classmill.queries.shared_sql import VALID_LINES_SQL, parsed_lines_sql
 from tests import brute_force as exact
 from tests.brute_force import Design, Logistic, Tree
 from tests.support import checks, sheet_rows
@@ -25,6 +25,15 @@ def ready_made(rows: pd.DataFrame, keys: list[str]) -> SimpleNamespace:
     return SimpleNamespace(rows=rows, x=x, y=y, train=train, test=~train, classes=list(range(y.max() + 1)))
 
 
+def at_indices(lines: pd.DataFrame, indices: np.ndarray) -> np.ndarray:
+    """The values of parsed LIBSVM lines at some sorted indices."""
+    x = np.zeros((len(lines), len(indices)))
+    for row, line in zip(x, lines.itertuples(), strict=True):
+        known = np.isin(line.places, indices)
+        row[np.searchsorted(indices, np.array(line.places)[known])] = np.array(line.feature_values)[known]
+    return x
+
+
 def sides(design) -> tuple[np.ndarray, ...]:
     return design.x[design.train], design.y[design.train], design.x[design.test], design.y[design.test]
 
@@ -262,14 +271,48 @@ def test_lasso_on_sparse_lines_reaches_its_minimum(result, duck):
     lines = duck.sql(f"FROM {VALID_LINES_SQL}").df()
     lines, found = lines[exact.trains(lines[["line_id"]])], result.by("feature_index")
     used = np.unique(np.concatenate(lines.places.tolist()))
-    x, y = np.zeros((len(lines), len(used))), (lines.label > 0).to_numpy(int)
-    for row, line in enumerate(lines.itertuples()):
-        x[row, np.searchsorted(used, line.places)] = line.feature_values
+    x, y = at_indices(lines, used), (lines.label > 0).to_numpy(int)
     assert found.feature_index.tolist() == [0, *used]
     reached = Logistic.binary(found.coefficient[0], found.coefficient[1:]).objective(x, y, 0.01, 1)
     assert reached < Logistic.fit(x, y, 0.01, 1).objective(x, y, 0.01, 1) + 0.002
 
 
+@checks(jobs.libsvm_score_records)
+def test_new_lines_score_as_if_their_unseen_indices_were_absent(result, uploaded, duck):
+    parsed = parsed_lines_sql("(SELECT DISTINCT * FROM libsvm_requests WHERE line_text IS NOT NULL)", "line_text")
+    lines, design = duck.sql(f"FROM {parsed} WHERE status = 'valid' ORDER BY request_id").df(), uploaded["libsvm"]
+    seen, found = 1 + np.flatnonzero(design.x[design.train].any(axis=0)), result.by("request_id")
+    assert found.request_id.tolist() == lines.request_id.tolist()
+    assert found.n_unseen.tolist() == [np.isin(places, seen, invert=True).sum() for places in lines.places]
+    shares = np.vstack(found.probability)
+    assert np.abs(shares - converged(design).shares(at_indices(lines, seen))).mean() < 0.02
+    assert found.n_unseen.any() and (found.predicted == shares.argmax(axis=1)).all()
+
+
+@checks(jobs.csv_score_records)
+def test_csv_rows_score_as_under_the_converged_fit_of_the_workbooks(result, uploaded, duck):
+    rows = pd.DataFrame(duck.sql(reading_sql.RENEWAL_ROWS_SQL).fetchall(), columns=[*ROW_KEYS, *data.RENEWAL_COLUMNS])
+    rows, design = rows.merge(result.by(*ROW_KEYS), how="left", validate="one_to_one"), uploaded["excel"]
+    no_number = ~np.isfinite(rows[list(data.RENEWAL.numeric)].to_numpy(float))
+    assert (rows.n_filled == no_number.sum(axis=1) + rows[list(data.RENEWAL.categorical)].isna().sum(axis=1)).all()
+    shares = np.vstack(rows.probability)
+    assert np.abs(shares - converged(design).shares(design.encode(rows)))[design.all_seen(rows)].mean() < 0.02
+    assert rows.predicted.tolist() == [design.classes[place] for place in shares.argmax(axis=1)]
+
+
+@checks(jobs.libsvm_any_labels_job)
+def test_signed_labels_give_the_figures_of_the_exact_models(result, duck):
+    lines, found = duck.sql(f"FROM {VALID_LINES_SQL}").df(), result.by("model_name")
+    train, y = exact.trains(lines[["line_id"]]), (lines.label > 0).to_numpy(int)
+    x = at_indices(lines, np.unique(np.concatenate(lines.places[train].tolist())))
+    models = (Tree.fit(x[train], y[train], 5), 0.07), (Logistic.fit(x[train], y[train], 0.01), 0.01)
+    for row, (model, tolerance) in zip(found.itertuples(), models, strict=True):
+        shares = model.shares(x[~train])
+        wanted = [*accuracy_and_auc(y[~train], shares), exact.weighted_f1(y[~train], shares.argmax(axis=1))]
+        assert (row.n_classes, row.rows_tested) == (2, len(shares))
+        assert [row.accuracy, row.auc, row.f1] == pytest.approx(wanted, abs=tolerance)
+
+
 @checks(regression.logreg_per_shipper)
 def test_every_shipper_gets_its_own_minimum(result, late):
     found = result.by("shipper_id").set_index("shipper_id")
@@ -308,6 +351,13 @@ def test_deep_tree_on_the_wide_table_predicts_failures(result, boards):
     assert (found.predicted_failed == found.actual_failed).mean() > 0.67
 
 
+def test_deep_tree_is_near_an_exhaustive_one_with_enough_rows(spark, folder):
+    larger = folder.removesuffix("sf0.01") + "sf0.1"
+    x, y, x_test, y_test = sides(Design(pd.read_parquet(f"{larger}/board_tests.parquet"), data.FAILED, data.BOARD))
+    found = trees.tree_wide_table(spark, larger).selectExpr("avg(int(predicted_failed = actual_failed))").first()[0]
+    assert found == pytest.approx(exact.accuracy(y_test, Tree.fit(x, y, 8).shares(x_test)), abs=0.04)
+
+
 @checks(neighbors.knn_join_approx)
 def test_approximate_join_finds_nearly_all_neighbours(result, sensors):
     x, _, x_test, _ = sides(sensors)

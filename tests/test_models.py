@@ -8,14 +8,13 @@ import pytest
 
 from classmill.models.group_regression import fit_per_group
 from classmill.models.training import fit_classifier, load_classifier
-from classmill.operators import labels
 from classmill.operators.encoding import DenseEncoder, SparseEncoder
 from classmill.operators.examples import table_examples, vector_examples
 from classmill.operators.prepare import Task
 from classmill.operators.split import Split
 from classmill.settings import KNN, MODEL_NAMES, REGRESSION, TREE, Settings
 from classmill.sources.tables import local_table
-from tests.brute_force import Logistic
+from tests.brute_force import Logistic, Tree
 from tests.support import rows_of
 
 EVERYTHING = Split(ratio=1.0)
@@ -62,7 +61,7 @@ def test_constant_features_give_the_class_shares(spark, model):
     assert scored.probability == pytest.approx([0.75, 0.25])
 
 
-def test_too_few_rows_and_unusable_targets_are_refused(spark, monkeypatch):
+def test_too_few_rows_and_unusable_targets_are_refused(spark):
     rows = spark.range(4).selectExpr("id", "id AS x", "string(id) AS t")
     with pytest.raises(ValueError, match="no training rows"):
         fit_classifier(table_examples(rows.where("false"), TASK))
@@ -70,9 +69,26 @@ def test_too_few_rows_and_unusable_targets_are_refused(spark, monkeypatch):
         fit_classifier(table_examples(rows, TASK, EVERYTHING), Settings(KNN))
     with pytest.raises(ValueError, match="In 2 rows the target is no class"):
         table_examples(rows.selectExpr("id", "x", "id / 2 AS t"), TASK)
-    monkeypatch.setattr(labels, "MAX_CLASSES", 3)
-    with pytest.raises(ValueError, match="more than 3 classes"):
-        table_examples(rows, TASK)
+
+
+def test_the_number_of_classes_is_not_limited(spark):
+    rows = spark.range(3000).selectExpr("id", "id DIV 2 AS x", "string(id DIV 2) AS t")
+    classifier = fit_classifier(table_examples(rows, TASK, EVERYTHING), Settings(KNN, neighbors=2))
+    assert len(classifier.classes.values) == 1500
+    assert rows_of(classifier.score(rows.where("id > 2997"), ["t"]).drop("probability")) == [("1499", "1499")] * 2
+
+
+def test_a_saved_sparse_tree_equals_an_exhaustive_one_on_signed_values(spark, tmp_path, many_partitions):
+    draw = np.random.default_rng(9)
+    x = np.round(draw.normal(size=(1500, 12)), 2) * (draw.random((1500, 12)) < 0.4)
+    y = np.digitize(x[:, 0] - x[:, 11] + draw.normal(size=1500) / 2, [-0.5, 0.5])
+    indices, written = np.arange(12) * 195_000_000, (x != 0) | (np.arange(12) == 3)
+    vectors = [(n, int(y[n]), indices[own].tolist(), x[n, own].tolist()) for n, own in enumerate(written)]
+    rows = local_table(spark, vectors, "id int, label int, indices array<int>, feature_values array<double>")
+    examples = vector_examples(rows, ["id"], SparseEncoder.fit(rows), EVERYTHING)
+    fit_classifier(examples, Settings(TREE, max_depth=3)).save(spark, str(tmp_path))
+    scored = sorted(load_classifier(spark, str(tmp_path)).score(rows, ["id"]).collect())
+    assert np.array([row.probability for row in scored]) == pytest.approx(Tree.fit(x, y, 3).shares(x))
 
 
 @pytest.mark.parametrize("broken", [{"model": "Forest"}, {"train_ratio": 1.0}, {"reg_param": np.nan}, {"neighbors": 0}])

@@ -11,8 +11,9 @@ from classmill.neighbors.dense import DenseSearch
 from classmill.neighbors.ranking import Block
 from classmill.neighbors.search import BroadcastIndex, Limits, PartitionedIndex, build_index
 from classmill.neighbors.sparse import SparseSearch
+from classmill.queries.neighbors import knn_join
 from tests.brute_force import nearest
-from tests.support import plan_of
+from tests.support import plan_of, rows_moved
 
 CELLS = Limits(broadcast_bytes=0, min_cell_rows=1)
 CROWDED_CELLS = Limits(broadcast_bytes=0, task_bytes=6000, min_cell_rows=1)
@@ -138,15 +139,46 @@ def test_groups_of_any_size_are_searched_apart(spark):
         assert [neighbor["label"] for neighbor in found] == list(wanted)
 
 
-def test_a_short_reach_keeps_its_promise(spark):
+@pytest.mark.parametrize(
+    ("as_points", "shape", "reach", "cell_rows"),
+    [(mixed_points, "clumps", 0.35, 100), (mixed_points, "clumps", 0.35, 6000), (sparse_points, "counts", 0.6, 500)],
+)
+def test_a_short_reach_keeps_its_promise_whatever_may_be_broadcast(spark, as_points, shape, reach, cell_rows):
     draw = np.random.default_rng(6)
-    train, queries = drawn("clumps", 6000, draw), drawn("clumps", 200, draw)
-    limits = Limits(broadcast_bytes=0, min_cell_rows=1500)
-    index = build_index(spark.createDataFrame(keyed(mixed_points(train))), 5, reach=0.35, limits=limits)
-    found = np.sqrt([[n["squared"] for n in row] for row in searched(spark, index, keyed(mixed_points(queries)))])
-    true_distances = nearest(train, queries, 5)[1]
+    train, queries = drawn(shape, 6000, draw), drawn(shape, 200, draw)
+    rows, asked = spark.createDataFrame(keyed(as_points(train))), keyed(as_points(queries))
+    results = searched(spark, build_index(rows, 5, reach, Limits(min_cell_rows=cell_rows)), asked)
+    apart = build_index(rows.repartition(3), 5, reach, Limits(broadcast_bytes=0, min_cell_rows=cell_rows))
+    assert searched(spark, apart, asked) == results
+    found, true_distances = np.sqrt([[n["squared"] for n in row] for row in results]), nearest(train, queries, 5)[1]
     assert (found <= true_distances[:, 4:]).mean() >= 0.9
-    assert (found[:, 4] <= true_distances[:, 4] / 0.35).all()
+    assert (found[:, 4] <= true_distances[:, 4] / reach).all()
+
+
+def test_a_few_queries_read_and_shuffle_only_the_cells_that_they_visit(spark):
+    draw = np.random.default_rng(7)
+    train, queries = draw.integers(0, 4096, (40_000, 2)) / 8, draw.integers(0, 4096, (3, 2)) / 8
+    index = build_index(spark.createDataFrame(keyed(mixed_points(train))), 5, limits=CELLS)
+    asked = keyed(mixed_points(queries))
+    n_read, n_shuffled = rows_moved(spark, lambda: assert_exact(searched(spark, index, asked), train, queries, 5))
+    assert 0 < n_read < len(train) / 5 and 0 < n_shuffled < len(train) / 5
+
+
+def test_a_sparse_search_shuffles_no_vector_once_per_index(spark):
+    draw = np.random.default_rng(8)
+    points = (draw.random((3020, 400)) < 0.05) * draw.choice([-2.0, -1.0, 1.0, 2.0], (3020, 400))
+    train, queries = points[20:], points[:20]
+    limits = Limits(broadcast_bytes=0, min_cell_rows=400)
+    index = build_index(spark.createDataFrame(keyed(sparse_points(train))), 5, limits=limits)
+    asked = keyed(sparse_points(queries))
+    _, n_shuffled = rows_moved(spark, lambda: assert_exact(searched(spark, index, asked), train, queries, 5))
+    assert n_shuffled < 2.5 * len(train)
+
+
+def test_the_join_does_not_care_how_many_labels_there_are(spark, tmp_path):
+    vectors = spark.range(1500).selectExpr("id AS vec_id", "int(id) AS label", "array_repeat(1F * id, 32) AS features")
+    vectors.write.parquet(f"{tmp_path}/sensor_vectors.parquet")
+    assert {row["count"] for row in knn_join(spark, str(tmp_path)).groupBy("query_id").count().collect()} == {5}
 
 
 def test_a_small_training_set_spares_the_queries_a_shuffle(spark):

@@ -5,10 +5,13 @@ import uuid
 
 import pytest
 
+from classmill.operators import partitioning
 from classmill.operators.examples import table_examples
 from classmill.operators.prepare import Task
-from classmill.queries import cleaning, evaluation
+from classmill.operators.profile import category_domain
+from classmill.queries import cleaning, evaluation, reading
 from classmill.queries.datasets import OUTCOME, shipment_examples
+from tests.support import executed_plans, plan_of, rows_moved, shuffled_columns
 
 
 def scans_of(rows, capsys) -> list[tuple[set[str], str]]:
@@ -50,3 +53,35 @@ def test_more_columns_take_no_more_jobs(spark):
         return len(spark.sparkContext.statusTracker().getJobIdsForGroup(group))
 
     assert 0 < jobs_for(20) == jobs_for(1)
+
+
+@pytest.mark.parametrize("query", [reading.csv_scan, reading.libsvm_scan, reading.excel_scan, reading.column_roles])
+def test_small_uploads_are_read_once_and_their_text_is_not_shuffled(spark, folder, tmp_path, monkeypatch, query):
+    small = spark.read.parquet(f"{folder}/uploads.parquet").where("length(file_bytes) < 15000")
+    small.write.parquet(f"{tmp_path}/uploads.parquet")
+    monkeypatch.setattr(partitioning, "SMALL_BYTES_PER_CORE", 0)
+    with executed_plans(spark) as plans:
+        assert query(spark, str(tmp_path)).collect()
+    assert sum(bool(re.search("ReadSchema:.*file_bytes", plan)) for plan in plans) == 1
+    assert not any(columns & {"file_bytes", "lines", "line", "fragment"} for columns in shuffled_columns(plans))
+
+
+def test_classes_and_categories_are_counted_in_one_scan(spark, folder):
+    shipments = spark.read.parquet(f"{folder}/shipments.parquet")
+    with executed_plans(spark) as plans:
+        table_examples(shipments, Task(["row_id"], "outcome", ["hub", "tracking_no"]))
+    assert sum("Scan parquet" in plan for plan in plans) == 1
+    assert any("category" in columns for columns in shuffled_columns(plans))
+
+
+def test_only_the_smallest_categories_of_each_task_are_shuffled(spark):
+    rows = spark.range(0, 100_000, 1, 4).selectExpr("string(id) AS unique", "string(id % 2) AS common")
+    assert rows_moved(spark, category_domain(rows, rows.columns).collect)[1] < 2000
+
+
+def test_reports_limit_and_reduce_before_they_shuffle(spark, folder):
+    first_rows = plan_of(evaluation.prediction_table(spark, folder))
+    assert re.search("WindowGroupLimit.*Partial", first_rows) and first_rows.count("Exchange hashpartitioning") == 1
+    assert plan_of(evaluation.roc_auc(spark, folder)).count("Exchange") == 4
+    binned = plan_of(evaluation.roc_auc_binned(spark, folder))
+    assert binned.count("Exchange") == 2 and "Generate" not in binned

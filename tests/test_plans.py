@@ -13,7 +13,9 @@ from classmill.plans.classification import classify_table, usable_vectors
 from classmill.plans.file_jobs import classify_csv_uploads, classify_libsvm_uploads
 from classmill.plans.per_group import classify_each_group
 from classmill.plans.scoring import fill_missing_labels
-from classmill.settings import KNN, TREE, Settings
+from classmill.session import defaults_for
+from classmill.settings import KNN, REGRESSION, TREE, Settings
+from classmill.sources.files import read_dataset
 from classmill.sources.tables import local_table
 from classmill.sources.uploads import ROW_KEYS
 from tests.brute_force import lower_median
@@ -51,6 +53,39 @@ def test_libsvm_labels_index_the_probabilities(spark, tmp_path):
     assert rows_of(rejected) == [(41, "no class: 0.5"), (42, "no class: -1.0"), (43, "bad_index")]
 
 
+@pytest.mark.parametrize("model", [REGRESSION, TREE])
+def test_a_very_large_libsvm_label_is_a_class_like_any_other(spark, tmp_path, model):
+    files = uploads_of(spark, {"a.txt": "\n".join(["0 1:1", "1 2:1", "20240 3:1"] * 8)})
+    run = classify_libsvm_uploads(files, str(tmp_path), Settings(model, max_iter=10))
+    found = run.predictions.selectExpr("actual", "predicted", "size(probability)", "probability[actual] > 0.9")
+    assert set(rows_of(found)) == {(label, label, 20241, True) for label in (0, 1, 20240)}
+
+
+@pytest.mark.parametrize(("low", "high", "labels"), [("-1", "+1", "value"), ("1", "2", "id")])
+def test_any_two_libsvm_labels_have_an_auc(spark, tmp_path, low, high, labels):
+    files = uploads_of(spark, {"a.txt": "\n".join([f"{low} 1:1", f"{high} 2:1"] * 20)})
+    report = classify_libsvm_uploads(files, str(tmp_path), Settings(TREE), labels).report
+    assert (report["classes"], report["accuracy"], report["auc"]) == ([int(low), int(high)], 1, 1)
+
+
+def test_csv_files_are_pooled_by_their_headers(spark, tmp_path):
+    texts = {"a [1] %20.csv": "t,x,y\nno,1,", "b.csv": "\ufefft,y,x\nyes,20,2.5", "c.csv": "t,x\nno,3"}
+    for name, text in (texts | {"d.csv": "x,y,z,t\n4,40,more,no"}).items():
+        (tmp_path / name).write_text(text)
+    dataset = read_dataset(spark, f"{tmp_path}/*.csv")
+    assert dataset.rows.dtypes[:3] == [("t", "string"), ("x", "double"), ("y", "int")]
+    assert rows_of(dataset.rows) == [("no", 1.0, None, 0), ("no", 4.0, 40, 2), ("yes", 2.5, 20, 1)]
+    assert [reason for _, reason in rows_of(dataset.rejected)] == ["missing columns: y", "read without the columns: z"]
+
+
+@pytest.mark.parametrize(("name", "header", "column"), [("rows.csv", "n\n", "n"), ("rows.txt", "", "label")])
+def test_rows_of_a_keyless_file_keep_their_numbers_however_it_is_split(spark, tmp_path, name, header, column):
+    (tmp_path / name).write_text(header + "\n".join(map(str, range(5000))))
+    with defaults_for(spark, {"spark.sql.files.maxPartitionBytes": "2000"}):
+        rows = read_dataset(spark, str(tmp_path / name)).rows
+    assert sorted(rows.select(column, "_row_id").collect()) == [(n, n) for n in range(5000)]
+
+
 def test_unusable_vectors_are_told_apart(spark):
     rows = [(1, 0, [1, 2]), (2, None, [1, 2]), (3, 0, None), (4, 0, [1]), (5, 0, [1, None]), (6, 0, [1, float("nan")])]
     scan = usable_vectors(local_table(spark, rows, "id int, label int, features array<float>"), 2)
@@ -129,7 +164,7 @@ def test_saved_settings_resume_without_repeating_runs(spark, tmp_path, monkeypat
     assert run(2, 3, 40) == [(0, "done"), (1, "done"), (2, "rejected")]
     assert run(2, 3, 4) == [(0, "done"), (1, "done"), (2, "done")]
     assert fitted == [2, 3, 4]
-    exported = exported_lines(tmp_path / "predictions" / "setting-1")
+    exported = exported_lines(tmp_path / "exports" / "setting-1")
     assert list(exported[0]) == ["id", "Actual", "Predicted", "Probability"]
 
 
@@ -155,6 +190,20 @@ def test_a_csv_file_is_classified_and_its_model_reused(command, tmp_path):
     assert len(exported_lines(exported)) == 60
 
 
+def test_new_files_are_typed_as_the_training_file_was(command, tmp_path):
+    (tmp_path / "zones.csv").write_text("t,zone,paid\n" + "yes,007,true\nno,A1,true\nno,B2,true\nno,007,false\n" * 20)
+    command("classify", tmp_path / "zones.csv", tmp_path / "out", "--model", "tree")
+    for text in ("zone,paid\n007,TRUE", "paid,zone\nTrue,007\nunsure,A1"):
+        (tmp_path / "new.csv").write_text(text)
+        exported = command("score", tmp_path / "out/model", tmp_path / "new.csv", tmp_path / "scored")["predictions"]
+        assert [line["Predicted"] for line in exported_lines(exported) if line["_row_id"] == "0"] == ["yes"]
+
+
+def test_all_sheet_names_are_listed(command, tmp_path):
+    (tmp_path / "a.xlsx").write_bytes(workbook({f"sheet {number}": [] for number in range(250)}))
+    assert len(command("sheets", tmp_path)) == 250
+
+
 def test_workbooks_in_a_folder_are_pooled(command, tmp_path):
     for name in ("a.xlsx", "b.xlsx"):
         (tmp_path / name).write_bytes(workbook({f"about {name}": [["x"]], "data": [HEADER, *RECORDS]}))
@@ -167,7 +216,7 @@ def test_workbooks_in_a_folder_are_pooled(command, tmp_path):
 def test_signed_libsvm_labels_are_two_classes(command, tmp_path):
     (tmp_path / "lines.data").write_text("\n".join(["-1 1:1", "+1 900:2"] * 20 + ["broken"]))
     assert command("inspect", tmp_path / "lines.data")["n_rows"] == 40
-    report = command("classify", tmp_path / "lines.data", tmp_path / "out", "--by-sign", "--model", "tree")
+    report = command("classify", tmp_path / "lines.data", tmp_path / "out", "--labels", "sign", "--model", "tree")
     assert (report["classes"], report["width"], report["auc"]) == ([False, True], 900, 1)
 
 

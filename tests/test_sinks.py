@@ -2,11 +2,12 @@
 
 import math
 from pathlib import Path
+from types import SimpleNamespace
 
 import pytest
 from pyspark.errors import PySparkException
 
-from classmill.sinks import stored_table
+from classmill.sinks import commits, stored_table
 from classmill.sinks.csv_export import export_predictions, read_export, write_csv
 from classmill.sinks.stored_table import StoredTable, summed
 from classmill.sources.files import read_csv, read_csv_as
@@ -35,6 +36,20 @@ def test_an_export_reads_back_whole_and_replaces_the_one_before(spark, tmp_path)
     assert {file.read_text().splitlines()[0] for file in files} == {"pred_id,Actual,Predicted,Probability"}
 
 
+def test_a_plain_reader_sees_only_the_second_export_and_foreign_files_stay(spark, tmp_path):
+    predictions = spark.range(10).selectExpr("id", "id % 5 AS run_id", "'a' AS predicted")
+    (tmp_path / "notes.txt").write_text("mine")
+    export_predictions(predictions, str(tmp_path), ["run_id"])
+    export_predictions(predictions.where("id < 2"), str(tmp_path), ["run_id"])
+    assert rows_of(spark.read.csv(f"{tmp_path}/predictions", header=True)) == [("0", "a", 0), ("1", "a", 1)]
+    foreign = tmp_path / "other" / "predictions" / "kept.csv"
+    foreign.parent.mkdir(parents=True)
+    foreign.write_text("mine")
+    with pytest.raises(FileExistsError):
+        export_predictions(predictions, str(tmp_path / "other"))
+    assert foreign.read_text() == (tmp_path / "notes.txt").read_text() == "mine"
+
+
 def test_class_names_survive_an_export(spark, tmp_path):
     predictions = local_table(spark, enumerate([*AWKWARD_TEXTS, "", None]), "id int, predicted string")
     export_predictions(predictions, str(tmp_path))
@@ -72,6 +87,17 @@ def test_a_stored_table_counts_each_complete_batch_once(spark, tmp_path, monkeyp
     assert folders_read == {"snapshot-00000001", "batch-00000002"}
 
 
+def test_snapshots_grow_rarer_as_an_appended_table_grows(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(stored_table, "BATCHES_PER_SNAPSHOT", 1)
+    monkeypatch.setattr(stored_table, "BYTES_PER_BATCH", 5000)
+    monkeypatch.setattr(commits, "MARKERS_PER_PAGE", 3)
+    table = StoredTable(spark, str(tmp_path))
+    for number in range(10):
+        table.add(number, spark.range(5000 * number, 5000 * (number + 1), 1, 1).selectExpr("xxhash64(id) AS value"))
+    assert sorted(int(folder.name.split("-")[1]) for folder in tmp_path.glob("snapshot-*")) == [0, 1, 3, 7]
+    assert table.read().distinct().count() == table.read().count() == 50_000 and table.next_batch() == 10
+
+
 def test_work_goes_to_the_shared_folder(spark):
     root = shared_root(spark)
     checkpoints = Path(spark.sparkContext.getCheckpointDir().removeprefix("file:"))
@@ -79,3 +105,14 @@ def test_work_goes_to_the_shared_folder(spark):
     kept = materialize(spark.range(3))
     assert set(checkpoints.iterdir()) - stored and kept.count() == 3
     assert work_folder(spark, "a").startswith(root) and work_folder(spark, "a") != work_folder(spark, "a")
+
+
+def test_without_a_checkpoint_folder_only_a_warehouse_that_all_can_see_is_used(spark):
+    def session_on(master: str) -> SimpleNamespace:
+        context = SimpleNamespace(master=master, getCheckpointDir=lambda: None, setCheckpointDir=lambda folder: None)
+        settings, java = {"spark.sql.warehouse.dir": "file:/warehouse"}, spark._jsparkSession
+        return SimpleNamespace(sparkContext=context, conf=settings, _jvm=spark._jvm, _jsparkSession=java)
+
+    assert shared_root(session_on("local[2]")) == "file:/warehouse/classmill-checkpoints"
+    with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
+        shared_root(session_on("yarn"))
