@@ -12,7 +12,8 @@ from tests.llm.support import documents, final_plan, keeps_other_columns, odd_ro
 # A made-up benchmark, and documents that quote it in several ways.
 ITEMS = "item_id long, text string"
 QUESTION = prose(1, 14)
-BENCHMARK = [(2, QUESTION), (2, QUESTION), (10, f"also {QUESTION}"), (3, "Élan Vital"), (4, "?"), (5, None), (None, "zz")]
+BENCHMARK = [(2, QUESTION), (2, QUESTION), (10, f"also {QUESTION}"), (3, "Élan Vital")]
+BENCHMARK += [(4, "?"), (5, None), (None, "zz")]
 ROWS = [
     (1, QUESTION.upper().replace(" ", ",\n")),
     (2, f"{prose(2, 251)} {QUESTION} {prose(3, 300)} {QUESTION}"),

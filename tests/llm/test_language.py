@@ -24,7 +24,7 @@ def grams(text):
 
 
 def test_likelihoods_equal_a_plain_naive_bayes(spark):
-    examples = [(1, "Ab, abc 12 ba", "x"), (1, "Ab, abc 12 ba", "x"), (2, "cÄb ccc", "y"), (3, None, "z"), (4, "a", None)]
+    examples = [(1, "Ab, abc 12 ba", "x")] * 2 + [(2, "cÄb ccc", "y"), (3, None, "z"), (4, "a", None)]
     model = fit_languages(documents(spark, examples, LABELLED))
     counts = [grams(" ".join(text for _, text, own in examples if own == lang)) for lang in "xy"]
     known, texts = set().union(*counts), ["ab cc", "", "Cäb-qq " * 30_000]
@@ -32,9 +32,9 @@ def test_likelihoods_equal_a_plain_naive_bayes(spark):
     assert model.classes == ["x", "y"] and list(n_features) == [grams(text).total() for text in texts]
     for text, found in zip(texts, likelihoods, strict=True):
         seen = [(gram, n) for gram, n in grams(text).items() if gram in known]
-        totals = [own.total() + SMOOTHING * len(known) for own in counts]
-        wanted = [sum(n * math.log((c[g] + SMOOTHING) / t) for g, n in seen) for c, t in zip(counts, totals, strict=True)]
-        assert list(found) == pytest.approx(wanted)
+        for own, likelihood in zip(counts, found, strict=True):
+            total = own.total() + SMOOTHING * len(known)
+            assert likelihood == pytest.approx(sum(n * math.log((own[gram] + SMOOTHING) / total) for gram, n in seen))
 
 
 def test_whole_texts_decide_and_odd_rows_have_a_result(spark):

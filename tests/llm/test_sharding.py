@@ -20,8 +20,9 @@ def test_shards_are_even_although_a_third_of_the_rows_are_copies(spark, n_shards
     placed = assign_shards(documents(spark, rows), n_shards).withColumn("task", F.spark_partition_id()).toPandas()
     assert_gapless(placed)
     assert sorted(placed.doc_id) == list(range(6000))
-    assert list(placed.groupby("shard")["size"].sum()) == pytest.approx([placed["size"].sum() / n_shards] * n_shards, 0.01)
-    assert placed.groupby("task")["size"].sum().max() < placed["size"].sum() / 6
+    total = placed["size"].sum()
+    assert list(placed.groupby("shard")["size"].sum()) == pytest.approx([total / n_shards] * n_shards, 0.01)
+    assert placed.groupby("task")["size"].sum().max() < total / 6
 
 
 def test_files_hold_the_rows_in_the_order_of_a_given_key(spark, tmp_path):

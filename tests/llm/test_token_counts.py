@@ -25,7 +25,8 @@ def vocabulary():
 
 @pytest.fixture(scope="module")
 def tokenized_length(vocabulary):
-    model, normalizer = unigram_model(vocabulary.scores, True), SentencePieceProcessor(model_proto=vocabulary.normalizer)
+    model = unigram_model(vocabulary.scores, True)
+    normalizer = SentencePieceProcessor(model_proto=vocabulary.normalizer)
     return lambda text: len(model.tokenize(normalizer.normalize(text or "").replace("▁", " ")))
 
 
