@@ -132,7 +132,8 @@ def drop_each_feature(examples: Examples, separately: bool = False) -> DataFrame
         raise ValueError("Dropping a feature needs at least two of them")
     variants = [Variant(examples.split.ratio, dropped=name) for name in (None, *features)]
     schema = "dropped string, rows_tested bigint, accuracy double, auc double"
-    return local_table(examples.spark, _try_regressions(examples, variants, separately, with_auc=True), schema).fillna("(none)")
+    results = _try_regressions(examples, variants, separately, with_auc=True)
+    return local_table(examples.spark, results, schema).fillna("(none)")
 
 
 def sweep_tree_depth(examples: Examples, depths: Sequence[int], settings: Settings = Settings(TREE)) -> DataFrame:

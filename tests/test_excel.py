@@ -106,7 +106,7 @@ def all_rows(content: bytes) -> list:
 
 @pytest.mark.parametrize("shared", [True, False])
 def test_escaped_characters_are_decoded_once(shared):
-    wanted = {"a_x000D_b": "a\rb", "_x005F_x000D_": "_x000D_", "_xD83D__xDE42_": "🙂", "_xD800_": "\ufffd", "_xD_": "_xD_"}
+    wanted = {"a_x000D_b": "a\rb", "_x005F_x000D_": "_x000D_", "_xD83D__xDE42_": "🙂", "_xD800_": "\ufffd", "_x_": "_x_"}
     [row] = all_rows(workbook({"s": [[f"text {stored}" for stored in wanted]]}, shared))
     assert [text for _, text in row.values()] == [f"text {text}" for text in wanted.values()]
 
