@@ -18,7 +18,7 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from classmill.arrays import cut_into_lists
@@ -58,28 +58,28 @@ def remove_repeats(docs: DataFrame, window: int = 100, block_bytes: int = BLOCK_
     n_blocks = max(groups_for(n_bytes, block_bytes), min(n_tasks, groups_for(n_bytes, MIN_BLOCK_BYTES)))
     crowded_above = groups_for(n_bytes, 2 * window * n_blocks)
     block = hash_group(n_blocks, "doc_id", F.when(F.col("doc_id").isNull(), F.col("text")))
-    dealt = texts.withColumn("block", block).repartitionById(min(n_blocks, n_tasks), "block")
 
-    def blocks():
-        # Fresh column identities let one shuffle of the texts stand on both sides of a cogroup.
-        return dealt.toDF(*dealt.columns).groupBy("block")
+    def by(name: str, rows: DataFrame) -> GroupedData:
+        return rows.repartitionById(min(n_blocks, n_tasks), name).groupBy(name)
 
-    def lanes(rows: DataFrame):
-        return rows.repartitionById(min(n_blocks, n_tasks), "lane").groupBy("lane")
+    def blocks() -> GroupedData:
+        # With fresh column identities and equal partitioning, one shuffle of the texts serves both cogroups too.
+        return by("block", texts.withColumn("block", block).toDF("doc_id", "text", "block"))
 
     def find_repeats(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for repeats in _find_repeats(batches, window, block_bytes):
             yield from repeats.to_batches()
 
     sizes = blocks().applyInArrow(lambda rows: _Block(rows).bucket_sizes(window, n_blocks), SIZES)
-    open_buckets = lanes(sizes).applyInArrow(lambda rows: _open_buckets(rows, crowded_above), OPEN_BUCKETS)
+    open_buckets = by("lane", sizes).applyInArrow(lambda rows: _open_buckets(rows, crowded_above), OPEN_BUCKETS)
     stretches = (
         blocks()
-        .cogroup(open_buckets.groupBy("block"))
+        .cogroup(by("block", open_buckets))
         .applyInArrow(lambda rows, wanted: _Block(rows).open_stretches(wanted, window), STRETCHES)
     )
-    repeats = lanes(stretches.withColumn("lane", hash_group(n_blocks, "bucket"))).applyInArrow(find_repeats, REPEATS)
-    with_repeats = blocks().cogroup(repeats.groupBy("block"))
+    lanes = by("lane", stretches.withColumn("lane", hash_group(n_blocks, "bucket")))
+    repeats = lanes.applyInArrow(find_repeats, REPEATS)
+    with_repeats = blocks().cogroup(by("block", repeats))
     return with_repeats.applyInArrow(lambda rows, found: _cut_block(rows, found, window), CLEANED)
 
 

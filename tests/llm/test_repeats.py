@@ -74,7 +74,8 @@ def test_tables_without_rows_or_bytes(spark):
 
 def test_the_query_equals_brute_force_and_shuffles_the_texts_once(spark, folder, table):
     result = queries.repeated_passages(spark, folder)
-    assert final_plan(result).count("FileScan") == 1
+    plan = final_plan(result)
+    assert (plan.count("FileScan"), plan.count("- Exchange "), plan.count("ReusedExchange")) == (1, 5, 2)
     wanted = by_brute_force(table("documents")[["doc_id", "text"]].itertuples(index=False), 100)
     digests = ((i, n, n - len(kept), len(spans), sha256(kept).hexdigest()) for i, n, spans, kept in wanted)
     assert ordered(map(tuple, result.collect())) == ordered(digests)
