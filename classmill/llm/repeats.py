@@ -10,7 +10,8 @@ q-gram buckets that keep equal windows together (:mod:`classmill.llm.anchors`),
 4. The repeated windows return to their blocks, which cut them out.
 
 Hashes only route the bytes and decide nothing. Copies of a stretch are folded before they are shuffled or sorted,
-and a bucket that is still too large for one task is dealt out window by window.
+and a bucket that is still too large for one task is sorted within each block first. Only the windows that remain
+are then dealt out, each by itself.
 """
 
 from collections.abc import Iterator
@@ -35,7 +36,7 @@ SORT_BYTES = 256 << 10
 
 SIZES = "lane int, block int, bucket array<long>, n_stretches array<int>"
 OPEN_BUCKETS = "block int, bucket array<long>, crowded array<boolean>"
-STRETCHES = "bucket long, doc_id long, block int, start long, bytes binary"
+STRETCHES = "bucket long, doc_id long, block int, start long, end long, bytes binary"
 REPEATS = "block int, start long, end long"
 CLEANED = "doc_id long, n_bytes long, spans array<struct<start: long, end: long>>, kept binary"
 
@@ -79,8 +80,7 @@ def remove_repeats(docs: DataFrame, window: int = 100, block_bytes: int = BLOCK_
     )
     lanes = by("lane", stretches.withColumn("lane", hash_group(n_blocks, "bucket")))
     repeats = lanes.applyInArrow(find_repeats, REPEATS)
-    with_repeats = blocks().cogroup(by("block", repeats))
-    return with_repeats.applyInArrow(lambda rows, found: _cut_block(rows, found, window), CLEANED)
+    return blocks().cogroup(by("block", repeats)).applyInArrow(_cut_block, CLEANED)
 
 
 def _is_first(strings: pa.Array) -> np.ndarray:
@@ -132,24 +132,53 @@ class _Block:
         lists = _lists_by("lane", (buckets >> 8) % n_lanes, bucket=buckets, n_stretches=sizes.astype(np.int32))
         return lists.add_column(1, "block", pa.repeat(self.number, len(lists)))
 
-    def open_stretches(self, wanted: pa.Table, window: int) -> pa.Table:
-        """The bytes of the wanted buckets. Each window of a crowded one moves to the bucket of its own hash."""
-        found, _ = self.stretches(window)
-        buckets, crowded = _flattened(wanted, "bucket"), _flattened(wanted, "crowded")
-        whole = found.pick(np.isin(found.bucket, buckets[~crowded]))
-        apart = found.pick(np.isin(found.bucket, buckets[crowded]))
-        data, offsets = flat_bytes(self.bytes_at(apart.start, apart.n_windows + window - 1))
-        own_buckets = gram_hashes(data, window)[ranges(offsets[:-1], apart.n_windows)].view(np.int64)
-        starts = np.append(whole.start, ranges(apart.start, apart.n_windows))
-        lengths = np.append(whole.n_windows + window - 1, np.full(len(own_buckets), window))
+    def as_rows(self, buckets: np.ndarray, starts: np.ndarray, ends: np.ndarray, with_bytes: bool = True) -> pa.Table:
         return pa.table({
-            "bucket": np.append(whole.bucket, own_buckets),
+            "bucket": buckets,
             "doc_id": self.doc_ids.take(self.document_at(starts)),
             "block": pa.repeat(self.number, len(starts)),
             "start": starts,
-            "bytes": self.bytes_at(starts, lengths),
+            "end": ends,
+            "bytes": self.bytes_at(starts, ends - starts) if with_bytes else pa.nulls(len(starts), pa.binary()),
         })
 
+    def merged(self, starts: np.ndarray, ends: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The maximal byte ranges that these cover within each document, in order."""
+        order = np.argsort(starts)
+        starts, ends = starts[order], np.maximum.accumulate(ends[order])
+        opens = opens_run(self.document_at(starts)) | (starts > np.roll(ends, 1))
+        return starts[opens], ends[np.roll(opens, -1)]
+
+    def open_stretches(self, wanted: pa.Table, window: int) -> pa.Table:
+        """The stretches of the wanted buckets, and without their bytes the ranges that are known to be repeated.
+
+        Of a crowded bucket only the block's distinct windows are sent, each to the bucket of its own hash.
+        """
+        found, copies = self.stretches(window)
+        buckets, is_crowded = _flattened(wanted, "bucket"), _flattened(wanted, "crowded")
+        whole, crowded = (
+            self.as_rows(part.bucket, part.start, part.start + part.n_windows + window - 1)
+            for part in (found.pick(np.isin(found.bucket, buckets[which])) for which in (~is_crowded, is_crowded))
+        )
+        starts, ends = _ranges_of(_repeated_windows(crowded, window))
+        windows, (data, offsets) = _windows_in(*_ranges_of(crowded), window), flat_bytes(crowded["bytes"])
+        is_left = ~np.isin(windows, _windows_in(starts, ends, window))
+        own_buckets = gram_hashes(data, window)[_windows_in(offsets[:-1], offsets[1:], window)[is_left]].view(np.int64)
+        apart = self.as_rows(own_buckets, windows[is_left], windows[is_left] + window)
+        starts, ends = self.merged(
+            np.append(starts, copies.start), np.append(ends, copies.start + copies.n_windows + window - 1)
+        )
+        repeated = self.as_rows(starts + self.number.as_py(), starts, ends, with_bytes=False)
+        return pa.concat_tables([whole, apart, repeated])
+
+
+def _ranges_of(rows: pa.Table) -> tuple[np.ndarray, np.ndarray]:
+    return rows["start"].to_numpy(), rows["end"].to_numpy()
+
+
+def _windows_in(starts: np.ndarray, ends: np.ndarray, window: int) -> np.ndarray:
+    return ranges(starts, ends - starts - window + 1)
+
 
 def _open_buckets(sizes: pa.Table, crowded_above: int) -> pa.Table:
     """Tell each block which of its buckets hold more than one stretch in the whole corpus."""
@@ -164,10 +193,9 @@ def _open_buckets(sizes: pa.Table, crowded_above: int) -> pa.Table:
 def _fold_copies(stretches: pa.Table) -> tuple[pa.Table, pa.Table]:
     """The earliest of equal stretches in corpus order, and the byte ranges of the others."""
     stretches = stretches.sort_by([("doc_id", "ascending"), ("block", "ascending"), ("start", "ascending")])
-    first = _is_first(stretches["bytes"].combine_chunks())
-    copies = stretches.filter(~first)
-    ends = pc.add(copies["start"], pc.binary_length(copies["bytes"]))
-    return stretches.filter(first), copies.select(["block", "start"]).append_column("end", ends)
+    texts = stretches["bytes"].combine_chunks()
+    first = pc.and_(texts.is_valid(), _is_first(texts.fill_null(b"")))
+    return stretches.filter(first), stretches.select(["block", "start", "end"]).filter(pc.invert(first))
 
 
 def _find_repeats(batches: Iterator[pa.RecordBatch], window: int, block_bytes: int) -> Iterator[pa.Table]:
@@ -199,18 +227,11 @@ def _repeated_windows(stretches: pa.Table, window: int) -> pa.Table:
     return pa.table({"block": stretches["block"].take(rows), "start": starts, "end": starts + n_windows + window - 1})
 
 
-def _cut_block(rows: pa.Table, repeats: pa.Table, window: int) -> pa.Table:
-    """Merge the repeated ranges of a block, with the copies that never left it, and cut them from its texts."""
+def _cut_block(rows: pa.Table, repeats: pa.Table) -> pa.Table:
+    """Merge the repeated ranges of a block and cut them from its texts."""
     block = _Block(rows)
-    _, copies = block.stretches(window)
-    starts = np.append(repeats["start"].to_numpy(), copies.start)
-    ends = np.append(repeats["end"].to_numpy(), copies.start + copies.n_windows + window - 1)
-    order = np.argsort(starts)
-    starts, ends = starts[order], np.maximum.accumulate(ends[order])
+    starts, ends = block.merged(*_ranges_of(repeats))
     owners = block.document_at(starts)
-    opens = opens_run(owners) | (starts > np.roll(ends, 1))
-    starts, ends, owners = starts[opens], ends[np.roll(opens, -1)], owners[opens]
-
     sizes, origins = np.diff(block.offsets), block.offsets[owners]
     spans = pa.StructArray.from_arrays([starts - origins, ends - origins], ["start", "end"])
     kept_and_cut = np.diff(np.column_stack([starts, ends]).ravel(), prepend=0, append=len(block.data))
