@@ -1,4 +1,5 @@
 import os
+import struct
 from pathlib import Path
 
 import pyarrow as pa
@@ -47,6 +48,15 @@ def test_of_equal_scores_the_longest_last_piece_wins():
     assert ViterbiCounter(UnigramVocabulary(letters | {"abc": -3.0, "cd": -2.5})).count_segment("abcd") == 2
 
 
+def test_counts_equal_sentencepiece_on_scores_that_its_single_precision_can_add(vocabulary, table, tmp_path):
+    # The file scores white space at -1e9. The appended bytes set the model's type to unigram.
+    moderate = vocabulary.normalizer.replace(struct.pack("<f", -1e9), struct.pack("<f", -32_000)) + b"\x12\x02\x18\x01"
+    (tmp_path / "unigram.model").write_bytes(moderate)
+    counter = ViterbiCounter(UnigramVocabulary.from_sentencepiece(tmp_path / "unigram.model"))
+    texts, encoder = list(table("documents").text), SentencePieceProcessor(model_proto=moderate)
+    assert list(counter.count(pa.array(texts, pa.binary()))) == [len(encoder.encode(text)) for text in texts]
+
+
 def test_odd_rows_and_empty_tables(spark, vocabulary, tokenized_length):
     rows = [(1, "<s>  two   spaces▁and a mark</s>"), (2, "a" * 50_000), *odd_rows()]
     counted = count_tokens(documents(spark, rows), vocabulary)
