@@ -184,7 +184,7 @@ def fit_toxicity(
         state = _epoch(vectors, state, learner)
     weights = learner.weights(*state)
     kept = np.flatnonzero(weights[1:])
-    return ToxicityModel(features[kept], weights[1:][kept], float(weights[0]))
+    return ToxicityModel(features[kept], (weights[1:] * scales)[kept], float(weights[0]))
 
 
 def score_toxicity(docs: DataFrame, model: ToxicityModel, output: str = "toxicity") -> DataFrame:
