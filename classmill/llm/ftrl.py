@@ -22,7 +22,7 @@ class Ftrl:
 
     alpha: float = 2.0
     beta: float = 1.0
-    l1: float = 0.5
+    l1: float = 1.0
     l2: float = 0.01
 
     def weights(self, z: np.ndarray, n: np.ndarray) -> np.ndarray:
@@ -31,10 +31,12 @@ class Ftrl:
         shrunk[0] = z[0]
         return -shrunk / ((self.beta + np.sqrt(n)) / self.alpha + self.l2)
 
-    def learn(self, z: np.ndarray, n: np.ndarray, coordinates: np.ndarray, values: np.ndarray, label: float) -> None:
+    def learn(
+        self, z: np.ndarray, n: np.ndarray, coordinates: np.ndarray, values: np.ndarray, label: int, weight: float = 1.0
+    ) -> None:
         """Update the state in place with one sparse example, whose distinct coordinates start with the intercept."""
         before = n[coordinates]
         weights = self.weights(z[coordinates], before)
-        gradient = (sigmoid(weights @ values) - label) * values
+        gradient = weight * (sigmoid(weights @ values) - label) * values
         n[coordinates] = after = before + gradient * gradient
         z[coordinates] += gradient - (np.sqrt(after) - np.sqrt(before)) / self.alpha * weights

@@ -27,8 +27,10 @@ MIN_TOXIC_TEXTS = 2
 MAX_FEATURES = 1 << 18
 # The 95% point of the chi-squared distribution with one degree of freedom.
 MIN_G_STATISTIC = 3.84
-# A feature has its full value if it occurs once in so many words. One stray word weighs little in a long text.
+# A feature has the value 1 if it occurs once in so many words, so one stray word weighs little in a long text.
+# Beyond that, the value grows only as this power of the frequency.
 WORDS_PER_OCCURRENCE = 200
+SATURATION = 0.25
 # Values are scaled by the log ratio of a feature's frequencies in the two classes (Wang and Manning, 2012), over this.
 TYPICAL_LOG_RATIO = 3
 EXAMPLES_PER_SHARD = 16_384
@@ -71,7 +73,8 @@ def _sparse_rows(texts: pa.Array, known: np.ndarray) -> tuple[np.ndarray, np.nda
         found.append((rows[passed] * len(known) + places)[known[places] == hashes[passed]])
     cells, counts = np.unique(np.concatenate(found), return_counts=True)
     rows, places = np.divmod(cells, max(len(known), 1))
-    return rows, places, np.minimum(counts * WORDS_PER_OCCURRENCE / n_words[rows], 1.0)
+    frequencies = counts * WORDS_PER_OCCURRENCE / n_words[rows]
+    return rows, places, np.minimum(frequencies, frequencies**SATURATION)
 
 
 def _count_all(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -142,7 +145,7 @@ def _sharded_vectors(examples: DataFrame, features: np.ndarray, scales: np.ndarr
     return materialize(vectors.repartitionById(n_shards, hash_group(n_shards, "order")).sortWithinPartitions("order"))
 
 
-def _epoch(vectors: DataFrame, state: np.ndarray, learner: Ftrl) -> np.ndarray:
+def _epoch(vectors: DataFrame, state: np.ndarray, learner: Ftrl, toxic_weight: float) -> np.ndarray:
     """Let every shard learn from ``state``, and average each coordinate over the shards that moved it."""
     start = vectors.sparkSession.sparkContext.broadcast(state)
 
@@ -151,7 +154,7 @@ def _epoch(vectors: DataFrame, state: np.ndarray, learner: Ftrl) -> np.ndarray:
         for batch in batches:
             columns = (batch[name].to_numpy(zero_copy_only=False) for name in ("places", "values", "toxic"))
             for places, values, toxic in zip(*columns, strict=True):
-                learner.learn(z, n, np.append(0, places + 1), np.append(1.0, values), float(toxic))
+                learner.learn(z, n, np.append(0, places + 1), np.append(1.0, values), int(toxic), toxic_weight**toxic)
         moved = np.flatnonzero(n != start.value[1])
         yield pa.record_batch({"coordinate": moved, "z": z[moved], "n": n[moved]})
 
@@ -167,9 +170,10 @@ def fit_toxicity(
 ) -> ToxicityModel:
     """Learn from all rows with a ``text`` and a ``toxic`` of 0 or 1; the others are ignored.
 
-    Copies of an example count once, so that no flood of them rules the model. At most ``max_features`` features
-    get a weight, which bounds all that is collected or broadcast. Unless both classes occur, the model is only
-    their smoothed share, and without any example it calls nothing toxic.
+    Copies of an example count once, so that no flood of them rules the model, and the rarer class counts more by
+    the root of the imbalance. At most ``max_features`` features get a weight, which bounds all that is collected or
+    broadcast. Unless both classes occur, the model is only their smoothed share, and without any example it calls
+    nothing toxic.
     """
     learner, label = learner or Ftrl(), F.col("toxic").try_cast("double")
     usable = in_small_batches(examples).where(label.isin(0, 1) & F.col("text").isNotNull())
@@ -181,14 +185,14 @@ def fit_toxicity(
     vectors = _sharded_vectors(examples, features, scales, groups_for(n_toxic + n_clean, EXAMPLES_PER_SHARD))
     state = np.zeros((2, 1 + len(features)))
     for _ in range(epochs):
-        state = _epoch(vectors, state, learner)
+        state = _epoch(vectors, state, learner, toxic_weight=(n_clean / n_toxic) ** 0.5)
     weights = learner.weights(*state)
     kept = np.flatnonzero(weights[1:])
     return ToxicityModel(features[kept], (weights[1:] * scales)[kept], float(weights[0]))
 
 
 def score_toxicity(docs: DataFrame, model: ToxicityModel, output: str = "toxicity") -> DataFrame:
-    """Add the probability that ``text`` is toxic, as the column ``output``.
+    """Add how likely ``text`` is to be toxic, from 0 to 1, as the column ``output``.
 
     Only the text decides, so repeated rows agree. A null or wordless text gets the score of the intercept. All rows
     and other columns stay, a column of that name is replaced, and an empty table gives an empty result.

@@ -75,3 +75,11 @@ def test_the_query_ranks_held_out_documents_without_seeing_their_labels(spark, r
     table("documents").to_parquet(tmp_path / "documents.parquet")
     again = queries.toxicity_scores(spark, str(tmp_path)).toPandas().sort_values("doc_id")
     assert list(again.score) == pytest.approx(list(scores.score))
+
+
+def test_with_more_labels_nearly_all_held_out_toxic_documents_are_caught(spark, folder):
+    larger = folder.removesuffix("sf0.01") + "sf0.1"
+    held_out = queries.toxicity_scores(spark, larger).where("held_out")
+    judged = held_out.join(spark.read.parquet(f"{larger}/labels.parquet"), "doc_id")
+    rejected = dict(judged.groupBy("toxic").avg("predicted").collect())
+    assert rejected[1] > 0.9 and rejected[0] < 0.005
