@@ -32,13 +32,14 @@ N_TREES = 8
 LEAF_ROWS = 64
 # The sample that is collected to fit the trees holds at most so many vectors, and so many numbers in all.
 SAMPLE_ROWS = 32_768
-SAMPLE_NUMBERS = 8 << 20
+SAMPLE_NUMBERS = 16 << 20
 SAMPLE_ROWS_PER_LEAF = 8
 RECALL = 0.98
 TRIAL_QUERIES = 200
 # A crowded leaf is cut into tiles of about so many vectors by so many queries. Tiles are dealt into groups.
-TILE_ROWS = 1024
+TILE_ROWS = 8192
 ROWS_PER_GROUP = 16_384
+DISTANCES_AT_ONCE = 1 << 20
 # Squared distances from a matrix product are off by far less than this share of the squared lengths.
 ROUNDING = 1e-10
 
@@ -58,13 +59,16 @@ def _unpack(rows: pa.Table | pa.RecordBatch) -> tuple[np.ndarray, np.ndarray]:
 
 def _close_pairs(query_ids, queries, ids, points, k: int) -> Iterator[tuple[np.ndarray, ...]]:
     """Exact distances of all pairs that, by a matrix product, may be among a query's ``k`` nearest other ids."""
-    lengths, query_lengths = np.einsum("ij,ij->i", points, points), np.einsum("ij,ij->i", queries, queries)
-    last = min(k + len(ids) - len(np.unique(ids)), len(ids) - 1)
-    rough = lengths - 2 * queries @ points.T
-    bounds = np.partition(rough, last, axis=1)[:, last] + ROUNDING * (lengths.max() + query_lengths)
-    pairs = np.argwhere(~(rough > bounds[:, None]) & (query_ids[:, None] != ids))
-    for left, right in (part.T for part in np.array_split(pairs, groups_for(len(pairs), ROWS_PER_GROUP))):
-        yield query_ids[left], ids[right], np.sqrt(np.square(queries[left] - points[right]).cumsum(axis=1)[:, -1])
+    lengths, last = np.square(points).sum(axis=1), min(k + len(ids) - len(np.unique(ids)), len(ids) - 1)
+    slack = ROUNDING * (lengths.max() + np.square(queries).sum(axis=1))
+    for some in np.array_split(np.arange(len(queries)), groups_for(len(queries) * len(ids), DISTANCES_AT_ONCE)):
+        rough = lengths - 2 * queries[some] @ points.T
+        bounds = np.partition(rough, last, axis=1)[:, last] + slack[some]
+        pairs = np.argwhere(~(rough > bounds[:, None]) & (query_ids[some, None] != ids))
+        for part in np.array_split(pairs, groups_for(len(pairs), ROWS_PER_GROUP)):
+            left, right = some[part[:, 0]], part[:, 1]
+            # A running sum adds in the order of the components, so a distance is the same in every task.
+            yield query_ids[left], ids[right], np.sqrt(np.square(queries[left] - points[right]).cumsum(axis=1)[:, -1])
 
 
 def _best(pairs: list[tuple[np.ndarray, ...]], k: int) -> pa.Table:
@@ -107,11 +111,12 @@ class ForestIndex:
 
     @classmethod
     def build(
-        cls, vectors: DataFrame, k: int, n_trees: int = N_TREES, leaf_rows: int = LEAF_ROWS, seed: int = 0
+        cls, vectors: DataFrame, k: int, n_trees: int = N_TREES, sample_rows: int = SAMPLE_ROWS, seed: int = 0
     ) -> "ForestIndex | None":
         """Index all vectors for searches of ``k`` neighbours; None if no row takes part.
 
-        Of equal vectors only the ``k + 1`` smallest ids can ever be returned, so those stand for the others.
+        Of equal vectors only the ``k + 1`` smallest ids can ever be returned, so those stand for the others. The
+        trees are fitted on at most ``sample_rows`` vectors; more allow smaller leaves in a very large table.
         """
         vectors = _usable(vectors)
         widths = vectors.groupBy(F.size("embedding").alias("width")).count()
@@ -122,10 +127,10 @@ class ForestIndex:
         vectors = vectors.where(F.size("embedding") == commonest.width).withColumn("copy", copy)
         vectors = materialize(vectors.where(F.col("copy") <= k + 1).drop("copy").distinct())
 
-        n_rows, n_sample = vectors.count(), max(min(SAMPLE_ROWS, SAMPLE_NUMBERS // commonest.width), 1)
+        n_rows, n_sample = vectors.count(), max(min(sample_rows, SAMPLE_NUMBERS // commonest.width), 1)
         draw = F.pmod(F.xxhash64(F.lit(seed), "vec_id", "embedding"), F.lit(n_rows))
         sample = vectors.where(draw < 2 * n_sample).orderBy(draw, "vec_id").limit(n_sample).toArrow()
-        n_leaves = min(n_rows // max(leaf_rows, k + 1), len(sample) // SAMPLE_ROWS_PER_LEAF)
+        n_leaves = min(n_rows // max(LEAF_ROWS, k + 1), len(sample) // SAMPLE_ROWS_PER_LEAF)
         forest = Forest.fit(_unpack(sample)[1], n_trees, max(n_leaves.bit_length() - 1, 0), seed)
         planes = vectors.sparkSession.sparkContext.broadcast(tuple(forest))
 

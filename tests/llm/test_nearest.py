@@ -39,12 +39,11 @@ def test_the_queue_starts_at_a_points_own_leaves_and_reaches_every_leaf():
 
 def test_clumped_vectors_need_few_leaves_also_with_a_flood_of_copies_and_tiles(spark, monkeypatch):
     monkeypatch.setattr(nearest, "TILE_ROWS", 16)
-    monkeypatch.setattr(nearest, "SAMPLE_ROWS", 1024)
     random = np.random.default_rng(1)
     points = 3 * random.normal(size=(40, 16))[random.integers(40, size=9000)] + random.normal(size=(9000, 16))
     points[::3] = points[0]
     vectors = documents(spark, enumerate(points.tolist()), VECTORS)
-    index = ForestIndex.build(vectors, 10)
+    index = ForestIndex.build(vectors, 10, sample_rows=1024)
     n_leaves = index.leaves_for(0.97)
     found = as_dict(index.search(vectors.where("vec_id % 50 = 0"), n_leaves))
     wanted = by_brute_force(range(9000), points, range(0, 9000, 50))
