@@ -5,7 +5,7 @@ import pandas as pd
 import pyarrow as pa
 import pytest
 
-from tests.support import plan_of, rows_of
+from tests.support import executed_plans, plan_of, rows_of
 
 
 @dataclass(frozen=True)
@@ -26,8 +26,10 @@ def running(request, spark, folder):
     """The queries of all selected tests, started side by side, because each alone leaves most cores idle."""
 
     def run(query) -> Result:
-        rows = query(spark, folder)
-        return Result(rows.toArrow(), plan_of(rows))
+        with executed_plans(spark, wait=False) as earlier_steps:
+            rows = query(spark, folder)
+            table = rows.toArrow()
+        return Result(table, "\n".join([*earlier_steps, plan_of(rows)]))
 
     queries = [item.callspec.params["query"] for item in request.session.items if "result" in item.fixturenames]
     pool = ThreadPoolExecutor(4)

@@ -48,12 +48,16 @@ def plan_of(rows: DataFrame) -> str:
 
 
 @contextmanager
-def executed_plans(spark) -> Iterator[list[str]]:
-    """Gather the physical plans of all queries that the block runs, also those behind checkpoints and writes."""
+def executed_plans(spark, wait: bool = True) -> Iterator[list[str]]:
+    """Gather the physical plans of all queries that the block runs, also those behind checkpoints and writes.
+
+    While other threads run queries too, theirs are included, and one cannot ``wait`` for the very last to be logged.
+    """
     store, plans = spark._jsparkSession.sharedState().statusStore(), []
 
     def latest_first() -> Iterator:
-        spark.sparkContext._jsc.sc().listenerBus().waitUntilEmpty()
+        if wait:
+            spark.sparkContext._jsc.sc().listenerBus().waitUntilEmpty()
         executions = store.executionsList()
         return map(executions.apply, reversed(range(executions.size())))
 
