@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from classmill.functions.sql import constants
-from classmill.llm.rows import document_key, measured, text_or_empty, unused_name
+from classmill.llm.rows import document_key, measured, sieved, text_or_empty, unused_name
 from classmill.operators import partitioning
 from classmill.storage import materialize
 
@@ -24,6 +24,8 @@ WINDOW_WORDS = 10
 SEPARATORS = r"\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F"
 # A document is scanned in overlapping pieces of so many windows, so that no row per window holds all its words.
 PIECE_WINDOWS = 256
+# A document's first window stands for it in the report, even if nothing hits.
+_IS_FIRST = "piece + coalesce(at, 0) = 0"
 
 
 def _words() -> Column:
@@ -76,8 +78,8 @@ def find_contamination(docs: DataFrame, benchmark: DataFrame, window: int = WIND
     """Report each document's ``n_words``, the sorted ``hit_words`` (counted from 0) and the ``items`` that hit.
 
     ``document`` is the row's :func:`~classmill.llm.rows.document_key`. Rows that agree in id and text are reported
-    once, rows without an id like any other, and other columns are ignored. Windows too many to broadcast are
-    joined by a shuffle, with the same result.
+    once, rows without an id like any other, and other columns are ignored. If the benchmark is too large to
+    broadcast, a sieve of its hashes is, and the windows that pass it are verified by a shuffle join.
     """
     if window < 1:
         raise ValueError("A window needs at least one word")
@@ -87,12 +89,12 @@ def find_contamination(docs: DataFrame, benchmark: DataFrame, window: int = WIND
     if n_bytes <= partitioning.BROADCAST_BYTES:
         looked_up = windows.join(F.broadcast(wanted), "hash", "left")
     else:
-        windows, found = windows.withColumn("words", F.expr(found)), "words"
+        windows, found = sieved(windows, wanted, "hash", _IS_FIRST).withColumn("words", F.expr(found)), "words"
         looked_up = windows.join(wanted.hint("merge"), "hash", "left")
     verified = f"(wanted IS NOT NULL AND wanted = {found})"
     of_hit = {"hit_words": "sequence(piece + at, piece + at + length - 1)", "items": "items"}
     return (
-        looked_up.where(f"piece + coalesce(at, 0) = 0 OR {verified}")
+        looked_up.where(f"{_IS_FIRST} OR {verified}")
         .withColumns({name: F.expr(f"if({verified}, {values}, NULL)") for name, values in of_hit.items()})
         .groupBy("document", "n_words")
         .agg(*[F.sort_array(F.array_distinct(F.flatten(F.collect_set(name)))).alias(name) for name in of_hit])

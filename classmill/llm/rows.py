@@ -10,6 +10,8 @@ from classmill.storage import materialize
 
 ARROW_BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
 ARROW_BATCH_BYTES = 4 << 20
+# A sieve has at most 2 ** SIEVE_BITS words of 64 bits. With ten million keys it lets about 1% of others through.
+SIEVE_BITS = 21
 
 
 def text_or_empty() -> Column:
@@ -56,9 +58,24 @@ def measured(table: DataFrame) -> DataFrame:
     return broadcast_if_small(table, table.agg(*partitioning.lookup_measures("1")).first().n_bytes)
 
 
+def sieved(rows: DataFrame, table: DataFrame, hashed: str, exempt: str = "false") -> DataFrame:
+    """Before a shuffle join, drop most rows whose 64-bit hash ``hashed`` is not in ``table``, and no others.
+
+    The sieve is a Bloom filter as a table of bounded size, so it can be broadcast however large ``table`` is.
+    """
+    word, set_bits = unused_name(rows, "word"), unused_name(rows, "set_bits")
+    place = F.expr(f"shiftrightunsigned({hashed}, {64 - SIEVE_BITS})")
+    bits = " | ".join(f"shiftleft(1L, int(shiftright({hashed}, {shift}) & 63))" for shift in (0, 6, 12))
+    sieve = table.groupBy(place.alias(word)).agg(F.expr(f"bit_or({bits})").alias(set_bits))
+    probed = rows.withColumn(word, place).join(F.broadcast(sieve), word, "left")
+    return probed.where(f"(({bits}) & ~{set_bits}) = 0 OR {exempt}").drop(word, set_bits)
+
+
 def with_labels(docs: DataFrame, labels: DataFrame) -> DataFrame:
     """The documents that a narrow table of numeric labels lists by ``doc_id``, with those labels."""
-    return docs.join(broadcast_if_small(labels, labels.count() * partitioning.BYTES_PER_ENTRY), "doc_id")
+    if labels.count() * partitioning.BYTES_PER_ENTRY <= partitioning.BROADCAST_BYTES:
+        return docs.join(F.broadcast(labels), "doc_id")
+    return sieved(docs, labels, "xxhash64(bigint(doc_id))").join(labels.hint("merge"), "doc_id")
 
 
 def in_small_batches(rows: DataFrame) -> DataFrame:
