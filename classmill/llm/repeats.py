@@ -149,10 +149,17 @@ class _Block:
         opens = opens_run(self.document_at(starts)) | (starts > np.roll(ends, 1))
         return starts[opens], ends[np.roll(opens, -1)]
 
+    def single_windows(self, stretches: pa.Table, repeats: pa.Table, window: int) -> pa.Table:
+        """The windows of some stretches that are not among ``repeats``, each in the bucket of its own hash."""
+        starts, (data, offsets) = _windows_in(*_ranges_of(stretches), window), flat_bytes(stretches["bytes"])
+        buckets = gram_hashes(data, window)[_windows_in(offsets[:-1], offsets[1:], window)].view(np.int64)
+        first = ~np.isin(starts, _windows_in(*_ranges_of(repeats), window))
+        return self.as_rows(buckets[first], starts[first], starts[first] + window)
+
     def open_stretches(self, wanted: pa.Table, window: int) -> pa.Table:
-        """The stretches of the wanted buckets, and without their bytes the ranges that are known to be repeated.
+        """The stretches of the wanted buckets, but of a crowded one only the block's distinct windows.
 
-        Of a crowded bucket only the block's distinct windows are sent, each to the bucket of its own hash.
+        Ranges that repeat within the block travel along without bytes, in any bucket that spreads them.
         """
         found, copies = self.stretches(window)
         buckets, is_crowded = _flattened(wanted, "bucket"), _flattened(wanted, "crowded")
@@ -160,16 +167,11 @@ class _Block:
             self.as_rows(part.bucket, part.start, part.start + part.n_windows + window - 1)
             for part in (found.pick(np.isin(found.bucket, buckets[which])) for which in (~is_crowded, is_crowded))
         )
-        starts, ends = _ranges_of(_repeated_windows(crowded, window))
-        windows, (data, offsets) = _windows_in(*_ranges_of(crowded), window), flat_bytes(crowded["bytes"])
-        is_left = ~np.isin(windows, _windows_in(starts, ends, window))
-        own_buckets = gram_hashes(data, window)[_windows_in(offsets[:-1], offsets[1:], window)[is_left]].view(np.int64)
-        apart = self.as_rows(own_buckets, windows[is_left], windows[is_left] + window)
-        starts, ends = self.merged(
-            np.append(starts, copies.start), np.append(ends, copies.start + copies.n_windows + window - 1)
-        )
-        repeated = self.as_rows(starts + self.number.as_py(), starts, ends, with_bytes=False)
-        return pa.concat_tables([whole, apart, repeated])
+        repeats = _repeated_windows(crowded, window)
+        starts = np.append(repeats["start"], copies.start)
+        starts, ends = self.merged(starts, np.append(repeats["end"], copies.start + copies.n_windows + window - 1))
+        known = self.as_rows(starts + self.number.as_py(), starts, ends, with_bytes=False)
+        return pa.concat_tables([whole, self.single_windows(crowded, repeats, window), known])
 
 
 def _ranges_of(rows: pa.Table) -> tuple[np.ndarray, np.ndarray]:
