@@ -102,7 +102,7 @@ class PartitionedIndex:
     def __init__(
         self, train: DataFrame, k: int, routing: Routing, search: SearchFactory, n_rows: int, sizes: tuple[int, int]
     ):
-        self._field, self._k, self._routing, self._make_search = _neighbors_field(train), k, routing, search
+        self._k, self._routing, self._make_search = k, routing, search
         self._shard_rows, self._lane_rows = shard_rows, _ = sizes
         placed = routing.place(train)
         self._n_folders = 1 if routing.one_cell_per_group else min(MAX_FOLDERS, 2 * n_rows // self._lane_rows + 1)
@@ -116,7 +116,8 @@ class PartitionedIndex:
         counts = placed.groupBy(*_CELL).agg(F.expr("count(*) AS n_rows"))
         self._cells = materialize(counts.selectExpr("*", f"int(ceil(n_rows / {shard_rows})) AS shards"))
         has_shards = n_rows > shard_rows and self._cells.where("shards > 1").count()
-        self._placed, self._one_first_visit = placed, routing.one_first_cell and not has_shards
+        self._one_first_visit = routing.one_first_cell and not has_shards
+        self._placed, self._field = placed, _neighbors_field(placed)
 
     def search(self, queries: DataFrame) -> DataFrame:
         """The same result as :meth:`BroadcastIndex.search`."""
