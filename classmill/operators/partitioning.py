@@ -40,10 +40,9 @@ def spread(rows: DataFrame) -> DataFrame:
     return rows.repartition(n_tasks) if n_tasks and n_tasks > 1 else rows
 
 
-def deal_out(rows: DataFrame, *keys: str) -> DataFrame:
-    """Shuffle by ``keys`` before costly work. Spark sizes the tasks, unless that would leave cores idle."""
-    n_tasks = _tasks_if_small(rows)
-    return rows.repartition(n_tasks, *keys) if n_tasks else rows.repartition(*keys)
+def deal_out(pieces: DataFrame, n_pieces: int, *keys: str) -> DataFrame:
+    """Shuffle pieces of costly work by ``keys``, into no more tasks than there are pieces."""
+    return pieces.repartition(min(n_pieces, shuffle_tasks(pieces)), *keys)
 
 
 def for_summaries(rows: DataFrame) -> DataFrame:

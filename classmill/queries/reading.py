@@ -25,9 +25,6 @@ def _accepted(scan: Scan, purpose: str) -> DataFrame:
     return scan.rows
 
 
-# The fields of every non-empty line of the CSV uploads. The header has the row_no 0.
-
-
 def csv_scan(spark: SparkSession, folder: str) -> DataFrame:
     """The typed rows of all CSV uploads that have the renewal columns. The other CSV files are set aside."""
     return _accepted(csv_uploads.scan_csv(_uploads(spark, folder), RENEWAL_COLUMNS), "csv-scan")

@@ -96,14 +96,15 @@ def decode_sheets(files: DataFrame, choose: SheetChoice) -> DataFrame:
     """
     pieces = materialize(_unzip(files, choose, with_cells=True))
     later, rows_type = pieces.where("piece > 0"), pieces.schema["rows"].dataType
-    if not later.count():
+    n_later = later.count()
+    if not n_later:
         return pieces.drop("fragment")
 
     @F.arrow_udf(rows_type)
     def data_rows(fragments: pa.Array) -> pa.Array:
         return pa.concat_arrays([pa.array([xlsx.rows_in(xml.as_py())], to_arrow_type(rows_type)) for xml in fragments])
 
-    decoded = deal_out(later, "upload_id", "sheet_index", "piece").withColumn("rows", data_rows("fragment"))
+    decoded = deal_out(later, n_later, "upload_id", "sheet_index", "piece").withColumn("rows", data_rows("fragment"))
     return pieces.where("piece = 0").drop("fragment").union(materialize(decoded.drop("fragment")))
 
 

@@ -97,6 +97,6 @@ def parse_in_pieces(files: DataFrame, number: str, parse: Callable[[DataFrame],
 
     first = parsed(files.selectExpr(*others, f"inline({cut})"), "start = 1")
     later = first.where("postponed IS NOT NULL").select("postponed.*")
-    if later.count():
-        first = first.where("postponed IS NULL").union(parsed(deal_out(later, "upload_id", "start"), "true"))
+    if n_later := later.count():
+        first = first.where("postponed IS NULL").union(parsed(deal_out(later, n_later, "upload_id", "start"), "true"))
     return first.drop("postponed")
