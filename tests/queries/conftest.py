@@ -31,7 +31,8 @@ def running(request, spark, folder):
             table = rows.toArrow()
         return Result(table, "\n".join([*earlier_steps, plan_of(rows)]))
 
-    queries = [item.callspec.params["query"] for item in request.session.items if "result" in item.fixturenames]
+    selected = [item for item in request.session.items if "running" in item.fixturenames]
+    queries = [item.callspec.params["query"] for item in selected]
     pool = ThreadPoolExecutor(4)
     yield {query: pool.submit(run, query) for query in queries}
     pool.shutdown(cancel_futures=True)
