@@ -81,7 +81,8 @@ def rows_moved(spark, action) -> tuple[int, int]:
     context._jsc.sc().listenerBus().waitUntilEmpty()
     tracker, store = context.statusTracker(), context._jsc.sc().statusStore()
     numbers = {stage for job in tracker.getJobIdsForGroup(group) for stage in tracker.getJobInfo(job).stageIds}
-    stages = list(map(store.lastStageAttempt, numbers))
+    # A long session forgets skipped stages first, and those moved nothing.
+    stages = [store.lastStageAttempt(number) for number in numbers if tracker.getStageInfo(number)]
     return sum(stage.inputRecords() for stage in stages), sum(stage.shuffleWriteRecords() for stage in stages)
 
 
