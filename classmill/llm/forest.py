@@ -11,21 +11,34 @@ MEAN_STEPS = 3
 
 
 class Forest(NamedTuple):
-    """Unit ``normals`` and ``offsets`` of the planes, by tree and node. Node i has the children 2i + 1 and 2i + 2."""
+    """Unit ``normals`` and ``offsets`` of the planes, by tree and node. Node i has the children 2i + 1 and 2i + 2.
+
+    Below the nodes that a sample can fit, all planes of a tree's level share one of the ``deep_normals``. They pass
+    through the middle of the fitted cell above them, at ``deep_offsets`` by tree, cell and level. Such a level
+    doubles the leaves for one number per cell, so the forest stays small however many vectors it files.
+    """
 
     normals: np.ndarray
     offsets: np.ndarray
+    deep_normals: np.ndarray
+    deep_offsets: np.ndarray
 
     @property
     def leaves_per_tree(self) -> int:
-        return self.offsets.shape[1] + 1
+        _, n_cells, deep_levels = self.deep_offsets.shape
+        return n_cells << deep_levels
 
     @classmethod
-    def fit(cls, sample: np.ndarray, n_trees: int, depth: int, seed: int) -> "Forest":
-        """Halve the sample ``depth`` times in each tree. It must have ``2 ** depth`` points or more."""
-        random, n_inner = np.random.default_rng(seed), (1 << depth) - 1
-        forest = cls(np.zeros((n_trees, n_inner, sample.shape[1]), np.float32), np.zeros((n_trees, n_inner)))
-        for normals, offsets in zip(*forest, strict=True):
+    def fit(cls, sample: np.ndarray, n_trees: int, depth: int, seed: int, deep_levels: int = 0) -> "Forest":
+        """Halve a sample of at least ``2 ** depth`` points ``depth`` times per tree, and add ``deep_levels`` below."""
+        random, n_inner, width = np.random.default_rng(seed), (1 << depth) - 1, sample.shape[1]
+        forest = cls(
+            np.zeros((n_trees, n_inner, width), np.float32),
+            np.zeros((n_trees, n_inner)),
+            random.standard_normal((n_trees, deep_levels, width)),
+            np.zeros((n_trees, n_inner + 1, deep_levels)),
+        )
+        for normals, offsets, deep_normals, deep_offsets in zip(*forest, strict=True):
             members = [np.arange(len(sample))]
             for node in range(n_inner):
                 points = sample[members[node]]
@@ -34,18 +47,33 @@ class Forest(NamedTuple):
                 lower, upper = np.array_split(np.argsort(heights, kind="stable"), 2)
                 offsets[node] = heights[lower[-1]] / 2 + heights[upper[0]] / 2
                 members += [members[node][lower], members[node][upper]]
+            if deep_levels:
+                deep_normals /= np.linalg.norm(deep_normals, axis=1, keepdims=True)
+                deep_offsets[:] = [np.median(sample[cell] @ deep_normals.T, axis=0) for cell in members[n_inner:]]
         return forest
 
     def leaves_of(self, points: np.ndarray) -> np.ndarray:
         """Each point's leaf in every tree. Leaves are numbered through the whole forest."""
-        leaves = np.zeros((len(self.offsets), len(points)), np.int32)
+        n_trees, n_fitted = self.offsets.shape
+        leaves = np.zeros((n_trees, len(points)), np.int64)
         for tree, nodes in enumerate(leaves):
-            for _ in range(self.leaves_per_tree.bit_length() - 1):
+            for _ in range(n_fitted.bit_length()):
                 above = np.einsum("ij,ij->i", points, self.normals[tree, nodes]) > self.offsets[tree, nodes]
                 nodes[:] = 2 * nodes + 1 + above
+            for above in (points @ self.deep_normals[tree].T > self.deep_offsets[tree, nodes - n_fitted]).T:
+                nodes[:] = 2 * nodes + 1 + above
             nodes += (tree - 1) * self.leaves_per_tree + 1
         return leaves.T
 
+    def _margin(self, point: np.ndarray, tree: int, node: int) -> float:
+        """How far the point lies above a node's plane."""
+        n_cells = self.deep_offsets.shape[1]
+        if node + 1 < n_cells:
+            return float(self.normals[tree, node] @ point - self.offsets[tree, node])
+        level = (node + 1).bit_length() - n_cells.bit_length()
+        cell = ((node + 1) >> level) - n_cells
+        return float(self.deep_normals[tree, level] @ point - self.deep_offsets[tree, cell, level])
+
     def search(self, point: np.ndarray) -> Iterator[int]:
         """The leaves of all trees, by the sum of the squared distances to the planes that hide them from the point."""
         n_inner = self.leaves_per_tree - 1
@@ -53,7 +81,7 @@ class Forest(NamedTuple):
         while queue:
             cost, n_detours, tree, node = heapq.heappop(queue)
             while node < n_inner:
-                margin = float(self.normals[tree, node] @ point - self.offsets[tree, node])
+                margin = self._margin(point, tree, node)
                 node, other = (2 * node + 2, 2 * node + 1) if margin > 0 else (2 * node + 1, 2 * node + 2)
                 heapq.heappush(queue, (cost + margin * margin, n_detours + 1, tree, other))
             yield tree * self.leaves_per_tree + node - n_inner

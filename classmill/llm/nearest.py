@@ -1,9 +1,9 @@
 """Approximate nearest neighbours by a forest of random-projection trees, with exact reranking.
 
-The trees are fitted on a bounded sample and broadcast, and every vector is filed under its leaf in each tree. A
-query takes its most promising leaves from one priority queue over all trees. Spark brings queries and vectors
-together by leaf, where they are ranked by their exact Euclidean distance. How many leaves a query needs depends on
-the data, so the index measures it against brute force.
+The trees are fitted on a bounded sample and broadcast, and every vector is filed under its leaf in each tree. The
+trees deepen with the table, so their leaves do not grow with it. A query takes its most promising leaves from one
+priority queue over all trees. Spark brings queries and vectors together by leaf, where they are ranked by their exact
+Euclidean distance. How many leaves a query needs depends on the data, so the index measures it against brute force.
 
 Vectors are rows of an integer ``vec_id`` and a numeric array ``embedding``. A row takes no part if its id or array
 is null, if all its components are zero or one is null or not finite, or if its length is not the commonest. Rows
@@ -24,12 +24,14 @@ from classmill.arrays import as_lists, as_matrix
 from classmill.llm.buffers import opens_run, runs
 from classmill.llm.forest import Forest
 from classmill.llm.rows import groups_for, hash_group, in_small_batches
-from classmill.operators.partitioning import spread
+from classmill.operators.partitioning import Lookup, spread
 from classmill.sources.tables import local_table
 from classmill.storage import materialize
 
 N_TREES = 8
+# Leaves are cut down to LEAF_ROWS vectors as far as the sample reaches, and to a mean of MAX_LEAF_ROWS in any case.
 LEAF_ROWS = 64
+MAX_LEAF_ROWS = 2048
 # The sample that is collected to fit the trees holds at most so many vectors, and so many numbers in all.
 SAMPLE_ROWS = 32_768
 SAMPLE_NUMBERS = 16 << 20
@@ -111,12 +113,18 @@ class ForestIndex:
 
     @classmethod
     def build(
-        cls, vectors: DataFrame, k: int, n_trees: int = N_TREES, sample_rows: int = SAMPLE_ROWS, seed: int = 0
+        cls,
+        vectors: DataFrame,
+        k: int,
+        n_trees: int = N_TREES,
+        sample_rows: int = SAMPLE_ROWS,
+        max_leaf_rows: int = MAX_LEAF_ROWS,
+        seed: int = 0,
     ) -> "ForestIndex | None":
         """Index all vectors for searches of ``k`` neighbours; None if no row takes part.
 
         Of equal vectors only the ``k + 1`` smallest ids can ever be returned, so those stand for the others. The
-        trees are fitted on at most ``sample_rows`` vectors; more allow smaller leaves in a very large table.
+        trees are fitted on at most ``sample_rows`` vectors, and a mean leaf holds at most ``max_leaf_rows``.
         """
         vectors = _usable(vectors)
         widths = vectors.groupBy(F.size("embedding").alias("width")).count()
@@ -131,10 +139,12 @@ class ForestIndex:
         draw = F.pmod(F.xxhash64(F.lit(seed), "vec_id", "embedding"), F.lit(n_rows))
         sample = vectors.where(draw < 2 * n_sample).orderBy(draw, "vec_id").limit(n_sample).toArrow()
         n_leaves = min(n_rows // max(LEAF_ROWS, k + 1), len(sample) // SAMPLE_ROWS_PER_LEAF)
-        forest = Forest.fit(_unpack(sample)[1], n_trees, max(n_leaves.bit_length() - 1, 0), seed)
+        depth = max(n_leaves.bit_length() - 1, 0)
+        deep_levels = (groups_for(n_rows, max_leaf_rows << depth) - 1).bit_length()
+        forest = Forest.fit(_unpack(sample)[1], n_trees, depth, seed, deep_levels)
         planes = vectors.sparkSession.sparkContext.broadcast(tuple(forest))
 
-        @F.arrow_udf("array<int>")
+        @F.arrow_udf("array<long>")
         def leaves(points: pa.Array) -> pa.Array:
             return as_lists(Forest(*planes.value).leaves_of(as_matrix(points).astype(np.float64)))
 
@@ -164,11 +174,11 @@ class ForestIndex:
         """Each query's ``k`` nearest other ids in its first ``n_leaves`` leaves, with ties to the smaller id."""
         planes, k = self.planes, self.k
 
-        @F.arrow_udf("array<int>")
+        @F.arrow_udf("array<long>")
         def leaves(points: pa.Array) -> pa.Array:
             forest = Forest(*planes.value)
             found = [list(islice(forest.search(point), n_leaves)) for point in as_matrix(points).astype(np.float64)]
-            return pa.array(found, pa.list_(pa.int32()))
+            return pa.array(found, pa.list_(pa.int64()))
 
         queries = spread(_usable(queries).where(F.size("embedding") == planes.value[0].shape[2]))
         asking = materialize(queries.withColumn("leaves", leaves("embedding"))).withColumn("asks", F.lit(True))
@@ -176,20 +186,22 @@ class ForestIndex:
         in_leaves = both.select("vec_id", "embedding", "asks", F.explode("leaves").alias("leaf"))
 
         sizes = in_leaves.groupBy("leaf").agg(F.count_if("asks"), F.count_if(~F.col("asks")))
-        sizes = materialize(sizes.toDF("leaf", "n_queries", "n_points").where("n_queries > 0 AND n_points > 0"))
+        sizes = sizes.toDF("leaf", "n_queries", "n_points").where("n_queries > 0 AND n_points > 0")
         across, down = (F.ceil(F.col(n) / TILE_ROWS).cast("int") for n in ("n_queries", "n_points"))
-        n_tiled = sizes.agg(F.sum(F.col("n_queries") * down + F.col("n_points") * across)).first()[0]
+        n_tiled = F.col("n_queries") * down + F.col("n_points") * across
+        visited = Lookup.measure(sizes.withColumn("n_tiled", n_tiled), ["leaf"], "n_tiled")
 
         def strips(n_strips: Column, owns_one: Column) -> Column:
             own = F.array(hash_group(n_strips, "vec_id"))
             return F.explode(F.when(owns_one, own).otherwise(F.sequence(F.lit(0), n_strips - 1)))
 
         pairs = (
-            in_leaves.join(F.broadcast(sizes), "leaf")
+            visited.join(in_leaves)
+            .where("n_tiled IS NOT NULL")
             .withColumn("column", strips(across, F.col("asks")))
             .withColumn("row", strips(down, ~F.col("asks")))
             .select("vec_id", "embedding", "asks", F.xxhash64("leaf", "row", "column").alias("tile"))
-            .withColumn("group", hash_group(groups_for(n_tiled, ROWS_PER_GROUP), "tile"))
+            .withColumn("group", hash_group(groups_for(visited.total_weight, ROWS_PER_GROUP), "tile"))
             .groupBy("group")
             .applyInArrow(lambda rows: _rerank(rows, k), PAIRS)
         )

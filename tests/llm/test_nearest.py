@@ -6,6 +6,7 @@ import pytest
 from classmill.llm import nearest, queries
 from classmill.llm.forest import Forest
 from classmill.llm.nearest import ForestIndex, nearest_neighbors
+from classmill.operators import partitioning
 from tests.llm.support import documents
 
 VECTORS = "vec_id long, embedding array<double>"
@@ -37,6 +38,31 @@ def test_the_queue_starts_at_a_points_own_leaves_and_reaches_every_leaf():
     assert visited[:3] == list(leaves[7]) and sorted(visited) == list(range(48))
 
 
+@pytest.mark.parametrize("depth", [0, 2])
+def test_deep_levels_divide_the_fitted_cells_and_share_the_queue(depth):
+    points = np.random.default_rng(0).normal(size=(4096, 24))
+    forest = Forest.fit(points[:256], n_trees=2, depth=depth, seed=0, deep_levels=3)
+    leaves, all_leaves = forest.leaves_of(points), list(range(2 << depth + 3))
+    fitted = forest._replace(deep_normals=forest.deep_normals[:, :0], deep_offsets=forest.deep_offsets[:, :, :0])
+    assert (leaves >> 3 == fitted.leaves_of(points)).all() and list(np.unique(leaves)) == all_leaves
+    for point, own in zip(points[-20:], leaves[-20:], strict=True):
+        visited = list(forest.search(point))
+        assert visited[:2] == list(own) and sorted(visited) == all_leaves
+
+
+def test_a_table_that_outgrows_the_sample_gets_deeper_trees_and_fewer_candidates(spark, monkeypatch):
+    random = np.random.default_rng(2)
+    points = 3 * random.normal(size=(300, 16))[random.integers(300, size=12_000)] + random.normal(size=(12_000, 16))
+    vectors = documents(spark, enumerate(points.tolist()), VECTORS)
+    index = ForestIndex.build(vectors, 10, sample_rows=64, max_leaf_rows=16)
+    n_leaves, per_tree = index.leaves_for(0.97), Forest(*index.planes.value).leaves_per_tree
+    assert per_tree == 1024 and n_leaves < per_tree / 10
+    found = as_dict(index.search(vectors.where("vec_id % 100 = 0"), n_leaves))
+    assert recall(found, by_brute_force(range(12_000), points, range(0, 12_000, 100))) >= 0.93
+    monkeypatch.setattr(partitioning, "BROADCAST_BYTES", 0)
+    assert as_dict(index.search(vectors.where("vec_id % 100 = 0"), n_leaves)) == found
+
+
 def test_clumped_vectors_need_few_leaves_also_with_a_flood_of_copies_and_tiles(spark, monkeypatch):
     monkeypatch.setattr(nearest, "TILE_ROWS", 16)
     random = np.random.default_rng(1)
