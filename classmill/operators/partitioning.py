@@ -72,19 +72,23 @@ class Lookup:
         n_bytes, total_weight = table.agg(*lookup_measures(weight)).first()
         return cls(table if n_bytes else table.limit(0), list(keys), weight, n_bytes, total_weight)
 
-    def join(self, rows: DataFrame) -> DataFrame:
+    def join(self, rows: DataFrame, asked: DataFrame | None = None) -> DataFrame:
         """Left-join the table to ``rows``: by broadcast if it is small, else only for its heavy keys.
 
         A key is heavy if it has more than one task's share of the weight, so there are fewer such keys than
         tasks. Their rows pass through the shuffle for the other keys under a salt that spreads them and
-        matches nothing. Rows that match no key at all are left to Spark's own handling of skew.
+        matches nothing. If the weights were counted on other rows, pass the keys of these as ``asked``. The
+        commonest of them are then heavy too, however rare they are in the table, and also if it lacks them.
         """
         if self.n_bytes <= BROADCAST_BYTES:
             return rows.join(F.broadcast(self.table), self.keys, "left")
         keys = [quoted(key) for key in self.keys]
         entry = struct_of(name for name in self.table.columns if name not in self.keys)
         is_heavy = f"{self.weight} > {self.total_weight // shuffle_tasks(rows)}"
-        heavy = self.table.where(is_heavy).selectExpr(*keys, f"{entry} AS _heavy")
+        heavy = self.table.where(is_heavy)
+        if asked is not None:
+            heavy = heavy.unionByName(self._commonest(asked).where(f"({is_heavy}) IS NOT TRUE"))
+        heavy = heavy.selectExpr(*keys, f"{entry} AS _heavy")
         # Spark would drop a constant salt from the keys that it shuffles by.
         others = self.table.selectExpr(*keys, f"if({is_heavy}, NULL, -1) AS _salt", f"{entry} AS _entry")
         return (
@@ -96,6 +100,13 @@ class Lookup:
             .selectExpr(*map(quoted, rows.columns), "_entry.*")
         )
 
+    def _commonest(self, asked: DataFrame) -> DataFrame:
+        """As many of the most frequent keys as there are tasks, each with its entry or with nulls."""
+        keys = [quoted(key) for key in self.keys]
+        counts = asked.groupBy(*keys).agg(F.expr("count(*) AS _n_asked"))
+        top = counts.orderBy(F.desc("_n_asked"), *keys).limit(shuffle_tasks(asked)).drop("_n_asked")
+        return top.join(F.broadcast(self.table.join(F.broadcast(top), self.keys, "left_semi")), self.keys, "left")
+
 
 def in_ranges(rows: DataFrame, group: Sequence[str], order: Sequence[Column | str]) -> DataFrame:
     """Cut the sorted rows into even stretches, numbered by ``_range``. A large group spans several."""

@@ -68,7 +68,7 @@ class Vocabulary:
 
     def look_up(self, rows: DataFrame) -> tuple[DataFrame, list[str]]:
         """The rows, joined where needed, and per feature an expression for its index; null if unseen."""
-        levels = []
+        joined, levels = rows, []
         for number, name in enumerate(self.sizes):
             value = category(quoted(name))
             if name in self.listed:
@@ -79,8 +79,10 @@ class Vocabulary:
                 "category AS _category", f"category_index AS {levels[-1]}", "n_rows AS _weight"
             )
             lookup = Lookup(entries, ["_category"], "_weight", *self.joined[name])
-            rows = lookup.join(rows.withColumn("_category", F.expr(value))).drop("_category", "_weight")
-        return rows, levels
+            # A stream cannot be counted ahead, but each of its batches can.
+            asked = None if rows.isStreaming else rows.selectExpr(f"{value} AS _category")
+            joined = lookup.join(joined.withColumn("_category", F.expr(value)), asked).drop("_category", "_weight")
+        return joined, levels
 
     def entries(self, spark: SparkSession) -> DataFrame:
         """One row per ``feature`` and ``category``, with its ``category_index``."""

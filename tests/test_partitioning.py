@@ -2,9 +2,10 @@
 
 import numpy as np
 import pandas as pd
+import pytest
 from pyspark.sql import functions as F
 
-from classmill.operators import partitioning
+from classmill.operators import partitioning, vocabulary
 from classmill.operators.partitioning import Lookup, in_ranges, running_totals
 from classmill.operators.profile import first_per_group
 from tests.support import plan_of
@@ -40,5 +41,19 @@ def test_a_large_lookup_spreads_its_heavy_keys(spark, monkeypatch, many_partitio
     assert found.task.value_counts().max() < 3000 / 4
 
 
+@pytest.mark.parametrize("flood", ["unseen", "rare", "usual"])
+def test_a_flood_of_one_value_in_new_rows_is_spread_whatever_training_saw(spark, monkeypatch, many_partitions, flood):
+    monkeypatch.setattr(partitioning, "BROADCAST_BYTES", 0)
+    monkeypatch.setattr(vocabulary, "MAX_LISTED", 10)
+    training = spark.range(200).selectExpr("if(id = 0, 'rare', if(id < 100, string(id), 'usual')) AS lane")
+    fitted = vocabulary.Vocabulary.fit(training, ["lane"])
+    new = spark.range(0, 3000, 1, 32).selectExpr(f"if(id % 2 = 0, '{flood}', string(id % 151)) AS lane")
+    rows, [level] = fitted.look_up(new)
+    found = rows.selectExpr("lane", f"{level} AS level", "spark_partition_id() AS task").collect()
+    indices = dict(fitted.entries(spark).select("category", "category_index").collect())
+    assert len(found) == 3000 and all(row.level == indices.get(row.lane) for row in found)
+    assert np.bincount([row.task for row in found]).max() < 3000 / 4
+
+
 def test_first_rows_of_a_group_are_chosen_before_the_shuffle(spark):
     assert plan_of(first_per_group(skewed(spark), ["key"], ["id"], 200)).count("WindowGroupLimit") == 2
