@@ -29,6 +29,7 @@ from classmill.llm.rows import groups_for, hash_group, in_small_batches, text_by
 from classmill.llm.suffix_array import later_occurrences
 from classmill.operators.partitioning import shuffle_tasks
 
+WINDOW_BYTES = 100
 BLOCK_BYTES = 4 << 20
 MIN_BLOCK_BYTES = 256 << 10
 # Whole buckets are sorted together up to about this size, which the processor's cache holds.
@@ -41,12 +42,15 @@ REPEATS = "block int, start long, end long"
 CLEANED = "doc_id long, n_bytes long, spans array<struct<start: long, end: long>>, kept binary"
 
 
-def remove_repeats(docs: DataFrame, window: int = 100, block_bytes: int = BLOCK_BYTES) -> DataFrame:
+def remove_repeats(
+    docs: DataFrame, window: int = WINDOW_BYTES, block_bytes: int = BLOCK_BYTES, whole_characters: bool = False
+) -> DataFrame:
     """Cut each byte that lies in a string of ``window`` UTF-8 bytes which also starts earlier.
 
     Earlier means in a document of smaller id, or further left in the same one. Strings never cross documents, may
     overlap, and are judged on the input. The result has a row for each input row: ``doc_id``, ``n_bytes``, the
     maximal removed ``spans`` as half-open byte ranges, and the ``kept`` bytes. A cut may fall inside a character.
+    With ``whole_characters``, a character stays unless all its bytes repeat, so that what is kept is valid text.
 
     A null text is empty. Rows that share an id are separate documents, ordered by their bytes, so a repeated row
     loses its text. Rows without an id come last, in a fixed order. Other columns are ignored, and an empty table
@@ -80,7 +84,8 @@ def remove_repeats(docs: DataFrame, window: int = 100, block_bytes: int = BLOCK_
     )
     lanes = by("lane", stretches.withColumn("lane", hash_group(n_blocks, "bucket")))
     repeats = lanes.applyInArrow(find_repeats, REPEATS)
-    return blocks().cogroup(by("block", repeats)).applyInArrow(_cut_block, CLEANED)
+    with_repeats = blocks().cogroup(by("block", repeats))
+    return with_repeats.applyInArrow(lambda rows, found: _cut_block(rows, found, whole_characters), CLEANED)
 
 
 def _is_first(strings: pa.Array) -> np.ndarray:
@@ -149,6 +154,14 @@ class _Block:
         opens = opens_run(self.document_at(starts)) | (starts > np.roll(ends, 1))
         return starts[opens], ends[np.roll(opens, -1)]
 
+    def narrowed_to_characters(self, starts: np.ndarray, ends: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The byte ranges without the characters that they cover only in part."""
+        continues = np.append(self.data >> 6 == 0b10, False)
+        # A UTF-8 character has at most three bytes after its first.
+        for _ in range(3):
+            starts, ends = starts + continues[starts], ends - continues[ends]
+        return starts[starts < ends], ends[starts < ends]
+
     def single_windows(self, stretches: pa.Table, repeats: pa.Table, window: int) -> pa.Table:
         """The windows of some stretches that are not among ``repeats``, each in the bucket of its own hash."""
         starts, (data, offsets) = _windows_in(*_ranges_of(stretches), window), flat_bytes(stretches["bytes"])
@@ -229,10 +242,12 @@ def _repeated_windows(stretches: pa.Table, window: int) -> pa.Table:
     return pa.table({"block": stretches["block"].take(rows), "start": starts, "end": starts + n_windows + window - 1})
 
 
-def _cut_block(rows: pa.Table, repeats: pa.Table) -> pa.Table:
+def _cut_block(rows: pa.Table, repeats: pa.Table, whole_characters: bool) -> pa.Table:
     """Merge the repeated ranges of a block and cut them from its texts."""
     block = _Block(rows)
     starts, ends = block.merged(*_ranges_of(repeats))
+    if whole_characters:
+        starts, ends = block.narrowed_to_characters(starts, ends)
     owners = block.document_at(starts)
     sizes, origins = np.diff(block.offsets), block.offsets[owners]
     spans = pa.StructArray.from_arrays([starts - origins, ends - origins], ["start", "end"])
