@@ -4,7 +4,7 @@ from functools import partial
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from classmill.llm.features import character_grams
@@ -21,6 +21,18 @@ def fit_languages(examples: DataFrame, longest_gram: int = LONGEST_GRAM, slot_bi
     return fit_naive_bayes(examples, "lang", partial(character_grams, longest=longest_gram), slot_bits)
 
 
+def save_languages(spark: SparkSession, model: NaiveBayes, folder: str) -> None:
+    """Write a model of :func:`fit_languages` to a new folder, as a Parquet table with a row per language."""
+    model.as_table(spark).withColumn("longest_gram", F.lit(model.features.keywords["longest"])).write.parquet(folder)
+
+
+def load_languages(spark: SparkSession, folder: str) -> NaiveBayes:
+    """The reverse of :func:`save_languages`."""
+    table = spark.read.parquet(folder)
+    longest_gram = table.agg(F.max("longest_gram")).first()[0] or LONGEST_GRAM
+    return NaiveBayes.from_table(table, partial(character_grams, longest=longest_gram))
+
+
 def identify_languages(docs: DataFrame, model: NaiveBayes) -> DataFrame:
     """Add ``lang_pred``, the likeliest language of ``text``, and ``lang_score``, its posterior probability.
 

@@ -7,9 +7,10 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark import Broadcast
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from classmill.arrays import as_lists, as_matrix
 from classmill.llm.features import Ragged
 from classmill.llm.rows import in_small_batches, text_bytes
 from classmill.operators.partitioning import spread
@@ -22,6 +23,8 @@ MAX_MODEL_BYTES = 512 << 20
 # A task hands its counts on when it holds them for more classes than this.
 CLASSES_PER_TASK = 32
 
+SAVED_COLUMNS = ["label", "log_prior", "log_probabilities"]
+
 
 @dataclass(frozen=True)
 class NaiveBayes:
@@ -50,6 +53,20 @@ class NaiveBayes:
         odds = np.exp(joint - joint.max(axis=1, keepdims=True, initial=-np.inf))
         return odds / odds.sum(axis=1, keepdims=True)
 
+    def as_table(self, spark: SparkSession) -> DataFrame:
+        """One row per class: its ``label``, its ``log_prior`` and the ``log_probabilities`` of all slots."""
+        columns = [pa.array(self.classes, pa.string()), self.log_priors, as_lists(self.log_probabilities.value)]
+        return spark.createDataFrame(pa.table(columns, SAVED_COLUMNS))
+
+    @classmethod
+    def from_table(cls, table: DataFrame, features: Features) -> "NaiveBayes":
+        """The reverse of :meth:`as_table`, given the ``features`` that the model was fitted on."""
+        labels, log_priors, lists = table.select(SAVED_COLUMNS).toArrow().sort_by("label").columns
+        matrix = as_matrix(lists)
+        slot_bits = matrix.shape[1].bit_length() - 1 if len(labels) else SLOT_BITS
+        shared = table.sparkSession.sparkContext.broadcast(matrix)
+        return cls(labels.to_pylist(), log_priors.to_numpy(), shared, features, slot_bits)
+
 
 def _slots(hashes: np.ndarray, slot_bits: int) -> np.ndarray:
     return (hashes >> np.uint64(64 - slot_bits)).view(np.int64)

@@ -10,7 +10,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from classmill.arrays import cut_into_lists
@@ -19,6 +19,7 @@ from classmill.llm.features import word_hashes
 from classmill.llm.ftrl import Ftrl, sigmoid
 from classmill.llm.rows import groups_for, hash_group, in_small_batches, text_bytes, unused_name
 from classmill.operators.partitioning import spread
+from classmill.sources.tables import local_table
 from classmill.storage import materialize
 
 # A word is paired with the next one, and in skip-grams with those up to so many words after it.
@@ -38,6 +39,8 @@ EPOCHS = 4
 THRESHOLD = 0.5
 FILTER_BITS = 20
 
+SAVED_MODEL = "features array<long>, weights array<double>, intercept double"
+
 
 @dataclass(frozen=True)
 class ToxicityModel:
@@ -47,6 +50,15 @@ class ToxicityModel:
     weights: np.ndarray
     intercept: float
 
+    def save(self, spark: SparkSession, folder: str) -> None:
+        """Write the model to a new folder, as a Parquet table of one row."""
+        local_table(spark, [vars(self)], SAVED_MODEL).write.parquet(folder)
+
+    @classmethod
+    def load(cls, spark: SparkSession, folder: str) -> "ToxicityModel":
+        features, weights, intercept = spark.read.parquet(folder).select("features", "weights", "intercept").first()
+        return cls(np.array(features, np.int64), np.array(weights), intercept)
+
 
 def _hashed_features(texts: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray]]:
     """Text numbers and hashes of all words, then of the word pairs at each distance."""
