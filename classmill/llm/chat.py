@@ -17,6 +17,8 @@ from pyspark.sql import functions as F
 from classmill.llm.rows import measured, text_or_empty
 
 TURNS_PER_PART = 1024
+# A stretch that holds more than so many parts is cut again.
+PARTS_PER_STRETCH = 8
 ESCAPE = "\\"
 
 
@@ -95,15 +97,29 @@ def unescaped(text: Column) -> Column:
     return F.regexp_replace(text, f"(?s){_pattern(ESCAPE)}(.)", "$1")
 
 
+def _with_stretch(turns: DataFrame, turns_per_part: int) -> DataFrame:
+    """Add ``stretch``, which is empty in a short conversation and otherwise rises with the turns.
+
+    A long conversation is cut into even ranges of turn numbers. Where the numbers come in bursts or have outliers,
+    a range stays crowded and is cut again, so a stretch is a path of ranges. Turns of one number stay together.
+    """
+    keys, limit = ["conversation", "stretch"], turns_per_part
+    place = f"coalesce(floor((double(turn) - low) / (high - low + 1) * ceil(n / {turns_per_part})), 0)"
+    extent = [F.expr(figure) for figure in ("count(*) AS n", "double(min(turn)) AS low", "double(max(turn)) AS high")]
+    turns = turns.withColumn("stretch", F.array().cast("array<long>"))
+    while not (crowded := measured(turns.groupBy(keys).agg(*extent).where(f"n > {limit} AND low < high"))).isEmpty():
+        finer = F.expr(f"if(n IS NULL, stretch, array_append(stretch, {place}))")
+        turns = turns.join(crowded, keys, "left").withColumn("stretch", finer).drop("n", "low", "high")
+        limit = PARTS_PER_STRETCH * turns_per_part
+    return turns
+
+
 def _in_stretches(turns: DataFrame, turns_per_part: int) -> DataFrame:
     """Add each turn's ``stretch``, and the role and number of the turns before and after that stretch."""
-    extents = turns.groupBy("conversation").agg(F.count("*"), F.min("turn"), F.max("turn"))
-    extents = extents.toDF("conversation", "n", "low", "high").where(F.col("n") > turns_per_part)
-    stretch = f"coalesce(floor((double(turn) - low) / (double(high) - low + 1) * ceil(n / {turns_per_part})), 0)"
-    turns = turns.join(measured(extents), "conversation", "left").withColumn("stretch", F.expr(stretch))
+    turns = _with_stretch(turns, turns_per_part)
     in_order = Window.partitionBy("conversation").orderBy("stretch")
     carried = (
-        turns.where("n IS NOT NULL")
+        turns.where("size(stretch) > 0")
         .groupBy("conversation", "stretch")
         .agg(F.count("*").alias("n"), F.max(F.struct("turn", "role"))["role"].alias("last_role"))
         .select(
@@ -114,7 +130,7 @@ def _in_stretches(turns: DataFrame, turns_per_part: int) -> DataFrame:
             F.lead("n").over(in_order).alias("n_next"),
         )
     )
-    return turns.drop("n", "low", "high").join(measured(carried), ["conversation", "stretch"], "left")
+    return turns.join(measured(carried), ["conversation", "stretch"], "left")
 
 
 def _transitions(conversations: DataFrame, template: ChatTemplate, turns_per_part: int) -> DataFrame:

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from classmill.llm import queries
 from classmill.llm.chat import INSTRUCT, ChatTemplate, Role, format_chats
 from classmill.llm.chat_audit import audit_chats
-from tests.llm.support import documents, ordered, tuples
+from tests.llm.support import documents, final_plan, ordered, tuples
 
 # All chat turns in this file are made up for the tests.
 TURNS = "conv_id long, turn long, role string, text string"
@@ -69,6 +69,19 @@ def test_hostile_texts_odd_rows_and_a_huge_conversation_survive_the_round_trip(s
     assert tuples(audit_chats(formatted, template), *DIGESTS) == plain_digests(rows)
 
 
+def test_a_huge_conversation_is_shared_out_although_one_turn_number_is_far_off(spark, many_partitions):
+    rows = [(1, turn, ("user", "assistant")[turn % 2], str(turn)) for turn in [*range(1999), 2**62 + 1]]
+    formatted = format_chats(documents(spark, rows, TURNS), turns_per_part=16)
+    parts = formatted.withColumn("task", F.spark_partition_id()).toPandas()
+    assert parts.groupby("task").n_turns.sum().max() < len(rows) / 3
+    assert tuples(audit_chats(formatted), *DIGESTS, "n_out_of_order") == [(*plain_digests(rows)[0], 0)]
+
+
+def test_short_conversations_are_shuffled_once(spark, folder):
+    formatted = format_chats(spark.read.parquet(f"{folder}/conversations.parquet"))
+    assert final_plan(formatted).count("Exchange hashpartitioning") == 1
+
+
 @pytest.mark.parametrize("control", ["]x", "INST", "[INST] ", "abab", "#", "a\\b"])
 def test_a_template_that_could_not_be_read_back_is_refused(control):
     with pytest.raises(ValueError, match="Control strings"):
