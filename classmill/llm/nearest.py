@@ -24,7 +24,7 @@ from classmill.arrays import as_lists, as_matrix
 from classmill.llm.buffers import opens_run, runs
 from classmill.llm.forest import Forest
 from classmill.llm.rows import groups_for, hash_group, in_small_batches
-from classmill.operators.partitioning import Lookup, spread
+from classmill.operators.partitioning import Lookup, cores, spread
 from classmill.sources.tables import local_table
 from classmill.storage import materialize
 
@@ -131,9 +131,12 @@ class ForestIndex:
         commonest = widths.orderBy(F.desc("count"), "width").first()
         if commonest is None:
             return None
-        copy = F.dense_rank().over(Window.partitionBy("embedding").orderBy("vec_id"))
-        vectors = vectors.where(F.size("embedding") == commonest.width).withColumn("copy", copy)
-        vectors = materialize(vectors.where(F.col("copy") <= k + 1).drop("copy").distinct())
+        equals = Window.partitionBy("embedding").orderBy("vec_id")
+        ranks = {"copy": F.dense_rank().over(equals), "repeats": F.row_number().over(equals) > F.rank().over(equals)}
+        vectors = vectors.where(F.size("embedding") == commonest.width).withColumns(ranks)
+        vectors = materialize(vectors.where(f"copy <= {k + 1} AND NOT repeats").drop(*ranks))
+        # Unlike a file scan, a checkpoint starts a task for each of its files, however small those are.
+        vectors = vectors.coalesce(max(cores(vectors), groups_for(commonest["count"], ROWS_PER_GROUP)))
 
         n_rows, n_sample = vectors.count(), max(min(sample_rows, SAMPLE_NUMBERS // commonest.width), 1)
         draw = F.pmod(F.xxhash64(F.lit(seed), "vec_id", "embedding"), F.lit(n_rows))

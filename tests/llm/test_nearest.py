@@ -8,6 +8,7 @@ from classmill.llm.forest import Forest
 from classmill.llm.nearest import ForestIndex, nearest_neighbors
 from classmill.operators import partitioning
 from tests.llm.support import documents
+from tests.support import rows_moved
 
 VECTORS = "vec_id long, embedding array<double>"
 
@@ -78,6 +79,12 @@ def test_clumped_vectors_need_few_leaves_also_with_a_flood_of_copies_and_tiles(s
     assert all(math.isclose(d, math.dist(points[q], points[i]), rel_tol=1e-14) for (q, _, i), d in found.items())
 
 
+def test_indexing_thins_copies_before_its_only_shuffle_of_the_vectors(spark):
+    vectors = spark.range(0, 3000, 1, 3).selectExpr("id AS vec_id", "array(1D, if(id % 3 = 0, id, 0)) AS embedding")
+    _, n_shuffled = rows_moved(spark, lambda: ForestIndex.build(vectors, 10))
+    assert 1000 < n_shuffled < 1100
+
+
 def test_small_tables_give_all_usable_candidates_with_ties_to_the_smaller_id(spark):
     usable = [(1, [1e9, 0.0]), (5, [1e9, 1.0]), (3, [1e9, -1.0]), (3, [1e9, -1.0]), (4, [1e9, 0.0]), (9, [1e-30, 0.0])]
     unusable = [None, [], [0.0, -0.0], [1.0, None], [1.0, math.nan], [math.inf, 1.0], [1.0, 2.0, 3.0]]
