@@ -6,11 +6,11 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
-from classmill.neighbors import ranking
+from classmill.neighbors import ranking, sparse
 from classmill.neighbors.dense import DenseSearch
 from classmill.neighbors.ranking import Block
 from classmill.neighbors.search import BroadcastIndex, Limits, PartitionedIndex, build_index
-from classmill.neighbors.sparse import SparseSearch
+from classmill.neighbors.sparse import SparseSearch, Vectors
 from classmill.queries.neighbors import knn_join
 from tests.brute_force import nearest
 from tests.support import plan_of, rows_moved
@@ -187,3 +187,31 @@ def test_a_small_training_set_spares_the_queries_a_shuffle(spark):
     assert isinstance(index, BroadcastIndex) and "Exchange" not in plan_of(index.search(rows))
     with pytest.raises(ValueError, match="at least 5 training rows"):
         build_index(rows, 5)
+
+
+def test_queries_without_close_neighbours_measure_few_pairs_one_by_one(monkeypatch):
+    draw, n_measured, beside = np.random.default_rng(9), [], Vectors.beside
+    points = (draw.random((5060, 500)) < 4 / np.arange(8, 508)) * draw.geometric(0.6, (5060, 500)) * 1.0
+    train, queries = points[60:], points[:60]
+
+    def counted(self, rows, *others):
+        n_measured.append(len(rows))
+        return beside(self, rows, *others)
+
+    monkeypatch.setattr(Vectors, "beside", counted)
+    found = Block(keyed(sparse_points(train)), 5, SparseSearch).neighbors(sparse_points(queries), np.full(60, np.inf))
+    assert_exact(found.to_pylist(), train, queries, 5)
+    assert sum(n_measured) < len(train) * len(queries) / 40
+
+
+@pytest.mark.parametrize("pairs_per_posting", [0, 10**9], ids=["lists", "tiles"])
+@pytest.mark.parametrize(("scale", "shift"), [(1, 0), (2.0**-80, 0), (2.0**61, 0), (2.0**200, 0), (2.0**-20, 4)])
+def test_lists_and_tiles_are_exact_beyond_single_precision(monkeypatch, pairs_per_posting, scale, shift):
+    monkeypatch.setattr(sparse, "PAIRS_PER_POSTING", pairs_per_posting)
+    monkeypatch.setattr(sparse, "TILE_ROWS", 97)
+    monkeypatch.setattr(sparse, "TILE_QUERIES", 7)
+    points = drawn("signed", 660, np.random.default_rng(10))
+    points = scale * points + shift * (points != 0)
+    train, queries = points[60:], points[:60]
+    found = Block(keyed(sparse_points(train)), 5, SparseSearch).neighbors(sparse_points(queries), np.full(60, np.inf))
+    assert_exact(found.to_pylist(), train, queries, 5)
