@@ -215,3 +215,13 @@ def test_lists_and_tiles_are_exact_beyond_single_precision(monkeypatch, pairs_pe
     train, queries = points[60:], points[:60]
     found = Block(keyed(sparse_points(train)), 5, SparseSearch).neighbors(sparse_points(queries), np.full(60, np.inf))
     assert_exact(found.to_pylist(), train, queries, 5)
+
+
+def test_sparse_queries_that_reach_every_band_are_not_shuffled_dozens_of_times(spark):
+    draw = np.random.default_rng(11)
+    points = (draw.random((3000, 60)) < 0.12) * draw.integers(-24, 25, (3000, 60)) / 8
+    train, queries = points[900:], points[:900]
+    index = build_index(spark.createDataFrame(keyed(sparse_points(train))), 5, limits=CELLS)
+    asked = keyed(sparse_points(queries))
+    _, n_shuffled = rows_moved(spark, lambda: assert_exact(searched(spark, index, asked), train, queries, 5))
+    assert n_shuffled < 20 * len(points)
