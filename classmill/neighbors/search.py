@@ -44,11 +44,15 @@ _TASK = [*_CELL, "shard", "lane"]
 
 @dataclass(frozen=True)
 class Limits:
-    """How much is broadcast, how much of either side one task holds, and how small a cell is worth cutting."""
+    """How much is broadcast, how much of either side one task holds, and how small a cell is worth cutting.
+
+    Indexing a narrow row takes several times its own bytes, so rows are limited by their number too.
+    """
 
     broadcast_bytes: int = 64 << 20
     task_bytes: int = 64 << 20
     min_cell_rows: int = 20_000
+    task_rows: int = 1 << 17
 
 
 def _neighbors_field(train: DataFrame) -> T.StructField:
@@ -254,7 +258,8 @@ def build_index(train: DataFrame, k: int, reach: float = 1.0, limits: Limits = L
     search = partial(SparseSearch if is_sparse else DenseSearch, reach=reach)
     if not is_grouped:
         require_enough(n_rows, k)
-        if n_bytes <= limits.broadcast_bytes and (reach == 1 or n_rows <= cell_rows):
+        is_small = n_bytes <= limits.broadcast_bytes and n_rows <= limits.task_rows
+        if is_small and (reach == 1 or n_rows <= cell_rows):
             return BroadcastIndex(train, k, search)
     train = _grouped(train)
     routing = SparseRouting(n_rows, cell_rows, reach) if is_sparse else DenseRouting(train, n_rows, cell_rows, reach)

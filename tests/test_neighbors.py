@@ -6,6 +6,7 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
+from classmill.functions.vectors import mixed_point
 from classmill.neighbors import ranking, sparse
 from classmill.neighbors.dense import DenseSearch
 from classmill.neighbors.ranking import Block
@@ -225,3 +226,15 @@ def test_sparse_queries_that_reach_every_band_are_not_shuffled_dozens_of_times(s
     asked = keyed(sparse_points(queries))
     _, n_shuffled = rows_moved(spark, lambda: assert_exact(searched(spark, index, asked), train, queries, 5))
     assert n_shuffled < 20 * len(points)
+
+
+def narrow_rows(spark, n_rows: int):
+    point = mixed_point("array(double(id))")
+    return spark.range(n_rows).selectExpr("struct(id) AS row_key", "id AS label", f"{point} AS point")
+
+
+def test_many_narrow_rows_are_not_indexed_whole_by_every_task(spark):
+    rows = narrow_rows(spark, 200_000)
+    index = build_index(rows, 3)
+    assert isinstance(index, PartitionedIndex)
+    assert index.search(rows.where("label = 70000")).select("neighbors.label").first()[0] == [70_000, 69_999, 70_001]
