@@ -78,9 +78,12 @@ class Block:
 
     def __init__(self, train: pa.Table, k: int, make_search: SearchFactory):
         keys = train.select(["row_key"]).flatten()
-        train = train.take(pc.sort_indices(keys, [(name, "ascending") for name in keys.column_names]))
-        train = train.filter(_copy_numbers(train["point"].combine_chunks()) < k)
-        self._keys, self._labels, points = (train[name].combine_chunks() for name in ("row_key", "label", "point"))
+        order = pc.sort_indices(keys, [(name, "ascending") for name in keys.column_names]).to_numpy()
+        columns = [_whole(train[name]) for name in ("row_key", "label", "point")]
+        kept = order[_copy_numbers(_identities(*columns[-1].flatten())[order]) < k]
+        # Python workers are used again, and Arrow would keep the memory of the hash tables for their whole life.
+        pa.default_memory_pool().release_unused()
+        self._keys, self._labels, points = (column.take(kept) for column in columns)
         self._k = k
         with np.errstate(all="ignore"):
             self._search = make_search(points) if len(points) else None
@@ -108,12 +111,17 @@ class Block:
         return cut_into_lists(pa.StructArray.from_arrays(entries, ["squared", "row_key", "label"]), found.sum(axis=1))
 
 
+def _whole(column: pa.ChunkedArray) -> pa.Array:
+    return column.chunk(0) if column.num_chunks == 1 else column.combine_chunks()
+
+
 def _identities(*columns: pa.ListArray) -> np.ndarray:
     """A number for each row, which is the same exactly if the rows' lists are."""
     identities = np.zeros(len(columns[0]), np.int64)
     for lists in columns:
         # Arrow cannot hash lists, but it can hash the bytes that they take.
-        codes = _codes(lists.flatten())
+        values = lists.flatten()
+        codes = values.to_numpy() if pa.types.is_floating(values.type) and not values.null_count else _codes(values)
         ends = codes.itemsize * np.cumsum(np.append(0, lists.value_lengths()), dtype=np.int64)
         as_bytes = pa.Array.from_buffers(pa.large_binary(), len(lists), [None, pa.py_buffer(ends), pa.py_buffer(codes)])
         identities[:] = _codes(pa.array(identities * len(lists) + _codes(as_bytes)))
@@ -124,12 +132,11 @@ def _codes(values: pa.Array) -> np.ndarray:
     return values.dictionary_encode(null_encoding="encode").indices.to_numpy()
 
 
-def _copy_numbers(points: pa.StructArray) -> np.ndarray:
-    """For each point, how many equal ones come before it."""
-    identities = _identities(*points.flatten())
+def _copy_numbers(identities: np.ndarray) -> np.ndarray:
+    """For each identity, how many equal ones come before it."""
     order = np.argsort(identities, kind="stable")
-    numbers = np.empty(len(points), np.int64)
-    numbers[order] = np.arange(len(points)) - np.searchsorted(identities[order], identities[order])
+    numbers = np.empty(len(order), np.int64)
+    numbers[order] = np.arange(len(order)) - np.searchsorted(identities[order], identities[order])
     return numbers
 
 

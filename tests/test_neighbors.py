@@ -1,11 +1,14 @@
 """The neighbour search against brute force, inside one task and across many."""
 
+from concurrent.futures import ProcessPoolExecutor
 from functools import partial
+from multiprocessing import get_context
 
 import numpy as np
 import pyarrow as pa
 import pytest
 
+from classmill.arrays import as_lists
 from classmill.functions.vectors import mixed_point
 from classmill.neighbors import ranking, sparse
 from classmill.neighbors.dense import DenseSearch
@@ -238,3 +241,23 @@ def test_many_narrow_rows_are_not_indexed_whole_by_every_task(spark):
     index = build_index(rows, 3)
     assert isinstance(index, PartitionedIndex)
     assert index.search(rows.where("label = 70000")).select("neighbors.label").first()[0] == [70_000, 69_999, 70_001]
+
+
+def random_points(n_rows: int, n_numbers: int, seed: int) -> pa.StructArray:
+    numbers = np.random.default_rng(seed).normal(size=(n_rows, n_numbers))
+    parts = [as_lists(numbers), as_lists(np.empty((n_rows, 0), np.int32))]
+    return pa.StructArray.from_arrays(parts, ["numbers", "levels"])
+
+
+def arrow_peak_of_indexing() -> float:
+    """The most that Arrow holds in a fresh process, as a multiple of the training rows."""
+    places = np.arange(50_000)
+    keys = pa.StructArray.from_arrays([places], ["id"])
+    train = pa.table({"row_key": keys, "label": places, "point": random_points(len(places), 32, 12)})
+    Block(train, 5, partial(DenseSearch, reach=1.0))
+    return pa.default_memory_pool().max_memory() / train.nbytes
+
+
+def test_indexing_takes_few_copies_of_the_training_rows():
+    with ProcessPoolExecutor(1, get_context("spawn")) as fresh:
+        assert fresh.submit(arrow_peak_of_indexing).result() < 4
