@@ -107,13 +107,17 @@ class DenseSearch:
         homes = self._cells.homes(numbers)
         for cell in np.unique(homes):
             self._visit(cell, np.flatnonzero(homes == cell), numbers, codes, ranking)
-        gaps = self._cells.squared_gaps(numbers)
-        wanted = gaps <= self._reach**2 * ranking.limits[:, None]
-        wanted[np.arange(len(homes)), homes] = False
-        for cell in np.flatnonzero(wanted.any(axis=0)):
-            queries = np.flatnonzero(wanted[:, cell])
-            still_near = gaps[queries, cell] <= self._reach**2 * ranking.limits[queries]
-            self._visit(cell, queries[still_near], numbers, codes, ranking)
+        # Queries of one home want much the same cells, so they go on together.
+        by_home = np.argsort(homes, kind="stable")
+        for part in even_slices(len(homes), len(self._cells.pivots)):
+            some = by_home[part]
+            gaps = self._cells.squared_gaps(numbers[some])
+            wanted = gaps <= self._reach**2 * ranking.limits[some, None]
+            wanted[np.arange(len(some)), homes[some]] = False
+            for cell in np.flatnonzero(wanted.any(axis=0)):
+                asking = np.flatnonzero(wanted[:, cell])
+                still_near = gaps[asking, cell] <= self._reach**2 * ranking.limits[some[asking]]
+                self._visit(cell, some[asking[still_near]], numbers, codes, ranking)
 
     def _visit(self, cell: int, visitors: np.ndarray, numbers: np.ndarray, codes: np.ndarray, ranking: Ranking) -> None:
         """Sift a cell's rows with one matrix product, then measure the few that remain by their differences."""

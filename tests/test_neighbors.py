@@ -1,5 +1,6 @@
 """The neighbour search against brute force, inside one task and across many."""
 
+import tracemalloc
 from concurrent.futures import ProcessPoolExecutor
 from functools import partial
 from multiprocessing import get_context
@@ -261,3 +262,20 @@ def arrow_peak_of_indexing() -> float:
 def test_indexing_takes_few_copies_of_the_training_rows():
     with ProcessPoolExecutor(1, get_context("spawn")) as fresh:
         assert fresh.submit(arrow_peak_of_indexing).result() < 4
+
+
+def peak_megabytes(action) -> float:
+    """The most that Python and NumPy hold for an action."""
+    tracemalloc.start()
+    try:
+        action()
+        return tracemalloc.get_traced_memory()[1] / 2**20
+    finally:
+        tracemalloc.stop()
+
+
+def test_a_search_holds_no_matrix_of_all_queries_by_all_cells(monkeypatch):
+    monkeypatch.setattr(ranking, "WORKING_SIZE", 100_000)
+    block = Block(keyed(random_points(60_000, 2, 13)), 5, partial(DenseSearch, reach=1.0))
+    queries = random_points(10_000, 2, 14)
+    assert peak_megabytes(lambda: block.neighbors(queries, np.full(len(queries), np.inf))) < 12
