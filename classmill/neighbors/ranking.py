@@ -55,6 +55,10 @@ class Ranking:
 
     def offer(self, queries: np.ndarray, rows: np.ndarray, squared: np.ndarray) -> None:
         """Take in distinct pairs of query and row. A pair that is ranked already changes nothing."""
+        for part in even_slices(len(queries), self.k):
+            self._take(queries[part], rows[part], squared[part])
+
+    def _take(self, queries: np.ndarray, rows: np.ndarray, squared: np.ndarray) -> None:
         fresh = np.flatnonzero(self.admits(queries, rows, squared))
         fresh = fresh[(self.rows[queries[fresh]] != rows[fresh, None]).all(axis=1)]
         if not len(fresh):
@@ -96,8 +100,8 @@ class Block:
         identities = _identities(*points.flatten(), as_lists(squared_radii[:, None]))
         _, firsts, copy_of = np.unique(identities, return_index=True, return_inverse=True)
         parts = np.array_split(firsts, 1 + len(firsts) // QUERIES_AT_ONCE)
-        found = [self._neighbors(points.take(part), squared_radii[part]) for part in parts]
-        return pa.concat_arrays(found).take(copy_of)
+        found = pa.concat_arrays([self._neighbors(points.take(part), squared_radii[part]) for part in parts])
+        return found.take(copy_of)
 
     def _neighbors(self, points: pa.StructArray, squared_radii: np.ndarray) -> pa.ListArray:
         ranking = Ranking(squared_radii, self._k)

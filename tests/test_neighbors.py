@@ -279,3 +279,12 @@ def test_a_search_holds_no_matrix_of_all_queries_by_all_cells(monkeypatch):
     block = Block(keyed(random_points(60_000, 2, 13)), 5, partial(DenseSearch, reach=1.0))
     queries = random_points(10_000, 2, 14)
     assert peak_megabytes(lambda: block.neighbors(queries, np.full(len(queries), np.inf))) < 12
+
+
+def test_a_long_ranking_is_not_copied_for_every_offered_pair(monkeypatch):
+    monkeypatch.setattr(ranking, "WORKING_SIZE", 100_000)
+    best = ranking.Ranking(np.full(2000, np.inf), 25)
+    queries, rows = np.divmod(np.arange(200_000), 100)
+    squared = 1.0 * (rows % 50)
+    assert peak_megabytes(lambda: best.offer(queries, rows, squared)) < 5
+    assert (best.rows == np.argsort(np.arange(100) % 50, kind="stable")[:25]).all()
