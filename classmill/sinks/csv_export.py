@@ -5,16 +5,23 @@ export replaces the first. Only a folder that this very process made is ever rep
 """
 
 import uuid
-from collections.abc import Sequence
-
+from collections.abc import Iterator, Sequence
+from itertools import groupby
+from operator import itemgetter
+from pathlib import Path
+from urllib.parse import quote
+
+import pyarrow as pa
+from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, StringType, StructField, StructType
+from pyspark.sql.types import ArrayType, IntegralType, StringType, StructField, StructType
 
 from classmill.functions.sql import literal, quoted
 from classmill.operators.partitioning import cores, shuffle_tasks
 from classmill.session import defaults_for
 from classmill.sinks.outputs import write_own_folder
+from classmill.storage import mounted_path
 
 EXPORT = "predictions"
 
@@ -38,6 +45,10 @@ _DIALECT = {
 }
 
 
+def _file_tasks(rows: DataFrame) -> int:
+    return max(shuffle_tasks(rows), TASKS_PER_CORE * cores(rows))
+
+
 def write_csv(rows: DataFrame, folder: str) -> None:
     """Write scalar columns as CSV that keeps every space, quote and line break. Null is an empty field."""
     rows.write.options(**_DIALECT).csv(folder)
@@ -53,8 +64,7 @@ def export_predictions(predictions: DataFrame, output: str, folder_by: Sequence[
         first_other = next(name for name in predictions.columns if name not in folder_by)
         order = (F.xxhash64(*map(quoted, folder_by)), quoted(first_other))
         # Ranges of the groups' hashes cut a large group up, and do not leave all the small ones to one task.
-        n_tasks = max(shuffle_tasks(predictions), TASKS_PER_CORE * cores(predictions))
-        predictions = predictions.repartitionByRange(n_tasks, *order)
+        predictions = predictions.repartitionByRange(_file_tasks(predictions), *order)
 
     def exported(column: StructField) -> str:
         value = quoted(column.name)
@@ -63,10 +73,56 @@ def export_predictions(predictions: DataFrame, output: str, folder_by: Sequence[
         return f"{value} AS {quoted(HEADINGS.get(column.name, column.name))}"
 
     rows = predictions.selectExpr(*map(exported, predictions.schema))
+    # Whole numbers name a folder without any escaping.
+    is_numbered = folder_by and all(isinstance(predictions.schema[name].dataType, IntegralType) for name in folder_by)
+    if is_numbered and mounted_path(rows.sparkSession, output):
+        return _export_to_disk(rows, output, [HEADINGS.get(name, name) for name in folder_by])
     writer = rows.write.format("csv").options(**_DIALECT).partitionBy(*folder_by)
     return write_own_folder(rows.sparkSession, writer, output, EXPORT)
 
 
+def _export_to_disk(rows: DataFrame, output: str, folder_by: Sequence[str]) -> str:
+    """Let the tasks store the lines that Spark formats, in the layout of a partitioned write.
+
+    Without its native library, Hadoop starts a ``chmod`` process for every folder, file and checksum on a disk, which
+    takes far longer than writing a small group. The export appears by one rename, when all tasks have succeeded.
+    """
+    spark, fields = rows.sparkSession, [name for name in rows.columns if name not in folder_by]
+    unmarked = {"mapreduce.fileoutputcommitter.marksuccessfuljobs": False}
+    nothing = rows.limit(0).write.format("csv").options(**unmarked).partitionBy(*folder_by)
+    folder = write_own_folder(spark, nothing, output, EXPORT)
+    target = Path(mounted_path(spark, folder))
+    staged = target.with_name(f"_{EXPORT}-{uuid.uuid4().hex}")
+    staged.mkdir()
+    header = spark.range(1).select(F.to_csv(F.struct(*map(F.lit, fields)), _DIALECT)).first()[0]
+
+    def store(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        task = TaskContext.get()
+        pairs = (pair for batch in batches for pair in zip(*batch.to_pydict().values(), strict=True))
+        for group, lines in groupby(pairs, itemgetter(0)):
+            place = staged
+            # No parents are made, so an executor that does not share the disk fails instead of losing its rows.
+            for name in group.split("/"):
+                place /= name
+                place.mkdir(exist_ok=True)
+            attempt = place / f".attempt-{task.taskAttemptId()}"
+            with attempt.open("wb") as file:
+                file.write(f"{header}\n".encode())
+                file.writelines(line + b"\n" for _, line in lines if line)
+            # A task that is run again has the same range of rows, and takes the place of its earlier files.
+            attempt.replace(place / f"part-{task.partitionId():05d}.csv")
+        yield from ()
+
+    values = [f"coalesce(string({quoted(name)}), '__HIVE_DEFAULT_PARTITION__')" for name in folder_by]
+    names = [F.concat(F.lit(f"{quote(name, ' ')}="), F.expr(value)) for name, value in zip(folder_by, values)]
+    line = F.to_csv(F.struct(*map(quoted, fields)), _DIALECT).cast("binary")
+    in_order = rows.select(F.concat_ws("/", *names).alias("group"), line.alias("line")).sortWithinPartitions("group")
+    in_order.mapInArrow(store, "unused int").collect()
+    (staged / "_SUCCESS").touch()
+    staged.replace(target)
+    return folder
+
+
 def read_export(spark: SparkSession, output: str, schema: StructType) -> DataFrame:
     """Read the export in the folder ``output`` back into the ``schema`` that the predictions had."""
     stored, restored = [], []
@@ -81,4 +137,6 @@ def read_export(spark: SparkSession, output: str, schema: StructType) -> DataFra
     # By default Spark would start a task for each folder, just to list it.
     listing = {"spark.sql.sources.parallelPartitionDiscovery.parallelism": str(spark.sparkContext.defaultParallelism)}
     with defaults_for(spark, listing):
-        return reader.csv(f"{output}/{EXPORT}").selectExpr(*restored)
+        rows = reader.csv(f"{output}/{EXPORT}")
+    # Spark takes every file for 4 MB or more, so small files would give a task for every few dozen.
+    return rows.coalesce(_file_tasks(rows)).selectExpr(*restored)

@@ -50,6 +50,13 @@ def _locate(spark: SparkSession, path: str):
     return location.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf()), location
 
 
+def mounted_path(spark: SparkSession, path: str) -> str | None:
+    """The operating system's name for a path, if it lies on a local or mounted disk."""
+    files, location = _locate(spark, path)
+    address = files.makeQualified(location).toUri()
+    return address.getPath() if address.getScheme() == "file" else None
+
+
 def list_names(spark: SparkSession, folder: str, pattern: str = "*") -> list[str]:
     """The sorted names in a folder that match a glob pattern; none if it does not exist."""
     files, location = _locate(spark, folder)

@@ -7,7 +7,7 @@ from types import SimpleNamespace
 import pytest
 from pyspark.errors import PySparkException
 
-from classmill.sinks import commits, stored_table
+from classmill.sinks import commits, csv_export, stored_table
 from classmill.sinks.csv_export import export_predictions, read_export, write_csv
 from classmill.sinks.stored_table import StoredTable, summed
 from classmill.sources.files import read_csv, read_csv_as
@@ -50,6 +50,32 @@ def test_a_plain_reader_sees_only_the_second_export_and_foreign_files_stay(spark
     assert foreign.read_text() == (tmp_path / "notes.txt").read_text() == "mine"
 
 
+def test_a_group_on_a_disk_takes_one_file_with_the_bytes_of_a_partitioned_write(spark, tmp_path, monkeypatch):
+    rows = [(n, n - 2 or None, text, [n / 7], text) for n, text in enumerate([*AWKWARD_TEXTS, "", None])]
+    schema = "id int, run_id int, `a, b` string, probability array<double>, actual string"
+    predictions = local_table(spark, rows, schema)
+
+    def files_of(output: str) -> list[tuple[str, bytes]]:
+        folder = Path(export_predictions(predictions, str(tmp_path / output), ["run_id"]))
+        assert (folder / "_SUCCESS").exists() and list(folder.parent.iterdir()) == [folder]
+        return sorted((f"{file.parent.name}{file.suffix}", file.read_bytes()) for file in folder.glob("*/*"))
+
+    on_disk = files_of("on disk")
+    monkeypatch.setattr(csv_export, "mounted_path", lambda spark, path: None, raising=False)
+    assert on_disk == [file for file in files_of("elsewhere") if file[0].endswith(".csv")]
+    assert len(on_disk) == len(rows)
+
+
+def test_many_small_groups_are_read_back_by_few_tasks(spark, tmp_path):
+    n_tasks = csv_export.TASKS_PER_CORE * max(2, spark.sparkContext.defaultParallelism)
+    predictions = spark.range(50 * n_tasks).selectExpr("id", "id AS run_id")
+    export_predictions(predictions, str(tmp_path), ["run_id"])
+    found = read_export(spark, str(tmp_path), predictions.schema)
+    assert found.rdd.getNumPartitions() <= n_tasks and rows_of(found) == rows_of(predictions)
+    export_predictions(predictions.where("id < 0"), str(tmp_path), ["run_id"])
+    assert read_export(spark, str(tmp_path), predictions.schema).isEmpty()
+
+
 def test_class_names_survive_an_export(spark, tmp_path):
     predictions = local_table(spark, enumerate([*AWKWARD_TEXTS, "", None]), "id int, predicted string")
     export_predictions(predictions, str(tmp_path))
