@@ -252,7 +252,9 @@ def build_index(train: DataFrame, k: int, reach: float = 1.0, limits: Limits = L
         raise ValueError("Sparse points cannot be searched by group")
     row_bytes = " + ".join(_bytes_of(column.name, column.dataType) for column in train.schema)
     n_rows, n_bytes = train.selectExpr("count(*)", f"coalesce(sum({row_bytes}), 1)").first()
-    shard_rows = max(2, limits.task_bytes * n_rows // n_bytes)
+    fitting_rows = limits.task_bytes * n_rows // n_bytes
+    # The memory for sparse rows follows their entries, and so their bytes.
+    shard_rows = max(2, fitting_rows if is_sparse else min(fitting_rows, limits.task_rows))
     usual_rows = n_rows // (USUAL_BANDS if is_sparse else USUAL_CELLS)
     cell_rows = min(shard_rows // 2, max(limits.min_cell_rows, usual_rows))
     search = partial(SparseSearch if is_sparse else DenseSearch, reach=reach)

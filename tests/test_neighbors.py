@@ -288,3 +288,17 @@ def test_a_long_ranking_is_not_copied_for_every_offered_pair(monkeypatch):
     squared = 1.0 * (rows % 50)
     assert peak_megabytes(lambda: best.offer(queries, rows, squared)) < 5
     assert (best.rows == np.argsort(np.arange(100) % 50, kind="stable")[:25]).all()
+
+
+def test_a_crowded_cell_of_narrow_rows_is_split_by_their_number(spark, monkeypatch):
+    def small_search(points: pa.StructArray, reach: float) -> DenseSearch:
+        if len(points) > 200:
+            raise MemoryError(f"{len(points)} rows in one task")
+        return DenseSearch(points, reach)
+
+    monkeypatch.setattr("classmill.neighbors.search.DenseSearch", small_search)
+    numbers, levels = np.zeros((1030, 1)), np.random.default_rng(16).integers(0, 12, (1030, 3))
+    inputs = np.eye(12)[levels].reshape(1030, -1)
+    train = spark.createDataFrame(keyed(mixed_points(numbers[30:], levels[30:])))
+    index = build_index(train, 5, limits=Limits(task_rows=150))
+    assert_exact(searched(spark, index, keyed(mixed_points(numbers[:30], levels[:30]))), inputs[30:], inputs[:30], 5)
