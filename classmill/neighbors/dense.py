@@ -65,7 +65,7 @@ class Voronoi:
 
     def homes(self, points: np.ndarray) -> np.ndarray:
         """The cell that each point lies in."""
-        parts = even_slices(len(points), len(self.pivots))
+        parts = even_slices(len(points), len(self.pivots) + points.shape[1])
         return np.concatenate([self._remoteness(points[part] - self._origin).argmin(axis=1) for part in parts])
 
     def squared_gaps(self, points: np.ndarray) -> np.ndarray:

@@ -13,7 +13,7 @@ NOBODY = np.iinfo(np.int64).max
 
 # The most queries, and the most numbers, that a task works on at once.
 QUERIES_AT_ONCE = 1 << 14
-WORKING_SIZE = 1 << 21
+WORKING_SIZE = 1 << 19
 
 
 def distinct(numbers: np.ndarray) -> np.ndarray:

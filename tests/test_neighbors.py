@@ -302,3 +302,9 @@ def test_a_crowded_cell_of_narrow_rows_is_split_by_their_number(spark, monkeypat
     train = spark.createDataFrame(keyed(mixed_points(numbers[30:], levels[30:])))
     index = build_index(train, 5, limits=Limits(task_rows=150))
     assert_exact(searched(spark, index, keyed(mixed_points(numbers[:30], levels[:30]))), inputs[30:], inputs[:30], 5)
+
+
+def test_wide_points_are_searched_in_little_working_memory():
+    train, queries = keyed(random_points(30_000, 32, 17)), random_points(8000, 32, 18)
+    block = Block(train, 5, partial(DenseSearch, reach=0.35))
+    assert peak_megabytes(lambda: block.neighbors(queries, np.full(len(queries), np.inf))) < 25
