@@ -308,3 +308,15 @@ def test_wide_points_are_searched_in_little_working_memory():
     train, queries = keyed(random_points(30_000, 32, 17)), random_points(8000, 32, 18)
     block = Block(train, 5, partial(DenseSearch, reach=0.35))
     assert peak_megabytes(lambda: block.neighbors(queries, np.full(len(queries), np.inf))) < 25
+
+
+def test_by_default_no_task_indexes_a_whole_large_table_of_categories(spark, monkeypatch):
+    def small_search(points: pa.StructArray, reach: float) -> DenseSearch:
+        if len(points) > 150_000:
+            raise MemoryError(f"{len(points)} rows in one task")
+        return DenseSearch(points, reach)
+
+    monkeypatch.setattr("classmill.neighbors.search.DenseSearch", small_search)
+    point = "named_struct('numbers', array(0D), 'levels', array(int(id div 400), int(id % 400))) AS point"
+    rows = spark.range(160_000).selectExpr("struct(id) AS row_key", "id AS label", point)
+    assert build_index(rows, 3).search(rows.where("label = 801")).select("neighbors.label").first()[0] == [801, 1, 401]
