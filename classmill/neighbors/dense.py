@@ -16,8 +16,8 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from classmill.arrays import as_matrix
-from classmill.neighbors.ranking import Ranking, even_slices, lists_by_owner
+from classmill.arrays import as_matrix, cut_into_lists
+from classmill.neighbors.ranking import CellFinder, Ranking, even_slices
 
 # Two different one-hot blocks are 2 apart, squared. An unseen value's block of zeros would be only 1 from
 # each of them, but as it differs from all alike, counting 2 ranks the training rows the same.
@@ -194,22 +194,33 @@ class DenseRouting:
 
         return home("group", "point.numbers")
 
-    def with_further_cells(self, queries: DataFrame) -> DataFrame:
+    def cell_finder(self) -> CellFinder:
         shared, reach = self._pivots, self._reach
 
+        def find_cells(group: object, points: pa.StructArray, squared_radii: np.ndarray) -> pa.ChunkedArray:
+            if group not in shared.value:
+                return pa.chunked_array([cut_into_lists(np.empty(0, np.int32), np.zeros(len(points), int))])
+            cells, numbers, lists = Voronoi(shared.value[group]), as_matrix(points.field("numbers")), []
+            for part in even_slices(len(numbers), len(cells.pivots)):
+                near = cells.squared_gaps(numbers[part]) <= reach**2 * squared_radii[part, None]
+                lists.append(cut_into_lists(np.nonzero(near)[1].astype(np.int32), near.sum(axis=1)))
+            return pa.chunked_array(lists)
+
+        return find_cells
+
+    def with_further_cells(self, queries: DataFrame) -> DataFrame:
+        find_cells = self.cell_finder()
+
         @F.arrow_udf("array<int>")
-        def within(groups: pa.Array, numbers: pa.Array, squared_radii: pa.Array) -> pa.Array:
-            points, limits = as_matrix(numbers), reach**2 * squared_radii.to_numpy()
-            pairs = [np.empty((2, 0), np.int64)]
+        def within(groups: pa.Array, points: pa.Array, squared_radii: pa.Array) -> pa.Array:
+            lists, places = [], []
             for group, rows in _by_group(groups):
-                if group in shared.value:
-                    cells = Voronoi(shared.value[group])
-                    for part in even_slices(len(rows), len(cells.pivots)):
-                        near, cell = np.nonzero(cells.squared_gaps(points[rows[part]]) <= limits[rows[part], None])
-                        pairs.append(np.stack([rows[part][near], cell]))
-            return lists_by_owner(len(groups), *np.hstack(pairs))
+                lists += find_cells(group, points.take(rows), squared_radii.to_numpy()[rows]).chunks
+                places.append(rows)
+            return pa.concat_arrays(lists).take(np.argsort(np.concatenate(places)))
 
-        return queries.withColumn("cells", F.array_except(within("group", "point.numbers", "radius"), "cells"))
+        reached = within("group", F.struct("point.numbers"), "radius")
+        return queries.withColumn("cells", F.array_except(reached, "cells"))
 
 
 def _group_pivots(train: DataFrame, cell_rows: int) -> dict[object, np.ndarray]:

@@ -76,6 +76,9 @@ class Ranking:
 Search = Callable[[pa.StructArray, Ranking], None]
 SearchFactory = Callable[[pa.StructArray], Search]
 
+# A finder lists, for some points of one group, the cells within each point's squared radius.
+CellFinder = Callable[[object, pa.StructArray, np.ndarray], pa.ChunkedArray]
+
 
 class Block:
     """The training rows that one task holds. Of equal points only the first k can be anyone's neighbours."""
@@ -115,6 +118,14 @@ class Block:
         return cut_into_lists(pa.StructArray.from_arrays(entries, ["squared", "row_key", "label"]), found.sum(axis=1))
 
 
+def kth_squared(neighbors: pa.ListArray, k: int) -> np.ndarray:
+    """The squared distance of each list's k-th and last neighbour; infinite where it has fewer."""
+    lengths = neighbors.value_lengths().to_numpy()
+    is_full, squared = lengths == k, np.full(len(lengths), np.inf)
+    squared[is_full] = neighbors.flatten().field("squared").to_numpy()[np.cumsum(lengths)[is_full] - 1]
+    return squared
+
+
 def _whole(column: pa.ChunkedArray) -> pa.Array:
     return column.chunk(0) if column.num_chunks == 1 else column.combine_chunks()
 
@@ -157,9 +168,3 @@ def even_slices(count: int, cost: int) -> Iterator[slice]:
     """:func:`slices` for items that all cost the same."""
     step = max(1, WORKING_SIZE // max(cost, 1))
     return (slice(start, min(start + step, count)) for start in range(0, count, step))
-
-
-def lists_by_owner(n_owners: int, owners: np.ndarray, values: np.ndarray) -> pa.ListArray:
-    """For each owner, the list of its values."""
-    in_order = values[np.argsort(owners, kind="stable")].astype(np.int32)
-    return cut_into_lists(in_order, np.bincount(owners, minlength=n_owners))

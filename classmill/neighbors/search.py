@@ -24,7 +24,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from classmill.functions.sql import quoted, struct_of
 from classmill.neighbors.bands import SparseRouting
 from classmill.neighbors.dense import DenseRouting, DenseSearch
-from classmill.neighbors.ranking import Block, SearchFactory
+from classmill.neighbors.ranking import Block, CellFinder, SearchFactory, kth_squared
 from classmill.neighbors.sparse import SparseSearch
 from classmill.operators.partitioning import Lookup, shuffle_tasks, spread
 from classmill.operators.profile import first_per_group
@@ -101,6 +101,9 @@ class Routing(Protocol):
     def with_further_cells(self, queries: DataFrame) -> DataFrame:
         """Replace ``cells`` by the others that a query must visit to meet all rows within its squared ``radius``."""
 
+    def cell_finder(self) -> CellFinder:
+        """What lets a task find all cells within a radius by itself. Needed only with ``one_first_cell``."""
+
 
 class PartitionedIndex:
     """A training set of any size, stored cell by cell.
@@ -135,18 +138,27 @@ class PartitionedIndex:
             "monotonically_increasing_id() AS query_no", f"{kept} AS kept", "group", "point", "double('inf') AS radius"
         )
         queries = materialize(self._routing.with_first_cells(queries))
-        carried = ["kept"] if self._routing.one_cell_per_group else ["kept", "group", "point", "cells"]
-        found = self._visit(queries, carried)
-        if not self._one_first_visit:
-            found = self._merged(found, carried)
         if not self._routing.one_cell_per_group:
-            found = self._widened(found)
+            found = self._widened(materialize(self._after_first_cells(queries)))
+        elif self._one_first_visit:
+            found = self._visit(queries, ["kept"])
+        else:
+            found = self._merged(self._visit(queries, ["kept"]), ["kept"])
         return found.select("kept.*", "neighbors")
 
+    def _after_first_cells(self, queries: DataFrame) -> DataFrame:
+        """Each query with its ``neighbors`` so far, their squared ``radius`` and the further ``cells`` within it."""
+        carried = ["kept", "group", "point", "cells"]
+        radius = F.expr(f"coalesce(get(neighbors, {self._k - 1}).squared, double('inf'))")
+        if not self._one_first_visit:
+            found = self._merged(self._visit(queries, carried), carried)
+            return self._routing.with_further_cells(found.withColumn("radius", radius))
+        # No shuffle follows this visit, so a function after it would keep a second Python worker on every core.
+        found = self._visit(queries, carried, self._routing.cell_finder())
+        return found.withColumns({"radius": radius, "cells": F.array_except("reached", "cells")}).drop("reached")
+
     def _widened(self, found: DataFrame) -> DataFrame:
         """Let each query visit the further cells within the distance of its k-th neighbour so far."""
-        found = found.withColumn("radius", F.expr(f"coalesce(get(neighbors, {self._k - 1}).squared, double('inf'))"))
-        found = materialize(self._routing.with_further_cells(found))
         settled, unsettled = found.where("size(cells) = 0"), found.where("size(cells) > 0")
         more = self._visit(unsettled, []).where("size(neighbors) > 0")
         both = unsettled.select("query_no", "kept", "neighbors").unionByName(more, allowMissingColumns=True)
@@ -162,19 +174,28 @@ class PartitionedIndex:
             .withColumn("neighbors", F.expr(f"slice({distinct}, 1, {self._k})"))
         )
 
-    def _visit(self, queries: DataFrame, carried: list[str]) -> DataFrame:
-        """Search each of a query's ``cells`` within its squared ``radius``."""
+    def _visit(self, queries: DataFrame, carried: list[str], find_cells: CellFinder | None = None) -> DataFrame:
+        """Search each of a query's ``cells`` within its squared ``radius``.
+
+        With ``find_cells``, also list the cells ``reached`` by the distance of the k-th neighbour found.
+        """
         passed = ["query_no", *carried]
         visits = queries.selectExpr(*dict.fromkeys([*passed, "group", "point", "radius"]), "explode(cells) AS cell")
         schema = T.StructType([*(visits.schema[name] for name in passed), self._field])
+        if find_cells:
+            schema.add("reached", T.ArrayType(T.IntegerType()))
         arrow_schema, k, make_search = to_arrow_schema(schema), self._k, self._make_search
 
         def find(train: pa.Table, visitors: pa.Table) -> pa.Table:
             if not len(visitors):
                 return arrow_schema.empty_table()
-            block = Block(train, k, make_search)
-            neighbors = block.neighbors(visitors["point"].combine_chunks(), visitors["radius"].to_numpy())
-            return visitors.select(passed).append_column("neighbors", neighbors)
+            block, points = Block(train, k, make_search), visitors["point"].combine_chunks()
+            neighbors = block.neighbors(points, visitors["radius"].to_numpy())
+            found = visitors.select(passed).append_column("neighbors", neighbors)
+            if not find_cells:
+                return found
+            reached = find_cells(visitors["group"][0].as_py(), points, kth_squared(neighbors, k))
+            return found.append_column("reached", reached)
 
         rows, visits = self._balanced(visits)
         return rows.cogroup(visits).applyInArrow(find, schema)

@@ -18,7 +18,7 @@ from classmill.neighbors.search import BroadcastIndex, Limits, PartitionedIndex,
 from classmill.neighbors.sparse import SparseSearch, Vectors
 from classmill.queries.neighbors import knn_join
 from tests.brute_force import nearest
-from tests.support import plan_of, rows_moved
+from tests.support import executed_plans, plan_of, rows_moved
 
 CELLS = Limits(broadcast_bytes=0, min_cell_rows=1)
 CROWDED_CELLS = Limits(broadcast_bytes=0, task_bytes=6000, min_cell_rows=1)
@@ -320,3 +320,28 @@ def test_by_default_no_task_indexes_a_whole_large_table_of_categories(spark, mon
     point = "named_struct('numbers', array(0D), 'levels', array(int(id div 400), int(id % 400))) AS point"
     rows = spark.range(160_000).selectExpr("struct(id) AS row_key", "id AS label", point)
     assert build_index(rows, 3).search(rows.where("label = 801")).select("neighbors.label").first()[0] == [801, 1, 401]
+
+
+@pytest.mark.parametrize("k", [5, 25], ids=["full lists", "cells of fewer than k rows"])
+def test_a_task_that_searches_cells_needs_no_second_python_worker(spark, monkeypatch, k):
+    monkeypatch.setattr(ranking, "WORKING_SIZE", 300)
+    draw = np.random.default_rng(19)
+    train, queries = drawn("clumps", 600, draw), drawn("clumps", 400, draw)
+    index = build_index(spark.createDataFrame(keyed(mixed_points(train))), k, limits=CELLS)
+    with executed_plans(spark) as plans:
+        assert_exact(searched(spark, index, keyed(mixed_points(queries))), train, queries, k)
+    visits = [plan for plan in plans if "FlatMapCoGroupsInArrow" in plan]
+    assert visits and not any("ArrowEvalPython" in plan for plan in visits)
+
+
+def test_queries_of_several_groups_go_on_from_split_cells_to_their_own_further_cells(spark):
+    draw = np.random.default_rng(20)
+    numbers, levels = drawn("a third equal", 900, draw), draw.integers(0, 12, (900, 2))
+    groups = draw.choice(["large", "medium", "small"], 900, p=[0.6, 0.38, 0.02])
+    rows = keyed(mixed_points(numbers, levels)).sort_by("label").append_column("group", pa.array(groups))
+    index = build_index(spark.createDataFrame(rows), 3, limits=Limits(task_rows=60))
+    inputs = np.hstack([numbers, np.eye(12)[levels].reshape(900, -1)])
+    found = np.array([[neighbor["label"] for neighbor in row] for row in searched(spark, index, rows)])
+    for group in set(groups):
+        members = np.flatnonzero(groups == group)
+        assert (found[members] == members[nearest(inputs[members], inputs[members], 3)[0]]).all()
